@@ -1,0 +1,85 @@
+"""Posts on the walls of a social network, from a browser's scroll snapshots."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pagemill.functions.text import contains_keyword
+from pagemill.operators.captures import good_pages, last_snapshots
+from pagemill.operators.extract import extract_items
+from pagemill.operators.latest import latest, top_rows
+from pagemill.operators.required import rejected, usable
+from pagemill.scratch import materialize
+from pagemill.sites.layouts import WALL_POSTS
+from pagemill.sources.inputs import read_input
+from pagemill.sources.warehouse import Warehouse
+
+MAX_SCROLLS = 5
+
+
+def snapshot_posts(responses: DataFrame, *fields: str, scrolls: int = MAX_SCROLLS) -> DataFrame:
+    """The ``link`` and ``fields`` of every post in each wall's final snapshot."""
+    snapshots = last_snapshots(good_pages(responses, "wall"), scrolls)
+    pages = snapshots.select("seq", "kind", "address", "body")
+    return extract_items(pages, WALL_POSTS.only("link", *fields)).drop("address")
+
+
+def latest_posts(posts: DataFrame) -> DataFrame:
+    """One row per ``link_to_post``, with all values from its latest showing."""
+    newest = latest(usable(posts, needs_title=False), ["link"], ["seq", "pos"])
+    return newest.withColumn("link_to_post", F.concat("link", F.lit("/")))
+
+
+def wall_posts_ingest(
+    spark: SparkSession, data_dir: str, *, scrolls: int = MAX_SCROLLS, warehouse: str | None = None
+) -> DataFrame:
+    """Extract the posts and counters of each wall's final scroll snapshot, and upsert by link."""
+    responses, store = read_input(spark, data_dir, "responses"), Warehouse(spark, warehouse)
+    posts = materialize(snapshot_posts(responses, *WALL_POSTS.fields, scrolls=scrolls))
+    store["rejected_items/posts"].upsert(rejected(posts, needs_title=False), keys_are_unique=True)
+    return store["posts"].upsert(latest_posts(posts), nulls_overwrite=True, keys_are_unique=True)
+
+
+def last_snapshot(spark: SparkSession, data_dir: str, *, scrolls: int = MAX_SCROLLS) -> DataFrame:
+    """Show which scroll snapshot of each wall the post jobs read."""
+    walls = good_pages(read_input(spark, data_dir, "responses"), "wall")
+    return last_snapshots(walls, scrolls).select("url", "seq", "fetched_at")
+
+
+def post_keyword_search(
+    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = ("Скидка", "10%", "")
+) -> DataFrame:
+    """Find the wall posts whose text contains a keyword, ignoring case; an empty one keeps all."""
+    posts = latest_posts(snapshot_posts(read_input(spark, data_dir, "responses"), "text", "likes"))
+    distinct = sorted({keywords} if isinstance(keywords, str) else set(keywords))
+    return (
+        posts.withColumn("keyword", F.explode(F.lit(distinct)))
+        .where(contains_keyword(F.col("text"), F.col("keyword")))
+        .select("keyword", "link_to_post", "text", "likes")
+    )
+
+
+def wall_top_posts(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
+    """Rank each wall's posts by likes plus shares, and compare the best with the wall's total."""
+    responses = read_input(spark, data_dir, "responses")
+    posts = latest_posts(snapshot_posts(responses, "likes", "share", "like_views"))
+    after_marker = F.substring_index("link_to_post", "/wall-", -1)
+    posts = materialize(
+        posts.where(F.col("link_to_post").contains("/wall-") & after_marker.contains("_")).select(
+            F.substring_index(after_marker, "_", 1).alias("wall"),
+            "link_to_post",
+            F.try_add("likes", "share").alias("reactions"),
+            "like_views",
+        )
+    )
+    best = top_rows(posts, ["wall"], [F.desc("reactions"), F.desc("like_views"), "link_to_post"], top)
+    totals = posts.groupBy("wall").agg(F.sum(F.col("reactions").cast("double")).alias("total"))
+    return best.join(totals, "wall").select(
+        "wall",
+        "place",
+        "link_to_post",
+        "reactions",
+        F.try_divide("reactions", "like_views").alias("per_view"),
+        F.try_divide("reactions", "total").alias("wall_share"),
+    )
