@@ -12,6 +12,7 @@ from pagemill.functions.urls import host, is_onsite, onsite_domain, resolve
 from pagemill.operators.bloom import build_filter, screen
 from pagemill.operators.graphs.distances import nearest_sources
 from pagemill.plans.crawling.paging import read_searches
+from pagemill.scratch import materialize
 from pagemill.sites import addresses
 from pagemill.sites.addresses import CRAWLED_DOMAINS
 from pagemill.sources.inputs import read_input
@@ -114,14 +115,13 @@ def approx_distinct_urls(
         onsite_domain(F.col("url"), domains).alias("domain"),
         utc_day(F.col("found_at")).cast("string").alias("day"),
     ).agg(F.count("*").alias("mentions"), F.hll_sketch_agg("url", 14).alias("sketch"))
-    return (
-        daily.rollup("domain", "day")
-        .agg(
-            F.sum("mentions").alias("mentions"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("urls"),
-        )
-        .fillna("all", ["domain", "day"])
+    daily = materialize(daily)
+    figures = (
+        F.coalesce(F.sum("mentions"), F.lit(0)).alias("mentions"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("urls"),
     )
+    by_domain = daily.groupingSets([("domain", "day"), ("domain",)], "domain", "day").agg(*figures)
+    return by_domain.unionByName(daily.agg(*figures), allowMissingColumns=True).fillna("all")
 
 
 def approx_seen_filter(
