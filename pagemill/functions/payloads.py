@@ -9,20 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LIST = "ARRAY<STRING>"
 _LEADING_SPACE = r"^[ \t\r\n]*"
 
 
 def is_json(body: Column) -> Column:
     """Whether ``body`` is exactly one well-formed JSON object or array."""
-    # The marker behind the body is only reached if the body is one complete value. It depends
-    # on the body's length, so text inside the body cannot stand in for it.
-    marker = F.octet_length(body)
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"end":'), marker.cast("string"), F.lit("}"))
-    checked = F.from_json(
-        wrapped, "end INT, damage STRING", {**_STRICT, "columnNameOfCorruptRecord": "damage"}
-    )
-    intact = F.struct(marker.alias("end"), F.lit(None).cast("string").alias("damage"))
-    return body.rlike(_LEADING_SPACE + r"[\[{]") & checked.eqNullSafe(intact)
+    # "[body, checksum]" is a list of two that ends in the checksum only if the body is one value.
+    checksum = F.crc32(body).cast("string")
+    listed = json_element(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")), _LIST)
+    is_one_value = F.slice(listed, 2, 2).eqNullSafe(F.array(checksum))
+    return body.rlike(_LEADING_SPACE + r"[\[{]") & is_one_value
 
 
 def json_object(body: Column, schema: str) -> Column:
@@ -36,7 +33,7 @@ def json_object(body: Column, schema: str) -> Column:
 def json_array(body: Column) -> Column:
     """The elements of ``body`` as JSON texts, or null if it is not a valid JSON array."""
     valid = body.rlike(_LEADING_SPACE + r"\[") & is_json(body)
-    return F.when(valid, json_element(body, "ARRAY<STRING>"))
+    return F.when(valid, json_element(body, _LIST))
 
 
 def json_element(element: Column, schema: str) -> Column:

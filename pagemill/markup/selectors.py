@@ -1,7 +1,6 @@
 """Finding elements with a small subset of CSS selectors."""
 
 import re
-from typing import NamedTuple
 
 from pagemill.markup.tree import Element
 
@@ -12,33 +11,15 @@ _STEP = re.compile(
 )
 # Attribute operator -> the pattern that the attribute's value must contain.
 _OPERATORS = {
-    "": "", "*=": "{}", "=": r"\A{}\Z", "^=": r"\A{}", "$=": r"{}\Z", "~=": r"(?<!\S){}(?!\S)",
+    "": "",
+    "=": r"\A{}\Z",
+    "*=": "{}",
+    "^=": r"\A{}",
+    "$=": r"{}\Z",
+    "~=": r"(?<!\S){}(?!\S)",
 }
 _SHORTHANDS = {".": ("class", "~="), "#": ("id", "=")}
-
-
-class _Test(NamedTuple):
-    attribute: str
-    literal: str
-    pattern: re.Pattern
-
-    def keep(self, elements: list[Element]) -> list[Element]:
-        # Looking at the undecoded text first saves parsing the attributes of most elements.
-        name, literal, pattern = self
-        return [
-            element
-            for element in elements
-            if (literal in element.attribute_text or "&" in element.attribute_text)
-            and (value := element.attribute(name)) is not None
-            and pattern.search(value)
-        ]
-
-
-class _Step(NamedTuple):
-    children_only: bool
-    tag: str
-    tests: list[_Test]
-    pick: slice
+_REMEMBERED_TAGS = 4096
 
 
 class Selector:
@@ -55,24 +36,28 @@ class Selector:
         self._steps = []
         rest = f" {path}".rstrip()
         while rest:
-            match = _STEP.match(rest)
-            if not match:
+            step = _STEP.match(rest)
+            if not step:
                 raise ValueError(f"Invalid selector {path!r} at {rest.strip()!r}")
-            self._steps.append(_read_step(match))
-            rest = rest[match.end() :]
+            tag = (step["tag"] or "").strip("*").lower()
+            passes = _AttributeTests(step["tests"]) if step["tests"] else None
+            self._steps.append((">" in step["axis"], tag, passes, _slice_for(step["pick"])))
+            rest = rest[step.end() :]
 
     def select(self, scope: Element) -> list[Element]:
         """The matches inside ``scope``, each once, in document order."""
         matches = [scope]
-        for children_only, tag, tests, pick in self._steps:
+        for children_only, tag, passes, pick in self._steps:
             if children_only:
                 found = [e for parent in matches for e in parent.children if type(e) is not str]
+            elif len(matches) == 1:
+                found = matches[0].descendants()
             else:
                 found = [e for parent in outermost(matches) for e in parent.descendants()]
-            if tag != "*":
+            if tag:
                 found = [element for element in found if element.tag == tag]
-            for test in tests:
-                found = test.keep(found)
+            if passes is not None:
+                found = [element for element in found if passes[element.attribute_text]]
             if children_only and len(matches) > 1 and len(found) > 1:
                 found = list(filter(set(found).__contains__, scope.descendants()))
             matches = found[pick]
@@ -91,16 +76,31 @@ def outermost(elements: list[Element]) -> list[Element]:
     return kept
 
 
-def _read_step(match: re.Match) -> _Step:
-    tests = []
-    for sign, word, attribute, operator, *values in re.findall(_TEST, match["tests"]):
-        attribute, operator = _SHORTHANDS.get(sign, (attribute.lower(), operator))
-        literal = word or "".join(values)
-        pattern = re.compile(_OPERATORS[operator].format(re.escape(literal)), re.ASCII)
-        tests.append(_Test(attribute, literal, pattern))
-    if match["pick"] in (None, "last"):
-        pick = slice(-1 if match["pick"] else 0, None)
-    else:
-        place = 1 if match["pick"] == "first" else int(match["pick"][4:-1])
-        pick = slice(place - 1, place)
-    return _Step(">" in match["axis"], (match["tag"] or "*").lower(), tests, pick)
+class _AttributeTests(dict):
+    """Maps a tag's attribute text to whether it passes. Pages repeat the same few tags."""
+
+    def __init__(self, tests: str):
+        self._patterns = []
+        for sign, word, attribute, operator, *values in re.findall(_TEST, tests):
+            attribute, operator = _SHORTHANDS.get(sign, (attribute.lower(), operator))
+            pattern = _OPERATORS[operator].format(re.escape(word or "".join(values)))
+            self._patterns.append((attribute, re.compile(pattern, re.ASCII)))
+
+    def __missing__(self, attribute_text: str) -> bool:
+        if len(self) >= _REMEMBERED_TAGS:
+            self.clear()
+        element = Element("", attribute_text)
+        self[attribute_text] = all(
+            (value := element.attribute(name)) is not None and pattern.search(value)
+            for name, pattern in self._patterns
+        )
+        return self[attribute_text]
+
+
+def _slice_for(pick: str | None) -> slice:
+    if pick is None:
+        return slice(None)
+    if pick == "last":
+        return slice(-1, None)
+    place = 1 if pick == "first" else int(pick.removeprefix("nth(").removesuffix(")"))
+    return slice(place - 1, place)

@@ -6,6 +6,7 @@ Not covered: moving stray content out of a table, and framesets.
 """
 
 import re
+from collections import Counter
 from html import unescape
 from html.entities import html5
 
@@ -48,6 +49,8 @@ _END_SHIELDS = {
     **dict.fromkeys(_TABLE_PARTS | {"table"}, _TABLE_SCOPE),
     "li": _SCOPE | _tags("ol ul"),
 }
+# As in browsers, elements nested deeper than this become siblings.
+_MAX_DEPTH = 512
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -63,17 +66,20 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 
+# Python refuses to convert very long numbers, which no character has anyway.
+_ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
+
 
 class Element:
     """An element; its ``children`` are elements and text nodes (``str``)."""
 
-    __slots__ = ("tag", "attribute_text", "children", "_descendants")
+    __slots__ = ("tag", "attribute_text", "children", "_content")
 
     def __init__(self, tag: str, attribute_text: str = ""):
         self.tag = tag
         self.attribute_text = attribute_text
         self.children: list[Element | str] = []
-        self._descendants: list[Element] | None = None
+        self._content: tuple[list[Element], list[str]] | None = None
 
     def attribute_names(self) -> list[str]:
         """The names of the attributes, in lower case."""
@@ -83,28 +89,32 @@ class Element:
         """The decoded value of an attribute. ``?a=1&copy=2`` is a query, not an entity."""
         for found, double, single, bare in _ATTRIBUTE.findall(self.attribute_text):
             if found.lower() == name:
-                return _ENTITY.sub(_decode_entity, double or single or bare)
+                value = double or single or bare
+                return _ENTITY.sub(_decode_entity, value) if "&" in value else value
         return None
 
-    def nodes(self) -> list["Element | str"]:
-        """Everything inside this element, in document order."""
-        found, waiting = [], self.children[::-1]
-        while waiting:
-            node = waiting.pop()
-            found.append(node)
-            if type(node) is not str and node.tag != "template":
-                waiting += node.children[::-1]
-        return found
-
     def descendants(self) -> list["Element"]:
         """The elements inside this element, in document order."""
-        if self._descendants is None:
-            self._descendants = [node for node in self.nodes() if type(node) is not str]
-        return self._descendants
+        return (self._content or self._gather())[0]
 
     def text_nodes(self) -> list[str]:
         """The text nodes inside this element, in document order."""
-        return [node for node in self.nodes() if type(node) is str]
+        return (self._content or self._gather())[1]
+
+    def _gather(self) -> tuple[list["Element"], list[str]]:
+        self._content = [], []
+        _collect(self, *self._content)
+        return self._content
+
+
+def _collect(parent: Element, elements: list[Element], texts: list[str]) -> None:
+    for node in parent.children:
+        if type(node) is str:
+            texts.append(node)
+        else:
+            elements.append(node)
+            if node.tag != "template":
+                _collect(node, elements, texts)
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -116,7 +126,7 @@ def parse(markup: str) -> Element:
     builder = _TreeBuilder()
     if "\r" in markup:
         markup = markup.replace("\r\n", "\n").replace("\r", "\n")
-    tokens = _TOKEN.findall(markup.removeprefix("\ufeff"))
+    tokens = _TOKEN.findall(_ENDLESS_ENTITY.sub("\ufffd", markup.removeprefix("\ufeff")))
     for text, leaf, leaf_attributes, leaf_text, closing, tag, attribute_text in tokens:
         if text:
             builder.text(unescape(text))
@@ -174,6 +184,8 @@ class _TreeBuilder:
                 self._end_formatting(tag)
             if self.interrupted:
                 self._resume_formatting()
+        if len(self.open) >= _MAX_DEPTH:
+            del self.open[_MAX_DEPTH - 1 :]
         if tag in _VOID or (attribute_text.endswith("/") and self._is_foreign(tag)):
             self.leaf(tag, attribute_text)
         else:
@@ -226,10 +238,12 @@ class _TreeBuilder:
     def _resume_formatting(self) -> None:
         waiting = [(element.tag, element.attribute_text) for element in self.interrupted]
         self.interrupted.clear()
-        for place, start_tag in enumerate(waiting):
+        remaining = Counter(waiting)
+        for start_tag in waiting:
             # Browsers keep the last three of identical formatting elements.
-            if waiting[place:].count(start_tag) <= 3:
+            if remaining[start_tag] <= 3 and len(self.open) < _MAX_DEPTH:
                 self._push(*start_tag)
+            remaining[start_tag] -= 1
 
     def _end_formatting(self, tag: str) -> None:
         for element in reversed(self.interrupted):

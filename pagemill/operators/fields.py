@@ -76,7 +76,7 @@ def text(selector: str, then: Finish | None = clean) -> Field:
 
 def first_text(selector: str, then: Finish | None = clean) -> Field:
     """The first text node inside the element; a tag or a comment ends a node."""
-    return Field(Selector(selector), _of_first(lambda e: _first_string(e.nodes())), then=then)
+    return Field(Selector(selector), _of_first(lambda e: _first_string(e.text_nodes())), then=then)
 
 
 def own_text(selector: str, then: Finish | None = clean) -> Field:

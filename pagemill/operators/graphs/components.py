@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.operators.skew import skew_join
+from pagemill.operators.graphs.labels import compose, relabel
 from pagemill.scratch import materialize, materialize_and_count
 
 
@@ -23,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     while True:
         local_roots = partial(_local_roots, seed=len(moves))
-        stars, size = materialize_and_count(
+        stars = materialize(
             edges.select("src", "dst").mapInArrow(local_roots, "src LONG, dst LONG, rank LONG")
         )
         move = materialize(
             stars.groupBy(F.col("src").alias("id")).agg(F.min_by("dst", "rank").alias("label"))
         )
-        moves.append((move, size))
-        contracted = relabel(stars.where("src != dst"), move, at_most=size)
+        moves.append(move)
+        contracted = relabel(stars.where("src != dst"), move)
         edges, remaining = materialize_and_count(
             contracted.where("src != dst")
             .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -40,32 +40,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return compose(moves)
 
 
-def relabel(edges: DataFrame, labels: DataFrame, at_most: int) -> DataFrame:
-    """Replace both ends of ``at_most`` that many edges by their labels."""
-    for end, other in (("src", "dst"), ("dst", "src")):
-        lookup = labels.select(F.col("id").alias(end), "label")
-        labelled = skew_join(edges, lookup, [end], spread_by=other, at_most=at_most)
-        edges = labelled.withColumnRenamed("label", f"{end}_label")
-    return edges.drop("src", "dst").withColumnsRenamed({"src_label": "src", "dst_label": "dst"})
-
-
-def compose(moves: list[tuple[DataFrame, int]]) -> DataFrame:
-    """Chain successive ``id -> label`` tables, each given with a bound on its size."""
-    labels = moves[-1][0]
-    for move, size in reversed(moves[:-1]):
-        later = labels.selectExpr("id AS label", "label AS later")
-        joined = skew_join(move, later, ["label"], "left", spread_by="id", at_most=size)
-        labels = joined.selectExpr("id", "coalesce(later, label) AS label")
-    return labels.select("id", "label")
-
-
-def describe_groups(labels: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``smallest`` id that has the same label and the ``size`` of the group."""
-    labels, count = materialize_and_count(labels)
-    groups = labels.groupBy("label").agg(F.min("id").alias("smallest"), F.count("*").alias("size"))
-    return skew_join(labels, groups, ["label"], spread_by="id", at_most=count).drop("label")
-
-
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Link each vertex of a batch to the first-ranked vertex that the batch connects it with."""
     # Multiplying by an odd number shuffles the 64-bit integers without collisions.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.latest import top_rows
 from pagemill.operators.skew import fan_out_join, skew_join
-from pagemill.scratch import materialize, materialize_and_count
+from pagemill.scratch import materialize
 
 
 def shared_predecessors(edges: DataFrame, minimum: int) -> DataFrame:
@@ -31,10 +31,10 @@ def shared_predecessors(edges: DataFrame, minimum: int) -> DataFrame:
     )
     prefixes = materialize(useful.join(aside, ["src", "dst"], "anti").select("src", "dst"))
     met = fan_out_join(prefixes.toDF("src", "a"), prefixes.toDF("src", "b"), ["src"], spread_by="a")
-    pairs, count = materialize_and_count(met.where("a < b").groupBy("a", "b").count())
+    pairs = materialize(met.where("a < b").groupBy("a", "b").count())
     for side, other in (("a", "b"), ("b", "a")):
         profile = profiles.toDF(side, f"size_{side}", f"aside_{side}")
-        pairs = skew_join(pairs, profile, [side], spread_by=other, at_most=count)
+        pairs = skew_join(pairs, profile, [side], spread_by=other)
 
     # A source that one side set aside is shared if it also points at the other side.
     probes = pairs.withColumn("src", F.explode_outer(F.array_union("aside_a", "aside_b")))
@@ -45,7 +45,6 @@ def shared_predecessors(edges: DataFrame, minimum: int) -> DataFrame:
         ["src", "dst"],
         "left",
         spread_by="pair",
-        at_most=count,
     )
     return (
         checked.groupBy("a", "b", "size_a", "size_b", "count")

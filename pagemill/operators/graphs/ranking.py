@@ -1,41 +1,38 @@
 """PageRank."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.skew import SALT, find_hot_keys
-from pagemill.scratch import materialize_and_count, materialize_and_measure
+from pagemill.scratch import checkpoint_and_measure, materialize_and_count
 
 
 def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Each vertex ``id`` with its ``score``; scores start equal and always sum to 1.
 
-    ``edges`` is a table of distinct edges. They are salted and partitioned once, so an iteration
-    shuffles only scores. A vertex without outgoing edges shares its score with everyone; that
-    part is the same for all vertices and is kept as a single number.
+    ``edges`` is a table of distinct edges. They are salted, partitioned and sorted once, so an
+    iteration shuffles only scores. A vertex without outgoing edges shares its score with
+    everyone; that part is the same for all vertices and is kept as a single number.
     """
     ends = edges.selectExpr("stack(2, src, 1, dst, 0) AS (src, outgoing)")
     vertices, count = materialize_and_count(ends.groupBy("src").agg(F.sum("outgoing").alias("out")))
-    hot = find_hot_keys(edges, ["src"])
-    routes = (
-        hot.scatter(edges, by="dst")
-        .repartition("src", SALT)
-        .join(hot.replicate(vertices), ["src", SALT])
-        .persist()
-    )
-    received = vertices.selectExpr("src", "0D AS received").limit(0)
-    common = 1 / max(count, 1)
+    hubs = find_hot_keys(edges, ["src"])
+    key = ["src", SALT]
+    routes = hubs.scatter(edges, by="dst").join(hubs.replicate(vertices).hint("merge"), key)
+
+    def score(common: float) -> Column:
+        return common / max(count, 1) + damping * F.coalesce("received", F.lit(0.0))
+
+    received, common = vertices.selectExpr("src", "0D AS received"), 1.0
     try:
+        routes.persist()
         for _ in range(iterations):
-            score = common + damping * F.coalesce("received", F.lit(0.0))
-            sent = routes.join(hot.replicate(received), ["src", SALT], "left").select(
-                F.col("dst").alias("src"), (score / F.col("out")).alias("share")
-            )
-            received, total = materialize_and_measure(
-                sent.groupBy("src").agg(F.sum("share").alias("received")), F.sum("received")
+            sent = routes.join(hubs.replicate(received).hint("merge"), key, "left")
+            shares = F.sum(score(common) / F.col("out")).alias("received")
+            received, total = checkpoint_and_measure(
+                sent.groupBy("dst").agg(shares).toDF("src", "received"), F.sum("received")
             )
-            common = (1 - damping * (total or 0.0)) / max(count, 1)
+            common = 1 - damping * (total or 0.0)
     finally:
         routes.unpersist()
-    score = common + damping * F.coalesce("received", F.lit(0.0))
-    return vertices.join(received, "src", "left").select(F.col("src").alias("id"), score.alias("score"))
+    return vertices.join(received, "src", "left").select("src", score(common)).toDF("id", "score")

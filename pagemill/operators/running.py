@@ -111,8 +111,9 @@ def _in_slices(
     carried = _windowed(summaries, ["_key"], ["_slice"], columns).select(
         "_key", "_slice", F.struct(*columns).alias("_carried")
     )
+    one_slice_per_task = sliced.repartitionById(hot.pieces_of_all, "_slice")
     return (
-        _windowed(sliced, ["_key", "_slice"], order, columns)
+        _windowed(one_slice_per_task, ["_key", "_slice"], order, columns)
         .join(F.broadcast(carried), ["_key", "_slice"])
         .withColumns(
             {name: c.combine(F.col(name), F.col("_carried")[name]) for name, c in columns.items()}

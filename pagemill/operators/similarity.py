@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.skew import fan_out_join, skew_join
-from pagemill.scratch import materialize, materialize_and_count
+from pagemill.scratch import materialize
 
 # Up to this size a set is filed under pairs of words, which are far rarer than single words but
 # grow quadratically in number.
@@ -33,12 +33,12 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
     met = fan_out_join(_side(filed, "a"), _side(filed, "b"), ["key"], spread_by="set_a")
     could_match = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold)
-    pairs, count = materialize_and_count(
+    pairs = materialize(
         met.where("origin_a < origin_b").where(could_match).select("set_a", "set_b").distinct()
     )
     for side, other in (("a", "b"), ("b", "a")):
         words = _side(sets.select("set", "words"), side)
-        pairs = skew_join(pairs, words, [f"set_{side}"], spread_by=f"set_{other}", at_most=count)
+        pairs = skew_join(pairs, words, [f"set_{side}"], spread_by=f"set_{other}")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     matches = materialize(

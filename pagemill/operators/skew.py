@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.session import shuffle_partitions
+
 HOT_KEY_SETTING = "spark.pagemill.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 SALT = "_salt"
@@ -20,6 +22,7 @@ SALT = "_salt"
 # Beyond this many hot keys, each further key holds under 0.02% of the rows.
 _MAX_HOT_KEYS = 5_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_NARROW_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -69,16 +72,20 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], *, hot_rows: int | None = None, at_most: int | None = None
-) -> HotKeys:
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` is computed from; huge if Spark cannot tell."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
     """Look for keys with more than ``hot_rows`` rows.
 
-    This scans the key columns, unless ``rows`` is known to have ``at_most`` too few rows.
+    This scans the key columns, unless the files behind ``rows`` are too small to hold such a key.
     """
     spark = rows.sparkSession
     hot_rows = hot_rows or hot_key_rows(spark)
-    if at_most is not None and at_most <= hot_rows:
+    if source_bytes(rows) <= hot_rows * _NARROW_ROW_BYTES:
         return HotKeys(keys, [], 1, 1)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     hottest = (
@@ -90,27 +97,21 @@ def find_hot_keys(
         .orderBy(F.desc("pieces"))
         .take(_MAX_HOT_KEYS)
     )
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     pieces = [row["pieces"] for row in hottest] or [1]
     hashes = [row["hash"] for row in hottest]
     return HotKeys(keys, hashes, min(max(pieces), tasks), min(sum(pieces), 4 * tasks))
 
 
 def skew_join(
-    many: DataFrame,
-    few: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: str,
-    at_most: int | None = None,
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """``many.join(few, keys, how)``, with the hot keys of ``many`` salted.
 
     ``spread_by`` is a column of ``many`` that varies within a key. ``many`` is scanned twice,
     so it should be a table or cheap to compute. The key columns must have equal types.
     """
-    return find_hot_keys(many, keys, at_most=at_most).join(many, few, how, spread_by=spread_by)
+    return find_hot_keys(many, keys).join(many, few, how, spread_by=spread_by)
 
 
 def fan_out_join(
@@ -121,4 +122,4 @@ def fan_out_join(
     The work for a key is the product of its two sizes, so it turns hot much sooner.
     """
     hot_rows = 4 * math.isqrt(hot_key_rows(left.sparkSession))
-    return find_hot_keys(left, keys, hot_rows=hot_rows).join(left, right, spread_by=spread_by)
+    return find_hot_keys(left, keys, hot_rows).join(left, right, spread_by=spread_by)

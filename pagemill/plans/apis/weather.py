@@ -12,7 +12,7 @@ from pagemill.functions.urls import query_parameter
 from pagemill.operators.captures import good_pages
 from pagemill.operators.skew import skew_join
 from pagemill.plans.apis.answers import first_answers
-from pagemill.scratch import materialize_and_count
+from pagemill.scratch import materialize
 from pagemill.sites.addresses import geocode_url
 from pagemill.sources.inputs import given_or_stored, read_input
 
@@ -41,7 +41,7 @@ def city_weather_lookup(
 
     Takes the given cities, else all listed ones. Whatever could not be looked up is null.
     """
-    located, count = materialize_and_count(geocode(spark, data_dir, cities=cities))
+    located = materialize(geocode(spark, data_dir, cities=cities))
     readings = first_answers(
         read_input(spark, data_dir, "responses"),
         "weather",
@@ -49,7 +49,7 @@ def city_weather_lookup(
         json_object(F.col("body"), READING_SCHEMA),
     )
     keyed = located.withColumn("key", _place(F.col("lat"), F.col("lon")))
-    found = skew_join(keyed, readings, ["key"], "left", spread_by="city", at_most=count)
+    found = skew_join(keyed, readings, ["key"], "left", spread_by="city")
     return found.select("city", "lat", "lon", "answer.name", "answer.main.temp")
 
 

@@ -12,7 +12,7 @@ from pagemill.operators.chains import follow_chains
 from pagemill.operators.extract import unnest
 from pagemill.operators.latest import latest
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import materialize_and_count
+from pagemill.scratch import materialize
 from pagemill.sites.addresses import RELATIONS, followers_list, followers_page_url, followers_url
 from pagemill.sources.inputs import given_or_stored, read_input
 from pagemill.sources.warehouse import Warehouse
@@ -68,9 +68,9 @@ def follower_lists(users: DataFrame) -> DataFrame:
 def walk_lists(users: DataFrame, responses: DataFrame) -> DataFrame:
     """Each list with every URL that its walk asks for, and the current page there, if any."""
     lists = follower_lists(users).withColumn("kind", F.lit(_KIND))
-    pages, count = materialize_and_count(current(follower_pages(responses)))
+    pages = materialize(current(follower_pages(responses)))
     steps = skew_join(
-        follow_chains(lists, pages), lists, ["kind", "start_url"], spread_by="url", at_most=count
+        follow_chains(lists, pages), lists, ["kind", "start_url"], spread_by="url"
     )
     return steps.join(pages, ["kind", "url"], "left")
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs.communities import find_communities
-from pagemill.operators.graphs.components import connected_components, describe_groups
+from pagemill.operators.graphs.components import connected_components
+from pagemill.operators.graphs.labels import describe_groups
 from pagemill.operators.graphs.overlap import shared_predecessors
 from pagemill.operators.graphs.ranking import page_rank
 from pagemill.operators.graphs.suggestions import two_step_suggestions
@@ -12,6 +13,9 @@ from pagemill.scratch import materialize
 from pagemill.sites.addresses import RELATIONS
 from pagemill.sources.inputs import read_input
 
+# Circles are judged against a surrounding of this many follows, however large the platform is.
+CIRCLE_HORIZON = 10_000
+
 
 def follows(stored_edges: DataFrame) -> DataFrame:
     """One row per stored edge in which account ``src`` follows another account, ``dst``."""
@@ -81,7 +85,8 @@ def follower_communities(spark: SparkSession, data_dir: str, *, resolution: floa
 
     A mutual follow ties twice as strongly. A higher ``resolution`` gives smaller circles.
     """
-    labels = find_communities(_graph(spark, data_dir).withColumn("weight", F.lit(1)), resolution)
+    edges = _graph(spark, data_dir).withColumn("weight", F.lit(1))
+    labels = find_communities(edges, resolution, horizon=CIRCLE_HORIZON)
     return describe_groups(labels).selectExpr(
         "id AS account_id", "smallest AS community_id", "size AS community_size"
     )

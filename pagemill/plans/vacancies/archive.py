@@ -13,7 +13,6 @@ from pagemill.functions.dates import utc_day
 from pagemill.functions.payloads import json_element, json_object
 from pagemill.operators import running
 from pagemill.operators.running import with_running
-from pagemill.operators.skew import skew_join
 from pagemill.scratch import materialize
 from pagemill.sources.files import read_text_files
 from pagemill.sources.inputs import read_input
@@ -61,19 +60,14 @@ def vacancy_archive_read(
     return records.unionByName(appended.withColumn("file_name", name).drop("record_id"))
 
 
-def append_batches(archive: Table, records: DataFrame, batch: Column) -> None:
-    """Append ``records`` as one batch per value of ``batch``, numbered after the existing ones.
+def append_batches(archive: Table, records: DataFrame, batch: Column | None = None) -> None:
+    """Append ``records``, in the order of ``record_id``, after the archive's existing batches.
 
-    Batches follow the order of ``batch``, and records within one the order of ``record_id``.
-    All of them become visible together.
+    They form one batch, or several that ``batch`` numbers from 0. All become visible together.
     """
     last = archive.read().agg(F.max("batch_no")).first()[0] if archive.exists() else None
-    records = records.withColumn("batch", batch)
-    first_number = F.lit(0 if last is None else last + 1).alias("first_number")
-    batches = materialize(records.select("batch", first_number).distinct())
-    numbers = with_running(batches, ["first_number"], ["batch"], earlier=running.rows_before())
-    numbers = numbers.selectExpr("batch", "CAST(first_number + earlier AS INT) AS batch_no")
-    numbered = skew_join(records, numbers, ["batch"], spread_by="record_id")
+    first = F.lit(0 if last is None else last + 1)
+    numbered = records.withColumn("batch_no", first if batch is None else first + batch.cast("int"))
     archive.append(with_running(numbered, ["batch_no"], ["record_id"], pos=running.rows_before()))
 
 
@@ -87,11 +81,12 @@ def vacancy_archive_append(
     """
     archive = Warehouse(spark, warehouse)["vacancy_archive"]
     waiting = read_input(spark, data_dir, "stored_vacancies")
-    day = utc_day(F.col("stored_at"))
     if archive.exists():
         waiting = materialize(waiting.join(archive.read(), "record_id", "anti"))
-    newest = waiting.agg(F.max(day)).first()[0]
-    if newest is not None:
-        append_batches(archive, waiting.where(day < newest), day)
-        append_batches(archive, waiting.where(day == newest), day)
+    day = F.unix_date(utc_day(F.col("stored_at")))
+    # One number per calendar day, however many rows there are.
+    days = sorted(waiting.agg(F.collect_set(day)).first()[0])
+    for span in filter(None, (days[:-1], days[-1:])):
+        records = waiting.where(day.between(span[0], span[-1]))
+        append_batches(archive, records, F.array_position(F.lit(span), day) - 1)
     return archive.read().select("batch_no", "pos", *VACANCY_COLUMNS)

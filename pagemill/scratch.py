@@ -6,7 +6,7 @@ columns they need, and tells Spark its real size when Spark picks a join strateg
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -48,9 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, also returning an aggregate computed during the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")))
-    return table, observation.get["value"]
+    return _measured(materialize, rows, measure)
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -58,6 +56,21 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_and_measure(rows, F.count("*"))
 
 
+def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """A reliable checkpoint with an aggregate: cheaper than a table, but without its statistics."""
+    _checkpoint_root(rows.sparkSession)
+    return _measured(lambda observed: observed.checkpoint(), rows, measure)
+
+
+def _measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column
+) -> tuple[DataFrame, Any]:
+    # Observed in the final stage, where Spark counts each task once however often it is retried.
+    observation = Observation()
+    stored = store(rows.observe(observation, measure.alias("value")))
+    return stored, observation.get["value"]
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     application = spark.sparkContext.applicationId
     if application not in _folder_of_application:
@@ -66,11 +79,11 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagemill-"))
-    return context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pagemill-"))
+    return configured or context.getCheckpointDir()

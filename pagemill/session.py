@@ -9,6 +9,7 @@ DEFAULTS = {
     "spark.app.name": "pagemill",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Timestamps stored this way carry min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -36,3 +37,8 @@ def build_session(
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -39,7 +39,9 @@ def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     declared = spark.read.schema(INPUTS["responses"]).parquet(path)
     found = spark.read.option("mergeSchema", True).parquet(path)
-    expected, actual = set(declared.dtypes), set(found.dtypes)
+    expected = set(declared.dtypes)
+    # Times that were written without a zone are UTC and read as such.
+    actual = {(name, dtype.removesuffix("_ntz")) for name, dtype in found.dtypes}
     if expected != actual:
         raise CaptureSchemaError(
             f"{path} lacks {sorted(expected - actual)} and has {sorted(actual - expected)}."

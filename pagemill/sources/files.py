@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pagemill.session import shuffle_partitions
 from pagemill.sources.folders import Folder
 
 _MAX_NAME_BYTES = 255
@@ -81,7 +82,7 @@ def import_files(manifest: DataFrame, root: str) -> DataFrame:
                     contents, size = [], 0
 
     # A small manifest can stand for a great many bytes, so it is spread over all tasks.
-    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(manifest.sparkSession)
     path = F.col("path")
     checked = manifest.repartition(tasks).withColumn("_safe_path", F.when(is_safe_path(path), path))
     return checked.mapInArrow(read, StructType([*manifest.schema, StructField("content", BinaryType())]))

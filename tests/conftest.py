@@ -10,6 +10,13 @@ from pagemill.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.dataset import Dataset, write_tables
 
+# Makes small data take the paths of large data: salted, sliced, in many batches, not broadcast.
+AS_IF_SKEWED = {
+    HOT_KEY_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -17,6 +24,9 @@ def pytest_addoption(parser):
         action="append",
         help="compare the jobs on this folder of TEST_DATA_DIR alone; may be repeated",
     )
+    parser.addoption(
+        "--skewed", action="store_true", help="run every job as it would on large, skewed data"
+    )
 
 
 def pytest_generate_tests(metafunc):
@@ -26,7 +36,7 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(request):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -34,6 +44,8 @@ def spark():
         # Far from UTC and not a whole hour away, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
+    if request.config.getoption("--skewed", False):
+        settings |= AS_IF_SKEWED
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -71,8 +83,7 @@ def configure(spark):
 
 @pytest.fixture(params=["plain", "skewed"])
 def either_path(request, configure):
-    """Run a test twice: as small data runs, and with salting, slicing and no broadcasts."""
+    """Run a test twice: as small data runs, and as large, skewed data does."""
     if request.param == "skewed":
-        configure(HOT_KEY_SETTING, "2")
-        configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-        configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        for key, value in AS_IF_SKEWED.items():
+            configure(key, value)

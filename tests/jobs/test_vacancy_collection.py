@@ -112,6 +112,6 @@ def test_an_append_continues_the_numbering(spark, awkward, tmp_path):
     table = Warehouse(spark, str(tmp_path))["vacancy_archive"]
     records = read_input(spark, awkward.path, "stored_vacancies")
     for _ in range(2):
-        archive.append_batches(table, records, F.lit("one batch"))
+        archive.append_batches(table, records)
     size = len(awkward.stored_vacancies)
     assert_rows(table.read().groupBy("batch_no").agg(F.max("pos") + 1), [(0, size), (1, size)])
