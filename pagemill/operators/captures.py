@@ -7,6 +7,7 @@ after redirects.
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +61,18 @@ def current(pages: DataFrame) -> DataFrame:
     return latest(pages, ["kind", "url"], ["seq"])
 
 
+def read_current_pages(responses: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
+    """The extracted fields of the current pages of the kinds in ``specs``."""
+    return current(extract_by_kind(good_pages(responses, *specs), specs, _newest_in_batch))
+
+
+def _newest_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Without the captures that others in the batch replace, as most of a much visited URL are."""
+    urls = zip(batch["kind"].to_pylist(), batch["url"].to_pylist())
+    oldest_first = sorted(zip(batch["seq"].to_pylist(), range(len(batch)), urls))
+    return batch.take(pa.array({url: row for _, row, url in oldest_first}.values(), pa.int32()))
+
+
 def last_snapshots(pages: DataFrame, limit: int) -> DataFrame:
     """Per URL, the last of its first ``limit`` captures.
 

@@ -6,6 +6,7 @@ select the columns to carry along *before* calling these operators.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from pagemill.functions.urls import resolve
 from pagemill.markup.tree import Element, parse
 from pagemill.operators.fields import Field, Items, Spec, check_spec
 
+BatchFilter = Callable[[pa.RecordBatch], pa.RecordBatch]
+
 _RAW = "_raw"
 
 
@@ -27,16 +30,19 @@ def extract(
 
     ``address`` names the column that links are resolved against.
     """
-    return _extract(pages, {None: spec}, None, html, address)
+    return _extract(pages, {None: spec}, html=html, address=address)
 
 
-def extract_by_kind(pages: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
+def extract_by_kind(
+    pages: DataFrame, specs: Mapping[str, Spec], thin_out: BatchFilter | None = None
+) -> DataFrame:
     """Like :func:`extract` for captures of several layouts, in a single scan.
 
     Each page is read with the spec of its ``kind``. Fields of one name share a column, which is
-    null for kinds that lack the field.
+    null for kinds that lack the field. ``thin_out`` may drop the pages of an Arrow batch that
+    the caller would discard afterwards anyway, which saves parsing them.
     """
-    return _extract(pages.where(F.col("kind").isin(*specs)), specs, "kind", "body", "address")
+    return _extract(pages.where(F.col("kind").isin(*specs)), specs, by="kind", thin_out=thin_out)
 
 
 def unnest(pages: DataFrame, items: str, keep: Sequence[str] | None = None) -> DataFrame:
@@ -89,7 +95,13 @@ def apply_extractor(
 
 
 def _extract(
-    pages: DataFrame, specs: Mapping[str | None, Spec], by: str | None, html: str, address: str
+    pages: DataFrame,
+    specs: Mapping[str | None, Spec],
+    *,
+    by: str | None = None,
+    html: str = "body",
+    address: str = "address",
+    thin_out: BatchFilter | None = None,
 ) -> DataFrame:
     shape = _combined(list(specs.values()))
     carried = [field for field in pages.schema if field.name != html]
@@ -99,12 +111,14 @@ def _extract(
     readers = {kind: _reader(spec) for kind, spec in specs.items()}
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A revisited page is often unchanged, and error pages are all alike.
+        @lru_cache(maxsize=64)
+        def read(kind: str | None, markup: str | None) -> dict:
+            return readers[kind](Element("") if markup is None else parse(markup))
+
+        for batch in map(thin_out, batches) if thin_out else batches:
             kinds = batch[by].to_pylist() if by else [None] * len(batch)
-            raw = [
-                readers[kind](parse(markup.as_py()) if markup.is_valid else Element(""))
-                for kind, markup in zip(kinds, batch[html])
-            ]
+            raw = [read(kind, markup.as_py()) for kind, markup in zip(kinds, batch[html])]
             yield batch.drop_columns([html]).append_column(_RAW, pa.array(raw, arrow_type))
 
     parsed = pages.mapInArrow(read_pages, StructType([*carried, StructField(_RAW, raw_type)]))

@@ -36,11 +36,14 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while True:
         seeds = labels.where("fresh").join(homes, "id")
         entered = blocks.join(seeds.selectExpr("home AS block").distinct(), "block", "semi")
-        found = seeds.groupBy("home").cogroup(entered.groupBy("block")).applyInArrow(_search, _LABEL)
+        by_block = seeds.groupBy("home").cogroup(entered.groupBy("block"))
+        found = by_block.applyInArrow(_search, _LABEL)
         offers = labels.withColumn("fresh", F.lit(False)).unionByName(
             found.withColumn("fresh", F.lit(True))
         )
-        best = offers.groupBy("id").agg(F.min(F.struct("distance", "source", "fresh")).alias("best"))
+        best = offers.groupBy("id").agg(
+            F.min(F.struct("distance", "source", "fresh")).alias("best")
+        )
         labels, improved = materialize_and_measure(best.select("id", "best.*"), F.count_if("fresh"))
         if not improved:
             return labels.drop("fresh")

@@ -27,7 +27,7 @@ def compose(moves: list[DataFrame]) -> DataFrame:
 
 
 def describe_groups(labels: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``smallest`` id that has the same label and the ``size`` of the group."""
+    """Each ``id`` with the ``smallest`` id and the ``size`` of the group that shares its label."""
     labels = materialize(labels)
     groups = labels.groupBy("label").agg(F.min("id").alias("smallest"), F.count("*").alias("size"))
     return skew_join(labels, groups, ["label"], spread_by="id").drop("label")

@@ -31,10 +31,14 @@ def substring_matches(keywords: DataFrame, texts: DataFrame) -> DataFrame:
         F.collect_set(F.length("gram")),
     )
     grams = F.concat(*(_grams(F.col("text"), F.lit(n)) for n in lengths_used or [0]))
-    hits = fan_out_join(texts.withColumn("gram", F.explode(grams)), index, ["gram"], spread_by="text")
+    hits = fan_out_join(
+        texts.withColumn("gram", F.explode(grams)), index, ["gram"], spread_by="text"
+    )
     return hits.where(F.col("text").contains(F.col("keyword"))).drop("gram")
 
 
 def _grams(text: Column, length: Column) -> Column:
     """The distinct substrings of that length, found in one pass over the text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", length), 1))
+    return F.array_distinct(
+        F.regexp_extract_all(text, F.format_string("(?s)(?=(.{%d}))", length), 1)
+    )

@@ -29,7 +29,10 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
     sets = materialize(_rarest_first(members.select("set", "origin", "words").distinct()))
     filed = sets.select(
-        F.explode(_signatures(threshold)).alias("key"), "set", "origin", F.size("words").alias("size")
+        F.explode(_signatures(threshold)).alias("key"),
+        "set",
+        "origin",
+        F.size("words").alias("size"),
     )
     met = fan_out_join(_side(filed, "a"), _side(filed, "b"), ["key"], spread_by="set_a")
     could_match = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold)

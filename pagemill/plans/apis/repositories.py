@@ -16,7 +16,9 @@ from pagemill.sources.warehouse import Warehouse
 def repo_lists(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     """Each ``username`` that got a readable answer, with its repository ``names`` in order."""
     repos = json_array(F.col("body"))
-    names = F.array_compact(F.transform(repos, lambda repo: json_element(repo, "name STRING")["name"]))
+    names = F.array_compact(
+        F.transform(repos, lambda repo: json_element(repo, "name STRING")["name"])
+    )
     wanted = accounts.select("username").distinct().withColumn("key", repos_url(F.col("username")))
     answered = wanted.join(first_answers(responses, "repos", F.col("url"), names), "key")
     return answered.where("answer IS NOT NULL").selectExpr("username", "answer AS names")

@@ -21,14 +21,16 @@ READING_SCHEMA = "name STRING, main STRUCT<temp: DOUBLE>"
 
 
 def locate(cities: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each distinct ``city`` with the ``lat`` and ``lon`` of its best candidate, if there is one."""
+    """Each distinct ``city`` with the ``lat`` and ``lon`` of its best candidate, if any."""
     best = json_element(F.get(json_array(F.col("body")), 0), CANDIDATE_SCHEMA)
     wanted = cities.select("city").dropna().distinct().withColumn("key", geocode_url(F.col("city")))
     answers = first_answers(responses, "geocode", F.col("url"), best)
     return wanted.join(answers, "key", "left").select("city", "answer.*")
 
 
-def geocode(spark: SparkSession, data_dir: str, *, cities: Sequence[str] | None = None) -> DataFrame:
+def geocode(
+    spark: SparkSession, data_dir: str, *, cities: Sequence[str] | None = None
+) -> DataFrame:
     """Look up the coordinates of the given cities, else of all listed ones."""
     wanted = given_or_stored(spark, data_dir, "cities", cities and zip(cities))
     return locate(wanted, read_input(spark, data_dir, "responses"))

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pagemill.functions.binding import let
 from pagemill.functions.text import as_lines, first_non_empty_list, map_as_lines
 from pagemill.functions.urls import is_hosted_under
-from pagemill.operators.captures import read_pages
+from pagemill.operators.captures import read_current_pages
 from pagemill.operators.chains import reached_pages
 from pagemill.operators.details import open_details
 from pagemill.operators.extract import unnest
-from pagemill.operators.latest import latest
 from pagemill.operators.required import rejected, usable
 from pagemill.plans.books.images import attach_images, content_summary, image_files, loaded_images
-from pagemill.plans.crawling.paging import current_pages, read_searches
+from pagemill.plans.crawling.paging import current_pages, open_crawl
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOOKS_DOMAIN
@@ -38,17 +37,20 @@ class Crawl(NamedTuple):
 
 
 def feature_map(properties: Column) -> Column:
-    """A page's property rows as a map. Incomplete rows are skipped; of equal names the last wins."""
+    """A page's complete property rows as a map; of rows with equal names the last wins."""
 
     def entry(row: Column, place: Column) -> Column:
-        value = F.coalesce(row["in_cell"], row["in_link"], row["in_link_span"], row["in_block_span"])
+        value = F.coalesce(
+            row["in_cell"], row["in_link"], row["in_link_span"], row["in_block_span"]
+        )
         return F.struct(row["name"].alias("name"), place.alias("place"), value.alias("value"))
 
     def last_of_each_name(rows: Column) -> Column:
         return F.filter(rows, lambda row, at: ~row["name"].eqNullSafe(F.get(rows, at + 1)["name"]))
 
     complete = F.filter(
-        F.transform(properties, entry), lambda row: row["name"].isNotNull() & row["value"].isNotNull()
+        F.transform(properties, entry),
+        lambda row: row["name"].isNotNull() & row["value"].isNotNull(),
     )
     kept = let(F.sort_array(complete), last_of_each_name)
     return F.map_from_entries(F.transform(kept, lambda row: F.struct(row["name"], row["value"])))
@@ -86,7 +88,7 @@ def book_catalog_crawl(
     home page. Pictures are stored first, so a book never names one that is not there.
     """
     store = Warehouse(spark, warehouse)
-    crawl = _crawl(spark, data_dir, keyword, store)
+    crawl = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store)
     books = attach_images(crawl.books, "url", crawl.loaded)
     return (
         store["book_catalog"]
@@ -115,21 +117,16 @@ def book_image_store(
     warehouse). One whose path cannot be a file there stays in the table and is quarantined.
     """
     store = Warehouse(spark, warehouse)
-    images = _crawl(spark, data_dir, keyword, store).stored_images
-    store["rejected_files/images"].upsert(export_files(images, image_root or f"{store.root}/images"))
+    images = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store).stored_images
+    store["rejected_files/images"].upsert(
+        export_files(images, image_root or f"{store.root}/images")
+    )
     return images.select("path", "image_url", *content_summary())
 
 
 def book_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the property rows of each current product page into pairs of name and value."""
     spec = {"properties": layouts.BOOK_PROPERTIES}
-    pages = read_pages(read_input(spark, data_dir, "responses"), {"book_detail": spec})
-    features = pages.select("url", "seq", feature_map(F.col("properties")).alias("features"))
-    return latest(features, ["url"], ["seq"]).select(
-        "url", F.explode("features").alias("feature", "value")
-    )
-
-
-def _crawl(spark: SparkSession, data_dir: str, keyword: str | None, warehouse: Warehouse) -> Crawl:
-    searches = read_searches(spark, data_dir, ["books"], keyword)
-    return crawl_books(searches, read_input(spark, data_dir, "responses"), warehouse)
+    pages = read_current_pages(read_input(spark, data_dir, "responses"), {"book_detail": spec})
+    pairs = F.explode(feature_map(F.col("properties"))).alias("feature", "value")
+    return pages.select("url", pairs)

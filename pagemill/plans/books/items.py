@@ -45,7 +45,9 @@ def upsert_book_items(
     """
     items, store = read_input(spark, data_dir, "book_items"), Warehouse(spark, warehouse)
     scraped_at = F.col("scraped_at")
-    first, last = items.agg(F.unix_micros(F.min(scraped_at)), F.unix_micros(F.max(scraped_at))).first()
+    first, last = items.agg(
+        F.unix_micros(F.min(scraped_at)), F.unix_micros(F.max(scraped_at))
+    ).first()
     if first is not None:
         span = (last - first) // batches + 1
         for start in range(first, last + 1, span):

@@ -23,7 +23,12 @@ def book_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         lowest=running.min_before("price"),
     )
     return in_order.where("price != old_price").selectExpr(
-        "item_seq", "url", "scraped_at", "old_price", "price AS new_price", "price < lowest AS new_low"
+        "item_seq",
+        "url",
+        "scraped_at",
+        "old_price",
+        "price AS new_price",
+        "price < lowest AS new_low",
     )
 
 

@@ -64,23 +64,18 @@ def capture_import(
 def first_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse retries: each URL's first answer with status 200, and the failures before it."""
     responses = read_input(spark, data_dir, "responses")
-    succeeded = F.col("status").eqNullSafe(200)
-    success = F.struct(F.col("seq").alias("success_seq"), "fetched_at", address())
-    per_url = responses.groupBy("url").agg(
-        F.count("*").alias("attempts"), F.min(F.when(succeeded, success)).alias("success")
-    )
-    failures = responses.where(~succeeded).select("url", "seq")
-    first_seqs = responses.where(succeeded).groupBy("url").agg(F.min("seq").alias("success_seq"))
-    before = (
-        skew_join(failures, first_seqs, ["url"], "left", spread_by="seq")
-        .where("success_seq IS NULL OR seq < success_seq")
-        .groupBy("url")
-        .agg(F.count("*").alias("failed_before"))
-    )
+    first_seqs = responses.where("status = 200").groupBy("url").agg(F.min("seq").alias("first_seq"))
+    is_first = F.col("seq") == F.col("first_seq")
     return (
-        per_url.join(before, "url", "left")
-        .fillna({"failed_before": 0})
-        .select("url", "attempts", "failed_before", "success.*")
+        skew_join(responses, first_seqs, ["url"], "left", spread_by="seq")
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.expr("count_if(first_seq IS NULL OR seq < first_seq) AS failed_before"),
+            F.min("first_seq").alias("success_seq"),
+            F.min(F.when(is_first, F.col("fetched_at"))).alias("fetched_at"),
+            F.min(F.when(is_first, address())).alias("address"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ from pagemill.operators.captures import good_pages, read_pages
 from pagemill.operators.extract import apply_extractor, extract, extract_items, unnest
 from pagemill.operators.fields import Items, Spec, attribute, deleting, first_text, items, link
 from pagemill.operators.required import rejected
+from pagemill.plans.crawling.paging import LINK_SPECS
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sources.inputs import read_input
@@ -45,14 +46,9 @@ def extract_page_fields(
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detail links and the next-page link of every good listing page."""
-    linking = {**layouts.LISTED_ITEMS, "jobs_a_list": layouts.BOARD_A_TITLE_ANCHORS}
-    specs = {
-        kind: {"details": linking[kind].only("link"), "next_url": next_link}
-        for kind, next_link in layouts.NEXT_LINKS.items()
-    }
     by_role = F.expr("map('detail', details.link, 'next', array(next_url))")
     return (
-        read_pages(read_input(spark, data_dir, "responses"), specs)
+        read_pages(read_input(spark, data_dir, "responses"), LINK_SPECS)
         .select("seq", "kind", F.explode(by_role).alias("role", "urls"))
         .select("seq", "kind", "role", F.posexplode("urls").alias("pos", "url"))
         .where("url IS NOT NULL")
@@ -77,6 +73,27 @@ def listing_rejects(
     return table.upsert(rejects, keys_are_unique=True)
 
 
+def blank_page_requests(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
+    """Write the fetcher's list of pages that claim success but show none of the expected content.
+
+    A captcha or an empty answer with status 200 becomes the current page, and silently ends a
+    chain or hides a price. ``last_content_seq`` names the last capture that had content, if any.
+    """
+    specs = {kind: {"has_content": test} for kind, test in layouts.HAS_CONTENT.items()}
+    blank = (
+        read_pages(read_input(spark, data_dir, "responses"), specs)
+        .groupBy("kind", "url")
+        .agg(
+            F.max("seq").alias("seq"),
+            F.max(F.when(F.col("has_content"), F.col("seq"))).alias("last_content_seq"),
+        )
+        .where("NOT seq <=> last_content_seq")
+    )
+    return Warehouse(spark, warehouse)["blank_page_requests"].replace(blank)
+
+
 def job_requirements(response: dict) -> Iterator[tuple[str, str]]:
     """An example extractor: a vacancy's heading with each listed requirement."""
     page = parse(response["body"])

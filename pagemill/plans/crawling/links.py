@@ -11,7 +11,6 @@ from pagemill.functions.dates import utc_day
 from pagemill.functions.urls import host, is_onsite, onsite_domain, resolve
 from pagemill.operators.bloom import build_filter, screen
 from pagemill.operators.graphs.distances import nearest_sources
-from pagemill.plans.crawling.paging import read_searches
 from pagemill.scratch import materialize
 from pagemill.sites import addresses
 from pagemill.sites.addresses import CRAWLED_DOMAINS
@@ -29,12 +28,15 @@ def onsite(links: DataFrame, domains: Sequence[str] = CRAWLED_DOMAINS) -> DataFr
     return with_url(links).where(is_onsite(F.col("url"), domains))
 
 
-def build_requests(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+def build_requests(
+    spark: SparkSession, data_dir: str, *, warehouse: str | None = None
+) -> DataFrame:
     """Turn searches, cities, accounts and tracked users into the fetcher's first URLs."""
     target = F.col("target")
+    searches = addresses.with_start_url(read_input(spark, data_dir, "searches"))
     users = read_input(spark, data_dir, "tracked_users")
     wanted = [
-        read_searches(spark, data_dir).select("site", "start_url"),
+        searches.select("site", "start_url"),
         read_input(spark, data_dir, "cities").select(
             F.lit("geocode"), addresses.geocode_url(F.col("city"))
         ),
@@ -87,7 +89,9 @@ def pending_requests(
         F.min("found_at").alias("first_found_at"),
     )
     requested = read_input(spark, data_dir, "responses").selectExpr("url", "true AS requested")
-    pending = discovered.join(requested.distinct(), "url", "left").where("forced OR requested IS NULL")
+    pending = discovered.join(requested.distinct(), "url", "left").where(
+        "forced OR requested IS NULL"
+    )
     return Warehouse(spark, warehouse)["pending_requests"].replace(pending)
 
 
@@ -97,7 +101,8 @@ def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     Of equally near start pages, the smallest URL is named.
     """
     links = onsite(read_input(spark, data_dir, "found_links"))
-    sources = read_searches(spark, data_dir).selectExpr("start_url AS id")
+    searches = addresses.with_start_url(read_input(spark, data_dir, "searches"))
+    sources = searches.selectExpr("start_url AS id")
     reached = nearest_sources(links.selectExpr("page_url AS src", "url AS dst"), sources)
     return reached.selectExpr("id AS url", "distance AS depth", "source AS start_url")
 

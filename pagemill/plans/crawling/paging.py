@@ -1,40 +1,69 @@
 """Searches, and the chains of result pages that they lead to."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.operators.captures import current, read_pages
+from pagemill.operators.captures import read_current_pages
 from pagemill.operators.chains import follow_chains
 from pagemill.operators.fields import Spec
 from pagemill.operators.skew import fan_out_join, skew_join
 from pagemill.scratch import materialize
 from pagemill.sites.addresses import SEARCH_SITES, with_start_url
-from pagemill.sites.layouts import NEXT_LINKS
+from pagemill.sites.layouts import DETAIL_LINKS, NEXT_LINKS
 from pagemill.sources.inputs import given_or_stored, read_input
+from pagemill.sources.schemas import IMAGE_KIND
 from pagemill.sources.warehouse import Warehouse
 
 _PAGER_SPECS = {kind: {"next_url": link} for kind, link in NEXT_LINKS.items()}
+LINK_SPECS = {kind: {"details": DETAIL_LINKS[kind], **spec} for kind, spec in _PAGER_SPECS.items()}
 
 
-def read_searches(
+def open_crawl(
     spark: SparkSession,
     data_dir: str,
     sites: Sequence[str] = tuple(SEARCH_SITES),
     keyword: str | None = None,
     page_count: int | None = None,
     only_new: bool = False,
-) -> DataFrame:
-    """A search for ``keyword`` on each site, else the sites' saved searches; with start URLs."""
+) -> tuple[DataFrame, DataFrame]:
+    """The searches to run, with their start URLs, and the responses that they may need.
+
+    There is one search for ``keyword`` on each site, or without one the sites' saved searches.
+    """
+    responses = read_input(spark, data_dir, "responses")
+    if keyword is None:
+        saved = read_input(spark, data_dir, "searches").where(F.col("site").isin(*sites))
+        return with_start_url(saved), responses
     typed = [(number, site, keyword, page_count, only_new) for number, site in enumerate(sites)]
-    searches = given_or_stored(spark, data_dir, "searches", None if keyword is None else typed)
-    return with_start_url(searches.where(F.col("site").isin(*sites)))
+    searches = with_start_url(given_or_stored(spark, data_dir, "searches", typed))
+    return searches, _within_reach(responses, [s.start_url for s in searches.take(len(sites))])
+
+
+def _within_reach(responses: DataFrame, start_urls: Sequence[str]) -> DataFrame:
+    """Spare a single search from parsing the whole log.
+
+    Result pages normally extend the start URL. If none of those that do links onward to one that
+    does not, then they, the pages that they link to and the images are all that a crawl can reach.
+    """
+
+    def extends_a_start(url: str) -> Column:
+        return reduce(or_, (F.col(url).startswith(start) for start in start_urls))
+
+    listings = current_pages(responses.where(extends_a_start("url")), LINK_SPECS)
+    if not listings.where(~extends_a_start("next_url")).isEmpty():
+        return responses
+    linked = materialize(listings.select(F.explode("details.link").alias("url")).distinct())
+    kept = extends_a_start("url") | (F.col("kind") == IMAGE_KIND)
+    return responses.where(kept).unionByName(responses.where(~kept).join(linked, "url", "semi"))
 
 
 def current_pages(responses: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
     """A table of the extracted fields of the current pages, so that each is parsed only once."""
-    return materialize(current(read_pages(responses, specs)))
+    return materialize(read_current_pages(responses, specs))
 
 
 def for_each_search(searches: DataFrame, per_start: DataFrame) -> DataFrame:
@@ -48,8 +77,8 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     A chain ends at a page without a next link, at a link back into the chain, or before a page
     that was never captured.
     """
-    searches = read_searches(spark, data_dir)
-    pages = current_pages(read_input(spark, data_dir, "responses"), _PAGER_SPECS)
+    searches, responses = open_crawl(spark, data_dir)
+    pages = current_pages(responses, _PAGER_SPECS)
     visited = follow_chains(searches, pages).join(pages, ["kind", "url"])
     return for_each_search(searches, visited).select("search_id", "depth", "url", "seq", "next_url")
 
@@ -62,7 +91,7 @@ def crawl_resume_requests(
     A search is unfinished if its chain ends at a URL that has no good capture. The attempts and
     the last status there tell a page that was never asked for from one that keeps failing.
     """
-    searches, responses = read_searches(spark, data_dir), read_input(spark, data_dir, "responses")
+    searches, responses = open_crawl(spark, data_dir)
     pages = current_pages(responses, _PAGER_SPECS)
     gaps = follow_chains(searches, pages).join(pages, ["kind", "url"], "anti")
     tried = responses.groupBy("url").agg(

@@ -13,7 +13,7 @@ from pagemill.scratch import materialize
 from pagemill.sites.addresses import RELATIONS
 from pagemill.sources.inputs import read_input
 
-# Circles are judged against a surrounding of this many follows, however large the platform is.
+# Circles are measured against a surrounding of this many follows, however large the platform is.
 CIRCLE_HORIZON = 10_000
 
 
@@ -22,7 +22,9 @@ def follows(stored_edges: DataFrame) -> DataFrame:
     numbered = F.col("user_id").rlike(r"^[0-9]{1,18}\z")
     owner, peer = F.col("user_id").try_cast("bigint"), F.col("peer.id")
     inbound = F.col("subs_type") == "subscriber"
-    return stored_edges.where(F.col("subs_type").isin(*RELATIONS) & numbered & (owner != peer)).select(
+    return stored_edges.where(
+        F.col("subs_type").isin(*RELATIONS) & numbered & (owner != peer)
+    ).select(
         F.when(inbound, peer).otherwise(owner).alias("src"),
         F.when(inbound, owner).otherwise(peer).alias("dst"),
     )
@@ -55,7 +57,10 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_overlap(spark: SparkSession, data_dir: str, *, min_shared: int = 3) -> DataFrame:
     """Find the pairs of accounts that share followers, and how alike their audiences are."""
     return shared_predecessors(_graph(spark, data_dir), min_shared).selectExpr(
-        "a AS account_a", "b AS account_b", "shared", "shared / (size_a + size_b - shared) AS jaccard"
+        "a AS account_a",
+        "b AS account_b",
+        "shared",
+        "shared / (size_a + size_b - shared) AS jaccard",
     )
 
 
@@ -80,7 +85,9 @@ def follower_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def follower_communities(spark: SparkSession, data_dir: str, *, resolution: float = 1.0) -> DataFrame:
+def follower_communities(
+    spark: SparkSession, data_dir: str, *, resolution: float = 1.0
+) -> DataFrame:
     """Find closely knit circles of accounts, each named by its smallest number.
 
     A mutual follow ties twice as strongly. A higher ``resolution`` gives smaller circles.

@@ -34,7 +34,8 @@ def follower_report_edges(
 ) -> DataFrame:
     """List the stored subscribers and subscriptions of the user with exactly this name."""
     edges = read_input(spark, data_dir, "stored_edges")
-    return edges.where((F.col("user_name") == name) & F.col("subs_type").isin(*RELATIONS)).selectExpr(
+    wanted = (F.col("user_name") == name) & F.col("subs_type").isin(*RELATIONS)
+    return edges.where(wanted).selectExpr(
         "record_id",
         "user_id",
         "subs_type",

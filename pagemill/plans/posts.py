@@ -73,7 +73,9 @@ def wall_top_posts(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataF
             "like_views",
         )
     )
-    best = top_rows(posts, ["wall"], [F.desc("reactions"), F.desc("like_views"), "link_to_post"], top)
+    best = top_rows(
+        posts, ["wall"], [F.desc("reactions"), F.desc("like_views"), "link_to_post"], top
+    )
     totals = posts.groupBy("wall").agg(F.sum(F.col("reactions").cast("double")).alias("total"))
     return best.join(totals, "wall").select(
         "wall",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.amounts import pay_columns
-from pagemill.operators.captures import read_pages
+from pagemill.operators.captures import read_current_pages, read_pages
 from pagemill.operators.extract import unnest
 from pagemill.operators.latest import latest
 from pagemill.operators.required import usable
@@ -86,11 +86,11 @@ def listing_detail_pay_conflicts(spark: SparkSession, data_dir: str) -> DataFram
     responses = read_input(spark, data_dir, "responses")
     listing_spec = {"cards": BOARD_A_CARDS.only("title", "link", "pay")}
     cards = unnest(read_pages(responses, {"jobs_a_list": listing_spec}), "cards", ["seq"])
-    details = read_pages(responses, {"jobs_a_detail": BOARD_A_DETAIL})
+    details = read_current_pages(responses, {"jobs_a_detail": BOARD_A_DETAIL})
     on_card = latest_sightings(cards).select(
         F.col("link").alias("vacancy_link"), _stated_offer("pay").alias("card")
     )
-    on_page = latest(details.select("url", "seq", "detail_pay"), ["url"], ["seq"]).select(
+    on_page = details.select(
         F.col("url").alias("vacancy_link"), _stated_offer("detail_pay").alias("detail")
     )
     return (

@@ -14,7 +14,7 @@ from pagemill.operators.details import open_details
 from pagemill.operators.extract import unnest
 from pagemill.operators.fields import Spec
 from pagemill.operators.required import rejected, usable
-from pagemill.plans.crawling.paging import current_pages, read_searches
+from pagemill.plans.crawling.paging import current_pages, open_crawl
 from pagemill.plans.vacancies.cards import latest_sightings
 from pagemill.plans.vacancies.collection import standing
 from pagemill.sites import layouts
@@ -163,5 +163,5 @@ def _crawl(
     keyword: str | None,
     warehouse: Warehouse,
 ) -> DataFrame:
-    searches = read_searches(spark, data_dir, [board.site for board in boards], keyword)
-    return crawl_boards(searches, read_input(spark, data_dir, "responses"), boards, warehouse)
+    searches, responses = open_crawl(spark, data_dir, [board.site for board in boards], keyword)
+    return crawl_boards(searches, responses, boards, warehouse)

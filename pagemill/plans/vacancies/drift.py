@@ -49,11 +49,13 @@ def fill_rates(sightings: DataFrame) -> DataFrame:
 
 
 def selector_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a board's company or pay was found less than half as often as usual."""
+    """Flag days on which a board's company or pay was found less than half as often as usual."""
     return fill_rates(usable(vacancy_cards(read_input(spark, data_dir, "responses"))))
 
 
-def selector_repair(spark: SparkSession, data_dir: str, *, min_match_rate: float = 0.5) -> DataFrame:
+def selector_repair(
+    spark: SparkSession, data_dir: str, *, min_match_rate: float = 0.5
+) -> DataFrame:
     """Propose a replacement selector for each field and day that drifted.
 
     Vacancies stay listed for weeks, so the right value of many cards is known from the collection
@@ -107,7 +109,9 @@ def _comparable_values(company: Column, low: Column, high: Column, currency: Col
 def _known_values(sightings: DataFrame, collection: DataFrame) -> DataFrame:
     stored = map(F.col, ("company_name", "salary_min", "salary_max", "salary_currency"))
     return (
-        sightings.select("link", _comparable_values(F.col("company"), *pay_columns(F.col("pay"))[:3]))
+        sightings.select(
+            "link", _comparable_values(F.col("company"), *pay_columns(F.col("pay"))[:3])
+        )
         .union(collection.select("vacancy_link", _comparable_values(*stored)))
         .dropna()
         .distinct()

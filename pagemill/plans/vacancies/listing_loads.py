@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from pagemill.operators.chains import follow_chains
 from pagemill.operators.extract import unnest
 from pagemill.operators.required import rejected, usable
-from pagemill.plans.crawling.paging import current_pages, for_each_search, read_searches
+from pagemill.plans.crawling.paging import current_pages, for_each_search, open_crawl
 from pagemill.plans.vacancies.cards import vacancy_columns
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOARD_A_SITE, BOARD_B_SITE
-from pagemill.sources.inputs import read_input
 from pagemill.sources.schemas import VACANCY_COLUMNS
 from pagemill.sources.warehouse import Warehouse
 
@@ -31,10 +30,10 @@ def board_a_listing_load(
     Runs one search if given a keyword, else all saved searches. A listing that breaks off or
     loops keeps the rows found so far. Returns the appended rows.
     """
-    searches = read_searches(spark, data_dir, ["jobs_a"], keyword, page_count, only_new)
+    searches, responses = open_crawl(spark, data_dir, ["jobs_a"], keyword, page_count, only_new)
     searches = searches.where("page_count > 0")
     spec = {"cards": layouts.BOARD_A_CARDS, "next_url": layouts.NEXT_LINKS["jobs_a_list"]}
-    pages = current_pages(read_input(spark, data_dir, "responses"), {"jobs_a_list": spec})
+    pages = current_pages(responses, {"jobs_a_list": spec})
     chains = follow_chains(searches.withColumnRenamed("page_count", "max_pages"), pages)
     visited = chains.withColumnRenamed("depth", "page").join(pages, ["kind", "url"])
     wanted = for_each_search(searches, visited).where("page < page_count")
@@ -55,18 +54,17 @@ def board_b_listing_load(
     Runs one search if given a keyword, else all saved searches. A missing page is skipped and
     later ones still count. Returns the appended rows.
     """
-    searches = read_searches(spark, data_dir, ["jobs_b"], keyword, page_count, only_new)
+    searches, responses = open_crawl(spark, data_dir, ["jobs_b"], keyword, page_count, only_new)
     spec = {"cards": layouts.BOARD_B_CARDS, "has_pager": layouts.BOARD_B_HAS_PAGER}
-    pages = current_pages(read_input(spark, data_dir, "responses"), {"jobs_b_list": spec})
+    pages = current_pages(responses, {"jobs_b_list": spec})
     return _append_cards(by_page_number(searches, pages), BOARD_B_SITE, Warehouse(spark, warehouse))
 
 
 def numbered_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the captured result pages that each saved board B search asks for by number."""
-    spec = {"has_pager": layouts.BOARD_B_HAS_PAGER}
-    pages = current_pages(read_input(spark, data_dir, "responses"), {"jobs_b_list": spec})
-    wanted = by_page_number(read_searches(spark, data_dir, ["jobs_b"]), pages)
-    return wanted.select("search_id", "page", "url", "seq")
+    searches, responses = open_crawl(spark, data_dir, ["jobs_b"])
+    pages = current_pages(responses, {"jobs_b_list": {"has_pager": layouts.BOARD_B_HAS_PAGER}})
+    return by_page_number(searches, pages).select("search_id", "page", "url", "seq")
 
 
 def by_page_number(searches: DataFrame, pages: DataFrame) -> DataFrame:

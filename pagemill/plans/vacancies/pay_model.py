@@ -21,6 +21,7 @@ MODEL_NAME = "vacancy_pay"
 # An amount this many times above or below the typical one gets next to no weight.
 _IMPLAUSIBLE_FACTOR = 30
 _IMPLAUSIBLE_WEIGHT = 1e-6
+_LOG_OF_LARGEST_AMOUNT = math.log(2**63)
 
 
 def pay_examples(collection: DataFrame) -> DataFrame:
@@ -63,7 +64,8 @@ def with_estimates(examples: DataFrame, model: PipelineModel) -> DataFrame:
     It moves in steps of one percent. That is finer than the model's error, and coarse enough to
     hide the order in which a cluster happened to add up the gradients.
     """
-    return model.transform(examples).withColumn("estimate", F.exp(F.round("prediction", 2)))
+    finite = F.greatest(F.lit(0.0), F.least("prediction", F.lit(_LOG_OF_LARGEST_AMOUNT)))
+    return model.transform(examples).withColumn("estimate", F.exp(F.round(finite, 2)))
 
 
 def pay_estimate_model(

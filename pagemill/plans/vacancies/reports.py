@@ -58,7 +58,9 @@ def employer_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ["company_name", "salary_min", "salary_currency", "by_agreement"],
     )
     amounts = materialize(
-        vacancies.groupBy(clean(F.col("company_name")).alias("company"), rouble_offer().alias("pay"))
+        vacancies.groupBy(
+            clean(F.col("company_name")).alias("company"), rouble_offer().alias("pay")
+        )
         .agg(F.count("*").alias("vacancies"), F.count_if("by_agreement").alias("without_pay"))
         .where("company IS NOT NULL")
         .withColumn("offers", F.expr("IF(pay IS NULL, 0, vacancies)"))

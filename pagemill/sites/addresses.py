@@ -43,7 +43,9 @@ def with_start_url(searches: DataFrame) -> DataFrame:
     templates = (F.when(site == name, F.lit(list(parts))) for name, parts in SEARCH_SITES.items())
     template = F.coalesce(*templates)
     keyword = F.coalesce("keyword", F.lit(""))
-    url = F.concat_ws("", template[1], F.url_encode(keyword), F.when(F.col("only_new"), template[2]))
+    url = F.concat_ws(
+        "", template[1], F.url_encode(keyword), F.when(F.col("only_new"), template[2])
+    )
     return searches.where(site.isin(*SEARCH_SITES)).withColumns(
         {
             "kind": template[0],

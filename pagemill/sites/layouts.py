@@ -73,6 +73,12 @@ BOOK_DETAIL = {
     "properties": BOOK_PROPERTIES,
 }
 
+# Where the result pages of a search lead: to detail pages, and on to the next result page.
+DETAIL_LINKS = {
+    "jobs_a_list": BOARD_A_TITLE_ANCHORS.only("link"),
+    "jobs_b_list": BOARD_B_CARDS.only("link"),
+    "book_list": BOOK_CARDS.only("link"),
+}
 NEXT_LINKS = {
     "jobs_a_list": link("a[data-qa*=pager-next]"),
     "jobs_b_list": link("a[class*=f-test-button-dalshe]"),
@@ -119,3 +125,12 @@ LISTED_ITEMS = {
     "news_c_front": NEWS_C_ITEMS,
     "wall": WALL_POSTS,
 }
+
+# Something that every real page of a kind has, and a captcha or an empty answer has not.
+HAS_CONTENT = {
+    **{kind: exists(listed.selector.path) for kind, listed in LISTED_ITEMS.items()},
+    "jobs_a_detail": exists("div.description"),
+    "book_detail": exists("div[class^=product]"),
+    "news_a_article": exists("h1"),
+    "news_b_article": exists("h1"),
+}

@@ -24,14 +24,13 @@ def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     if not Folder(spark, folder).has_match(f"*{suffix}"):
         return spark.createDataFrame([], "file_name STRING, body STRING")
     files = spark.read.format("binaryFile").load(f"{folder}/*{suffix}")
-    texts = files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff")).alias("body"),
-    )
-    # Spark's scan leaves out empty files, but its listing has them.
+    text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
+    texts = files.select(F.substring_index("path", "/", -1).alias("file_name"), text.alias("body"))
+    # Spark's scan leaves out empty files, but the listing that it has already made names them.
     names = [unquote(path.rpartition("/")[2]) for path in files.inputFiles()]
     listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    return listed.join(texts, "file_name", "left")
+    empty = listed.join(texts.select("file_name"), "file_name", "anti")
+    return texts.unionByName(empty.withColumn("body", F.lit("")))
 
 
 def is_safe_path(path: Column) -> Column:
@@ -56,7 +55,9 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
                 _write_file(store, base, path, content.as_py()) if is_safe else "unsafe_path"
                 for path, is_safe, content in zip(paths, safe, batch["content"])
             ]
-            yield pa.record_batch({"file_name": batch["path"], "reason": pa.array(reasons, "string")})
+            yield pa.record_batch(
+                {"file_name": batch["path"], "reason": pa.array(reasons, "string")}
+            )
 
     checked = files.select("path", is_safe_path(F.col("path")).alias("safe"), "content")
     return checked.mapInArrow(write, "file_name STRING, reason STRING").where("reason IS NOT NULL")
@@ -85,7 +86,9 @@ def import_files(manifest: DataFrame, root: str) -> DataFrame:
     tasks = shuffle_partitions(manifest.sparkSession)
     path = F.col("path")
     checked = manifest.repartition(tasks).withColumn("_safe_path", F.when(is_safe_path(path), path))
-    return checked.mapInArrow(read, StructType([*manifest.schema, StructField("content", BinaryType())]))
+    return checked.mapInArrow(
+        read, StructType([*manifest.schema, StructField("content", BinaryType())])
+    )
 
 
 def _open_root(root: str) -> tuple[fs.FileSystem, str]:
@@ -98,7 +101,9 @@ def _leaves_root(store: fs.FileSystem, base: str, path: str) -> bool:
     """Whether a symbolic link on the way leads out of the root."""
     if store.type_name != "local":
         return False
-    return not os.path.realpath(f"{base}/{path}").startswith(os.path.join(os.path.realpath(base), ""))
+    return not os.path.realpath(f"{base}/{path}").startswith(
+        os.path.join(os.path.realpath(base), "")
+    )
 
 
 def _read_file(store: fs.FileSystem, base: str, path: str) -> bytes | None:

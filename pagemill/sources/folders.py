@@ -20,6 +20,10 @@ class Folder:
         """Whether a direct entry matches a glob pattern."""
         return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))
 
+    def size_of(self, relative_path: str) -> int:
+        """The bytes in a file or folder under this one."""
+        return self._files.getContentSummary(self._path.suffix(f"/{relative_path}")).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the direct entries; none if the folder does not exist."""
         if not self._files.exists(self._path):

@@ -6,7 +6,7 @@ is ever changed or deleted in place. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,10 @@ from pagemill.sources.folders import Folder
 
 _PART_NAME = re.compile(r"part=(\d+)-(added|whole)(?:-([\w.-]+))?")
 
+# A keyed table considers compacting itself at every so many parts, and always does at the most.
+PARTS_PER_CHECK = 16
+MOST_PARTS = 1024
+
 
 class _Part(NamedTuple):
     name: str
@@ -48,21 +52,12 @@ class _PartedTable:
         """Whether any write has finished."""
         return bool(self._live_parts())
 
-    def compact(self) -> None:
-        """Rewrite the table as a single part, which makes reading it cheaper."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._write(self._combined(parts), is_whole=True)
-
     def obsolete_folders(self) -> list[str]:
         """The subfolders that a later write has replaced, for a retention policy to remove."""
         live = self._live_parts()
         older = [part for part in self._parts() if live and part.number < live[0].number]
         return [f"{self.path}/{part.name}" for part in older]
 
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._scan(parts)
-
     def _parts(self) -> list[_Part]:
         matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
         return [_Part(m[0], int(m[1]), m[2] == "whole", m[3]) for m in matches]
@@ -73,9 +68,10 @@ class _PartedTable:
     def _is_finished(self, part: _Part) -> bool:
         return self._folder.has(f"{part.name}/_SUCCESS")
 
-    def _live_parts(self) -> list[_Part]:
+    def _live_parts(self, labelled: Callable = lambda label: True) -> list[_Part]:
+        wanted = [part for part in self._parts() if part.is_whole or labelled(part.label)]
         live = []
-        for part in filter(self._is_finished, reversed(self._parts())):
+        for part in filter(self._is_finished, reversed(wanted)):
             live.insert(0, part)
             if part.is_whole:
                 break
@@ -107,9 +103,12 @@ class _PartedTable:
 class Table(_PartedTable):
     """A table that is appended to or replaced; repeated rows stay."""
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        return self._scan(self._live_parts())
+    def read(self, labelled: Callable[[str | None], bool] = lambda label: True) -> DataFrame:
+        """The table as it is now, or those of its writes whose label passes a test.
+
+        Later writes do not change the returned rows.
+        """
+        return self._scan(self._live_parts(labelled))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A ``label`` that was written before is skipped."""
@@ -124,9 +123,11 @@ class KeyedTable(_PartedTable):
     """A table with one row per key, kept up to date by upserts.
 
     An upsert writes only its own rows, so its cost does not grow with the table; reading folds
-    the writes together with one aggregation, and :meth:`compact` stores that result. Each field
-    keeps the version of the row that supplied it, so an old row that arrives late can still fill
-    a field that newer rows left out. Fields named in ``totals`` are added up instead.
+    the writes together with one aggregation. Once the upserts outweigh the last such result, it
+    is stored anew, so a row is rewritten only a few times in its life.
+
+    Each field keeps the version of the row that supplied it, so an old row that arrives late can
+    still fill a field that newer rows left out. Fields named in ``totals`` are added up instead.
     """
 
     def __init__(
@@ -179,7 +180,22 @@ class KeyedTable(_PartedTable):
             {f.name: F.lit(None).cast(f.dataType) for f in self._schema if f.name not in given}
         ).withColumns({column: version_of(name) for name, column in self._versions.items()})
         folded = stamped if keys_are_unique else self._fold(stamped)
-        return self._write(folded, is_whole=False, label=label).select(*self._schema.names)
+        written = self._write(folded, is_whole=False, label=label)
+        if self._is_worth_compacting(self._live_parts()):
+            self.compact()
+        return written.select(*self._schema.names)
+
+    def compact(self) -> None:
+        """Store the table as a single part, after which reading it is a plain scan."""
+        parts = self._live_parts()
+        if len(parts) > 1:
+            self._write(self._combined(parts), is_whole=True)
+
+    def _is_worth_compacting(self, parts: Sequence[_Part]) -> bool:
+        if not parts or len(parts) % PARTS_PER_CHECK:
+            return False
+        base, *added = (self._folder.size_of(part.name) for part in parts)
+        return sum(added) >= base or len(parts) >= MOST_PARTS
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)

@@ -33,6 +33,7 @@ TABLES = {
         "search_id BIGINT, url STRING, pages_done INT, attempts BIGINT, last_status INT"
     ),
     "image_requests": _plain("url STRING, books BIGINT, attempts BIGINT"),
+    "blank_page_requests": _plain("kind STRING, url STRING, seq BIGINT, last_content_seq BIGINT"),
     "seen_urls": _plain("block BIGINT, blocks BIGINT, words ARRAY<BIGINT>"),
     # Vacancies.
     "stored_vacancies": _plain(

@@ -28,18 +28,18 @@ def stream_vacancy_upsert(
     The latest card gives the values; one without a company does not erase a known company.
     """
     store = Warehouse(spark, warehouse)
-    table, rejects = "live_vacancies", "rejected_items/live_vacancies"
+    table, rejects = store["live_vacancies"], store["rejected_items/live_vacancies"]
 
     def write(cards: DataFrame, label: str) -> None:
-        store[rejects].upsert(rejected(cards), keys_are_unique=True, label=label)
+        rejects.upsert(rejected(cards), keys_are_unique=True, label=label)
         sightings = usable(cards).select(
             *vacancy_columns(), F.col("seq").alias("last_seq"), "pos", F.lit(1).alias("sightings")
         )
-        store[table].upsert(sightings, order=["last_seq", "pos"], label=label)
+        table.upsert(sightings, order=["last_seq", "pos"], label=label)
 
     cards = vacancy_cards(arriving(spark, data_dir, "responses", files_per_batch))
-    run_stream(cards, store, [table, rejects], write, interval)
-    return store[table].read()
+    run_stream(cards, store, "vacancies", write, interval)
+    return table.read()
 
 
 def stream_listing_detail_join(
@@ -72,7 +72,7 @@ def stream_listing_detail_join(
 
     specs = {"book_list": {"cards": BOOK_CARDS}, "book_detail": {"price": BOOK_PRICE}}
     pages = read_pages(arriving(spark, data_dir, "responses", files_per_batch), specs)
-    run_stream(pages, store, ["live_books"], write, interval)
+    run_stream(pages, store, "book_pages", write, interval)
     return store["live_books"].read().where("card IS NOT NULL").select("link", "card.*", "detail.*")
 
 
@@ -89,7 +89,7 @@ def stream_book_upsert(
     run_stream(
         arriving(spark, data_dir, "book_items", files_per_batch),
         store,
-        ["books", "rejected_book_items"],
+        "book_items",
         lambda items, label: store_items(items, store, label),
         interval,
     )

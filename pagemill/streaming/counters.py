@@ -26,6 +26,7 @@ def stream_follower_counts(
     popular account spread over all tasks. Each batch adds what it saw for the first time.
     """
     store = Warehouse(spark, warehouse)
+    table = store["follower_counts"]
     sort, value = F.col("sort"), F.col("value")
 
     def write(new_facts: DataFrame, label: str) -> None:
@@ -35,7 +36,7 @@ def stream_follower_counts(
             F.max(F.when(sort == "visit", value.try_cast("bigint"))).alias("visited"),
         )
         counts = counts.withColumn("last_fetched_at", F.timestamp_micros("visited"))
-        store["follower_counts"].upsert(counts, order=["visited"], keys_are_unique=True, label=label)
+        table.upsert(counts, order=["visited"], keys_are_unique=True, label=label)
 
     facts_by_sort = F.expr(
         """map('peer', CAST(peers.peer_id AS ARRAY<STRING>),
@@ -49,8 +50,8 @@ def stream_follower_counts(
         .select("user_id", "subs_type", "sort", F.explode("values").alias("value"))
         .dropna()
     )
-    run_stream(first_occurrences(facts), store, ["follower_counts"], write, interval)
-    return store["follower_counts"].read()
+    run_stream(first_occurrences(facts), store, "follower_counts", write, interval)
+    return table.read()
 
 
 def stream_failure_windows(
@@ -82,5 +83,5 @@ def stream_failure_windows(
             F.expr("count_if(status IS NULL OR status >= 400) AS failures"),
         )
     )
-    run_stream(hours.withColumn("alert", alert), store, ["failure_hours"], write, interval)
+    run_stream(hours.withColumn("alert", alert), store, "failure_hours", write, interval)
     return store["failure_hours"].read()

@@ -12,6 +12,7 @@ from pagemill.operators.running import with_running
 from pagemill.operators.skew import skew_join
 from pagemill.plans.crawling.links import onsite
 from pagemill.scratch import materialize
+from pagemill.sources.tables import Table
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming.runner import FILES_PER_BATCH, arriving, first_occurrences, run_stream
 
@@ -38,7 +39,7 @@ def stream_new_requests(
         "url", forced.alias("forced"), F.when(forced, F.col("link_id")).alias("mention")
     )
     queue = store["request_queue"]
-    run_stream(first_occurrences(wanted), store, ["request_queue"], queue.append, interval)
+    run_stream(first_occurrences(wanted), store, "new_requests", queue.append, interval)
     return queue.read().groupBy("url", "forced").agg(F.count("*").alias("requests"))
 
 
@@ -53,24 +54,22 @@ def stream_unanswered_requests(
 ) -> DataFrame:
     """Report the on-site links that got no good response within ``patience`` of being found.
 
-    Links and responses go into one log of events. Each batch judges anew just the links that its
+    Links and responses go into one log of events. Each batch reassesses just the links that its
     own events can affect, so a late row on either side corrects the table.
     """
     store, wait = Warehouse(spark, warehouse), microseconds(patience)
     log, outcomes = store["request_events"], store["request_outcomes"]
 
     def write(events: DataFrame, label: str) -> None:
-        log.append(events, label)
         first, last = events.agg(F.min("at"), F.max("at")).first()
-        if first is None:
-            return
-        latest_needed = F.when(F.isnull("link_id"), last + wait).otherwise(last)
-        nearby = log.read().where(F.col("at").between(first - wait, last + wait))
-        urls = events.select("url").distinct()
-        affected = skew_join(
-            nearby.where(F.col("at") <= latest_needed), urls, ["url"], "semi", spread_by="at"
-        )
-        outcomes.upsert(request_outcomes(affected, wait), keys_are_unique=True, label=label)
+        if first is not None:
+            # The label carries the batch's time span, so later batches open only what they need.
+            log.append(events, f"{label}_{first}_{last}")
+            nearby = _events_between(log, first - wait, last + wait)
+            needed = nearby.where(F.isnull("link_id") | (F.col("at") <= last))
+            urls = events.select("url").distinct()
+            affected = skew_join(needed, urls, ["url"], "semi", spread_by="at")
+            outcomes.upsert(request_outcomes(affected, wait), keys_are_unique=True, label=label)
 
     links = onsite(arriving(spark, data_dir, "found_links", files_per_batch)).select(
         "url", F.unix_micros("found_at").alias("at"), "link_id"
@@ -79,7 +78,7 @@ def stream_unanswered_requests(
         "url", F.unix_micros("fetched_at").alias("at"), is_good().alias("good")
     )
     both = links.unionByName(attempts, allowMissingColumns=True)
-    run_stream(both, store, ["request_outcomes", "request_events"], write, interval)
+    run_stream(both, store, "unanswered", write, interval)
     return (
         outcomes.read()
         .where("NOT answered")
@@ -87,6 +86,14 @@ def stream_unanswered_requests(
     )
 
 
+def _events_between(log: Table, since: int, until: int) -> DataFrame:
+    def overlaps(label: str) -> bool:
+        first, last = map(int, label.split("_")[-2:])
+        return first <= until and last >= since
+
+    return log.read(overlaps).where(F.col("at").between(since, until))
+
+
 def request_outcomes(events: DataFrame, wait: int) -> DataFrame:
     """For each link event, the attempts at its URL within ``wait`` microseconds.
 

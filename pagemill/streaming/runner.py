@@ -1,6 +1,6 @@
 """Reading arriving files and handing each micro-batch to a table writer exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 import pyarrow as pa
@@ -11,7 +11,6 @@ from pagemill.sources.schemas import INPUTS
 from pagemill.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1000
-BATCHES_PER_COMPACTION = 100
 
 
 def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -30,7 +29,8 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     def distinct_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
 
     return stream.mapInArrow(distinct_locally, stream.schema).dropDuplicates()
 
@@ -38,15 +38,15 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
-    tables: Sequence[str],
+    name: str,
     write: Callable[[DataFrame, str], None],
     interval: timedelta | None,
 ) -> None:
-    """Call ``write(rows, label)`` for each micro-batch, and compact ``tables`` now and then.
+    """Call ``write(rows, label)`` for each micro-batch of the stream called ``name``.
 
     A batch that is replayed after a stop has the same label, and tables skip a label that they
-    hold, so nothing is doubled. The checkpoint is named after the first table. Without an
-    ``interval`` this returns once the waiting files are done; with one it keeps looking.
+    hold, so nothing is doubled. Without an ``interval`` this returns once the waiting files are
+    done; with one it keeps looking for more.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -54,16 +54,13 @@ def run_stream(
             try:
                 # A replayed batch must rebuild Spark's state even if all its writes are skipped.
                 batch.persist().count()
-                write(batch, f"{tables[0]}.{number}")
+                write(batch, f"{name}.{number}")
             finally:
                 batch.unpersist()
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            for name in tables:
-                warehouse[name].compact()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
-    writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{tables[0]}").awaitTermination()
+    writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}").awaitTermination()

@@ -52,10 +52,16 @@ def test_repositories_are_numbered_in_order(spark, data):
 
 def test_an_export_replaces_only_its_own_accounts(spark, tmp_path):
     root = tmp_path / "warehouse"
-    for run, lists in enumerate([{"ann": ["b", "a"], "bob": ["c"], "cy": ["d"]}, {"bob": [], "cy": ["я"]}]):
+    for run, lists in enumerate(
+        [{"ann": ["b", "a"], "bob": ["c"], "cy": ["d"]}, {"bob": [], "cy": ["я"]}]
+    ):
         log = Log()
         for user, names in lists.items():
-            log.add("repos", f"https://api.code.example/users/{user}/repos", [{"name": n} for n in names])
+            log.add(
+                "repos",
+                f"https://api.code.example/users/{user}/repos",
+                [{"name": n} for n in names],
+            )
         data = write_tables(tmp_path / f"run{run}", responses=log.rows)
         repositories.repo_list_export(spark, data.path, usernames=list(lists), warehouse=str(root))
 
@@ -66,7 +72,9 @@ def test_an_export_replaces_only_its_own_accounts(spark, tmp_path):
 
 
 def test_city_to_coordinates_to_temperature(spark, data):
-    places, measured = first_answers(data, "geocode"), first_answers(data, "weather", requested_place)
+    places, measured = first_answers(data, "geocode"), first_answers(
+        data, "weather", requested_place
+    )
     expected = []
     for city in {row.city for row in data.cities} - {None}:
         answer = places.get(f"http://api.weather.example/geo/1.0/direct?q={encode(city)}&lang=ru")

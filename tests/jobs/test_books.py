@@ -39,7 +39,9 @@ def properties(page):
 def picture_urls(page):
     gallery, cover = (
         [img.attrs["data-src"] for img in page.dom.every(having("img", "data-src"), child_of=frame)]
-        for frame in (equal("div", "class", "product-media__icon"), having("div", "class", "product__image"))
+        for frame in (
+            equal("div", "class", "product-media__icon"), having("div", "class", "product__image")
+        )
     )
     return gallery or cover
 
@@ -59,7 +61,9 @@ def loaded_paths(data, title, urls):
 
 
 def files_under(root):
-    return {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
+    return {
+        str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()
+    }
 
 
 @pytest.mark.parametrize(
@@ -155,7 +159,8 @@ def test_import_of_a_download_folder(spark, tmp_path):
 
     expected = [(f"u/{name}", True, len(c), sha256(c).hexdigest()) for name, c in contents.items()]
     assert_rows(imported, expected + [(f"u/{path}", False, None, None) for path in absent])
-    assert Warehouse(spark, str(tmp_path / "warehouse"))["rejected_files/downloads"].read().count() == 3
+    store = Warehouse(spark, str(tmp_path / "warehouse"))
+    assert store["rejected_files/downloads"].read().count() == 3
 
 
 def test_image_paths(spark, data):
@@ -168,8 +173,19 @@ def test_pictures_are_attached_before_storage(spark, data):
     expected = set()
     for item in filter(lambda item: item.url, data.book_items):
         urls = set(item.img_urls or []) - {None}
-        loaded, paths = len(urls & data.current("image").keys()), loaded_paths(data, item.title, urls)
-        expected.add((item.item_seq, item.url, len(urls), loaded, paths, not urls and item.img_urls is not None))
+        loaded, paths = len(urls & data.current("image").keys()), loaded_paths(
+            data, item.title, urls
+        )
+        expected.add(
+            (
+                item.item_seq,
+                item.url,
+                len(urls),
+                loaded,
+                paths,
+                not urls and item.img_urls is not None,
+            )
+        )
     assert_rows(items.book_item_stages(spark, data.path), expected)
 
 
@@ -189,5 +205,7 @@ def test_own_stages_run_by_priority(spark, awkward, tmp_path):
 def test_batching_and_replays_change_nothing(spark, awkward, tmp_path):
     whole = rows_of(items.upsert_book_items(spark, awkward.path, batches=1))
     for batches in (4, 3):
-        merged = items.upsert_book_items(spark, awkward.path, batches=batches, warehouse=str(tmp_path))
+        merged = items.upsert_book_items(
+            spark, awkward.path, batches=batches, warehouse=str(tmp_path)
+        )
         assert_rows(merged, whole)

@@ -28,7 +28,9 @@ def test_dates(spark, data):
         for row in data.scraped_fields
         if row.field_name == "date"
     }
-    assert_rows(jobs.normalize_dates(spark, data.path), [(n, t, stated_day(t)) for n, t in texts.items()])
+    assert_rows(
+        jobs.normalize_dates(spark, data.path), [(n, t, stated_day(t)) for n, t in texts.items()]
+    )
 
 
 def test_clean_text(spark, data):

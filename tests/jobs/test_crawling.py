@@ -130,16 +130,22 @@ def test_first_requests_of_all_inputs(spark, data):
         for kind in ("subscriber", "subscription")
         if row.user_id is not None
     ]
-    assert_rows(links.build_requests(spark, data.path), [(*k, n) for k, n in Counter(wanted).items()])
+    assert_rows(
+        links.build_requests(spark, data.path), [(*k, n) for k, n in Counter(wanted).items()]
+    )
 
 
 def test_links_resolve_by_the_standard(spark, data):
     urls = {row.link_id: resolve(row.href, row.page_url) for row in data.found_links}
-    assert_rows(links.resolve_urls(spark, data.path), [(n, url, host(url)) for n, url in urls.items()])
+    assert_rows(
+        links.resolve_urls(spark, data.path), [(n, url, host(url)) for n, url in urls.items()]
+    )
 
 
 def test_onsite_links(spark, data):
-    expected = {(r.link_id, url, host(url), onsite_domain(url)) for r, url in listings.onsite_rows(data)}
+    expected = {
+        (r.link_id, url, host(url), onsite_domain(url)) for r, url in listings.onsite_rows(data)
+    }
     assert_rows(links.onsite_links(spark, data.path), expected)
 
 
@@ -170,7 +176,9 @@ def test_a_new_work_list_replaces_the_old_one(spark, awkward, tmp_path):
 
 def test_link_depth_equals_a_breadth_first_search(spark, data):
     steps = grouped(listings.onsite_rows(data), lambda pair: pair[0].page_url)
-    level, depth, reached = {url: url for url in map(listings.start_url, data.searches) if url}, 0, {}
+    level, depth, reached = {
+        url: url for url in map(listings.start_url, data.searches) if url
+    }, 0, {}
     while level:
         reached |= {url: (url, depth, source) for url, source in level.items()}
         onward = [(source, url) for page, source in level.items() for _, url in steps[page]]
@@ -198,11 +206,15 @@ def test_distinct_urls_are_close_and_mentions_exact(spark, data):
 def test_seen_filter_is_small_reusable_and_misses_nothing(spark, data, tmp_path):
     answers = rows_of(links.approx_seen_filter(spark, data.path, warehouse=str(tmp_path)))
     requested = {response.url for response in data.responses}
-    assert sorted(url for url, _ in answers) == sorted({url for _, url in listings.onsite_rows(data)})
+    assert sorted(url for url, _ in answers) == sorted(
+        {url for _, url in listings.onsite_rows(data)}
+    )
     assert all(seen for url, seen in answers if url in requested)
     others = [seen for url, seen in answers if url not in requested]
     assert sum(others) <= 0.01 * len(others) + 5
     assert sum(file.stat().st_size for file in tmp_path.rglob("*")) <= 4 * len(requested) + 64_000
 
     no_log = write_tables(tmp_path / "later", found_links=map(vars, data.found_links))
-    assert_rows(links.approx_seen_filter(spark, no_log.path, reuse=True, warehouse=str(tmp_path)), answers)
+    assert_rows(
+        links.approx_seen_filter(spark, no_log.path, reuse=True, warehouse=str(tmp_path)), answers
+    )

@@ -1,11 +1,10 @@
 """Extraction by spec and by function."""
 
-import re
-
 from pagemill.operators.fields import attribute, deleting, exists, items, link, text
 from pagemill.plans.crawling import extraction
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
+from tests.support.awkward import Log, book_page, card_b
 from tests.support.dataset import assert_rows, write_tables
 from tests.support.dom import classed, read_html, tag
 from tests.support.values import clean, resolve
@@ -59,7 +58,9 @@ def test_detail_and_next_links(spark, data):
 
 def test_rejects_and_their_reasons(spark, data):
     reasons = {(False, False): "neither", (True, False): "no_link", (False, True): "no_title"}
-    kinds = [*listings.LISTING_KINDS.values(), "news_a_front", "news_b_front", "news_c_front", "wall"]
+    kinds = [
+        *listings.LISTING_KINDS.values(), "news_a_front", "news_b_front", "news_c_front", "wall"
+    ]
     expected = [
         (page.seq, item.pos, page.kind, reasons[bool(item.title), bool(item.link)])
         for page in data.good(*kinds)
@@ -69,6 +70,20 @@ def test_rejects_and_their_reasons(spark, data):
     assert_rows(extraction.listing_rejects(spark, data.path), expected)
 
 
+def test_pages_without_content_are_listed_for_another_fetch(spark, tmp_path):
+    log, captcha = Log(), "<form class=captcha>made up for the test</form>"
+    for url, body in [("spoilt", book_page(cover=["c"])), ("spoilt", captcha), ("empty", "")]:
+        log.add("book_detail", url, body)
+    for body, status in [(captcha, 200), (card_b("x", "/x"), 200), (captcha, 403), (None, 200)]:
+        log.add("jobs_b_list", "recovered", body, status)
+    log.add("repos", "not a page", "[]")
+    seqs = [row["seq"] for row in log.rows]
+    assert_rows(
+        extraction.blank_page_requests(spark, write_tables(tmp_path, responses=log.rows).path),
+        [("book_detail", "spoilt", seqs[1], seqs[0]), ("book_detail", "empty", seqs[2], None)],
+    )
+
+
 def test_requirements_of_each_vacancy_page(spark, data):
     expected = []
     for page in data.good("jobs_a_detail"):
@@ -90,7 +105,9 @@ def test_a_failing_function_affects_only_its_response(spark, awkward, tmp_path):
         warehouse=str(tmp_path),
     )
 
-    assert_rows(rows.drop("seq"), [(0, 1, False), (1, 2, False), (-1, None, True), (-1, None, True)])
+    assert_rows(
+        rows.drop("seq"), [(0, 1, False), (1, 2, False), (-1, None, True), (-1, None, True)]
+    )
     failures = Warehouse(spark, str(tmp_path))["rejected_pages/news_a_article"].read()
     assert_rows(
         failures.selectExpr("right(url, 1)", "split_part(reason, ':', 1)"),

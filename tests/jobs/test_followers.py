@@ -1,7 +1,6 @@
 """The follower crawl, its reports and the graph."""
 
 import re
-from collections import Counter
 from itertools import product
 
 import pytest
@@ -41,10 +40,17 @@ def walk(data, user_id, kind):
     current, pages = data.current("followers"), {}
     while url in current and url not in pages and accepted(current[url]):
         pages[url] = current[url]
-        last, value = (dig(decode(current[url].body), "data", k) for k in ("lastId", "lastSortingValue"))
-        url = f"{first}?lastId={last}&lastSortingValue={value}&mode=raw" if (last or 0) > 0 and value else None
-    endings = {"complete": url is None, "loop": url in pages, "refused": url in current, "missing": True}
-    return next(filter(endings.get, endings)), url, sorted(pages.values(), key=lambda page: page.seq)
+        last, value = (
+            dig(decode(current[url].body), "data", k) for k in ("lastId", "lastSortingValue")
+        )
+        goes_on = (last or 0) > 0 and value
+        url = f"{first}?lastId={last}&lastSortingValue={value}&mode=raw" if goes_on else None
+    endings = {
+        "complete": url is None, "loop": url in pages, "refused": url in current, "missing": True
+    }
+    return next(filter(endings.get, endings)), url, sorted(
+        pages.values(), key=lambda page: page.seq
+    )
 
 
 def tracked_lists(data):
@@ -95,7 +101,9 @@ def test_crawl_keeps_the_latest_item_of_each_edge(spark, data):
 def test_reports_read_what_repeated_crawls_stored(spark, awkward, tmp_path):
     root = str(tmp_path)
     for _ in range(2):
-        crawl.follower_crawl(spark, awkward.path, users={"1": "One", "2": "Two", "3": "Three"}, warehouse=root)
+        crawl.follower_crawl(
+            spark, awkward.path, users={"1": "One", "2": "Two", "3": "Three"}, warehouse=root
+        )
     counts = reports.follower_report_counts(spark, root, names=["One", "Two", "Three"])
     assert_rows(counts, [("One", 5, 1), ("Two", 1, 1), ("Three", 0, 0)])
     edges = reports.follower_report_edges(spark, root, name="Two").select("subs_type", "peer_id")
@@ -108,12 +116,16 @@ def test_why_each_walk_ended(spark, data):
     expected = []
     for user_id, kind in tracked_lists(data):
         outcome, url, pages = walk(data, user_id, kind)
-        expected.append((user_id, kind, outcome, url, len(pages), sum(len(peers(p)) for p in pages)))
+        expected.append(
+            (user_id, kind, outcome, url, len(pages), sum(len(peers(p)) for p in pages))
+        )
     assert_rows(crawl.follow_cursors(spark, data.path), expected)
 
 
 def test_edges_on_all_accepted_pages(spark, data):
-    expected = [(page.seq, *owner, *peer) for owner, page in accepted_pages(data) for peer in peers(page)]
+    expected = [
+        (page.seq, *owner, *peer) for owner, page in accepted_pages(data) for peer in peers(page)
+    ]
     assert_rows(crawl.follower_page_edges(spark, data.path), expected)
 
 

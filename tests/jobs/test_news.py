@@ -37,7 +37,10 @@ def news_b(data):
     for item in listings.usable(data.good("news_b_front")):
         page = article(data, "news_b_article", item.link)
         source = page.first(tag("span"), child_of=having("a", "class", "breadcrumbs__link"))
-        times = (n.attrs.get("datetime") for n in page.every(having("span", "class", "breadcrumbs__text")))
+        times = (
+            n.attrs.get("datetime")
+            for n in page.every(having("span", "class", "breadcrumbs__text"))
+        )
         date = next((time.partition("T")[0] for time in times if time), None)
         table[item.link] = (item.title, source.first_text(), date, iso_day(date))
     return table
@@ -60,7 +63,11 @@ def all_news(data):
 
 @pytest.mark.parametrize(
     "job, expected",
-    [(ingest.news_a_ingest, news_a), (ingest.news_b_ingest, news_b), (ingest.news_c_ingest, news_c)],
+    [
+        (ingest.news_a_ingest, news_a),
+        (ingest.news_b_ingest, news_b),
+        (ingest.news_c_ingest, news_c),
+    ],
 )
 def test_one_site(spark, data, job, expected):
     assert_rows(job(spark, data.path), [(link, *row) for link, row in expected(data).items()])
@@ -72,7 +79,9 @@ def test_all_sites_share_one_table(spark, data):
 
 def test_a_full_run_after_a_partial_one_gives_the_same_table(spark, awkward, tmp_path):
     ingest.news_c_ingest(spark, awkward.path, warehouse=str(tmp_path))
-    assert_rows(ingest.news_ingest_all(spark, awkward.path, warehouse=str(tmp_path)), all_news(awkward))
+    assert_rows(
+        ingest.news_ingest_all(spark, awkward.path, warehouse=str(tmp_path)), all_news(awkward)
+    )
     assert Warehouse(spark, str(tmp_path))["rejected_items/news"].read().count() == 4
 
 
@@ -109,13 +118,17 @@ def test_planted_topics_are_recovered(spark):
         topical = [f"{subjects[number % 3]}{n}" for n in rng.sample(range(12), 4)]
         return " ".join(["the", *topical[:2], f"once{number}", *topical[2:]])
 
-    rows = [(number, headline(number)) for number in range(150)] + [(-1, None), (-2, "?!"), (-3, "the")]
+    rows = [(number, headline(number)) for number in range(150)] + [
+        (-1, None), (-2, "?!"), (-3, "the")
+    ]
     found = rows_of(topics.find_topics(spark.createDataFrame(rows, "id INT, text STRING"), 4, 3))
 
     assert sorted(number for number, _, _ in found) == list(range(150))
     assert len({topic for _, topic, _ in found}) == 3
     for number, _, name in found:
-        assert [word.rstrip("0123456789") for word in name.split(", ")] == [subjects[number % 3]] * 3
+        assert [word.rstrip("0123456789") for word in name.split(", ")] == [
+            subjects[number % 3]
+        ] * 3
 
 
 def test_every_story_is_listed_under_a_fitting_name(spark, data):

@@ -15,7 +15,8 @@ def wall_posts(data):
         blocks = post.node.every(having("div", "class", "wall_post_text"))
         likes = post.node.first(having("div", "class", "_counter_anim_container"))
         shares = post.node.first(
-            having("span", "class", "_counter_anim_container"), child_of=having("div", "class", "_share")
+            having("span", "class", "_counter_anim_container"),
+            child_of=having("div", "class", "_share"),
         )
         table[post.link] = (
             post.link + "/",
@@ -66,9 +67,13 @@ def test_top_posts(spark, data):
 
     expected = []
     for wall, members in grouped(wall_posts(data), wall_of).items():
-        ranked = sorted((-likes - share, -views, link) for link, _, _, likes, share, views in members)
+        ranked = sorted(
+            (-likes - share, -views, link) for link, _, _, likes, share, views in members
+        )
         total = sum(reactions for reactions, _, _ in ranked)
-        for place, (reactions, views, link) in enumerate(ranked[:3] if wall is not None else [], start=1):
+        for place, (reactions, views, link) in enumerate(
+            ranked[:3] if wall is not None else [], start=1
+        ):
             ratios = (abs(reactions / whole) if whole else None for whole in (views, total))
             expected.append((wall, place, link, -reactions, *ratios))
     assert_rows(posts.wall_top_posts(spark, data.path), expected)

@@ -1,18 +1,21 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import random
+import re
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from pagemill.plans.books.items import upsert_book_items
-from pagemill.sources.tables import KeyedTable, Table
 from pagemill.sources.warehouse import Warehouse
-from pagemill.streaming import catalogues, counters, requests, runner
+from pagemill.streaming import catalogues, counters, requests
 from tests.support import streams
 from tests.support.dataset import assert_rows, rows_of
 
+MOST_WRITES_PER_BATCH = 2
 STREAMS = {
     catalogues.stream_vacancy_upsert: (["responses"], streams.vacancies),
     catalogues.stream_listing_detail_join: (["responses"], streams.cards_with_details),
@@ -36,27 +39,28 @@ def deliver(data, tables, inbox, parts, of):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stop_after_writing_loses_and_doubles_nothing(spark, data, tmp_path, monkeypatch, job):
+def test_stops_between_writes_lose_and_double_nothing(spark, data, tmp_path, monkeypatch, job):
     tables, expected = STREAMS[job]
+    inbox, save, stops = tmp_path / "inbox", DataFrameWriter.save, []
 
-    def run():
-        return job(spark, str(tmp_path / "inbox"), files_per_batch=1, warehouse=str(tmp_path / "out"))
+    def save_and_stop_in_the_second_batch(writer, path):
+        save(writer, path)
+        if re.search(r"-added-\w+\.1(_|$)", path):
+            stops.append(path)
+            raise OSError("stopped for the test")
 
-    def stop(_table):
-        raise OSError("stopped for the test")
+    def run():
+        return job(spark, str(inbox), files_per_batch=1, warehouse=str(tmp_path / "warehouse"))
 
-    # Compaction follows the second batch's writes and precedes its checkpoint, so failing there
-    # makes Spark replay a batch that the tables already hold.
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
-    deliver(data, tables, tmp_path / "inbox", [0, 1], of=3)
-    with monkeypatch.context() as broken:
-        broken.setattr(Table, "compact", stop)
-        broken.setattr(KeyedTable, "compact", stop)
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_stop_in_the_second_batch)
+    deliver(data, tables, inbox, [0, 1], of=3)
+    for _ in range(MOST_WRITES_PER_BATCH):
+        with suppress(StreamingQueryException):
             run()
-    deliver(data, tables, tmp_path / "inbox", [2], of=3)
+    deliver(data, tables, inbox, [2], of=3)
 
     assert_rows(run(), expected(data))
+    assert stops or not data.responses
 
 
 def test_streamed_and_batch_book_tables_are_equal(spark, awkward, tmp_path):

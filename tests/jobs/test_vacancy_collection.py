@@ -47,7 +47,9 @@ def test_by_agreement_overrides_the_threshold(spark, awkward):
 
 def test_recent_vacancies_as_of_a_given_time(spark, tmp_path):
     loads = [(1, "old", 5), (2, "old", 3), (3, "new", 2), (4, "edge", 4), (5, "later", 1)]
-    rows = [dict(record_id=n, vacancy_link=k, stored_at=START - timedelta(hours=h)) for n, k, h in loads]
+    rows = [
+        dict(record_id=n, vacancy_link=k, stored_at=START - timedelta(hours=h)) for n, k, h in loads
+    ]
     recent = collection.recent_vacancies(
         spark,
         write_tables(tmp_path, stored_vacancies=rows).path,
@@ -88,7 +90,9 @@ def test_reads_a_folder_and_quarantines_unreadable_files(spark, awkward, tmp_pat
     folder.mkdir()
     for file in awkward.vacancy_archives:
         (folder / file.file_name).write_text(file.body or "", encoding="utf-8")
-    (folder / "другая кодировка.json").write_bytes('{"vacancy": [[{"site": "я"}]]}'.encode("cp1251"))
+    (folder / "другая кодировка.json").write_bytes(
+        '{"vacancy": [[{"site": "я"}]]}'.encode("cp1251")
+    )
 
     records = archive.vacancy_archive_read(spark, "", folder=str(folder), warehouse=root)
 
@@ -104,8 +108,12 @@ def test_appended_archive_is_plain_json_and_reads_back(spark, awkward, tmp_path)
     text = "".join(file.read_text(encoding="utf-8") for file in folder.rglob("*.json"))
     assert "Инженер" in text
     assert len([json.loads(line) for line in text.splitlines()]) == len(written)
-    assert_rows(archive.vacancy_archive_read(spark, "", folder=str(folder)).drop("file_name"), written)
-    assert_rows(archive.vacancy_archive_append(spark, awkward.path, warehouse=str(tmp_path)), written)
+    assert_rows(
+        archive.vacancy_archive_read(spark, "", folder=str(folder)).drop("file_name"), written
+    )
+    assert_rows(
+        archive.vacancy_archive_append(spark, awkward.path, warehouse=str(tmp_path)), written
+    )
 
 
 def test_an_append_continues_the_numbering(spark, awkward, tmp_path):

@@ -1,7 +1,11 @@
 """The vacancy jobs that read captured pages, against a page-by-page reading."""
 
+from copy import copy
+from types import SimpleNamespace
+
 import pytest
 
+from pagemill.plans.crawling.paging import open_crawl
 from pagemill.plans.vacancies import cards, crawls, drift, listing_loads
 from pagemill.plans.vacancies.collection import search_vacancies
 from pagemill.sources.warehouse import Warehouse
@@ -17,7 +21,9 @@ def standing(data):
 
 
 def detail_pay(page):
-    return pay(joined_text(page.dom.every(tag("span"), child_of=equal("div", "data-qa", "vacancy-salary"))))
+    return pay(
+        joined_text(page.dom.every(tag("span"), child_of=equal("div", "data-qa", "vacancy-salary")))
+    )
 
 
 def loaded_rows(numbered_pages, site):
@@ -33,7 +39,9 @@ def board_b_pages(data):
     for search in data.searches:
         start = current.get(listings.start_url(search))
         if search.site == "jobs_b" and start:
-            wanted = (search.page_count or 0) if start.dom.first(classed("a", "f-test-button-1")) else 1
+            wanted = (search.page_count or 0) if start.dom.first(
+                classed("a", "f-test-button-1")
+            ) else 1
             for number in range(min(wanted, 1000)):
                 if page := current.get(f"{start.url}&page={number}"):
                     yield search.search_id, number, page
@@ -52,7 +60,9 @@ def board_b_crawl(data):
     for page in listings.crawled_pages(data, "jobs_b"):
         for card in page.dom.every(having("div", "class", "f-test-vacancy-item")):
             anchors = card.every(having("a", "target", "_blank"))
-            text = joined_text(card.every(tag("span"), child_of=having("span", "class", "item-salary")))
+            text = joined_text(
+                card.every(tag("span"), child_of=having("span", "class", "item-salary"))
+            )
             if joined_text(anchors) and page.link(anchors[0]):
                 table[page.link(anchors[0])] = (joined_text(anchors), *pay(text), "jobs-b.example")
     return table
@@ -83,13 +93,16 @@ def test_loads_append_to_a_collection_that_can_be_searched(spark, awkward, tmp_p
     loads = [
         listing_loads.board_a_listing_load(spark, awkward.path, keyword="R&D C++", warehouse=root),
         listing_loads.board_a_listing_load(spark, awkward.path, keyword="R&D C++", warehouse=root),
-        listing_loads.board_b_listing_load(spark, awkward.path, keyword="x", only_new=True, warehouse=root),
+        listing_loads.board_b_listing_load(
+            spark, awkward.path, keyword="x", only_new=True, warehouse=root
+        ),
     ]
     assert [load.count() for load in loads] == [5, 5, 3]
     found = search_vacancies(spark, root).orderBy("record_id").collect()
     assert len({row.record_id for row in found}) == 13
     assert [row.site for row in found[-3:]] == ["www.jobs-b.example"] * 3
-    reasons = Warehouse(spark, root)["rejected_items/listing_loads"].read().groupBy("reason").count()
+    rejects = Warehouse(spark, root)["rejected_items/listing_loads"].read()
+    reasons = rejects.groupBy("reason").count()
     assert_rows(reasons, [("neither", 2), ("no_link", 1), ("no_title", 2)])
 
 
@@ -101,20 +114,36 @@ def test_crawl_keeps_the_latest_of_each_vacancy(spark, data, job, expected):
     assert_rows(job(spark, data.path), [(link, *row) for link, row in expected(data).items()])
 
 
+@pytest.mark.parametrize("keyword, stays_in_its_results", [("long", True), ("R&D C++", False)])
+def test_one_search_parses_only_what_it_can_reach(spark, awkward, keyword, stays_in_its_results):
+    alone = copy(awkward)
+    alone.searches = [SimpleNamespace(site="jobs_a", keyword=keyword, only_new=False)]
+    crawled = crawls.board_a_detail_crawl(spark, awkward.path, keyword=keyword)
+    assert_rows(crawled, [(link, *row) for link, row in board_a_crawl(alone).items()])
+    _, responses = open_crawl(spark, awkward.path, ["jobs_a"], keyword)
+    assert (responses.count() < len(awkward.responses) / 2) == stays_in_its_results
+
+
 def test_crawl_of_both_boards_merges_into_the_standing_vacancies(spark, data):
     stored, crawled = standing(data), board_a_crawl(data) | board_b_crawl(data)
     expected = [
-        (*list(vars(row).values())[1:9], "kept") for link, row in stored.items() if link not in crawled
+        (*list(vars(row).values())[1:9], "kept")
+        for link, row in stored.items()
+        if link not in crawled
     ]
     for link, (name, *values) in crawled.items():
         old = stored.get(link)
-        expected.append((name, old and old.company_name, link, *values, "updated" if old else "inserted"))
+        expected.append(
+            (name, old and old.company_name, link, *values, "updated" if old else "inserted")
+        )
     assert_rows(crawls.vacancy_crawl_both_boards(spark, data.path), expected)
 
 
 def test_repeating_a_crawl_changes_no_vacancy(spark, awkward, tmp_path):
     def crawl():
-        return crawls.vacancy_crawl_both_boards(spark, awkward.path, keyword="x", warehouse=str(tmp_path))
+        return crawls.vacancy_crawl_both_boards(
+            spark, awkward.path, keyword="x", warehouse=str(tmp_path)
+        )
 
     first, second = crawl(), crawl()
     assert first.where("outcome = 'inserted'").count() == 3
@@ -170,5 +199,16 @@ def test_fill_rates_per_day(spark, data):
         for day, seen in grouped(of_kind, lambda card: card.page.fetched_at.date()).items():
             for field in ("company", "pay"):
                 rate, usual = filled(seen, field) / len(seen), filled(of_kind, field) / len(of_kind)
-                expected.append((kind, day, field, len(seen), filled(seen, field), rate, usual, rate < usual / 2))
+                expected.append(
+                    (
+                        kind,
+                        day,
+                        field,
+                        len(seen),
+                        filled(seen, field),
+                        rate,
+                        usual,
+                        rate < usual / 2,
+                    )
+                )
     assert_rows(drift.selector_drift_daily(spark, data.path), expected)

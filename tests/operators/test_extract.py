@@ -40,5 +40,7 @@ def test_each_kind_is_read_with_its_own_nested_spec(pages):
         "list": {"rows": items("li", name=own_text(""), parts=items("b", value=text("")))},
         "item": {"all": every_text("div")},
     }
-    found = extract_by_kind(pages, specs).selectExpr("kind", "rows.name", "rows[0].parts.value", "all")
+    found = extract_by_kind(pages, specs).selectExpr(
+        "kind", "rows.name", "rows[0].parts.value", "all"
+    )
     assert_rows(found, [("list", ["a", "b"], ["1", "2"], None), ("item", None, None, "xy")])

@@ -57,7 +57,9 @@ def test_components(spark, either_path):
     path = [rng.randrange(-(2**63), 2**63) for _ in range(80)]
     edges = [*zip(path, path[1:]), *((rng.randrange(150), rng.randrange(150)) for _ in range(70))]
     rng.shuffle(edges)
-    assert_rows(describe_groups(connected_components(table(spark, edges))), graphs.components(edges))
+    assert_rows(
+        describe_groups(connected_components(table(spark, edges))), graphs.components(edges)
+    )
 
 
 def test_page_rank(spark, either_path):
@@ -102,7 +104,9 @@ def test_two_giant_hubs_cost_no_more_than_their_edges(spark):
 
 def test_planted_circles_are_found_despite_a_celebrity(spark, either_path):
     rng, celebrity = random.Random(6), -1
-    inside = [(a, b) for a, b in combinations(range(60), 2) if a // 12 == b // 12 and rng.random() < 0.8]
+    inside = [
+        (a, b) for a, b in combinations(range(60), 2) if a // 12 == b // 12 and rng.random() < 0.8
+    ]
     between = [(v, (v + 12) % 60) for v in range(0, 60, 6)] + [(v, celebrity) for v in range(60)]
     edges = table(spark, inside + between).selectExpr("*", "1 AS weight")
     found = find_communities(edges).where(f"id != {celebrity}")

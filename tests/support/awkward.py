@@ -14,8 +14,14 @@ A_SEARCH, B_SEARCH = f"{A}/search/vacancy?text=", f"{B}/vacancy/search/?keywords
 IMG, BLOGS = "https://img.books.example", "https://blogs.example/subsite"
 
 PAY_TEXTS = [
-    "100\u202f000 – 150\u202f000 руб.", "от 250\xa0000 руб.", "До 120 000 ₽", "50 000 руб. до вычета",
-    "От 3 000 до 4 000 USD на руки", "от 2 000 бел. руб.", "300000-400000 тенге", "По договорённости",
+    "100\u202f000 – 150\u202f000 руб.",
+    "от 250\xa0000 руб.",
+    "До 120 000 ₽",
+    "50 000 руб. до вычета",
+    "От 3 000 до 4 000 USD на руки",
+    "от 2 000 бел. руб.",
+    "300000-400000 тенге",
+    "По договорённости",
     "99999999999999999999 $", "оклад 5 €", " ", "9—7 сум", "007 грн",
 ]
 HREFS = [
@@ -24,7 +30,9 @@ HREFS = [
     "g/../h", "/a//b/../..", "/a//../b", "?", None, "\xa0/padded\n", "/путь с пробелом",
     "mailto:hr@jobs-a.example", "javascript:void(0)", "x:../a/./b/../c", "x:a/../b", "x:..",
     "HTTPS://JOBS-A.example:8443/A/../b", "https://me:pw@books.example/", "ftp://books.example/",
-    "https://books.example@evil.test/", "https://notjobs-a.example/", "https://jobs-a.example.x.test",
+    "https://books.example@evil.test/",
+    "https://notjobs-a.example/",
+    "https://jobs-a.example.x.test",
     "https://x.test/?u=https://jobs-a.example/", "https://[::1]:80/", "http:g", "///x", "1:2", "/",
 ]
 
@@ -59,7 +67,10 @@ def page_a(cards, next_url=None):
 
 
 def card_b(title, link, pay="", company="", mark="f-test-vacancy-item"):
-    salary = f'<span class="f-test-text-company-item-salary"><span>{pay}</span><span>/мес</span></span>'
+    salary = (
+        '<span class="f-test-text-company-item-salary">'
+        f'<span>{pay}</span><span>/мес</span></span>'
+    )
     return f'<div class="c {mark}"><a target=_blank{_href(link)}>{title}</a>{salary}{company}</div>'
 
 
@@ -70,10 +81,14 @@ def page_b(cards, next_url=None, pager=True):
 
 def book_list(cards, *pager):
     listed = "".join(
-        f'<div class="js_product"><a class="c__link"{_href(link)}><div class="c__title">{title}</div></a></div>'
+        f'<div class="js_product"><a class="c__link"{_href(link)}>'
+        f'<div class="c__title">{title}</div></a></div>'
         for title, link in cards
     )
-    return f'{listed}<div class="pagination">{"".join(f"<a{_href(url)}>n</a>" for url in pager)}</div>'
+    return (
+        f'{listed}'
+        f'<div class="pagination">{"".join(f"<a{_href(url)}>n</a>" for url in pager)}</div>'
+    )
 
 
 def book_page(price="", gallery=(), cover=(), properties=()):
@@ -109,25 +124,42 @@ def _job_boards(log):
         card_a("Чужой", "https://notjobs-a.example/vacancy/4"),
         card_a("Старый адрес", "//m.jobs-a.example/vacancy/1"),
     ]
-    log.add("jobs_a_list", f"{A_SEARCH}R%26D+C%2B%2B", page_a([card_a("Старая", "/vacancy/9", PAY_TEXTS[6])]))
-    log.add("jobs_a_list", f"{A_SEARCH}R%26D+C%2B%2B", page_a(odd_cards, "?text=long&amp;page=35"), 304)
+    log.add(
+        "jobs_a_list",
+        f"{A_SEARCH}R%26D+C%2B%2B",
+        page_a([card_a("Старая", "/vacancy/9", PAY_TEXTS[6])]),
+    )
+    log.add(
+        "jobs_a_list", f"{A_SEARCH}R%26D+C%2B%2B", page_a(odd_cards, "?text=long&amp;page=35"), 304
+    )
     log.add("jobs_a_list", f"{A_SEARCH}R%26D+C%2B%2B", page_a([hidden]), 503)
     for page in range(40):
-        card = card_a(f"Место {page}", f"/vacancy/{page % 17}", PAY_TEXTS[page % 13], f"Фирма {page % 3}")
+        card = card_a(
+            f"Место {page}", f"/vacancy/{page % 17}", PAY_TEXTS[page % 13], f"Фирма {page % 3}"
+        )
         url = f"{A_SEARCH}long" + (f"&page={page}" if page else "")
         next_url = f"?text=long&page={page + 1 if page < 39 else 30}"
-        log.add("jobs_a_list", url, page_a([card], next_url), fetched_at=START + timedelta(hours=page))
-    log.add("jobs_a_list", A_SEARCH, page_a([card_a("Один", "v/5")], "gap"), final_url=f"{A}/moved/")
+        log.add(
+            "jobs_a_list", url, page_a([card], next_url), fetched_at=START + timedelta(hours=page)
+        )
+    log.add(
+        "jobs_a_list", A_SEARCH, page_a([card_a("Один", "v/5")], "gap"), final_url=f"{A}/moved/"
+    )
     log.add("jobs_a_list", f"{A}/moved/gap", "busy", 429)
     log.add("jobs_b_list", f"{A}/moved/gap", page_b([]))
     log.add("jobs_a_list", f"{A}/moved/gap", None, None)
-    log.add("jobs_a_list", "no-scheme", page_a([card_a("Относительная", "/v"), card_a("Полная", f"{A}/v")]))
+    log.add(
+        "jobs_a_list",
+        "no-scheme",
+        page_a([card_a("Относительная", "/v"), card_a("Полная", f"{A}/v")]),
+    )
     log.add("jobs_a_list", f"{A_SEARCH}cut", page_a(odd_cards[:1])[:-60].rpartition("<")[0])
     for number, heading in enumerate(["Заголовок", "&nbsp;", None, "A &amp; B", "x", "y", "z"]):
         body = (
             ("" if heading is None else f"<h1>{heading}</h1>")
             + f'<div data-qa="vacancy-salary"><span>{PAY_TEXTS[number]}</span><span></span></div>'
-            + f'<div class="description"><p>a<ul>{"<li>one <b>two</b><li> " * (number % 3 == 0)}</ul></div>'
+            + '<div class="description"><p>a'
+            + f'<ul>{"<li>one <b>two</b><li> " * (number % 3 == 0)}</ul></div>'
         )
         log.add("jobs_a_detail", f"{A}/vacancy/{number}", body)
     log.add("jobs_a_detail", f"{A}/vacancy/7", "gone", 404)
@@ -162,16 +194,27 @@ def _bookshop(log):
     ]
     gallery = [f"{IMG}/b/1.png?w=2", f"{IMG}/b/1.png?w=2", f"{IMG}/failed.png", f"{IMG}/stub.png"]
     log.add("book_detail", f"{SHOP}/b/1", book_page("1 ₽", properties=[("Старое", "да")]))
-    log.add("book_detail", f"{SHOP}/b/1", book_page("1 299,50 ₽", gallery, [f"{IMG}/c.png"], properties))
+    log.add(
+        "book_detail", f"{SHOP}/b/1", book_page("1 299,50 ₽", gallery, [f"{IMG}/c.png"], properties)
+    )
     log.add("book_detail", f"{SHOP}/b/2", book_page("нет", cover=[f"{IMG}/stub.png", f"{IMG}/.."]))
     log.add("book_detail", f"{SHOP}/b/3", book_page("5", [f"{IMG}/empty.png", f"{IMG}/dir/"]))
     log.add("book_detail", f"{SHOP}/b/5", book_page("7", [f"{IMG}/a/1.png"]))
     log.add("book_detail", f"{SHOP}/b/6", book_page())
-    log.add("book_detail", f"{SHOP}/b/7", book_page("9", [f"{IMG}/failed.png"]), final_url=f"{SHOP}/new")
+    log.add(
+        "book_detail", f"{SHOP}/b/7", book_page("9", [f"{IMG}/failed.png"]), final_url=f"{SHOP}/new"
+    )
     log.add("book_detail", "https://x.test/b", book_page("3"))
     pictures = [
-        ("b/1.png?w=2", b"stub"), ("b/1.png?w=2", b"one"), ("a/1.png", b"\x00\xff"), ("c.png", b"stub"),
-        ("stub.png", b"stub"), ("stub.png", None), ("empty.png", b""), ("..", b"up"), ("dir/", b"d"),
+        ("b/1.png?w=2", b"stub"),
+        ("b/1.png?w=2", b"one"),
+        ("a/1.png", b"\x00\xff"),
+        ("c.png", b"stub"),
+        ("stub.png", b"stub"),
+        ("stub.png", None),
+        ("empty.png", b""),
+        ("..", b"up"),
+        ("dir/", b"d"),
     ]
     for name, content in pictures:
         log.add("image", f"{IMG}/{name}", content=content)
@@ -180,33 +223,54 @@ def _bookshop(log):
 
 def _news(log):
     def front_a(*items):
-        anchors = (f'<a{_href(url)}><span class="c__title">{title}</span></a>' for title, url in items)
-        return f'<div class="last24">{"".join(anchors)}</div><div class="last24 ad"><a href=/ad></a></div>'
+        anchors = (
+            f'<a{_href(url)}><span class="c__title">{title}</span></a>' for title, url in items
+        )
+        return (
+            f'<div class="last24">{"".join(anchors)}</div>'
+            '<div class="last24 ad"><a href=/ad></a></div>'
+        )
 
     def card_c(title, url, source="", time=""):
         return (
-            f'<div><a class="mg-card__link"{_href(url)}>{title}</a><div><a class="mg-card__source-link">'
+            f'<div><a class="mg-card__link"{_href(url)}>{title}</a>'
+            '<div><a class="mg-card__source-link">'
             f'{source}</a><span class="mg-card-source__time">{time}</span></div></div>'
         )
 
     home = "https://news-a.example/"
     log.add("news_a_front", home, front_a(("Раз два три", "/1"), ("Без статьи", "/2"), ("", "/3")))
     log.add("news_a_front", home, front_a(("!!!", "/4"), ("Раз, два, три, четыре<b>!</b>", "/1#x")))
-    log.add("news_a_front", home, front_a(("Общая", "/5"), ("Общая", "/5"), ("Слово", "/6"), ("x", None)))
+    log.add(
+        "news_a_front",
+        home,
+        front_a(("Общая", "/5"), ("Общая", "/5"), ("Слово", "/6"), ("x", None)),
+    )
     log.add("news_a_front", home, front_a(("Раз два три", "/1")), 500)
-    for page, written in (("1", "09:41, 3 апреля 2024"), ("4", "31 февраля 2024"), ("5", "1 Мая 2024")):
-        log.add("news_a_article", home + page, f'<time class="topic-header__item x">{written}</time>')
-    items = '<li><a href="/1">раз два ТРИ четыре</a><li><a href="/2">Раз два три пять</a></li><li>advert'
+    for page, written in (
+        ("1", "09:41, 3 апреля 2024"), ("4", "31 февраля 2024"), ("5", "1 Мая 2024")
+    ):
+        log.add(
+            "news_a_article", home + page, f'<time class="topic-header__item x">{written}</time>'
+        )
+    items = (
+        '<li><a href="/1">раз два ТРИ четыре</a><li>'
+        '<a href="/2">Раз два три пять</a></li><li>advert'
+    )
     log.add("news_b_front", "https://news-b.example/", f'<ul class="l list_half">{items}</ul>')
     for page, time in (("1", "2024-04-12T01:30:00+03:00"), ("2", "2023-02-29T10:00:00+03:00")):
         body = (
-            '<span class="breadcrumbs__text">x</span><a class="breadcrumbs__link"><span> Агентство </span></a>'
+            '<span class="breadcrumbs__text">x</span>'
+            '<a class="breadcrumbs__link"><span> Агентство </span></a>'
             f'<span class="breadcrumbs__text" datetime="{time}"></span>'
         )
         log.add("news_b_article", f"https://news-b.example/{page}", body)
     for cards in (
         [card_c("слово", "/s?a=1&amp;b=2", "Бюро", "3 мая 2024"), "<div>advert</div>"],
-        [card_c("Слово.", "/s?a=1&b=2", time="14:05"), card_c("Общая у всех", f"{home}5", time="вчера")],
+        [
+            card_c("Слово.", "/s?a=1&b=2", time="14:05"),
+            card_c("Общая у всех", f"{home}5", time="вчера"),
+        ],
         [card_c("Раз два шесть семь", "/t?x=1&copy=2", time="2024-04-02T10:00")],
     ):
         body = f'<div class="news-top-flexible-stories">{"".join(cards)}</div>'
@@ -216,7 +280,8 @@ def _news(log):
 def _walls(log):
     def post(link, text="", likes="", share="", views=None):
         return (
-            f'<div id="post-1"><a class="post_link"{_href(link)}><span> {likes and "3 фев"} </span></a>{text}'
+            f'<div id="post-1"><a class="post_link"{_href(link)}>'
+            f'<span> {likes and "3 фев"} </span></a>{text}'
             f'<div class="_counter_anim_container">{likes}</div>'
             f'<div class="_share"><span class="_counter_anim_container">{share}</span></div>'
             + ("" if views is None else f'<div class="like_views" title="{views}"></div>')
@@ -226,13 +291,21 @@ def _walls(log):
     def wall(*posts):
         return f'<div id="page_wall_posts">{"".join(posts)}<div id="more"></div></div>'
 
-    text = '<div class="wall_post_text"> СКИДКА<br>10% &amp; </div><div class="wall_post_text q">ещё</div>'
+    text = (
+        '<div class="wall_post_text"> СКИДКА<br>10% &amp; </div>'
+        '<div class="wall_post_text q">ещё</div>'
+    )
     for scroll in range(8):
-        posts = [post(f"/wall-1_{n}", text * (n % 2), f"{scroll}", f"{n % 2}", "12 345 раз") for n in range(scroll)]
+        posts = [
+            post(f"/wall-1_{n}", text * (n % 2), f"{scroll}", f"{n % 2}", "12 345 раз")
+            for n in range(scroll)
+        ]
         log.add("wall", "https://wall.example/one", wall(*posts), 502 if scroll == 2 else 200)
     others = [
         post("/wall-1_1"), post(None, text), post("/photo9", text, "2,4K"), post("/wall-2_1"),
-        post("/wall-9_x/wall-3_1", '<div class="wall_post_text">100 скидок</div>', "4.1M", views=""),
+        post(
+            "/wall-9_x/wall-3_1", '<div class="wall_post_text">100 скидок</div>', "4.1M", views=""
+        ),
         post("/wall-4_x/wall-4"),
     ]
     log.add("wall", "https://wall.example/two", wall(*others))
@@ -255,7 +328,10 @@ def _apis(log):
         (f"{BLOGS}/subscribers/3", json.dumps(followers([1]))[:-3]),
         (f"{BLOGS}/subscriptions/3", json.dumps(followers([1])) + " trailing"),
         (f"{BLOGS}/subscribers/4", dict(rc=200, data=None)),
-        (f"{BLOGS}/subscriptions/4", dict(rc=200, data=dict(items=[5, None, dict(id=7)], lastId=7))),
+        (
+            f"{BLOGS}/subscriptions/4",
+            dict(rc=200, data=dict(items=[5, None, dict(id=7)], lastId=7)),
+        ),
         (f"{BLOGS}/subscribers/5", [followers([1])]),
         (f"{BLOGS}/subscriptions/5", followers([], 5, "")),
         (f"{BLOGS}/subscribers/5/extra", followers([1])),
@@ -263,7 +339,13 @@ def _apis(log):
         log.add("followers", url, body)
     log.add("followers", f"{BLOGS}/subscribers/2", followers([77]), 203)
 
-    repos = [dict(name="my_js2x-SHOP"), dict(license=dict(name="MIT")), 5, dict(name="ёЖ.x"), dict(name="")]
+    repos = [
+        dict(name="my_js2x-SHOP"),
+        dict(license=dict(name="MIT")),
+        5,
+        dict(name="ёЖ.x"),
+        dict(name=""),
+    ]
     for user, body, status in [
         ("ann", [dict(name="cached")], 503), ("ann", None, 200), ("ann", repos * 2, 200),
         ("ann", [dict(name="later")], 200), ("Ann", [], 200), ("bob", '[{"name": "a"}, {"na', 200),
@@ -274,15 +356,20 @@ def _apis(log):
 
     for city, body in [
         ("%D0%9E%D1%80%D1%91%D0%BB", [dict(lat=52.9, lon=36), dict(lat=1, lon=1)]),
-        ("New+Town", [dict(lat=-1.23456789, lon=0.0000001)]), ("Nowhere", []), ("Nowhere", [dict(lat=1, lon=1)]),
-        ("Half", [dict(lat=52.9)]), ("Cut", '[{"lat": 52.9, "lon": 36}'), ("Quiet", [dict(lat=5, lon=5)]),
+        ("New+Town", [dict(lat=-1.23456789, lon=0.0000001)]),
+        ("Nowhere", []),
+        ("Nowhere", [dict(lat=1, lon=1)]),
+        ("Half", [dict(lat=52.9)]),
+        ("Cut", '[{"lat": 52.9, "lon": 36}'),
+        ("Quiet", [dict(lat=5, lon=5)]),
     ]:
         log.add("geocode", f"http://api.weather.example/geo/1.0/direct?q={city}&lang=ru", body)
     for place, body in [
         ("lat=52.9000&lon=36.0", dict(name="Орёл", main=dict(temp=-3))),
         ("lat=52.9&lon=36", dict(main=dict(temp=4.5))),
         ("lon=0.0000001&flat=9&lat=-1.2345679", dict(name="Town", main={})),
-        ("lat=5&lon=5", "<html>captcha</html>"), ("lat=5&lon=5", dict(name="Late", main=dict(temp=1))),
+        ("lat=5&lon=5", "<html>captcha</html>"),
+        ("lat=5&lon=5", dict(name="Late", main=dict(temp=1))),
         ("lat=5&lon=5", dict(main=dict(temp="12"))), ("lat=5&lon=5", '{"main": {"temp": NaN}}'),
         ("lat=181&lon=5", dict(main=dict(temp=1))), ("lat=x&lon=", dict(main=dict(temp=1))),
     ]:
@@ -297,7 +384,9 @@ def _responses(rng):
     for _ in range(40):
         at = START + timedelta(seconds=rng.choice([0, 5, 10, 14.999999, 20, 3600, 3605, 9000]))
         status = rng.choice([200, 200, 302, 429, 500, None])
-        log.add("book_list", rng.choice([f"{A}/", f"{A}/g"]), rng.choice("ab"), status, fetched_at=at)
+        log.add(
+            "book_list", rng.choice([f"{A}/", f"{A}/g"]), rng.choice("ab"), status, fetched_at=at
+        )
     rng.shuffle(log.rows)
     return log.rows
 
@@ -316,7 +405,14 @@ def _found_links(rng):
 def _stored_vacancies(rng):
     links = [None, "", *[f"{A}/vacancy/1"] * 25, *(f"{A}/vacancy/{n}" for n in range(45))]
     choices = [
-        [None, "Инженер R&D C++", "ИНЖЕНЕР  r&d c++", "Старший инженер-программист", "Long x", "***"],
+        [
+            None,
+            "Инженер R&D C++",
+            "ИНЖЕНЕР  r&d c++",
+            "Старший инженер-программист",
+            "Long x",
+            "***",
+        ],
         [None, " ", "ООО\xa0«Пример»", " ООО «Пример»\n", "ооо пример", "Завод", "Завод"],
         links,
         [None, 0, 100_000, 100_000, 199_999, 200_000, 250_000, 250_000_000],
@@ -332,13 +428,17 @@ def _stored_vacancies(rng):
 def _stored_edges(rng):
     def edge(owner, peer, kind):
         name = rng.choice(["Редакция блогов", "редакция блогов", "Анна", None])
-        return str(owner), name, kind, peer and dict(id=peer, name="n", url=None, image_url="i"), START
+        return str(owner), name, kind, peer and dict(
+            id=peer, name="n", url=None, image_url="i"
+        ), START
 
     kinds = ["subscriber", "subscription"]
     edges = [edge(rng.randint(1, 25), rng.randint(1, 25), rng.choice(kinds)) for _ in range(130)]
     edges += [edge(hub, n, kind) for hub in (1, 2) for n in range(3, 40, hub) for kind in kinds]
     edges += [edge(n, n + 1, "subscription") for n in range(100, 130)]
-    edges += [edge(owner, 7, "subscriber") for owner in ("007", "0200", "x", "", " 5", "-5", "1" * 19)]
+    edges += [
+        edge(owner, 7, "subscriber") for owner in ("007", "0200", "x", "", " 5", "-5", "1" * 19)
+    ]
     edges += [edge(1, None, "subscriber"), edge(1, 300, "Subscriber"), edge(1, 301, None)]
     edges += [("1", "Редакция блогов", "subscriber", dict(id=None, name="no id"), START)]
     return [(number, *row) for number, row in enumerate(edges)]
@@ -360,7 +460,19 @@ def _book_items(rng):
 
 def _scraped_fields(rng):
     texts = [None, "", " \n", "\xa0a\u202fb ", "c  d", "&amp; 🌸", "\u2003e\x85", "\x1cf"]
-    counters = ["37", "1.2K", "1,2345K", "4.1M", "12\xa0345 просмотров", "2.9", "3.K", "5k", "K", "-1", "9" * 17 + "K"]
+    counters = [
+        "37",
+        "1.2K",
+        "1,2345K",
+        "4.1M",
+        "12\xa0345 просмотров",
+        "2.9",
+        "3.K",
+        "5k",
+        "K",
+        "-1",
+        "9" * 17 + "K",
+    ]
     values = {
         ("vacancy", "salary"): PAY_TEXTS,
         ("vacancy", "company"): texts,
@@ -368,8 +480,16 @@ def _scraped_fields(rng):
         ("post", "likes"): counters,
         ("post", "views"): counters,
         ("news", "date"): [
-            "2022-04-12T01:30:00+03:00", "2022-04-12", "2023-02-29T1", "2022-04-12 10:00", "0000-01-01",
-            "14:05, 12 апреля 2022", "1 МАЙ\xa02020", "31 июн 2020, 1 июл 2020", "14:05", "3 ноя в 19:21",
+            "2022-04-12T01:30:00+03:00",
+            "2022-04-12",
+            "2023-02-29T1",
+            "2022-04-12 10:00",
+            "0000-01-01",
+            "14:05, 12 апреля 2022",
+            "1 МАЙ\xa02020",
+            "31 июн 2020, 1 июл 2020",
+            "14:05",
+            "3 ноя в 19:21",
             "112 мая 2020", "5 мая 20201", "3 часа 2020 5 дек 2021", "вчера",
         ],
         ("book", "price"): ["1 299 ₽", "499,50 ₽", "нет", "9" * 20, " ", "от 007"],
@@ -389,11 +509,18 @@ def _scraped_fields(rng):
 def awkward_tables():
     """The rows of every input table, by name."""
     rng = random.Random(7)
-    record = dict(vacancy_name='Имя "в"\nкавычках', salary_min=5, by_agreement=False, site=None, other=[1])
+    record = dict(
+        vacancy_name='Имя "в"\nкавычках', salary_min=5, by_agreement=False, site=None, other=[1]
+    )
     archive = json.dumps(dict(vacancy=[[record, record], [], [{}]]), indent=2)
-    menu = '<nav><ul><li><a href="../x?a=1&amp;b#f"> A&nbsp;<b>B</b></a><li>plain<li><a>C</a></ul></nav>'
+    menu = (
+        '<nav><ul><li><a href="../x?a=1&amp;b#f"> A&nbsp;'
+        '<b>B</b></a><li>plain<li><a>C</a></ul></nav>'
+    )
     searches = [
-        ("jobs_a", "R&D C++", 3, None), ("jobs_a", "R&D C++", 50, False), ("jobs_a", "R&D C++", 1, True),
+        ("jobs_a", "R&D C++", 3, None),
+        ("jobs_a", "R&D C++", 50, False),
+        ("jobs_a", "R&D C++", 1, True),
         ("jobs_a", "long", 37, False), ("jobs_a", "long", 0, False), ("jobs_a", None, None, False),
         ("jobs_a", "", 2, False), ("jobs_a", "cut", 1, False), ("jobs_a", "ё ~*/%", -1, False),
         ("jobs_b", "x", 3, False), ("jobs_b", "x", 2**31 - 1, False), ("jobs_b", "x", None, False),
@@ -409,7 +536,9 @@ def awkward_tables():
         book_items=_book_items(rng),
         scraped_fields=_scraped_fields(rng),
         searches=[(number, *search) for number, search in enumerate(searches)],
-        cities=zip(["Орёл", "Орёл", "орёл", "New Town", "Nowhere", "Half", "Cut", "Quiet", "", None]),
+        cities=zip(
+            ["Орёл", "Орёл", "орёл", "New Town", "Nowhere", "Half", "Cut", "Quiet", "", None]
+        ),
         code_accounts=zip(["ann", "ann", "Ann", "ann ", "bob", "cy", "di", "ed", "", None]),
         tracked_users=[
             ("1", "Редакция блогов"), ("1", "Анна"), ("1", None), ("2", "Анна"), ("3", None),
@@ -418,14 +547,21 @@ def awkward_tables():
         vacancy_archives=[
             ("whole.json", archive), ("cut.json", archive[:-4]), ("twice.json", archive * 2),
             ("null.json", None), ("blank.json", ""), ("foreign.json", '{"news": []}'),
-            ("none.json", '{"vacancy": []}'), ("list.json", f"[{archive}]"), ("text.json", '{"vacancy": "x"}'),
+            ("none.json", '{"vacancy": []}'),
+            ("list.json", f"[{archive}]"),
+            ("text.json", '{"vacancy": "x"}'),
         ],
         pages=[
             (1, "https://a.test/p/q", f'<html lang=" en "><title> T &lt;1 </title>{menu}{menu}'),
             (2, None, menu.replace("../x", "https://b.test/")),
             (3, "https://a.test", None),
             (4, "https://a.test", ""),
-            (5, "x", f"<script>'{menu}'</script><!-- {menu} --><article><div><h1>deep</h1></div><h1>Top</h1>"),
+            (
+                5,
+                "x",
+                f"<script>'{menu}'</script><!-- {menu} -->"
+                "<article><div><h1>deep</h1></div><h1>Top</h1>",
+            ),
             (6, "x", f"{menu}<footer>&copy; a.example © &middot; more\nlines<b>bold</footer>"),
         ],
     )

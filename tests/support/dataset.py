@@ -144,7 +144,9 @@ def assert_rows(result, expected):
 
     actual, expected = sorted(rows_of(result), key=order), sorted(map(tuple, expected), key=order)
     for got, wanted in zip(actual, expected):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(
+            pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted
+        )
     assert len(actual) == len(expected)
 
 

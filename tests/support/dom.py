@@ -68,7 +68,7 @@ def equal(name, attribute, value):
 
 
 def having(name, attribute, part=""):
-    return lambda node: node.tag == name and attribute in node.attrs and part in node.attrs[attribute]
+    return lambda n: n.tag == name and attribute in n.attrs and part in n.attrs[attribute]
 
 
 def classed(name, word):

@@ -117,7 +117,9 @@ def resolve(href, base):
         authority, path, query = base_authority, base_path, base_query if query is None else query
     else:
         folder = base_path[: base_path.rfind("/") + 1] or ("" if base_authority is None else "/")
-        authority, path = base_authority, remove_dot_segments(path if path[0] == "/" else folder + path)
+        authority, path = base_authority, remove_dot_segments(
+            path if path[0] == "/" else folder + path
+        )
     if not (scheme := scheme or base_scheme):
         return None
     authority = "" if authority is None else f"//{authority}"

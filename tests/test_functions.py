@@ -58,10 +58,18 @@ def test_examples(spark, function):
 @pytest.mark.parametrize(
     "function, plain, pieces",
     [
-        (pay, values.pay, ["от", "До", " ", "\xa0", "1", "000", "9" * 10, "–", "-", "руб.", "бел.", "USD"]),
+        (
+            pay,
+            values.pay,
+            ["от", "До", " ", "\xa0", "1", "000", "9" * 10, "–", "-", "руб.", "бел.", "USD"],
+        ),
         (amounts.counter, values.counter, ["1", "05", "9" * 9, ".", ",", "K", "M", " ", "x"]),
         (text.clean, values.clean, [*values.SPACES, "a", "я", "\x1f", "\u200b", "🌸"]),
-        (dates.stated_day, values.stated_day, ["1 ", "31 ", "Мая ", "фев ", "час ", "2024", " ", "0"]),
+        (
+            dates.stated_day,
+            values.stated_day,
+            ["1 ", "31 ", "Мая ", "фев ", "час ", "2024", " ", "0"],
+        ),
     ],
 )
 def test_agrees_with_plain_python(spark, function, plain, pieces):
@@ -71,16 +79,22 @@ def test_agrees_with_plain_python(spark, function, plain, pieces):
 
 def test_resolving_agrees_with_the_standard(spark):
     hrefs = mixtures(["/", "/", ".", "..", "../", "a", "я ", "?", "#", "x:", "\n"])
-    pages = ["http://h", "http://h?q/r", "https://h/a/b/", "http://h/a/../b?q#f", "urn:a/b", "/a", None]
+    pages = [
+        "http://h", "http://h?q/r", "https://h/a/b/", "http://h/a/../b?q#f", "urn:a/b", "/a", None
+    ]
     pairs = [(href, page) for href in hrefs for page in pages]
     assert evaluate(spark, urls.resolve, pairs) == [values.resolve(*pair) for pair in pairs]
 
 
 def test_json_validity_agrees_with_a_strict_parser(spark):
-    pieces = ["{", "}", "[", "]", "[]", "{}", '"a":', '"a"', "'a'", ",", "1", "01", "NaN", "tru", " "]
+    pieces = [
+        "{", "}", "[", "]", "[]", "{}", '"a":', '"a"', "'a'", ",", "1", "01", "NaN", "tru", " "
+    ]
     inputs = [*mixtures(pieces, 20_000, 6), None, '{"a":1,"a":2}', '["\n"]', '{},"end":11}']
     checked = evaluate(spark, payloads.is_json, inputs)
-    assert [body for body, ok in zip(inputs, checked) if bool(ok) == (values.decode(body) is None)] == []
+    assert [
+        body for body, ok in zip(inputs, checked) if bool(ok) == (values.decode(body) is None)
+    ] == []
 
 
 def test_utc_periods_hold_before_the_epoch(spark):

@@ -55,7 +55,9 @@ def test_head_and_body_are_implied():
 
 
 def test_attributes():
-    (link,) = select("a", """<a HREF = "?a=1&copy=2&amp;b&region" id=x/y id=z title='&#171;"' hidden>""")
+    (link,) = select(
+        "a", """<a HREF = "?a=1&copy=2&amp;b&region" id=x/y id=z title='&#171;"' hidden>"""
+    )
     values = [link.attribute(name) for name in ("href", "id", "title", "hidden", "rel")]
     assert values == ["?a=1&copy=2&b&region", "x/y", '«"', "", None]
 
@@ -92,13 +94,17 @@ def test_selects_each_match_once_in_document_order(path, ids):
     assert "".join(element.attribute("id") for element in select(path, PAGE)) == ids
 
 
-@pytest.mark.parametrize("path", ["a >", "a[", "a,b", "a + b", "a:hover", "a:nth(0)", "//a", "a .", ">>"])
+@pytest.mark.parametrize(
+    "path", ["a >", "a[", "a,b", "a + b", "a:hover", "a:nth(0)", "//a", "a .", ">>"]
+)
 def test_refuses_what_it_does_not_support(path):
     with pytest.raises(ValueError, match="Invalid selector"):
         Selector(path)
 
 
-@pytest.mark.parametrize("markup", ["<div>" * 5000, "<b><div>" * 900 + "</b>" * 900, f"&#{'9' * 5000};"])
+@pytest.mark.parametrize(
+    "markup", ["<div>" * 5000, "<b><div>" * 900 + "</b>" * 900, f"&#{'9' * 5000};"]
+)
 def test_survives_hostile_pages(markup):
     assert parse(f"{markup}<p>end").text_nodes()[-1] == "end"
 

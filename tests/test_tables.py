@@ -31,9 +31,8 @@ def test_appends_keep_repeats_unless_labelled_alike(spark, numbers):
     assert numbers.read().count() == 0
     for label in (None, None, "batch.1", "batch.1"):
         numbers.append(spark.range(2), label)
-    numbers.compact()
-    numbers.append(spark.range(2), "batch.1")
     assert numbers.read().count() == 6
+    assert numbers.read(lambda label: label is None).count() == 4
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, numbers):
@@ -83,9 +82,20 @@ def test_versions_decide_whatever_the_order_of_upserts(spark, books, arrival):
     assert_rows(books.read(), [("u", "third", 20, [("a", "3")])])
 
 
+def test_totals_survive_automatic_compaction_and_replays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagemill.sources.tables.PARTS_PER_CHECK", 3)
+    hits = KeyedTable(spark, str(tmp_path), "id BIGINT, hits BIGINT", keys=["id"], totals=["hits"])
+    for label in "abcdca":
+        hits.upsert(spark.range(2).withColumn("hits", F.lit(1)), label=label)
+    assert_rows(hits.read(), [(0, 4), (1, 4)])
+    assert len(hits.obsolete_folders()) == 3
+
+
 def test_nulls_can_overwrite_but_absent_columns_never_do(spark, books):
     books.upsert(spark.createDataFrame([("u", "title", 10, None)], BOOK))
-    books.upsert(spark.createDataFrame([("u", None)], "url STRING, price INT"), nulls_overwrite=True)
+    books.upsert(
+        spark.createDataFrame([("u", None)], "url STRING, price INT"), nulls_overwrite=True
+    )
     assert_rows(books.read(), [("u", "title", None, None)])
 
 
@@ -110,7 +120,9 @@ def test_exports_never_leave_their_root(spark, tmp_path):
     (root / "file").touch()
     unsafe = ["../x", "a/../../x", f"{elsewhere}/x", "link/x", "a\\..\\x", "я" * 200, "a/", "a\0"]
     paths = [*unsafe, "folder", "file/x", "a/..b.gz"]
-    files = spark.createDataFrame([(path, b"bytes") for path in paths], "path STRING, content BINARY")
+    files = spark.createDataFrame(
+        [(path, b"bytes") for path in paths], "path STRING, content BINARY"
+    )
 
     refused = export_files(files, root.as_uri())
 
