@@ -74,8 +74,8 @@ def with_running(
 ) -> DataFrame:
     """Add ``columns``, computed per key in ascending ``order``.
 
-    Rows that tie in ``order`` come in any order. ``rows`` is scanned up to four times, so it
-    should be a table or cheap to compute.
+    Rows that tie in ``order`` stay in one slice, so remove or count copies first. ``rows`` is
+    scanned up to four times and should be a table or cheap to compute.
     """
     hot = find_hot_keys(rows, keys)
     values = rows.withColumns({name: column.value for name, column in columns.items()})

@@ -1,5 +1,6 @@
 """An exact Jaccard join between sets of words."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -13,41 +14,30 @@ from pagemill.scratch import materialize
 _SMALL_SET = 32
 
 
-def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of different ``origin`` whose ``words`` have at least this Jaccard similarity.
+def similar_pairs(rows: DataFrame, origins: Sequence[str], threshold: Fraction) -> DataFrame:
+    """Rows from two different ``origins`` whose ``words`` have at least this Jaccard similarity.
 
-    Returns ``id_a < id_b`` and ``similarity``. Copies of a set are compared only once. Two
-    similar sets must share words among their rarest few (Wang, Li and Feng, "Can we beat the
-    prefix filtering?", SIGMOD 2012), so only sets that do so are compared and none is missed.
+    ``rows`` has ``id``, ``origin`` and ``words``; the result has ``id_a < id_b`` and
+    ``similarity``. Copies of a set are compared only once. Two similar sets must share words
+    among their rarest few (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012),
+    so only sets that do so are compared and none is missed.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
     members = materialize(
-        rows.where(F.size("words") > 0)
+        rows.where(F.col("origin").isin(*origins) & (F.size("words") > 0))
         .withColumn("words", F.sort_array(F.array_distinct("words")))
         .withColumn("set", F.unhex(F.sha2(F.to_json(F.struct("origin", "words")), 256)))
     )
     sets = materialize(_rarest_first(members.select("set", "origin", "words").distinct()))
-    filed = sets.select(
-        F.explode(_signatures(threshold)).alias("key"),
-        "set",
-        "origin",
-        F.size("words").alias("size"),
-    )
-    met = fan_out_join(_side(filed, "a"), _side(filed, "b"), ["key"], spread_by="set_a")
-    could_match = _reaches(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold)
-    pairs = materialize(
-        met.where("origin_a < origin_b").where(could_match).select("set_a", "set_b").distinct()
-    )
+    pairs = materialize(_candidates(sets, origins, threshold))
     for side, other in (("a", "b"), ("b", "a")):
         words = _side(sets.select("set", "words"), side)
         pairs = skew_join(pairs, words, [f"set_{side}"], spread_by=f"set_{other}")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
-    matches = materialize(
-        pairs.where(_reaches(shared, either, threshold)).select(
-            "set_a", "set_b", (shared / either).alias("similarity")
-        )
+    matches = pairs.where(_reaches(shared, either, threshold)).select(
+        "set_a", "set_b", (shared / either).alias("similarity")
     )
     for side in ("a", "b"):
         copies = _side(members.select("set", "id"), side)
@@ -57,14 +47,6 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _side(rows: DataFrame, side: str) -> DataFrame:
-    return rows.toDF(*(name if name == "key" else f"{name}_{side}" for name in rows.columns))
-
-
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part.cast("long") * threshold.denominator >= whole.cast("long") * threshold.numerator
-
-
 def _rarest_first(sets: DataFrame) -> DataFrame:
     uses = sets.select("set", "origin", F.explode("words").alias("word"))
     counted = skew_join(uses, uses.groupBy("word").count(), ["word"], spread_by="set")
@@ -72,15 +54,40 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     return counted.groupBy("set", "origin").agg(ordered["word"].alias("words"))
 
 
-def _signatures(threshold: Fraction) -> Column:
-    """Keys of which any two similar sets share one.
+def _candidates(sets: DataFrame, origins: Sequence[str], threshold: Fraction) -> DataFrame:
+    """The pairs of a set ``a`` and a set ``b`` at least as large that share a signature.
+
+    The origin is part of the join key, so near copies from one origin never meet each other.
+    """
+
+    def filed(needed_share: Fraction, side: str) -> DataFrame:
+        key = F.explode(_signatures(needed_share, threshold))
+        return sets.select("set", F.size("words"), "origin", key).toDF(
+            f"set_{side}", f"size_{side}", "origin", "key"
+        )
+
+    other_origins = F.array_remove(F.lit(list(origins)), F.col("origin"))
+    smaller = filed(2 * threshold / (1 + threshold), "a")
+    met = fan_out_join(
+        filed(threshold, "b"),
+        smaller.withColumn("origin", F.explode(other_origins)),
+        ["origin", "key"],
+        spread_by="set_b",
+    )
+    close_in_size = _reaches(F.col("size_a"), F.col("size_b"), threshold)
+    in_order = met.where("struct(size_a AS n, set_a AS set) < struct(size_b AS n, set_b AS set)")
+    return in_order.where(close_in_size).select("set_a", "set_b").distinct()
+
+
+def _signatures(needed_share: Fraction, threshold: Fraction) -> Column:
+    """Keys of which a set shares one with any partner that has ``needed_share`` of its words.
 
     A set can lose ``spare`` words and still match, so its first ``spare + k`` words hold the
     ``k`` rarest that it shares with a partner. Two small sets meet on a pair of words; if one of
     them is large, or they need to share just one word, they meet on a single word.
     """
     size = F.size("words").cast("long")
-    slack = 1 - threshold
+    slack = 1 - needed_share
     spare = F.call_function("div", size * slack.numerator, F.lit(slack.denominator)).cast("int")
     singles = F.transform(F.slice("words", 1, spare + 1), lambda word: F.xxhash64(word))
     pairs = F.flatten(
@@ -97,3 +104,11 @@ def _signatures(threshold: Fraction) -> Column:
         .when(needs_singles, F.concat(singles, pairs))
         .otherwise(pairs)
     )
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
+
+
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    return part.cast("long") * threshold.denominator >= whole.cast("long") * threshold.numerator

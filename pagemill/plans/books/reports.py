@@ -6,17 +6,15 @@ from pyspark.sql import functions as F
 from pagemill.operators import running
 from pagemill.operators.running import with_running
 from pagemill.plans.books.items import known_fields, with_url
+from pagemill.scratch import materialize
 from pagemill.sources.inputs import read_input
 
 
 def book_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every change in a book's price, and mark those below all earlier prices.
-
-    An item delivered twice follows its own copy at the same price, so it never adds a change.
-    """
+    """List every change in a book's price, and mark those below all earlier prices."""
     priced = with_url(read_input(spark, data_dir, "book_items")).where("price IS NOT NULL")
     in_order = with_running(
-        priced.select("item_seq", "url", "scraped_at", "price"),
+        materialize(priced.select("item_seq", "url", "scraped_at", "price").distinct()),
         ["url"],
         ["scraped_at", "item_seq"],
         old_price=running.previous("price"),

@@ -37,4 +37,5 @@ def similar_headlines(
         F.col("site").alias("origin"),
         words(F.col("title_news")).alias("words"),
     )
-    return similar_pairs(headlines, threshold).toDF("link_a", "link_b", "similarity")
+    sites = [site.name for site in NEWS_SITES]
+    return similar_pairs(headlines, sites, threshold).toDF("link_a", "link_b", "similarity")

@@ -1,4 +1,4 @@
-"""Posts on the walls of a social network, from a browser's scroll snapshots."""
+"""Extracting, searching and ranking the posts in a browser's scroll snapshots."""
 
 from collections.abc import Sequence
 

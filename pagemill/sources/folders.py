@@ -9,9 +9,14 @@ class Folder:
     """A path, reached through the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._path)
+
     def has(self, relative_path: str) -> bool:
         """Whether a file or folder exists under this one."""
         return self._files.exists(self._path.suffix(f"/{relative_path}"))
@@ -28,7 +33,11 @@ class Folder:
         """The sorted names of the direct entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Fetched as one string, because a call into the JVM per entry is slow for a large folder.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 class TemporaryFolder(Folder):

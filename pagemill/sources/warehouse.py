@@ -92,7 +92,7 @@ TABLES = {
         "kind, hour_start",
         "kind STRING, hour_start TIMESTAMP, attempts BIGINT, failures BIGINT, alert BOOLEAN",
     ),
-    "request_events": _plain("url STRING, at BIGINT, link_id BIGINT, good BOOLEAN"),
+    "request_events": _plain("url STRING, at BIGINT, link_id BIGINT, tried BIGINT, good BIGINT"),
     "request_outcomes": _keyed(
         "link_id",
         "link_id BIGINT, url STRING, found_at TIMESTAMP, attempts BIGINT, answered BOOLEAN",

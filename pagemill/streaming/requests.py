@@ -63,8 +63,11 @@ def stream_unanswered_requests(
     def write(events: DataFrame, label: str) -> None:
         first, last = events.agg(F.min("at"), F.max("at")).first()
         if first is not None:
+            counted = events.groupBy("url", "at", "link_id").agg(
+                F.count("good").alias("tried"), F.count_if("good").alias("good")
+            )
             # The label carries the batch's time span, so later batches open only what they need.
-            log.append(events, f"{label}_{first}_{last}")
+            log.append(counted, f"{label}_{first}_{last}")
             nearby = _events_between(log, first - wait, last + wait)
             needed = nearby.where(F.isnull("link_id") | (F.col("at") <= last))
             urls = events.select("url").distinct()
@@ -100,15 +103,16 @@ def request_outcomes(events: DataFrame, wait: int) -> DataFrame:
     A range join would pair every link to a home page with every visit to it. Here the attempts
     are counted along each URL's timeline, and a link reads the count at both ends of its window.
     """
-    window_ends = f"stack(2, at, {_OPENS}, at + {wait}, {_CLOSES}) AS (at, mark)"
-    links = events.where("link_id IS NOT NULL").selectExpr("url", "link_id", "good", window_ends)
-    attempts = events.where("link_id IS NULL").withColumn("mark", F.lit(_ATTEMPT))
+    marks = F.when(F.isnull("link_id"), F.lit([_ATTEMPT])).otherwise(F.lit([_OPENS, _CLOSES]))
+    timeline = events.withColumn("mark", F.explode(marks)).withColumn(
+        "at", F.col("at") + F.when(F.col("mark") == _CLOSES, wait).otherwise(0)
+    )
     counted = with_running(
-        materialize(links.unionByName(attempts)),
+        materialize(timeline),
         ["url"],
         ["at", "mark"],
-        tried=running.sum_before(F.isnull("link_id").cast("int")),
-        succeeded=running.sum_before(F.col("good").cast("int")),
+        tried=running.sum_before("tried"),
+        succeeded=running.sum_before("good"),
     )
     return (
         counted.where("link_id IS NOT NULL")

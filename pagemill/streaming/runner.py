@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.scratch import scratch_scope
+from pagemill.sources.folders import Folder
 from pagemill.sources.schemas import INPUTS
 from pagemill.sources.warehouse import Warehouse
 
@@ -16,7 +17,11 @@ FILES_PER_BATCH = 1000
 def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The files that appear in the folder of input table ``name``, as a stream."""
     reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    # Spark streams a single file only if it is named by a pattern.
+    return reader.parquet(
+        f"{data_dir}/{{{name}.parquet}}" if Folder(spark, path).is_file() else path
+    )
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:

@@ -13,11 +13,8 @@ from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
 from tests.support.dataset import assert_matches_sql, assert_rows, rows_of
 from tests.support.dom import equal, having, tag
-from tests.support.values import image_path, is_under, price
-
-
-def book_price(page):
-    return price(page.dom.first(equal("div", "class", "price")).first_text())
+from tests.support.records import book_price
+from tests.support.values import image_path, is_under
 
 
 def properties(page):

@@ -9,32 +9,12 @@ from pagemill.plans.followers import crawl, network, reports
 from pagemill.sources.warehouse import Warehouse
 from tests.support.dataset import assert_matches_sql, assert_rows, grouped, rows_of
 from tests.support.graphs import components, greedy_communities, modularity, page_rank
+from tests.support.records import accepted, accepted_pages, peers
 from tests.support.values import decode, dig
 
 TYPES = ("subscriber", "subscription")
 
 
-def accepted(response):
-    return dig(decode(response.body), "rc") == 200
-
-
-def peers(response):
-    listed = dig(decode(response.body), "data", "items", of=list) or []
-    return [
-        (pos, item["id"], item.get("label"), item.get("url"), item.get("image"))
-        for pos, item in enumerate(listed)
-        if dig(item, "id") is not None
-    ]
-
-
-def accepted_pages(data):
-    """Every accepted page of a follower list, as ((user, type), response)."""
-    for response in filter(accepted, data.good("followers")):
-        path = re.search(r"example/subsite/(subscriber|subscription)s/([^/?]+)(\?|$)", response.url)
-        if path:
-            yield (path[2], path[1]), response
-
-
 def walk(data, user_id, kind):
     first = url = f"https://blogs.example/subsite/{kind}s/{user_id}"
     current, pages = data.current("followers"), {}

@@ -1,6 +1,6 @@
 """Wall posts."""
 
-from pagemill.plans import posts
+from pagemill.plans.posts import walls
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
 from tests.support.dataset import assert_matches_sql, assert_rows, grouped
@@ -30,16 +30,16 @@ def wall_posts(data):
 
 
 def test_choice_of_snapshots(spark, data):
-    assert_matches_sql(posts.last_snapshot, spark, data)
+    assert_matches_sql(walls.last_snapshot, spark, data)
 
 
 def test_posts_of_the_final_snapshots(spark, data):
-    assert_rows(posts.wall_posts_ingest(spark, data.path), wall_posts(data))
+    assert_rows(walls.wall_posts_ingest(spark, data.path), wall_posts(data))
 
 
 def test_a_later_ingest_replaces_all_values(spark, awkward, tmp_path):
     for scrolls in (3, 5):
-        posts.wall_posts_ingest(spark, awkward.path, scrolls=scrolls, warehouse=str(tmp_path))
+        walls.wall_posts_ingest(spark, awkward.path, scrolls=scrolls, warehouse=str(tmp_path))
     store = Warehouse(spark, str(tmp_path))
     assert_rows(store["posts"].read(), wall_posts(awkward))
     assert_rows(store["rejected_items/posts"].read().select("pos", "reason"), [(1, "no_link")])
@@ -52,11 +52,11 @@ def test_keyword_search(spark, data):
         for keyword in ("Скидка", "10%", "")
         if keyword.lower() in text.lower()
     ]
-    assert_rows(posts.post_keyword_search(spark, data.path), expected)
+    assert_rows(walls.post_keyword_search(spark, data.path), expected)
 
 
 def test_no_character_of_a_keyword_is_a_wildcard(spark, awkward):
-    found = posts.post_keyword_search(spark, awkward.path, keywords=["1_0", "1.0", "ИДОК"])
+    found = walls.post_keyword_search(spark, awkward.path, keywords=["1_0", "1.0", "ИДОК"])
     assert_rows(found.select("keyword", "text"), [("ИДОК", "100 скидок")])
 
 
@@ -76,4 +76,4 @@ def test_top_posts(spark, data):
         ):
             ratios = (abs(reactions / whole) if whole else None for whole in (views, total))
             expected.append((wall, place, link, -reactions, *ratios))
-    assert_rows(posts.wall_top_posts(spark, data.path), expected)
+    assert_rows(walls.wall_top_posts(spark, data.path), expected)

@@ -63,6 +63,11 @@ def test_stops_between_writes_lose_and_double_nothing(spark, data, tmp_path, mon
     assert stops or not data.responses
 
 
+def test_a_single_file_can_be_streamed(spark, awkward):
+    hours = counters.stream_failure_windows(spark, awkward.path)
+    assert_rows(hours, streams.failure_hours(awkward))
+
+
 def test_streamed_and_batch_book_tables_are_equal(spark, awkward, tmp_path):
     deliver(awkward, ["book_items"], tmp_path, range(2), of=2)
     streamed, batch = (Warehouse(spark, str(tmp_path / name)) for name in ("streamed", "batch"))

@@ -10,9 +10,9 @@ from pagemill.plans.vacancies import archive, collection, reports
 from pagemill.sources.inputs import read_input
 from pagemill.sources.schemas import VACANCY_COLUMNS
 from pagemill.sources.warehouse import Warehouse
-from tests.jobs.test_vacancy_pages import standing
 from tests.support.awkward import START
 from tests.support.dataset import assert_matches_sql, assert_rows, grouped, rows_of, write_tables
+from tests.support.records import standing
 from tests.support.values import decode, dig
 
 

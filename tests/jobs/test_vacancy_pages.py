@@ -12,14 +12,10 @@ from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
 from tests.support.dataset import assert_rows, grouped, rows_of
 from tests.support.dom import classed, equal, having, joined_text, tag
+from tests.support.records import standing
 from tests.support.values import is_under, pay
 
 
-def standing(data):
-    ordered = sorted(data.stored_vacancies, key=lambda row: row.record_id)
-    return {row.vacancy_link: row for row in ordered if row.vacancy_link is not None}
-
-
 def detail_pay(page):
     return pay(
         joined_text(page.dom.every(tag("span"), child_of=equal("div", "data-qa", "vacancy-salary")))

@@ -3,10 +3,9 @@
 from collections import Counter
 from datetime import timedelta
 
-from tests.jobs.test_books import book_price
-from tests.jobs.test_followers import accepted_pages, peers
 from tests.support import listings
 from tests.support.dataset import grouped
+from tests.support.records import accepted_pages, book_price, peers
 from tests.support.values import pay
 
 

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from pagemill.plans import posts
 from pagemill.plans.apis import weather
 from pagemill.plans.books import catalog, images
 from pagemill.plans.cleaning import scraped_fields
 from pagemill.plans.crawling import captures, extraction, links
 from pagemill.plans.followers import reports
+from pagemill.plans.posts import walls
 from pagemill.plans.vacancies import cards, collection
 
 
@@ -88,4 +88,4 @@ def test_extraction_needs_no_shuffle(plan_of):
 
 
 def test_top_rows_are_cut_before_the_shuffle(plan_of):
-    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(posts.last_snapshot))
+    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan_of(walls.last_snapshot))
