@@ -38,7 +38,10 @@ def empty_to_null(text: Column) -> Column:
 
 def clean(text: Column) -> Column:
     """Turn no-break spaces into spaces and strip both ends; a blank text becomes null."""
-    return empty_to_null(strip_space(F.regexp_replace(text, f"[{NO_BREAK_SPACES}]", " ")))
+    stripped = spaced = strip_space(text)
+    for character in NO_BREAK_SPACES:
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+    return F.when(stripped != "", spaced)
 
 
 def concatenated(fragments: Column) -> Column:

@@ -48,8 +48,9 @@ def extract_by_kind(
 def unnest(pages: DataFrame, items: str, keep: Sequence[str] | None = None) -> DataFrame:
     """One row per element of an extracted list: the ``keep`` columns, ``pos`` and its fields."""
     keep = [name for name in pages.columns if name != items] if keep is None else keep
-    exploded = pages.select(*keep, F.posexplode(items).alias("pos", "_item"))
-    return exploded.select(*keep, "pos", "_item.*")
+    # For a plain explode, Spark adds a filter on the list's size that computes the list twice more.
+    exploded = pages.select(*keep, F.posexplode_outer(items).alias("pos", "_item"))
+    return exploded.where("pos IS NOT NULL").select(*keep, "pos", "_item.*")
 
 
 def extract_items(
@@ -121,7 +122,8 @@ def _extract(
             raw = [read(kind, markup.as_py()) for kind, markup in zip(kinds, batch[html])]
             yield batch.drop_columns([html]).append_column(_RAW, pa.array(raw, arrow_type))
 
-    parsed = pages.mapInArrow(read_pages, StructType([*carried, StructField(_RAW, raw_type)]))
+    schema = StructType([*carried, StructField(_RAW, raw_type)])
+    parsed = pages.mapInArrow(read_pages, schema)
     finished = _finished(shape, F.col(_RAW), F.col(address))
     return parsed.select(*(field.name for field in carried), *finished)
 

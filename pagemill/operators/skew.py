@@ -23,6 +23,8 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 5_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _NARROW_ROW_BYTES = 16
+_SMALLEST_TASK_BYTES = 512 << 10
+_ROW_GROUP_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,13 @@ def source_bytes(rows: DataFrame) -> int:
     return max(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out a table that may be a single row group, before costly work on each of its rows."""
+    size = source_bytes(rows)
+    tasks = min(size // _SMALLEST_TASK_BYTES, shuffle_partitions(rows.sparkSession))
+    return rows.repartition(tasks) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], hot_rows: int | None = None) -> HotKeys:
     """Look for keys with more than ``hot_rows`` rows.
 

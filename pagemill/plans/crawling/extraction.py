@@ -12,6 +12,7 @@ from pagemill.operators.captures import good_pages, read_pages
 from pagemill.operators.extract import apply_extractor, extract, extract_items, unnest
 from pagemill.operators.fields import Items, Spec, attribute, deleting, first_text, items, link
 from pagemill.operators.required import rejected
+from pagemill.operators.skew import spread_if_small
 from pagemill.plans.crawling.paging import LINK_SPECS
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
@@ -32,7 +33,7 @@ _HEADING, _REQUIREMENTS = Selector("h1"), Selector("div.description li")
 
 def extract_records(spark: SparkSession, data_dir: str, *, spec: Items = MENU_ENTRIES) -> DataFrame:
     """Extract one record per item element of each page; by default, the menu entries."""
-    pages = read_input(spark, data_dir, "pages").withColumnRenamed("url", "_address")
+    pages = _pages(spark, data_dir)
     return extract_items(pages, spec, html="html", address="_address").drop("_address")
 
 
@@ -40,10 +41,16 @@ def extract_page_fields(
     spark: SparkSession, data_dir: str, *, spec: Spec = PAGE_SUMMARY
 ) -> DataFrame:
     """Extract single values from each page; by default its title, language, heading and owner."""
-    pages = read_input(spark, data_dir, "pages").withColumnRenamed("url", "_address")
+    pages = _pages(spark, data_dir)
     return extract(pages, spec, html="html", address="_address").drop("_address")
 
 
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages, with their URL under a name that leaves ``url`` free for a field."""
+    pages = read_input(spark, data_dir, "pages")
+    return spread_if_small(pages).withColumnRenamed("url", "_address")
+
+
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the detail links and the next-page link of every good listing page."""
     by_role = F.expr("map('detail', details.link, 'next', array(next_url))")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.amounts import pay_columns
-from pagemill.operators.captures import read_current_pages, read_pages
+from pagemill.operators.captures import read_pages
 from pagemill.operators.extract import unnest
 from pagemill.operators.latest import latest
 from pagemill.operators.required import usable
@@ -82,20 +82,29 @@ def vacancy_crawl_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_detail_pay_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find board A's vacancies whose latest card and own page disagree about pay."""
-    responses = read_input(spark, data_dir, "responses")
-    listing_spec = {"cards": BOARD_A_CARDS.only("title", "link", "pay")}
-    cards = unnest(read_pages(responses, {"jobs_a_list": listing_spec}), "cards", ["seq"])
-    details = read_current_pages(responses, {"jobs_a_detail": BOARD_A_DETAIL})
-    on_card = latest_sightings(cards).select(
-        F.col("link").alias("vacancy_link"), _stated_offer("pay").alias("card")
-    )
-    on_page = details.select(
-        F.col("url").alias("vacancy_link"), _stated_offer("detail_pay").alias("detail")
-    )
+    """Find board A's vacancies whose latest card and own page disagree about pay.
+
+    A vacancy's page is treated as one more mention of its link, so one scan and one aggregation
+    bring both sides together.
+    """
+    specs = {
+        "jobs_a_list": {"cards": BOARD_A_CARDS.only("title", "link", "pay")},
+        "jobs_a_detail": BOARD_A_DETAIL,
+    }
+    own_page = F.expr("array(struct('' AS title, url AS link, detail_pay AS pay))")
+    pages = read_pages(read_input(spark, data_dir, "responses"), specs)
+    mentions = usable(unnest(pages.withColumn("cards", F.coalesce("cards", own_page)), "cards"))
+
+    def latest_offer(kind: str) -> Column:
+        return F.max_by("offer", F.when(F.col("kind") == kind, F.struct("seq", "pos")))
+
     return (
-        on_card.join(on_page, "vacancy_link")
-        .where(F.col("card") != F.col("detail"))
+        mentions.withColumn("offer", _stated_offer("pay"))
+        .groupBy(F.col("link").alias("vacancy_link"))
+        .agg(
+            latest_offer("jobs_a_list").alias("card"), latest_offer("jobs_a_detail").alias("detail")
+        )
+        .where("card != detail")
         .select("vacancy_link", *_flattened("card"), *_flattened("detail"))
     )
 

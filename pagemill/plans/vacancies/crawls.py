@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,9 @@ from pagemill.operators.chains import reached_pages
 from pagemill.operators.details import open_details
 from pagemill.operators.extract import unnest
 from pagemill.operators.fields import Spec
+from pagemill.operators.latest import latest
 from pagemill.operators.required import rejected, usable
+from pagemill.operators.unions import union_all
 from pagemill.plans.crawling.paging import current_pages, open_crawl
 from pagemill.plans.vacancies.cards import latest_sightings
 from pagemill.plans.vacancies.collection import standing
@@ -84,28 +85,31 @@ BOARD_B = Board(
 def crawl_boards(
     searches: DataFrame, responses: DataFrame, boards: Sequence[Board], warehouse: Warehouse
 ) -> DataFrame:
-    """Upsert each board's vacancies, in the order given, and return all that were crawled.
+    """Upsert the boards' vacancies in a single write, and return them.
 
-    All boards share one scan of the responses and one walk along the next-page links.
+    All boards share one scan of the responses and one walk along the next-page links. Of boards
+    that show the same link, the later one wins.
     """
     pages = current_pages(responses, {k: spec for b in boards for k, spec in b.specs.items()})
     listings = reached_pages(searches, pages)
-    crawled = []
-    for board in boards:
+    rejects, found = [], []
+    for rank, board in enumerate(boards):
         items = unnest(listings, board.items, ["seq", "kind"])
-        warehouse[f"rejected_items/{board.site}_crawl"].upsert(rejected(items))
-        vacancies = board.vacancies(items, pages).select(
-            F.col("link").alias("vacancy_link"),
-            F.col("title").alias("vacancy_name"),
-            *pay_columns(F.col("pay")),
-            F.lit(board.domain).alias("site"),
-        )
-        crawled.append(
-            warehouse["vacancies"].upsert(
-                vacancies, order=[F.lit(_FROM_CRAWL)], keys_are_unique=True
-            )
-        )
-    return reduce(DataFrame.unionByName, crawled).select(*_CRAWLED_COLUMNS)
+        rejects.append(rejected(items))
+        origin = {"site": F.lit(board.domain), "rank": F.lit(rank)}
+        found.append(board.vacancies(items, pages).withColumns(origin))
+    warehouse["rejected_items/vacancy_crawls"].upsert(union_all(rejects), keys_are_unique=True)
+    vacancies = latest(union_all(found), ["link"], ["rank"]).select(
+        F.col("link").alias("vacancy_link"),
+        F.col("title").alias("vacancy_name"),
+        *pay_columns(F.col("pay")),
+        "site",
+    )
+    return (
+        warehouse["vacancies"]
+        .upsert(vacancies, order=[F.lit(_FROM_CRAWL)], keys_are_unique=True)
+        .select(*_CRAWLED_COLUMNS)
+    )
 
 
 def board_a_detail_crawl(

@@ -19,9 +19,8 @@ _BATCH_BYTES = 64 << 20
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The ``file_name`` and UTF-8 ``body`` of each such file directly in ``folder``."""
-    if not Folder(spark, folder).has(""):
-        raise FileNotFoundError(folder)
-    if not Folder(spark, folder).has_match(f"*{suffix}"):
+    source = Folder(spark, folder)
+    if source.exists() and not source.has_match(f"*{suffix}"):
         return spark.createDataFrame([], "file_name STRING, body STRING")
     files = spark.read.format("binaryFile").load(f"{folder}/*{suffix}")
     text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
@@ -46,7 +45,7 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
     is left alone and any other is written anew, so a retried task or a second run completes the
     folder. Paths come from web pages, so unsafe ones are refused and reported.
     """
-    store, base = _open_root(root)
+    store, base = _open_root(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +68,7 @@ def import_files(manifest: DataFrame, root: str) -> DataFrame:
     Tasks open the files that their manifest rows name. The folder is never listed and no bytes
     are shuffled, so the number of files is not limited by one machine.
     """
-    store, base = _open_root(root)
+    store, base = _open_root(manifest.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,10 +90,9 @@ def import_files(manifest: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    if ":/" not in root:
-        return fs.LocalFileSystem(), os.path.abspath(root)
-    return fs.FileSystem.from_uri(root.rstrip("/").replace("s3a://", "s3://", 1))
+def _open_root(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """The store that Spark means by ``root``: without a scheme, the cluster's default one."""
+    return fs.FileSystem.from_uri(Folder(spark, root).uri().replace("s3a://", "s3://", 1))
 
 
 def _leaves_root(store: fs.FileSystem, base: str, path: str) -> bool:

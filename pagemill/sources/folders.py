@@ -13,6 +13,14 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._files.isFile(self._path)
@@ -31,7 +39,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the direct entries; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         entries = self._files.listStatus(self._path)
         paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)

@@ -120,4 +120,7 @@ class Warehouse:
         self.root = root.rstrip("/") if root else scratch_path(spark)
 
     def __getitem__(self, name: str) -> Table | KeyedTable:
-        return TABLES[name.partition("/")[0]](self.spark, f"{self.root}/{name}")
+        open_table = TABLES.get(name.partition("/")[0])
+        if open_table is None:
+            raise KeyError(f"{name!r} is none of the tables {', '.join(sorted(TABLES))}.")
+        return open_table(self.spark, f"{self.root}/{name}")

@@ -116,7 +116,7 @@ class Dataset:
     def sql(self, query) -> pa.Table:
         with duckdb.connect() as database:
             for name in COLUMNS:
-                database.execute(f"CREATE VIEW {name} AS FROM '{self.path}/{name}.parquet'")
+                database.register(name, self.table(name))
             return database.sql(query).to_arrow_table()
 
 
