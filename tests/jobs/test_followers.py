@@ -131,5 +131,6 @@ def test_communities_cover_all_accounts_and_are_closely_knit(spark, data):
     for (name, size), members in grouped(rows, lambda row: row[1:]).items():
         assert (name, size) == (min(members)[0], len(members))
     if edges:
-        reached = modularity(edges, {account: name for account, name, _ in rows})
-        assert reached >= 0.95 * modularity(edges, greedy_communities(edges))
+        horizon = network.CIRCLE_HORIZON
+        reached = modularity(edges, {account: name for account, name, _ in rows}, horizon)
+        assert reached >= 0.95 * modularity(edges, greedy_communities(edges, horizon), horizon)

@@ -27,14 +27,16 @@ def components(edges):
     return [(v, name, len(group)) for group in groups for name in [min(group)] for v in group]
 
 
-def modularity(edges, labels):
+def modularity(edges, labels, horizon):
     inside = sum(labels[src] == labels[dst] for src, dst in edges)
     volumes = Counter(labels[v] for edge in edges for v in edge)
-    return inside / len(edges) - sum((volume / 2 / len(edges)) ** 2 for volume in volumes.values())
+    by_chance = sum(volume**2 for volume in volumes.values()) / 4 / min(len(edges), horizon)
+    return (inside - by_chance) / len(edges)
 
 
-def greedy_communities(edges):
+def greedy_communities(edges, horizon):
     """The Louvain method with one vertex moving at a time, as a yardstick of quality."""
+    ends = 2 * min(len(edges), horizon)
     labels = {v: v for edge in sorted(edges) for v in edge}
     while True:
         ties = defaultdict(Counter)
@@ -47,7 +49,7 @@ def greedy_communities(edges):
             volume[home[v]] -= degree
             for other, weight in ties[v].items():
                 pull[home[other]] += weight * (other != v)
-            home[v] = max(pull, key=lambda c: pull[c] - degree * volume[c] / 2 / len(edges))
+            home[v] = max(pull, key=lambda c: pull[c] - degree * volume[c] / ends)
             volume[home[v]] += degree
         if len(set(home.values())) == len(home):
             return labels

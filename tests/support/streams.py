@@ -1,7 +1,9 @@
 """What each stream must hold once all rows have arrived."""
 
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import timedelta
+from operator import attrgetter
 
 from tests.support import listings
 from tests.support.dataset import grouped
@@ -61,8 +63,14 @@ def queued_requests(data):
 
 
 def unanswered(data):
-    attempts = grouped(data.responses, lambda response: response.url)
+    in_time_order = sorted(data.responses, key=attrgetter("fetched_at"))
+    attempts = grouped(in_time_order, attrgetter("url"))
+    answers = grouped((r for r in in_time_order if r.is_good), attrgetter("url"))
+
+    def within_an_hour(responses, start):
+        end, time = start + timedelta(hours=1), attrgetter("fetched_at")
+        return bisect_right(responses, end, key=time) - bisect_left(responses, start, key=time)
+
     for link_id, url, at in {(r.link_id, url, r.found_at) for r, url in listings.onsite_rows(data)}:
-        in_time = [r for r in attempts[url] if at <= r.fetched_at <= at + timedelta(hours=1)]
-        if not any(response.is_good for response in in_time):
-            yield link_id, url, at, len(in_time)
+        if not within_an_hour(answers[url], at):
+            yield link_id, url, at, within_an_hour(attempts[url], at)
