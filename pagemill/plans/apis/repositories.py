@@ -36,7 +36,7 @@ def repo_list_export(
     Looks up the given usernames, else all listed accounts. An export replaces the lists of the
     accounts that it finds and leaves all others.
     """
-    accounts = given_or_stored(spark, data_dir, "code_accounts", usernames and zip(usernames))
+    accounts = given_or_stored(spark, data_dir, "code_accounts", username=usernames)
     lists = repo_lists(accounts, read_input(spark, data_dir, "responses"))
     exported = Warehouse(spark, warehouse)["repo_lists"].upsert(lists, keys_are_unique=True)
     return exported.select("username", F.posexplode("names").alias("pos", "name")).select(

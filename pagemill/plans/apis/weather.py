@@ -32,7 +32,7 @@ def geocode(
     spark: SparkSession, data_dir: str, *, cities: Sequence[str] | None = None
 ) -> DataFrame:
     """Look up the coordinates of the given cities, else of all listed ones."""
-    wanted = given_or_stored(spark, data_dir, "cities", cities and zip(cities))
+    wanted = given_or_stored(spark, data_dir, "cities", city=cities)
     return locate(wanted, read_input(spark, data_dir, "responses"))
 
 

@@ -14,7 +14,7 @@ from pagemill.operators.skew import fan_out_join, skew_join
 from pagemill.scratch import materialize
 from pagemill.sites.addresses import SEARCH_SITES, with_start_url
 from pagemill.sites.layouts import DETAIL_LINKS, NEXT_LINKS
-from pagemill.sources.inputs import given_or_stored, read_input
+from pagemill.sources.inputs import read_input, typed_in
 from pagemill.sources.schemas import IMAGE_KIND
 from pagemill.sources.warehouse import Warehouse
 
@@ -38,8 +38,13 @@ def open_crawl(
     if keyword is None:
         saved = read_input(spark, data_dir, "searches").where(F.col("site").isin(*sites))
         return with_start_url(saved), responses
-    typed = [(number, site, keyword, page_count, only_new) for number, site in enumerate(sites)]
-    searches = with_start_url(given_or_stored(spark, data_dir, "searches", typed))
+    typed = typed_in(spark, "searches", search_id=range(len(sites)), site=sites)
+    terms = {
+        "keyword": F.lit(keyword),
+        "page_count": F.lit(page_count).cast("int"),
+        "only_new": F.lit(only_new),
+    }
+    searches = with_start_url(typed.withColumns(terms))
     return searches, _within_reach(responses, [s.start_url for s in searches.take(len(sites))])
 
 

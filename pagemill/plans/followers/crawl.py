@@ -165,7 +165,8 @@ def follower_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _walk(spark: SparkSession, data_dir: str, users: Mapping[str, str] | None) -> DataFrame:
-    tracked = given_or_stored(spark, data_dir, "tracked_users", users and users.items())
+    ids, names = (None, None) if users is None else (users.keys(), users.values())
+    tracked = given_or_stored(spark, data_dir, "tracked_users", user_id=ids, user_name=names)
     return walk_lists(tracked, read_input(spark, data_dir, "responses"))
 
 

@@ -22,9 +22,8 @@ def follows(stored_edges: DataFrame) -> DataFrame:
     numbered = F.col("user_id").rlike(r"^[0-9]{1,18}\z")
     owner, peer = F.col("user_id").try_cast("bigint"), F.col("peer.id")
     inbound = F.col("subs_type") == "subscriber"
-    return stored_edges.where(
-        F.col("subs_type").isin(*RELATIONS) & numbered & (owner != peer)
-    ).select(
+    is_follow = F.col("subs_type").isin(*RELATIONS) & numbered & (owner != peer)
+    return stored_edges.where(is_follow).select(
         F.when(inbound, peer).otherwise(owner).alias("src"),
         F.when(inbound, owner).otherwise(peer).alias("dst"),
     )

@@ -18,8 +18,7 @@ def follower_report_counts(
 
     Names match exactly, rows count as they are stored, and a name without edges gives zeros.
     """
-    given = names and [(None, name) for name in names]
-    wanted = given_or_stored(spark, data_dir, "tracked_users", given).select("user_name").dropna()
+    wanted = given_or_stored(spark, data_dir, "tracked_users", user_name=names).dropna()
     counts = (
         read_input(spark, data_dir, "stored_edges")
         .where(F.col("user_name").isin(*names) if names else F.lit(True))

@@ -58,10 +58,10 @@ def selector_repair(
 ) -> DataFrame:
     """Propose a replacement selector for each field and day that drifted.
 
-    Vacancies stay listed for weeks, so the right value of many cards is known from the collection
-    or from days on which the old selector worked. The proposal is the selector that finds the
-    known value on the most of these ``examples``. It is null if none reaches ``min_match_rate``,
-    as when the site really stopped showing the field.
+    Vacancies stay listed for weeks, so many of the values that the old selector now misses are
+    known from the collection or from other days. The proposal is the selector that finds the most
+    of these ``examples``. It is null if none reaches ``min_match_rate``, as when the site really
+    stopped showing the field.
     """
     responses = read_input(spark, data_dir, "responses")
     sightings = materialize(usable(vacancy_cards(responses)))
@@ -106,35 +106,39 @@ def _comparable_values(company: Column, low: Column, high: Column, currency: Col
     return F.explode(values).alias("field", "value")
 
 
+def _values_in_texts(company: str, pay: str) -> Column:
+    low, high, currency, _ = pay_columns(F.col(pay))
+    return _comparable_values(F.col(company), low, high, currency)
+
+
 def _known_values(sightings: DataFrame, collection: DataFrame) -> DataFrame:
-    stored = map(F.col, ("company_name", "salary_min", "salary_max", "salary_currency"))
-    return (
-        sightings.select(
-            "link", _comparable_values(F.col("company"), *pay_columns(F.col("pay"))[:3])
-        )
-        .union(collection.select("vacancy_link", _comparable_values(*stored)))
-        .dropna()
-        .distinct()
-    )
+    columns = map(F.col, ("company_name", "salary_min", "salary_max", "salary_currency"))
+    stored = collection.select("vacancy_link", _comparable_values(*columns))
+    seen = sightings.select("link", _values_in_texts("company", "pay"))
+    return seen.union(stored).dropna().distinct()
 
 
 def _candidate_readings(responses: DataFrame, drifts: DataFrame) -> DataFrame:
-    """What every conceivable selector would read for a drifted field, on that day's cards."""
+    """What every conceivable selector would read, on the cards that lost a field to a drift."""
     # There are at most four drifts per calendar day: two boards times two fields.
     drifts = F.broadcast(drifts)
     day = utc_day(F.col("fetched_at")).alias("day")
     texts = Field(Selector("*"), _text_by_selector, MapType(StringType(), StringType()))
     specs = {
-        kind: {"cards": Items(cards.selector, {"link": cards.fields["link"], "texts": texts})}
+        kind: {"cards": Items(cards.selector, {**cards.fields, "texts": texts})}
         for kind, cards in VACANCY_CARDS.items()
     }
     pages = read_pages(responses.select("*", day).join(drifts, ["kind", "day"], "semi"), specs)
-    text = F.col("text")
+    extracted = F.coalesce(
+        *(F.when(F.col("field") == name, F.col(name)) for name in WATCHED_FIELDS)
+    )
     return (
         unnest(pages.select("kind", day, "cards"), "cards")
-        .select("kind", "day", "link", F.explode("texts").alias("selector", "text"))
-        .select("kind", "day", "link", "selector", _comparable_values(text, *pay_columns(text)[:3]))
+        .select("*", F.explode("texts").alias("selector", "text"))
+        .select("*", _values_in_texts("text", "text"))
+        .where(extracted.isNull())
         .join(drifts, _PERIOD, "semi")
+        .select(*_PERIOD, "link", "selector", "value")
         .dropna()
         .distinct()
     )

@@ -1,5 +1,8 @@
 """Domains and URL templates. No URL holds an API key; the fetcher adds those."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,42 +18,55 @@ CRAWLED_DOMAINS = (BOARD_A_DOMAIN, BOARD_B_DOMAIN, BOOKS_DOMAIN, BLOGS_DOMAIN)
 BOARD_A_SITE = f"https://{BOARD_A_DOMAIN}"
 BOARD_B_SITE = f"www.{BOARD_B_DOMAIN}"
 
-# Site -> (kind of its result pages, search URL up to the keyword, suffix for "only new").
+
+class SearchSite(NamedTuple):
+    """A site's search: the kind of its result pages and the parts of its first URL."""
+
+    kind: str
+    before_keyword: str
+    if_only_new: str = ""
+    without_keyword: str | None = None
+
+    def start_url(self, keyword: Column, only_new: Column) -> Column:
+        """The first result page for a keyword, which may be empty."""
+        suffix = F.when(only_new, self.if_only_new).otherwise("")
+        url = F.concat(F.lit(self.before_keyword), F.url_encode(keyword), suffix)
+        return F.coalesce(F.when(keyword == "", self.without_keyword), url)
+
+
 SEARCH_SITES = {
-    "jobs_a": (
+    "jobs_a": SearchSite(
         "jobs_a_list",
         f"https://{BOARD_A_DOMAIN}/search/vacancy?text=",
-        "&area=3&search_period=1&items_on_page=20",
+        if_only_new="&area=3&search_period=1&items_on_page=20",
     ),
-    "jobs_b": (
+    "jobs_b": SearchSite(
         "jobs_b_list",
         f"https://www.{BOARD_B_DOMAIN}/vacancy/search/?keywords=",
-        "&period=1",
+        if_only_new="&period=1",
+    ),
+    "books": SearchSite(
+        "book_list",
+        f"https://www.{BOOKS_DOMAIN}/search/result/?q=",
+        without_keyword=f"https://www.{BOOKS_DOMAIN}/",
     ),
-    "books": ("book_list", f"https://www.{BOOKS_DOMAIN}/search/result/?q=", ""),
 }
-BOOKS_HOME = f"https://www.{BOOKS_DOMAIN}/"
 
 RELATIONS = ("subscriber", "subscription")
 
 
 def with_start_url(searches: DataFrame) -> DataFrame:
-    """The searches of known sites, with their ``start_url`` and the ``kind`` of their pages.
+    """The searches of known sites, with their ``start_url`` and the ``kind`` of their pages."""
+
+    def by_site(value: Callable[[SearchSite], Column | str]) -> Column:
+        choices = (F.when(F.col("site") == name, value(s)) for name, s in SEARCH_SITES.items())
+        return F.coalesce(*choices)
 
-    A book search without a keyword starts at the shop's home page.
-    """
-    site = F.col("site")
-    templates = (F.when(site == name, F.lit(list(parts))) for name, parts in SEARCH_SITES.items())
-    template = F.coalesce(*templates)
     keyword = F.coalesce("keyword", F.lit(""))
-    url = F.concat_ws(
-        "", template[1], F.url_encode(keyword), F.when(F.col("only_new"), template[2])
-    )
-    return searches.where(site.isin(*SEARCH_SITES)).withColumns(
-        {
-            "kind": template[0],
-            "start_url": F.when((site == "books") & (keyword == ""), BOOKS_HOME).otherwise(url),
-        }
+    return (
+        searches.where(F.col("site").isin(*SEARCH_SITES))
+        .withColumn("kind", by_site(lambda site: site.kind))
+        .withColumn("start_url", by_site(lambda site: site.start_url(keyword, F.col("only_new"))))
     )
 
 

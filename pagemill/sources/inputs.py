@@ -26,11 +26,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def given_or_stored(
-    spark: SparkSession, data_dir: str, name: str, rows: Iterable[tuple] | None
+    spark: SparkSession, data_dir: str, name: str, **columns: Iterable | None
 ) -> DataFrame:
-    """The rows that a caller typed in, shaped like input table ``name``; else that table."""
-    if rows is None:
-        return read_input(spark, data_dir, name)
-    schema = StructType.fromDDL(INPUTS[name])
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    """These columns of input table ``name``, with a caller's values or else the stored ones."""
+    if all(values is None for values in columns.values()):
+        return read_input(spark, data_dir, name).select(*columns)
+    return typed_in(spark, name, **columns)
+
+
+def typed_in(spark: SparkSession, name: str, **columns: Iterable) -> DataFrame:
+    """A caller's lists of values, as columns of input table ``name``."""
+    if any(isinstance(values, str) for values in columns.values()):
+        raise TypeError("Give a list of values, not a single string.")
+    declared = StructType.fromDDL(INPUTS[name])
+    schema = StructType([declared[column] for column in columns])
+    lists = {column: list(values) for column, values in columns.items()}
+    return spark.createDataFrame(pa.table(lists, schema=to_arrow_schema(schema)), schema)

@@ -18,10 +18,10 @@ def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
     """The files that appear in the folder of input table ``name``, as a stream."""
     reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
-    # Spark streams a single file only if it is named by a pattern.
-    return reader.parquet(
-        f"{data_dir}/{{{name}.parquet}}" if Folder(spark, path).is_file() else path
-    )
+    if Folder(spark, path).is_file():
+        # Spark streams a single file only if a pattern names it.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return reader.parquet(path)
 
 
 def first_occurrences(stream: DataFrame) -> DataFrame:
@@ -68,4 +68,8 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
-    writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}").awaitTermination()
+    query = writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
