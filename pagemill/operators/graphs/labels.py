@@ -22,12 +22,12 @@ def compose(moves: list[DataFrame]) -> DataFrame:
     for move in reversed(moves[:-1]):
         later = labels.selectExpr("id AS label", "label AS later")
         joined = skew_join(move, later, ["label"], "left", spread_by="id")
-        labels = joined.selectExpr("id", "coalesce(later, label) AS label")
-    return labels.select("id", "label")
+        labels = joined.withColumn("label", F.coalesce("later", "label")).drop("later")
+    return labels
 
 
 def describe_groups(labels: DataFrame) -> DataFrame:
     """Each ``id`` with the ``smallest`` id and the ``size`` of the group that shares its label."""
-    labels = materialize(labels)
+    labels = materialize(labels.select("id", "label"))
     groups = labels.groupBy("label").agg(F.min("id").alias("smallest"), F.count("*").alias("size"))
     return skew_join(labels, groups, ["label"], spread_by="id").drop("label")

@@ -33,6 +33,7 @@ def book_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_feature_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count books and describe their prices for each property value, such as each publisher."""
     books = known_fields(read_input(spark, data_dir, "book_items"), "price", "features_books")
+    exact_total = F.sum(F.col("price").cast("decimal(38,0)"))
     return (
         books.select("price", F.explode("features_books").alias("feature", "value"))
         .where("value IS NOT NULL")
@@ -42,6 +43,6 @@ def book_feature_facets(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("price").alias("priced"),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
-            F.avg("price").alias("mean_price"),
+            F.try_divide(exact_total.cast("double"), F.count("price")).alias("mean_price"),
         )
     )

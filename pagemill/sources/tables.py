@@ -5,6 +5,7 @@ there. So readers never see half a write, a stopped job leaves the table as it w
 is ever changed or deleted in place. A table takes one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from pagemill.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 _PART_NAME = re.compile(r"part=(\d+)-(added|whole)(?:-([\w.-]+))?")
 
 # A keyed table considers compacting itself at every so many parts, and always does at the most.
@@ -53,7 +56,10 @@ class _PartedTable:
         return bool(self._live_parts())
 
     def obsolete_folders(self) -> list[str]:
-        """The subfolders that a later write has replaced, for a retention policy to remove."""
+        """The subfolders that a later write has replaced, for a retention policy to remove.
+
+        Keep them for as long as a reader may still use them or a stopped stream may restart.
+        """
         live = self._live_parts()
         older = [part for part in self._parts() if live and part.number < live[0].number]
         return [f"{self.path}/{part.name}" for part in older]
@@ -80,6 +86,7 @@ class _PartedTable:
     def _write(self, rows: DataFrame, is_whole: bool, label: str | None = None) -> DataFrame:
         for part in self._parts() if label else ():
             if part.label == label and self._is_finished(part):
+                log.info("Skipped %s, which %s already holds", label, self.path)
                 return self._scan([part])
         number = self._next_number()
         name = f"part={number:08}-{'whole' if is_whole else 'added'}{f'-{label}' if label else ''}"
@@ -90,6 +97,7 @@ class _PartedTable:
         part = _Part(name, number, is_whole, label)
         if not self._is_finished(part):
             raise RuntimeError("Tables need the _SUCCESS marker, which this session turns off.")
+        log.info("Wrote %s/%s", self.path, name)
         return self._scan([part])
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:

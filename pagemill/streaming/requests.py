@@ -64,7 +64,7 @@ def stream_unanswered_requests(
         first, last = events.agg(F.min("at"), F.max("at")).first()
         if first is not None:
             counted = events.groupBy("url", "at", "link_id").agg(
-                F.count("good").alias("tried"), F.count_if("good").alias("good")
+                F.count_if(F.isnull("link_id")).alias("tried"), F.count_if("good").alias("good")
             )
             # The label carries the batch's time span, so later batches open only what they need.
             log.append(counted, f"{label}_{first}_{last}")

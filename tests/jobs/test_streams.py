@@ -3,6 +3,7 @@
 import random
 import re
 from contextlib import suppress
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,8 @@ from pagemill.plans.books.items import upsert_book_items
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming import catalogues, counters, requests
 from tests.support import streams
-from tests.support.dataset import assert_rows, rows_of
+from tests.support.awkward import START, A, Log
+from tests.support.dataset import assert_rows, rows_of, write_tables
 
 MOST_WRITES_PER_BATCH = 2
 STREAMS = {
@@ -63,6 +65,17 @@ def test_stops_between_writes_lose_and_double_nothing(spark, data, tmp_path, mon
     assert stops or not data.responses
 
 
+def test_every_attempt_within_the_hour_counts(spark, tmp_path):
+    log, hour, tick = Log(), timedelta(hours=1), timedelta(microseconds=1)
+    for status, delay in [(200, -tick), (None, 0 * hour), (503, hour), (200, hour + tick)]:
+        log.add("book_list", f"{A}/failing", "cached page", status, fetched_at=START + delay)
+    log.add("book_list", f"{A}/just-in-time", "page", fetched_at=START + hour)
+    links = [(1, A, "/failing", None, START), (2, A, "/just-in-time", None, START)] * 2
+    data = write_tables(tmp_path, responses=log.rows, found_links=links)
+    unanswered = requests.stream_unanswered_requests(spark, data.path)
+    assert_rows(unanswered, [(1, f"{A}/failing", START, 2)])
+
+
 def test_a_single_file_can_be_streamed(spark, awkward):
     hours = counters.stream_failure_windows(spark, awkward.path)
     assert_rows(hours, streams.failure_hours(awkward))
