@@ -2,31 +2,40 @@
 
 Walking one page per join would take as many Spark jobs as the longest listing has pages. These
 operators use pointer jumping: every pass multiplies the distance covered by ``_STRIDE``, so a
-chain of a thousand pages takes four passes. Only URLs take part; bodies never move.
+chain of a thousand pages takes four passes. A page takes part as its ``seq`` alone, so the passes
+shuffle a few numbers per page and no text.
+
+``starts`` has ``kind`` and ``start_url``. ``pages`` is a table with one row per ``kind`` and
+``url``, a unique ``seq`` and a ``next_url``. A chain ends at a page without a next link, before a
+page that it has visited, or before a URL that has no page.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.scratch import materialize_and_measure
+from pagemill.operators.skew import skew_join
+from pagemill.scratch import materialize, materialize_and_measure
 
 _STRIDE = 6
 
 
 def follow_chains(starts: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every URL that a walk from each start asks for: ``kind, start_url, depth, url``.
+    """The rows of ``pages`` on each distinct start's chain, with its ``start_url`` and ``depth``.
 
-    ``starts`` has ``kind`` and ``start_url``, and may have ``max_pages`` to end a walk early.
-    ``pages`` is a table with one row per ``kind`` and ``url``, and its ``next_url``. A walk ends
-    at a page without a next link, before a URL that it has visited, or at a URL without a page.
-    That last URL is included, which tells a broken chain from a finished one.
+    ``starts`` may have a column ``max_pages`` that ends a chain early.
     """
-    limit = F.max("max_pages") if "max_pages" in starts.columns else F.lit(None)
-    walks = starts.groupBy("kind", "start_url").agg(limit.cast("bigint").alias("max_pages"))
-    first = walks.select("kind", F.col("start_url").alias("origin"), "start_url", "max_pages")
-    return _walk(first, pages).selectExpr(
-        "kind", "origin AS start_url", "CAST(depth AS INT) AS depth", "url"
-    )
+    limit = F.col("max_pages") if "max_pages" in starts.columns else F.lit(None)
+    visits = _walk(starts, pages, origin=F.col("seq"), max_pages=limit)
+    first_pages = pages.selectExpr("seq AS origin", "url AS start_url")
+    named = skew_join(visits, first_pages, ["origin"], spread_by="seq")
+    return named.select("start_url", "depth", "seq").join(pages, "seq")
+
+
+def chain_gaps(starts: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each chain that ends before a URL without a page: ``kind, url, start_url, depth``."""
+    first = starts.selectExpr("kind", "start_url AS url", "start_url", "0 AS depth").distinct()
+    onward = follow_chains(starts, pages).selectExpr("kind", "next_url", "start_url", "depth + 1")
+    return first.union(onward).where("url IS NOT NULL").join(pages, ["kind", "url"], "anti")
 
 
 def reached_pages(starts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -34,49 +43,50 @@ def reached_pages(starts: DataFrame, pages: DataFrame) -> DataFrame:
 
     All starts count as one walk, so the work stays linear even if many chains run together.
     """
-    first = starts.selectExpr(
-        "kind", "'' AS origin", "start_url", "CAST(NULL AS BIGINT) AS max_pages"
-    ).distinct()
-    return pages.join(_walk(first, pages), ["kind", "url"], "semi")
+    return pages.join(_walk(starts, pages, origin=F.lit(0), max_pages=F.lit(None)), "seq", "semi")
 
 
-def _walk(first: DataFrame, pages: DataFrame) -> DataFrame:
+def _walk(starts: DataFrame, pages: DataFrame, origin: Column, max_pages: Column) -> DataFrame:
     """Grow the walks until none gets any longer.
 
-    The state holds two sorts of row. A *visit* says that a walk is at ``url`` after ``depth``
-    steps, for all depths below ``span``. A *jump*, whose depth is null, says that ``url`` lies
-    exactly ``span`` steps after the page ``origin``.
+    The state holds two sorts of row. A *visit* says that the walk ``origin`` is at page ``seq``
+    after ``depth`` steps, for all depths below ``span``. A *jump*, whose depth is null, says that
+    page ``seq`` lies exactly ``span`` steps after page ``origin``.
     """
-    visits = first.withColumnRenamed("start_url", "url").withColumn("depth", F.lit(0).cast("long"))
-    jumps = pages.where("next_url IS NOT NULL").selectExpr(
-        "kind", "url AS origin", "next_url AS url"
+    numbers = pages.select("kind", "url", "seq")
+    visits = (
+        starts.groupBy("kind", F.col("start_url").alias("url"))
+        .agg(F.max(max_pages.cast("bigint")).alias("max_pages"))
+        .join(numbers, ["kind", "url"])
+        .select(origin.alias("origin"), "max_pages", "seq", F.lit(0).cast("bigint").alias("depth"))
     )
-    state, span = visits.unionByName(jumps, allowMissingColumns=True), 1
+    links = pages.selectExpr("kind", "next_url AS url", "seq AS origin").where("url IS NOT NULL")
+    jumps = skew_join(links, numbers, ["kind", "url"], spread_by="origin").select("origin", "seq")
+    state, span = materialize(visits.unionByName(jumps, allowMissingColumns=True)), 1
     while True:
-        state, deepest = materialize_and_measure(_stride(state, jumps, span), F.max("depth"))
-        jumps, span = state.where("depth IS NULL"), span * _STRIDE
+        state, deepest = materialize_and_measure(_stride(state, span), F.max("depth"))
+        span *= _STRIDE
         if deepest is None or deepest < span - 1:
-            return state.where("depth IS NOT NULL")
+            return state.where("depth IS NOT NULL").withColumn("depth", F.col("depth").cast("int"))
 
 
-def _stride(state: DataFrame, jumps: DataFrame, span: int) -> DataFrame:
+def _stride(state: DataFrame, span: int) -> DataFrame:
     """Apply the jumps ``_STRIDE - 1`` times. Visits keep every stop, jumps only the last."""
-    lookup = jumps.selectExpr("kind", "origin AS url", "url AS target")
-    moving = state.withColumn("stops", F.array("url"))
-    # A row at a dead end keeps its URL, so that such rows do not pile up under a null join key.
-    advance = {"stops": F.concat("stops", F.array("target")), "url": F.coalesce("target", "url")}
+    jumps = state.where("depth IS NULL").selectExpr("origin AS seq", "seq AS target")
+    carried = ("origin", "max_pages", "depth")
+    moving = state.withColumn("stops", F.array("seq"))
     for _ in range(_STRIDE - 1):
-        moving = moving.join(lookup, ["kind", "url"], "left").withColumns(advance).drop("target")
-    stops = moving.select(
-        "kind", "origin", "max_pages", "depth", F.posexplode("stops").alias("taken", "url")
-    ).withColumn("depth", F.col("depth") + F.col("taken").cast("long") * span)
-    wanted = F.when(F.isnull("depth"), F.col("taken") == _STRIDE - 1).otherwise(
-        F.isnull("max_pages") | (F.col("depth") < F.col("max_pages"))
-    )
-    # Keeping only the first visit to a URL is what ends a walk that has entered a loop.
+        # A row at a dead end stays put, so that such rows do not pile up under a null join key.
+        moving = moving.join(jumps, "seq", "left").selectExpr(
+            *carried, "coalesce(target, seq) AS seq", "concat(stops, array(target)) AS stops"
+        )
     return (
-        stops.where(F.isnotnull("url") & wanted)
-        .groupBy("kind", "origin", "max_pages", "url", F.isnull("depth").alias("is_jump"))
+        moving.select(*carried, F.posexplode("stops").alias("taken", "seq"))
+        .withColumn("depth", F.expr(f"depth + taken * {span}L"))
+        .where("seq IS NOT NULL")
+        .where(f"IF(depth IS NULL, taken = {_STRIDE - 1}, max_pages IS NULL OR depth < max_pages)")
+        # Keeping only the first visit to a page is what ends a walk that has entered a loop.
+        .groupBy("origin", "max_pages", "seq", F.isnull("depth").alias("is_jump"))
         .agg(F.min("depth").alias("depth"))
         .drop("is_jump")
     )

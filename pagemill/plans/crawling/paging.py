@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.captures import read_current_pages
-from pagemill.operators.chains import follow_chains
+from pagemill.operators.chains import chain_gaps, follow_chains
 from pagemill.operators.fields import Spec
 from pagemill.operators.skew import fan_out_join, skew_join
 from pagemill.scratch import materialize
@@ -84,7 +84,7 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     searches, responses = open_crawl(spark, data_dir)
     pages = current_pages(responses, _PAGER_SPECS)
-    visited = follow_chains(searches, pages).join(pages, ["kind", "url"])
+    visited = follow_chains(searches, pages)
     return for_each_search(searches, visited).select("search_id", "depth", "url", "seq", "next_url")
 
 
@@ -98,7 +98,7 @@ def crawl_resume_requests(
     """
     searches, responses = open_crawl(spark, data_dir)
     pages = current_pages(responses, _PAGER_SPECS)
-    gaps = follow_chains(searches, pages).join(pages, ["kind", "url"], "anti")
+    gaps = chain_gaps(searches, pages)
     tried = responses.groupBy("url").agg(
         F.count("*").alias("attempts"), F.max_by("status", "seq").alias("last_status")
     )

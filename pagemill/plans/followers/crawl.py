@@ -62,17 +62,13 @@ def follower_lists(users: DataFrame) -> DataFrame:
         .agg(F.min("user_name").alias("user_name"))
         .withColumn("subs_type", F.explode(F.lit(list(RELATIONS))))
         .withColumn("start_url", followers_url(F.col("user_id"), F.col("subs_type")))
+        .withColumn("kind", F.lit(_KIND))
     )
 
 
-def walk_lists(users: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each list with every URL that its walk asks for, and the current page there, if any."""
-    lists = follower_lists(users).withColumn("kind", F.lit(_KIND))
-    pages = materialize(current(follower_pages(responses)))
-    steps = skew_join(
-        follow_chains(lists, pages), lists, ["kind", "start_url"], spread_by="url"
-    )
-    return steps.join(pages, ["kind", "url"], "left")
+def walk_lists(lists: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each list with every current page that its cursors lead to, a refused one included."""
+    return skew_join(follow_chains(lists, pages), lists, ["kind", "start_url"], spread_by="depth")
 
 
 def follower_crawl(
@@ -88,7 +84,7 @@ def follower_crawl(
     owner, type and peer, so two owners with the same peer give two edges.
     """
     store = Warehouse(spark, warehouse)
-    walked = _walk(spark, data_dir, users)
+    walked = walk_lists(*_lists_and_pages(spark, data_dir, users))
     refused = walked.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
     store["rejected_pages/followers"].upsert(refused)
     edges = latest(_listed_peers(walked), _EDGE_KEY, ["seq", "pos"]).select(
@@ -111,25 +107,34 @@ def follow_cursors(
 
     The outcome is complete, loop, missing (no good capture) or refused (no usable answer).
     """
-    accepted = F.expr("seq IS NOT NULL AND refusal IS NULL")
-    outcome = (
-        F.when(F.isnull("seq"), "missing")
-        .when(~accepted, "refused")
-        .when(F.isnull("next_url"), "complete")
-        .otherwise("loop")
-    )
-    stop_url = F.when(accepted, F.col("next_url")).otherwise(F.col("url"))
-    items = F.coalesce(F.array_size(F.array_compact("peers.peer_id")), F.lit(0))
-    return (
-        _walk(spark, data_dir, users)
-        .groupBy("user_id", "subs_type")
+    lists, pages = _lists_and_pages(spark, data_dir, users)
+    accepted = F.isnull("refusal")
+    last_wanted = F.when(accepted, F.col("next_url")).otherwise(F.col("url"))
+    walks = (
+        follow_chains(lists, pages)
+        .groupBy("start_url")
         .agg(
-            F.max_by(outcome, "depth").alias("outcome"),
-            F.max_by(stop_url, "depth").alias("stop_url"),
+            F.max_by(last_wanted, "depth").alias("stop_url"),
+            F.every(accepted).alias("all_accepted"),
             F.count_if(accepted).cast("int").alias("pages"),
-            F.sum(items).alias("items"),
+            F.sum(F.array_size(F.array_compact("peers.peer_id"))).alias("items"),
         )
     )
+    outcome = (
+        F.when(F.isnull("stop_url"), "complete")
+        .when(F.isnull("captured"), "missing")
+        .when(F.col("all_accepted"), "loop")
+        .otherwise("refused")
+    )
+    # A complete list is looked up by its start URL, so that such lists share no null join key.
+    is_stop = F.col("captured") == F.coalesce("stop_url", "start_url")
+    return (
+        lists.join(walks, "start_url", "left")
+        .withColumn("stop_url", F.expr("IF(pages IS NULL, start_url, stop_url)"))
+        .join(pages.selectExpr("url AS captured"), is_stop, "left")
+        .select("user_id", "subs_type", outcome.alias("outcome"), "stop_url", "pages", "items")
+        .fillna(0)
+    )
 
 
 def follower_churn(
@@ -139,7 +144,8 @@ def follower_churn(
 
     A list that failed or came back empty says nothing about its peers and gives no row.
     """
-    new = _listed_peers(_walk(spark, data_dir, users)).selectExpr(*_EDGE_KEY, "true AS is_new")
+    walked = walk_lists(*_lists_and_pages(spark, data_dir, users))
+    new = _listed_peers(walked).selectExpr(*_EDGE_KEY, "true AS is_new")
     old = read_input(spark, data_dir, "stored_edges").selectExpr(
         "user_id", "subs_type", "peer.id AS peer_id", "false AS is_new"
     )
@@ -164,10 +170,13 @@ def follower_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(listed, "peers").dropna(subset=["user_id", "peer_id"])
 
 
-def _walk(spark: SparkSession, data_dir: str, users: Mapping[str, str] | None) -> DataFrame:
+def _lists_and_pages(
+    spark: SparkSession, data_dir: str, users: Mapping[str, str] | None
+) -> tuple[DataFrame, DataFrame]:
     ids, names = (None, None) if users is None else (users.keys(), users.values())
     tracked = given_or_stored(spark, data_dir, "tracked_users", user_id=ids, user_name=names)
-    return walk_lists(tracked, read_input(spark, data_dir, "responses"))
+    pages = current(follower_pages(read_input(spark, data_dir, "responses")))
+    return follower_lists(tracked), materialize(pages)
 
 
 def _listed_peers(walked: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def board_a_listing_load(
     spec = {"cards": layouts.BOARD_A_CARDS, "next_url": layouts.NEXT_LINKS["jobs_a_list"]}
     pages = current_pages(responses, {"jobs_a_list": spec})
     chains = follow_chains(searches.withColumnRenamed("page_count", "max_pages"), pages)
-    visited = chains.withColumnRenamed("depth", "page").join(pages, ["kind", "url"])
+    visited = chains.withColumnRenamed("depth", "page")
     wanted = for_each_search(searches, visited).where("page < page_count")
     return _append_cards(wanted, BOARD_A_SITE, Warehouse(spark, warehouse))
 

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from pagemill.operators.chains import follow_chains, reached_pages
+from pagemill.operators.chains import chain_gaps, follow_chains, reached_pages
 from pagemill.operators.graphs.communities import find_communities
 from pagemill.operators.graphs.components import connected_components
 from pagemill.operators.graphs.labels import describe_groups
@@ -44,10 +44,13 @@ def test_chains_that_are_long_merge_loop_and_break(spark):
             seen.add(url)
             url = successor.get(url)
     rows = [("k", *step) for step in successor.items()] + [("other", "long5", "p1")]
-    pages = table(spark, rows, "kind STRING, url STRING, next_url STRING")
+    numbered = [(-3 * number, *row) for number, row in enumerate(rows)]
+    pages = table(spark, numbered, "seq BIGINT, kind STRING, url STRING, next_url STRING")
     first = table(spark, [("k", url) for url in starts * 2], "kind STRING, start_url STRING")
 
-    assert_rows(follow_chains(first, pages), expected)
+    for operator, captured in ((follow_chains, True), (chain_gaps, False)):
+        found = operator(first, pages).select("kind", "start_url", "depth", "url")
+        assert_rows(found, [row for row in expected if (row[-1] in successor) == captured])
     reached = {(url,) for *_, url in expected if url in successor}
     assert_rows(reached_pages(first, pages).select("url"), reached)
 

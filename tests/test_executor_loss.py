@@ -20,7 +20,9 @@ def lose_all_executors(spark):
 
 
 def chains(edges):
-    pages = edges.selectExpr("'k' AS kind", "string(src) AS url", "string(dst) AS next_url")
+    pages = edges.selectExpr(
+        "src AS seq", "'k' AS kind", "string(src) AS url", "string(dst) AS next_url"
+    )
     return follow_chains(pages.selectExpr("kind", "url AS start_url"), pages)
 
 
