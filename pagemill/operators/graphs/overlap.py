@@ -30,7 +30,9 @@ def shared_predecessors(edges: DataFrame, minimum: int) -> DataFrame:
         .join(aside.groupBy("dst").agg(F.collect_list("src").alias("aside")), "dst", "left")
     )
     prefixes = materialize(useful.join(aside, ["src", "dst"], "anti").select("src", "dst"))
-    met = fan_out_join(prefixes.toDF("src", "a"), prefixes.toDF("src", "b"), ["src"], spread_by="a")
+    met = fan_out_join(
+        prefixes.toDF("src", "a"), prefixes.toDF("src", "b"), ["src"], spread_by=("a", "b")
+    )
     pairs = materialize(met.where("a < b").groupBy("a", "b").count())
     for side, other in (("a", "b"), ("b", "a")):
         profile = profiles.toDF(side, f"size_{side}", f"aside_{side}")

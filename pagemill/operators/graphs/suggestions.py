@@ -32,7 +32,7 @@ def _paths(first_steps: DataFrame, edges: DataFrame) -> DataFrame:
         first_steps.selectExpr("src", "dst AS via"),
         edges.selectExpr("src AS via", "dst"),
         ["via"],
-        spread_by="src",
+        spread_by=("src", "dst"),
     )
     return walked.groupBy("src", "dst").agg(F.count("*").alias("paths"))
 

@@ -32,7 +32,7 @@ def substring_matches(keywords: DataFrame, texts: DataFrame) -> DataFrame:
     )
     grams = F.concat(*(_grams(F.col("text"), F.lit(n)) for n in lengths_used or [0]))
     hits = fan_out_join(
-        texts.withColumn("gram", F.explode(grams)), index, ["gram"], spread_by="text"
+        texts.withColumn("gram", F.explode(grams)), index, ["gram"], spread_by=("text", "keyword")
     )
     return hits.where(F.col("text").contains(F.col("keyword"))).drop("gram")
 

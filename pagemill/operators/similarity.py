@@ -36,12 +36,13 @@ def similar_pairs(rows: DataFrame, origins: Sequence[str], threshold: Fraction)
         pairs = skew_join(pairs, words, [f"set_{side}"], spread_by=f"set_{other}")
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
-    matches = pairs.where(_reaches(shared, either, threshold)).select(
-        "set_a", "set_b", (shared / either).alias("similarity")
-    )
-    for side in ("a", "b"):
+    verified = pairs.where(_reaches(shared, either, threshold))
+    matches = materialize(verified.select("set_a", "set_b", (shared / either).alias("similarity")))
+    for side, other in (("a", "b"), ("b", "a")):
         copies = _side(members.select("set", "id"), side)
-        matches = fan_out_join(copies, matches, [f"set_{side}"], spread_by=f"id_{side}")
+        matches = fan_out_join(
+            copies, matches, [f"set_{side}"], spread_by=(f"id_{side}", f"set_{other}")
+        )
     return matches.selectExpr(
         "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "similarity"
     )
@@ -72,7 +73,7 @@ def _candidates(sets: DataFrame, origins: Sequence[str], threshold: Fraction) ->
         filed(threshold, "b"),
         smaller.withColumn("origin", F.explode(other_origins)),
         ["origin", "key"],
-        spread_by="set_b",
+        spread_by=("set_b", "set_a"),
     )
     close_in_size = _reaches(F.col("size_a"), F.col("size_b"), threshold)
     in_order = met.where("struct(size_a AS n, set_a AS set) < struct(size_b AS n, set_b AS set)")

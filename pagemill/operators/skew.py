@@ -124,11 +124,23 @@ def skew_join(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], *, spread_by: tuple[str, str]
 ) -> DataFrame:
-    """An inner :func:`skew_join` for keys that repeat on both sides.
+    """An inner join on keys that repeat on both sides; ``spread_by`` names a column of each.
 
-    The work for a key is the product of its two sizes, so it turns hot much sooner.
+    The work for a key is the product of its two sizes, so a hot key is cut into a grid of tiles,
+    and on the left it counts as hot much sooner. Both sides are scanned twice.
     """
-    hot_rows = 4 * math.isqrt(hot_key_rows(left.sparkSession))
-    return find_hot_keys(left, keys, hot_rows).join(left, right, spread_by=spread_by)
+    spark = left.sparkSession
+    on_left = find_hot_keys(left, keys, 4 * math.isqrt(hot_key_rows(spark)))
+    on_right = find_hot_keys(right, keys)
+    if not (on_left or on_right):
+        return left.join(right, list(keys))
+    left = on_left.scatter(left, spread_by[0]).withColumnRenamed(SALT, "_row_salt")
+    right = on_left.replicate(right).withColumnRenamed(SALT, "_row_salt")
+    tile = [*keys, "_row_salt", SALT]
+    # Spark sizes tasks by their input, and would otherwise put the small tiles back together.
+    tasks = shuffle_partitions(spark)
+    left = on_right.replicate(left).repartition(tasks, *tile)
+    right = on_right.scatter(right, spread_by[1]).repartition(tasks, *tile)
+    return left.join(right, tile).drop("_row_salt", SALT)

@@ -43,6 +43,8 @@ def upsert_book_items(
 
     The items are stored in ``batches`` spans of scraping time, each visible once it is done.
     """
+    if batches < 1:
+        raise ValueError("There must be at least one batch.")
     items, store = read_input(spark, data_dir, "book_items"), Warehouse(spark, warehouse)
     scraped_at = F.col("scraped_at")
     first, last = items.agg(

@@ -73,7 +73,7 @@ def current_pages(responses: DataFrame, specs: Mapping[str, Spec]) -> DataFrame:
 
 def for_each_search(searches: DataFrame, per_start: DataFrame) -> DataFrame:
     """Give every search the rows that were worked out once for its start URL."""
-    return fan_out_join(searches, per_start, ["kind", "start_url"], spread_by="search_id")
+    return fan_out_join(searches, per_start, ["kind", "start_url"], spread_by=("search_id", "url"))
 
 
 def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +102,6 @@ def crawl_resume_requests(
     tried = responses.groupBy("url").agg(
         F.count("*").alias("attempts"), F.max_by("status", "seq").alias("last_status")
     )
-    explained = skew_join(gaps, tried, ["url"], "left", spread_by="start_url")
+    explained = materialize(skew_join(gaps, tried, ["url"], "left", spread_by="start_url"))
     resume = for_each_search(searches, explained).withColumnRenamed("depth", "pages_done")
     return Warehouse(spark, warehouse)["resume_requests"].replace(resume.fillna({"attempts": 0}))

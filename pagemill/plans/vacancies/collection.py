@@ -86,9 +86,8 @@ def recent_vacancies(
     if as_of is None:
         end = collection.agg(F.unix_micros(F.max(stored_at))).first()[0] or 0
     else:
-        end = microseconds(
-            as_of.replace(tzinfo=as_of.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
-        )
+        zoned = as_of if as_of.tzinfo else as_of.replace(tzinfo=UTC)
+        end = microseconds(zoned - datetime.fromtimestamp(0, UTC))
     cutoff, until = (F.timestamp_micros(F.lit(at)) for at in (end - microseconds(period), end))
     linked = collection.where("vacancy_link IS NOT NULL")
     recent = linked.where((stored_at > cutoff) & (stored_at <= until))
