@@ -9,6 +9,7 @@ import pytest
 from pagemill.operators.chains import chain_gaps, follow_chains, reached_pages
 from pagemill.operators.graphs.communities import find_communities
 from pagemill.operators.graphs.components import connected_components
+from pagemill.operators.graphs.distances import nearest_sources
 from pagemill.operators.graphs.labels import describe_groups
 from pagemill.operators.graphs.overlap import shared_predecessors
 from pagemill.operators.graphs.ranking import page_rank
@@ -65,6 +66,20 @@ def test_components(spark, either_path):
     )
 
 
+def test_distances_along_a_path_that_keeps_changing_blocks(spark):
+    names = [str(number) for number in random.Random(3).sample(range(1000), 25)]
+    steps = [*zip(names, names[1:]), *zip(names[1:], names), ("unreachable", names[3])]
+    ends = {names[0]: 0, names[-1]: 24}
+    found = nearest_sources(
+        table(spark, steps * 2, "src STRING, dst STRING"), table(spark, zip(ends), "id STRING")
+    )
+    expected = [
+        (name, *min((abs(place - at), end) for end, at in ends.items()))
+        for place, name in enumerate(names)
+    ]
+    assert_rows(found, expected)
+
+
 def test_page_rank(spark, either_path):
     edges = graph_with_hubs() | {(1, 100), (101, 2)}
     assert_rows(page_rank(table(spark, edges), 0.85, 4), graphs.page_rank(edges, 4).items())
