@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.app.name": "pagemill",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,11 +30,12 @@ def build_session(
 
     The jobs give the same results in any session; the defaults only help with speed and memory.
     """
-    conf = SparkConf().setAll(list((settings or {}).items()))
+    given = [*(settings or {}).items(), *([("spark.master", master)] if master else [])]
+    # A SparkConf sees the submitted settings only if the JVM is already running.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(given))
+    conf = SparkConf().setAll(given)
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
