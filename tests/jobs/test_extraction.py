@@ -5,7 +5,7 @@ from pagemill.plans.crawling import extraction
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
 from tests.support.awkward import Log, book_page, card_b
-from tests.support.dataset import assert_rows, write_tables
+from tests.support.dataset import HTML_KINDS, assert_rows, grouped, write_tables
 from tests.support.dom import classed, read_html, tag
 from tests.support.values import clean, resolve
 
@@ -84,6 +84,23 @@ def test_pages_without_content_are_listed_for_another_fetch(spark, tmp_path):
     )
 
 
+def test_blank_pages_of_every_kind(spark, data):
+    def has_content(page):
+        if page.kind == "jobs_a_detail":
+            return page.dom.every(classed("div", "description"))
+        if page.kind == "book_detail":
+            classes = (div.attrs.get("class", "") for div in page.dom.every(tag("div")))
+            return any(name.startswith("product") for name in classes)
+        return page.dom.every(tag("h1")) if page.kind.endswith("article") else listings.listed(page)
+
+    expected = []
+    for key, pages in grouped(data.good(*HTML_KINDS), lambda page: (page.kind, page.url)).items():
+        if not has_content(pages[-1]):
+            earlier = max((page.seq for page in pages if has_content(page)), default=None)
+            expected.append((*key, pages[-1].seq, earlier))
+    assert_rows(extraction.blank_page_requests(spark, data.path), expected)
+
+
 def test_requirements_of_each_vacancy_page(spark, data):
     expected = []
     for page in data.good("jobs_a_detail"):
