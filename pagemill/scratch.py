@@ -40,10 +40,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that table."""
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove the scratch tables that it made."""
     path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(compute(), path)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -62,6 +66,11 @@ def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return _measured(lambda observed: observed.checkpoint(), rows, measure)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, measure: Column
 ) -> tuple[DataFrame, Any]:
