@@ -40,6 +40,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return compose(moves)
 
 
+def smallest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each vertex below ``count``, the smallest that these edges connect it with."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        low, high = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, high, low)
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Link each vertex of a batch to the first-ranked vertex that the batch connects it with."""
     # Multiplying by an odd number shuffles the 64-bit integers without collisions.
@@ -47,12 +58,6 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
     for batch in batches:
         ends = np.concatenate([batch["src"].to_numpy(), batch["dst"].to_numpy()])
         ranks, first_seen, numbered = np.unique(ends * shuffle, True, True)
-        left, right = np.split(numbered, 2)
-        root = np.arange(len(ranks))
-        while (root[left] != root[right]).any():
-            low, high = np.sort([root[left], root[right]], axis=0)
-            np.minimum.at(root, high, low)
-            while (root != root[root]).any():
-                root = root[root]
+        root = smallest_connected(len(ranks), *np.split(numbered, 2))
         ids = ends[first_seen]
         yield pa.record_batch({"src": ids, "dst": ids[root], "rank": ranks[root]})
