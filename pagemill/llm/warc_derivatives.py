@@ -63,6 +63,9 @@ def derive_records(records: DataFrame, *, max_payload_bytes: int = 256 << 20) ->
     derived = StructType.fromDDL(_DERIVED)
     schema = to_arrow_schema(derived)
     rows = records.select(*other_columns(records, derived.names), F.col("record").cast("binary"))
+    names = [*rows.columns[:-1], *derived.names]
+    # mapInArrow cannot take names that need quoting.
+    rows = rows.toDF(*(f"carried_{n}" for n in range(len(rows.columns) - 1)), "record")
 
     def derive_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, column="record"):
@@ -75,7 +78,7 @@ def derive_records(records: DataFrame, *, max_payload_bytes: int = 256 << 20) ->
             columns = [*carried.columns, *pa.RecordBatch.from_pylist(made, schema).columns]
             yield pa.record_batch(columns, names=[*carried.schema.names, *schema.names])
 
-    return rows.mapInArrow(derive_batches, StructType([*rows.schema[:-1], *derived]))
+    return rows.mapInArrow(derive_batches, StructType([*rows.schema[:-1], *derived])).toDF(*names)
 
 
 def _derive(record: bytes, max_payload_bytes: int) -> list[dict]:
