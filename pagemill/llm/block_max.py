@@ -28,8 +28,9 @@ SHARD = (
 )
 DECIMALS = 6
 
-_BLOCK_DOCS = 8
+_BLOCK_DOCS = 4
 _LONG_LISTS = 256
+_LONG_LIST_SHARE = 1 / 8
 _FIRST_PIVOTS = 32
 # Bounds are summed in single precision; this keeps them above the rounded true scores.
 _MARGIN = 1e-3
@@ -127,6 +128,7 @@ class Shard:
     def _open_long_lists(self) -> None:
         """Lay the longest lists out by document, so that a pivot is looked up in one step."""
         longest = np.argsort(-self._counts)[:_LONG_LISTS]
+        longest = longest[self._counts[longest] >= _LONG_LIST_SHARE * len(self._doc_ids)]
         self._column = np.full(len(self._counts), -1)
         self._column[longest] = np.arange(len(longest))
         postings = ranges(self._starts[longest], self._counts[longest])
