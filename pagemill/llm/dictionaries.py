@@ -2,10 +2,10 @@
 
 Toxic text is mostly ordinary words, so dictionaries filled with what is frequent in each class
 come out nearly alike and their difference is noise. Each is therefore trained on what sets its
-class apart. The toxic one holds the markers: words that toxic texts have far more often. The
-ordinary one holds the parts of ordinary words that resemble a marker, and so takes away any gain
-that a harmless word would get from it. The toxic dictionary ends in the same parts, so a window
-without a marker compresses to the same length with both.
+class apart. The toxic one holds the markers: words and stems that toxic texts have far more often.
+The ordinary one holds the parts of ordinary words that resemble a marker, and so takes away any
+gain that a harmless word would get from it. The toxic dictionary ends in the same parts, so a
+window without a marker compresses to the same length with both.
 """
 
 import math
@@ -32,6 +32,7 @@ _STRIDE = 50
 # A run of zeros after each window keeps even a window without matches in compressed form.
 _TAIL_BYTES = 18
 _MIN_MATCH = 6
+_STEM_LENGTHS = (5, 7)
 _MIN_RATE_RATIO = 20
 _CHANCE_MARKERS = 50
 _EDGE, _SEPARATOR = bytes([GAP]), b"\n"
@@ -43,21 +44,23 @@ def train_dictionaries(examples: DataFrame, folds: int, size: int) -> list[Dicti
 
     Returns the dictionaries learned without each fold in turn, and last those learned from all.
     """
-    counts = materialize(_word_counts(examples, folds))
+    counts = materialize(_term_counts(examples, folds))
     trained = []
     for left_out in range(folds + 1):
         kept = [fold for fold in range(folds) if fold != left_out]
         classes = [sum(F.col(f"{name}_{n}") for n in kept).alias(name) for name in _CLASSES]
-        words = counts.select("word", "contexts", *classes)
-        markers = [_EDGE + word.encode() + _EDGE for word in _markers(words, size)]
-        markers = _fitting(markers, size)
-        ordinary = _content(_fitting(_lookalikes(words, markers, size), size))
+        terms = counts.select("term", "contexts", *classes)
+        markers = _fitting(list(map(_as_in_windows, _markers(terms, size))), size)
+        ordinary = _content(_fitting(_lookalikes(terms, markers, size), size))
         trained.append((_content(markers) + ordinary, ordinary))
     return trained
 
 
-def _word_counts(examples: DataFrame, folds: int) -> DataFrame:
-    """Per word, its documents by class and fold, and its distinct ``contexts`` in toxic ones."""
+def _term_counts(examples: DataFrame, folds: int) -> DataFrame:
+    """Per term, its uses by class and fold, and its distinct ``contexts`` in toxic texts.
+
+    A text that repeats a word uses it once.
+    """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
     texts = examples.select("fold", "toxic", once(words).alias("words"))
     per_class_and_fold = [
@@ -65,10 +68,11 @@ def _word_counts(examples: DataFrame, folds: int) -> DataFrame:
         for name, toxic in _CLASSES.items()
         for fold in range(folds)
     ]
-    documents = (
-        texts.select("fold", "toxic", F.explode(F.array_distinct("words")).alias("word"))
-        .where(F.octet_length("word") <= WINDOW_BYTES)
-        .groupBy("word")
+    terms = F.flatten(F.transform(F.array_distinct("words"), _terms))
+    uses = (
+        texts.select("fold", "toxic", F.explode(terms).alias("term"))
+        .where(F.octet_length("term") < WINDOW_BYTES)
+        .groupBy("term")
         .agg(*per_class_and_fold)
     )
 
@@ -79,19 +83,30 @@ def _word_counts(examples: DataFrame, folds: int) -> DataFrame:
     contexts = (
         texts.where("toxic")
         .select(F.inline(F.transform("words", in_context)))
-        .groupBy("word")
+        .select("neighbours", F.explode(_terms(F.col("word"))).alias("term"))
+        .groupBy("term")
         .agg(F.count_distinct("neighbours").alias("contexts"))
     )
-    return documents.join(contexts, "word", "left")
+    return uses.join(contexts, "term", "left")
+
+
+def _terms(word: Column) -> Column:
+    """The word, closed by a space, and its stems, which also cover forms that were never seen."""
+    stems = (F.when(F.length(word) >= size, F.left(word, F.lit(size))) for size in _STEM_LENGTHS)
+    return F.array_compact(F.array(F.concat(word, F.lit(" ")), *stems))
+
+
+def _as_in_windows(term: str) -> bytes:
+    return _EDGE + term.encode().replace(b" ", _EDGE)
 
 
-def _markers(words: DataFrame, size: int) -> list[str]:
-    """The words that mark toxic text beyond chance, strongest first.
+def _markers(terms: DataFrame, size: int) -> list[str]:
+    """The terms that mark toxic text beyond chance, strongest first.
 
-    A word that keeps the same neighbours is frequent only because a toxic text was copied.
+    A term that keeps the same neighbours is frequent only because a toxic text was copied.
     """
     toxic, ordinary = F.col("toxic"), F.col("ordinary")
-    in_toxic, in_ordinary, tested = words.agg(
+    in_toxic, in_ordinary, tested = terms.agg(
         F.sum(toxic), F.sum(ordinary), F.count_if(toxic + ordinary > 1)
     ).first()
     if not (in_toxic and in_ordinary):
@@ -103,34 +118,33 @@ def _markers(words: DataFrame, size: int) -> list[str]:
         for count, expected in ((seen, share), (ordinary, 1 - share))
     )
     markers = (
-        words.where(toxic / share >= _MIN_RATE_RATIO * ordinary / (1 - share))
+        terms.where(toxic / share >= _MIN_RATE_RATIO * ordinary / (1 - share))
         .where((seen > 1) & (F.col("contexts") >= F.sqrt(toxic)))
         .where(log_likelihood_ratio >= math.log(1 + tested / _CHANCE_MARKERS))
-        .orderBy(F.desc(log_likelihood_ratio), "word")
+        .orderBy(F.desc(log_likelihood_ratio), "term")
     )
-    return [row.word for row in markers.take(size // _MIN_MATCH)]
+    return [row.term for row in markers.take(size // _MIN_MATCH)]
 
 
-def _lookalikes(words: DataFrame, markers: Sequence[bytes], size: int) -> list[bytes]:
+def _lookalikes(terms: DataFrame, markers: Sequence[bytes], size: int) -> list[bytes]:
     """The parts of ordinary words that the markers would compress, most frequent first."""
     matchable = {part for marker in markers for part in _shortest_matches(marker)}
-    marked = set(markers)
+    marked = tuple(markers)
 
     def lookalike(word: bytes) -> bytes | None:
         parts = _shortest_matches(word)
-        if word in marked or matchable.isdisjoint(parts):
+        if matchable.isdisjoint(parts) or word.startswith(marked):
             return None
         places = [place for place, part in enumerate(parts) if part in matchable]
         return word[places[0] : places[-1] + _MIN_MATCH]
 
     @F.arrow_udf("binary")
     def lookalikes(words: pa.Array) -> pa.Array:
-        framed = (_EDGE + word.encode() + _EDGE for word in words.to_pylist())
-        return pa.array(list(map(lookalike, framed)), pa.binary())
+        return pa.array([lookalike(_as_in_windows(w)) for w in words.to_pylist()], pa.binary())
 
     parts = (
-        words.where("ordinary > 0")
-        .select("ordinary", once(lookalikes("word")).alias("part"))
+        terms.where("ordinary > 0 AND endswith(term, ' ')")
+        .select("ordinary", once(lookalikes("term")).alias("part"))
         .dropna()
         .groupBy("part")
         .agg(F.sum("ordinary").alias("documents"))

@@ -24,7 +24,7 @@ _FOLDS = 3
 # Gains, in bytes, beyond these count alike.
 _LOWEST_GAIN, _HIGHEST_GAIN = -3, 6
 _GRADES = _HIGHEST_GAIN - _LOWEST_GAIN + 1
-_CONCLUSIVE_EVIDENCE = 20.0
+_CONCLUSIVE_EVIDENCE = 100.0
 _RIDGE = 0.1
 
 
@@ -64,7 +64,7 @@ def train_toxicity_model(examples: DataFrame, *, dictionary_bytes: int = 64 << 1
         grades = from_texts(grade, "grades ARRAY<BYTE>", F.col("fold"))
         graded = materialize(rows.select("toxic", grades["grades"].alias("grades")))
         weights = _grade_weights(graded)
-        evidence = F.round(_evidence(F.col("grades"), weights), 1)
+        evidence = F.round(_evidence(F.col("grades"), weights), 2)
         histogram = graded.groupBy(evidence, F.col("toxic").cast("int")).count().collect()
     return ToxicityModel(final, weights, *_fit_logistic(np.array(sorted(histogram)).reshape(-1, 3)))
 
@@ -97,7 +97,7 @@ def _grade_weights(graded: DataFrame) -> list[float]:
 
 
 def _evidence(grades: Column, weights: list[float]) -> Column:
-    """The largest sum of weights over a run of windows."""
+    """The root of the largest sum of weights over a run of windows, which overlap and repeat."""
 
     def state(run: Column, best: Column) -> Column:
         return F.struct(run.alias("run"), F.greatest(run, best).alias("best"))
@@ -106,7 +106,7 @@ def _evidence(grades: Column, weights: list[float]) -> Column:
         return state(F.greatest(so_far.run + F.lit(weights)[grade], F.lit(0.0)), so_far.best)
 
     best = F.aggregate(grades, state(F.lit(0.0), F.lit(0.0)), step)["best"]
-    return F.least(best, F.lit(_CONCLUSIVE_EVIDENCE))
+    return F.sqrt(F.least(best, F.lit(_CONCLUSIVE_EVIDENCE)))
 
 
 def _fit_logistic(histogram: np.ndarray) -> tuple[float, float]:
