@@ -1,8 +1,8 @@
 """Reading one HTML page into a tree, with the repairs that browsers make.
 
 Covered: implied ``html``, ``head``, ``body`` and ``tbody``; implied end tags; stray end tags;
-formatting tags that are unclosed or closed too early; scripts, comments and cut-off pages.
-Not covered: moving stray content out of a table, and framesets.
+formatting tags that are unclosed or closed too early; stray content in a table; scripts, comments
+and cut-off pages. Elements may be nested to any depth. Not covered: framesets.
 """
 
 import re
@@ -27,6 +27,8 @@ _BLOCKS = _HEADINGS | _tags(
 )
 _CELLS, _ROW_GROUPS = _tags("td th"), _tags("tbody tfoot thead")
 _TABLE_PARTS = _CELLS | _ROW_GROUPS | _tags("caption tr")
+_TABLE_FRAME = _ROW_GROUPS | _tags("table tr")
+_ALLOWED_IN_FRAME = _TABLE_PARTS | _tags("col colgroup form script style template")
 _TABLE_SCOPE = _tags("html table template")
 _SCOPE = _TABLE_SCOPE | _CELLS | _tags("applet caption marquee object")
 _SPECIAL = _BLOCKS | _SCOPE | _TABLE_PARTS | _tags("body button head noscript select")
@@ -36,6 +38,7 @@ _ITEM_SHIELDS = _SPECIAL - _tags("address div p")
 _IMPLIED_ENDS = {
     "li": (_tags("li"), _ITEM_SHIELDS),
     "tr": (_tags("tr"), _TABLE_SCOPE),
+    "table": (_tags("table"), _SCOPE),
     "option": (_tags("option"), _SPECIAL),
     "button": (_tags("button"), _SCOPE),
     **dict.fromkeys(("dd", "dt"), (_tags("dd dt"), _ITEM_SHIELDS)),
@@ -49,8 +52,6 @@ _END_SHIELDS = {
     **dict.fromkeys(_TABLE_PARTS | {"table"}, _TABLE_SCOPE),
     "li": _SCOPE | _tags("ol ul"),
 }
-# As in browsers, elements nested deeper than this become siblings.
-_MAX_DEPTH = 512
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -102,21 +103,19 @@ class Element:
         return (self._content or self._gather())[1]
 
     def _gather(self) -> tuple[list["Element"], list[str]]:
-        self._content = [], []
-        _collect(self, *self._content)
+        elements, texts = self._content = [], []
+        waiting = self.children[::-1]
+        while waiting:
+            node = waiting.pop()
+            if type(node) is str:
+                texts.append(node)
+            else:
+                elements.append(node)
+                if node.tag != "template":
+                    waiting += node.children[::-1]
         return self._content
 
 
-def _collect(parent: Element, elements: list[Element], texts: list[str]) -> None:
-    for node in parent.children:
-        if type(node) is str:
-            texts.append(node)
-        else:
-            elements.append(node)
-            if node.tag != "template":
-                _collect(node, elements, texts)
-
-
 def _decode_entity(match: re.Match) -> str:
     return unescape(match[0]) if match[1][0] == "#" or match[1] in html5 else match[0]
 
@@ -152,17 +151,23 @@ class _TreeBuilder:
     def text(self, text: str) -> None:
         if not self.body_content:
             text = text.lstrip(" \t\n\f")
-        if text:
-            if self.interrupted:
-                self._resume_formatting()
+        if not text:
+            return
+        if self.open[-1].tag in _TABLE_FRAME and not text.strip(" \t\n\f"):
             self.open[-1].children.append(text)
+            return
+        if self.interrupted:
+            self._resume_formatting()
+        self._insert(text)
 
     def leaf(self, tag: str, attribute_text: str, text: str = "") -> None:
         element = Element(tag, attribute_text)
         if text:
             element.children.append(unescape(text) if tag in ("title", "textarea") else text)
-        in_head = tag in _METADATA and not self.body_content
-        (self.frame["head"] if in_head else self.open[-1]).children.append(element)
+        if tag in _METADATA and not self.body_content:
+            self.frame["head"].children.append(element)
+        else:
+            self._insert(element, tag)
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in self.frame:
@@ -173,8 +178,10 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self._close(self._find(("p",), _SPECIAL))
         elif tag in _TABLE_PARTS:
-            if not self._find(("table",), _TABLE_SCOPE):
+            frame = self._find(("table",) if tag == "caption" else _TABLE_FRAME, _TABLE_SCOPE)
+            if not frame:
                 return
+            del self.open[frame + 1 :]
             if self.open[-1].tag == "table" and (tag == "tr" or tag in _CELLS):
                 self._push("tbody")
             if self.open[-1].tag in _ROW_GROUPS and tag in _CELLS:
@@ -184,9 +191,8 @@ class _TreeBuilder:
                 self._end_formatting(tag)
             if self.interrupted:
                 self._resume_formatting()
-        if len(self.open) >= _MAX_DEPTH:
-            del self.open[_MAX_DEPTH - 1 :]
-        if tag in _VOID or (attribute_text.endswith("/") and self._is_foreign(tag)):
+        stays_empty = tag in _VOID or (tag == "form" and self.open[-1].tag in _TABLE_FRAME)
+        if stays_empty or (attribute_text.endswith("/") and self._is_foreign(tag)):
             self.leaf(tag, attribute_text)
         else:
             self._push(tag, attribute_text)
@@ -207,10 +213,21 @@ class _TreeBuilder:
 
     def _push(self, tag: str, attribute_text: str = "") -> Element:
         element = Element(tag, attribute_text)
-        self.open[-1].children.append(element)
+        self._insert(element, tag)
         self.open.append(element)
         return element
 
+    def _insert(self, node: Element | str, tag: str = "") -> None:
+        """Add a node to the open element. What has no place between cells goes before the table."""
+        if self.open[-1].tag not in _TABLE_FRAME or tag in _ALLOWED_IN_FRAME:
+            self.open[-1].children.append(node)
+            return
+        siblings = self.open[self._find(("table",), ()) - 1].children
+        if not tag and len(siblings) > 1 and type(siblings[-2]) is str:
+            siblings[-2] += node
+        else:
+            siblings.insert(-1, node)
+
     def _find(self, names, shields) -> int:
         """The depth of the innermost open element in ``names``; 0 if a shield comes first."""
         depth = len(self.open)
@@ -241,7 +258,7 @@ class _TreeBuilder:
         remaining = Counter(waiting)
         for start_tag in waiting:
             # Browsers keep the last three of identical formatting elements.
-            if remaining[start_tag] <= 3 and len(self.open) < _MAX_DEPTH:
+            if remaining[start_tag] <= 3:
                 self._push(*start_tag)
             remaining[start_tag] -= 1
 

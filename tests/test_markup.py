@@ -109,10 +109,35 @@ def test_survives_hostile_pages(markup):
     assert parse(f"{markup}<p>end").text_nodes()[-1] == "end"
 
 
+@pytest.mark.parametrize("depth", [600, 5000])
+def test_a_deep_block_leaves_its_neighbours_in_place(depth):
+    advert = f"{'<div>' * depth}ad{'</div>' * depth}"
+    page = f"<div id=list><div>1</div>{advert}<div>2</div><div>3</div></div>"
+    assert [card.text_nodes() for card in select("#list > div", page)] == [
+        ["1"], ["ad"], ["2"], ["3"]
+    ]
+
+
+@pytest.mark.parametrize(
+    "markup, path, texts",
+    [
+        ("<article><table><h1>Head</h1><tr><td>c</table></article>", "article > h1", ["Head"]),
+        ("<table><tr><td><li>cell</td></tr><li>stray</table>", "li", ["stray", "cell"]),
+        ("<table><div>open<tr><td>cell</table>", "table > tbody > tr > td", ["cell"]),
+        ("<div>a<table> <tr><td>c</td>b</table></div>", "div", ["ab c"]),
+        ("<table><form><tr><td>c</table>", "table > *", ["", "c"]),
+        ("<table><tr><td>a</td><table><tr><td>b</table>", "body > table", ["a", "b"]),
+    ],
+)
+def test_stray_content_moves_before_its_table(markup, path, texts):
+    assert ["".join(element.text_nodes()) for element in select(path, markup)] == texts
+
+
 TAGS = "a b i p div span ul li table tr td h1 button option br body".split()
 
 
 @given(st.lists(st.sampled_from(["x", "y", *(f"<{s}{tag}>" for tag in TAGS for s in ("", "/"))])))
-def test_no_nesting_loses_or_reorders_text(pieces):
+def test_no_nesting_loses_text_and_only_a_table_reorders_it(pieces):
     markup = "".join(pieces)
-    assert "".join(parse(markup).text_nodes()) == re.sub("<.*?>", "", markup)
+    arranged = sorted if "<table>" in pieces else list
+    assert arranged("".join(parse(markup).text_nodes())) == arranged(re.sub("<.*?>", "", markup))
