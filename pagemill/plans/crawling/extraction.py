@@ -86,15 +86,20 @@ def blank_page_requests(
     """Write the fetcher's list of pages that claim success but show none of the expected content.
 
     A captcha or an empty answer with status 200 becomes the current page, and silently ends a
-    chain or hides a price. ``last_content_seq`` names the last capture that had content, if any.
+    chain or hides a price. A whole page in the site's frame is never blank, so a search without
+    results is not asked for again. ``last_content_seq`` names the last real capture, if any.
     """
-    specs = {kind: {"has_content": test} for kind, test in layouts.HAS_CONTENT.items()}
+    specs = {
+        kind: {"has_content": test, "has_frame": layouts.HAS_FRAME}
+        for kind, test in layouts.HAS_CONTENT.items()
+    }
+    is_real = F.col("has_content") | F.col("has_frame")
     blank = (
         read_pages(read_input(spark, data_dir, "responses"), specs)
         .groupBy("kind", "url")
         .agg(
             F.max("seq").alias("seq"),
-            F.max(F.when(F.col("has_content"), F.col("seq"))).alias("last_content_seq"),
+            F.max(F.when(is_real, F.col("seq"))).alias("last_content_seq"),
         )
         .where("NOT seq <=> last_content_seq")
     )

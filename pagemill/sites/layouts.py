@@ -126,7 +126,9 @@ LISTED_ITEMS = {
     "wall": WALL_POSTS,
 }
 
-# Something that every real page of a kind has, and a captcha or an empty answer has not.
+# The end of a site's frame. A page that has it is whole, even if a search found nothing.
+HAS_FRAME = exists("footer")
+# What a page of each kind is fetched for, and a captcha or an empty answer has not.
 HAS_CONTENT = {
     **{kind: exists(listed.selector.path) for kind, listed in LISTED_ITEMS.items()},
     "jobs_a_detail": exists("div.description"),

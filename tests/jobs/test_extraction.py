@@ -5,7 +5,7 @@ from pagemill.plans.crawling import extraction
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
 from tests.support.awkward import Log, book_page, card_b
-from tests.support.dataset import HTML_KINDS, assert_rows, grouped, write_tables
+from tests.support.dataset import HTML_KINDS, assert_rows, write_tables
 from tests.support.dom import classed, read_html, tag
 from tests.support.values import clean, resolve
 
@@ -84,21 +84,27 @@ def test_pages_without_content_are_listed_for_another_fetch(spark, tmp_path):
     )
 
 
-def test_blank_pages_of_every_kind(spark, data):
-    def has_content(page):
-        if page.kind == "jobs_a_detail":
-            return page.dom.every(classed("div", "description"))
-        if page.kind == "book_detail":
-            classes = (div.attrs.get("class", "") for div in page.dom.every(tag("div")))
-            return any(name.startswith("product") for name in classes)
-        return page.dom.every(tag("h1")) if page.kind.endswith("article") else listings.listed(page)
-
-    expected = []
-    for key, pages in grouped(data.good(*HTML_KINDS), lambda page: (page.kind, page.url)).items():
-        if not has_content(pages[-1]):
-            earlier = max((page.seq for page in pages if has_content(page)), default=None)
-            expected.append((*key, pages[-1].seq, earlier))
-    assert_rows(extraction.blank_page_requests(spark, data.path), expected)
+def test_captchas_and_empty_answers_are_blank_but_a_search_without_results_is_not(spark, tmp_path):
+    # Made up for the test, and logged with seq 10, 13, 16 and so on.
+    captcha = "<html><body><form class=captcha>Вы не робот?</form></body></html>"
+    log = Log()
+    log.add("jobs_a_list", "no results", '<div id="a11y-main-content"></div><footer>©</footer>')
+    log.add("jobs_b_list", "blocked", card_b("Юрист", "/1"))
+    log.add("jobs_b_list", "blocked", captcha)
+    log.add("book_detail", "empty", "")
+    log.add("book_detail", "recovered", captcha)
+    log.add("book_detail", "recovered", book_page(cover=["a.png"]))
+    log.add("wall", "failed", captcha, 503)
+    blank = extraction.blank_page_requests(spark, write_tables(tmp_path, responses=log.rows).path)
+    assert_rows(blank, [("jobs_b_list", "blocked", 16, 13), ("book_detail", "empty", 19, None)])
+
+
+def test_every_current_captcha_and_no_whole_page_is_blank(spark, large_sample):
+    listed = {row.seq for row in extraction.blank_page_requests(spark, large_sample.path).collect()}
+    pages = [page for kind in HTML_KINDS for page in large_sample.current(kind).values()]
+    failed = {page.seq for page in pages if "captcha" in page.body or not page.body}
+    cut_off = {page.seq for page in pages if not page.body.endswith("</html>")}
+    assert set() < failed <= listed <= failed | cut_off
 
 
 def test_requirements_of_each_vacancy_page(spark, data):
