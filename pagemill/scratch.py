@@ -6,10 +6,11 @@ columns they need, and tells Spark its real size when Spark picks a join strateg
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_and_measure(rows, F.count("*"))
 
 
+def read_together(tables: Sequence[DataFrame]) -> DataFrame:
+    """Scratch tables of one schema as a single scan, whose plan does not grow with their number."""
+    folders = {file.rpartition("/")[0] for table in tables for file in table.inputFiles()}
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*map(unquote, folders))
+
+
 def checkpoint_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """A reliable checkpoint with an aggregate: cheaper than a table, but without its statistics."""
     _checkpoint_root(rows.sparkSession)
@@ -94,5 +101,6 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not configured and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pagemill-"))
+        local = f"file://{tempfile.gettempdir()}"
+        context.setCheckpointDir(configured or TemporaryFolder(spark, local).path)
     return configured or context.getCheckpointDir()
