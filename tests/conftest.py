@@ -64,7 +64,21 @@ def data(request, tmp_path_factory) -> Dataset:
         return request.getfixturevalue("awkward")
     if request.param == "empty":
         return write_tables(tmp_path_factory.mktemp("empty"))
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return Dataset(request.getfixturevalue("samples") / request.param)
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    """The folder of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def large_sample(samples) -> Dataset:
+    """Generated tables with enough rows to measure models and clusterings on."""
+    return Dataset(samples / "sf0.1")
 
 
 @pytest.fixture
@@ -81,6 +95,14 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture(autouse=True)
+def awkward_tables_count_as_skewed(request):
+    """Of the two folders that each job is compared on, the hand-built one takes the large paths."""
+    if "data" in request.fixturenames and request.node.callspec.params["data"] == "awkward":
+        for key, value in AS_IF_SKEWED.items():
+            request.getfixturevalue("configure")(key, value)
+
+
 @pytest.fixture(params=["plain", "skewed"])
 def either_path(request, configure):
     """Run a test twice: as small data runs, and as large, skewed data does."""
