@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +10,7 @@ from pagemill.functions.text import words
 from pagemill.plans.books.items import known_fields
 from pagemill.scratch import materialize_and_measure
 from pagemill.sources.inputs import read_input
-from pagemill.sources.models import Report, load_model, publish_model, train_or_test
+from pagemill.sources.models import Report, hashed_terms, load_model, publish_model, train_or_test
 from pagemill.sources.warehouse import Warehouse
 
 MODEL_NAME = "book_genre"
@@ -31,12 +31,9 @@ def genre_examples(items: DataFrame) -> DataFrame:
 
 def train_genre_model(train: DataFrame) -> PipelineModel:
     """Naive Bayes over the words of a title. It only counts, so training is repeatable."""
-    stages = [
-        StringIndexer(inputCol="genre", outputCol="label"),
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.3),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    genres = StringIndexer(inputCol="genre", outputCol="label")
+    terms, share_used = hashed_terms(train)
+    return Pipeline(stages=[genres, terms, NaiveBayes(smoothing=0.3 * share_used)]).fit(train)
 
 
 def with_predictions(examples: DataFrame, model: PipelineModel) -> DataFrame:

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pagemill.functions.text import match_key, words
 from pagemill.plans.vacancies.collection import rouble_offer, standing
 from pagemill.scratch import materialize_and_measure
 from pagemill.sources.inputs import read_input
-from pagemill.sources.models import Report, load_model, publish_model, train_or_test
+from pagemill.sources.models import Report, hashed_terms, load_model, publish_model, train_or_test
 from pagemill.sources.warehouse import Warehouse
 
 MODEL_NAME = "vacancy_pay"
@@ -22,6 +21,7 @@ MODEL_NAME = "vacancy_pay"
 _IMPLAUSIBLE_FACTOR = 30
 _IMPLAUSIBLE_WEIGHT = 1e-6
 _LOG_OF_LARGEST_AMOUNT = math.log(2**63)
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def pay_examples(collection: DataFrame) -> DataFrame:
@@ -51,9 +51,13 @@ def train_pay_model(train: DataFrame, rows: int, typical_label: float) -> Pipeli
     """A ridge regression of log pay, in which each word, employer and board is a factor."""
     plausible = F.abs(F.col("label") - typical_label) < math.log(_IMPLAUSIBLE_FACTOR)
     weighted = train.withColumn("weight", F.when(plausible, 1.0).otherwise(_IMPLAUSIBLE_WEIGHT))
-    terms = CountVectorizer(inputCol="terms", outputCol="features", binary=True, minDF=min(2, rows))
+    terms, _ = hashed_terms(train)
     regression = LinearRegression(
-        weightCol="weight", solver="l-bfgs", regParam=0.5 / rows, standardization=False, maxIter=40
+        weightCol="weight",
+        solver="l-bfgs",
+        regParam=0.5 / rows,
+        standardization=False,
+        maxIter=_UNTIL_CONVERGED,
     )
     return Pipeline(stages=[terms, regression]).fit(weighted)
 

@@ -5,13 +5,17 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FEATURES_PER_TERM = 16
+_MAX_FEATURES = 1 << 20
+
 
 class Report(NamedTuple):
     """How a model did on the held-out rows, beside a baseline that always answers the same."""
@@ -28,6 +32,17 @@ def train_or_test(key: Column) -> Column:
     return F.when(F.md5(key).rlike("^[012]"), "test").otherwise("train")
 
 
+def hashed_terms(train: DataFrame) -> tuple[HashingTF, float]:
+    """A stage that hashes ``terms`` to ``features``, and the share of those that ``train`` uses.
+
+    No term is dropped. There is room for collisions to be rare, up to a bound on the model's size.
+    """
+    terms = train.select(F.explode("terms")).distinct().count()
+    size = min(1 << (terms * _FEATURES_PER_TERM).bit_length(), _MAX_FEATURES)
+    hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=size)
+    return hashing, min(1.0, terms / size)
+
+
 def publish_model(warehouse: Warehouse, name: str, model: PipelineModel, report: Report) -> None:
     """Save ``model`` in a new folder; writing its report then makes it the current one."""
     path = f"models/{name}/{uuid.uuid4().hex}"
