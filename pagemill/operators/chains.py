@@ -13,7 +13,7 @@ page that it has visited, or before a URL that has no page.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.operators.skew import skew_join
+from pagemill.operators.skew import find_hot_keys, skew_join
 from pagemill.scratch import materialize, materialize_and_measure
 
 _STRIDE = 6
@@ -71,15 +71,22 @@ def _walk(starts: DataFrame, pages: DataFrame, origin: Column, max_pages: Column
 
 
 def _stride(state: DataFrame, span: int) -> DataFrame:
-    """Apply the jumps ``_STRIDE - 1`` times. Visits keep every stop, jumps only the last."""
-    jumps = state.where("depth IS NULL").selectExpr("origin AS seq", "seq AS target")
-    carried = ("origin", "max_pages", "depth")
-    moving = state.withColumn("stops", F.array("seq"))
-    for _ in range(_STRIDE - 1):
-        # A row at a dead end stays put, so that such rows do not pile up under a null join key.
-        moving = moving.join(jumps, "seq", "left").selectExpr(
-            *carried, "coalesce(target, seq) AS seq", "concat(stops, array(target)) AS stops"
-        )
+    """Apply the jumps ``_STRIDE - 1`` times. Visits keep every stop, jumps only the last.
+
+    The route from a page is its target followed by the route from that target. Every join is thus
+    on a direct target, and one look at the state finds the pages that very many others lead to.
+    """
+    crowded = find_hot_keys(state, ["seq"])
+    jumps = state.where("depth IS NULL").select("origin", "seq")
+
+    def with_stops(rows: DataFrame, routes: DataFrame) -> DataFrame:
+        joined = crowded.join(rows, routes, "left", spread_by="origin")
+        return joined.withColumn("stops", F.expr("concat(array(seq), coalesce(stops, array()))"))
+
+    routes = jumps.selectExpr("origin AS seq", "array(seq) AS stops")
+    for _ in range(_STRIDE - 2):
+        routes = with_stops(jumps, routes).selectExpr("origin AS seq", "stops")
+    moving, carried = with_stops(state, routes), ("origin", "max_pages", "depth")
     return (
         moving.select(*carried, F.posexplode("stops").alias("taken", "seq"))
         .withColumn("depth", F.expr(f"depth + taken * {span}L"))

@@ -5,10 +5,12 @@ import math
 from collections import defaultdict
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.scratch import materialize, materialize_and_count, materialize_and_measure
+from pagemill.operators.latest import earliest
+from pagemill.scratch import materialize, materialize_alone, materialize_and_count, read_together
 
 _BLOCK_EDGES = 200_000
 _LABEL = "id STRING, distance INT, source STRING"
@@ -20,8 +22,13 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search would need one Spark job per step, and a paged listing is hundreds of
     steps long. Here the edges are cut into blocks of bounded size in the order of their string
     ids, which keeps the pages of a listing together. Each pass searches to the end of every
-    block that it enters, so the passes count block borders rather than steps.
+    block that it enters, so the passes count block borders rather than steps. The edges are
+    partitioned once, and a pass writes only the labels that it improved.
     """
+    return materialize_alone(edges.sparkSession, lambda: _labels(edges, sources))
+
+
+def _labels(edges: DataFrame, sources: DataFrame) -> DataFrame:
     distinct, count = materialize_and_count(edges.where("src != dst").distinct())
     block_count = max(
         math.ceil(count / _BLOCK_EDGES), edges.sparkSession.sparkContext.defaultParallelism
@@ -32,21 +39,34 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         )
     )
     homes = materialize(blocks.selectExpr("src AS id", "block AS home").distinct())
-    labels = sources.distinct().selectExpr("id", "0 AS distance", "id AS source", "true AS fresh")
-    while True:
-        seeds = labels.where("fresh").join(homes, "id")
-        entered = blocks.join(seeds.selectExpr("home AS block").distinct(), "block", "semi")
-        by_block = seeds.groupBy("home").cogroup(entered.groupBy("block"))
-        found = by_block.applyInArrow(_search, _LABEL)
-        offers = labels.withColumn("fresh", F.lit(False)).unionByName(
-            found.withColumn("fresh", F.lit(True))
-        )
-        best = offers.groupBy("id").agg(
-            F.min(F.struct("distance", "source", "fresh")).alias("best")
-        )
-        labels, improved = materialize_and_measure(best.select("id", "best.*"), F.count_if("fresh"))
-        if not improved:
-            return labels.drop("fresh")
+    # A lost executor's share of this cache is read again from the table.
+    placed = blocks.repartitionById(block_count, "block").persist(StorageLevel.DISK_ONLY)
+    fresh = materialize(sources.distinct().selectExpr("id", "0 AS distance", "id AS source"))
+    layers = [fresh]
+    try:
+        while True:
+            seeds = fresh.join(homes, "id")
+            # One row per block at most.
+            entries = F.broadcast(seeds.selectExpr("home AS block").distinct())
+            entered = placed.join(entries, "block", "semi").groupBy("block")
+            by_block = seeds.repartitionById(block_count, "home").groupBy("home").cogroup(entered)
+            found = materialize(_best(by_block.applyInArrow(_search, _LABEL)))
+            fresh, improved = materialize_and_count(_improvements(found, read_together(layers)))
+            if not improved:
+                return _best(read_together(layers))
+            layers.append(fresh)
+    finally:
+        placed.unpersist()
+
+
+def _best(labels: DataFrame) -> DataFrame:
+    return earliest(labels, ["id"], ["distance", "source"])
+
+
+def _improvements(found: DataFrame, known: DataFrame) -> DataFrame:
+    rivals = known.join(found, "id", "semi").withColumn("is_new", F.lit(False))
+    offers = rivals.unionByName(found.withColumn("is_new", F.lit(True)))
+    return earliest(offers, ["id"], ["distance", "source", "is_new"]).where("is_new").drop("is_new")
 
 
 def _search(seeds: pa.Table, edges: pa.Table) -> pa.Table:

@@ -2,16 +2,22 @@
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators import running
 from pagemill.operators.latest import top_rows
 from pagemill.operators.running import with_running
 from pagemill.operators.skew import fan_out_join, hot_key_rows, skew_join
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, materialize_and_count
+from pagemill.session import shuffle_partitions
 
 _MAX_TEAM = 16
+_TILE_EDGES_PER_TEAM = 40
+_FIRST_CANDIDATES = 4096
 
 
 def two_step_suggestions(edges: DataFrame, top: int) -> DataFrame:
@@ -47,26 +53,25 @@ def _paths_with_hubs(edges: DataFrame, hubs: DataFrame, top: int) -> DataFrame:
     """
     teams = materialize(_teams(edges, hubs))
     members = teams.select("src", "team", F.explode("team").alias("dst"))
-    team_paths = materialize(
-        _paths(members.selectExpr("team AS src", "dst").distinct(), edges).selectExpr(
-            "src AS team", "dst", "paths AS team_paths", "-paths AS most_first"
-        )
-    )
-    ranking = with_running(team_paths, ["team"], ["most_first", "dst"], rank=running.rows_before())
-
     own_edges = materialize(skew_join(edges, teams, ["src"], spread_by="dst"))
     numbered = with_running(own_edges, ["src"], ["dst"], number=running.rows_before())
     last_rank = F.col("number") + top + 1
     ranks = F.sequence(F.when(F.col("number") == 0, 0).otherwise(last_rank), last_rank)
     wanted = materialize(numbered.select("src", "team", F.explode(ranks).alias("rank")))
+
+    needs = wanted.groupBy("team").agg((F.max("rank") + 1).alias("needed"))
+    leaders = materialize(_leading_targets(needs, edges).withColumn("most_first", -F.col("paths")))
+    ranking = with_running(leaders, ["team"], ["most_first", "dst"], rank=running.rows_before())
     shortlist = skew_join(wanted, ranking, ["team", "rank"], spread_by="src")
 
     other_paths = materialize(_paths(edges.join(members, ["src", "dst"], "anti"), edges))
-    with_team = materialize(skew_join(other_paths, teams, ["src"], spread_by="dst"))
-    topped_up = skew_join(with_team, team_paths, ["team", "dst"], spread_by="src")
-    through_team = shortlist.unionByName(topped_up, allowMissingColumns=True)
+    asked = materialize(skew_join(other_paths, teams, ["src"], spread_by="dst"))
+    asked = asked.select("src", F.explode("team").alias("via"), "dst")
+    steps = edges.selectExpr("src AS via", "dst")
+    topped_up = skew_join(asked, steps, ["via", "dst"], "semi", spread_by="src")
     return (
-        through_team.selectExpr("src", "dst", "team_paths AS paths")
+        shortlist.select("src", "dst", "paths")
+        .union(topped_up.groupBy("src", "dst").count())
         .distinct()
         .unionByName(other_paths)
         .groupBy("src", "dst")
@@ -74,6 +79,71 @@ def _paths_with_hubs(edges: DataFrame, hubs: DataFrame, top: int) -> DataFrame:
     )
 
 
+def _leading_targets(teams: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``team``, the ``paths`` to at least its ``needed`` best targets.
+
+    Teams and targets are dealt into blocks. A tile of one block of each holds the edges between
+    them, and returns only its own best targets for each team, so paths never become rows.
+    """
+    spark = edges.sparkSession
+    teams, team_count = materialize_and_count(teams)
+    members = teams.select("team", F.explode("team").alias("src"))
+    steps, step_count = materialize_and_count(
+        skew_join(edges, members.select("src").distinct(), ["src"], "semi", spread_by="dst")
+    )
+    rows = max(math.ceil(team_count / hot_key_rows(spark)), shuffle_partitions(spark))
+    columns = 1 + step_count // (_TILE_EDGES_PER_TEAM * hot_key_rows(spark))
+
+    def block(of: str, count: int) -> Column:
+        return F.pmod(F.hash(of), F.lit(count))
+
+    asking = teams.withColumn("row", block("team", rows)).withColumn(
+        "column", F.explode(F.sequence(F.lit(0), F.lit(columns - 1)))
+    )
+    hubs_of_row = materialize(members.select(block("team", rows).alias("row"), "src").distinct())
+    offered = fan_out_join(hubs_of_row, steps, ["src"], spread_by=("row", "dst"))
+    offered = offered.withColumn("column", block("dst", columns))
+    return (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .repartition(shuffle_partitions(spark), "row", "column")
+        .groupBy("row", "column")
+        .applyInArrow(_best_in_tile, "team ARRAY<LONG>, dst LONG, paths LONG")
+    )
+
+
+def _best_in_tile(tile: pa.Table) -> pa.Table:
+    teams, steps = (tile.filter(pc.is_valid(tile[name])) for name in ("team", "dst"))
+    steps = steps.sort_by([("src", "ascending"), ("dst", "ascending")])
+    targets, numbers = np.unique(steps["dst"].to_numpy(), return_inverse=True)
+    hubs, firsts = np.unique(steps["src"].to_numpy(), return_index=True)
+    targets_of = dict(zip(hubs.tolist(), np.split(numbers, firsts[1:])))
+    found = [np.empty((3, 0), np.int64)]
+    for row, team in enumerate(teams.select(["team", "needed"]).to_pylist()):
+        if lists := [targets_of[hub] for hub in team["team"] if hub in targets_of]:
+            best, paths = _most_listed(lists, team["needed"], len(targets))
+            found.append(np.stack([np.full(len(best), row), targets[best], paths]))
+    owners, best, paths = np.concatenate(found, axis=1)
+    return pa.table({"team": teams["team"].take(owners), "dst": best, "paths": paths})
+
+
+def _most_listed(lists: list[np.ndarray], needed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``needed`` numbers below ``size`` that most of the sorted lists hold, with their counts.
+
+    Smaller numbers win ties, so the search ends as soon as enough are in all the lists.
+    """
+    limit = _FIRST_CANDIDATES
+    while True:
+        counts = np.bincount(np.concatenate([one[: one.searchsorted(limit)] for one in lists]))
+        if limit >= size or np.count_nonzero(counts == len(lists)) >= needed:
+            break
+        limit *= 4
+    for least in range(len(lists), 0, -1):
+        if len(chosen := np.flatnonzero(counts >= least)) >= needed:
+            break
+    best = chosen[np.argsort(-counts[chosen], kind="stable")[:needed]]
+    return best, counts[best]
+
+
 def _teams(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each source's hubs of about the largest size. Paths through its others are listed in full.
 

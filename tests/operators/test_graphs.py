@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from pagemill import scratch
 from pagemill.operators.chains import chain_gaps, follow_chains, reached_pages
 from pagemill.operators.graphs.communities import find_communities
 from pagemill.operators.graphs.components import connected_components
@@ -14,6 +15,7 @@ from pagemill.operators.graphs.labels import describe_groups
 from pagemill.operators.graphs.overlap import shared_predecessors
 from pagemill.operators.graphs.ranking import page_rank
 from pagemill.operators.graphs.suggestions import two_step_suggestions
+from pagemill.operators.skew import HOT_KEY_SETTING, SALT, HotKeys
 from pagemill.scratch import materialize
 from tests.support import graphs
 from tests.support.dataset import assert_rows, grouped
@@ -32,6 +34,24 @@ def graph_with_hubs():
     return {(src, dst) for src, dst in edges if src != dst}
 
 
+def test_a_page_that_most_others_lead_to_is_spread_over_tasks(spark, configure, monkeypatch):
+    configure(HOT_KEY_SETTING, "100")
+    scatter, largest_groups = HotKeys.scatter, []
+
+    def measured(hot, rows, by):
+        salted = scatter(hot, rows, by)
+        largest_groups.append(max(n for *_, n in salted.groupBy(*hot.keys, SALT).count().collect()))
+        return salted
+
+    monkeypatch.setattr(HotKeys, "scatter", measured)
+    pages = spark.range(4000).selectExpr(
+        "id AS seq", "'k' AS kind", "string(id) AS url", "IF(id > 0, '0', NULL) AS next_url"
+    )
+    start = spark.createDataFrame([("k", "7")], "kind STRING, start_url STRING")
+    assert_rows(reached_pages(start, materialize(pages)).select("seq"), [(0,), (7,)])
+    assert len(largest_groups) == 6 and max(largest_groups) < 1000
+
+
 def test_chains_that_are_long_merge_loop_and_break(spark):
     rng = random.Random(2)
     successor = {f"p{n}": rng.choice([None, *[f"p{rng.randrange(110)}"] * 9]) for n in range(100)}
@@ -109,6 +129,29 @@ def test_two_step_suggestions(spark, either_path):
     assert_rows(two_step_suggestions(table(spark, edges), 3), expected)
 
 
+def test_rows_grow_with_the_edges_when_every_source_has_its_own_hubs(spark, monkeypatch):
+    rng, accounts, written = random.Random(7), range(30, 3030), []
+    edges = {(v, hub) for v in accounts for hub in rng.sample(range(30), 6)}
+    edges |= {(hub, v) for hub in range(30) for v in rng.sample(accounts, 1500)}
+
+    def counted(rows, path):
+        stored = store(rows, path)
+        written.append(stored.count())
+        return stored
+
+    store = scratch._store
+    monkeypatch.setattr(scratch, "_store", counted)
+    found = two_step_suggestions(table(spark, edges), 3).where("src IN (30, 999)")
+
+    expected = []
+    for source in (30, 999):
+        paths = Counter(v for hub, v in edges if (source, hub) in edges and v != source)
+        best = sorted(paths, key=lambda v: (-paths[v], v))[:3]
+        expected += [(source, v, paths[v], place) for place, v in enumerate(best, start=1)]
+    assert_rows(found, expected)
+    assert max(written) <= 2 * len(edges)
+
+
 def test_two_giant_hubs_cost_no_more_than_their_edges(spark):
     """Listing all paths or pairs here would mean billions of rows."""
     members = spark.range(2, 60_002)
