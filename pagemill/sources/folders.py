@@ -29,6 +29,10 @@ class Folder:
         """Whether a file or folder exists under this one."""
         return self._files.exists(self._path.suffix(f"/{relative_path}"))
 
+    def touch(self, name: str) -> None:
+        """Make a new, empty file directly in this folder."""
+        self._files.create(self._path.suffix(f"/{name}"), False).close()
+
     def has_match(self, pattern: str) -> bool:
         """Whether a direct entry matches a glob pattern."""
         return bool(self._files.globStatus(self._path.suffix(f"/{pattern}")))

@@ -1,12 +1,14 @@
 """Result tables as folders of ordinary Spark writes.
 
-Every write goes to a new numbered subfolder and counts only once Spark has put ``_SUCCESS``
-there. So readers never see half a write, a stopped job leaves the table as it was, and nothing
-is ever changed or deleted in place. A table takes one writer at a time.
+Every write goes to a new numbered subfolder and counts only once a marker file stands beside it.
+So readers never see half a write, a stopped job leaves the table as it was, one listing tells what
+the table holds, and nothing is ever changed or deleted in place. A table takes one writer at a
+time: a write that overlapped with another fails instead of setting its marker.
 """
 
 import logging
 import re
+import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -18,11 +20,15 @@ from pagemill.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_PART_NAME = re.compile(r"part=(\d+)-(added|whole)(?:-([\w.-]+))?")
+_PART_NAME = re.compile(r"part=(\d+)-(added|whole)-[0-9a-f]+(?:-([\w.-]+))?")
 
-# A keyed table considers compacting itself at every so many parts, and always does at the most.
+# A table considers compacting itself at every so many parts, and always does at the most.
 PARTS_PER_CHECK = 16
-MOST_PARTS = 1024
+MOST_PARTS = 256
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to the table meanwhile. This write did not count and can be repeated."""
 
 
 class _Part(NamedTuple):
@@ -30,6 +36,21 @@ class _Part(NamedTuple):
     number: int
     is_whole: bool
     label: str | None
+    is_finished: bool
+
+
+def _marker(name: str) -> str:
+    return f"_finished.{name.removeprefix('part=')}"
+
+
+def _live(parts: Sequence[_Part]) -> list[_Part]:
+    """The finished parts from the last whole one on."""
+    finished = [part for part in parts if part.is_finished]
+    return finished[max((n for n, part in enumerate(finished) if part.is_whole), default=0) :]
+
+
+def _next_number(parts: Sequence[_Part]) -> int:
+    return 1 + max((part.number for part in parts), default=0)
 
 
 class _PartedTable:
@@ -43,62 +64,78 @@ class _PartedTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        compacts: bool = False,
     ):
         self.spark = spark
         self.path = path
         self._stored_schema = StructType.fromDDL(schema)
         self._format = file_format
         self._partition_by = partition_by
+        self._compacts = compacts
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_parts())
+        return bool(_live(self._parts()))
 
     def obsolete_folders(self) -> list[str]:
         """The subfolders that a later write has replaced, for a retention policy to remove.
 
         Keep them for as long as a reader may still use them or a stopped stream may restart.
         """
-        live = self._live_parts()
-        older = [part for part in self._parts() if live and part.number < live[0].number]
-        return [f"{self.path}/{part.name}" for part in older]
+        parts = self._parts()
+        first = min((part.number for part in _live(parts)), default=0)
+        return [f"{self.path}/{part.name}" for part in parts if part.number < first]
+
+    def compact(self) -> None:
+        """Store the table as a single part, after which reading it is a plain scan."""
+        self._compact(self._parts())
+
+    def _compact(self, parts: list[_Part]) -> None:
+        if len(_live(parts)) > 1:
+            self._write(self._combined(_live(parts)), parts, is_whole=True)
 
     def _parts(self) -> list[_Part]:
-        matches = filter(None, map(_PART_NAME.fullmatch, self._folder.names()))
-        return [_Part(m[0], int(m[1]), m[2] == "whole", m[3]) for m in matches]
-
-    def _next_number(self) -> int:
-        return 1 + max((part.number for part in self._parts()), default=0)
-
-    def _is_finished(self, part: _Part) -> bool:
-        return self._folder.has(f"{part.name}/_SUCCESS")
-
-    def _live_parts(self, labelled: Callable = lambda label: True) -> list[_Part]:
-        wanted = [part for part in self._parts() if part.is_whole or labelled(part.label)]
-        live = []
-        for part in filter(self._is_finished, reversed(wanted)):
-            live.insert(0, part)
-            if part.is_whole:
-                break
-        return live
-
-    def _write(self, rows: DataFrame, is_whole: bool, label: str | None = None) -> DataFrame:
-        for part in self._parts() if label else ():
-            if part.label == label and self._is_finished(part):
+        names = set(self._folder.names())
+        return [
+            _Part(m[0], int(m[1]), m[2] == "whole", m[3], _marker(m[0]) in names)
+            for m in filter(None, map(_PART_NAME.fullmatch, sorted(names)))
+        ]
+
+    def _add(self, rows: DataFrame, parts: list[_Part], label: str | None) -> DataFrame:
+        for part in parts if label else ():
+            if part.label == label and part.is_finished:
                 log.info("Skipped %s, which %s already holds", label, self.path)
                 return self._scan([part])
-        number = self._next_number()
-        name = f"part={number:08}-{'whole' if is_whole else 'added'}{f'-{label}' if label else ''}"
+        added = self._write(rows, parts, is_whole=False, label=label)
+        if self._is_worth_compacting(_live([*parts, added])):
+            self._compact([*parts, added])
+        return self._scan([added])
+
+    def _write(
+        self, rows: DataFrame, parts: list[_Part], is_whole: bool, label: str | None = None
+    ) -> _Part:
+        """Write the successor of ``parts``, provided that they are still all that there is."""
+        number, sort = _next_number(parts), "whole" if is_whole else "added"
+        name = f"part={number:08}-{sort}-{uuid.uuid4().hex[:8]}{f'-{label}' if label else ''}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
         writer = rows.select(*self._stored_schema.names).to(self._stored_schema).write
         writer.format(self._format).partitionBy(*self._partition_by).save(f"{self.path}/{name}")
-        part = _Part(name, number, is_whole, label)
-        if not self._is_finished(part):
-            raise RuntimeError("Tables need the _SUCCESS marker, which this session turns off.")
+        if {part for part in self._parts() if part.name != name} - set(parts):
+            raise ConcurrentWriteError(f"Another job is writing to {self.path}.")
+        self._folder.touch(_marker(name))
         log.info("Wrote %s/%s", self.path, name)
-        return self._scan([part])
+        return _Part(name, number, is_whole, label, is_finished=True)
+
+    def _is_worth_compacting(self, live: Sequence[_Part]) -> bool:
+        if not self._compacts or len(live) % PARTS_PER_CHECK:
+            return False
+        base, *added = (self._folder.size_of(part.name) for part in live)
+        return sum(added) >= base or len(live) >= MOST_PARTS
+
+    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        return self._scan(parts)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -109,22 +146,32 @@ class _PartedTable:
 
 
 class Table(_PartedTable):
-    """A table that is appended to or replaced; repeated rows stay."""
+    """A table that is appended to or replaced; repeated rows stay.
 
-    def read(self, labelled: Callable[[str | None], bool] = lambda label: True) -> DataFrame:
-        """The table as it is now, or those of its writes whose label passes a test.
+    With ``compacts``, many small appends are merged once they outweigh the rest. ``view`` makes
+    the stored rows into those that readers see.
+    """
 
-        Later writes do not change the returned rows.
-        """
-        return self._scan(self._live_parts(labelled))
+    def __init__(self, *args, view: Callable[[DataFrame], DataFrame] | None = None, **options):
+        super().__init__(*args, **options)
+        self._view = view or (lambda rows: rows)
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned rows."""
+        return self._view(self._scan(_live(self._parts())))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A ``label`` that was written before is skipped."""
-        return self._write(rows, is_whole=False, label=label)
+        return self._add(rows, self._parts(), label)
+
+    def extend(self, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Append what ``missing`` derives from the stored rows, unless those change meanwhile."""
+        parts = self._parts()
+        return self._add(missing(self._scan(_live(parts))), parts, None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._write(rows, is_whole=True)
+        return self._scan([self._write(rows, self._parts(), is_whole=True)])
 
 
 class KeyedTable(_PartedTable):
@@ -154,21 +201,13 @@ class KeyedTable(_PartedTable):
         fields = [name for name in self._schema.names if name not in (*keys, *totals)]
         self._versions = {name: f"_{name}_version" for name in fields}
         stored = [schema, *(f"{version} ARRAY<BIGINT>" for version in self._versions.values())]
-        super().__init__(spark, path, ", ".join(stored), file_format=file_format)
+        super().__init__(spark, path, ", ".join(stored), file_format=file_format, compacts=True)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._combined(self._live_parts()).select(*self._schema.names)
+        return self._combined(_live(self._parts())).select(*self._schema.names)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        *,
-        order: Sequence[Column | str] = (),
-        nulls_overwrite: bool = False,
-        keys_are_unique: bool = False,
-        label: str | None = None,
-    ) -> DataFrame:
+    def upsert(self, rows: DataFrame, *, label: str | None = None, **options) -> DataFrame:
         """Insert new keys and overwrite the supplied fields of known ones.
 
         Of several values for a field, the one highest in ``order`` (whole numbers) wins, and
@@ -177,7 +216,29 @@ class KeyedTable(_PartedTable):
         one row per key and saves a shuffle. A ``label`` that was written before is skipped.
         Returns what this call supplied, one row per key.
         """
-        version = F.array(*order, F.lit(self._next_number())).cast("array<bigint>")
+        parts = self._parts()
+        written = self._add(self._stamped(rows, parts, **options), parts, label)
+        return written.select(*self._schema.names)
+
+    def merge(self, rows: DataFrame, **options) -> DataFrame:
+        """Upsert, and return the whole table with each ``outcome``: kept, inserted or updated."""
+        parts = self._parts()
+        written = self._add(self._stamped(rows, parts, **options), parts, None)
+        before = self._scan(_live(parts)).withColumn("outcome", F.lit("kept"))
+        both = before.union(written.withColumn("outcome", F.lit("inserted")))
+        outcome = F.expr("IF(min(outcome) = max(outcome), min(outcome), 'updated') AS outcome")
+        return self._fold(both, outcome).select(*self._schema.names, "outcome")
+
+    def _stamped(
+        self,
+        rows: DataFrame,
+        parts: Sequence[_Part],
+        *,
+        order: Sequence[Column | str] = (),
+        nulls_overwrite: bool = False,
+        keys_are_unique: bool = False,
+    ) -> DataFrame:
+        version = F.array(*order, F.lit(_next_number(parts))).cast("array<bigint>")
         given = set(rows.columns)
 
         def version_of(name: str) -> Column:
@@ -187,30 +248,15 @@ class KeyedTable(_PartedTable):
         stamped = rows.withColumns(
             {f.name: F.lit(None).cast(f.dataType) for f in self._schema if f.name not in given}
         ).withColumns({column: version_of(name) for name, column in self._versions.items()})
-        folded = stamped if keys_are_unique else self._fold(stamped)
-        written = self._write(folded, is_whole=False, label=label)
-        if self._is_worth_compacting(self._live_parts()):
-            self.compact()
-        return written.select(*self._schema.names)
-
-    def compact(self) -> None:
-        """Store the table as a single part, after which reading it is a plain scan."""
-        parts = self._live_parts()
-        if len(parts) > 1:
-            self._write(self._combined(parts), is_whole=True)
-
-    def _is_worth_compacting(self, parts: Sequence[_Part]) -> bool:
-        if not parts or len(parts) % PARTS_PER_CHECK:
-            return False
-        base, *added = (self._folder.size_of(part.name) for part in parts)
-        return sum(added) >= base or len(parts) >= MOST_PARTS
+        return stamped if keys_are_unique else self._fold(stamped)
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
 
-    def _fold(self, stamped: DataFrame) -> DataFrame:
+    def _fold(self, stamped: DataFrame, *more: Column) -> DataFrame:
         return stamped.groupBy(*self._keys).agg(
             *(F.max_by(name, version).alias(name) for name, version in self._versions.items()),
             *(F.max(version).alias(version) for version in self._versions.values()),
             *(F.sum(name).alias(name) for name in self._totals),
+            *more,
         )

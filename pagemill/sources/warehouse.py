@@ -1,8 +1,9 @@
 """The tables that jobs write, and the folder that holds them."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.scratch import scratch_path
 from pagemill.sources.schemas import INPUTS, VACANCY
@@ -17,6 +18,20 @@ def _keyed(keys: str, schema: str, **options) -> partial:
     return partial(KeyedTable, schema=schema, keys=keys.split(", "), **options)
 
 
+def _capture_log(view: Callable[[DataFrame], DataFrame]) -> partial:
+    """All imported responses. Only the usable ones have a ``kind`` and ``day`` to be filed by."""
+    judged = "day DATE, payload_bytes BIGINT, verdict STRING, logged STRUCT<kind STRING, day DATE>"
+    return _plain(f"{INPUTS['responses']}, {judged}", partition_by=("kind", "day"), view=view)
+
+
+def _as_logged(captures: DataFrame) -> DataFrame:
+    return captures.withColumns({n: captures["logged"][n] for n in ("kind", "day")}).drop("logged")
+
+
+# Tables that are views of another one's folder.
+_FOLDERS = {"captures": "responses", "rejected_responses": "responses"}
+
+_IMAGE = "path STRING, image_url STRING, seq BIGINT, content BINARY"
 _BOOK = (
     "url STRING, title STRING, price BIGINT, img_urls ARRAY<STRING>, img_info ARRAY<STRING>, "
     "features_books MAP<STRING, STRING>"
@@ -24,7 +39,8 @@ _BOOK = (
 
 TABLES = {
     # Captures and work lists for the fetcher.
-    "responses": _plain(f"{INPUTS['responses']}, day DATE", partition_by=("kind", "day")),
+    "captures": _capture_log(_as_logged),
+    "responses": _capture_log(lambda rows: rows.where("kind IS NOT NULL").drop("logged")),
     "first_requests": _plain("target STRING, url STRING, requests BIGINT"),
     "pending_requests": _plain(
         "url STRING, forced BOOLEAN, mentions BIGINT, first_found_at TIMESTAMP"
@@ -52,14 +68,21 @@ TABLES = {
         "link_news STRING, title_news STRING, name_source STRING, date STRING, "
         "published_on DATE, site STRING",
     ),
+    "news_facts": _keyed(
+        "link_news, site",
+        "link_news STRING, site STRING, rank INT, title_news STRING, source STRUCT<name: STRING>, "
+        "dated STRUCT<date: STRING, published_on: DATE>",
+    ),
     "posts": _keyed(
         "link_to_post",
-        "link_to_post STRING, text STRING, date STRING, likes BIGINT, share BIGINT, "
+        "link_to_post STRING, seq BIGINT, text STRING, date STRING, likes BIGINT, share BIGINT, "
         "like_views BIGINT",
     ),
     "book_catalog": _keyed("url", _BOOK),
     "books": _keyed("url", f"{_BOOK}, last_item_seq BIGINT"),
-    "book_images": _keyed("path", "path STRING, image_url STRING, content BINARY"),
+    "book_images": _keyed("path", _IMAGE),
+    "item_images": _plain(_IMAGE),
+    "removed_images": _keyed("path", "path STRING, image_url STRING, size_bytes BIGINT"),
     "downloaded_images": _plain("url STRING, path STRING, content BINARY"),
     "stored_edges": _keyed(
         "user_id, subs_type, peer_id", f"{INPUTS['stored_edges']}, peer_id BIGINT"
@@ -82,7 +105,7 @@ TABLES = {
         "link STRING, card STRUCT<title: STRING, listing_seq: BIGINT>, "
         "detail STRUCT<detail_seq: BIGINT, url: STRING, price: BIGINT>",
     ),
-    "request_queue": _plain("url STRING, forced BOOLEAN"),
+    "request_queue": _plain("url STRING, forced BOOLEAN", compacts=True),
     "follower_counts": _keyed(
         "user_id, subs_type",
         "user_id STRING, subs_type STRING, peers BIGINT, pages BIGINT, last_fetched_at TIMESTAMP",
@@ -92,16 +115,19 @@ TABLES = {
         "kind, hour_start",
         "kind STRING, hour_start TIMESTAMP, attempts BIGINT, failures BIGINT, alert BOOLEAN",
     ),
-    "request_events": _plain("url STRING, at BIGINT, link_id BIGINT, tried BIGINT, good BIGINT"),
+    "request_events": _plain(
+        "url STRING, at BIGINT, link_id BIGINT, tried BIGINT, good BIGINT", compacts=True
+    ),
     "request_outcomes": _keyed(
         "link_id",
         "link_id BIGINT, url STRING, found_at TIMESTAMP, attempts BIGINT, answered BOOLEAN",
     ),
     # Quarantine.
-    "rejected_responses": _plain(f"{INPUTS['responses']}, day DATE, verdict STRING"),
+    "rejected_responses": _capture_log(lambda rows: _as_logged(rows.where("kind IS NULL"))),
     "rejected_items": _keyed("seq, pos", "seq BIGINT, pos INT, kind STRING, reason STRING"),
     "rejected_pages": _keyed("seq", "seq BIGINT, url STRING, reason STRING"),
     "rejected_files": _keyed("file_name", "file_name STRING, reason STRING"),
+    "rejected_exports": _keyed("path", "path STRING, image_url STRING, reason STRING"),
     "rejected_vacancies": _plain(INPUTS["stored_vacancies"]),
     "rejected_book_items": _keyed("item_seq", INPUTS["book_items"]),
 }
@@ -123,4 +149,4 @@ class Warehouse:
         open_table = TABLES.get(name.partition("/")[0])
         if open_table is None:
             raise KeyError(f"{name!r} is none of the tables {', '.join(sorted(TABLES))}.")
-        return open_table(self.spark, f"{self.root}/{name}")
+        return open_table(self.spark, f"{self.root}/{_FOLDERS.get(name, name)}")

@@ -6,11 +6,12 @@ from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagemill.scratch import materialize, scratch_scope
 from pagemill.sources.files import export_files
-from pagemill.sources.tables import KeyedTable, Table
+from pagemill.sources.tables import ConcurrentWriteError, KeyedTable, Table
 from tests.support.dataset import assert_rows
 
 BOOK = "url STRING, title STRING, price BIGINT, tags MAP<STRING, STRING>"
@@ -32,7 +33,6 @@ def test_appends_keep_repeats_unless_labelled_alike(spark, numbers):
     for label in (None, None, "batch.1", "batch.1"):
         numbers.append(spark.range(2), label)
     assert numbers.read().count() == 6
-    assert numbers.read(lambda label: label is None).count() == 4
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, numbers):
@@ -46,21 +46,49 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, numbers):
     assert_rows(numbers.read(), [(0,), (1,)])
 
 
-def test_files_without_the_success_marker_do_not_count(spark, numbers):
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
-        f"{numbers.path}/part=00000001-added"
-    )
+def test_files_without_a_marker_do_not_count(spark, numbers):
+    spark.range(3).write.parquet(f"{numbers.path}/part=00000001-added-0")
     numbers.append(spark.range(1))
     assert_rows(numbers.read(), [(0,)])
 
 
+@pytest.mark.parametrize("slow, quick", [("append", "compact"), ("compact", "append")])
+def test_a_write_that_another_overtakes_fails(spark, numbers, monkeypatch, slow, quick):
+    writes = {"append": lambda: numbers.append(spark.range(9, 10)), "compact": numbers.compact}
+    save = DataFrameWriter.save
+
+    def save_while_overtaken(writer, path):
+        save(writer, path)
+        monkeypatch.undo()
+        writes[quick]()
+
+    for _ in range(2):
+        numbers.append(spark.range(1))
+    monkeypatch.setattr(DataFrameWriter, "save", save_while_overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        writes[slow]()
+    writes[slow]()
+    assert_rows(numbers.read(), [(0,), (0,), (9,)])
+
+
+def test_a_log_of_many_batches_keeps_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pagemill.sources.tables.PARTS_PER_CHECK", 4)
+    monkeypatch.setattr("pagemill.sources.tables.MOST_PARTS", 4)
+    log = Table(spark, str(tmp_path), "id BIGINT", compacts=True)
+    for batch in [*range(20), 0, 19]:
+        log.append(spark.range(batch, batch + 1, 1, 1), f"batch.{batch}")
+        assert len({Path(file).parent for file in log.read().inputFiles()}) < 4
+    assert_rows(log.read(), [(batch,) for batch in range(20)])
+
+
 def test_replacing_deletes_nothing_and_leaves_readers_alone(spark, numbers):
     numbers.append(spark.range(1))
     earlier = numbers.read()
     numbers.replace(spark.range(5, 6))
     assert_rows(earlier, [(0,)])
     assert_rows(numbers.read(), [(5,)])
-    assert numbers.obsolete_folders() == [f"{numbers.path}/part=00000001-added"]
+    (obsolete,) = numbers.obsolete_folders()
+    assert obsolete.startswith(f"{numbers.path}/part=00000001-added")
 
 
 def test_a_label_cannot_leave_the_folder(spark, numbers):
