@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagemill.functions.dates import microseconds, period_number, utc_day
@@ -14,6 +14,7 @@ from pagemill.operators.captures import address, has_good_status, is_good, paylo
 from pagemill.operators.running import with_running
 from pagemill.operators.skew import skew_join
 from pagemill.scratch import materialize
+from pagemill.session import shuffle_partitions
 from pagemill.sources.capture_files import read_capture_files
 from pagemill.sources.inputs import read_input
 from pagemill.sources.schemas import HTML_KINDS, IMAGE_KIND, JSON_KINDS
@@ -44,21 +45,41 @@ def capture_import(
 ) -> DataFrame:
     """Validate every response, store the usable ones by kind and day, and quarantine the rest.
 
-    Reads the given Parquet or JSON Lines files, else the data folder's response log. Responses
-    that are already stored are skipped, so an import can be repeated or resumed. Returns the
+    Reads the given Parquet or JSON Lines files, else the data folder's response log. Each ``seq``
+    is stored once, however often it is given, so an import can be repeated or resumed. Returns the
     verdict on each response.
     """
-    responses = read_capture_files(spark, files or [f"{data_dir}/responses.parquet"]).withColumns(
-        {"day": utc_day(F.col("fetched_at")), "verdict": verdict()}
-    )
-    store = Warehouse(spark, warehouse)
-    accepted, quarantine = store["responses"], store["rejected_responses"]
-    usable = responses.where("verdict = 'ok'").join(accepted.read(), "seq", "anti")
-    # Rebalancing gives each kind and day few files, and splits the large ones.
-    accepted.append(usable.hint("rebalance", "kind", "day"))
-    quarantine.append(responses.where("verdict != 'ok'").join(quarantine.read(), "seq", "anti"))
-    size = F.octet_length(payload()).cast("bigint").alias("payload_bytes")
-    return responses.select("seq", "kind", "day", size, "verdict")
+    responses = read_capture_files(spark, files or [f"{data_dir}/responses.parquet"])
+    log = Warehouse(spark, warehouse)["captures"]
+    tasks = shuffle_partitions(spark)
+    quantiles = F.percentile_approx("seq", [n / tasks for n in range(1, tasks + 1)])
+    first, last, bounds = responses.agg(F.min("seq"), F.max("seq"), quantiles).first()
+    overlaps = F.col("seq").between(first, last)
+    log.extend(lambda stored: _judged(_unseen(responses, stored.where(overlaps), bounds or [0])))
+    imported = log.read().where(overlaps).join(responses, "seq", "semi")
+    return imported.select("seq", "kind", "day", "payload_bytes", "verdict")
+
+
+def _unseen(responses: DataFrame, stored: DataFrame, bounds: list[int]) -> DataFrame:
+    """One response for each ``seq`` that is not stored yet, in ranges that end at ``bounds``.
+
+    A single shuffle removes the repeats and lays the rows out: a range of ``seq`` spans few days,
+    so each task writes few files.
+    """
+    both = responses.unionByName(stored.select("seq"), allowMissingColumns=True)
+    number = F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col("seq")))
+    in_ranges = both.withColumn("range", number).repartitionById(len(bounds), "range")
+    # A stored response has no URL here, so it sorts first and displaces its copies.
+    place = F.row_number().over(Window.partitionBy("range", "seq").orderBy("url", "fetched_at"))
+    return in_ranges.withColumn("is_new", (place == 1) & F.isnotnull("url")).where("is_new")
+
+
+def _judged(responses: DataFrame) -> DataFrame:
+    logged = F.struct("kind", utc_day(F.col("fetched_at")).alias("day"))
+    facts = {"verdict": verdict(), "payload_bytes": F.octet_length(payload()), "logged": logged}
+    is_ok = F.col("verdict") == "ok"
+    filed_by = {name: F.when(is_ok, F.col("logged")[name]) for name in ("kind", "day")}
+    return responses.withColumns(facts).withColumns(filed_by)
 
 
 def first_success(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagemill.scratch import materialize_and_measure
 from pagemill.sources.schemas import INPUTS
 
 _REQUIRED = ("seq", "url", "kind", "fetched_at")
-_JSON_SUFFIXES = (".json", ".jsonl", ".json.gz", ".jsonl.gz")
+_JSON_FILES = "*.{json,jsonl,json.gz,jsonl.gz}"
 
 
 class CaptureSchemaError(ValueError):
@@ -20,25 +21,32 @@ class CaptureSchemaError(ValueError):
 def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The responses in these files, folders or globs, with the declared schema.
 
-    A path that ends in ``.json`` or ``.jsonl``, also gzipped, is JSON Lines with ``content`` in
-    Base64; any other is Parquet. Spark would read a missing or misspelt column as nulls, so the
-    files are checked first.
+    A file that ends in ``.json`` or ``.jsonl``, also gzipped, is JSON Lines with ``content`` in
+    Base64. Beside such files, those that end in ``.parquet`` are read; elsewhere all are Parquet.
+    Spark would read a missing or misspelt column as nulls, so the files are checked first. JSON is
+    parsed once, into a scratch table, so that the result can be read column by column.
     """
-    logs = [
-        _read_json_lines(spark, path)
-        if path.rstrip("/").endswith(_JSON_SUFFIXES)
-        else _read_parquet(spark, path)
-        for path in paths
-    ]
+    logs = []
+    for path in dict.fromkeys(paths):
+        has_json = _has_files(spark, path, _JSON_FILES)
+        if has_json:
+            logs.append(_read_json_lines(spark, path))
+        if not has_json or _has_files(spark, path, "*.parquet"):
+            logs.append(_read_parquet(spark, path, "*.parquet" if has_json else "*"))
     responses = reduce(DataFrame.unionByName, logs)
     if not responses.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)).isEmpty():
         raise CaptureSchemaError(f"Every response needs {', '.join(_REQUIRED)}.")
     return responses
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    declared = spark.read.schema(INPUTS["responses"]).parquet(path)
-    found = spark.read.option("mergeSchema", True).parquet(path)
+def _has_files(spark: SparkSession, path: str, pattern: str) -> bool:
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
+    return len(files._jdf.inputFiles()) > 0
+
+
+def _read_parquet(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    declared = spark.read.schema(INPUTS["responses"]).parquet(path, pathGlobFilter=pattern)
+    found = spark.read.parquet(path, pathGlobFilter=pattern, mergeSchema=True)
     expected = set(declared.dtypes)
     # Times that were written without a zone are UTC and read as such.
     actual = {(name, dtype.removesuffix("_ntz")) for name, dtype in found.dtypes}
@@ -56,7 +64,12 @@ def _read_json_lines(spark: SparkSession, path: str) -> DataFrame:
         line, f"{INPUTS['responses']}, misfit STRING", {"columnNameOfCorruptRecord": "misfit"}
     )
     unknown_keys = F.array_except(F.json_object_keys(line), F.lit(schema.names))
-    misfits = spark.read.text(path).where(parsed["misfit"].isNotNull() | (F.size(unknown_keys) > 0))
-    if example := misfits.select(F.input_file_name()).first():
-        raise CaptureSchemaError(f"{example[0]} has a line with other columns or types.")
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    lines = spark.read.text(path, pathGlobFilter=_JSON_FILES).where(F.trim(line) != "")
+    rows = lines.select("_metadata.file_path", line, F.inline(F.array(parsed)))
+    misfit = F.when(F.isnotnull("misfit") | (F.size(unknown_keys) > 0), F.col("file_path"))
+    responses, example = materialize_and_measure(
+        rows.select(*schema.names, misfit.alias("misfit")), F.min("misfit")
+    )
+    if example:
+        raise CaptureSchemaError(f"{example} has a line with other columns or types.")
+    return responses.drop("misfit")
