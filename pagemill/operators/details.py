@@ -8,10 +8,10 @@ from pagemill.operators.latest import latest
 def open_details(items: DataFrame, details: DataFrame) -> DataFrame:
     """One row per ``address`` of a detail page that an item links to.
 
-    ``items`` has ``link``, ``seq`` and ``pos``; ``details`` has one row per ``url``. Links that
-    were redirected to one address merge, and the latest item leading there wins. An item whose
-    page never loaded gives no row. Items are reduced per link first, so the join is one to one
-    even for a promoted link that stands on every page.
+    ``items`` has ``link``, ``seq`` and ``pos``, which stay; ``details`` has one row per ``url``.
+    Links that were redirected to one address merge, and the latest item leading there wins. An
+    item whose page never loaded gives no row. Items are reduced per link first, so the join is one
+    to one even for a promoted link that stands on every page.
     """
     newest = latest(items, ["link"], ["seq", "pos"])
     opened = newest.join(details.withColumnRenamed("url", "link"), "link")

@@ -13,7 +13,13 @@ from pagemill.operators.chains import reached_pages
 from pagemill.operators.details import open_details
 from pagemill.operators.extract import unnest
 from pagemill.operators.required import rejected, usable
-from pagemill.plans.books.images import attach_images, content_summary, image_files, loaded_images
+from pagemill.plans.books.images import (
+    attach_images,
+    content_summary,
+    image_files,
+    loaded_images,
+    with_contents,
+)
 from pagemill.plans.crawling.paging import current_pages, open_crawl
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
@@ -26,6 +32,8 @@ _SPECS = {
     "book_list": {"cards": layouts.BOOK_CARDS, "next_url": layouts.NEXT_LINKS["book_list"]},
     "book_detail": layouts.BOOK_DETAIL,
 }
+# The later capture of a book wins, whichever crawl is written first.
+_VERSION = ("seq", "pos", "detail_seq")
 
 
 class Crawl(NamedTuple):
@@ -64,6 +72,7 @@ def crawl_books(searches: DataFrame, responses: DataFrame, warehouse: Warehouse)
     products = pages.where("kind = 'book_detail'").select(
         "url",
         "address",
+        F.col("seq").alias("detail_seq"),
         "price",
         first_non_empty_list(F.col("gallery"), F.col("cover")).alias("img_urls"),
         feature_map(F.col("properties")).alias("features_books"),
@@ -71,12 +80,22 @@ def crawl_books(searches: DataFrame, responses: DataFrame, warehouse: Warehouse)
     in_shop = usable(cards).where(is_hosted_under(F.col("link"), BOOKS_DOMAIN))
     books = materialize(
         open_details(in_shop, products).selectExpr(
-            "address AS url", "title", "price", "img_urls", "features_books"
+            "address AS url", "title", "price", "img_urls", "features_books", *_VERSION
         )
     )
     loaded = loaded_images(books, "url", responses)
-    stored = warehouse["book_images"].upsert(image_files(loaded, responses), keys_are_unique=True)
-    return Crawl(books, loaded, stored)
+    return Crawl(books, loaded, _store_images(image_files(loaded), responses, warehouse))
+
+
+def _store_images(files: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the files whose capture is newer than the stored one, and return all with bytes."""
+    table = warehouse["book_images"]
+    if not table.exists():
+        return table.upsert(with_contents(files, responses), order=["seq"], keys_are_unique=True)
+    stored = table.read().selectExpr("path", "seq AS stored_seq")
+    newer = files.join(stored, "path", "left").where("stored_seq IS NULL OR seq > stored_seq")
+    table.upsert(with_contents(materialize(newer), responses), order=["seq"], keys_are_unique=True)
+    return with_contents(files, responses)
 
 
 def book_catalog_crawl(
@@ -92,7 +111,7 @@ def book_catalog_crawl(
     books = attach_images(crawl.books, "url", crawl.loaded)
     return (
         store["book_catalog"]
-        .upsert(books, keys_are_unique=True)
+        .upsert(books, order=_VERSION, keys_are_unique=True)
         .select(
             "url",
             "title",
@@ -118,9 +137,8 @@ def book_image_store(
     """
     store = Warehouse(spark, warehouse)
     images = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store).stored_images
-    store["rejected_files/images"].upsert(
-        export_files(images, image_root or f"{store.root}/images")
-    )
+    refused = export_files(images, image_root or f"{store.root}/images")
+    store["rejected_exports"].upsert(refused, keys_are_unique=True)
     return images.select("path", "image_url", *content_summary())
 
 

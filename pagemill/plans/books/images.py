@@ -55,14 +55,15 @@ def attach_images(books: DataFrame, key: str, loaded: DataFrame) -> DataFrame:
     )
 
 
-def image_files(loaded: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per ``path``, with its bytes; of several URLs with one path the smallest wins.
+def image_files(loaded: DataFrame) -> DataFrame:
+    """One row per ``path`` with its capture's ``seq``; of several URLs the smallest wins."""
+    return earliest(loaded.select("path", "image_url", "seq"), ["path"], ["image_url"])
 
-    Clashes are settled before the bytes are attached, so pictures are shuffled at most once.
-    """
-    winners = earliest(loaded.select("path", "image_url", "seq"), ["path"], ["image_url"])
+
+def with_contents(files: DataFrame, responses: DataFrame) -> DataFrame:
+    """Attach each file's bytes. Do it last, so that pictures are shuffled at most once."""
     contents = good_images(responses).select("seq", "content")
-    return skew_join(winners, contents, ["seq"], spread_by="path").drop("seq")
+    return skew_join(files, contents, ["seq"], spread_by="path")
 
 
 def image_paths(spark: SparkSession, data_dir: str) -> DataFrame:

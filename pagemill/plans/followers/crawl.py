@@ -24,6 +24,8 @@ PEER_SCHEMA = "id BIGINT, label STRING, url STRING, image STRING"
 
 _KIND = "followers"
 _EDGE_KEY = ["user_id", "subs_type", "peer_id"]
+# An edge's record_id is its page's seq followed by its place there: the order of capture.
+_POSITION_BITS = 20
 
 
 def follower_pages(responses: DataFrame) -> DataFrame:
@@ -84,17 +86,21 @@ def follower_crawl(
     owner, type and peer, so two owners with the same peer give two edges.
     """
     store = Warehouse(spark, warehouse)
-    walked = walk_lists(*_lists_and_pages(spark, data_dir, users))
+    walked = materialize(walk_lists(*_lists_and_pages(spark, data_dir, users)))
     refused = walked.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
     store["rejected_pages/followers"].upsert(refused)
     edges = latest(_listed_peers(walked), _EDGE_KEY, ["seq", "pos"]).select(
         *_EDGE_KEY,
         "user_name",
         F.expr("struct(peer_id AS id, peer_name AS name, peer_url AS url, image_url) AS peer"),
-        F.xxhash64(*_EDGE_KEY).alias("record_id"),
+        (F.shiftleft("seq", _POSITION_BITS) + F.col("pos")).alias("record_id"),
         F.col("fetched_at").alias("stored_at"),
+        "seq",
+        "pos",
+    )
+    stored = store["stored_edges"].upsert(
+        edges, order=["seq", "pos"], nulls_overwrite=True, keys_are_unique=True
     )
-    stored = store["stored_edges"].upsert(edges, nulls_overwrite=True, keys_are_unique=True)
     return stored.selectExpr(
         *_EDGE_KEY, "user_name", "peer.name AS peer_name", "peer.url AS peer_url", "peer.image_url"
     )

@@ -22,8 +22,8 @@ _FIELDS = tuple(name for name in VACANCY_COLUMNS if name != "vacancy_link")
 def standing(collection: DataFrame, fields: Sequence[str] = _FIELDS) -> DataFrame:
     """The vacancies as they stand: each link with ``fields`` from its last inserted row."""
     linked = collection.where("vacancy_link IS NOT NULL")
-    rows = linked.select("vacancy_link", "record_id", *fields)
-    return latest(rows, ["vacancy_link"], ["record_id"]).drop("record_id")
+    rows = linked.select("vacancy_link", F.col("record_id").alias("_order"), *fields)
+    return latest(rows, ["vacancy_link"], ["_order"]).drop("_order")
 
 
 def rouble_offer() -> Column:

@@ -18,6 +18,7 @@ from pagemill.operators.unions import union_all
 from pagemill.plans.crawling.paging import current_pages, open_crawl
 from pagemill.plans.vacancies.cards import latest_sightings
 from pagemill.plans.vacancies.collection import standing
+from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOARD_A_DOMAIN, BOARD_B_DOMAIN
 from pagemill.sources.inputs import read_input
@@ -26,8 +27,9 @@ from pagemill.sources.warehouse import Warehouse
 
 _CRAWLED_COLUMNS = ("vacancy_link", "vacancy_name", *PAY_COLUMNS, "site")
 
-# A crawled value beats one taken over from the collection, whichever was written first.
-_FROM_COLLECTION, _FROM_CRAWL = 0, 1
+# Whichever is written first, a higher rank wins, and then a later capture.
+_VERSION = ("rank", "seq", "pos", "pay_seq")
+_COLLECTION_RANK = 0
 
 
 @dataclass(frozen=True)
@@ -35,10 +37,12 @@ class Board:
     """What to read on a board's pages, and how its listed items become vacancies.
 
     ``vacancies`` gets the rows of the list named ``items`` and all current pages. It returns
-    ``link``, ``title`` and ``pay``, one row per link.
+    ``link``, ``title`` and ``pay``, one row per link, with the item's ``seq`` and ``pos`` and the
+    ``pay_seq`` of the page that states the pay. Of boards with one link, the higher ``rank`` wins.
     """
 
     site: str
+    rank: int
     domain: str
     specs: Mapping[str, Spec]
     items: str
@@ -47,16 +51,21 @@ class Board:
 
 def _from_detail_pages(anchors: DataFrame, pages: DataFrame) -> DataFrame:
     onsite = usable(anchors).where(is_hosted_under(F.col("link"), BOARD_A_DOMAIN))
-    details = pages.where("kind = 'jobs_a_detail'").select("url", "address", "detail_pay")
-    return open_details(onsite, details).selectExpr("address AS link", "title", "detail_pay AS pay")
+    details = pages.where("kind = 'jobs_a_detail'").selectExpr(
+        "url", "address", "detail_pay AS pay", "seq AS pay_seq"
+    )
+    opened = open_details(onsite, details)
+    return opened.selectExpr("address AS link", "title", "pay", "seq", "pos", "pay_seq")
 
 
 def _from_cards(cards: DataFrame, _pages: DataFrame) -> DataFrame:
-    return latest_sightings(cards).select("link", "title", "pay")
+    newest = latest_sightings(cards)
+    return newest.selectExpr("link", "title", "pay", "seq", "pos", "seq AS pay_seq")
 
 
 BOARD_A = Board(
     site="jobs_a",
+    rank=1,
     domain=BOARD_A_DOMAIN,
     specs={
         "jobs_a_list": {
@@ -70,6 +79,7 @@ BOARD_A = Board(
 )
 BOARD_B = Board(
     site="jobs_b",
+    rank=2,
     domain=BOARD_B_DOMAIN,
     specs={
         "jobs_b_list": {
@@ -85,30 +95,25 @@ BOARD_B = Board(
 def crawl_boards(
     searches: DataFrame, responses: DataFrame, boards: Sequence[Board], warehouse: Warehouse
 ) -> DataFrame:
-    """Upsert the boards' vacancies in a single write, and return them.
+    """The boards' vacancies with their versions, one per link. Unusable items are quarantined.
 
-    All boards share one scan of the responses and one walk along the next-page links. Of boards
-    that show the same link, the later one wins.
+    All boards share one scan of the responses and one walk along the next-page links.
     """
     pages = current_pages(responses, {k: spec for b in boards for k, spec in b.specs.items()})
-    listings = reached_pages(searches, pages)
+    listings = materialize(reached_pages(searches, pages))
     rejects, found = [], []
-    for rank, board in enumerate(boards):
+    for board in boards:
         items = unnest(listings, board.items, ["seq", "kind"])
         rejects.append(rejected(items))
-        origin = {"site": F.lit(board.domain), "rank": F.lit(rank)}
+        origin = {"site": F.lit(board.domain), "rank": F.lit(board.rank)}
         found.append(board.vacancies(items, pages).withColumns(origin))
     warehouse["rejected_items/vacancy_crawls"].upsert(union_all(rejects), keys_are_unique=True)
-    vacancies = latest(union_all(found), ["link"], ["rank"]).select(
+    return latest(union_all(found), ["link"], ["rank"]).select(
         F.col("link").alias("vacancy_link"),
         F.col("title").alias("vacancy_name"),
         *pay_columns(F.col("pay")),
         "site",
-    )
-    return (
-        warehouse["vacancies"]
-        .upsert(vacancies, order=[F.lit(_FROM_CRAWL)], keys_are_unique=True)
-        .select(*_CRAWLED_COLUMNS)
+        *_VERSION,
     )
 
 
@@ -120,7 +125,7 @@ def board_a_detail_crawl(
     Runs one search if given a keyword, else all saved searches. A vacancy whose page never
     loaded gives no row.
     """
-    return _crawl(spark, data_dir, [BOARD_A], keyword, Warehouse(spark, warehouse))
+    return _crawl(spark, data_dir, BOARD_A, keyword, Warehouse(spark, warehouse))
 
 
 def board_b_card_crawl(
@@ -130,7 +135,7 @@ def board_b_card_crawl(
 
     Runs one search if given a keyword, else all saved searches.
     """
-    return _crawl(spark, data_dir, [BOARD_B], keyword, Warehouse(spark, warehouse))
+    return _crawl(spark, data_dir, BOARD_B, keyword, Warehouse(spark, warehouse))
 
 
 def vacancy_crawl_both_boards(
@@ -138,34 +143,27 @@ def vacancy_crawl_both_boards(
 ) -> DataFrame:
     """Crawl both boards in one run and merge the results into the vacancy table.
 
-    The first run starts the table from the collection's standing vacancies. Crawls do not supply
-    the company, so it keeps its stored value. Returns the whole table, with what this run did to
-    each row: kept, inserted or updated.
+    Every run first takes in the collection's standing vacancies, which crawled values outrank.
+    Crawls do not supply the company, so it keeps its stored value. Returns the whole table, with
+    what this run's crawl did to each row: kept, inserted or updated.
     """
-    store = Warehouse(spark, warehouse)
-    table = store["vacancies"]
-    table.upsert(
-        standing(read_input(spark, data_dir, "stored_vacancies")),
-        order=[F.lit(_FROM_COLLECTION)],
+    store, boards = Warehouse(spark, warehouse), [BOARD_A, BOARD_B]
+    fields = [name for name in (*VACANCY_COLUMNS, "record_id") if name != "vacancy_link"]
+    store["vacancies"].upsert(
+        standing(read_input(spark, data_dir, "stored_vacancies"), fields),
+        order=[F.lit(_COLLECTION_RANK), "record_id"],
+        nulls_overwrite=True,
         keys_are_unique=True,
-        label="collection",
-    )
-    before = table.read().select("vacancy_link", F.lit("updated").alias("outcome"))
-    crawled = _crawl(spark, data_dir, [BOARD_A, BOARD_B], keyword, store)
-    touched = crawled.select("vacancy_link").distinct().join(before, "vacancy_link", "left")
-    return (
-        table.read()
-        .join(touched.fillna({"outcome": "inserted"}), "vacancy_link", "left")
-        .select(*VACANCY_COLUMNS, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
     )
+    searches, responses = open_crawl(spark, data_dir, [board.site for board in boards], keyword)
+    crawled = crawl_boards(searches, responses, boards, store)
+    merged = store["vacancies"].merge(crawled, order=_VERSION, keys_are_unique=True)
+    return merged.select(*VACANCY_COLUMNS, "outcome")
 
 
 def _crawl(
-    spark: SparkSession,
-    data_dir: str,
-    boards: Sequence[Board],
-    keyword: str | None,
-    warehouse: Warehouse,
+    spark: SparkSession, data_dir: str, board: Board, keyword: str | None, warehouse: Warehouse
 ) -> DataFrame:
-    searches, responses = open_crawl(spark, data_dir, [board.site for board in boards], keyword)
-    return crawl_boards(searches, responses, boards, warehouse)
+    crawled = crawl_boards(*open_crawl(spark, data_dir, [board.site], keyword), [board], warehouse)
+    stored = warehouse["vacancies"].upsert(crawled, order=_VERSION, keys_are_unique=True)
+    return stored.select(*_CRAWLED_COLUMNS)

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.operators import running
 from pagemill.operators.chains import follow_chains
 from pagemill.operators.extract import unnest
 from pagemill.operators.required import rejected, usable
+from pagemill.operators.running import with_running
 from pagemill.plans.crawling.paging import current_pages, for_each_search, open_crawl
 from pagemill.plans.vacancies.cards import vacancy_columns
+from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOARD_A_SITE, BOARD_B_SITE
 from pagemill.sources.schemas import VACANCY_COLUMNS
@@ -85,18 +88,26 @@ def by_page_number(searches: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _append_cards(pages: DataFrame, site: str, warehouse: Warehouse) -> DataFrame:
-    # The append comes last: a load that stops earlier can simply be run again.
-    cards = unnest(pages, "cards", ["search_id", "page", "seq", "kind"])
+    """Append the cards, numbered in order of capture, so a link's latest card is its standing one.
+
+    The append comes last: a load that stops earlier can simply be run again.
+    """
+    cards = materialize(unnest(pages, "cards", ["search_id", "page", "seq", "kind"]))
     warehouse["rejected_items/listing_loads"].upsert(rejected(cards))
-    collection = warehouse["stored_vacancies"]
-    last_id = collection.read().agg(F.max("record_id")).first()[0] if collection.exists() else 0
-    rows = usable(cards).select(
-        "search_id",
-        "page",
-        "pos",
-        *vacancy_columns(),
-        F.lit(site).alias("site"),
-        (F.monotonically_increasing_id() + (last_id or 0) + 1).alias("record_id"),
-        F.current_timestamp().alias("stored_at"),
-    )
-    return collection.append(rows).select("search_id", "page", "pos", *VACANCY_COLUMNS)
+    order = ["seq", "pos", "search_id"]
+    numbered = with_running(usable(cards), ["kind"], order, number=running.rows_before())
+
+    def after(stored: DataFrame) -> DataFrame:
+        last_id = stored.agg(F.max("record_id")).first()[0] or 0
+        return numbered.select(
+            "search_id",
+            "page",
+            "pos",
+            *vacancy_columns(),
+            F.lit(site).alias("site"),
+            (F.col("number") + last_id + 1).alias("record_id"),
+            F.current_timestamp().alias("stored_at"),
+        )
+
+    appended = warehouse["stored_vacancies"].extend(after)
+    return appended.select("search_id", "page", "pos", *VACANCY_COLUMNS)
