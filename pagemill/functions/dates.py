@@ -1,6 +1,6 @@
 """Calendar days from date texts, and UTC periods that ignore the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,11 @@ def stated_day(text: Column) -> Column:
     return let(without_iso_time(text), read)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same instant in UTC. A time without a zone is taken to be UTC already."""
+    return moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(UTC)
+
+
 def microseconds(period: timedelta) -> int:
     """The length of ``period`` in the unit of ``unix_micros``."""
     return period // timedelta(microseconds=1)

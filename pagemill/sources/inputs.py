@@ -1,12 +1,15 @@
 """Opening the input tables of a data folder."""
 
 from collections.abc import Iterable
+from datetime import datetime
+from operator import ge, le, lt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagemill.functions.dates import in_utc
 from pagemill.sources.folders import Folder
 from pagemill.sources.schemas import INPUTS
 from pagemill.sources.warehouse import TABLES, Warehouse
@@ -18,10 +21,30 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A warehouse can serve as the data folder too, so that reports see what the import and the
     crawls have stored.
     """
+    return _open(spark, data_dir, name).select(*StructType.fromDDL(INPUTS[name]).names)
+
+
+def read_period(
+    spark: SparkSession, data_dir: str, since: datetime | None, until: datetime | None = None
+) -> DataFrame:
+    """The responses fetched from ``since`` and before ``until``; times without a zone are UTC.
+
+    The bounds reach the scan. In a warehouse, the folders of other days are not opened at all.
+    """
+    rows = _open(spark, data_dir, "responses")
+    for bound, by_time, by_day in ((since, ge, ge), (until, lt, le)):
+        if bound:
+            moment = in_utc(bound)
+            rows = rows.where(by_time(rows["fetched_at"], moment))
+            if "day" in rows.columns:
+                rows = rows.where(by_day(rows["day"], moment.date()))
+    return rows.select(*StructType.fromDDL(INPUTS["responses"]).names)
+
+
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     folder = Folder(spark, data_dir)
     if name in TABLES and not folder.has(f"{name}.parquet") and folder.has(name):
-        columns = StructType.fromDDL(INPUTS[name]).names
-        return Warehouse(spark, data_dir)[name].read().select(*columns)
+        return Warehouse(spark, data_dir)[name].read()
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
