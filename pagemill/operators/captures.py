@@ -5,9 +5,12 @@ URL is its good response with the highest ``seq``. A page's *address* is where i
 after redirects.
 """
 
+from collections import Counter
 from collections.abc import Mapping
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,10 +77,20 @@ def _newest_in_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def last_snapshots(pages: DataFrame, limit: int) -> DataFrame:
-    """Per URL, the last of its first ``limit`` captures.
+    """Per URL, the last of its first ``limit`` captures. Leave the bodies out first."""
+    return latest(top_rows(pages, ["url"], ["seq"], limit).drop("place"), ["url"], ["seq"])
 
-    Each scroll snapshot repeats the ones before it, so choosing before parsing saves most of the
-    work. The choice is made on ``seq`` alone and joined back on that unique column.
-    """
-    first_few = top_rows(pages.select("url", "seq"), ["url"], ["seq"], limit)
-    return pages.join(first_few.groupBy("url").agg(F.max("seq").alias("seq")), "seq", "semi")
+
+def read_last_snapshots(pages: DataFrame, specs: Mapping[str, Spec], limit: int) -> DataFrame:
+    """The extracted fields of the :func:`last_snapshots` among good pages."""
+    return last_snapshots(extract_by_kind(pages, specs, partial(_first_in_batch, limit)), limit)
+
+
+def _first_in_batch(limit: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Without the captures that come after ``limit`` others of their URL in this batch alone."""
+    urls, seen, kept = batch["url"].to_pylist(), Counter(), []
+    for row in pc.sort_indices(batch["seq"]).to_pylist():
+        seen[urls[row]] += 1
+        if seen[urls[row]] <= limit:
+            kept.append(row)
+    return batch.take(pa.array(kept, pa.int32()))

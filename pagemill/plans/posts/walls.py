@@ -1,18 +1,19 @@
 """Extracting, searching and ranking the posts in a browser's scroll snapshots."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import contains_keyword
-from pagemill.operators.captures import good_pages, last_snapshots
-from pagemill.operators.extract import extract_items
+from pagemill.operators.captures import good_pages, last_snapshots, read_last_snapshots
+from pagemill.operators.extract import unnest
 from pagemill.operators.latest import latest, top_rows
 from pagemill.operators.required import rejected, usable
 from pagemill.scratch import materialize
 from pagemill.sites.layouts import WALL_POSTS
-from pagemill.sources.inputs import read_input
+from pagemill.sources.inputs import read_input, read_period
 from pagemill.sources.warehouse import Warehouse
 
 MAX_SCROLLS = 5
@@ -20,9 +21,9 @@ MAX_SCROLLS = 5
 
 def snapshot_posts(responses: DataFrame, *fields: str, scrolls: int = MAX_SCROLLS) -> DataFrame:
     """The ``link`` and ``fields`` of every post in each wall's final snapshot."""
-    snapshots = last_snapshots(good_pages(responses, "wall"), scrolls)
-    pages = snapshots.select("seq", "kind", "address", "body")
-    return extract_items(pages, WALL_POSTS.only("link", *fields)).drop("address")
+    spec = {"posts": WALL_POSTS.only("link", *fields)}
+    snapshots = read_last_snapshots(good_pages(responses, "wall"), {"wall": spec}, scrolls)
+    return unnest(snapshots, "posts", ["seq", "kind"])
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
@@ -31,27 +32,89 @@ def latest_posts(posts: DataFrame) -> DataFrame:
     return newest.withColumn("link_to_post", F.concat("link", F.lit("/")))
 
 
-def wall_posts_ingest(
-    spark: SparkSession, data_dir: str, *, scrolls: int = MAX_SCROLLS, warehouse: str | None = None
+def ingest_posts(
+    responses: DataFrame, warehouse: Warehouse, scrolls: int, keyword: str = ""
 ) -> DataFrame:
-    """Extract the posts and counters of each wall's final scroll snapshot, and upsert by link."""
-    responses, store = read_input(spark, data_dir, "responses"), Warehouse(spark, warehouse)
+    """Upsert the posts that contain ``keyword``, and return them with their snapshot's ``seq``.
+
+    A post keeps the values of its latest capture, in whatever order runs come.
+    """
     posts = materialize(snapshot_posts(responses, *WALL_POSTS.fields, scrolls=scrolls))
-    store["rejected_items/posts"].upsert(rejected(posts, needs_title=False), keys_are_unique=True)
-    return store["posts"].upsert(latest_posts(posts), nulls_overwrite=True, keys_are_unique=True)
+    linkless = rejected(posts, needs_title=False)
+    warehouse["rejected_items/posts"].upsert(linkless, keys_are_unique=True)
+    wanted = latest_posts(posts).where(contains_keyword(F.col("text"), F.lit(keyword)))
+    return warehouse["posts"].upsert(
+        wanted, order=["seq", "pos"], nulls_overwrite=True, keys_are_unique=True
+    )
+
+
+def wall_posts_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wall_url: str | None = None,
+    since: datetime | None = None,
+    scrolls: int = MAX_SCROLLS,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Extract the posts and counters of each wall's final scroll snapshot, and upsert by link.
+
+    Reads all walls and all captures, unless given one wall or an earliest fetch time.
+    """
+    responses = _of_wall(read_period(spark, data_dir, since), wall_url)
+    return ingest_posts(responses, Warehouse(spark, warehouse), scrolls).drop("seq")
+
+
+def chosen_wall_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wall_url: str | None = None,
+    keyword: str = "",
+    since: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Collect one wall's posts, from its search result pages too, and leave other posts alone.
+
+    Without a ``wall_url``, takes the wall with the most good captures, the smallest on ties.
+    """
+    responses = read_period(spark, data_dir, since)
+    if wall_url is None:
+        captures = good_pages(responses, "wall").groupBy(_wall().alias("wall")).count()
+        busiest = captures.orderBy(F.desc("count"), "wall").first()
+        wall_url = busiest.wall if busiest else ""
+    store = Warehouse(spark, warehouse)
+    posts = ingest_posts(_of_wall(responses, wall_url), store, MAX_SCROLLS, keyword)
+    return posts.select("link_to_post", F.lit(wall_url).alias("wall_url"), *posts.columns[1:])
+
+
+def _wall() -> Column:
+    return F.substring_index("url", "?", 1)
+
+
+def _of_wall(responses: DataFrame, wall_url: str | None) -> DataFrame:
+    if wall_url is None:
+        return responses
+    # The prefix test is implied, but it is the one that reaches the scan.
+    return responses.where(F.col("url").startswith(wall_url) & (_wall() == wall_url))
 
 
 def last_snapshot(spark: SparkSession, data_dir: str, *, scrolls: int = MAX_SCROLLS) -> DataFrame:
     """Show which scroll snapshot of each wall the post jobs read."""
     walls = good_pages(read_input(spark, data_dir, "responses"), "wall")
-    return last_snapshots(walls, scrolls).select("url", "seq", "fetched_at")
+    return last_snapshots(walls.select("url", "seq", "fetched_at"), scrolls)
 
 
 def post_keyword_search(
-    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = ("Скидка", "10%", "")
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keywords: Sequence[str] = ("Скидка", "10%", ""),
+    wall_url: str | None = None,
 ) -> DataFrame:
     """Find the wall posts whose text contains a keyword, ignoring case; an empty one keeps all."""
-    posts = latest_posts(snapshot_posts(read_input(spark, data_dir, "responses"), "text", "likes"))
+    responses = _of_wall(read_input(spark, data_dir, "responses"), wall_url)
+    posts = latest_posts(snapshot_posts(responses, "text", "likes"))
     distinct = sorted({keywords} if isinstance(keywords, str) else set(keywords))
     return (
         posts.withColumn("keyword", F.explode(F.lit(distinct)))
@@ -60,9 +123,11 @@ def post_keyword_search(
     )
 
 
-def wall_top_posts(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
+def wall_top_posts(
+    spark: SparkSession, data_dir: str, *, top: int = 3, wall_url: str | None = None
+) -> DataFrame:
     """Rank each wall's posts by likes plus shares, and compare the best with the wall's total."""
-    responses = read_input(spark, data_dir, "responses")
+    responses = _of_wall(read_input(spark, data_dir, "responses"), wall_url)
     posts = latest_posts(snapshot_posts(responses, "likes", "share", "like_views"))
     after_marker = F.substring_index("link_to_post", "/wall-", -1)
     posts = materialize(

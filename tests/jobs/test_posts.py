@@ -3,7 +3,8 @@
 from pagemill.plans.posts import walls
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
-from tests.support.dataset import assert_matches_sql, assert_rows, grouped
+from tests.support.awkward import Log
+from tests.support.dataset import assert_matches_sql, assert_rows, grouped, only, write_tables
 from tests.support.dom import having, tag
 from tests.support.values import counter
 
@@ -37,11 +38,36 @@ def test_posts_of_the_final_snapshots(spark, data):
     assert_rows(walls.wall_posts_ingest(spark, data.path), wall_posts(data))
 
 
-def test_a_later_ingest_replaces_all_values(spark, awkward, tmp_path):
-    for scrolls in (3, 5):
+def test_the_busiest_wall_is_read_by_itself(spark, data, tmp_path):
+    by_wall = grouped(data.good("wall"), lambda response: response.url.partition("?")[0])
+    wall = min(by_wall, key=lambda url: (-len(by_wall[url]), url), default=None)
+    expected = [(link, wall, *rest) for link, *rest in wall_posts(only(by_wall[wall], tmp_path))]
+    assert_rows(walls.chosen_wall_ingest(spark, data.path).drop("seq"), expected)
+
+
+def test_a_wall_is_chosen_exactly_and_other_posts_stay(spark, tmp_path):
+    log, root = Log(), str(tmp_path / "warehouse")
+    for n, url in enumerate(f"https://s.example/{wall}" for wall in ("a", "a?q=1", "ab")):
+        post = f'<a class="post_link" href="/{n}"></a><div class="wall_post_text">Sale {n}</div>'
+        log.add("wall", url, f'<div id="page_wall_posts"><div id="post">{post}</div></div>')
+    path = write_tables(tmp_path, responses=log.rows).path
+
+    def ingest(wall, **options):
+        url = f"https://s.example/{wall}"
+        posts = walls.chosen_wall_ingest(spark, path, wall_url=url, warehouse=root, **options)
+        return posts.select("seq", "text")
+
+    assert_rows(ingest("ab"), [(16, "Sale 2")])
+    assert_rows(ingest("a", keyword="SALE 0"), [(10, "Sale 0")])
+    assert_rows(ingest("a", since=log.rows[1]["fetched_at"]), [(13, "Sale 1")])
+    assert Warehouse(spark, root)["posts"].read().count() == 3
+
+
+def test_a_later_snapshot_replaces_all_values_and_an_older_one_none(spark, awkward, tmp_path):
+    for scrolls in (3, 5, 3):
         walls.wall_posts_ingest(spark, awkward.path, scrolls=scrolls, warehouse=str(tmp_path))
     store = Warehouse(spark, str(tmp_path))
-    assert_rows(store["posts"].read(), wall_posts(awkward))
+    assert_rows(store["posts"].read().drop("seq"), wall_posts(awkward))
     assert_rows(store["rejected_items/posts"].read().select("pos", "reason"), [(1, "no_link")])
 
 

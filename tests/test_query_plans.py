@@ -1,6 +1,8 @@
 """Properties of the physical plans that matter on large inputs."""
 
 import re
+from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -9,13 +11,22 @@ from pagemill.plans.books import catalog, images
 from pagemill.plans.cleaning import scraped_fields
 from pagemill.plans.crawling import captures, extraction, links
 from pagemill.plans.followers import reports
+from pagemill.plans.news import ingest
 from pagemill.plans.posts import walls
 from pagemill.plans.vacancies import cards, collection
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys):
+def plan_of(spark, awkward, capsys, monkeypatch):
+    """The plans of all that a job writes and returns."""
+    writer = type(spark.range(0)).write
+
+    def explained_writer(rows):
+        rows.explain("formatted")
+        return writer.fget(rows)
+
     def explain(job):
+        monkeypatch.setattr(type(spark.range(0)), "write", property(explained_writer))
         job(spark, awkward.path).explain("formatted")
         return capsys.readouterr().out
 
@@ -75,14 +86,34 @@ def test_cleaning_and_decoding_need_no_python(plan_of, job):
         images.duplicate_images,
         weather.geocode,
         captures.crawl_health_daily,
+        walls.wall_posts_ingest,
+        walls.chosen_wall_ingest,
+        walls.post_keyword_search,
+        walls.wall_top_posts,
     ],
 )
-def test_payloads_are_never_shuffled(plan_of, job):
+def test_payloads_are_never_shuffled(plan_of, configure, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(job))
     assert shuffled
     assert not re.search(r"\b(body|content)#", "".join(shuffled))
 
 
+def test_an_import_reads_and_shuffles_payloads_once(spark, awkward, plan_of, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = partial(captures.capture_import, warehouse=str(tmp_path))
+    job(spark, awkward.path)
+    plans = plan_of(job)
+    assert len(re.findall("ReadSchema: .*body:", plans)) == 1
+    assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plans)) == 1
+
+
+def test_a_period_reaches_the_scan(plan_of):
+    plans = plan_of(partial(ingest.update_news, since=datetime(2024, 4, 2)))
+    (pushed,) = re.findall(r"PushedFilters: .*\nReadSchema: .*body:", plans)
+    assert "GreaterThanOrEqual(fetched_at," in pushed
+
+
 def test_extraction_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of(extraction.extract_links)
 
