@@ -7,5 +7,5 @@ from pyspark.sql import DataFrame
 
 
 def union_all(sources: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the sources, whose columns are matched by name."""
-    return reduce(lambda rows, more: rows.unionByName(more), sources)
+    """All rows of the sources, whose columns are matched by name. A missing one is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sources)

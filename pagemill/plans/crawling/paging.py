@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.captures import read_current_pages
 from pagemill.operators.chains import chain_gaps, follow_chains
+from pagemill.operators.extract import unnest
 from pagemill.operators.fields import Spec
+from pagemill.operators.required import usable
 from pagemill.operators.skew import fan_out_join, skew_join
+from pagemill.operators.unions import union_all
 from pagemill.scratch import materialize
 from pagemill.sites.addresses import SEARCH_SITES, with_start_url
-from pagemill.sites.layouts import DETAIL_LINKS, NEXT_LINKS
+from pagemill.sites.layouts import DETAIL_LINKS, LISTED_ITEMS, NEXT_LINKS
 from pagemill.sources.inputs import read_input, typed_in
 from pagemill.sources.schemas import IMAGE_KIND
 from pagemill.sources.warehouse import Warehouse
@@ -88,6 +91,37 @@ def follow_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_each_search(searches, visited).select("search_id", "depth", "url", "seq", "next_url")
 
 
+def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each distinct search costs in pages, and how many links only it finds.
+
+    One row per start URL, fetched or not. ``exclusive_links`` is what dropping that search alone
+    would lose; a search that has none is covered by the others.
+    """
+    searches, responses = open_crawl(spark, data_dir)
+    specs = {
+        kind: {"cards": LISTED_ITEMS[kind].only("title", "link"), **spec}
+        for kind, spec in _PAGER_SPECS.items()
+    }
+    visited = follow_chains(searches, current_pages(responses, specs))
+    visited = materialize(visited.select("start_url", "cards"))
+    found = materialize(usable(unnest(visited, "cards")).groupBy("start_url", "link").count())
+    exclusive = (
+        found.groupBy("link")
+        .agg(F.min("start_url").alias("start_url"), F.count("*").alias("finders"))
+        .where("finders = 1")
+    )
+    tallies = union_all(
+        [
+            searches.selectExpr("start_url", "site", "1 AS searches"),
+            visited.selectExpr("start_url", "1 AS pages"),
+            found.selectExpr("start_url", "count AS cards", "1 AS links"),
+            exclusive.selectExpr("start_url", "1 AS exclusive_links"),
+        ]
+    )
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies.columns[2:])
+    return tallies.groupBy("start_url").agg(F.max("site").alias("site"), *totals)
+
+
 def crawl_resume_requests(
     spark: SparkSession, data_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """The bookshop's catalogue, pictures and items."""
 
 import json
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagemill.operators.stages import Stage
-from pagemill.plans.books import catalog, images, items, reports
+from pagemill.plans.books import catalog, cleanup, images, items, reports
 from pagemill.plans.books.image_folder import import_image_folder
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
@@ -136,12 +137,32 @@ def test_a_second_export_completes_the_folder(spark, awkward, tmp_path):
         "full/iozh-i-shchuka/stub.png": b"stub",
         "full/empty.png": b"",
     }
+    refused = Warehouse(spark, warehouse)["rejected_exports"].read()
     assert_rows(
-        Warehouse(spark, warehouse)["rejected_files/images"].read(),
-        [("full/iozh-i-shchuka/..", "unsafe_path"), ("full//", "unsafe_path")],
+        refused.selectExpr("path", "substring_index(image_url, '/', -1)", "reason"),
+        [("full/iozh-i-shchuka/..", "..", "unsafe_path"), ("full//", "", "unsafe_path")],
     )
 
 
+def test_cleanup_keeps_exactly_the_pictures_in_use(spark, data, tmp_path):
+    pictures, urls_of_path, paths_of_book = data.current("image"), defaultdict(set), {}
+    for item in sorted(data.book_items, key=lambda item: item.item_seq):
+        if item.url and (urls := set(item.img_urls or []) - {None}):
+            paths = {url: image_path(item.title or "", url) for url in urls & pictures.keys()}
+            paths_of_book[item.url] = set(paths.values())
+            for url, path in paths.items():
+                urls_of_path[path].add(url)
+    books = Counter(path for paths in paths_of_book.values() for path in paths)
+    files = [(path, min(urls), pictures[min(urls)].content) for path, urls in urls_of_path.items()]
+    store = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        report = cleanup.image_store_cleanup(spark, data.path, warehouse=store.root)
+        assert_rows(report, [(p, url, len(c), books[p], not books[p]) for p, url, c in files])
+        assert_rows(store["item_images"].read().drop("seq"), [f for f in files if books[f[0]]])
+    removed = store["removed_images"].read().select("path")
+    assert_rows(removed, [(path,) for path in urls_of_path if not books[path]])
+
+
 def test_import_of_a_download_folder(spark, tmp_path):
     folder = tmp_path / "downloads"
     folder.mkdir()

@@ -56,13 +56,16 @@ def test_import_of_both_formats_stores_each_response_once(spark, awkward, tmp_pa
         return base64.b64encode(value).decode() if isinstance(value, bytes) else value.isoformat()
 
     log, root = awkward.table("responses"), str(tmp_path / "warehouse")
-    files = [str(tmp_path / "early.parquet"), str(tmp_path / "late.jsonl")]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    files = [str(inbox / "early.parquet"), str(inbox / "late.jsonl")]
     pq.write_table(log[:100], files[0])
     lines = (json.dumps(row, default=as_json) + "\n" for row in log[100:].to_pylist())
-    (tmp_path / "late.jsonl").write_text("".join(lines))
+    (inbox / "late.jsonl").write_text("".join(lines))
 
-    captures.capture_import(spark, "", files=files[:1], warehouse=root)
-    assert_rows(captures.capture_import(spark, "", files=files, warehouse=root), verdicts(awkward))
+    captures.capture_import(spark, "", files=[files[0], f"{inbox}/ea*"], warehouse=root)
+    imported = captures.capture_import(spark, "", files=[str(inbox), files[1]], warehouse=root)
+    assert_rows(imported, verdicts(awkward))
 
     rejected = Warehouse(spark, root)["rejected_responses"].read().select(*COLUMNS["responses"])
     assert_rows(read_input(spark, root, "responses").union(rejected), rows_of(log))
@@ -102,6 +105,19 @@ def test_chains_of_next_links(spark, data):
     assert_rows(paging.follow_next_links(spark, data.path), expected)
 
 
+def test_what_each_search_alone_finds(spark, data):
+    by_start = grouped(filter(listings.start_url, data.searches), listings.start_url)
+    pages = {url: listings.chain(data, searches[0])[0] for url, searches in by_start.items()}
+    found = {url: [card.link for card in listings.usable(pages[url])] for url in pages}
+    finders = Counter(link for cards in found.values() for link in set(cards))
+    expected = [
+        (url, by_start[url][0].site, len(by_start[url]), len(pages[url]), len(cards))
+        + (len(set(cards)), sum(finders[link] == 1 for link in set(cards)))
+        for url, cards in found.items()
+    ]
+    assert_rows(paging.search_yield(spark, data.path), expected)
+
+
 def test_unfinished_searches_resume_at_their_gap(spark, data):
     attempts, expected = grouped(data.responses, lambda response: response.url), []
     for search in filter(listings.start_url, data.searches):
