@@ -184,10 +184,16 @@ FORMATS = {
         _in_layout,
     ),
     "ssn": Format(
-        r"(?<![\w-])[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])", _read_number, _make_number, _in_layout
+        r"(?<![\w-])[0-8][0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
+        _read_number,
+        _make_number,
+        _in_layout,
     ),
     "ipv4": Format(
-        r"\b(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b(?!\.[0-9])", _read_ipv4, _make_ipv4, _in_case
+        r"\b(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}\b(?!\.[0-9])",
+        _read_ipv4,
+        _make_ipv4,
+        _in_case,
     ),
     "ipv6": Format(
         r"(?<![\w:])[0-9a-fA-F]{4}(?::[0-9a-fA-F]{0,4}){2,7}(?<!:)(?!\w)",

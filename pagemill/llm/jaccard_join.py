@@ -173,7 +173,7 @@ def _pack_signatures(
 def _by_shard(hashes: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBatch:
     """Send each signature once, so that a frequent one cannot swell its shard.
 
-    The owners of one that repeats here are already known as ``sharers``; any shard can pass them on.
+    The owners of one that repeats here are known ``sharers``, which any shard can pass on.
     """
     _, firsts, numbers, counts = np.unique(hashes, True, True, True)
     repeats, firsts = counts[numbers] > 1, np.sort(firsts)
@@ -254,7 +254,7 @@ def _pools(members: DataFrame, scheme: PartEnum) -> DataFrame:
         partial(_sign_members, scheme=scheme),
         "vertex LONG, slot LONG, needed LONG, signatures ARRAY<LONG>",
     )
-    held = held.select("vertex", "slot", "needed", F.posexplode("signatures").alias("place", "hash"))
+    held = held.select("*", F.posexplode("signatures").alias("place", "hash")).drop("signatures")
     shared = (
         held.groupBy("hash")
         .agg(F.count("*").alias("holders"), F.min("vertex").alias("pool"))

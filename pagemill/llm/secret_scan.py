@@ -118,7 +118,7 @@ def high_entropy_stretch(candidate: Column, characters: CharacterClass) -> Colum
 
     def counted(state: Column, symbol: Column, change: int) -> Column:
         count = state.counts[symbol]
-        counts = F.transform(state.counts, lambda n, i: F.when(i == symbol, n + change).otherwise(n))
+        counts = F.transform(state.counts, lambda n, at: n + (at == symbol).cast("int") * change)
         mass = state.mass + mass_of(count + change) - mass_of(count)
         return _state(counts, mass, state["first"], state["last"], state.peak)
 
