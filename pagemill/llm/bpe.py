@@ -7,6 +7,7 @@ vocabulary's strings. Both run where the rows are scanned, so nothing is shuffle
 
 import heapq
 import json
+from array import array
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -15,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.llm.arrays import Lists, offsets
-from pagemill.llm.documents import from_texts, with_fields
+from pagemill.llm.documents import from_texts, pieces, with_fields
 
 # Letters and digits assigned after Unicode 16, which tokenizer files treat as symbols.
 _NEWER = (
@@ -40,8 +42,10 @@ _WORD = regex.compile(
     regex.VERSION1,
 )
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-_REMEMBERED_WORDS = 300_000
-_LONGEST_REMEMBERED = 64
+# The first UTF-8 bytes of all white space characters.
+_MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_REMEMBERED_CHUNKS = 690_000
+_LONGEST_REMEMBERED = 32
 _MERGED_AWAY = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -66,41 +70,27 @@ class BytePairCodec:
             number: token.encode() if token in self._added_ids else bytes(map(byte_of.get, token))
             for token, number in (ids | self._added_ids).items()
         }
-        self._merges = spark.sparkContext.broadcast(merges)
+        # A worker keeps a broadcast from task to task, and with it the chunks that it has encoded.
+        self._merges = spark.sparkContext.broadcast((merges, {}))
         self._strings = spark.sparkContext.broadcast(
-            [strings.get(number, b"") for number in range(max(strings) + 1)]
+            pa.array([strings.get(number, b"") for number in range(max(strings) + 2)])
         )
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``token_ids`` for every whole ``text``, in place of any column of that name.
+    def encode(self, docs: DataFrame, *, decode_again: bool = False) -> DataFrame:
+        """Add ``token_ids`` for every whole ``text``, and if asked the ``decoded`` text too.
 
         Null and empty texts have no tokens. A special token that a text spells out gets its own
-        id, and none is added. Rows are independent, so repeated ones stay.
+        id, and none is added. Rows are independent, so repeated ones stay, and columns of these
+        names are replaced.
         """
-        merges, byte_ids, added_ids = self._merges, self._byte_ids, self._added_ids
-        longest_first = sorted(map(regex.escape, added_ids), key=len, reverse=True)
-        added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        remembered: dict[str, bytes] = {}
-
-        def encode_word(word: str) -> bytes:
-            packed = _pack(merge_symbols([byte_ids[byte] for byte in word.encode()], merges.value))
-            if len(remembered) >= _REMEMBERED_WORDS:
-                remembered.clear()
-            if len(word) <= _LONGEST_REMEMBERED:
-                remembered[word] = packed
-            return packed
-
-        def encode_part(part: str) -> bytes:
-            if part in added_ids:
-                return _pack([added_ids[part]])
-            return b"".join([remembered.get(w) or encode_word(w) for w in _WORD.findall(part)])
+        encoder, strings = _Encoder(self._merges, self._byte_ids, self._added_ids), self._strings
 
         def encode_texts(texts: pa.Array) -> list[pa.Array]:
-            packed = [b"".join(map(encode_part, added.split(t or ""))) for t in texts.to_pylist()]
-            sizes = np.fromiter(map(len, packed), np.int64) // 4
-            return [Lists(np.frombuffer(b"".join(packed), np.int32), offsets(sizes)).to_arrow()]
+            ids = encoder.encode(texts)
+            return [ids, _decode(ids, strings.value)] if decode_again else [ids]
 
-        return with_fields(docs, from_texts(encode_texts, "token_ids ARRAY<INT>"))
+        fields = "token_ids ARRAY<INT>" + (", decoded STRING" if decode_again else "")
+        return with_fields(docs, from_texts(encode_texts, fields))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text that ``token_ids`` spell, special tokens included.
@@ -111,19 +101,85 @@ class BytePairCodec:
         strings = self._strings
 
         @F.arrow_udf("string")
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            table = pa.array([*strings.value, b""], pa.binary())
-            blank = len(table) - 1
-            for lists in batches:
-                ids = lists.values.fill_null(blank).to_numpy().view(np.uint32).clip(max=blank)
-                parts = pa.ListArray.from_arrays(lists.offsets, table.take(ids))
-                joined = pc.if_else(lists.is_valid(), pc.binary_join(parts, b""), None)
-                texts = [data and data.decode(errors="replace") for data in joined.to_pylist()]
-                yield pa.array(texts, pa.string())
+        def decode_ids(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for piece in pieces((pa.record_batch({"ids": ids}) for ids in lists), column="ids"):
+                yield _decode(piece["ids"], strings.value)
 
         return rows.withColumn("decoded", decode_ids(F.col("token_ids").cast("array<int>")))
 
 
+class _Encoder:
+    """The part of encoding that runs in a task. Each distinct chunk of text is merged only once."""
+
+    def __init__(self, merges: Broadcast, byte_ids: list[int], added_ids: dict[str, int]):
+        self._merges, self._byte_ids, self._added_ids = merges, byte_ids, added_ids
+        longest_first = sorted(map(regex.escape, added_ids), key=len, reverse=True)
+        self._added = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        chunks = _chunks(texts)
+        numbered = chunks.values.dictionary_encode()
+        packed = pa.array(self._packed_ids(numbered.dictionary.to_pylist()), pa.binary())
+        ids = _bytes_of(packed.take(numbered.indices))
+        bounds = ids.bounds[chunks.offsets.to_numpy()] // np.intc().itemsize
+        return Lists(ids.values.view(np.intc), bounds).to_arrow()
+
+    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
+        _, remembered = self._merges.value
+        return [remembered.get(chunk) or self._encode_new(chunk) for chunk in chunks]
+
+    def _encode_new(self, chunk: str) -> bytes:
+        merges, remembered = self._merges.value
+        if len(parts := self._added.split(chunk)) == 1:
+            parts = _WORD.findall(chunk)
+        if chunk in self._added_ids:
+            packed = array("i", [self._added_ids[chunk]]).tobytes()
+        elif len(parts) == 1:
+            symbols = [self._byte_ids[byte] for byte in chunk.encode()]
+            packed = array("i", merge_symbols(symbols, merges)).tobytes()
+        else:
+            packed = b"".join(self._packed_ids(parts))
+        if len(remembered) >= _REMEMBERED_CHUNKS:
+            remembered.clear()
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            remembered[chunk] = packed
+        return packed
+
+
+def _chunks(texts: pa.Array) -> pa.ListArray:
+    """Cut texts where two bytes alone show that a word ends, which is most such places.
+
+    That is before the last space of a gap, and between a Latin letter and a comma or full stop.
+    """
+    data = _bytes_of(texts.cast("binary").fill_null(b""))
+    left, right = data.values[:-1], data.values[1:]
+    cuts = np.zeros(len(data.values) + 1, bool)
+    cuts[: len(left)] = (left == ord(" ")) & ~np.isin(right, _MAY_START_SPACE, kind="table")
+    cuts[data.bounds[data.bounds > 0] - 1] = False
+    is_letter = (left | 0x20) - ord("a") < 26
+    cuts[1 : len(left) + 1] |= is_letter & ((right == ord(",")) | (right == ord(".")))
+    cuts[data.bounds] = True
+    places = np.flatnonzero(cuts).astype(np.int32)
+    buffers = map(pa.py_buffer, (places, data.values))
+    chunks = pa.StringArray.from_buffers(len(places) - 1, *buffers)
+    return pa.ListArray.from_arrays(np.searchsorted(places, data.bounds), chunks)
+
+
+def _bytes_of(values: pa.BinaryArray) -> Lists:
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), b"")[0]
+    sizes = pc.binary_length(values).to_numpy()
+    return Lists(np.frombuffer(whole.as_py(), np.uint8), offsets(sizes))
+
+
+def _decode(lists: pa.ListArray, strings: pa.BinaryArray) -> pa.StringArray:
+    """The last of ``strings`` is empty, and stands for every unknown id."""
+    ids = pc.list_flatten(lists).fill_null(-1).to_numpy().view(np.uint32).clip(max=len(strings) - 1)
+    bounds = offsets(pc.list_value_length(lists).fill_null(0).to_numpy())
+    parts = pa.ListArray.from_arrays(bounds, strings.take(ids), mask=lists.is_null())
+    joined = pc.binary_join(parts, b"").to_pylist()
+    return pa.array([data and data.decode(errors="replace") for data in joined], pa.string())
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Apply ``merges``, which map a pair to its rank and result: lowest rank, then leftmost first.
 
@@ -148,10 +204,6 @@ def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     return [symbol for symbol in symbols if symbol != _MERGED_AWAY]
 
 
-def _pack(ids: list[int]) -> bytes:
-    return np.array(ids, np.int32).tobytes()
-
-
 def _byte_symbols() -> list[str]:
     """How vocabularies write each byte: as itself if visible, else as the next from U+0100 on."""
     spare = map(chr, range(0x100, 0x200))
@@ -161,6 +213,7 @@ def _byte_symbols() -> list[str]:
 def _require_byte_level(file: dict) -> None:
     model, splitter = file["model"], file.get("pre_tokenizer") or {}
     token_rules = ("single_word", "lstrip", "rstrip")
+    added = pa.array([token["content"] for token in file["added_tokens"]], pa.string())
     if (
         (model["type"], splitter.get("type")) != ("BPE", "ByteLevel")
         or file.get("normalizer")
@@ -168,5 +221,6 @@ def _require_byte_level(file: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(map(model.get, _UNSUPPORTED))
         or any(token.get(rule) for token in file["added_tokens"] for rule in token_rules)
+        or len(_chunks(added).values) != len(added)
     ):
         raise ValueError("Only plain byte-level BPE vocabularies are supported.")

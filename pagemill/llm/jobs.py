@@ -131,7 +131,7 @@ def tokenized(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     codec = BytePairCodec(docs.sparkSession, path)
-    return codec.decode(codec.encode(docs.select("doc_id", "text"))).select(
+    return codec.encode(docs.select("doc_id", "text"), decode_again=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256_of(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
