@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.graphs.labels import compose, relabel
-from pagemill.scratch import materialize, materialize_and_count
+from pagemill.scratch import materialize, materialize_alone, materialize_and_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each BIGINT vertex ``id`` with a ``label`` that only its component has."""
+    return materialize_alone(edges.sparkSession, lambda: _contract(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     moves = []
     while True:
         local_roots = partial(_local_roots, seed=len(moves))

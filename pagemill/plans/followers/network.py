@@ -13,9 +13,6 @@ from pagemill.scratch import materialize
 from pagemill.sites.addresses import RELATIONS
 from pagemill.sources.inputs import read_input
 
-# Circles are measured against a surrounding of this many follows, however large the platform is.
-CIRCLE_HORIZON = 10_000
-
 
 def follows(stored_edges: DataFrame) -> DataFrame:
     """One row per stored edge in which account ``src`` follows another account, ``dst``."""
@@ -92,7 +89,7 @@ def follower_communities(
     A mutual follow ties twice as strongly. A higher ``resolution`` gives smaller circles.
     """
     edges = _graph(spark, data_dir).withColumn("weight", F.lit(1))
-    labels = find_communities(edges, resolution, horizon=CIRCLE_HORIZON)
+    labels = find_communities(edges, resolution)
     return describe_groups(labels).selectExpr(
         "id AS account_id", "smallest AS community_id", "size AS community_size"
     )

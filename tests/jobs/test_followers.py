@@ -1,5 +1,6 @@
 """The follower crawl, its reports and the graph."""
 
+import random
 import re
 from itertools import product
 
@@ -7,7 +8,7 @@ import pytest
 
 from pagemill.plans.followers import crawl, network, reports
 from pagemill.sources.warehouse import Warehouse
-from tests.support.dataset import assert_matches_sql, assert_rows, grouped, rows_of
+from tests.support.dataset import assert_matches_sql, assert_rows, grouped, rows_of, write_tables
 from tests.support.graphs import components, greedy_communities, modularity, page_rank
 from tests.support.records import accepted, accepted_pages, peers
 from tests.support.values import decode, dig
@@ -125,12 +126,30 @@ def test_components(spark, data):
     assert_rows(network.follower_components(spark, data.path), components(follows(data)))
 
 
-def test_communities_cover_all_accounts_and_are_closely_knit(spark, data):
+def assert_closely_knit(spark, data):
     rows, edges = rows_of(network.follower_communities(spark, data.path)), follows(data)
     assert sorted(row[0] for row in rows) == sorted({account for edge in edges for account in edge})
     for (name, size), members in grouped(rows, lambda row: row[1:]).items():
         assert (name, size) == (min(members)[0], len(members))
     if edges:
-        horizon = network.CIRCLE_HORIZON
-        reached = modularity(edges, {account: name for account, name, _ in rows}, horizon)
-        assert reached >= 0.95 * modularity(edges, greedy_communities(edges, horizon), horizon)
+        reached = modularity(edges, {account: name for account, name, _ in rows})
+        assert reached >= 0.95 * modularity(edges, greedy_communities(edges))
+
+
+def test_communities_cover_all_accounts_and_are_closely_knit(spark, data):
+    assert_closely_knit(spark, data)
+
+
+def test_communities_of_the_large_sample(spark, large_sample):
+    assert_closely_knit(spark, large_sample)
+
+
+def test_four_large_circles_come_back_as_four(spark, tmp_path):
+    rng = random.Random(1)
+    inside = [(v, v // 1000 * 1000 + rng.randrange(1000)) for v in range(4000) for _ in range(25)]
+    edges = [
+        dict(record_id=n, user_id=str(src), subs_type="subscription", peer={"id": dst})
+        for n, (src, dst) in enumerate([*inside, (0, 1000), (1000, 2000), (2000, 3000)])
+    ]
+    found = network.follower_communities(spark, write_tables(tmp_path, stored_edges=edges).path)
+    assert_rows(found, [(v, v // 1000 * 1000, 1000) for v in range(4000)])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,8 @@ import pytest
 from pagemill.plans.news import ingest, reports, topics
 from pagemill.sources.warehouse import Warehouse
 from tests.support import listings
-from tests.support.dataset import assert_rows, grouped, rows_of
+from tests.support.awkward import START, Log
+from tests.support.dataset import assert_rows, grouped, only, rows_of, write_tables
 from tests.support.dom import Node, having, tag
 from tests.support.values import iso_day, stated_day, words
 
@@ -77,6 +79,37 @@ def test_all_sites_share_one_table(spark, data):
     assert_rows(ingest.news_ingest_all(spark, data.path), all_news(data))
 
 
+def test_runs_over_periods_report_their_changes(spark, data, tmp_path):
+    times = sorted(response.fetched_at for response in data.responses) or [START]
+    cuts, expected, before = [times[len(times) // 3], times[len(times) * 2 // 3]], [], {}
+    for run, until in enumerate([*cuts, None], start=1):
+        given = [r for r in data.responses if not until or r.fetched_at < until]
+        after = {row[0]: row[1:] for row in all_news(only(given, tmp_path / str(run)))}
+        changed = (link for link in after if after[link] != before.get(link))
+        expected += [(run, k, "updated" if k in before else "inserted", *after[k]) for k in changed]
+        before = after
+    assert_rows(ingest.news_incremental_ingest(spark, data.path, cuts=cuts), expected)
+
+
+def test_the_order_of_runs_does_not_matter(spark, tmp_path):
+    link, log, days = "https://news-a.example/1", Log(), [START + timedelta(n) for n in range(5)]
+    front = '<div class="last24"><a href="/1"><span class="a__title">{}</span></a></div>'
+    dated = '<time class="topic-header__item">3 апреля 2024</time>'
+    log.add("news_a_article", link, dated, fetched_at=days[0])
+    log.add("news_a_front", "https://news-a.example/", front.format("Old"), fetched_at=days[3])
+    log.add("news_a_front", "https://news-a.example/", front.format("New"), fetched_at=days[1])
+    log.add("news_a_article", link, "<h1>No date any more</h1>", fetched_at=days[2])
+    path, root = write_tables(tmp_path, responses=log.rows).path, str(tmp_path / "warehouse")
+
+    def changes(day):
+        rows = ingest.update_news(spark, path, since=days[day], until=days[day + 1], warehouse=root)
+        return rows_of(rows.select("change", "title_news", "date"))
+
+    assert [changes(day) for day in (0, 1, 3, 2, 0)] == [
+        [], [("inserted", "New", "3 апреля 2024")], [], [("updated", "New", None)], []
+    ]
+
+
 def test_a_full_run_after_a_partial_one_gives_the_same_table(spark, awkward, tmp_path):
     ingest.news_c_ingest(spark, awkward.path, warehouse=str(tmp_path))
     assert_rows(
@@ -121,11 +154,11 @@ def test_planted_topics_are_recovered(spark):
     rows = [(number, headline(number)) for number in range(150)] + [
         (-1, None), (-2, "?!"), (-3, "the")
     ]
-    found = rows_of(topics.find_topics(spark.createDataFrame(rows, "id INT, text STRING"), 4, 3))
+    found = rows_of(topics.find_topics(spark.createDataFrame(rows, "id INT, text STRING"), 3))
 
-    assert sorted(number for number, _, _ in found) == list(range(150))
+    assert sorted(number for number, _, _ in found) == [-3, *range(150)]
     assert len({topic for _, topic, _ in found}) == 3
-    for number, _, name in found:
+    for number, _, name in sorted(found)[1:]:
         assert [word.rstrip("0123456789") for word in name.split(", ")] == [
             subjects[number % 3]
         ] * 3
@@ -136,4 +169,4 @@ def test_every_story_is_listed_under_a_fitting_name(spark, data):
     assert sorted(story.link_news for story in stories) == sorted(row[0] for row in all_news(data))
     for name, members in grouped(stories, lambda story: story.topic_words).items():
         used = Counter(word for story in members for word in words(story.title_news))
-        assert name is None or any(used[word] for word in name.split(", "))
+        assert all(used[word] for word in name.split(", ")) if name else not used

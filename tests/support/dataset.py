@@ -65,6 +65,11 @@ def write_tables(folder: Path, **tables) -> "Dataset":
     return Dataset(folder)
 
 
+def only(responses, folder: Path) -> "Dataset":
+    """Make a data folder that holds just these responses."""
+    return write_tables(folder, responses=map(vars, responses))
+
+
 class Response(SimpleNamespace):
     @property
     def address(self):

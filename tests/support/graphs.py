@@ -27,16 +27,16 @@ def components(edges):
     return [(v, name, len(group)) for group in groups for name in [min(group)] for v in group]
 
 
-def modularity(edges, labels, horizon):
+def modularity(edges, labels):
     inside = sum(labels[src] == labels[dst] for src, dst in edges)
     volumes = Counter(labels[v] for edge in edges for v in edge)
-    by_chance = sum(volume**2 for volume in volumes.values()) / 4 / min(len(edges), horizon)
+    by_chance = sum(volume**2 for volume in volumes.values()) / 4 / len(edges)
     return (inside - by_chance) / len(edges)
 
 
-def greedy_communities(edges, horizon):
+def greedy_communities(edges):
     """The Louvain method with one vertex moving at a time, as a yardstick of quality."""
-    ends = 2 * min(len(edges), horizon)
+    ends = 2 * len(edges)
     labels = {v: v for edge in sorted(edges) for v in edge}
     while True:
         ties = defaultdict(Counter)
