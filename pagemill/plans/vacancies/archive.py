@@ -47,9 +47,10 @@ def vacancy_archive_read(
     A file that is damaged anywhere gives no rows and is quarantined by name.
     """
     if folder is None:
-        documents = with_batches(read_input(spark, data_dir, "vacancy_archives"))
+        files = read_input(spark, data_dir, "vacancy_archives")
     else:
-        documents = with_batches(read_text_files(spark, folder, ".json"))
+        files = read_text_files(spark, folder, ".json")
+    documents = materialize(with_batches(files))
     unreadable = documents.where("batches IS NULL").withColumn("reason", F.lit("not_an_archive"))
     Warehouse(spark, warehouse)["rejected_files/archives"].upsert(unreadable, keys_are_unique=True)
     records = archived_records(documents)

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from pagemill.scratch import scratch_path
 from pagemill.session import shuffle_partitions
 from pagemill.sources.folders import Folder
 
@@ -25,13 +25,20 @@ def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(f"{folder}/*{suffix}")
     text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
     texts = files.select(F.substring_index("path", "/", -1).alias("file_name"), text.alias("body"))
-    # Spark's scan leaves out empty files, but the listing that it has already made names them.
-    names = [unquote(path.rpartition("/")[2]) for path in files.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
-    empty = listed.join(texts.select("file_name"), "file_name", "anti")
+    empty = _listed_names(files).join(texts.select("file_name"), "file_name", "anti")
     return texts.unionByName(empty.withColumn("body", F.lit("")))
 
 
+def _listed_names(files: DataFrame) -> DataFrame:
+    """The listing behind a scan, which skips empty files, as a table. It never leaves the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark)
+    escaped = F.replace(F.substring_index("value", "/", -1), F.lit("+"), F.lit("%2B"))
+    return listing.select(F.url_decode(escaped).alias("file_name"))
+
+
 def is_safe_path(path: Column) -> Column:
     """Whether a relative path names a file that stays inside its root and can exist there."""
     too_long = F.exists(F.split(path, "/"), lambda name: F.octet_length(name) > _MAX_NAME_BYTES)
@@ -43,7 +50,8 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
 
     The files are written when the result is computed. A file that already holds the right bytes
     is left alone and any other is written anew, so a retried task or a second run completes the
-    folder. Paths come from web pages, so unsafe ones are refused and reported.
+    folder. Paths come from web pages, so unsafe ones are refused. A refused row is returned with
+    a ``reason`` in place of its content.
     """
     store, base = _open_root(files.sparkSession, root)
 
@@ -54,12 +62,12 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
                 _write_file(store, base, path, content.as_py()) if is_safe else "unsafe_path"
                 for path, is_safe, content in zip(paths, safe, batch["content"])
             ]
-            yield pa.record_batch(
-                {"file_name": batch["path"], "reason": pa.array(reasons, "string")}
-            )
+            described = batch.drop_columns(["safe", "content"])
+            yield described.append_column("reason", pa.array(reasons, "string"))
 
-    checked = files.select("path", is_safe_path(F.col("path")).alias("safe"), "content")
-    return checked.mapInArrow(write, "file_name STRING, reason STRING").where("reason IS NOT NULL")
+    checked = files.withColumn("safe", is_safe_path(F.col("path")))
+    schema = files.drop("content").withColumn("reason", F.lit(None).cast("string")).schema
+    return checked.mapInArrow(write, schema).where("reason IS NOT NULL")
 
 
 def import_files(manifest: DataFrame, root: str) -> DataFrame:
@@ -92,7 +100,16 @@ def import_files(manifest: DataFrame, root: str) -> DataFrame:
 
 def _open_root(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     """The store that Spark means by ``root``: without a scheme, the cluster's default one."""
-    return fs.FileSystem.from_uri(Folder(spark, root).uri().replace("s3a://", "s3://", 1))
+    uri = Folder(spark, root).uri()
+    on_cluster = not spark.sparkContext.master.startswith("local")
+    # A cluster whose checkpoint folder is a plain path has a mount that all machines share.
+    if on_cluster and uri.startswith("file:") and not _has_shared_mount(spark):
+        raise ValueError(f"{root} is on one machine's disk, which the executors do not share.")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _has_shared_mount(spark: SparkSession) -> bool:
+    return Folder(spark, scratch_path(spark)).uri().startswith("file:")
 
 
 def _leaves_root(store: fs.FileSystem, base: str, path: str) -> bool:
