@@ -23,7 +23,8 @@ def stream_follower_counts(
     """Keep each account's exact subscriber and subscription counts current as pages arrive.
 
     The state has one entry per list and peer, not one set per list, so the followers of a very
-    popular account spread over all tasks. Each batch adds what it saw for the first time.
+    popular account spread over all tasks. Each batch adds what it saw for the first time. Visit
+    times bypass the state, because the table keeps their maximum.
     """
     store = Warehouse(spark, warehouse)
     table = store["follower_counts"]
@@ -38,19 +39,19 @@ def stream_follower_counts(
         counts = counts.withColumn("last_fetched_at", F.timestamp_micros("visited"))
         table.upsert(counts, order=["visited"], keys_are_unique=True, label=label)
 
-    facts_by_sort = F.expr(
-        """map('peer', CAST(peers.peer_id AS ARRAY<STRING>),
-               'page', array(url),
-               'visit', array(CAST(unix_micros(fetched_at) AS STRING)))"""
-    )
-    facts = (
-        follower_pages(arriving(spark, data_dir, "responses", files_per_batch))
-        .where("refusal IS NULL")
-        .select(*followers_list(F.col("url")), F.explode(facts_by_sort).alias("sort", "values"))
-        .select("user_id", "subs_type", "sort", F.explode("values").alias("value"))
-        .dropna()
-    )
-    run_stream(first_occurrences(facts), store, "follower_counts", write, interval)
+    pages = follower_pages(arriving(spark, data_dir, "responses", files_per_batch))
+
+    def facts(by_sort: str) -> DataFrame:
+        return (
+            pages.where("refusal IS NULL")
+            .select(*followers_list(F.col("url")), F.explode(F.expr(by_sort)).alias("sort", "all"))
+            .select("user_id", "subs_type", "sort", F.explode("all").alias("value"))
+            .dropna()
+        )
+
+    counted = facts("map('peer', CAST(peers.peer_id AS ARRAY<STRING>), 'page', array(url))")
+    visits = facts("map('visit', array(CAST(unix_micros(fetched_at) AS STRING)))")
+    run_stream(first_occurrences(counted).union(visits), store, "follower_counts", write, interval)
     return table.read()
 
 

@@ -1,6 +1,8 @@
 """Feeding discovered links to the fetcher, and watching that it answers them."""
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,15 @@ from pagemill.operators.captures import is_good
 from pagemill.operators.running import with_running
 from pagemill.operators.skew import skew_join
 from pagemill.plans.crawling.links import onsite
-from pagemill.scratch import materialize
-from pagemill.sources.tables import Table
+from pagemill.scratch import materialize, materialize_and_measure
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming.runner import FILES_PER_BATCH, arriving, first_occurrences, run_stream
 
 # At equal times a window opens before an attempt and closes after it, so both ends count.
 _OPENS, _ATTEMPT, _CLOSES = -1, 0, 1
+_DAY = microseconds(timedelta(days=1))
+# The log's scan is narrowed to a batch's days if they are no more than this.
+_MAX_SPANS = 32
 
 
 def stream_new_requests(
@@ -61,18 +65,12 @@ def stream_unanswered_requests(
     log, outcomes = store["request_events"], store["request_outcomes"]
 
     def write(events: DataFrame, label: str) -> None:
-        first, last = events.agg(F.min("at"), F.max("at")).first()
-        if first is not None:
-            counted = events.groupBy("url", "at", "link_id").agg(
-                F.count_if(F.isnull("link_id")).alias("tried"), F.count_if("good").alias("good")
-            )
-            # The label carries the batch's time span, so later batches open only what they need.
-            log.append(counted, f"{label}_{first}_{last}")
-            nearby = _events_between(log, first - wait, last + wait)
-            needed = nearby.where(F.isnull("link_id") | (F.col("at") <= last))
-            urls = events.select("url").distinct()
-            affected = skew_join(needed, urls, ["url"], "semi", spread_by="at")
-            outcomes.upsert(request_outcomes(affected, wait), keys_are_unique=True, label=label)
+        counted = events.groupBy("url", "at", "link_id").agg(
+            F.count_if(F.isnull("link_id")).alias("tried"), F.count_if("good").alias("good")
+        )
+        added = log.append(counted, label)
+        affected = events_around(added, log.read(), wait)
+        outcomes.upsert(request_outcomes(affected, wait), keys_are_unique=True, label=label)
 
     links = onsite(arriving(spark, data_dir, "found_links", files_per_batch)).select(
         "url", F.unix_micros("found_at").alias("at"), "link_id"
@@ -89,12 +87,26 @@ def stream_unanswered_requests(
     )
 
 
-def _events_between(log: Table, since: int, until: int) -> DataFrame:
-    def overlaps(label: str) -> bool:
-        first, last = map(int, label.split("_")[-2:])
-        return first <= until and last >= since
+def events_around(added: DataFrame, log: DataFrame, wait: int) -> DataFrame:
+    """The links in ``log`` whose outcome ``added`` can change, and the attempts that decide it.
 
-    return log.read(overlaps).where(F.col("at").between(since, until))
+    Time is cut into slots as long as the wait. An attempt can answer the links of its URL in its
+    own slot and the one before, so a late row costs just these, not all the time since.
+    """
+    length = max(wait, 1)
+    slot, is_link = F.expr(f"(at - pmod(at, {length}L)) DIV {length}L"), F.isnotnull("link_id")
+    reassessed = added.select("url", F.explode(F.sequence(slot - (~is_link).cast("long"), slot)))
+    wanted, days = materialize_and_measure(
+        reassessed.selectExpr(
+            "url", "stack(3, col, true, col, false, col + 1, false) AS (slot, is_link)"
+        ).distinct(),
+        # One number per day, however many rows there are.
+        F.collect_set(F.floor(F.col("slot") * length / _DAY)),
+    )
+    spans = (F.col("at").between(day * _DAY, (day + 1) * _DAY + length) for day in days)
+    nearby = log.where(reduce(or_, spans, F.lit(False))) if len(days) <= _MAX_SPANS else log
+    keyed = nearby.withColumns({"slot": slot, "is_link": is_link})
+    return skew_join(keyed, wanted, wanted.columns, "semi", spread_by="at").select(*log.columns)
 
 
 def request_outcomes(events: DataFrame, wait: int) -> DataFrame:

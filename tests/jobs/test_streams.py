@@ -1,16 +1,15 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import random
-import re
 from contextlib import suppress
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
 
 from pagemill.plans.books.items import upsert_book_items
+from pagemill.sources.folders import Folder
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming import catalogues, counters, requests
 from tests.support import streams
@@ -43,18 +42,18 @@ def deliver(data, tables, inbox, parts, of):
 @pytest.mark.parametrize("job", STREAMS)
 def test_stops_between_writes_lose_and_double_nothing(spark, data, tmp_path, monkeypatch, job):
     tables, expected = STREAMS[job]
-    inbox, save, stops = tmp_path / "inbox", DataFrameWriter.save, []
+    inbox, mark, stops = tmp_path / "inbox", Folder.touch, []
 
-    def save_and_stop_in_the_second_batch(writer, path):
-        save(writer, path)
-        if re.search(r"-added-\w+\.1(_|$)", path):
-            stops.append(path)
+    def finish_and_stop_in_the_second_batch(folder, marker):
+        mark(folder, marker)
+        if marker.endswith(".1"):
+            stops.append(marker)
             raise OSError("stopped for the test")
 
     def run():
         return job(spark, str(inbox), files_per_batch=1, warehouse=str(tmp_path / "warehouse"))
 
-    monkeypatch.setattr(DataFrameWriter, "save", save_and_stop_in_the_second_batch)
+    monkeypatch.setattr(Folder, "touch", finish_and_stop_in_the_second_batch)
     deliver(data, tables, inbox, [0, 1], of=3)
     for _ in range(MOST_WRITES_PER_BATCH):
         with suppress(StreamingQueryException):
@@ -76,6 +75,14 @@ def test_every_attempt_within_the_hour_counts(spark, tmp_path):
     assert_rows(unanswered, [(1, f"{A}/failing", START, 2)])
 
 
+def test_a_late_row_reopens_only_its_own_hours(spark):
+    columns = "url STRING, at BIGINT, link_id BIGINT, tried BIGINT, good BIGINT"
+    log = spark.createDataFrame([(u, at, at, 0, 0) for u in "ab" for at in range(1000)], columns)
+    added = spark.createDataFrame([("a", 25, None, 1, 1), ("a", 995, 995, 0, 0)], columns)
+    reopened = requests.events_around(added, log, wait=10).select("url", "at")
+    assert_rows(reopened, [("a", at) for at in (*range(10, 30), *range(990, 1000))])
+
+
 def test_a_single_file_can_be_streamed(spark, awkward):
     hours = counters.stream_failure_windows(spark, awkward.path)
     assert_rows(hours, streams.failure_hours(awkward))
