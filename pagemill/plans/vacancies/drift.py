@@ -44,10 +44,14 @@ def fill_rates(sightings: DataFrame) -> DataFrame:
             (F.col("filled") / F.col("cards")).alias("fill_rate"),
             (F.sum("filled").over(all_days) / F.sum("cards").over(all_days)).alias("usual_rate"),
         )
-        .withColumn("drifted", F.col("fill_rate") < F.col("usual_rate") / 2)
+        .withColumn("drifted", _has_drifted())
     )
 
 
+def _has_drifted() -> Column:
+    return F.col("fill_rate") < F.col("usual_rate") / 2
+
+
 def selector_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which a board's company or pay was found less than half as often as usual."""
     return fill_rates(usable(vacancy_cards(read_input(spark, data_dir, "responses"))))
@@ -65,10 +69,34 @@ def selector_repair(
     """
     responses = read_input(spark, data_dir, "responses")
     sightings = materialize(usable(vacancy_cards(responses)))
-    drifts = materialize(fill_rates(sightings).where("drifted").select(*_PERIOD))
-    known = materialize(_known_values(sightings, read_input(spark, data_dir, "stored_vacancies")))
-    readings = materialize(_candidate_readings(responses, drifts))
+    drifts = fill_rates(sightings).where("drifted")
+    known = _known_values(sightings, read_input(spark, data_dir, "stored_vacancies"))
+    return propose_selectors(responses, drifts, known, min_match_rate)
+
+
+def redesign_selector_repair(
+    spark: SparkSession, data_dir: str, *, min_match_rate: float = 0.5
+) -> DataFrame:
+    """Propose selectors for each day of a later log, in which the markup may never be the old one.
+
+    Such a log has no good days to compare with, so a field counts as lost where it is found less
+    than half as often as in the main log.
+    """
+    earlier = materialize(usable(vacancy_cards(read_input(spark, data_dir, "responses"))))
+    usual = fill_rates(earlier).select("kind", "field", "usual_rate").distinct()
+    responses = read_input(spark, data_dir, "redesign_responses")
+    rates = fill_rates(usable(vacancy_cards(responses))).drop("usual_rate")
+    drifts = rates.join(usual, ["kind", "field"]).where(_has_drifted())
+    known = _known_values(earlier, read_input(spark, data_dir, "stored_vacancies"))
+    return propose_selectors(responses, drifts, known, min_match_rate)
 
+
+def propose_selectors(
+    responses: DataFrame, drifts: DataFrame, known: DataFrame, min_match_rate: float
+) -> DataFrame:
+    """For each drift, the selector that reads the most ``known`` values from the pages."""
+    drifts, known = materialize(drifts.select(*_PERIOD)), materialize(known)
+    readings = materialize(_candidate_readings(responses, drifts))
     examples = (
         readings.select(*_PERIOD, "link")
         .distinct()

@@ -20,6 +20,11 @@ INPUTS = {
         "seq BIGINT, url STRING, final_url STRING, kind STRING, status INT, "
         "fetched_at TIMESTAMP, body STRING, content BINARY"
     ),
+    # A later log of job searches, fetched while the boards were changing their markup.
+    "redesign_responses": (
+        "seq BIGINT, url STRING, final_url STRING, kind STRING, status INT, "
+        "fetched_at TIMESTAMP, body STRING"
+    ),
     # Links that crawls met, as written on the page.
     "found_links": (
         "link_id BIGINT, page_url STRING, href STRING, dont_filter BOOLEAN, found_at TIMESTAMP"
