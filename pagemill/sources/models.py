@@ -14,7 +14,7 @@ from pagemill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _FEATURES_PER_TERM = 16
-_MAX_FEATURES = 1 << 20
+_MIN_FEATURES, _MAX_FEATURES = 1 << 14, 1 << 20
 
 
 class Report(NamedTuple):
@@ -38,7 +38,7 @@ def hashed_terms(train: DataFrame) -> tuple[HashingTF, float]:
     No term is dropped. There is room for collisions to be rare, up to a bound on the model's size.
     """
     terms = train.select(F.explode("terms")).distinct().count()
-    size = min(1 << (terms * _FEATURES_PER_TERM).bit_length(), _MAX_FEATURES)
+    size = min(max(1 << (terms * _FEATURES_PER_TERM).bit_length(), _MIN_FEATURES), _MAX_FEATURES)
     hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=size)
     return hashing, min(1.0, terms / size)
 
