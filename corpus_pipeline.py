@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pagemill.llm import jobs
 from pagemill.llm.decontamination import find_contamination
-from pagemill.llm.documents import without_rows
+from pagemill.llm.documents import use_small_batches, without_rows
 from pagemill.llm.jaccard_join import jaccard_join, keep_representatives
 from pagemill.llm.surrogates import replace_personal_data
 from pagemill.scratch import materialize_alone
@@ -23,23 +23,27 @@ from pagemill.session import build_session
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model trained on the folder's ``labels`` finds toxic."""
+    use_small_batches(spark)
     scored = jobs.toxicity_model(spark, sf_dir).score(_boxed(docs))
     return scored.where("predicted = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% of their five-word shingles, keep the smallest id, once."""
+    use_small_batches(spark)
     return keep_representatives(docs, jaccard_join(docs, shingle_words=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that quote ten words in a row of an item of ``benchmark``."""
+    use_small_batches(spark)
     found = find_contamination(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return without_rows(docs, found.where("n_hit > 0"))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in ``text``, and update ``n_chars`` where that changed the text."""
+    use_small_batches(spark)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -51,6 +55,7 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with digests of them and of the text that they decode to."""
+    use_small_batches(spark)
     return jobs.tokenized(docs)
 
 

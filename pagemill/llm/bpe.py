@@ -44,8 +44,8 @@ _WORD = regex.compile(
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 # The first UTF-8 bytes of all white space characters.
 _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_CHUNKS = 690_000
-_LONGEST_REMEMBERED = 32
+_ENCODED = pa.schema({"chunk": pa.string(), "ids": pa.binary()})
+_REMEMBERED_BYTES = 32 << 20
 _MERGED_AWAY = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -71,7 +71,7 @@ class BytePairCodec:
             for token, number in (ids | self._added_ids).items()
         }
         # A worker keeps a broadcast from task to task, and with it the chunks that it has encoded.
-        self._merges = spark.sparkContext.broadcast((merges, {}))
+        self._merges = spark.sparkContext.broadcast((merges, []))
         self._strings = spark.sparkContext.broadcast(
             pa.array([strings.get(number, b"") for number in range(max(strings) + 2)])
         )
@@ -119,31 +119,33 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks = _chunks(texts)
         numbered = chunks.values.dictionary_encode()
-        packed = pa.array(self._packed_ids(numbered.dictionary.to_pylist()), pa.binary())
-        ids = _bytes_of(packed.take(numbered.indices))
+        ids = _bytes_of(self._packed_ids(numbered.dictionary).take(numbered.indices))
         bounds = ids.bounds[chunks.offsets.to_numpy()] // np.intc().itemsize
         return Lists(ids.values.view(np.intc), bounds).to_arrow()
 
-    def _packed_ids(self, chunks: list[str]) -> list[bytes]:
+    def _packed_ids(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        """Encoded chunks are remembered as Arrow batches, a fifth of the size of a dictionary."""
         _, remembered = self._merges.value
-        return [remembered.get(chunk) or self._encode_new(chunk) for chunk in chunks]
-
-    def _encode_new(self, chunk: str) -> bytes:
-        merges, remembered = self._merges.value
-        if len(parts := self._added.split(chunk)) == 1:
-            parts = _WORD.findall(chunk)
-        if chunk in self._added_ids:
-            packed = array("i", [self._added_ids[chunk]]).tobytes()
-        elif len(parts) == 1:
-            symbols = [self._byte_ids[byte] for byte in chunk.encode()]
-            packed = array("i", merge_symbols(symbols, merges)).tobytes()
-        else:
-            packed = b"".join(self._packed_ids(parts))
-        if len(remembered) >= _REMEMBERED_CHUNKS:
+        known = pa.Table.from_batches(remembered, _ENCODED)
+        if known.get_total_buffer_size() > _REMEMBERED_BYTES:
             remembered.clear()
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            remembered[chunk] = packed
-        return packed
+        known = known.filter(pc.is_in(known["chunk"], chunks))
+        new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"].combine_chunks())))
+        fresh = pa.table([new, list(map(self._encode_chunk, new.to_pylist()))], schema=_ENCODED)
+        remembered += filter(len, fresh.to_batches())
+        both = pa.concat_tables([known, fresh])
+        places = pc.index_in(chunks, both["chunk"].combine_chunks())
+        return both["ids"].combine_chunks().take(places)
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        (merges, _), ids = self._merges.value, array("i")
+        for part in self._added.split(chunk):
+            if part in self._added_ids:
+                ids.append(self._added_ids[part])
+                continue
+            for word in _WORD.findall(part):
+                ids.extend(merge_symbols([self._byte_ids[byte] for byte in word.encode()], merges))
+        return ids.tobytes()
 
 
 def _chunks(texts: pa.Array) -> pa.ListArray:

@@ -10,7 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,10 +22,20 @@ from pagemill.scratch import materialize_and_count
 BROADCAST_SETTING = "spark.pagemill.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BROADCAST_BYTES = 16 << 20
 _PIECE_SIZE = 1 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    A batch is buffered several times outside the heap, which executors then keep for themselves.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(4 * _PIECE_SIZE))
+
+
 def text_column() -> Column:
     """A document's text as a string, also where the table holds nothing but nulls."""
     return F.col("text").cast("string").alias("text")
@@ -93,3 +103,5 @@ def pieces(
             end = max(start + 1, np.searchsorted(ends, ends[start] + size, "right") - 1)
             yield batch[start:end]
             start = end
+        # Workers outlive their tasks, and Arrow would otherwise hold on to its high-water mark.
+        pa.default_memory_pool().release_unused()

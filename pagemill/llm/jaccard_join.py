@@ -36,9 +36,10 @@ from pagemill.operators.skew import skew_join
 from pagemill.scratch import materialize, materialize_alone, materialize_and_measure
 from pagemill.session import shuffle_partitions
 
-_SHARD_SIGNATURES = 2_000_000
-_MIN_SHARDS = 64
-_PACKED_AT_ONCE = 1_000_000
+_SHARD_SIGNATURES = 500_000
+_MIN_SHARDS = 256
+_PACKED_AT_ONCE = 300_000
+_SIGNED_AT_ONCE = 200_000
 _SEVERAL_OWNERS = 0
 _BLOCK_SHINGLES = 500_000
 _MATRIX_CELLS = 1 << 22
@@ -230,7 +231,7 @@ def _with_shingles(suspects: DataFrame, texts: DataFrame, shingle_words: int) ->
 
 
 def _sign_members(batches: Iterator[pa.RecordBatch], scheme: PartEnum) -> Iterator[pa.RecordBatch]:
-    for members in pieces(batches, column="shingles"):
+    for members in pieces(batches, _SIGNED_AT_ONCE, "shingles"):
         signed = Lists.from_arrow(members["shingles"])
         sets = Lists(signed.values.view(np.uint64), signed.bounds)
         for slot, band in enumerate(scheme.bands(sets.sizes)):
