@@ -46,7 +46,7 @@ _MATRIX_CELLS = 1 << 22
 
 
 def jaccard_join(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 512
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 1024
 ) -> DataFrame:
     """Link the documents whose shingle sets have at least this similarity, and group them.
 
@@ -71,7 +71,7 @@ def jaccard_join(
         shared = _count_shared(texts, scheme, shingle_words, max(shards, _MIN_SHARDS))
         suspects = materialize(_suspects(sets, shared))
         members = materialize(_with_shingles(suspects, texts, shingle_words))
-        tiles = _tiles(_pools(members, scheme), members, block_sets)
+        tiles = _tiles(_merged(_pools(members, scheme)), members, block_sets)
         links = tiles.groupBy("pool", "low", "high").applyInArrow(
             lambda tile: _link_tile(tile, similarity), "src LONG, dst LONG, links LONG"
         )
@@ -276,6 +276,20 @@ def _pools(members: DataFrame, scheme: PartEnum) -> DataFrame:
     )
 
 
+def _merged(pools: DataFrame) -> DataFrame:
+    """Pour each pool into the first pool of the set that it is named after.
+
+    A group of near copies fills many pools with almost the same sets; this makes them one.
+    """
+    seats = pools.select("vertex", F.explode("pools").alias("pool"))
+    homes = pools.selectExpr("vertex AS pool", "pools[0] AS home")
+    return materialize(
+        skew_join(seats, homes, ["pool"], "left", spread_by="vertex")
+        .groupBy("vertex")
+        .agg(F.sort_array(F.collect_set(F.coalesce("home", "pool"))).alias("pools"))
+    )
+
+
 def _tiles(pools: DataFrame, members: DataFrame, block_sets: int) -> DataFrame:
     """Deal each pool into blocks, and send a set to every tile (``low``, ``high``) of its block."""
     seats = pools.select("vertex", "pools", F.posexplode("pools").alias("place", "pool"))
@@ -311,34 +325,52 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     A pair counts in one place only: the tile of its two blocks, in the first pool that has both.
     """
+    tile = tile.sort_by("block")
+    blocks, vertices, copies = (tile[name].to_numpy() for name in ("block", "vertex", "copies"))
+    left = slice(0, np.count_nonzero(blocks == tile["low"][0].as_py()))
+    right = slice(np.count_nonzero(blocks != tile["high"][0].as_py()), len(blocks))
     sets = Lists.from_arrow(tile["shingles"])
-    common = _overlaps(sets)
-    union = sets.sizes[:, None] + sets.sizes - common
-    linked = common * threshold.denominator >= union * threshold.numerator
-    linked &= _overlaps(Lists.from_arrow(tile["earlier_pools"])) == 0
-    side = tile["vertex" if tile["low"][0] == tile["high"][0] else "block"].to_numpy()
-    linked &= side[:, None] != side
-    vertices, links = tile["vertex"].to_numpy(), linked @ tile["copies"].to_numpy()
-    roots = smallest_connected(len(sets), *np.nonzero(np.triu(linked)))
+    # common / (a + b - common) >= p / q is the same as common * (p + q) >= (a + b) * p.
+    p, q = threshold.as_integer_ratio()
+    needed = sets.sizes * p
+    linked = _overlaps(sets, left, right) * (p + q) >= needed[left, None] + needed[right]
+    linked &= _overlaps(Lists.from_arrow(tile["earlier_pools"]), left, right) == 0
+    linked = np.triu(linked, 1 - right.start)
+    links = np.zeros(len(blocks), np.int64)
+    links[left] += linked @ copies[right]
+    links[right] += copies[left] @ linked
+    roots = _roots(linked, right.start, len(blocks))
     return pa.table({"src": vertices, "dst": vertices[roots], "links": links}).filter(links > 0)
 
 
-def _overlaps(sets: Lists) -> np.ndarray:
-    """How many values each two different sets share, as products of incidence matrices."""
+def _overlaps(sets: Lists, left: slice, right: slice) -> np.ndarray:
+    """How many values each left set shares with each other right one, by matrix products."""
     _, values, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     is_telling = (holders > 1) & (holders < len(sets))
     rows = sets.owners()[is_telling[values]]
     columns = offsets(is_telling)[values[is_telling[values]]]
-    common = np.full((len(sets), len(sets)), np.count_nonzero(holders == len(sets)))
+    shape = len(sets.sizes[left]), len(sets.sizes[right])
+    common = np.full(shape, np.count_nonzero(holders == len(sets)))
     telling, width = np.count_nonzero(is_telling), _MATRIX_CELLS // len(sets)
     for first in range(0, telling, width):
         inside = (columns >= first) & (columns < first + width)
         holds = np.zeros((len(sets), min(width, telling - first)), np.float32)
         holds[rows[inside], columns[inside] - first] = 1
-        common += (holds @ holds.T).astype(np.int64)
+        common += (holds[left] @ holds[right].T).astype(np.int32)
     return common
 
 
+def _roots(linked: np.ndarray, first_column: int, count: int) -> np.ndarray:
+    """The first set of each component. Rounds of one link per set spare listing all the links."""
+    roots = np.arange(count)
+    while (crossing := linked & (roots[: len(linked), None] != roots[first_column:])).any():
+        rows, columns = (np.flatnonzero(crossing.any(axis)) for axis in (1, 0))
+        left = np.concatenate([rows, crossing.argmax(0)[columns]])
+        right = np.concatenate([crossing.argmax(1)[rows], columns]) + first_column
+        roots = smallest_connected(count, roots[left], roots[right])[roots]
+    return roots
+
+
 def _describe(rows: DataFrame, sets: DataFrame, suspects: DataFrame, links: DataFrame) -> DataFrame:
     """Carry the components and link counts of the sets back to their rows."""
     degrees = links.groupBy(F.col("src").alias("vertex")).agg(F.sum("links").alias("links"))
