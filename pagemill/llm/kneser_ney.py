@@ -96,7 +96,8 @@ def estimate(counts: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("model", context)
     total = F.sum("count").over(siblings)
     shares = materialize(
-        grams.join(discounts, ["model", "order"])
+        # One row per order of each model.
+        grams.join(F.broadcast(discounts), ["model", "order"])
         .withColumn("own", (F.col("count") - F.col("discount")) / total)
         .withColumn("spare", F.col("discount") * F.count("*").over(siblings) / total)
     )
