@@ -158,12 +158,16 @@ def _make_ipv6(shape: str, random: Random) -> str:
 
 @dataclass(frozen=True)
 class Format:
-    """A kind with a fixed form. ``read`` gives a match's value and shape, or None if it is none."""
+    """A kind with a fixed form. ``read`` gives a match's value and shape, or None if it is none.
+
+    The pattern of an ``open_ended`` kind may run on into the words after the entity.
+    """
 
     pattern: str
     read: Callable[[str], tuple[str, str] | None]
     make: Callable[[str, Random], str]
     write: Callable[[str, str], str]
+    open_ended: bool = False
 
 
 # Where two kinds match at the same place, the longer match wins, then the one listed first.
@@ -176,6 +180,7 @@ FORMATS = {
         _read_iban,
         _make_iban,
         _in_layout,
+        open_ended=True,
     ),
     "card": Format(
         r"\b[2-6][0-9]{3}(?:[0-9]{9,15}|([ -])(?:[0-9]{4}\1[0-9]{4}|[0-9]{6})\1[0-9]{4,5})\b",
@@ -226,11 +231,21 @@ def find_mentions(text: str) -> list[Mention]:
 
 def _formatted(text: str) -> Iterator[Mention]:
     for kind, form in FORMATS.items():
-        for match in re.finditer(form.pattern, text):
+        for match in (_every_match if form.open_ended else re.finditer)(form.pattern, text):
             if entity := form.read(match[0]):
                 yield Mention(*match.span(), kind, *entity)
 
 
+def _every_match(pattern: str, text: str) -> Iterator[re.Match]:
+    """Also the matches that start inside another, or end at one of its spaces."""
+    compiled, start = re.compile(pattern), 0
+    while match := compiled.search(text, start):
+        start = match.start() + 1
+        while match:
+            yield match
+            match = compiled.fullmatch(text, match.start(), text.rfind(" ", *match.span()))
+
+
 def make_up(kind: str, shape: str, random: Random, attempt: int) -> str:
     """A value of this kind and shape."""
     if kind in FORMATS:

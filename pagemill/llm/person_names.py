@@ -1,12 +1,13 @@
 """Finding the names of people, and making up names of the same gender and script.
 
-A person is a known given name before a capitalised word, or a title before one. Given names and
-surnames are entities of their own, so relatives keep a common surname, and a later "Ms Weber" or a
-bare "Weber" in the same text follows "Anna Weber".
+A person is a title or a known given name, any middle names, initials and particles, and then a
+capitalised word. The parts of a name are entities of their own, so relatives keep a common surname,
+and a later "Ms Weber" or a bare "Weber" in the same text follows "Anna Weber".
 """
 
 import re
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Iterator, Mapping
 from random import Random
 
 KIND = "name"
@@ -25,6 +26,8 @@ GIVEN_NAMES = {
     "Ольга Светлана Татьяна Юлия",
     "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Евгений Иван Игорь Максим Михаил "
     "Николай Павел Пётр Сергей",
+    "greek female": "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
+    "greek male": "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
 # Stand-ins for them. None is on the lists above, so a corpus cannot use them all up.
 SPARE_NAMES = {
@@ -36,60 +39,89 @@ SPARE_NAMES = {
     "Полина Раиса Тамара Ульяна Яна",
     "cyrillic male": "Аркадий Борис Вадим Геннадий Глеб Григорий Захар Леонид Матвей Руслан "
     "Степан Тимофей Фёдор Эдуард Яков Ярослав",
+    "greek female": "Αλίκη Αριάδνη Δανάη Δάφνη Ηλέκτρα Θάλεια Ισμήνη Λυδία Μυρτώ Νεφέλη Φοίβη Χλόη",
+    "greek male": "Αχιλλέας Ερμής Θωμάς Ιάσονας Λεωνίδας Λουκάς Μάρκος Ορέστης Στέφανος Φίλιππος",
 }
 # The consonants and vowels from which surnames are built.
-_SOUNDS = {"latin": ("bdfghklmnprstvw", "aeiou"), "cyrillic": ("бвгдзклмнпрст", "аеиоу")}
+_SOUNDS = {
+    "latin": ("bdfghklmnprstvw", "aeiou"),
+    "cyrillic": ("бвгдзклмнпрст", "аеиоу"),
+    "greek": ("βγδζκλμνπρτφχ", "αειο"),
+}
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta г-н г-жа"
-# Russian surnames that take a final "а" for a woman.
-_FEMININE = re.compile(r"(?<=[оеё]в|ин)а$", re.IGNORECASE)
+_PARTICLES = "da de del den der di du la le van von"
+# The masculine and feminine endings of Russian patronymics and surnames, and of Greek surnames.
+_FEMININE_OF = {
+    "ович": "овна",
+    "евич": "евна",
+    "ский": "ская",
+    "цкий": "цкая",
+    "ов": "ова",
+    "ев": "ева",
+    "ёв": "ёва",
+    "ин": "ина",
+    "ος": "ου",
+    "ης": "η",
+    "ας": "α",
+}
+_MASCULINE_OF = {feminine: masculine for masculine, feminine in _FEMININE_OF.items()}
+
+
+def _script(letter: str) -> str:
+    return unicodedata.name(letter).split()[0].lower()
+
 
 _SHAPE_OF = {name.lower(): shape for shape, names in GIVEN_NAMES.items() for name in names.split()}
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _TITLE = "|".join(_TITLES.split())
-_CAPITALISED = r"[A-ZÀ-ÖØ-ÞА-ЯЁ](?:['’-]?[^\W\d_])+(?<!['’]s)"
-_PERSON = re.compile(
-    rf"\b(?:(?:{_TITLE})\.? (?:({_GIVEN}) )?|({_GIVEN}) )(?:({_GIVEN}) |[A-ZА-Я]\. )?"
-    rf"({_CAPITALISED})\b"
-)
-HINT = rf"(?:{_GIVEN}|{_TITLE})\.? \p{{Lu}}"
+_PARTICLE = "|".join(_PARTICLES.split())
+_CAPITALS = "".join(c for c in map(chr, range(0x500)) if c.isupper() and _script(c) in _SOUNDS)
+_CAPITALISED = rf"(?!(?:{_TITLE})\b)[{_CAPITALS}](?:['’-]?[^\W\d_])+(?<!['’]s)\b"
+_WORD = re.compile(rf"\b{_CAPITALISED}")
+_MIDDLE = rf"(?:{_GIVEN}|[{_CAPITALS}]\.|[А-ЯЁ][а-яё]+(?:ич|вна|чна))"
+_SURNAME = rf"(?:{_MIDDLE} ){{0,3}}(?:(?:{_PARTICLE}) ){{0,2}}{_CAPITALISED}"
+_PERSON = re.compile(rf"\b(?:(?:{_TITLE})\.? (?:{_CAPITALISED} )?|(?:{_GIVEN}) ){_SURNAME}")
+HINT = rf"(?:{_GIVEN}|{_TITLE})\.? (?:(?:{_PARTICLE}) )*\p{{Lu}}"
 
 
 def find_names(text: str) -> Iterator[tuple[int, int, str, str, str]]:
     """The start, end, kind, value and shape of each part of a name, wherever it recurs."""
-    parts = {}
-    for *given_names, surname in _PERSON.findall(text):
-        for name in (*filter(None, given_names), surname):
-            parts[_value(name)] = _shape(_value(name))
-    if parts:
-        for word in re.finditer(rf"\b{_CAPITALISED}\b", text):
-            if (value := _value(word[0])) in parts:
-                yield *word.span(), KIND, value, parts[value]
+    parts = {_value(part) for person in _PERSON.findall(text) for part in _WORD.findall(person)}
+    for word in _WORD.finditer(text) if parts else ():
+        if (value := _value(word[0])) in parts:
+            yield *word.span(), KIND, value, _shape(value)
+
+
+def _ending(name: str, endings: Mapping[str, str]) -> str:
+    return next((ending for ending in endings if name.endswith(ending)), "")
+
+
+def _with_other_ending(name: str, endings: Mapping[str, str]) -> str:
+    ending = _ending(name, endings)
+    return name.removesuffix(ending) + endings.get(ending, "")
 
 
 def _value(name: str) -> str:
     name = name.lower()
-    return name if name in _SHAPE_OF else _FEMININE.sub("", name)
+    return name if name in _SHAPE_OF else _with_other_ending(name, _MASCULINE_OF)
 
 
 def _shape(value: str) -> str:
-    if value in _SHAPE_OF:
-        return _SHAPE_OF[value]
-    script = "cyrillic" if value[0] >= "а" else "latin"
-    return f"{script} {'inflected' if _FEMININE.search(value + 'а') else 'surname'}"
+    return _SHAPE_OF.get(value) or f"{_script(value[0])} -{_ending(value, _FEMININE_OF)}"
 
 
 def make_name(shape: str, random: Random, attempt: int) -> str:
     """A name in lower case. Later attempts choose among longer, and so among more, names."""
     if shape in SPARE_NAMES:
         return "-".join(random.sample(SPARE_NAMES[shape].split(), 1 + attempt // 3)).lower()
-    script, form = shape.split()
+    script, ending = shape.split(" -")
     consonants, vowels = _SOUNDS[script]
     sounds = [consonants, vowels] * (2 + attempt // 2) + [consonants]
-    return "".join(map(random.choice, sounds)) + ("ов" if form == "inflected" else "")
+    return "".join(map(random.choice, sounds)) + ending
 
 
 def write_name(surface: str, name: str) -> str:
     """A made-up name with the capitals and the feminine ending of the original."""
     if _value(surface) != surface.lower():
-        name += "а"
+        name = _with_other_ending(name, _FEMININE_OF)
     return name.upper() if surface.isupper() else name.title()
