@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions.binding import once
+from pagemill.functions.binding import let, once
 from pagemill.operators.skew import skew_join
 from pagemill.scratch import materialize, materialize_and_count
 
@@ -132,13 +132,39 @@ def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page, as ``host/path?query``; null without a host.
 
     Dropped are the scheme, user, default port, ``www.``, fragment, tracking parameters, and
-    repeated or final slashes. The other parameters are sorted.
+    repeated or final slashes. Dot segments are resolved, needless percent escapes are decoded, and
+    the other parameters are sorted.
     """
     host = F.regexp_replace(host_of(url), r"(?s)^(?:.*@)?(?:www\.)?|\.?(?::(?:80|443)?)?\z", "")
-    path = F.regexp_replace(_part(url, 2), r"/\.?(?=/|\z)", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
+    path, query = (let(_part(url, number), _with_plain_escapes) for number in (2, 3))
+    parameters = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING))
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"(?s)^(?=.)", "?")
-    return F.when(host != "", F.concat(host, path, query))
+    return F.when(host != "", F.concat(host, _shortest_path(path), query))
+
+
+def _with_plain_escapes(text: Column) -> Column:
+    """Decode the escapes of unreserved characters and upper-case the others (RFC 3986, 6.2.2)."""
+
+    def respelled(piece: Column) -> Column:
+        escape = F.upper(F.substring(piece, 1, 3))
+        character = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).cast("int"))
+        plain = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(escape)
+        rest = F.substr(piece, F.lit(4))
+        return F.when(piece.rlike("^%[0-9A-Fa-f]{2}"), F.concat(plain, rest)).otherwise(piece)
+
+    pieces = F.transform(F.split(text, "(?=%)"), respelled)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _shortest_path(path: Column) -> Column:
+    def step(kept: Column, segment: Column) -> Column:
+        return (
+            F.when(segment.isin("", "."), kept)
+            .when(segment == "..", F.regexp_extract(kept, "(?s)^(.*)/", 1))
+            .otherwise(F.concat_ws("/", kept, segment))
+        )
+
+    return F.aggregate(F.split(path, "/"), F.lit(""), step)
 
 
 def _part(url: Column, number: int) -> Column:

@@ -66,3 +66,20 @@ def test_empty_tables(spark):
     one, none = pages_at(spark, ["http://a.net/"]), pages_at(spark, [])
     assert judge_urls(one, build_block_list(none)).first().verdict == "allow"
     assert judge_urls(none, build_block_list(one)).collect() == []
+
+
+def test_escapes_and_dot_segments_do_not_hide_a_listed_page(spark):
+    listed = spark.createDataFrame([("http://a.example/b-c/%d1%8f?q=%2fx",)], "url STRING")
+    verdicts = {
+        "/%62%2Dc/%D1%8F?%71=%2Fx": "block",
+        "/x/y/../%2e%2E/b-c/./%d1%8F/?q=%2f%78": "block",
+        "/../b-c/%d1%8f?q=%2fx": "block",
+        "/b-c%2F%d1%8f?q=%2fx": "allow",
+        "/%2562-c/%d1%8f?q=%2fx": "allow",
+        "/b-c/%d1%8f/..?q=%2fx": "allow",
+        "/100%/%zz/%4?%": "allow",
+    }
+    urls = [(number, f"https://a.example{rest}") for number, rest in enumerate(verdicts)]
+    pages = spark.createDataFrame(urls, "page_id LONG, url STRING")
+    judged = sorted(judge_urls(pages, build_block_list(listed)).collect())
+    assert [row.verdict for row in judged] == list(verdicts.values())
