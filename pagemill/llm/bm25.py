@@ -31,7 +31,7 @@ _WAVE_GROWTH = 8
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """A table of ``shards``, and the statistics of the whole corpus."""
+    """A table of ``shards``, each with a random ``lot``, and the whole corpus's statistics."""
 
     shards: DataFrame
     n_shards: int
@@ -59,7 +59,10 @@ def build_index(docs: DataFrame, *, shard_docs: int = 4096) -> SearchIndex:
 
     named = docs.select(F.col("doc_id").cast("long"), text_column()).dropna(subset="doc_id")
     totals = F.array(F.count("*"), F.sum(F.size("doc_ids")), F.sum("n_words"))
-    shards, counts = materialize_and_measure(named.mapInArrow(index_batches, SHARD), totals)
+    # As a stored column, the lot lets the small first waves of a search skip most row groups.
+    lot = F.pmod(F.xxhash64("doc_ids"), F.lit(_LOTS))
+    indexed = named.mapInArrow(index_batches, SHARD).withColumn("lot", lot)
+    shards, counts = materialize_and_measure(indexed, totals)
     return SearchIndex(shards, *(count or 0 for count in counts))
 
 
@@ -112,14 +115,13 @@ def _search_block(index: SearchIndex, terms: DataFrame, scoring: Scoring) -> Dat
     block = spark.sparkContext.broadcast(
         (query_ids, vocabulary, idf, numbers.astype(np.int32), offsets(sizes))
     )
-    lot = F.pmod(F.xxhash64("doc_ids"), F.lit(_LOTS))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     best, floors = None, np.zeros(len(query_ids))
     for first, last in pairwise(_wave_bounds(index.n_shards)):
         if best is not None:
             kth = best.where(F.col("rank") == scoring.k).toArrow()
             floors[np.searchsorted(query_ids, kth["query_id"].to_numpy())] = kth["score"].to_numpy()
-        found = index.shards.where(lot.between(first, last - 1)).mapInArrow(
+        found = index.shards.where(F.col("lot").between(first, last - 1)).mapInArrow(
             partial(_search_shards, block=block, floors=floors, scoring=scoring),
             "query_id LONG, doc_id LONG, score DOUBLE",
         )
