@@ -10,10 +10,12 @@ shuffle a few numbers per page and no text.
 page that it has visited, or before a URL that has no page.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.operators.skew import find_hot_keys, skew_join
+from pagemill.operators.skew import HotKeys, find_hot_keys, fits_broadcast, skew_join
 from pagemill.scratch import materialize, materialize_and_measure
 
 _STRIDE = 6
@@ -71,13 +73,38 @@ def _walk(starts: DataFrame, pages: DataFrame, origin: Column, max_pages: Column
 
 
 def _stride(state: DataFrame, span: int) -> DataFrame:
-    """Apply the jumps ``_STRIDE - 1`` times. Visits keep every stop, jumps only the last.
+    """Apply the jumps ``_STRIDE - 1`` times. Visits keep every stop, jumps only the last."""
+    jumps = state.where("depth IS NULL").select("origin", "seq")
+    if (crowded := find_hot_keys(state, ["seq"])) or not fits_broadcast(state):
+        moving = _stops_by_routes(state, jumps, crowded)
+    else:
+        moving = _stops_by_lookup(state, jumps)
+    return (
+        moving.select("origin", "max_pages", "depth", F.posexplode("stops").alias("taken", "seq"))
+        .withColumn("depth", F.expr(f"depth + taken * {span}L"))
+        .where("seq IS NOT NULL")
+        .where(f"IF(depth IS NULL, taken = {_STRIDE - 1}, max_pages IS NULL OR depth < max_pages)")
+        # Keeping only the first visit to a page is what ends a walk that has entered a loop.
+        .groupBy("origin", "max_pages", "seq", F.isnull("depth").alias("is_jump"))
+        .agg(F.min("depth").alias("depth"))
+        .drop("is_jump")
+    )
+
+
+def _stops_by_lookup(state: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Add ``stops`` without a shuffle: all the joins share one broadcast of the jumps."""
+    stops = ["seq", *(f"stop_{taken}" for taken in range(1, _STRIDE))]
+    for here, onward in pairwise(stops):
+        state = state.join(F.broadcast(jumps.toDF(here, onward)), here, "left")
+    return state.withColumn("stops", F.array(*stops))
+
+
+def _stops_by_routes(state: DataFrame, jumps: DataFrame, crowded: HotKeys) -> DataFrame:
+    """Add ``stops`` by salted joins.
 
     The route from a page is its target followed by the route from that target. Every join is thus
     on a direct target, and one look at the state finds the pages that very many others lead to.
     """
-    crowded = find_hot_keys(state, ["seq"])
-    jumps = state.where("depth IS NULL").select("origin", "seq")
 
     def with_stops(rows: DataFrame, routes: DataFrame) -> DataFrame:
         joined = crowded.join(rows, routes, "left", spread_by="origin")
@@ -86,14 +113,4 @@ def _stride(state: DataFrame, span: int) -> DataFrame:
     routes = jumps.selectExpr("origin AS seq", "array(seq) AS stops")
     for _ in range(_STRIDE - 2):
         routes = with_stops(jumps, routes).selectExpr("origin AS seq", "stops")
-    moving, carried = with_stops(state, routes), ("origin", "max_pages", "depth")
-    return (
-        moving.select(*carried, F.posexplode("stops").alias("taken", "seq"))
-        .withColumn("depth", F.expr(f"depth + taken * {span}L"))
-        .where("seq IS NOT NULL")
-        .where(f"IF(depth IS NULL, taken = {_STRIDE - 1}, max_pages IS NULL OR depth < max_pages)")
-        # Keeping only the first visit to a page is what ends a walk that has entered a loop.
-        .groupBy("origin", "max_pages", "seq", F.isnull("depth").alias("is_jump"))
-        .agg(F.min("depth").alias("depth"))
-        .drop("is_jump")
-    )
+    return with_stops(state, routes)

@@ -80,6 +80,11 @@ def source_bytes(rows: DataFrame) -> int:
     return max(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the files of a stored table are within the session's limit for broadcast joins."""
+    return source_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out a table that may be a single row group, before costly work on each of its rows."""
     size = source_bytes(rows)

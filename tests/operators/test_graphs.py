@@ -52,7 +52,7 @@ def test_a_page_that_most_others_lead_to_is_spread_over_tasks(spark, configure,
     assert len(largest_groups) == 6 and max(largest_groups) < 1000
 
 
-def test_chains_that_are_long_merge_loop_and_break(spark):
+def test_chains_that_are_long_merge_loop_and_break(spark, either_path):
     rng = random.Random(2)
     successor = {f"p{n}": rng.choice([None, *[f"p{rng.randrange(110)}"] * 9]) for n in range(100)}
     successor |= {f"long{n}": f"long{n + 1}" if n < 299 else "long7" for n in range(300)}
