@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pagemill import plans, streaming
 from pagemill.session import build_session
 
+Job = Callable[..., DataFrame]
+
 
 def seconds(text: str) -> timedelta:
     """A period given as a number of seconds."""
@@ -47,7 +49,7 @@ class _StoreMapping(argparse.Action):
         setattr(namespace, self.dest, dict(values))
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     """Every public function of ``(spark, data_dir)`` in the batch and streaming packages."""
     jobs = {}
     for package in (plans, streaming):
@@ -60,12 +62,12 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``jobs``, by default for :func:`all_jobs`."""
     parser = argparse.ArgumentParser(prog="pagemill", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        summary = inspect.getdoc(job)
+    for job in jobs or all_jobs().values():
+        name, summary = job.__name__, inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -93,9 +95,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = ()) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     log = logging.getLogger("pagemill")
