@@ -12,7 +12,6 @@ import hashlib
 import json
 import re
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,7 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagemill.llm.documents import other_columns, pieces
-from pagemill.llm.warc_records import Headers, by_name, format_record, split_message
+from pagemill.llm.http_bodies import Body, Unreadable, decoded, unchunked, unpacked
+from pagemill.llm.warc_records import by_name, format_record, split_message
 from pagemill.markup.tree import Element, parse
 
 _DERIVED = (
@@ -31,10 +31,6 @@ _DERIVED = (
     "problem STRING, record BINARY"
 )
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
-_CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w:-]+)""", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r?\n")
-# How zlib is told to read each content encoding. Some servers send deflate without its header.
-_ZLIB_WINDOWS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
 # Elements whose text a browser does not show, and those that it starts on a new line.
 _HIDDEN = frozenset("head iframe noembed noframes noscript script style template title".split())
 _BREAKING = frozenset(
@@ -44,10 +40,6 @@ _BREAKING = frozenset(
 )
 
 
-class _Unreadable(Exception):
-    """A response cannot be converted; the argument says why."""
-
-
 def derive_records(records: DataFrame, *, max_payload_bytes: int = 256 << 20) -> DataFrame:
     """Turn each response ``record`` into a ``metadata`` row and a ``conversion`` row.
 
@@ -57,8 +49,9 @@ def derive_records(records: DataFrame, *, max_payload_bytes: int = 256 << 20) ->
 
     ``problem`` says what was wrong, if anything. A null, cut-off or unnamed record gives one row
     that holds only ``malformed``. A payload that is ``not_text``, ``undecodable``, or ``too_large``
-    when unpacked gives the metadata row alone. With a ``digest_mismatch`` both rows are made. An
-    empty page has an empty conversion, and a repeated response gives the same rows again.
+    when unpacked gives the metadata row alone. With a ``digest_mismatch``, or chunks or compressed
+    data that are ``cut_off``, both rows are made from what is there. An empty page has an empty
+    conversion, and a repeated response gives the same rows again.
     """
     derived = StructType.fromDDL(_DERIVED)
     schema = to_arrow_schema(derived)
@@ -96,16 +89,17 @@ def _derive(record: bytes, max_payload_bytes: int) -> list[dict]:
         status, http_headers, payload = split_message(block)
     else:
         status, http_headers, payload = None, [], block
-    described_by = http_headers if status else warc_headers
-    is_intact = _digest_holds(source.get("warc-block-digest"), block)
-    problem = None if is_intact else "digest_mismatch"
+    fields = by_name(http_headers) if status else source
+    body = unchunked(payload, fields.get("transfer-encoding", ""))
+    problem = None if _is_intact(source, block, payload, body.data) else "digest_mismatch"
     facts = {"warc_headers": warc_headers, "http_status": status, "http_headers": http_headers}
     rows = []
     try:
-        text, page = _read_payload(described_by, payload, max_payload_bytes)
+        text, page, is_complete = _read_body(fields, body, max_payload_bytes)
         rows.append(_row("conversion", source, "text/plain; charset=utf-8", text))
         facts |= {**page, "conversion_record_id": rows[0]["record_id"]}
-    except _Unreadable as reason:
+        problem = problem or (None if is_complete else "cut_off")
+    except Unreadable as reason:
         problem = problem or str(reason)
     metadata = _row("metadata", source, "application/json", json.dumps(facts, ensure_ascii=False))
     return [{**row, "problem": problem} for row in (metadata, *rows)]
@@ -137,6 +131,13 @@ def _row(warc_type: str, source: dict[str, str], content_type: str, content: str
     return {**row, "record": format_record(headers, block)}
 
 
+def _is_intact(source: dict[str, str], block: bytes, *payloads: bytes) -> bool:
+    """Check the block, or else the payload, which crawlers digest with or without its chunking."""
+    if labelled := source.get("warc-block-digest"):
+        return _digest_holds(labelled, block)
+    return any(_digest_holds(source.get("warc-payload-digest"), data) for data in payloads)
+
+
 def _digest_holds(labelled: str | None, data: bytes) -> bool:
     """Whether ``algorithm:value``, in hex or Base32, fits. A missing or unknown one is trusted."""
     algorithm, _, value = (labelled or "").lower().partition(":")
@@ -148,47 +149,17 @@ def _digest_holds(labelled: str | None, data: bytes) -> bool:
     )
 
 
-def _read_payload(headers: Headers, payload: bytes, max_bytes: int) -> tuple[str, dict]:
-    """The plain text of a payload, and for a page its title and links."""
-    fields = by_name(headers)
+def _read_body(fields: dict[str, str], body: Body, max_bytes: int) -> tuple[str, dict, bool]:
+    """The plain text of a body, a page's title and links, and whether the body was whole."""
     content_type = fields.get("content-type", "").lower()
     media_type = content_type.partition(";")[0].strip()
-    if media_type not in _HTML_TYPES and not media_type.startswith("text/"):
-        raise _Unreadable("not_text")
-    if "chunked" in fields.get("transfer-encoding", "").lower():
-        payload = _unchunked(payload)
-    payload = _unpacked(payload, fields.get("content-encoding", "").lower(), max_bytes)
-    charset = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, 1024)
-    try:
-        text = payload.decode(charset[1].decode() if charset else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        text = payload.decode(errors="replace")
-    return _read_page(parse(text)) if media_type in _HTML_TYPES else (text, {})
-
-
-def _unchunked(payload: bytes) -> bytes:
-    """Join the chunks. Some crawlers have done so already and kept the header."""
-    chunks, at = [], 0
-    while size := _CHUNK_SIZE.match(payload, at):
-        at = min(size.end() + int(size[1], 16), len(payload))
-        chunks.append(payload[size.end() : at])
-        if not chunks[-1]:
-            break
-    return b"".join(chunks) if chunks else payload
-
-
-def _unpacked(payload: bytes, encoding: str, max_bytes: int) -> bytes:
-    if encoding in ("", "identity"):
-        return payload
-    for window in _ZLIB_WINDOWS.get(encoding, ()):
-        try:
-            data = zlib.decompressobj(window).decompress(payload, max_bytes + 1)
-        except zlib.error:
-            continue
-        if len(data) > max_bytes:
-            raise _Unreadable("too_large")
-        return data
-    raise _Unreadable("undecodable")
+    is_html = media_type in _HTML_TYPES
+    if not (is_html or media_type.startswith("text/")):
+        raise Unreadable("not_text")
+    body = unpacked(body, fields.get("content-encoding", ""), max_bytes)
+    content = decoded(body.data, content_type, is_html)
+    text, page = _read_page(parse(content)) if is_html else (content, {})
+    return text, page, body.is_whole
 
 
 def _read_page(document: Element) -> tuple[str, dict]:

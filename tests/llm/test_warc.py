@@ -42,6 +42,15 @@ def records(spark, values):
     return table(spark, enumerate(values), "n INT, record BINARY")
 
 
+def outcomes(spark, sources) -> list[tuple]:
+    """For each source, its problem and then its text, as far as it gives those rows."""
+    found = [()] * len(sources)
+    for row in derive_records(records(spark, sources), max_payload_bytes=1000).collect():
+        is_text = row.warc_type == "conversion"
+        found[row.n] += (opened(row.record)[1].decode() if is_text else row.problem,)
+    return found
+
+
 def test_both_records_refer_to_the_response(spark):
     source = response(PAGE.encode(), "Content-Type: text/html", "Link: a", "Link: b")
     derived = derive_records(with_clashing(records(spark, [source] * 2), "problem"))
@@ -85,14 +94,46 @@ def test_encodings_and_damage(spark):
         None: ("malformed",),
         response(b"GET /", kind="request"): (),
     }
-    found = [()] * len(expected)
-    for row in derive_records(records(spark, expected), max_payload_bytes=1000).collect():
-        is_text = row.warc_type == "conversion"
-        found[row.n] += (opened(row.record)[1].decode() if is_text else row.problem,)
-    assert found == list(expected.values())
+    assert outcomes(spark, expected) == list(expected.values())
     assert derive_records(records(spark, [])).collect() == []
 
 
+def test_no_part_of_a_payload_is_lost_unnoticed(spark):
+    gzipped, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
+    stored = gzip.compress(b"first second", compresslevel=0)
+    expected = {
+        response(gzip.compress(b"one ") + gzip.compress(b"two"), gzipped): (None, "one two"),
+        response(gzip.compress(b"padded") + b"\r\n", gzipped): (None, "padded"),
+        response(gzip.compress(b"0" * 600) * 2, gzipped): ("too_large",),
+        response(stored[: stored.index(b" second")], gzipped): ("cut_off", "first"),
+        response(b"", gzipped): (None, ""),
+        response(b"Dear reader,\r\nwelcome", chunked): (None, "Dear reader, welcome"),
+        response(b"4\r\none \r\n9\r\ntwo", chunked): ("cut_off", "one two"),
+    }
+    assert outcomes(spark, expected) == list(expected.values())
+
+
+def test_characters_are_decoded_as_by_a_browser(spark):
+    latin = "Content-Type: text/html; charset=ISO-8859-1"
+    advice = "ещё charset=koi8-r"
+    expected = {
+        response("ещё".encode("utf-8-sig"), latin): "ещё",
+        response("ещё".encode("utf-16")): "ещё",
+        response("“5 €”".encode("cp1252"), latin): "“5 €”",
+        response("<script charset=koi8-r></script>ещё".encode()): "ещё",
+        response("<meta charset=utf-16>ещё".encode()): "ещё",
+        response('<META content="text/html; charset=koi8-r">ещё'.encode("koi8-r")): "ещё",
+        response(advice.encode(), "Content-Type: text/plain"): advice,
+    }
+    assert outcomes(spark, expected) == [(None, text) for text in expected.values()]
+
+
+def test_the_payload_digest_stands_in_for_a_missing_block_digest(spark):
+    source = response(b"old").replace(b"warc-block-digest", b"X-Other")
+    changed = source.replace(b"old", b"new")
+    assert outcomes(spark, [source, changed]) == [(None, "old"), ("digest_mismatch", "new")]
+
+
 def test_files_round_trip_and_a_second_write_adds_nothing(spark, tmp_path):
     sources = [response(f"{PAGE}\r\n\r\nWARC/1.0\r\n{n}".encode()) for n in range(30)]
     derived = derive_records(records(spark, [*sources, None]))
