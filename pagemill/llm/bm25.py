@@ -8,7 +8,7 @@ document the same score whatever shard it is in, and makes the merged ranking ex
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,7 +22,12 @@ from pagemill.llm.block_max import SHARD, Hits, Scoring, Shard, index_shard, ter
 from pagemill.llm.documents import from_texts, pieces, text_column
 from pagemill.llm.words import distinct
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import materialize, materialize_and_count, materialize_and_measure
+from pagemill.scratch import (
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+    read_together,
+)
 
 _SHARD_BYTES = 16 << 20
 _LOTS = 1 << 30
@@ -98,8 +103,8 @@ def search(
     scoring = Scoring(k, k1, b, max(index.n_words, 1) / max(index.n_docs, 1))
     blocks = max(1, math.ceil(count / block_terms))
     block_of = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    results = (_search_block(index, weighted.where(block_of == n), scoring) for n in range(blocks))
-    return reduce(DataFrame.union, results)
+    results = [_search_block(index, weighted.where(block_of == n), scoring) for n in range(blocks)]
+    return read_together(results)
 
 
 def _search_block(index: SearchIndex, terms: DataFrame, scoring: Scoring) -> DataFrame:
