@@ -2,9 +2,11 @@
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some
 of them ``toxic``, and ``benchmark`` holds the ``item_id`` and ``text`` of evaluation items.
+``pages`` has a ``page_id`` and a ``url``.
 """
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,17 @@ from pagemill.llm.language_id import train_language_identifier
 from pagemill.llm.secret_scan import PATTERNS, scan_secrets
 from pagemill.llm.surrogates import replace_personal_data
 from pagemill.llm.toxicity import ToxicityModel, train_toxicity_model
+from pagemill.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    Rule,
+    build_block_list,
+    judge_urls,
+    read_listed_urls,
+)
+from pagemill.llm.warc_derivatives import derive_records
+from pagemill.llm.warc_records import read_warc, write_warc
+from pagemill.scratch import materialize
 
 SECRET_SETTING = "spark.pagemill.surrogateSecret"
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -28,6 +41,41 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(*columns or ["*"])
 
 
+def url_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    block_list: str | None = None,
+    block: Sequence[str] = (),
+    allow: Sequence[str] = (),
+) -> DataFrame:
+    """Judge each page's URL by site rules and by a list of blocked URLs.
+
+    ``block_list`` names text files with one URL to a line, by default ``block_list.txt`` in the
+    data folder. ``block`` and ``allow`` name sites like ``example.org/ads/``. The longest one that
+    fits decides, and a site in both is blocked.
+    """
+    rules = [Rule.parse(BLOCK, site) for site in block]
+    rules += [Rule.parse(ALLOW, site) for site in allow]
+    listed = read_listed_urls(spark, block_list or f"{data_dir}/block_list.txt")
+    pages = read_table(spark, data_dir, "pages", "page_id", "url")
+    return judge_urls(pages, build_block_list(listed), rules)
+
+
+def convert_archives(
+    spark: SparkSession, data_dir: str, *, archive_folder: str | None = None
+) -> DataFrame:
+    """Derive metadata and text records from the ``.warc`` and ``.warc.gz`` files of a folder.
+
+    With ``archive_folder``, the new records are also written there as ``.warc.gz`` files.
+    """
+    derived = derive_records(read_warc(spark, f"{data_dir}/*.{{warc,warc.gz}}"))
+    if archive_folder:
+        derived = materialize(derived)
+        write_warc(derived, archive_folder)
+    return derived
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the credentials in each document, without repeating them.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.binding import let, once
@@ -41,6 +41,12 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is {ALLOW!r} or {BLOCK!r}.")
 
+    @classmethod
+    def parse(cls, verdict: str, site: str) -> "Rule":
+        """The rule for a host with or without a path, such as ``example.org/ads/``."""
+        host, _, path = site.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     def __str__(self) -> str:
         return self.host + self.path
 
@@ -67,6 +73,17 @@ class BlockList:
         return probed.select(*rows.columns, maybe_listed.alias("maybe_listed"))
 
 
+def read_listed_urls(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url`` on each line of the text files at ``path``, which may leave out the scheme.
+
+    Blank lines and comments, which start with ``#``, are skipped.
+    """
+    entry = F.regexp_extract("value", r"^[\s\uFEFF]*+([^\s#]*)", 1)
+    has_scheme = entry.rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
+    url = F.when(has_scheme, entry).otherwise(F.concat(F.lit("http://"), entry))
+    return spark.read.text(path).where(entry != "").select(url.alias("url"))
+
+
 def build_block_list(
     listed: DataFrame, *, bits_per_url: int = 16, max_filter_bytes: int = 32 << 20
 ) -> BlockList:
