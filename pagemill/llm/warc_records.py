@@ -22,6 +22,8 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,10})\s*$")
 _BATCH_BYTES = 16 << 20
+_GZIP_START = b"\x1f\x8b\x08"
+_PADDING = re.compile(rb"\x00*")
 
 
 def split_message(message: bytes) -> tuple[str, Headers, bytes]:
@@ -49,7 +51,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and bytes of each ``record`` in the plain or gzipped WARC files at ``path``.
 
     A task holds one file as stored, up to Spark's limit of 2 GB, and unpacks it record by record.
-    Where a file is cut off or damaged, its last row is what could be read of that record.
+    A record that is cut off or damaged gives an incomplete or empty row, and reading goes on with
+    the next gzip member.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,26 +84,57 @@ def write_warc(records: DataFrame, folder: str, *, file_bytes: int = 64 << 20) -
         raise OSError(f"{refused} files could not be written to {folder}.")
 
 
+class _GzipMember(io.RawIOBase):
+    """One member of a gzip file as a stream. Once that is read, ``at`` is where the member ends."""
+
+    def __init__(self, content: bytes, at: int):
+        self._content, self.at = content, at
+        self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        inflater, data = self._inflater, b""
+        while not (data or inflater.eof):
+            packed = self._content[self.at : self.at + io.DEFAULT_BUFFER_SIZE]
+            if not packed:
+                raise EOFError
+            data = inflater.decompress(packed, len(buffer))
+            unread = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+            self.at += len(packed) - len(unread)
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _records_of(content: bytes) -> Iterator[bytes]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    if not content.startswith(_GZIP_START):
+        yield from _split_records(io.BytesIO(content))
+        return
+    at = 0
+    while 0 <= at < len(content):
+        member = _GzipMember(content, at)
+        try:
+            yield from _split_records(io.BufferedReader(member))
+            at = _PADDING.match(content, member.at).end()
+        except (EOFError, zlib.error):
+            yield b""
+            at = content.find(_GZIP_START, at + 1)
+
+
+def _split_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
     head = bytearray()
-    try:
-        for line in stream:
-            if line.strip():
-                head += line
-            elif head:
-                length = _CONTENT_LENGTH.search(head)
-                block = stream.read(int(length[1])) if length else b""
-                is_whole = length and len(block) == int(length[1])
-                yield bytes(head + line + block + (b"\r\n\r\n" if is_whole else b""))
-                head.clear()
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+    for line in stream:
+        if line.strip():
+            head += line
+        elif head:
+            length = _CONTENT_LENGTH.search(head)
+            block = stream.read(int(length[1])) if length else b""
+            is_whole = length and len(block) == int(length[1])
+            yield bytes(head + line + block + (b"\r\n\r\n" if is_whole else b""))
+            head.clear()
+    if head:
         yield bytes(head)
-    else:
-        if head:
-            yield bytes(head)
 
 
 def _in_batches(records: Iterable[bytes]) -> Iterator[list[bytes]]:

@@ -4,6 +4,9 @@ import base64
 import gzip
 import hashlib
 import json
+from random import Random
+
+import pytest
 
 from pagemill.llm.warc_derivatives import derive_records
 from pagemill.llm.warc_records import read_warc, write_warc
@@ -150,3 +153,19 @@ def test_a_cut_off_file_keeps_its_whole_records(spark, tmp_path):
     derived = derive_records(read_warc(spark, str(tmp_path))).collect()
     kinds = [row.warc_type or row.problem for row in derived]
     assert kinds == ["metadata", "conversion", "malformed"] * 2
+
+
+@pytest.mark.parametrize("place", [0, 40, -8], ids=["header", "data", "checksum"])
+def test_reading_goes_on_after_a_damaged_member(spark, tmp_path, place):
+    sources = [response(b"page %d" % n) for n in range(4)]
+    members = [bytearray(gzip.compress(source, mtime=0)) for source in sources]
+    members[1][place] ^= 0xFF
+    (tmp_path / "damaged.warc.gz").write_bytes(b"".join(members))
+    found = [row.record for row in read_warc(spark, str(tmp_path)).collect()]
+    assert found == [sources[0], b"", *sources[2:]]
+
+
+def test_large_records_may_share_a_padded_member(spark, tmp_path):
+    sources = [response(Random(1).randbytes(300_000)), response(b"a" * 3_000_000), response(b"")]
+    (tmp_path / "whole.warc.gz").write_bytes((gzip.compress(b"".join(sources)) + bytes(99)) * 2)
+    assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == sources * 2
