@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagemill.scratch import materialize, scratch_scope
 from pagemill.sources.files import export_files
-from pagemill.sources.tables import ConcurrentWriteError, KeyedTable, Table
+from pagemill.sources.tables import PARTS_PER_CHECK, ConcurrentWriteError, KeyedTable, Table
 from tests.support.dataset import assert_rows
 
 BOOK = "url STRING, title STRING, price BIGINT, tags MAP<STRING, STRING>"
@@ -81,6 +81,14 @@ def test_a_log_of_many_batches_keeps_few_folders(spark, tmp_path, monkeypatch):
     assert_rows(log.read(), [(batch,) for batch in range(20)])
 
 
+def test_hundreds_of_batches_stay_few_folders_with_the_default_limits(spark, tmp_path):
+    log = Table(spark, str(tmp_path), "id BIGINT", compacts=True)
+    for batch in [*range(200), 0, 100, 199]:
+        log.append(spark.range(batch, batch + 1, 1, 1), f"batch.{batch}")
+    assert len({Path(file).parent for file in log.read().inputFiles()}) < PARTS_PER_CHECK
+    assert_rows(log.read(), [(batch,) for batch in range(200)])
+
+
 def test_replacing_deletes_nothing_and_leaves_readers_alone(spark, numbers):
     numbers.append(spark.range(1))
     earlier = numbers.read()
