@@ -53,10 +53,11 @@ class ToxicityModel:
 def train_toxicity_model(examples: DataFrame, *, dictionary_bytes: int = 64 << 10) -> ToxicityModel:
     """Learn from the whole ``text`` of every row whose ``toxic`` is 1 or 0. Nothing is sampled.
 
+    Copies of a text with one label are one example, so that they cannot drown out the other texts.
     Rows with a null text or label teach nothing. Without examples of both classes, every text gets
     the smoothed share of toxic examples as its score: 0.5 if there are none at all.
     """
-    rows = examples.select(F.col("toxic").cast("boolean"), text_column()).dropna()
+    rows = examples.select(F.col("toxic").cast("boolean"), text_column()).dropna().distinct()
     with scratch_scope(examples.sparkSession):
         rows = materialize(rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
         *trials, final = train_dictionaries(rows, _FOLDS, dictionary_bytes)
