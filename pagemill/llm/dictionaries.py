@@ -6,10 +6,14 @@ class apart. The toxic one holds the markers: words and stems that toxic texts h
 The ordinary one holds the parts of ordinary words that resemble a marker, and so takes away any
 gain that a harmless word would get from it. The toxic dictionary ends in the same parts, so a
 window without a marker compresses to the same length with both.
+
+A marker that is shorter than the shortest match is padded, in the dictionary and in the windows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,6 @@ from pagemill.llm.arrays import Lists, offsets, ranges
 from pagemill.llm.words import ALPHANUMERIC, GAP, simplified, word_bytes
 from pagemill.scratch import materialize
 
-# The content of the toxic dictionary, then of the ordinary one.
-Dictionaries = tuple[bytes, bytes]
-
 # Below 64 bytes zstandard stores literals as they are, so a match saves its full length.
 WINDOW_BYTES = 62
 _STRIDE = 50
@@ -36,9 +37,20 @@ _STEM_LENGTHS = (5, 7)
 _MIN_RATE_RATIO = 20
 _CHANCE_MARKERS = 50
 _EDGE, _SEPARATOR = bytes([GAP]), b"\n"
+# Punctuation becomes a gap, so no text brings this byte into a window.
+_PADDING = b"_"
 _CLASSES = {"toxic": True, "ordinary": False}
 
 
+@dataclass(frozen=True)
+class Dictionaries:
+    """The content of both dictionaries, and the markers that have to be padded to be matched."""
+
+    toxic: bytes
+    ordinary: bytes
+    short_markers: list[bytes]
+
+
 def train_dictionaries(examples: DataFrame, folds: int, size: int) -> list[Dictionaries]:
     """Train on all rows of ``fold``, ``toxic`` and ``text``; each class fills up to ``size`` bytes.
 
@@ -50,9 +62,11 @@ def train_dictionaries(examples: DataFrame, folds: int, size: int) -> list[Dicti
         kept = [fold for fold in range(folds) if fold != left_out]
         classes = [sum(F.col(f"{name}_{n}") for n in kept).alias(name) for name in _CLASSES]
         terms = counts.select("term", "contexts", *classes)
-        markers = _fitting(list(map(_as_in_windows, _markers(terms, size))), size)
-        ordinary = _content(_fitting(_lookalikes(terms, markers, size), size))
-        trained.append((_content(markers) + ordinary, ordinary))
+        markers = list(map(_as_in_windows, _markers(terms, size)))
+        short = [marker for marker in markers if len(marker) < _MIN_MATCH]
+        entries = _fitting(_padded(markers, short), size)
+        ordinary = _content(_fitting(_lookalikes(terms, markers[: len(entries)], size), size))
+        trained.append(Dictionaries(_content(entries) + ordinary, ordinary, short))
     return trained
 
 
@@ -100,6 +114,21 @@ def _as_in_windows(term: str) -> bytes:
     return _EDGE + term.encode().replace(b" ", _EDGE)
 
 
+def _padded(texts: Iterable[bytes], short_markers: Sequence[bytes]) -> list[bytes]:
+    """The texts with each use of a short marker filled up to the shortest match."""
+    words = _any_of(marker[:-1] for marker in short_markers)
+    words = re.compile(b"(?:%b)(?=%b)" % (words, _EDGE))
+
+    def filled(match: re.Match) -> bytes:
+        return match[0].ljust(_MIN_MATCH, _PADDING)
+
+    return [words.sub(filled, text) for text in texts]
+
+
+def _any_of(choices: Iterable[bytes]) -> bytes:
+    return b"|".join(map(re.escape, sorted(choices, key=len, reverse=True))) or b"(?!)"
+
+
 def _markers(terms: DataFrame, size: int) -> list[str]:
     """The terms that mark toxic text beyond chance, strongest first.
 
@@ -173,13 +202,18 @@ def window_gains(texts: pa.Array, dictionaries: Dictionaries) -> Lists:
     Windows overlap and cover the whole text, lower-cased and with punctuation made into gaps.
     """
     data = word_bytes(simplified(texts), ALPHANUMERIC)
+    if dictionaries.short_markers:
+        padded = _padded(map(bytes, data), dictionaries.short_markers)
+        sizes = np.fromiter(map(len, padded), np.int64)
+        data = Lists(np.frombuffer(b"".join(padded), np.uint8), offsets(sizes))
     counts = -(-(data.sizes - WINDOW_BYTES).clip(min=0) // _STRIDE) + 1
     starts = ranges(data.bounds[:-1], counts, _STRIDE)
     width = WINDOW_BYTES + _TAIL_BYTES
     windows = sliding_window_view(np.pad(data.values, (0, width)), width)[starts]
     lengths = (np.repeat(data.bounds[1:], counts) - starts).clip(max=WINDOW_BYTES)
     windows[np.arange(width) >= lengths[:, None]] = 0
-    toxic, ordinary = (np.fromiter(_lengths(windows, d), np.int64) for d in dictionaries)
+    contents = dictionaries.toxic, dictionaries.ordinary
+    toxic, ordinary = (np.fromiter(_lengths(windows, content), np.int64) for content in contents)
     return Lists(ordinary - toxic, offsets(counts))
 
 
