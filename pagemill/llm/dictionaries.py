@@ -7,6 +7,8 @@ The ordinary one holds the parts of ordinary words that resemble a marker, and s
 gain that a harmless word would get from it. The toxic dictionary ends in the same parts, so a
 window without a marker compresses to the same length with both.
 
+Where words cannot be told apart, in scripts without spaces and in runs of letters too long for a
+window, the character n-grams at every position of such an unbroken run can be markers as well.
 A marker that is shorter than the shortest match is padded, in the dictionary and in the windows.
 """
 
@@ -14,6 +16,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,15 @@ _STRIDE = 50
 _TAIL_BYTES = 18
 _MIN_MATCH = 6
 _STEM_LENGTHS = (5, 7)
+_LONGEST_WORD_BYTES = WINDOW_BYTES - 2
+_GRAM_LENGTHS = range(1, max(_STEM_LENGTHS) + 1)
+# So many characters on either side are the neighbours of an n-gram.
+_GRAM_MARGIN = 3
+# Thai, Lao, Tibetan, Myanmar, Khmer, the Tai scripts, Balinese, Javanese; kana, Bopomofo, Han, Yi.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u1950-\u1aaf\u1b00-\u1b7f\ua980-\ua9ff\uaa60-\uaadf"
+    "\u3005-\u312f\u31a0-\ua4cf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 _MIN_RATE_RATIO = 20
 _CHANCE_MARKERS = 50
 _EDGE, _SEPARATOR = bytes([GAP]), b"\n"
@@ -73,7 +85,7 @@ def train_dictionaries(examples: DataFrame, folds: int, size: int) -> list[Dicti
 def _term_counts(examples: DataFrame, folds: int) -> DataFrame:
     """Per term, its uses by class and fold, and its distinct ``contexts`` in toxic texts.
 
-    A text that repeats a word uses it once.
+    A text that repeats a word or an n-gram uses it once.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
     texts = examples.select("fold", "toxic", once(words).alias("words"))
@@ -83,9 +95,11 @@ def _term_counts(examples: DataFrame, folds: int) -> DataFrame:
         for fold in range(folds)
     ]
     terms = F.flatten(F.transform(F.array_distinct("words"), _terms))
+    runs = _unbroken_runs(texts)
     uses = (
         texts.select("fold", "toxic", F.explode(terms).alias("term"))
-        .where(F.octet_length("term") < WINDOW_BYTES)
+        .where(F.octet_length("term") <= WINDOW_BYTES)
+        .union(runs.select("fold", "toxic", _each_gram(margin=0)))
         .groupBy("term")
         .agg(*per_class_and_fold)
     )
@@ -94,10 +108,17 @@ def _term_counts(examples: DataFrame, folds: int) -> DataFrame:
         neighbours = F.xxhash64(F.get("words", place - 1), F.get("words", place + 1))
         return F.struct(word.alias("word"), neighbours.alias("neighbours"))
 
+    gram = F.substring("context", _GRAM_MARGIN + 1, F.col("length"))
+    grams_in_context = (
+        runs.where("toxic")
+        .select("length", _each_gram(_GRAM_MARGIN).alias("context"))
+        .select(F.xxhash64("context"), gram)
+    )
     contexts = (
         texts.where("toxic")
         .select(F.inline(F.transform("words", in_context)))
         .select("neighbours", F.explode(_terms(F.col("word"))).alias("term"))
+        .union(grams_in_context)
         .groupBy("term")
         .agg(F.count_distinct("neighbours").alias("contexts"))
     )
@@ -105,23 +126,70 @@ def _term_counts(examples: DataFrame, folds: int) -> DataFrame:
 
 
 def _terms(word: Column) -> Column:
-    """The word, closed by a space, and its stems, which also cover forms that were never seen."""
+    """The word, closed by a space, and its stems, which also cover forms that were never seen.
+
+    All begin with a space, which sets them apart from n-grams.
+    """
     stems = (F.when(F.length(word) >= size, F.left(word, F.lit(size))) for size in _STEM_LENGTHS)
-    return F.array_compact(F.array(F.concat(word, F.lit(" ")), *stems))
+    gap = F.lit(" ")
+    return F.array_compact(F.array(F.concat(gap, word, gap), *(F.concat(gap, s) for s in stems)))
+
+
+def _unbroken_runs(texts: DataFrame) -> DataFrame:
+    """Each text's unbroken ``runs``, joined by spaces, in one row per ``length`` of n-gram."""
+
+    def is_unbroken(word: Column) -> Column:
+        size = F.octet_length(word)
+        is_unspaced = (size > F.length(word)) & word.rlike(_UNSPACED.pattern)
+        return (size > _LONGEST_WORD_BYTES) | is_unspaced
+
+    runs = F.array_join(F.filter("words", is_unbroken), " ")
+    return (
+        texts.select("fold", "toxic", once(runs).alias("runs"))
+        .where("runs != ''")
+        .withColumn("length", F.explode(F.lit(list(_GRAM_LENGTHS))))
+    )
+
+
+def _each_gram(margin: int) -> Column:
+    """A row for each distinct n-gram of ``runs``, with ``margin`` characters on either side."""
+    edge = F.lit(" " * margin)
+    regex = F.format_string(f"(?=(.{{{margin}}}[^ ]{{%d}}.{{{margin}}})).", "length")
+    return F.explode(F.array_distinct(F.regexp_extract_all(F.concat(edge, "runs", edge), regex, 1)))
+
+
+def _is_unbroken(run: bytes) -> bool:
+    return len(run) > _LONGEST_WORD_BYTES or bool(_UNSPACED.search(run.decode()))
+
+
+def _is_gram(term: bytes) -> bool:
+    return not term.startswith(_EDGE)
 
 
 def _as_in_windows(term: str) -> bytes:
-    return _EDGE + term.encode().replace(b" ", _EDGE)
+    return term.encode().replace(b" ", _EDGE)
 
 
 def _padded(texts: Iterable[bytes], short_markers: Sequence[bytes]) -> list[bytes]:
-    """The texts with each use of a short marker filled up to the shortest match."""
-    words = _any_of(marker[:-1] for marker in short_markers)
+    """The texts with each use of a short marker filled up to the shortest match.
+
+    An n-gram is used only where it was counted: in unbroken runs.
+    """
+    words = _any_of(marker[:-1] for marker in short_markers if not _is_gram(marker))
     words = re.compile(b"(?:%b)(?=%b)" % (words, _EDGE))
+    grams = re.compile(_any_of(filter(_is_gram, short_markers)))
 
     def filled(match: re.Match) -> bytes:
         return match[0].ljust(_MIN_MATCH, _PADDING)
 
+    def with_grams_filled(text: bytes) -> bytes:
+        if _is_gram(text):
+            return grams.sub(filled, text)
+        runs = text.split(_EDGE)
+        return _EDGE.join(grams.sub(filled, run) if _is_unbroken(run) else run for run in runs)
+
+    if any(map(_is_gram, short_markers)):
+        texts = (with_grams_filled(text) if grams.search(text) else text for text in texts)
     return [words.sub(filled, text) for text in texts]
 
 
@@ -158,11 +226,18 @@ def _markers(terms: DataFrame, size: int) -> list[str]:
 def _lookalikes(terms: DataFrame, markers: Sequence[bytes], size: int) -> list[bytes]:
     """The parts of ordinary words that the markers would compress, most frequent first."""
     matchable = {part for marker in markers for part in _shortest_matches(marker)}
-    marked = tuple(markers)
+    marked, marked_grams = tuple(markers), set(filter(_is_gram, markers))
+
+    def is_marked(word: bytes) -> bool:
+        if word.startswith(marked):
+            return True
+        inside = (word[start:end] for start, end in combinations(range(len(word) + 1), 2))
+        has_grams = _is_gram(word) or _is_unbroken(word.strip(_EDGE))
+        return has_grams and not marked_grams.isdisjoint(inside)
 
     def lookalike(word: bytes) -> bytes | None:
         parts = _shortest_matches(word)
-        if matchable.isdisjoint(parts) or word.startswith(marked):
+        if matchable.isdisjoint(parts) or is_marked(word):
             return None
         places = [place for place, part in enumerate(parts) if part in matchable]
         return word[places[0] : places[-1] + _MIN_MATCH]
@@ -172,7 +247,7 @@ def _lookalikes(terms: DataFrame, markers: Sequence[bytes], size: int) -> list[b
         return pa.array([lookalike(_as_in_windows(w)) for w in words.to_pylist()], pa.binary())
 
     parts = (
-        terms.where("ordinary > 0 AND endswith(term, ' ')")
+        terms.where("ordinary > 0 AND (endswith(term, ' ') OR NOT startswith(term, ' '))")
         .select("ordinary", once(lookalikes("term")).alias("part"))
         .dropna()
         .groupBy("part")
