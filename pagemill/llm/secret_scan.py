@@ -56,6 +56,7 @@ PATTERNS = (
 CLASSES = (
     CharacterClass("entropy_hex", f"{_DIGITS}abcdefABCDEF", 3.0),
     CharacterClass("entropy_upper", _DIGITS + _LETTERS.upper(), 3.5),
+    CharacterClass("entropy_lower", _DIGITS + _LETTERS, 3.5),
     CharacterClass("entropy_base64", f"{_DIGITS}{_LETTERS}{_LETTERS.upper()}+/_-", 3.75),
 )
 # Well-mixed strings that are no secrets.

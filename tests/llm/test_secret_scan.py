@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 from random import Random
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,3 +88,13 @@ def test_a_very_long_candidate_and_no_documents(spark):
     ((_, start, end, _),) = scan_secrets(documents(spark, [padded])).first().secrets
     assert RANDOM_TOKEN in padded[start:end] and end - start < 60
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("letters", ["abcdef", ascii_lowercase, ascii_uppercase, ascii_letters])
+def test_recall_on_random_keys_of_each_alphabet(spark, letters):
+    random, least = Random(2), {20: 0.9, 24: 0.95, 32: 0.98}
+    keys = ["".join(random.choices(letters + digits, k=n)) for n in least for _ in range(1000)]
+    is_found = F.exists("secrets", lambda find: find.entropy.isNotNull()).cast("int")
+    by_length = scan_secrets(documents(spark, keys)).groupBy(F.length("text"))
+    recall = dict(by_length.agg(F.avg(is_found)).collect())
+    assert all(recall[length] >= share for length, share in least.items()), recall
