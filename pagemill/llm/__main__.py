@@ -14,6 +14,10 @@ JOBS = (
     jobs.near_duplicate_groups,
     jobs.similar_documents,
     jobs.toxicity_report,
+    jobs.license_report,
+    jobs.repetition_report,
+    jobs.collapsed_documents,
+    jobs.whitened_embeddings,
 )
 
 if __name__ == "__main__":

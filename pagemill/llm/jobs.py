@@ -2,7 +2,7 @@
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. ``labels`` marks some
 of them ``toxic``, and ``benchmark`` holds the ``item_id`` and ``text`` of evaluation items.
-``pages`` has a ``page_id`` and a ``url``.
+``pages`` has a ``page_id`` and a ``url``, and ``embeddings`` a ``vec_id`` and an ``embedding``.
 """
 
 import os
@@ -17,6 +17,9 @@ from pagemill.llm.decontamination import find_contamination
 from pagemill.llm.documents import lookup_table, text_column
 from pagemill.llm.jaccard_join import jaccard_join
 from pagemill.llm.language_id import train_language_identifier
+from pagemill.llm.license_scan import build_license_index
+from pagemill.llm.license_templates import NAME
+from pagemill.llm.periodic_runs import collapse_periodic_runs, strongest_run
 from pagemill.llm.secret_scan import PATTERNS, scan_secrets
 from pagemill.llm.surrogates import replace_personal_data
 from pagemill.llm.toxicity import ToxicityModel, train_toxicity_model
@@ -30,6 +33,7 @@ from pagemill.llm.url_filter import (
 )
 from pagemill.llm.warc_derivatives import derive_records
 from pagemill.llm.warc_records import read_warc, write_warc
+from pagemill.llm.whitening import fit_whitening
 from pagemill.scratch import materialize
 
 SECRET_SETTING = "spark.pagemill.surrogateSecret"
@@ -153,6 +157,85 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out(), "score", "predicted")
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document declares, with the ``score`` of its best match.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe just the places where a
+    licence is called by its name. ``labels`` also has those that notices and tags declare.
+    """
+    docs = _texts(spark, data_dir)
+    named = F.filter("licenses", lambda match: match.kind == NAME)
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return build_license_index(docs).scan(docs).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).cast("long").alias("first_word"),
+        F.array_max(named["start"]).cast("long").alias("last_word"),
+        labels(named).alias("base_labels"),
+        labels(F.col("licenses")).alias("labels"),
+        F.coalesce(F.array_max("licenses.score"), F.lit(0.0)).alias("score"),
+    )
+
+
+def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each document goes round in a loop; see :func:`summarize_runs`."""
+    return summarize_runs(_texts(spark, data_dir))
+
+
+def collapsed_documents(
+    spark: SparkSession, data_dir: str, *, min_length: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """Each document's text with its loops cut down to one turn, and the ``runs`` that these were."""
+    docs = _texts(spark, data_dir)
+    found = collapse_periodic_runs(docs, min_length=min_length, min_repeats=min_repeats)
+    return found.select("doc_id", F.col("collapsed").alias("text"), "runs")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, *, components: int = 4) -> DataFrame:
+    """Give each usable embedding its ``whitened`` value on each of the leading components.
+
+    ``n`` distinct vectors were fitted, and a ``component`` has ``explained`` that share of their
+    variance. ``deviation`` grows with the distance from their mean, and so shows outliers.
+    """
+    rows = read_table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    model = fit_whitening(rows, components=components)
+    each_component = F.posexplode_outer("whitened").alias("place", "whitened")
+    values = model.transform(rows).select("vec_id", "deviation", each_component)
+    return values.where("place IS NOT NULL").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per ``doc_id``, the number of periodic runs and the one that has the most periods.
+
+    ``runs_sha256`` digests a line of ``start,length,period`` for each run, and ``collapsed_sha256``
+    the words that are left, joined by single spaces.
+    """
+    runs = F.col("runs")
+    lines = F.transform(runs, lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    spaced = F.regexp_replace(F.coalesce("collapsed", F.lit("")), r"\s{2,}|[\t-\r]", " ")
+    found = collapse_periodic_runs(docs.select("doc_id", "text"))
+    return found.withColumn("best", strongest_run(runs)).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(F.trim(spaced), 256).alias("collapsed_sha256"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Train on the labelled documents that are not held out. One toxic label outweighs others."""
     labels = read_table(spark, data_dir, "labels", "doc_id", "toxic").where(~_is_held_out())

@@ -4,8 +4,11 @@ import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
+
 from tests.llm.corpora import ascii_lower
 
 
@@ -76,3 +79,27 @@ def best_matches(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]
         ranked = enumerate(sorted(scored)[:k], start=1)
         results += [(query_id, rank, doc_id, -score) for rank, (score, doc_id) in ranked]
     return results
+
+
+def periodic_runs(words: list, min_length: int = 24, min_repeats: int = 3) -> list[tuple]:
+    """The start, length and smallest period of each run, by trying every period at every place."""
+    numbers = {word: number for number, word in enumerate(words)}
+    symbols, periods = np.array([numbers[word] for word in words]), {}
+    for period in range(1, len(words) // min_repeats + 1):
+        same = np.diff(symbols[period:] == symbols[:-period], prepend=False, append=False)
+        bounds = np.flatnonzero(same).reshape(-1, 2) + [0, period]
+        is_long = bounds[:, 1] - bounds[:, 0] >= max(min_length, min_repeats * period)
+        for start, end in bounds[is_long].tolist():
+            periods.setdefault((start, end - start), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda r: r[::2])
+
+
+def run_summary(words: list[str]) -> tuple:
+    """The number of runs, the strongest with its exponent, and digests of the runs and the rest."""
+    runs = periodic_runs(words)
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    kept = " ".join(word for at, word in enumerate(words) if at not in dropped)
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    best = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
+    strongest = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    return len(runs), *strongest, *(sha256(text.encode()).hexdigest() for text in (lines, kept))
