@@ -1,13 +1,18 @@
 """Finding elements with a small subset of CSS selectors."""
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import deque
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import islice
 
-from pagemill.markup.tree import Element
+from pagemill.markup.tree import Element, Outline
 
 _TEST = r"""([.#])([\w-]+)|\[([\w:-]+)(?:([*^$~]?=)(?:"([^"]*)"|'([^']*)'|([^\]"'\s]+)))?\]"""
 _STEP = re.compile(
     rf"(?P<axis>\s*>\s*|\s+)(?=[a-zA-Z*.#\[])(?P<tag>[\w-]+|\*)?(?P<tests>(?:{_TEST})*)"
-    r"(?::(?P<pick>first|last|nth\([1-9][0-9]*\)))?"
+    r"(?::(?P<pick>first|last|nth\((?P<number>[1-9][0-9]*)\)))?"
 )
 # Attribute operator -> the pattern that the attribute's value must contain.
 _OPERATORS = {
@@ -19,6 +24,7 @@ _OPERATORS = {
     "~=": r"(?<!\S){}(?!\S)",
 }
 _SHORTHANDS = {".": ("class", "~="), "#": ("id", "=")}
+_PICKS = {None: 0, "first": 1, "last": -1}
 _REMEMBERED_TAGS = 4096
 
 
@@ -41,39 +47,68 @@ class Selector:
                 raise ValueError(f"Invalid selector {path!r} at {rest.strip()!r}")
             tag = (step["tag"] or "").strip("*").lower()
             passes = _AttributeTests(step["tests"]) if step["tests"] else None
-            self._steps.append((">" in step["axis"], tag, passes, _slice_for(step["pick"])))
+            pick = int(step["number"] or _PICKS[step["pick"]])
+            self._steps.append((_children if ">" in step["axis"] else _inside, tag, passes, pick))
             rest = rest[step.end() :]
 
     def select(self, scope: Element) -> list[Element]:
         """The matches inside ``scope``, each once, in document order."""
-        matches = [scope]
-        for children_only, tag, passes, pick in self._steps:
-            if children_only:
-                found = [e for parent in matches for e in parent.children if type(e) is not str]
-            elif len(matches) == 1:
-                found = matches[0].descendants()
-            else:
-                found = [e for parent in outermost(matches) for e in parent.descendants()]
-            if tag:
-                found = [element for element in found if element.tag == tag]
-            if passes is not None:
-                found = [element for element in found if passes[element.attribute_text]]
-            if children_only and len(matches) > 1 and len(found) > 1:
-                found = list(filter(set(found).__contains__, scope.descendants()))
-            matches = found[pick]
+        page = Outline(scope)
+        return [page.elements[place] for place in self.find(page, 0)]
+
+    def find(self, page: Outline, scope: int) -> Iterator[int]:
+        """The places of the matches inside the element at ``scope``, as far as they are asked for."""
+        if (candidates := page.candidates_by_path.get(self.path)) is None:
+            candidates = page.candidates_by_path[self.path] = self._candidates(page)
+        matches = iter((scope,))
+        for axis, places, pick in candidates:
+            matches = axis(page, matches, places)
+            if pick:
+                matches = islice(matches, pick - 1, pick) if pick > 0 else iter(deque(matches, 1))
         return matches
 
-
-def outermost(elements: list[Element]) -> list[Element]:
+    def _candidates(self, page: Outline) -> list[tuple]:
+        """For each step, the page's elements that pass it, less those that lead nowhere."""
+        candidates = []
+        for axis, tag, passes, pick in reversed(self._steps):
+            places = page.places_by_tag.get(tag, ()) if tag else range(len(page.elements))
+            if passes is not None:
+                places = [at for at in places if passes[page.elements[at].attribute_text]]
+            if candidates and not pick:
+                onward, following, _ = candidates[0]
+                places = [at for at in places if next(onward(page, (at,), following), None)]
+            if axis is _children:
+                places, children = {}, places
+                for child in children:
+                    places.setdefault(page.parents[child], []).append(child)
+            candidates.insert(0, (axis, places, pick))
+        return candidates
+
+
+def outermost(page: Outline, places: Iterable[int]) -> Iterator[int]:
     """Of elements in document order, those that are not inside another of them."""
-    if len(elements) < 2:
-        return elements
-    kept, covered = [], set()
-    for element in elements:
-        if element not in covered:
-            kept.append(element)
-            covered.update(element.descendants())
-    return kept
+    end = 0
+    for place in places:
+        if place >= end:
+            end = page.ends[place]
+            yield place
+
+
+def _inside(page: Outline, scopes: Iterable[int], places: list[int]) -> Iterator[int]:
+    for scope in outermost(page, scopes):
+        for number in range(bisect_right(places, scope), bisect_left(places, page.ends[scope])):
+            yield places[number]
+
+
+def _children(_: Outline, parents: Iterable[int], by_parent: dict[int, list]) -> Iterator[int]:
+    # A parent inside another may have children that come before those of the outer one.
+    waiting = []
+    for parent in parents:
+        while waiting and waiting[0] <= parent:
+            yield heappop(waiting)
+        for child in by_parent.get(parent, ()):
+            heappush(waiting, child)
+    yield from sorted(waiting)
 
 
 class _AttributeTests(dict):
@@ -95,12 +130,3 @@ class _AttributeTests(dict):
             for name, pattern in self._patterns
         )
         return self[attribute_text]
-
-
-def _slice_for(pick: str | None) -> slice:
-    if pick is None:
-        return slice(None)
-    if pick == "last":
-        return slice(-1, None)
-    place = 1 if pick == "first" else int(pick.removeprefix("nth(").removesuffix(")"))
-    return slice(place - 1, place)

@@ -2,13 +2,19 @@
 
 Covered: implied ``html``, ``head``, ``body`` and ``tbody``; implied end tags; stray end tags;
 formatting tags that are unclosed or closed too early; stray content in a table; scripts, comments
-and cut-off pages. Elements may be nested to any depth. Not covered: framesets.
+and cut-off pages. Not covered: framesets.
+
+Elements may be nested to any depth. The open ones are indexed by tag, so the test of whether a tag
+ends one of them takes the same time however many there are.
 """
 
 import re
-from collections import Counter
+from bisect import bisect_left, insort
+from collections import Counter, defaultdict, deque
 from html import unescape
 from html.entities import html5
+from itertools import chain, count, pairwise
+from operator import attrgetter
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -52,6 +58,10 @@ _END_SHIELDS = {
     **dict.fromkeys(_TABLE_PARTS | {"table"}, _TABLE_SCOPE),
     "li": _SCOPE | _tags("ol ul"),
 }
+# The standard moves so many blocks out of a formatting element that ends too early, and reopens
+# the formatting among so many elements around each.
+_MOVED_BLOCKS, _REOPENED_ELEMENTS = 8, 3
+_RANK = attrgetter("rank")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))*+"""
 _TOKEN = re.compile(
@@ -74,13 +84,14 @@ _ENDLESS_ENTITY = re.compile(r"&#[0-9]{100,};?")
 class Element:
     """An element; its ``children`` are elements and text nodes (``str``)."""
 
-    __slots__ = ("tag", "attribute_text", "children", "_content")
+    __slots__ = ("tag", "attribute_text", "children", "rank")
 
-    def __init__(self, tag: str, attribute_text: str = ""):
+    def __init__(self, tag: str, attribute_text: str = "", rank: int = 0):
         self.tag = tag
         self.attribute_text = attribute_text
         self.children: list[Element | str] = []
-        self._content: tuple[list[Element], list[str]] | None = None
+        # While the page is read, no open element has a lower rank than one around it.
+        self.rank = rank
 
     def attribute_names(self) -> list[str]:
         """The names of the attributes, in lower case."""
@@ -96,24 +107,49 @@ class Element:
 
     def descendants(self) -> list["Element"]:
         """The elements inside this element, in document order."""
-        return (self._content or self._gather())[0]
+        return Outline(self).elements[1:]
 
     def text_nodes(self) -> list[str]:
         """The text nodes inside this element, in document order."""
-        return (self._content or self._gather())[1]
+        return Outline(self).texts
+
+
+class Outline:
+    """The ``elements`` and ``texts`` under a root in document order; the root has *place* 0.
 
-    def _gather(self) -> tuple[list["Element"], list[str]]:
-        elements, texts = self._content = [], []
-        waiting = self.children[::-1]
+    What an element holds is a range of these lists, so one walk serves all items and fields of a
+    page, however they are nested. As in a browser, a template holds nothing.
+    """
+
+    def __init__(self, root: Element):
+        elements, texts, parents = self.elements, self.texts, self.parents = [], [], []
+        ends, text_starts, text_ends = self.ends, self._text_starts, self._text_ends = {}, [], {}
+        places = self.places_by_tag = defaultdict(list)
+        self.candidates_by_path: dict[str, list] = {}
+        waiting, place = [root], -1
         while waiting:
             node = waiting.pop()
-            if type(node) is str:
+            if node is None:
+                ends[place], text_ends[place], place = len(elements), len(texts), parents[place]
+            elif type(node) is str:
                 texts.append(node)
             else:
+                parents.append(place)
+                places[node.tag].append(place := len(elements))
                 elements.append(node)
+                text_starts.append(len(texts))
+                waiting.append(None)
                 if node.tag != "template":
                     waiting += node.children[::-1]
-        return self._content
+
+    def text_nodes(self, place: int) -> list[str]:
+        """The text nodes inside an element."""
+        return self.texts[self._text_starts[place] : self._text_ends[place]]
+
+    def first_text(self, place: int) -> str | None:
+        """The first text node inside an element."""
+        start = self._text_starts[place]
+        return self.texts[start] if start < self._text_ends[place] else None
 
 
 def _decode_entity(match: re.Match) -> str:
@@ -135,6 +171,8 @@ def parse(markup: str) -> Element:
             builder.start(tag.lower(), attribute_text)
         elif leaf:
             builder.leaf(leaf.lower(), leaf_attributes, leaf_text)
+    for tag, attribute_texts in builder.frame_attributes.items():
+        builder.frame[tag].attribute_text = " ".join(attribute_texts)
     return builder.document
 
 
@@ -143,10 +181,13 @@ class _TreeBuilder:
         self.document, html, head, body = map(Element, ("", "html", "head", "body"))
         self.document.children, html.children = [html], [head, body]
         self.frame = {"html": html, "head": head, "body": body}
+        self.frame_attributes: dict[str, list[str]] = defaultdict(list)
         self.body_content = body.children
         self.open = [html, body]
+        self.open_by_tag: dict[str, list[Element]] = defaultdict(list)
         # Formatting elements that another tag closed; they resume at the next inline content.
-        self.interrupted: list[Element] = []
+        self.interrupted: dict[str, deque[Element]] = {}
+        self.interruptions = count(-1, -1)
 
     def text(self, text: str) -> None:
         if not self.body_content:
@@ -158,7 +199,7 @@ class _TreeBuilder:
             return
         if self.interrupted:
             self._resume_formatting()
-        self._insert(text)
+        self._insert(self.open[-1], text)
 
     def leaf(self, tag: str, attribute_text: str, text: str = "") -> None:
         element = Element(tag, attribute_text)
@@ -167,11 +208,11 @@ class _TreeBuilder:
         if tag in _METADATA and not self.body_content:
             self.frame["head"].children.append(element)
         else:
-            self._insert(element, tag)
+            self._insert(self.open[-1], element, tag)
 
     def start(self, tag: str, attribute_text: str) -> None:
         if tag in self.frame:
-            self.frame[tag].attribute_text += f" {attribute_text}"
+            self.frame_attributes[tag].append(attribute_text)
             return
         if tag in _IMPLIED_ENDS:
             self._close(self._find(*_IMPLIED_ENDS[tag]))
@@ -181,7 +222,7 @@ class _TreeBuilder:
             frame = self._find(("table",) if tag == "caption" else _TABLE_FRAME, _TABLE_SCOPE)
             if not frame:
                 return
-            del self.open[frame + 1 :]
+            self._pop_above(frame)
             if self.open[-1].tag == "table" and (tag == "tr" or tag in _CELLS):
                 self._push("tbody")
             if self.open[-1].tag in _ROW_GROUPS and tag in _CELLS:
@@ -201,59 +242,73 @@ class _TreeBuilder:
         if tag in self.frame:
             return
         if self.open[-1].tag == tag and not self.interrupted:
-            self.open.pop()
+            self.open_by_tag[self.open.pop().tag].pop()
         elif tag in _FORMATTING:
             self._end_formatting(tag)
         else:
             names = _HEADINGS if tag in _HEADINGS else (tag,)
-            depth = self._find(names, _END_SHIELDS.get(tag, _SPECIAL))
-            self._close(depth)
-            if not depth and tag in ("p", "br"):
+            ended = self._find(names, _END_SHIELDS.get(tag, _SPECIAL))
+            self._close(ended)
+            if not ended and tag in ("p", "br"):
                 self.leaf(tag, "")
 
-    def _push(self, tag: str, attribute_text: str = "") -> Element:
-        element = Element(tag, attribute_text)
-        self._insert(element, tag)
+    def _push(self, tag: str, attribute_text: str = "") -> None:
+        parent = self.open[-1]
+        element = Element(tag, attribute_text, parent.rank + 1)
+        self._insert(parent, element, tag)
         self.open.append(element)
-        return element
+        self.open_by_tag[tag].append(element)
 
-    def _insert(self, node: Element | str, tag: str = "") -> None:
-        """Add a node to the open element. What has no place between cells goes before the table."""
-        if self.open[-1].tag not in _TABLE_FRAME or tag in _ALLOWED_IN_FRAME:
-            self.open[-1].children.append(node)
+    def _insert(self, parent: Element, node: Element | str, tag: str = "") -> None:
+        """Add a node to an open element. What has no place between cells goes before the table."""
+        if parent.tag not in _TABLE_FRAME or tag in _ALLOWED_IN_FRAME:
+            parent.children.append(node)
             return
-        siblings = self.open[self._find(("table",), ()) - 1].children
+        siblings = self.open[self._depth_of(self.open_by_tag["table"][-1]) - 1].children
         if not tag and len(siblings) > 1 and type(siblings[-2]) is str:
-            siblings[-2] += node
-        else:
-            siblings.insert(-1, node)
-
-    def _find(self, names, shields) -> int:
-        """The depth of the innermost open element in ``names``; 0 if a shield comes first."""
-        depth = len(self.open)
-        for element in reversed(self.open):
-            depth -= 1
-            if element.tag in names:
-                return depth
-            if element.tag in shields:
-                break
-        return 0
+            # Python extends a string in place if nothing else refers to it.
+            joined = siblings.pop(-2)
+            joined += node
+            node = joined
+        siblings.insert(-1, node)
+
+    def _find(self, names, shields) -> Element | None:
+        """The innermost open element in ``names``, unless one of ``shields`` is open inside it."""
+        found = None
+        for name in names:
+            if (own := self.open_by_tag.get(name)) and (not found or own[-1].rank > found.rank):
+                found = own[-1]
+        shield = found and found is not self.open[-1] and self._find(shields, ())
+        return None if shield and shield.rank > found.rank else found
+
+    def _depth_of(self, element: Element) -> int:
+        return self.open.index(element, bisect_left(self.open, element.rank, key=_RANK))
 
     def _is_foreign(self, tag: str) -> bool:
         return tag in ("svg", "math") or bool(self._find(("svg", "math"), _SPECIAL))
 
-    def _close(self, depth: int) -> None:
-        if not depth:
+    def _pop_above(self, element: Element) -> list[Element]:
+        popped = []
+        while self.open[-1] is not element:
+            popped.append(self.open_by_tag[self.open.pop().tag].pop())
+        return popped
+
+    def _close(self, element: Element | None) -> None:
+        if not element:
             return
-        closed = self.open[depth:]
-        del self.open[depth:]
-        if any(element.tag in _SCOPE for element in closed):
+        inside = self._pop_above(element)
+        self._pop_above(self.open[-2])
+        if any(closed.tag in _SCOPE for closed in (element, *inside)):
             self.interrupted.clear()
-        else:
-            self.interrupted[:0] = [e for e in closed[1:] if e.tag in _FORMATTING]
+            return
+        for closed in inside:
+            if closed.tag in _FORMATTING:
+                closed.rank = next(self.interruptions)
+                self.interrupted.setdefault(closed.tag, deque()).appendleft(closed)
 
     def _resume_formatting(self) -> None:
-        waiting = [(element.tag, element.attribute_text) for element in self.interrupted]
+        outermost_first = sorted(chain(*self.interrupted.values()), key=_RANK)
+        waiting = [(element.tag, element.attribute_text) for element in outermost_first]
         self.interrupted.clear()
         remaining = Counter(waiting)
         for start_tag in waiting:
@@ -263,23 +318,34 @@ class _TreeBuilder:
             remaining[start_tag] -= 1
 
     def _end_formatting(self, tag: str) -> None:
-        for element in reversed(self.interrupted):
-            if element.tag == tag:
-                self.interrupted.remove(element)
+        if waiting := self.interrupted.get(tag):
+            waiting.pop()
+            if not waiting:
+                del self.interrupted[tag]
+            return
+        for _ in range(_MOVED_BLOCKS):
+            if not (formatting := self._find((tag,), _SCOPE)):
                 return
-        while depth := self._find((tag,), _SCOPE):
-            formatting, *inside = self.open[depth:]
-            block = next((element for element in inside if element.tag in _SPECIAL), None)
+            depths = range(self._depth_of(formatting), len(self.open))
+            block = next((depth for depth in depths if self.open[depth].tag in _SPECIAL), None)
             if block is None:
-                self._close(depth)
+                self._close(formatting)
                 return
-            # <b><p>x</b>y becomes <b></b><p><b>x</b>y: the block moves out and stays open.
-            place = inside.index(block)
-            self.open[depth + place].children.pop()
-            del self.open[depth:]
-            for between in inside[:place]:
-                if between.tag in _FORMATTING:
-                    self._push(between.tag, between.attribute_text)
-            self._push(block.tag, block.attribute_text)
-            self._push(tag, formatting.attribute_text).children = block.children
-            self.open += inside[place + 1 :]
+            self._move_out(depths[0], block)
+
+    def _move_out(self, first: int, last: int) -> None:
+        """``<b><p>x</b>y`` becomes ``<b></b><p><b>x</b>y``: the block moves out and stays open."""
+        formatting, *between, block = self.open[first : last + 1]
+        self.open[last - 1].children.pop()
+        reopened = (e for e in between[-_REOPENED_ELEMENTS:] if e.tag in _FORMATTING)
+        around = [Element(e.tag, e.attribute_text, e.rank) for e in reopened]
+        inner = Element(formatting.tag, formatting.attribute_text, block.rank)
+        inner.children, block.children = block.children, []
+        for element in (formatting, *between):
+            own = self.open_by_tag[element.tag]
+            del own[bisect_left(own, element.rank, key=_RANK)]
+        for element in (*around, inner):
+            insort(self.open_by_tag[element.tag], element, key=_RANK)
+        self.open[first : last + 1] = [*around, block, inner]
+        for parent, child in pairwise([self.open[first - 1], *around, block, inner]):
+            self._insert(parent, child, child.tag)

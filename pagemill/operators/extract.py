@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from pagemill.functions.urls import resolve
-from pagemill.markup.tree import Element, parse
-from pagemill.operators.fields import Field, Items, Spec, check_spec
+from pagemill.markup.tree import Element, Outline, parse
+from pagemill.operators.fields import Field, Items, Read, Spec, check_spec
 
 BatchFilter = Callable[[pa.RecordBatch], pa.RecordBatch]
 
@@ -115,7 +115,7 @@ def _extract(
         # A revisited page is often unchanged, and error pages are all alike.
         @lru_cache(maxsize=64)
         def read(kind: str | None, markup: str | None) -> dict:
-            return readers[kind](Element("") if markup is None else parse(markup))
+            return readers[kind](Outline(Element("") if markup is None else parse(markup)), 0)
 
         for batch in map(thin_out, batches) if thin_out else batches:
             kinds = batch[by].to_pylist() if by else [None] * len(batch)
@@ -162,18 +162,22 @@ def _raw_type(spec: Spec) -> StructType:
     return struct
 
 
-def _reader(spec: Spec) -> Callable[[Element], dict]:
+def _reader(spec: Spec) -> Callable[[Outline, int], dict]:
     """The Python half of a spec. It leaves ``then`` out, which is never sent to a task."""
 
-    def read_each(fields: Spec) -> Callable[[list[Element]], list[dict]]:
+    def read_each(fields: Spec) -> Read:
         read_item = _reader(fields)
-        return lambda matches: [read_item(match) for match in matches]
+        return lambda page, matches: [read_item(page, match) for match in matches]
 
     steps = [
         (name, field.selector, read_each(field.fields) if isinstance(field, Items) else field.read)
         for name, field in spec.items()
     ]
-    return lambda scope: {name: read(selector.select(scope)) for name, selector, read in steps}
+
+    def read_fields(page: Outline, scope: int) -> dict:
+        return {name: read(page, selector.find(page, scope)) for name, selector, read in steps}
+
+    return read_fields
 
 
 def _finished(spec: Spec, raw: Column, address: Column) -> list[Column]:

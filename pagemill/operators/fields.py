@@ -12,7 +12,7 @@ them into the column's value. Unless it says "every", it reads the first match o
 and is null without one. Selectors are checked as the spec is built, before any page is read.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -21,17 +21,18 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType
 
 from pagemill.functions.text import clean, concatenated
 from pagemill.markup.selectors import Selector, outermost
-from pagemill.markup.tree import Element
+from pagemill.markup.tree import Outline
 
+Read = Callable[[Outline, Iterator[int]], object]
 Finish = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Field:
-    """One value: ``read`` runs in Python on the selector's matches, ``then`` in Spark."""
+    """One value: ``read`` draws the matches that it needs in Python, ``then`` runs in Spark."""
 
     selector: Selector
-    read: Callable[[list[Element]], object]
+    read: Read
     raw_type: DataType = StringType()
     then: Finish | None = None
     is_link: bool = False
@@ -71,38 +72,38 @@ def items(selector: str, /, **fields: Field | Items) -> Items:
 
 def text(selector: str, then: Finish | None = clean) -> Field:
     """All text inside the element."""
-    return Field(Selector(selector), _of_first(lambda e: "".join(e.text_nodes())), then=then)
+    return Field(Selector(selector), _of_first(_all_text), then=then)
 
 
 def first_text(selector: str, then: Finish | None = clean) -> Field:
     """The first text node inside the element; a tag or a comment ends a node."""
-    return Field(Selector(selector), _of_first(lambda e: _first_string(e.text_nodes())), then=then)
+    return Field(Selector(selector), _of_first(Outline.first_text), then=then)
 
 
 def own_text(selector: str, then: Finish | None = clean) -> Field:
     """The first text node directly in the element."""
-    return Field(Selector(selector), _of_first(lambda e: _first_string(e.children)), then=then)
+    return Field(Selector(selector), _of_first(_own_text), then=then)
 
 
 def every_text(selector: str, then: Finish | None = concatenated) -> Field:
     """The text nodes of every match; ``then`` receives them as a list."""
 
-    def read(matches: list[Element]) -> list[str]:
-        return [node for element in outermost(matches) for node in element.text_nodes()]
+    def read(page: Outline, matches: Iterator[int]) -> list[str]:
+        return [node for place in outermost(page, matches) for node in page.text_nodes(place)]
 
     return Field(Selector(selector), read, ArrayType(StringType()), then)
 
 
 def attribute(selector: str, name: str, then: Finish | None = None) -> Field:
     """An attribute's value, with entities decoded."""
-    return Field(Selector(selector), _of_first(lambda e: e.attribute(name.lower())), then=then)
+    return Field(Selector(selector), _first_attribute(name.lower()), then=then)
 
 
 def every_attribute(selector: str, name: str) -> Field:
     """The list of an attribute's values, from every match that has it."""
 
-    def read(matches: list[Element]) -> list[str]:
-        values = (element.attribute(name.lower()) for element in matches)
+    def read(page: Outline, matches: Iterator[int]) -> list[str]:
+        values = (page.elements[place].attribute(name.lower()) for place in matches)
         return [value for value in values if value is not None]
 
     return Field(Selector(selector), read, ArrayType(StringType()))
@@ -110,12 +111,12 @@ def every_attribute(selector: str, name: str) -> Field:
 
 def link(selector: str) -> Field:
     """The element's ``href``, made absolute against the page's address."""
-    return Field(Selector(selector), _of_first(lambda e: e.attribute("href")), is_link=True)
+    return Field(Selector(selector), _first_attribute("href"), is_link=True)
 
 
 def exists(selector: str) -> Field:
     """Whether the selector matches anything."""
-    return Field(Selector(selector), bool, BooleanType())
+    return Field(Selector(selector), lambda _, found: next(found, -1) >= 0, BooleanType())
 
 
 def deleting(pattern: str) -> Finish:
@@ -123,9 +124,21 @@ def deleting(pattern: str) -> Finish:
     return lambda value: clean(F.regexp_replace(value, pattern, ""))
 
 
-def _of_first(read: Callable[[Element], str | None]) -> Callable[[list[Element]], str | None]:
-    return lambda matches: read(matches[0]) if matches else None
+def _of_first(read: Callable[[Outline, int], str | None]) -> Read:
+    def read_first(page: Outline, matches: Iterator[int]) -> str | None:
+        place = next(matches, None)
+        return None if place is None else read(page, place)
 
+    return read_first
 
-def _first_string(nodes: list[Element | str]) -> str | None:
-    return next((node for node in nodes if type(node) is str), None)
+
+def _first_attribute(name: str) -> Read:
+    return _of_first(lambda page, place: page.elements[place].attribute(name))
+
+
+def _all_text(page: Outline, place: int) -> str:
+    return "".join(page.text_nodes(place))
+
+
+def _own_text(page: Outline, place: int) -> str | None:
+    return next((node for node in page.elements[place].children if type(node) is str), None)

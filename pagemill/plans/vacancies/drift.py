@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pagemill.functions.amounts import pay_columns
 from pagemill.functions.dates import utc_day
 from pagemill.functions.text import empty_to_null, match_key
 from pagemill.markup.selectors import Selector
-from pagemill.markup.tree import Element
+from pagemill.markup.tree import Outline
 from pagemill.operators.captures import read_pages
 from pagemill.operators.extract import unnest
 from pagemill.operators.fields import Field, Items
@@ -172,10 +173,11 @@ def _candidate_readings(responses: DataFrame, drifts: DataFrame) -> DataFrame:
     )
 
 
-def _text_by_selector(elements: list[Element]) -> list[tuple[str, str]]:
+def _text_by_selector(page: Outline, places: Iterator[int]) -> list[tuple[str, str]]:
     """For the elements of a card: each simple selector, with the text of its first match."""
     first_match, seen = {}, Counter()
-    for element in elements:
+    for place in places:
+        element = page.elements[place]
         seen[element.tag] += 1
         tests = [f":nth({seen[element.tag]})"]
         for name in filter(_NAME_LIKE.fullmatch, element.attribute_names()):
@@ -185,8 +187,8 @@ def _text_by_selector(elements: list[Element]) -> list[tuple[str, str]]:
             elif _NAME_LIKE.fullmatch(value):
                 tests.append(f"[{name}={value}]")
         for test in tests:
-            first_match.setdefault(element.tag + test, element)
-    return [(path, "".join(element.text_nodes())) for path, element in first_match.items()]
+            first_match.setdefault(element.tag + test, place)
+    return [(path, "".join(page.text_nodes(place))) for path, place in first_match.items()]
 
 
 def _current_selector() -> Column:

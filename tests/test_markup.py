@@ -1,13 +1,14 @@
 """Reading HTML and selecting from it. The broken markup here is made up for the tests."""
 
 import re
+import sys
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pagemill.markup.selectors import Selector
-from pagemill.markup.tree import parse
+from pagemill.markup.tree import Outline, parse
 
 
 def outline(node):
@@ -33,6 +34,7 @@ def select(path, markup):
         ("<p><b>a<br><p>b", "p(b(a br())) p(b(b))"),
         ("<b>a<i>b</b>c</i>d", "b(a i(b)) i(c) d"),
         ("<b>a<p>b</b>c</p>", "b(a) p(b(b) c)"),
+        ("<a><b><i><u><s><p>x</a>y", "a(b(i(u(s())))) i(u(s(p(a(x) y))))"),
         ("<a>a<a>b", "a(a) a(b)"),
         ("<span><div>a</span></div>b", "span(div(a) b)"),
         ("<div/>a</p></br>", "div(a p() br())"),
@@ -141,3 +143,77 @@ def test_no_nesting_loses_text_and_only_a_table_reorders_it(pieces):
     markup = "".join(pieces)
     arranged = sorted if "<table>" in pieces else list
     assert arranged("".join(parse(markup).text_nodes())) == arranged(re.sub("<.*?>", "", markup))
+
+
+def lines_run(work):
+    """How many lines of Python a call runs, which unlike its time is the same on any machine."""
+    lines = 0
+
+    def count(*_):
+        nonlocal lines
+        lines += 1
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        work()
+    finally:
+        sys.settrace(before)
+    return lines
+
+
+@pytest.mark.parametrize(
+    "parts",
+    [
+        ["<div><a href=x>t</a>"],
+        ["<span>", "<li>x</li>"],
+        ["<span>", "</q></p><img/>"],
+        ["<b>", "<div><span>", "</b>"],
+        ["<b>", "<i>", "<div>", "</b>"],
+        ["<div>", "<b>", "</div>", "</i>"],
+        ["<div>", "<td></tr>"],
+    ],
+    ids="".join,
+)
+def test_twice_the_depth_is_twice_the_work(parts):
+    def work(repeats):
+        return lines_run(lambda: parse("".join(part * repeats for part in parts)))
+
+    assert work(1000) < 2.1 * work(500)
+
+
+@pytest.mark.parametrize(
+    "path", ["a", "a:nth(2)", "span > a", "div span:first > *", "b", "span > b", "div a b", "> div a"]
+)
+def test_the_first_match_in_nested_items_costs_the_same_at_any_depth(path):
+    def work(depth):
+        page = Outline(parse("<div><span><a>t</a></span>" * depth))
+        items, field = Selector("div").find(page, 0), Selector(path)
+        return lines_run(lambda: [next(field.find(page, item), None) for item in items])
+
+    assert work(1000) < 2.1 * work(500)
+
+
+NESTING = ["div", "span", "q"]
+PICKS = {"": slice(None), ":first": slice(1), ":last": slice(-1, None), ":nth(2)": slice(1, 2)}
+STEP = st.tuples(st.booleans(), st.sampled_from([*NESTING, "*"]), st.sampled_from(["", *PICKS]))
+
+
+@given(
+    st.lists(st.sampled_from([f"<{s}{t}>" for t in NESTING for s in ("", "", "/")]), min_size=12),
+    st.lists(STEP, max_size=3),
+)
+def test_the_index_finds_what_a_walk_from_each_scope_finds(tags, steps):
+    def walk(element, children_only):
+        for child in element.children:
+            yield from [child] if children_only else [child, *walk(child, False)]
+
+    page = Outline(parse("".join(tags)))
+    selector = Selector(" ".join(f"{'> ' * is_child}{tag}{pick}" for is_child, tag, pick in steps))
+    for place, scope in enumerate(page.elements):
+        expected = [scope]
+        for is_child, tag, pick in steps:
+            reached = {e for parent in expected for e in walk(parent, is_child) if tag in (e.tag, "*")}
+            expected = [element for element in walk(scope, False) if element in reached][PICKS[pick]]
+        assert [page.elements[match] for match in selector.find(page, place)] == expected
