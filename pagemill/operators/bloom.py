@@ -5,14 +5,20 @@ word, and a lookup is an equi-join on it. Words are stored in blocks of consecut
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.operators.skew import fits_broadcast
+
 _BITS_PER_VALUE = 20
 _BITS_SET = 7
 _BLOCK_WORDS = 512
+# A broadcast filter has at most 16 MB of words. It lets 2% of other keys through if it holds 15
+# million, and more if it is fuller, which costs time and never changes a result.
+_BROADCAST_BLOCKS = 4096
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
@@ -42,11 +48,31 @@ def screen(rows: DataFrame, column: str, bloom_filter: DataFrame) -> DataFrame:
     )
 
 
-def _word(column: str, blocks: int) -> Column:
+def split_by_keys(
+    rows: DataFrame, keys: Sequence[str], others: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be among those of ``others``, and the rest. None is shuffled."""
+    key = F.struct(*keys)
+    word, mask = _word(key, _BROADCAST_BLOCKS).alias("_word"), _mask(key)
+    typed = others.select(*keys).to(rows.select(*keys).schema.toNullable())
+    words = typed.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    screened = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(screened.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+
+
+def among(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """The rows whose keys are in the table ``wanted``, without a shuffle of all the others."""
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(keys), "semi")
+    return split_by_keys(rows, keys, wanted)[0].join(wanted, list(keys), "semi")
+
+
+def _word(column: Column | str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(blocks * _BLOCK_WORDS))
 
 
-def _mask(column: str) -> Column:
+def _mask(column: Column | str) -> Column:
     """Each six bits of a second hash choose one bit; a shift ignores the higher ones."""
     second_hash = F.xxhash64(column, F.lit("bits"))
     places = (F.shiftright(second_hash, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_SET))

@@ -5,14 +5,14 @@ values ever reach a shuffle. Spark pushes nothing through a Python step: filter
 select the columns to carry along *before* calling these operators.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pagemill.functions.urls import resolve
 from pagemill.markup.tree import Element, Outline, parse
@@ -63,38 +63,6 @@ def extract_items(
     return unnest(extract(pages, {"_items": items}, html=html, address=address), "_items")
 
 
-def apply_extractor(
-    responses: DataFrame,
-    extractor: Callable[[dict], Iterable[dict | tuple] | None],
-    schema: StructType | str,
-    keep: Sequence[str],
-) -> DataFrame:
-    """Run a user's function that turns one response, given as a dict, into any number of rows.
-
-    The result has one row per response: the ``keep`` columns, ``rows`` (a list of ``schema``)
-    and ``error``. If the function raises, or yields something that does not fit the schema,
-    that response has an ``error`` and no rows, and no other response is affected.
-    """
-    rows_type = ArrayType(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    arrow_type = to_arrow_type(rows_type)
-    keep = list(keep)
-
-    def attempt(response: dict) -> tuple[pa.Array, str | None]:
-        try:
-            return pa.array([list(extractor(response) or ())], arrow_type), None
-        except Exception as error:
-            return pa.nulls(1, arrow_type), f"{type(error).__name__}: {error}"
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            rows, errors = zip(*map(attempt, batch.to_pylist()))
-            kept = batch.select(keep).append_column("rows", pa.concat_arrays(rows))
-            yield kept.append_column("error", pa.array(errors, pa.string()))
-
-    added = [StructField("rows", rows_type), StructField("error", StringType())]
-    return responses.mapInArrow(run, StructType([responses.schema[n] for n in keep] + added))
-
-
 def _extract(
     pages: DataFrame,
     specs: Mapping[str | None, Spec],

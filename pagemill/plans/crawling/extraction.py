@@ -1,20 +1,20 @@
 """Extraction by a caller's own spec or function, and checks on what listings yield."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import clean
 from pagemill.markup.selectors import Selector
-from pagemill.markup.tree import parse
+from pagemill.markup.tree import Outline, parse
 from pagemill.operators.captures import good_pages, read_pages
-from pagemill.operators.extract import apply_extractor, extract, extract_items, unnest
+from pagemill.operators.extract import extract, extract_items, unnest
+from pagemill.operators.extractors import Extractor, apply_extractor
 from pagemill.operators.fields import Items, Spec, attribute, deleting, first_text, items, link
 from pagemill.operators.required import rejected
 from pagemill.operators.skew import spread_if_small
 from pagemill.plans.crawling.paging import LINK_SPECS
-from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sources.inputs import read_input
 from pagemill.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ PAGE_SUMMARY = {
     "owner": first_text("footer", then=deleting("(?s)©|·.*")),
 }
 
-_HEADING, _REQUIREMENTS = Selector("h1"), Selector("div.description li")
+_HEADING, _REQUIREMENTS = Selector("h1:first"), Selector("div.description li")
 
 
 def extract_records(spark: SparkSession, data_dir: str, *, spec: Items = MENU_ENTRIES) -> DataFrame:
@@ -108,20 +108,19 @@ def blank_page_requests(
 
 def job_requirements(response: dict) -> Iterator[tuple[str, str]]:
     """An example extractor: a vacancy's heading with each listed requirement."""
-    page = parse(response["body"])
-    headings = _HEADING.select(page)
-    heading = "".join(headings[0].text_nodes()) if headings else ""
+    page = Outline(parse(response["body"]))
+    heading = "".join(text for at in _HEADING.find(page, 0) for text in page.text_nodes(at))
     if not heading.strip():
         raise ValueError("the page has no heading")
-    for requirement in _REQUIREMENTS.select(page):
-        yield heading, "".join(requirement.text_nodes())
+    for requirement in _REQUIREMENTS.find(page, 0):
+        yield heading, "".join(page.text_nodes(requirement))
 
 
 def custom_extractor(
     spark: SparkSession,
     data_dir: str,
     *,
-    extractor: Callable[[dict], Iterable[dict | tuple] | None] = job_requirements,
+    extractor: Extractor = job_requirements,
     schema: str = "heading STRING, requirement STRING",
     kind: str = "jobs_a_detail",
     clean_strings: bool = True,
@@ -133,13 +132,11 @@ def custom_extractor(
     error. ``clean_strings`` tidies the string columns as specs do.
     """
     pages = good_pages(read_input(spark, data_dir, "responses"), kind)
-    results = materialize(apply_extractor(pages, extractor, schema, keep=["seq", "url"]))
-    failures = results.where("error IS NOT NULL").withColumnRenamed("error", "reason")
-    Warehouse(spark, warehouse)[f"rejected_pages/{kind}"].upsert(failures, keys_are_unique=True)
-    rows = (
-        results.select("seq", "error", F.posexplode_outer("rows").alias("pos", "row"))
-        .where("pos IS NOT NULL OR error IS NOT NULL")
-        .selectExpr("seq", "coalesce(pos, -1) AS pos", "row.*", "error IS NOT NULL AS failed")
+    rows, failures = apply_extractor(pages, extractor, schema, keep=["seq", "url"])
+    quarantine = Warehouse(spark, warehouse)[f"rejected_pages/{kind}"]
+    quarantine.upsert(failures.withColumnRenamed("error", "reason"), keys_are_unique=True)
+    rows = rows.selectExpr("seq", "pos", "row.*", "false AS failed").unionByName(
+        failures.selectExpr("seq", "-1 AS pos", "true AS failed"), allowMissingColumns=True
     )
     strings = [name for name, dtype in rows.dtypes if dtype == "string" and clean_strings]
     return rows.withColumns({name: clean(F.col(name)) for name in strings})
