@@ -13,47 +13,60 @@ from pagemill.functions.dates import utc_day
 from pagemill.functions.payloads import json_element, json_object
 from pagemill.operators import running
 from pagemill.operators.running import with_running
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, materialize_and_measure
 from pagemill.sources.files import read_text_files
 from pagemill.sources.inputs import read_input
+from pagemill.sources.json_batches import read_batches
 from pagemill.sources.schemas import VACANCY, VACANCY_COLUMNS
 from pagemill.sources.tables import Table
 from pagemill.sources.warehouse import TABLES, Warehouse
 
 
 def with_batches(documents: DataFrame) -> DataFrame:
-    """Each document's ``file_name`` with its ``batches``, which is null if it is unreadable."""
+    """Replace each document's ``body`` by its ``batches``, which is null if it is unreadable."""
     batches = json_object(F.col("body"), "vacancy ARRAY<STRING>")["vacancy"]
-    return documents.select("file_name", once(batches).alias("batches"))
+    return documents.withColumn("batches", once(batches)).drop("body")
 
 
-def archived_records(documents: DataFrame) -> DataFrame:
-    """One row per record of :func:`with_batches`. An empty batch uses up its number."""
-    batches = documents.select("file_name", F.posexplode("batches").alias("batch_no", "batch"))
+def archived_records(pieces: DataFrame) -> DataFrame:
+    """One row per record of each ``batch``: a JSON list of a batch's records from ``first_pos``."""
     records = F.posexplode(json_element(F.col("batch"), "ARRAY<STRING>")).alias("pos", "record")
     return (
-        batches.select("file_name", "batch_no", records)
+        pieces.select("file_name", "batch_no", "first_pos", records)
         .withColumn("record", json_element(F.col("record"), VACANCY))
-        .select("file_name", "batch_no", "pos", "record.*")
+        .selectExpr("file_name", "int(batch_no) batch_no", "int(first_pos + pos) pos", "record.*")
     )
 
 
 def vacancy_archive_read(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    whole_file_bytes: int = 16 << 20,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """Read JSON archives of vacancy batches into typed rows.
+    """Read JSON archives of vacancy batches into typed rows. An empty batch uses up its number.
 
     Reads the archives in ``folder``, of either layout, else those in the table of archive files.
-    A file that is damaged anywhere gives no rows and is quarantined by name.
+    Files above ``whole_file_bytes`` are decoded piece by piece, so they can be of any size. A file
+    that is damaged anywhere gives no rows and is quarantined by name.
     """
     if folder is None:
-        files = read_input(spark, data_dir, "vacancy_archives")
+        files = read_input(spark, data_dir, "vacancy_archives").withColumn("is_large", F.lit(False))
     else:
-        files = read_text_files(spark, folder, ".json")
-    documents = materialize(with_batches(files))
-    unreadable = documents.where("batches IS NULL").withColumn("reason", F.lit("not_an_archive"))
-    Warehouse(spark, warehouse)["rejected_files/archives"].upsert(unreadable, keys_are_unique=True)
-    records = archived_records(documents)
+        files = read_text_files(spark, folder, ".json", whole_file_bytes)
+    documents, large = materialize_and_measure(with_batches(files), F.count_if("is_large"))
+    unreadable = documents.where("batches IS NULL AND NOT is_large").select("file_name")
+    batches = F.posexplode("batches").alias("batch_no", "batch")
+    pieces = documents.select("file_name", batches, F.lit(0).alias("first_pos"))
+    if large:
+        cut, damaged = read_batches(documents.where("is_large"), folder, "vacancy")
+        pieces, unreadable = pieces.unionByName(cut), unreadable.union(damaged)
+    Warehouse(spark, warehouse)["rejected_files/archives"].upsert(
+        unreadable.withColumn("reason", F.lit("not_an_archive")), keys_are_unique=True
+    )
+    records = archived_records(pieces)
     if folder is None:
         return records
     appended = TABLES["vacancy_archive"](spark, folder).read()

@@ -1,9 +1,12 @@
 """Folders of loose files: whole documents, and images that other programs open by path."""
 
 import os
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +20,24 @@ _MAX_NAME_BYTES = 255
 _BATCH_BYTES = 64 << 20
 
 
-def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The ``file_name`` and UTF-8 ``body`` of each such file directly in ``folder``."""
+def read_text_files(spark: SparkSession, folder: str, suffix: str, max_bytes: int) -> DataFrame:
+    """The ``file_name`` and UTF-8 ``body`` of each such file directly in ``folder``.
+
+    A file above ``max_bytes`` is not opened; it ``is_large`` and has no body.
+    """
     source = Folder(spark, folder)
     if source.exists() and not source.has_match(f"*{suffix}"):
-        return spark.createDataFrame([], "file_name STRING, body STRING")
+        return spark.createDataFrame([], "file_name STRING, body STRING, is_large BOOLEAN")
     files = spark.read.format("binaryFile").load(f"{folder}/*{suffix}")
+    name, is_large = F.substring_index("path", "/", -1).alias("file_name"), F.col("length") > max_bytes
     text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
-    texts = files.select(F.substring_index("path", "/", -1).alias("file_name"), text.alias("body"))
-    empty = _listed_names(files).join(texts.select("file_name"), "file_name", "anti")
-    return texts.unionByName(empty.withColumn("body", F.lit("")))
+    empty = _listed_names(files).join(files.select(name), "file_name", "anti")
+    return (
+        files.where(~is_large)
+        .select(name, text.alias("body"), is_large.alias("is_large"))
+        .union(files.where(is_large).select(name, F.lit(None), is_large))
+        .union(empty.select("file_name", F.lit(""), F.lit(False)))
+    )
 
 
 def _listed_names(files: DataFrame) -> DataFrame:
@@ -53,7 +64,7 @@ def export_files(files: DataFrame, root: str) -> DataFrame:
     folder. Paths come from web pages, so unsafe ones are refused. A refused row is returned with
     a ``reason`` in place of its content.
     """
-    store, base = _open_root(files.sparkSession, root)
+    store, base = open_root(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,36 +87,74 @@ def import_files(manifest: DataFrame, root: str) -> DataFrame:
     Tasks open the files that their manifest rows name. The folder is never listed and no bytes
     are shuffled, so the number of files is not limited by one machine.
     """
-    store, base = _open_root(manifest.sparkSession, root)
+    store, base = open_root(manifest.sparkSession, root)
+    # A small manifest can stand for a great many bytes, so it is spread over all tasks.
+    tasks = shuffle_partitions(manifest.sparkSession)
+    path = F.col("path")
+    checked = manifest.repartition(tasks).withColumn("_safe_path", F.when(is_safe_path(path), path))
+    return _with_content(checked, ["_safe_path"], lambda at: at and _read_file(store, base, at))
+
+
+def fetch_contents(rows: DataFrame, root: str, *, spread_by: str) -> DataFrame:
+    """Replace ``content_file`` and ``content_row`` by that cell of a Parquet file under ``root``.
+
+    The rows are sorted by cell, so a task reads each row group once and the bytes are never
+    shuffled. ``spread_by`` is a column that deals out the rows of a much wanted cell.
+    """
+    cell, tasks = ["content_file", "content_row"], shuffle_partitions(rows.sparkSession)
+    in_order = rows.repartitionByRange(tasks, *cell, spread_by).sortWithinPartitions(*cell)
+    return _with_content(in_order, cell, _Cells(*open_root(rows.sparkSession, root)).content)
+
+
+class _Cells:
+    """Reads the column ``content`` of Parquet files, holding one row group at a time."""
+
+    def __init__(self, store: fs.FileSystem, base: str):
+        self._store, self._base = store, base
+        self._name, self._first_row, self._group = None, 0, ()
+
+    def content(self, name: str, row: int) -> bytes:
+        if name != self._name or row - self._first_row not in range(len(self._group)):
+            with pq.ParquetFile(f"{self._base}/{name}", filesystem=self._store) as file:
+                groups = map(file.metadata.row_group, range(file.num_row_groups))
+                starts = [0, *accumulate(group.num_rows for group in groups)]
+                number = bisect_right(starts, row) - 1
+                self._group = file.read_row_group(number, ["content"], use_threads=False)["content"]
+            self._name, self._first_row = name, starts[number]
+        return self._group[row - self._first_row].as_py()
+
+
+def _with_content(rows: DataFrame, by: Sequence[str], load: Callable[..., bytes]) -> DataFrame:
+    """Replace the columns ``by`` with what ``load`` gives for them, in batches of bounded size."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, size = [], 0
-            for end, path in enumerate(batch["_safe_path"].to_pylist(), start=1):
-                contents.append(path and _read_file(store, base, path))
+            for end, where in enumerate(zip(*batch.select(by).to_pydict().values()), start=1):
+                contents.append(load(*where))
                 size += len(contents[-1] or b"")
                 if size >= _BATCH_BYTES or end == len(batch):
-                    rows = batch.drop_columns(["_safe_path"])[end - len(contents) : end]
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
+                    done = batch.drop_columns(by)[end - len(contents) : end]
+                    yield done.append_column("content", pa.array(contents, pa.binary()))
                     contents, size = [], 0
 
-    # A small manifest can stand for a great many bytes, so it is spread over all tasks.
-    tasks = shuffle_partitions(manifest.sparkSession)
-    path = F.col("path")
-    checked = manifest.repartition(tasks).withColumn("_safe_path", F.when(is_safe_path(path), path))
-    return checked.mapInArrow(
-        read, StructType([*manifest.schema, StructField("content", BinaryType())])
-    )
+    content = StructField("content", BinaryType())
+    return rows.mapInArrow(read, StructType([*rows.drop(*by).schema, content]))
+
+
+def open_root(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
+    """The store and the path in it by which Python tasks reach ``root``."""
+    return fs.FileSystem.from_uri(shared_uri(spark, root))
 
 
-def _open_root(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
-    """The store that Spark means by ``root``: without a scheme, the cluster's default one."""
+def shared_uri(spark: SparkSession, root: str) -> str:
+    """What Spark means by ``root``, for PyArrow: without a scheme, on the cluster's default store."""
     uri = Folder(spark, root).uri()
     on_cluster = not spark.sparkContext.master.startswith("local")
     # A cluster whose checkpoint folder is a plain path has a mount that all machines share.
     if on_cluster and uri.startswith("file:") and not _has_shared_mount(spark):
         raise ValueError(f"{root} is on one machine's disk, which the executors do not share.")
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return uri.replace("s3a://", "s3://", 1)
 
 
 def _has_shared_mount(spark: SparkSession) -> bool:

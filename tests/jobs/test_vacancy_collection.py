@@ -19,6 +19,7 @@ from tests.support.values import decode, dig
 @pytest.mark.parametrize(
     "job",
     [
+        archive.vacancy_archive_read,
         collection.vacancy_search_min_salary,
         collection.vacancy_search_by_agreement,
         collection.recent_vacancies,
@@ -85,7 +86,8 @@ def test_archives_are_read_whole_or_not_at_all(spark, data):
     assert_rows(archive.vacancy_archive_read(spark, data.path), archived(data.vacancy_archives))
 
 
-def test_reads_a_folder_and_quarantines_unreadable_files(spark, awkward, tmp_path):
+@pytest.mark.parametrize("options", [{}, {"whole_file_bytes": 0}], ids=["whole", "in pieces"])
+def test_reads_a_folder_and_quarantines_unreadable_files(spark, awkward, tmp_path, options):
     folder, root = tmp_path / "archives", str(tmp_path / "warehouse")
     folder.mkdir()
     for file in awkward.vacancy_archives:
@@ -94,7 +96,7 @@ def test_reads_a_folder_and_quarantines_unreadable_files(spark, awkward, tmp_pat
         '{"vacancy": [[{"site": "я"}]]}'.encode("cp1251")
     )
 
-    records = archive.vacancy_archive_read(spark, "", folder=str(folder), warehouse=root)
+    records = archive.vacancy_archive_read(spark, "", folder=str(folder), warehouse=root, **options)
 
     assert_rows(records, archived(awkward.vacancy_archives))
     unreadable = "blank cut foreign list null text twice".split() + ["другая кодировка"]
