@@ -7,21 +7,21 @@ time: a write that overlapped with another fails instead of setting its marker.
 """
 
 import logging
-import re
-import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagemill.operators.bloom import among
+from pagemill.operators.skew import fits_broadcast, source_bytes
+from pagemill.operators.versions import Versions
+from pagemill.scratch import materialize, materialize_and_count
 from pagemill.sources.folders import Folder
+from pagemill.sources.parts import Part, live, marker, next_number, parts_among, successor
 
 log = logging.getLogger(__name__)
 
-_PART_NAME = re.compile(r"part=(\d+)-(added|whole)-[0-9a-f]+(?:-([\w.-]+))?")
-
 # A table considers compacting itself at every so many parts, and always does at the most.
 PARTS_PER_CHECK = 16
 MOST_PARTS = 256
@@ -31,28 +31,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote to the table meanwhile. This write did not count and can be repeated."""
 
 
-class _Part(NamedTuple):
-    name: str
-    number: int
-    is_whole: bool
-    label: str | None
-    is_finished: bool
-
-
-def _marker(name: str) -> str:
-    return f"_finished.{name.removeprefix('part=')}"
-
-
-def _live(parts: Sequence[_Part]) -> list[_Part]:
-    """The finished parts from the last whole one on."""
-    finished = [part for part in parts if part.is_finished]
-    return finished[max((n for n, part in enumerate(finished) if part.is_whole), default=0) :]
-
-
-def _next_number(parts: Sequence[_Part]) -> int:
-    return 1 + max((part.number for part in parts), default=0)
-
-
 class _PartedTable:
     """What both kinds of table share. ``file_format`` is ``parquet`` or ``json``."""
 
@@ -76,7 +54,7 @@ class _PartedTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(_live(self._parts()))
+        return bool(live(self._parts()))
 
     def obsolete_folders(self) -> list[str]:
         """The subfolders that a later write has replaced, for a retention policy to remove.
@@ -84,60 +62,53 @@ class _PartedTable:
         Keep them for as long as a reader may still use them or a stopped stream may restart.
         """
         parts = self._parts()
-        first = min((part.number for part in _live(parts)), default=0)
+        first = min((part.number for part in live(parts)), default=0)
         return [f"{self.path}/{part.name}" for part in parts if part.number < first]
 
     def compact(self) -> None:
         """Store the table as a single part, after which reading it is a plain scan."""
         self._compact(self._parts())
 
-    def _compact(self, parts: list[_Part]) -> None:
-        if len(_live(parts)) > 1:
-            self._write(self._combined(_live(parts)), parts, is_whole=True)
+    def _compact(self, parts: list[Part]) -> None:
+        if len(live(parts)) > 1:
+            self._write(self._combined(live(parts)), parts, is_whole=True)
 
-    def _parts(self) -> list[_Part]:
-        names = set(self._folder.names())
-        return [
-            _Part(m[0], int(m[1]), m[2] == "whole", m[3], _marker(m[0]) in names)
-            for m in filter(None, map(_PART_NAME.fullmatch, sorted(names)))
-        ]
+    def _parts(self) -> list[Part]:
+        return parts_among(self._folder.names())
 
-    def _add(self, rows: DataFrame, parts: list[_Part], label: str | None) -> DataFrame:
+    def _add(self, rows: DataFrame, parts: list[Part], label: str | None) -> DataFrame:
         for part in parts if label else ():
             if part.label == label and part.is_finished:
                 log.info("Skipped %s, which %s already holds", label, self.path)
                 return self._scan([part])
         added = self._write(rows, parts, is_whole=False, label=label)
-        if self._is_worth_compacting(_live([*parts, added])):
+        if self._is_worth_compacting(live([*parts, added])):
             self._compact([*parts, added])
         return self._scan([added])
 
     def _write(
-        self, rows: DataFrame, parts: list[_Part], is_whole: bool, label: str | None = None
-    ) -> _Part:
+        self, rows: DataFrame, parts: list[Part], is_whole: bool, label: str | None = None
+    ) -> Part:
         """Write the successor of ``parts``, provided that they are still all that there is."""
-        number, sort = _next_number(parts), "whole" if is_whole else "added"
-        name = f"part={number:08}-{sort}-{uuid.uuid4().hex[:8]}{f'-{label}' if label else ''}"
-        if not _PART_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        new = successor(parts, is_whole, label)
         writer = rows.select(*self._stored_schema.names).to(self._stored_schema).write
-        writer.format(self._format).partitionBy(*self._partition_by).save(f"{self.path}/{name}")
-        if {part for part in self._parts() if part.name != name} - set(parts):
+        writer.format(self._format).partitionBy(*self._partition_by).save(f"{self.path}/{new.name}")
+        if {part for part in self._parts() if part.name != new.name} - set(parts):
             raise ConcurrentWriteError(f"Another job is writing to {self.path}.")
-        self._folder.touch(_marker(name))
-        log.info("Wrote %s/%s", self.path, name)
-        return _Part(name, number, is_whole, label, is_finished=True)
+        self._folder.touch(marker(new.name))
+        log.info("Wrote %s/%s", self.path, new.name)
+        return new
 
-    def _is_worth_compacting(self, live: Sequence[_Part]) -> bool:
-        if not self._compacts or len(live) % PARTS_PER_CHECK:
+    def _is_worth_compacting(self, parts: Sequence[Part]) -> bool:
+        if not self._compacts or len(parts) % PARTS_PER_CHECK:
             return False
-        base, *added = (self._folder.size_of(part.name) for part in live)
-        return sum(added) >= base or len(live) >= MOST_PARTS
+        base, *added = (self._folder.size_of(part.name) for part in parts)
+        return sum(added) >= base or len(parts) >= MOST_PARTS
 
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(parts)
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self._stored_schema).limit(0)
         reader = self.spark.read.format(self._format).schema(self._stored_schema)
@@ -158,16 +129,17 @@ class Table(_PartedTable):
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._view(self._scan(_live(self._parts())))
+        return self._view(self._scan(live(self._parts())))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A ``label`` that was written before is skipped."""
         return self._add(rows, self._parts(), label)
 
-    def extend(self, missing: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def extend(self, missing: Callable[[DataFrame], DataFrame | None]) -> None:
         """Append what ``missing`` derives from the stored rows, unless those change meanwhile."""
         parts = self._parts()
-        return self._add(missing(self._scan(_live(parts))), parts, None)
+        if (rows := missing(self._scan(live(parts)))) is not None:
+            self._add(rows, parts, None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -177,12 +149,10 @@ class Table(_PartedTable):
 class KeyedTable(_PartedTable):
     """A table with one row per key, kept up to date by upserts.
 
-    An upsert writes only its own rows, so its cost does not grow with the table; reading folds
-    the writes together with one aggregation. Once the upserts outweigh the last such result, it
-    is stored anew, so a row is rewritten only a few times in its life.
-
-    Each field keeps the version of the row that supplied it, so an old row that arrives late can
-    still fill a field that newer rows left out. Fields named in ``totals`` are added up instead.
+    An upsert writes only its own rows, so its cost does not grow with the table. Reading merges
+    the later writes into the first one, the base, without a shuffle of the rows that they leave
+    alone. Once the upserts outweigh the base, the result is stored anew, so a row is rewritten
+    only a few times in its life. Fields named in ``totals`` are added up instead of replaced.
     """
 
     def __init__(
@@ -195,17 +165,18 @@ class KeyedTable(_PartedTable):
         totals: Sequence[str] = (),
         file_format: str = "parquet",
     ):
-        self._schema = StructType.fromDDL(schema)
-        self._keys = keys
-        self._totals = totals
-        fields = [name for name in self._schema.names if name not in (*keys, *totals)]
-        self._versions = {name: f"_{name}_version" for name in fields}
-        stored = [schema, *(f"{version} ARRAY<BIGINT>" for version in self._versions.values())]
-        super().__init__(spark, path, ", ".join(stored), file_format=file_format, compacts=True)
+        self._versions = Versions(schema, keys, totals)
+        self._columns = self._versions.schema.names
+        stored = self._versions.stamped_schema
+        super().__init__(spark, path, stored, file_format=file_format, compacts=True)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._combined(_live(self._parts())).select(*self._schema.names)
+        return self._combined(live(self._parts())).select(*self._columns)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of the table ``wanted`` in the key columns that it has."""
+        return self._looked_up(live(self._parts()), wanted).select(*self._columns)
 
     def upsert(self, rows: DataFrame, *, label: str | None = None, **options) -> DataFrame:
         """Insert new keys and overwrite the supplied fields of known ones.
@@ -217,46 +188,69 @@ class KeyedTable(_PartedTable):
         Returns what this call supplied, one row per key.
         """
         parts = self._parts()
-        written = self._add(self._stamped(rows, parts, **options), parts, label)
-        return written.select(*self._schema.names)
+        return self._add(self._stamped(rows, parts, **options), parts, label).select(*self._columns)
 
     def merge(self, rows: DataFrame, **options) -> DataFrame:
         """Upsert, and return the whole table with each ``outcome``: kept, inserted or updated."""
         parts = self._parts()
         written = self._add(self._stamped(rows, parts, **options), parts, None)
-        before = self._scan(_live(parts)).withColumn("outcome", F.lit("kept"))
+        before = self._scan(live(parts)).withColumn("outcome", F.lit("kept"))
         both = before.union(written.withColumn("outcome", F.lit("inserted")))
         outcome = F.expr("IF(min(outcome) = max(outcome), min(outcome), 'updated') AS outcome")
-        return self._fold(both, outcome).select(*self._schema.names, "outcome")
+        return self._versions.fold(both, outcome).select(*self._columns, "outcome")
+
+    def revise(
+        self, rows: DataFrame, *, compared: Sequence[str], overrule: bool = False, **options
+    ) -> DataFrame:
+        """Upsert those of ``rows``, one per key, that say something new, and return what changed.
+
+        That is each row as now stored, if its ``change`` is ``inserted`` or, in a field among
+        ``compared``, ``updated``. With ``overrule``, the rows win whatever their ``order``.
+        """
+        parts = self._parts()
+        if fits_broadcast(self._scan(live(parts))) or not live(parts):
+            stored = self._combined(live(parts))
+        else:
+            rows = materialize(rows)
+            stored = self._looked_up(live(parts), rows)
+        stamped = self._stamped(rows, parts, keys_are_unique=True, **options)
+        revised = self._versions.revisions(stored, stamped, compared, overrule)
+        revised, count = materialize_and_count(revised)
+        if count:
+            self._add(revised, parts, None)
+        return revised.where("change IS NOT NULL").select(*self._columns, "change")
+
+    def retain(self, wanted: DataFrame) -> None:
+        """Delete the rows whose keys are not in ``wanted``, if any, by storing the others anew."""
+        parts, keys = self._parts(), self._versions.keys
+        stored = self._combined(live(parts))
+        if not stored.join(wanted, keys, "anti").isEmpty():
+            self._write(stored.join(wanted, keys, "semi"), parts, is_whole=True)
 
     def _stamped(
         self,
         rows: DataFrame,
-        parts: Sequence[_Part],
+        parts: Sequence[Part],
         *,
         order: Sequence[Column | str] = (),
         nulls_overwrite: bool = False,
         keys_are_unique: bool = False,
     ) -> DataFrame:
-        version = F.array(*order, F.lit(_next_number(parts))).cast("array<bigint>")
-        given = set(rows.columns)
-
-        def version_of(name: str) -> Column:
-            always = nulls_overwrite and name in given
-            return version if always else F.when(F.isnotnull(name), version)
-
-        stamped = rows.withColumns(
-            {f.name: F.lit(None).cast(f.dataType) for f in self._schema if f.name not in given}
-        ).withColumns({column: version_of(name) for name, column in self._versions.items()})
-        return stamped if keys_are_unique else self._fold(stamped)
-
-    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
-        return self._fold(self._scan(parts)) if len(parts) > 1 else self._scan(parts)
-
-    def _fold(self, stamped: DataFrame, *more: Column) -> DataFrame:
-        return stamped.groupBy(*self._keys).agg(
-            *(F.max_by(name, version).alias(name) for name, version in self._versions.items()),
-            *(F.max(version).alias(version) for version in self._versions.values()),
-            *(F.sum(name).alias(name) for name in self._totals),
-            *more,
-        )
+        version = F.array(*order, F.lit(next_number(parts))).cast("array<bigint>")
+        stamped = self._versions.stamp(rows, version, nulls_overwrite)
+        return stamped if keys_are_unique else self._versions.fold(stamped)
+
+    def _looked_up(self, parts: Sequence[Part], wanted: DataFrame) -> DataFrame:
+        keys = [name for name in self._versions.keys if name in wanted.columns]
+        found = among(self._scan(parts), keys, wanted)
+        return self._versions.fold(found) if len(parts) > 1 else found
+
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
+        if len(parts) < 2:
+            return self._scan(parts)
+        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
+        # Sparing the base a shuffle takes a second scan, which pays only if most of it is spared.
+        if 2 * source_bytes(changes) > source_bytes(base):
+            return self._versions.fold(base.union(changes))
+        merge = self._versions.patch if fits_broadcast(changes) else self._versions.sift
+        return merge(base, changes)
