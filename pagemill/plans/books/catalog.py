@@ -1,5 +1,7 @@
 """Crawling the bookshop's listings and product pages into a catalogue with pictures."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,24 +10,19 @@ from pyspark.sql import functions as F
 from pagemill.functions.binding import let
 from pagemill.functions.text import as_lines, first_non_empty_list, map_as_lines
 from pagemill.functions.urls import is_hosted_under
-from pagemill.operators.captures import read_current_pages
+from pagemill.operators.captures import good_images, read_current_pages
 from pagemill.operators.chains import reached_pages
 from pagemill.operators.details import open_details
 from pagemill.operators.extract import unnest
 from pagemill.operators.required import rejected, usable
-from pagemill.plans.books.images import (
-    attach_images,
-    content_summary,
-    image_files,
-    loaded_images,
-    with_contents,
-)
-from pagemill.plans.crawling.paging import current_pages, open_crawl
+from pagemill.plans.books.images import attach_images, current_images, image_files, loaded_images
+from pagemill.plans.crawling.paging import chosen_searches, open_crawl
+from pagemill.plans.crawling.periods import DEFAULT_CUTS, in_runs, with_earlier_pages
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOOKS_DOMAIN
 from pagemill.sources.files import export_files
-from pagemill.sources.inputs import read_input
+from pagemill.sources.inputs import read_input, read_period
 from pagemill.sources.warehouse import Warehouse
 
 _SPECS = {
@@ -37,11 +34,11 @@ _VERSION = ("seq", "pos", "detail_seq")
 
 
 class Crawl(NamedTuple):
-    """What a crawl found: its books, their pictures that loaded, and the stored pictures."""
+    """What a crawl found: its books, their pictures that loaded, and the files of those."""
 
     books: DataFrame
     loaded: DataFrame
-    stored_images: DataFrame
+    files: DataFrame
 
 
 def feature_map(properties: Column) -> Column:
@@ -66,36 +63,37 @@ def feature_map(properties: Column) -> Column:
 
 def crawl_books(searches: DataFrame, responses: DataFrame, warehouse: Warehouse) -> Crawl:
     """Find the searches' books, quarantine unusable cards and store the books' pictures."""
-    pages = current_pages(responses, _SPECS)
-    cards = unnest(reached_pages(searches, pages), "cards", ["seq", "kind"])
-    warehouse["rejected_items/book_crawl"].upsert(rejected(cards))
-    products = pages.where("kind = 'book_detail'").select(
-        "url",
-        "address",
-        F.col("seq").alias("detail_seq"),
-        "price",
+    books = _find_books(searches, materialize(_current_pages(responses)), warehouse)
+    loaded = loaded_images(books, "url", current_images(responses))
+    files = warehouse["book_images"].put(image_files(loaded), good_images(responses))
+    return Crawl(books, loaded, files)
+
+
+def _current_pages(responses: DataFrame) -> DataFrame:
+    return read_current_pages(responses, _SPECS).select(
+        *("kind", "url", "seq", "address", "next_url", "cards", "price"),
         first_non_empty_list(F.col("gallery"), F.col("cover")).alias("img_urls"),
         feature_map(F.col("properties")).alias("features_books"),
     )
+
+
+def _find_books(searches: DataFrame, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    cards = unnest(reached_pages(searches, pages), "cards", ["seq", "kind"])
+    warehouse["rejected_items/book_crawl"].upsert(rejected(cards), keys_are_unique=True)
+    products = pages.where("kind = 'book_detail'").selectExpr(
+        "url", "address", "seq AS detail_seq", "price", "img_urls", "features_books"
+    )
     in_shop = usable(cards).where(is_hosted_under(F.col("link"), BOOKS_DOMAIN))
-    books = materialize(
+    return materialize(
         open_details(in_shop, products).selectExpr(
             "address AS url", "title", "price", "img_urls", "features_books", *_VERSION
         )
     )
-    loaded = loaded_images(books, "url", responses)
-    return Crawl(books, loaded, _store_images(image_files(loaded), responses, warehouse))
 
 
-def _store_images(files: DataFrame, responses: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store the files whose capture is newer than the stored one, and return all with bytes."""
-    table = warehouse["book_images"]
-    if not table.exists():
-        return table.upsert(with_contents(files, responses), order=["seq"], keys_are_unique=True)
-    stored = table.read().selectExpr("path", "seq AS stored_seq")
-    newer = files.join(stored, "path", "left").where("stored_seq IS NULL OR seq > stored_seq")
-    table.upsert(with_contents(materialize(newer), responses), order=["seq"], keys_are_unique=True)
-    return with_contents(files, responses)
+def _shown_fields() -> list[Column | str]:
+    paths, features = as_lines(F.col("img_info")), map_as_lines(F.col("features_books"))
+    return ["title", "price", paths.alias("img_info"), features.alias("features")]
 
 
 def book_catalog_crawl(
@@ -109,17 +107,57 @@ def book_catalog_crawl(
     store = Warehouse(spark, warehouse)
     crawl = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store)
     books = attach_images(crawl.books, "url", crawl.loaded)
-    return (
-        store["book_catalog"]
-        .upsert(books, order=_VERSION, keys_are_unique=True)
-        .select(
-            "url",
-            "title",
-            "price",
-            as_lines(F.col("img_info")).alias("img_info"),
-            map_as_lines(F.col("features_books")).alias("features"),
-        )
+    stored = store["book_catalog"].upsert(books, order=_VERSION, keys_are_unique=True)
+    return stored.select("url", *_shown_fields())
+
+
+def update_books(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Bring the catalogue and its pictures up to date from one period of fetching, by default all.
+
+    Listings, product pages and pictures complete each other in whichever periods they came, so all
+    pictures of the period are kept. Returns the books that this ``inserted`` or ``updated``. A book
+    that is no longer reached stays as it is. The run for one ``keyword`` does not see all listings,
+    so it leaves alone what newer captures have said.
+    """
+    store, responses = Warehouse(spark, warehouse), read_period(spark, data_dir, since, until)
+    pages = with_earlier_pages(_current_pages(responses), store["book_pages"])
+    books = _find_books(chosen_searches(spark, data_dir, ["books"], keyword), pages, store)
+    pictures = store["book_images"]
+    captures = pictures.hold(materialize(current_images(responses)), good_images(responses))
+    loaded = loaded_images(books, "url", captures)
+    pictures.file(image_files(loaded))
+    changes = store["book_catalog"].revise(
+        attach_images(books, "url", loaded),
+        compared=["title", "price", "img_info", "features_books"],
+        order=_VERSION,
+        overrule=keyword is None,
     )
+    return changes.select("url", "change", *_shown_fields())
+
+
+def book_incremental_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str | None = None,
+    since: datetime | None = None,
+    cuts: Sequence[datetime] = DEFAULT_CUTS,
+    until: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Work through a backlog of the bookshop's pages in runs, and report what each run changed.
+
+    A new run starts at each of the ``cuts`` that lies between ``since`` and ``until``.
+    """
+    return in_runs(update_books, spark, data_dir, since, cuts, until, warehouse, keyword=keyword)
 
 
 def book_image_store(
@@ -136,10 +174,11 @@ def book_image_store(
     warehouse). One whose path cannot be a file there stays in the table and is quarantined.
     """
     store = Warehouse(spark, warehouse)
-    images = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store).stored_images
+    files = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store).files
+    images = store["book_images"].with_contents(files)
     refused = export_files(images, image_root or f"{store.root}/images")
     store["rejected_exports"].upsert(refused, keys_are_unique=True)
-    return images.select("path", "image_url", *content_summary())
+    return files.select("path", "image_url", "size_bytes", "sha256")
 
 
 def book_features(spark: SparkSession, data_dir: str) -> DataFrame:

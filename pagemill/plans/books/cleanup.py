@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.captures import good_images
-from pagemill.operators.skew import skew_join
 from pagemill.plans.books.images import (
+    current_images,
     distinct_image_urls,
     image_files,
     loaded_images,
-    with_contents,
 )
 from pagemill.plans.books.items import with_url
 from pagemill.scratch import materialize
@@ -24,12 +23,12 @@ def image_store_cleanup(
 
     A retitled book's old pictures go, while a path that editions share stays as long as one of
     them refers to it. Returns every path that the store held or the items would add, with the
-    number of its ``books``. The removed paths are recorded before the store is replaced, so a
+    number of its ``books``. The removed paths are recorded before the store is changed, so a
     stopped run can be repeated.
     """
     store, responses = Warehouse(spark, warehouse), read_input(spark, data_dir, "responses")
     items = with_url(read_input(spark, data_dir, "book_items"))
-    loaded = loaded_images(items, "item_seq", responses)
+    loaded = loaded_images(items, "item_seq", current_images(responses))
     newest = items.where(F.size(distinct_image_urls()) > 0).groupBy("url")
     references = (
         loaded.join(newest.agg(F.max("item_seq").alias("item_seq")), "item_seq")
@@ -37,20 +36,18 @@ def image_store_cleanup(
         .agg(F.count_distinct("url").alias("books"))
     )
 
-    files = materialize(image_files(loaded))
-    older = store["item_images"].read().join(files, "path", "anti")
-    size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    sized = skew_join(files, good_images(responses).select("seq", size), ["seq"], spread_by="path")
+    files, pictures = materialize(image_files(loaded)), store["item_images"]
     report = materialize(
-        sized.select("path", "image_url", "size_bytes")
-        .union(older.select("path", "image_url", size))
+        files.unionByName(pictures.files().join(files, "path", "anti"))
+        .select("path", "image_url", "size_bytes")
         .join(references, "path", "left")
         .fillna({"books": 0})
         .withColumn("removed", F.col("books") == 0)
     )
 
     store["removed_images"].upsert(report.where("removed"), keys_are_unique=True)
-    in_use = report.where("NOT removed")
-    kept = with_contents(files.join(in_use, "path", "semi"), responses)
-    store["item_images"].replace(kept.unionByName(older.join(in_use, "path", "semi")))
+    in_use, had_files = report.where("NOT removed"), pictures.exists()
+    pictures.put(files.join(in_use, "path", "semi"), good_images(responses))
+    if had_files:
+        pictures.retain(in_use)
     return report

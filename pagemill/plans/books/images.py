@@ -26,13 +26,19 @@ def content_summary() -> list[Column]:
     ]
 
 
-def loaded_images(books: DataFrame, key: str, responses: DataFrame) -> DataFrame:
-    """A table of the books' pictures that have a good capture: ``key, image_url, path, seq``."""
+def current_images(responses: DataFrame, *, digests: bool = True) -> DataFrame:
+    """The ``seq`` of each ``image_url`` that loaded, and with ``digests`` its content's summary."""
+    summary = content_summary() if digests else []
+    images = good_images(responses).select(F.col("url").alias("image_url"), "seq", *summary)
+    return latest(images, ["image_url"], ["seq"])
+
+
+def loaded_images(books: DataFrame, key: str, captures: DataFrame) -> DataFrame:
+    """A table of the books' pictures among :func:`current_images`, with ``key`` and ``path``."""
     wanted = books.select(key, "title", F.explode(distinct_image_urls()).alias("image_url"))
-    captured = good_images(responses).groupBy(F.col("url").alias("image_url"))
-    found = skew_join(wanted, captured.agg(F.max("seq").alias("seq")), ["image_url"], spread_by=key)
+    found = skew_join(wanted, captures, ["image_url"], spread_by=key)
     path = image_path(F.col("title"), F.col("image_url"))
-    return materialize(found.select(key, "image_url", path.alias("path"), "seq"))
+    return materialize(found.select(key, path.alias("path"), *captures.columns))
 
 
 def attach_images(books: DataFrame, key: str, loaded: DataFrame) -> DataFrame:
@@ -56,14 +62,9 @@ def attach_images(books: DataFrame, key: str, loaded: DataFrame) -> DataFrame:
 
 
 def image_files(loaded: DataFrame) -> DataFrame:
-    """One row per ``path`` with its capture's ``seq``; of several URLs the smallest wins."""
-    return earliest(loaded.select("path", "image_url", "seq"), ["path"], ["image_url"])
-
-
-def with_contents(files: DataFrame, responses: DataFrame) -> DataFrame:
-    """Attach each file's bytes. Do it last, so that pictures are shuffled at most once."""
-    contents = good_images(responses).select("seq", "content")
-    return skew_join(files, contents, ["seq"], spread_by="path")
+    """One row per ``path`` with its capture; of several URLs the smallest wins."""
+    files = loaded.select("path", "image_url", "seq", "size_bytes", "sha256")
+    return earliest(files, ["path"], ["image_url"])
 
 
 def image_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.text import as_lines, map_as_lines
 from pagemill.operators.latest import last_known
 from pagemill.operators.stages import Stage, run_stages
-from pagemill.plans.books.images import attach_images, loaded_images
+from pagemill.plans.books.images import attach_images, current_images, loaded_images
 from pagemill.scratch import materialize
 from pagemill.sources.inputs import read_input
 from pagemill.sources.warehouse import Warehouse
@@ -73,7 +73,8 @@ def image_stage(responses: DataFrame, priority: int = IMAGES_PRIORITY) -> Stage:
     """A stage that replaces an item's picture URLs by the paths of those that loaded."""
 
     def attach(items: DataFrame) -> DataFrame:
-        return attach_images(items, "item_seq", loaded_images(items, "item_seq", responses))
+        loaded = loaded_images(items, "item_seq", current_images(responses, digests=False))
+        return attach_images(items, "item_seq", loaded)
 
     return Stage(priority, attach)
 

@@ -33,22 +33,33 @@ def open_crawl(
     page_count: int | None = None,
     only_new: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
-    """The searches to run, with their start URLs, and the responses that they may need.
-
-    There is one search for ``keyword`` on each site, or without one the sites' saved searches.
-    """
+    """The :func:`chosen_searches`, and the responses that they may need."""
+    searches = chosen_searches(spark, data_dir, sites, keyword, page_count, only_new)
     responses = read_input(spark, data_dir, "responses")
     if keyword is None:
-        saved = read_input(spark, data_dir, "searches").where(F.col("site").isin(*sites))
-        return with_start_url(saved), responses
+        return searches, responses
+    return searches, _within_reach(responses, [s.start_url for s in searches.take(len(sites))])
+
+
+def chosen_searches(
+    spark: SparkSession,
+    data_dir: str,
+    sites: Sequence[str],
+    keyword: str | None,
+    page_count: int | None = None,
+    only_new: bool = False,
+) -> DataFrame:
+    """One search for ``keyword`` on each site, or else the sites' saved ones, with start URLs."""
+    if keyword is None:
+        saved = read_input(spark, data_dir, "searches")
+        return with_start_url(saved.where(F.col("site").isin(*sites)))
     typed = typed_in(spark, "searches", search_id=range(len(sites)), site=sites)
     terms = {
         "keyword": F.lit(keyword),
         "page_count": F.lit(page_count).cast("int"),
         "only_new": F.lit(only_new),
     }
-    searches = with_start_url(typed.withColumns(terms))
-    return searches, _within_reach(responses, [s.start_url for s in searches.take(len(sites))])
+    return with_start_url(typed.withColumns(terms))
 
 
 def _within_reach(responses: DataFrame, start_urls: Sequence[str]) -> DataFrame:

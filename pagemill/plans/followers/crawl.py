@@ -1,6 +1,7 @@
 """Paging through subscriber and subscription lists by their cursors."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,19 @@ from pagemill.operators.chains import follow_chains
 from pagemill.operators.extract import unnest
 from pagemill.operators.latest import latest
 from pagemill.operators.skew import skew_join
+from pagemill.plans.crawling.periods import DEFAULT_CUTS, in_runs, with_earlier_pages
 from pagemill.scratch import materialize
 from pagemill.sites.addresses import RELATIONS, followers_list, followers_page_url, followers_url
-from pagemill.sources.inputs import given_or_stored, read_input
+from pagemill.sources.inputs import given_or_stored, read_input, read_period
 from pagemill.sources.warehouse import Warehouse
 
 PAGE_SCHEMA = (
     "rc DOUBLE, data STRUCT<items: ARRAY<STRING>, lastId: BIGINT, lastSortingValue: STRING>"
 )
 PEER_SCHEMA = "id BIGINT, label STRING, url STRING, image STRING"
+FOLLOWERS_KIND = "followers"
 
-_KIND = "followers"
+_SHOWN_FIELDS = ("user_name", "peer.name AS peer_name", "peer.url AS peer_url", "peer.image_url")
 _EDGE_KEY = ["user_id", "subs_type", "peer_id"]
 # An edge's record_id is its page's seq followed by its place there: the order of capture.
 _POSITION_BITS = 20
@@ -42,7 +45,7 @@ def follower_pages(responses: DataFrame) -> DataFrame:
     )
     refusal = F.when(accepted, None).when(page.isNull(), "bad_json").otherwise("bad_envelope")
     return (
-        good_pages(responses, _KIND)
+        good_pages(responses, FOLLOWERS_KIND)
         .withColumn("page", once(json_object(F.col("body"), PAGE_SCHEMA)))
         .select(
             "seq",
@@ -64,7 +67,7 @@ def follower_lists(users: DataFrame) -> DataFrame:
         .agg(F.min("user_name").alias("user_name"))
         .withColumn("subs_type", F.explode(F.lit(list(RELATIONS))))
         .withColumn("start_url", followers_url(F.col("user_id"), F.col("subs_type")))
-        .withColumn("kind", F.lit(_KIND))
+        .withColumn("kind", F.lit(FOLLOWERS_KIND))
     )
 
 
@@ -86,24 +89,53 @@ def follower_crawl(
     owner, type and peer, so two owners with the same peer give two edges.
     """
     store = Warehouse(spark, warehouse)
-    walked = materialize(walk_lists(*_lists_and_pages(spark, data_dir, users)))
-    refused = walked.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
-    store["rejected_pages/followers"].upsert(refused)
-    edges = latest(_listed_peers(walked), _EDGE_KEY, ["seq", "pos"]).select(
-        *_EDGE_KEY,
-        "user_name",
-        F.expr("struct(peer_id AS id, peer_name AS name, peer_url AS url, image_url) AS peer"),
-        (F.shiftleft("seq", _POSITION_BITS) + F.col("pos")).alias("record_id"),
-        F.col("fetched_at").alias("stored_at"),
-        "seq",
-        "pos",
-    )
+    edges = _crawled_edges(*_lists_and_pages(spark, data_dir, users), store)
     stored = store["stored_edges"].upsert(
         edges, order=["seq", "pos"], nulls_overwrite=True, keys_are_unique=True
     )
-    return stored.selectExpr(
-        *_EDGE_KEY, "user_name", "peer.name AS peer_name", "peer.url AS peer_url", "peer.image_url"
+    return stored.selectExpr(*_EDGE_KEY, *_SHOWN_FIELDS)
+
+
+def update_followers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    users: Mapping[str, str] | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Bring the stored edges up to date from the follower pages of one period, by default all.
+
+    A page of an earlier period counts once a cursor reaches it. Returns the edges that this
+    ``inserted``, or ``updated`` in the peer's name, URL or picture. An edge that is no longer
+    reached, also behind a refused page, stays as it is.
+    """
+    store = Warehouse(spark, warehouse)
+    fresh = current(follower_pages(read_period(spark, data_dir, since, until)))
+    pages = with_earlier_pages(fresh, store["follower_pages"])
+    edges = _crawled_edges(_chosen_lists(spark, data_dir, users), pages, store)
+    changes = store["stored_edges"].revise(
+        edges, compared=["peer"], order=["seq", "pos"], nulls_overwrite=True, overrule=True
     )
+    return changes.selectExpr(*_EDGE_KEY, "change", *_SHOWN_FIELDS)
+
+
+def follower_incremental_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    users: Mapping[str, str] | None = None,
+    since: datetime | None = None,
+    cuts: Sequence[datetime] = DEFAULT_CUTS,
+    until: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Work through a backlog of follower pages in runs, and report what each run changed.
+
+    A new run starts at each of the ``cuts`` that lies between ``since`` and ``until``.
+    """
+    return in_runs(update_followers, spark, data_dir, since, cuts, until, warehouse, users=users)
 
 
 def follow_cursors(
@@ -171,18 +203,42 @@ def follower_churn(
 
 def follower_page_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges on every accepted follower page, whether or not a cursor leads to it."""
-    pages = follower_pages(read_input(spark, data_dir, "responses"))
-    listed = pages.select("seq", *followers_list(F.col("url")), "peers")
+    return page_edges(follower_pages(read_input(spark, data_dir, "responses")))
+
+
+def page_edges(pages: DataFrame) -> DataFrame:
+    """The items of :func:`follower_pages` that have an id, with the list that their URL names."""
+    listed = pages.where("peers IS NOT NULL").select("seq", *followers_list(F.col("url")), "peers")
     return unnest(listed, "peers").dropna(subset=["user_id", "peer_id"])
 
 
+def _chosen_lists(spark: SparkSession, data_dir: str, users: Mapping[str, str] | None) -> DataFrame:
+    ids, names = (None, None) if users is None else (users.keys(), users.values())
+    tracked = given_or_stored(spark, data_dir, "tracked_users", user_id=ids, user_name=names)
+    return follower_lists(tracked)
+
+
 def _lists_and_pages(
     spark: SparkSession, data_dir: str, users: Mapping[str, str] | None
 ) -> tuple[DataFrame, DataFrame]:
-    ids, names = (None, None) if users is None else (users.keys(), users.values())
-    tracked = given_or_stored(spark, data_dir, "tracked_users", user_id=ids, user_name=names)
     pages = current(follower_pages(read_input(spark, data_dir, "responses")))
-    return follower_lists(tracked), materialize(pages)
+    return _chosen_lists(spark, data_dir, users), materialize(pages)
+
+
+def _crawled_edges(lists: DataFrame, pages: DataFrame, store: Warehouse) -> DataFrame:
+    """The latest item of each edge that the cursors reach. Refused pages are quarantined."""
+    walked = materialize(walk_lists(lists, pages))
+    refused = walked.where("refusal IS NOT NULL").withColumnRenamed("refusal", "reason")
+    store["rejected_pages/followers"].upsert(refused)
+    return latest(_listed_peers(walked), _EDGE_KEY, ["seq", "pos"]).select(
+        *_EDGE_KEY,
+        "user_name",
+        F.expr("struct(peer_id AS id, peer_name AS name, peer_url AS url, image_url) AS peer"),
+        (F.shiftleft("seq", _POSITION_BITS) + F.col("pos")).alias("record_id"),
+        F.col("fetched_at").alias("stored_at"),
+        "seq",
+        "pos",
+    )
 
 
 def _listed_peers(walked: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.amounts import PAY_COLUMNS, pay_columns
 from pagemill.functions.urls import is_hosted_under
+from pagemill.operators.captures import read_current_pages
 from pagemill.operators.chains import reached_pages
 from pagemill.operators.details import open_details
 from pagemill.operators.extract import unnest
@@ -15,13 +17,14 @@ from pagemill.operators.fields import Spec
 from pagemill.operators.latest import latest
 from pagemill.operators.required import rejected, usable
 from pagemill.operators.unions import union_all
-from pagemill.plans.crawling.paging import current_pages, open_crawl
+from pagemill.plans.crawling.paging import chosen_searches, current_pages, open_crawl
+from pagemill.plans.crawling.periods import DEFAULT_CUTS, in_runs, with_earlier_pages
 from pagemill.plans.vacancies.cards import latest_sightings
 from pagemill.plans.vacancies.collection import standing
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOARD_A_DOMAIN, BOARD_B_DOMAIN
-from pagemill.sources.inputs import read_input
+from pagemill.sources.inputs import read_input, read_period
 from pagemill.sources.schemas import VACANCY_COLUMNS
 from pagemill.sources.warehouse import Warehouse
 
@@ -90,16 +93,18 @@ BOARD_B = Board(
     items="cards",
     vacancies=_from_cards,
 )
+BOARDS = (BOARD_A, BOARD_B)
+_SITES = [board.site for board in BOARDS]
+_SPECS = {kind: spec for board in BOARDS for kind, spec in board.specs.items()}
 
 
 def crawl_boards(
-    searches: DataFrame, responses: DataFrame, boards: Sequence[Board], warehouse: Warehouse
+    searches: DataFrame, pages: DataFrame, boards: Sequence[Board], warehouse: Warehouse
 ) -> DataFrame:
     """The boards' vacancies with their versions, one per link. Unusable items are quarantined.
 
-    All boards share one scan of the responses and one walk along the next-page links.
+    All boards share the table of current ``pages`` and one walk along the next-page links.
     """
-    pages = current_pages(responses, {k: spec for b in boards for k, spec in b.specs.items()})
     listings = materialize(reached_pages(searches, pages))
     rejects, found = [], []
     for board in boards:
@@ -143,27 +148,80 @@ def vacancy_crawl_both_boards(
 ) -> DataFrame:
     """Crawl both boards in one run and merge the results into the vacancy table.
 
-    Every run first takes in the collection's standing vacancies, which crawled values outrank.
+    A run first takes in the collection's standing vacancies, which crawled values outrank.
     Crawls do not supply the company, so it keeps its stored value. Returns the whole table, with
     what this run's crawl did to each row: kept, inserted or updated.
     """
-    store, boards = Warehouse(spark, warehouse), [BOARD_A, BOARD_B]
+    store = Warehouse(spark, warehouse)
+    _take_in_collection(read_input(spark, data_dir, "stored_vacancies"), store)
+    searches, responses = open_crawl(spark, data_dir, _SITES, keyword)
+    crawled = crawl_boards(searches, current_pages(responses, _SPECS), BOARDS, store)
+    merged = store["vacancies"].merge(crawled, order=_VERSION, keys_are_unique=True)
+    return merged.select(*VACANCY_COLUMNS, "outcome")
+
+
+def update_vacancies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Bring the vacancy table up to date from both boards' pages of one period, by default all.
+
+    Chains go on across periods, and a detail page completes its listing whichever came first.
+    Returns the vacancies that this ``inserted`` or ``updated``. One that is no longer reached stays
+    as it is. The run for one ``keyword`` does not see all listings, so it leaves alone what newer
+    captures have said.
+    """
+    store = Warehouse(spark, warehouse)
+    _take_in_collection(read_input(spark, data_dir, "stored_vacancies"), store)
+    fresh = read_current_pages(read_period(spark, data_dir, since, until), _SPECS)
+    pages = with_earlier_pages(fresh, store["vacancy_pages"])
+    crawled = crawl_boards(chosen_searches(spark, data_dir, _SITES, keyword), pages, BOARDS, store)
+    changes = store["vacancies"].revise(
+        crawled, compared=_CRAWLED_COLUMNS[1:], order=_VERSION, overrule=keyword is None
+    )
+    fields = (name for name in VACANCY_COLUMNS if name != "vacancy_link")
+    return changes.select("vacancy_link", "change", *fields)
+
+
+def vacancy_incremental_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keyword: str | None = None,
+    since: datetime | None = None,
+    cuts: Sequence[datetime] = DEFAULT_CUTS,
+    until: datetime | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    """Work through a backlog of both boards' pages in runs, and report what each run changed.
+
+    A new run starts at each of the ``cuts`` that lies between ``since`` and ``until``.
+    """
+    return in_runs(update_vacancies, spark, data_dir, since, cuts, until, warehouse, keyword=keyword)
+
+
+def _take_in_collection(collection: DataFrame, warehouse: Warehouse) -> None:
+    """Upsert the standing vacancies, unless the collection has not grown since that was done."""
+    rows, newest = collection.agg(F.count("*"), F.max("record_id")).first()
     fields = [name for name in (*VACANCY_COLUMNS, "record_id") if name != "vacancy_link"]
-    store["vacancies"].upsert(
-        standing(read_input(spark, data_dir, "stored_vacancies"), fields),
+    warehouse["vacancies"].upsert(
+        standing(collection, fields),
         order=[F.lit(_COLLECTION_RANK), "record_id"],
         nulls_overwrite=True,
         keys_are_unique=True,
+        label=f"collection.{rows}.{newest}",
     )
-    searches, responses = open_crawl(spark, data_dir, [board.site for board in boards], keyword)
-    crawled = crawl_boards(searches, responses, boards, store)
-    merged = store["vacancies"].merge(crawled, order=_VERSION, keys_are_unique=True)
-    return merged.select(*VACANCY_COLUMNS, "outcome")
 
 
 def _crawl(
     spark: SparkSession, data_dir: str, board: Board, keyword: str | None, warehouse: Warehouse
 ) -> DataFrame:
-    crawled = crawl_boards(*open_crawl(spark, data_dir, [board.site], keyword), [board], warehouse)
+    searches, responses = open_crawl(spark, data_dir, [board.site], keyword)
+    crawled = crawl_boards(searches, current_pages(responses, board.specs), [board], warehouse)
     stored = warehouse["vacancies"].upsert(crawled, order=_VERSION, keys_are_unique=True)
     return stored.select(*_CRAWLED_COLUMNS)

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.scratch import scratch_path
+from pagemill.sources.image_store import ImageStore
 from pagemill.sources.schemas import INPUTS, VACANCY
 from pagemill.sources.tables import KeyedTable, Table
 
@@ -18,6 +19,10 @@ def _keyed(keys: str, schema: str, **options) -> partial:
     return partial(KeyedTable, schema=schema, keys=keys.split(", "), **options)
 
 
+def _counted(keys: str, schema: str) -> partial:
+    return _keyed(keys, f"{schema}, seen BIGINT", totals=("seen",))
+
+
 def _capture_log(view: Callable[[DataFrame], DataFrame]) -> partial:
     """All imported responses. Only the usable ones have a ``kind`` and ``day`` to be filed by."""
     judged = "day DATE, payload_bytes BIGINT, verdict STRING, logged STRUCT<kind STRING, day DATE>"
@@ -31,7 +36,25 @@ def _as_logged(captures: DataFrame) -> DataFrame:
 # Tables that are views of another one's folder.
 _FOLDERS = {"captures": "responses", "rejected_responses": "responses"}
 
-_IMAGE = "path STRING, image_url STRING, seq BIGINT, content BINARY"
+_PAGE = "kind STRING, url STRING, seq BIGINT, next_url STRING"
+_PEER = "peer_id BIGINT, peer_name STRING, peer_url STRING, image_url STRING"
+_STORY = (
+    "link_news STRING, title_news STRING, name_source STRING, date STRING, published_on DATE, "
+    "site STRING"
+)
+_NEWS_FACT = (
+    "link_news STRING, site STRING, rank INT, title_news STRING, source STRUCT<name: STRING>, "
+    "dated STRUCT<date: STRING, published_on: DATE>"
+)
+_SIGHTED_VACANCY = (
+    "vacancy_link STRING, vacancy_name STRING, company_name STRING, salary_min BIGINT, "
+    "salary_max BIGINT, salary_currency STRING, by_agreement BOOLEAN, last_seq BIGINT, "
+    "sightings BIGINT"
+)
+_BOOK_HALVES = (
+    "link STRING, card STRUCT<title: STRING, listing_seq: BIGINT>, "
+    "detail STRUCT<detail_seq: BIGINT, url: STRING, price: BIGINT>"
+)
 _BOOK = (
     "url STRING, title STRING, price BIGINT, img_urls ARRAY<STRING>, img_info ARRAY<STRING>, "
     "features_books MAP<STRING, STRING>"
@@ -41,6 +64,7 @@ TABLES = {
     # Captures and work lists for the fetcher.
     "captures": _capture_log(_as_logged),
     "responses": _capture_log(lambda rows: rows.where("kind IS NOT NULL").drop("logged")),
+    "imported_files": _plain("file_id STRING, file_path STRING, seqs ARRAY<BIGINT>", compacts=True),
     "first_requests": _plain("target STRING, url STRING, requests BIGINT"),
     "pending_requests": _plain(
         "url STRING, forced BOOLEAN, mentions BIGINT, first_found_at TIMESTAMP"
@@ -51,6 +75,20 @@ TABLES = {
     "image_requests": _plain("url STRING, books BIGINT, attempts BIGINT"),
     "blank_page_requests": _plain("kind STRING, url STRING, seq BIGINT, last_content_seq BIGINT"),
     "seen_urls": _plain("block BIGINT, blocks BIGINT, words ARRAY<BIGINT>"),
+    # What the current pages say, for crawls that run period by period.
+    "vacancy_pages": _keyed(
+        "kind, url",
+        f"{_PAGE}, address STRING, anchors ARRAY<STRUCT<title STRING, link STRING>>, "
+        "cards ARRAY<STRUCT<title STRING, link STRING, pay STRING>>, detail_pay STRING",
+    ),
+    "book_pages": _keyed(
+        "kind, url",
+        f"{_PAGE}, address STRING, cards ARRAY<STRUCT<title STRING, link STRING>>, price BIGINT, "
+        "img_urls ARRAY<STRING>, features_books MAP<STRING, STRING>",
+    ),
+    "follower_pages": _keyed(
+        "kind, url", f"{_PAGE}, fetched_at TIMESTAMP, refusal STRING, peers ARRAY<STRUCT<{_PEER}>>"
+    ),
     # Vacancies.
     "stored_vacancies": _plain(
         f"{INPUTS['stored_vacancies']}, search_id BIGINT, page INT, pos INT"
@@ -63,16 +101,8 @@ TABLES = {
         f"batch_no INT, pos BIGINT, record_id BIGINT, {VACANCY}", file_format="json"
     ),
     # News, posts, books, followers and API lookups.
-    "news": _keyed(
-        "link_news",
-        "link_news STRING, title_news STRING, name_source STRING, date STRING, "
-        "published_on DATE, site STRING",
-    ),
-    "news_facts": _keyed(
-        "link_news, site",
-        "link_news STRING, site STRING, rank INT, title_news STRING, source STRUCT<name: STRING>, "
-        "dated STRUCT<date: STRING, published_on: DATE>",
-    ),
+    "news": _keyed("link_news", _STORY),
+    "news_facts": _keyed("link_news, site", _NEWS_FACT),
     "posts": _keyed(
         "link_to_post",
         "link_to_post STRING, seq BIGINT, text STRING, date STRING, likes BIGINT, share BIGINT, "
@@ -80,8 +110,8 @@ TABLES = {
     ),
     "book_catalog": _keyed("url", _BOOK),
     "books": _keyed("url", f"{_BOOK}, last_item_seq BIGINT"),
-    "book_images": _keyed("path", _IMAGE),
-    "item_images": _plain(_IMAGE),
+    "book_images": ImageStore,
+    "item_images": ImageStore,
     "removed_images": _keyed("path", "path STRING, image_url STRING, size_bytes BIGINT"),
     "downloaded_images": _plain("url STRING, path STRING, content BINARY"),
     "stored_edges": _keyed(
@@ -93,17 +123,14 @@ TABLES = {
         "baseline DOUBLE"
     ),
     # Tables that streams keep current.
-    "live_vacancies": _keyed(
-        "vacancy_link",
-        "vacancy_link STRING, vacancy_name STRING, company_name STRING, salary_min BIGINT, "
-        "salary_max BIGINT, salary_currency STRING, by_agreement BOOLEAN, last_seq BIGINT, "
-        "sightings BIGINT",
-        totals=("sightings",),
-    ),
-    "live_books": _keyed(
-        "link",
-        "link STRING, card STRUCT<title: STRING, listing_seq: BIGINT>, "
-        "detail STRUCT<detail_seq: BIGINT, url: STRING, price: BIGINT>",
+    "live_vacancies": _keyed("vacancy_link", _SIGHTED_VACANCY, totals=("sightings",)),
+    "live_books": _keyed("link", _BOOK_HALVES),
+    "captured_vacancies": _keyed("vacancy_link", _SIGHTED_VACANCY, totals=("sightings",)),
+    "captured_books": _counted("link", _BOOK_HALVES),
+    "captured_news": _keyed("link_news", f"{_STORY}, seen BIGINT"),
+    "captured_news_facts": _counted("link_news, site", _NEWS_FACT),
+    "captured_edges": _counted(
+        "user_id, subs_type, peer_id", f"user_id STRING, subs_type STRING, {_PEER}"
     ),
     "request_queue": _plain("url STRING, forced BOOLEAN", compacts=True),
     "follower_counts": _keyed(
@@ -145,7 +172,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark)
 
-    def __getitem__(self, name: str) -> Table | KeyedTable:
+    def __getitem__(self, name: str) -> Table | KeyedTable | ImageStore:
         open_table = TABLES.get(name.partition("/")[0])
         if open_table is None:
             raise KeyError(f"{name!r} is none of the tables {', '.join(sorted(TABLES))}.")
