@@ -1,6 +1,6 @@
 """Importing the fetcher's log and reporting on how fetching goes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,20 +13,24 @@ from pagemill.operators import running
 from pagemill.operators.captures import address, has_good_status, is_good, payload
 from pagemill.operators.running import with_running
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, scratch_scope
 from pagemill.session import shuffle_partitions
-from pagemill.sources.capture_files import read_capture_files
+from pagemill.sources.capture_files import CaptureFiles
 from pagemill.sources.inputs import read_input
-from pagemill.sources.schemas import HTML_KINDS, IMAGE_KIND, JSON_KINDS
+from pagemill.sources.schemas import JSON_KINDS, KINDS
 from pagemill.sources.warehouse import Warehouse
 
+FILES_PER_IMPORT = 10_000
+# The ledger lists a file's responses in rows that span at most so many bits of ``seq``.
+_LEDGER_BITS = 16
+
 
 def verdict() -> Column:
     """``ok``, or the first reason why a response is of no use. Broken HTML is still usable."""
     kind, body = F.col("kind"), F.col("body")
     refused = ~json_element(body, "rc DOUBLE")["rc"].eqNullSafe(200)
     return (
-        F.when(~kind.isin(*HTML_KINDS, *JSON_KINDS, IMAGE_KIND), "unknown_kind")
+        F.when(~kind.isin(*KINDS), "unknown_kind")
         .when(F.isnull("status"), "no_status")
         .when(~has_good_status(), "bad_status")
         .when(payload().isNull(), "no_payload")
@@ -41,23 +45,61 @@ def capture_import(
     data_dir: str,
     *,
     files: Sequence[str] | None = None,
+    files_per_import: int = FILES_PER_IMPORT,
     warehouse: str | None = None,
 ) -> DataFrame:
     """Validate every response, store the usable ones by kind and day, and quarantine the rest.
 
-    Reads the given Parquet or JSON Lines files, else the data folder's response log. Each ``seq``
-    is stored once, however often it is given, so an import can be repeated or resumed. Returns the
-    verdict on each response.
+    Reads the given Parquet or JSON Lines files, else the data folder's response log. Files that
+    were imported before are not read again, and each ``seq`` is stored once however often it is
+    given, so an import can be repeated or resumed. Returns the verdict on each response.
     """
-    responses = read_capture_files(spark, files or [f"{data_dir}/responses.parquet"])
-    log = Warehouse(spark, warehouse)["captures"]
-    tasks = shuffle_partitions(spark)
+    given = CaptureFiles(spark, files or [f"{data_dir}/responses.parquet"])
+    store = Warehouse(spark, warehouse)
+    for _ in import_new_files(given, store, files_per_import):
+        pass
+    listed = store["imported_files"].read().join(given.listing(), "file_id", "semi")
+    first, last = listed.agg(F.min(F.array_min("seqs")), F.max(F.array_max("seqs"))).first()
+    stored = store["captures"].read().where(F.col("seq").between(first, last))
+    imported = stored.join(listed.select(F.explode("seqs").alias("seq")), "seq", "semi")
+    return imported.select("seq", "kind", "day", "payload_bytes", "verdict")
+
+
+def import_new_files(files: CaptureFiles, store: Warehouse, at_once: int) -> Iterator[int]:
+    """Import the files that the ledger lacks, oldest first; yields the size of each import.
+
+    A file enters the ledger, with the ``seqs`` of its responses, once all of these are stored.
+    """
+    if at_once < 1:
+        raise ValueError("An import takes at least one file.")
+    ledger, listing, count = store["imported_files"], files.listing(), at_once
+    while count == at_once:
+        waiting = listing.join(ledger.read(), "file_id", "anti").orderBy("modified_at", "file_path")
+        file_ids = [row.file_id for row in waiting.select("file_id").take(at_once)]
+        if count := len(file_ids):
+            with scratch_scope(store.spark):
+                responses = files.read(file_ids)
+                _store_unseen(responses.drop("file_id"), store)
+                blocks = responses.groupBy("file_id", F.shiftright("seq", _LEDGER_BITS))
+                seqs = blocks.agg(F.sort_array(F.collect_set("seq")).alias("seqs"))
+                chosen = listing.where(F.col("file_id").isin(file_ids))
+                ledger.append(chosen.join(seqs, "file_id", "left"))
+            yield count
+
+
+def _store_unseen(responses: DataFrame, store: Warehouse) -> None:
+    """No payload is read if every ``seq`` is stored, as for a copy of an imported file."""
+    log, tasks = store["captures"], shuffle_partitions(store.spark)
     quantiles = F.percentile_approx("seq", [n / tasks for n in range(1, tasks + 1)])
     first, last, bounds = responses.agg(F.min("seq"), F.max("seq"), quantiles).first()
-    overlaps = F.col("seq").between(first, last)
-    log.extend(lambda stored: _judged(_unseen(responses, stored.where(overlaps), bounds or [0])))
-    imported = log.read().where(overlaps).join(responses, "seq", "semi")
-    return imported.select("seq", "kind", "day", "payload_bytes", "verdict")
+
+    def missing(stored: DataFrame) -> DataFrame | None:
+        stored = stored.where(F.col("seq").between(first, last))
+        if log.exists() and responses.select("seq").join(stored, "seq", "anti").isEmpty():
+            return None
+        return _judged(_unseen(responses, stored, bounds or [0]))
+
+    log.extend(missing)
 
 
 def _unseen(responses: DataFrame, stored: DataFrame, bounds: list[int]) -> DataFrame:

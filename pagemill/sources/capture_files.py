@@ -1,12 +1,13 @@
 """Reading the files that the fetcher writes, and refusing those that do not fit."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagemill.operators.unions import union_all
 from pagemill.scratch import materialize_and_measure
 from pagemill.sources.schemas import INPUTS
 
@@ -18,58 +19,92 @@ class CaptureSchemaError(ValueError):
     """The columns or types of capture files are not those of the response log."""
 
 
-def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The responses in these files, folders or globs, with the declared schema.
+class CaptureFiles:
+    """The capture files that these files, folders or globs name at this moment.
 
     A file that ends in ``.json`` or ``.jsonl``, also gzipped, is JSON Lines with ``content`` in
     Base64. Beside such files, those that end in ``.parquet`` are read; elsewhere all are Parquet.
-    Spark would read a missing or misspelt column as nulls, so the files are checked first. JSON is
-    parsed once, into a scratch table, so that the result can be read column by column.
+    A ``file_id`` stands for a path, size and time of change, so a rewritten file is a new one.
     """
-    logs = []
-    for path in dict.fromkeys(paths):
-        has_json = _has_files(spark, path, _JSON_FILES)
-        if has_json:
-            logs.append(_read_json_lines(spark, path))
-        if not has_json or _has_files(spark, path, "*.parquet"):
-            logs.append(_read_parquet(spark, path, "*.parquet" if has_json else "*"))
-    responses = reduce(DataFrame.unionByName, logs)
-    if not responses.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)).isEmpty():
-        raise CaptureSchemaError(f"Every response needs {', '.join(_REQUIRED)}.")
-    return responses
-
-
-def _has_files(spark: SparkSession, path: str, pattern: str) -> bool:
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
-    return len(files._jdf.inputFiles()) > 0
-
-
-def _read_parquet(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    declared = spark.read.schema(INPUTS["responses"]).parquet(path, pathGlobFilter=pattern)
-    found = spark.read.parquet(path, pathGlobFilter=pattern, mergeSchema=True)
-    expected = set(declared.dtypes)
-    # Times that were written without a zone are UTC and read as such.
-    actual = {(name, dtype.removesuffix("_ntz")) for name, dtype in found.dtypes}
-    if expected != actual:
-        raise CaptureSchemaError(
-            f"{path} lacks {sorted(expected - actual)} and has {sorted(actual - expected)}."
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self._spark, self._listings = spark, {}
+        self._open_parquet = cache(self._checked_parquet)
+        for path in dict.fromkeys(paths):
+            if self._list(path, _JSON_FILES):
+                self._list(path, "*.parquet")
+            else:
+                self._list(path, "*")
+
+    def listing(self) -> DataFrame:
+        """The ``file_id``, ``file_path`` and ``modified_at`` of each file; none is opened."""
+        if not self._listings:
+            schema = "file_id STRING, file_path STRING, modified_at TIMESTAMP"
+            return self._spark.createDataFrame([], schema)
+        modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+        return union_all(
+            files.select(_file_id(), "_metadata.file_path", modified_at)
+            for files in self._listings.values()
         )
-    return declared
-
-
-def _read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    schema = StructType.fromDDL(INPUTS["responses"])
-    line = F.col("value")
-    parsed = F.from_json(
-        line, f"{INPUTS['responses']}, misfit STRING", {"columnNameOfCorruptRecord": "misfit"}
-    )
-    unknown_keys = F.array_except(F.json_object_keys(line), F.lit(schema.names))
-    lines = spark.read.text(path, pathGlobFilter=_JSON_FILES).where(F.trim(line) != "")
-    rows = lines.select("_metadata.file_path", line, F.inline(F.array(parsed)))
-    misfit = F.when(F.isnotnull("misfit") | (F.size(unknown_keys) > 0), F.col("file_path"))
-    responses, example = materialize_and_measure(
-        rows.select(*schema.names, misfit.alias("misfit")), F.min("misfit")
-    )
-    if example:
-        raise CaptureSchemaError(f"{example} has a line with other columns or types.")
-    return responses.drop("misfit")
+
+    def read(self, file_ids: Sequence[str]) -> DataFrame:
+        """The responses in these files, with the declared schema and their ``file_id``.
+
+        Spark applies the choice to its listing, so no row of another file is read. It would read a
+        missing or misspelt column as nulls, so the files are checked first. JSON is parsed once,
+        into a scratch table, so that the result can be read column by column.
+        """
+        chosen = _file_id().isin(*file_ids)
+        responses = union_all(
+            self._read_json_lines(path, chosen)
+            if pattern == _JSON_FILES
+            else self._open_parquet(path, pattern).where(chosen).select("*", _file_id())
+            for path, pattern in self._listings
+        )
+        if not responses.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)).isEmpty():
+            raise CaptureSchemaError(f"Every response needs {', '.join(_REQUIRED)}.")
+        return responses
+
+    def _list(self, path: str, pattern: str) -> bool:
+        files = self._spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
+        if has_files := len(files._jdf.inputFiles()) > 0:
+            self._listings[path, pattern] = files
+        return has_files
+
+    def _checked_parquet(self, path: str, pattern: str) -> DataFrame:
+        spark = self._spark
+        declared = spark.read.schema(INPUTS["responses"]).parquet(path, pathGlobFilter=pattern)
+        found = spark.read.parquet(path, pathGlobFilter=pattern, mergeSchema=True)
+        expected = set(declared.dtypes)
+        # Times that were written without a zone are UTC and read as such.
+        actual = {(name, dtype.removesuffix("_ntz")) for name, dtype in found.dtypes}
+        if expected != actual:
+            raise CaptureSchemaError(
+                f"{path} lacks {sorted(expected - actual)} and has {sorted(actual - expected)}."
+            )
+        return declared
+
+    def _read_json_lines(self, path: str, chosen: Column) -> DataFrame:
+        schema = StructType.fromDDL(INPUTS["responses"])
+        line = F.col("value")
+        parsed = F.from_json(
+            line, f"{INPUTS['responses']}, misfit STRING", {"columnNameOfCorruptRecord": "misfit"}
+        )
+        unknown_keys = F.array_except(F.json_object_keys(line), F.lit(schema.names))
+        lines = self._spark.read.text(path, pathGlobFilter=_JSON_FILES).where(chosen)
+        rows = lines.where(F.trim(line) != "").select(
+            "_metadata.file_path", _file_id(), line, F.inline(F.array(parsed))
+        )
+        misfit = F.when(F.isnotnull("misfit") | (F.size(unknown_keys) > 0), F.col("file_path"))
+        responses, example = materialize_and_measure(
+            rows.select(*schema.names, "file_id", misfit.alias("misfit")), F.min("misfit")
+        )
+        if example:
+            raise CaptureSchemaError(f"{example} has a line with other columns or types.")
+        return responses.drop("misfit")
+
+
+def _file_id() -> Column:
+    changed = F.unix_micros("_metadata.file_modification_time")
+    identity = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)
+    return F.md5(identity).alias("file_id")

@@ -41,9 +41,14 @@ def read_period(
     return rows.select(*StructType.fromDDL(INPUTS["responses"]).names)
 
 
-def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def is_in_warehouse(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds an input as a table that jobs wrote, not as plain files."""
     folder = Folder(spark, data_dir)
-    if name in TABLES and not folder.has(f"{name}.parquet") and folder.has(name):
+    return name in TABLES and not folder.has(f"{name}.parquet") and folder.has(name)
+
+
+def _open(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if is_in_warehouse(spark, data_dir, name):
         return Warehouse(spark, data_dir)[name].read()
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 

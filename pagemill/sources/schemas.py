@@ -7,6 +7,7 @@ HTML_KINDS = (
 )
 JSON_KINDS = ("followers", "repos", "geocode", "weather")
 IMAGE_KIND = "image"
+KINDS = (*HTML_KINDS, *JSON_KINDS, IMAGE_KIND)
 
 VACANCY = (
     "vacancy_name STRING, company_name STRING, vacancy_link STRING, salary_min BIGINT, "

@@ -10,10 +10,33 @@ from pagemill.operators.extract import unnest
 from pagemill.operators.required import rejected, usable
 from pagemill.plans.books.items import store_items
 from pagemill.plans.vacancies.cards import vacancy_cards, vacancy_columns
-from pagemill.sites.layouts import BOOK_CARDS, BOOK_PRICE
+from pagemill.sites.layouts import BOOK_CARDS, BOOK_PRICE, VACANCY_CARDS
+from pagemill.sources.tables import KeyedTable
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming.runner import FILES_PER_BATCH, arriving, run_stream
 
+BOOK_SPECS = {"book_list": {"cards": BOOK_CARDS}, "book_detail": {"price": BOOK_PRICE}}
+
+
+def store_sightings(cards: DataFrame, table: KeyedTable, label: str) -> None:
+    """Upsert the usable ones of these vacancy cards by link, and count them."""
+    sightings = usable(cards).select(
+        *vacancy_columns(), F.col("seq").alias("last_seq"), "pos", F.lit(1).alias("sightings")
+    )
+    table.upsert(sightings, order=["last_seq", "pos"], label=label)
+
+
+def store_book_halves(pages: DataFrame, table: KeyedTable, label: str) -> None:
+    """Upsert book cards and product pages, each into its own field of their link's row."""
+    cards = usable(unnest(pages.where("kind = 'book_list'"), "cards", ["seq"])).selectExpr(
+        "link", "seq", "pos", "struct(title, seq AS listing_seq) AS card", "1 AS seen"
+    )
+    details = pages.where("kind = 'book_detail'").selectExpr(
+        "url AS link", "seq", "0 AS pos", "struct(seq AS detail_seq, address AS url, price) AS detail"
+    )
+    halves = cards.unionByName(details, allowMissingColumns=True)
+    table.upsert(halves, order=["seq", "pos"], label=label)
+
 
 def stream_vacancy_upsert(
     spark: SparkSession,
@@ -32,12 +55,9 @@ def stream_vacancy_upsert(
 
     def write(cards: DataFrame, label: str) -> None:
         rejects.upsert(rejected(cards), keys_are_unique=True, label=label)
-        sightings = usable(cards).select(
-            *vacancy_columns(), F.col("seq").alias("last_seq"), "pos", F.lit(1).alias("sightings")
-        )
-        table.upsert(sightings, order=["last_seq", "pos"], label=label)
+        store_sightings(cards, table, label)
 
-    cards = vacancy_cards(arriving(spark, data_dir, "responses", files_per_batch))
+    cards = vacancy_cards(arriving(spark, data_dir, "responses", files_per_batch, VACANCY_CARDS))
     run_stream(cards, store, "vacancies", write, interval)
     return table.read()
 
@@ -58,21 +78,10 @@ def stream_listing_detail_join(
     store = Warehouse(spark, warehouse)
 
     def write(pages: DataFrame, label: str) -> None:
-        cards = usable(unnest(pages, "cards", ["seq"])).selectExpr(
-            "link", "seq", "pos", "struct(title, seq AS listing_seq) AS card"
-        )
-        details = pages.where("kind = 'book_detail'").selectExpr(
-            "url AS link",
-            "seq",
-            "0 AS pos",
-            "struct(seq AS detail_seq, address AS url, price) AS detail",
-        )
-        halves = cards.unionByName(details, allowMissingColumns=True)
-        store["live_books"].upsert(halves, order=["seq", "pos"], label=label)
-
-    specs = {"book_list": {"cards": BOOK_CARDS}, "book_detail": {"price": BOOK_PRICE}}
-    pages = read_pages(arriving(spark, data_dir, "responses", files_per_batch), specs)
-    run_stream(pages, store, "book_pages", write, interval)
+        store_book_halves(pages, store["live_books"], label)
+
+    responses = arriving(spark, data_dir, "responses", files_per_batch, BOOK_SPECS)
+    run_stream(read_pages(responses, BOOK_SPECS), store, "book_pages", write, interval)
     return store["live_books"].read().where("card IS NOT NULL").select("link", "card.*", "detail.*")
 
 

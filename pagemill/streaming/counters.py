@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.dates import utc_hour
-from pagemill.plans.followers.crawl import follower_pages
+from pagemill.plans.followers.crawl import FOLLOWERS_KIND, follower_pages
 from pagemill.sites.addresses import followers_list
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming.runner import FILES_PER_BATCH, arriving, first_occurrences, run_stream
@@ -39,7 +39,8 @@ def stream_follower_counts(
         counts = counts.withColumn("last_fetched_at", F.timestamp_micros("visited"))
         table.upsert(counts, order=["visited"], keys_are_unique=True, label=label)
 
-    pages = follower_pages(arriving(spark, data_dir, "responses", files_per_batch))
+    responses = arriving(spark, data_dir, "responses", files_per_batch, [FOLLOWERS_KIND])
+    pages = follower_pages(responses)
 
     def facts(by_sort: str) -> DataFrame:
         return (

@@ -1,21 +1,36 @@
-"""Reading arriving files and handing each micro-batch to a table writer exactly once."""
+"""Reading arriving rows and handing each micro-batch to a table writer exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from pagemill.scratch import scratch_scope
 from pagemill.sources.folders import Folder
-from pagemill.sources.schemas import INPUTS
+from pagemill.sources.inputs import is_in_warehouse
+from pagemill.sources.schemas import INPUTS, KINDS
 from pagemill.sources.warehouse import Warehouse
+from pagemill.streaming.table_source import follow
 
 FILES_PER_BATCH = 1000
 
 
-def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The files that appear in the folder of input table ``name``, as a stream."""
+def arriving(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int,
+    kinds: Sequence[str] = KINDS,
+) -> DataFrame:
+    """The files that appear in the folder of input table ``name``, as a stream.
+
+    If the data folder is a warehouse, the stream has its :func:`stored_responses` of these kinds.
+    """
+    if name == "responses" and is_in_warehouse(spark, data_dir, name):
+        return stored_responses(Warehouse(spark, data_dir), kinds)
     reader = spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files_per_batch)
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
@@ -24,6 +39,11 @@ def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int
     return reader.parquet(path)
 
 
+def stored_responses(warehouse: Warehouse, kinds: Sequence[str]) -> DataFrame:
+    """The usable responses of these kinds as a stream, which takes each import once it is done."""
+    return follow(warehouse["responses"], INPUTS["responses"], kind=list(kinds))
+
+
 def first_occurrences(stream: DataFrame) -> DataFrame:
     """Each distinct row once in the life of the stream, remembered in Spark's state store.
 
@@ -53,6 +73,21 @@ def run_stream(
     hold, so nothing is doubled. Without an ``interval`` this returns once the waiting files are
     done; with one it keeps looking for more.
     """
+    # Where a table is the source, a run that replays a stopped batch ends with that batch.
+    for _ in range(2 if Folder(warehouse.spark, _checkpoint(warehouse, name)).exists() else 1):
+        with running_stream(stream, warehouse, name, write, interval) as query:
+            query.awaitTermination()
+
+
+@contextmanager
+def running_stream(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: Callable[[DataFrame, str], None],
+    interval: timedelta | None,
+) -> Iterator[StreamingQuery]:
+    """Like :func:`run_stream`, but the stream runs beside the block and is stopped at its end."""
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope(batch.sparkSession):
@@ -68,8 +103,12 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
-    query = writer.start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+    query = writer.start(checkpointLocation=_checkpoint(warehouse, name))
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/checkpoints/{name}"

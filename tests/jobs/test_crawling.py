@@ -27,7 +27,13 @@ from tests.support.values import decode, dig, encode, host, onsite_domain, resol
 
 
 @pytest.mark.parametrize(
-    "job", [captures.first_success, captures.crawl_health_daily, captures.page_change_rates]
+    "job",
+    [
+        captures.capture_import,
+        captures.first_success,
+        captures.crawl_health_daily,
+        captures.page_change_rates,
+    ],
 )
 def test_matches_sql(spark, data, job):
     assert_matches_sql(job, spark, data)

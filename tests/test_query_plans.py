@@ -10,10 +10,10 @@ from pagemill.plans.apis import weather
 from pagemill.plans.books import catalog, images
 from pagemill.plans.cleaning import scraped_fields
 from pagemill.plans.crawling import captures, extraction, links
-from pagemill.plans.followers import reports
+from pagemill.plans.followers import crawl, reports
 from pagemill.plans.news import ingest
 from pagemill.plans.posts import walls
-from pagemill.plans.vacancies import cards, collection
+from pagemill.plans.vacancies import cards, collection, crawls
 
 
 @pytest.fixture
@@ -99,19 +99,23 @@ def test_payloads_are_never_shuffled(plan_of, configure, job):
     assert not re.search(r"\b(body|content)#", "".join(shuffled))
 
 
-def test_an_import_reads_and_shuffles_payloads_once(spark, awkward, plan_of, configure, tmp_path):
+def test_an_import_reads_and_shuffles_payloads_once(plan_of, configure, tmp_path):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     job = partial(captures.capture_import, warehouse=str(tmp_path))
-    job(spark, awkward.path)
     plans = plan_of(job)
     assert len(re.findall("ReadSchema: .*body:", plans)) == 1
     assert len(re.findall(r"\) Exchange\nInput .*\bbody#", plans)) == 1
+    assert not re.search("ReadSchema: .*(body|content):", plan_of(job))
 
 
-def test_a_period_reaches_the_scan(plan_of):
-    plans = plan_of(partial(ingest.update_news, since=datetime(2024, 4, 2)))
-    (pushed,) = re.findall(r"PushedFilters: .*\nReadSchema: .*body:", plans)
-    assert "GreaterThanOrEqual(fetched_at," in pushed
+@pytest.mark.parametrize(
+    "job", [ingest.update_news, crawls.update_vacancies, catalog.update_books, crawl.update_followers]
+)
+def test_a_period_reaches_every_scan_of_payloads(plan_of, job):
+    plans = plan_of(partial(job, since=datetime(2024, 4, 2)))
+    (of_pages,) = re.findall(r"PushedFilters: .*\nReadSchema: .*body:", plans)
+    of_pictures = re.findall(r"PushedFilters: .*\nReadSchema: .*content:", plans)
+    assert all("GreaterThanOrEqual(fetched_at," in pushed for pushed in (of_pages, *of_pictures))
 
 
 def test_extraction_needs_no_shuffle(plan_of):
