@@ -9,6 +9,7 @@ enters and the one that leaves. The scan is a single projection without a shuffl
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,16 +62,19 @@ CLASSES = (
 )
 # Well-mixed strings that are no secrets.
 ALLOWED = (
-    # Words in one case or in camel case, alone or in a path, slug or identifier.
-    r"^(?:(?:[A-Z]++|[a-z]*+(?:[A-Z][a-z]++)*+)[0-9]*+(?:[/_+-]++|$))++$",
+    # Words of up to 31 letters in one case or in camel case, alone or in a path or identifier.
+    r"^(?:(?:[A-Z]{1,31}+|[a-z]{0,31}+(?:[A-Z][a-z]{1,30}+)*+)[0-9]*+(?:[/_+-]++|$))++$",
     # Placeholders and spelled-out alphabets.
     r"(?i)example|placeholder|changeme|xxxxxx|abcdefgh|01234567|12345678",
     # Checksums of published files.
-    r"^sha(?:1|256|384|512)-",
+    r"^sha(?:1|256|384|512)-.*",
 )
 
 _MATCHES = "array<struct<start:int,value:string>>"
 _SUM_BLOCK = 128
+_PIECE = 1024
+# Masses are whole numbers of this fraction of a bit, so that a long slide gathers no error.
+_BIT = 1 << 40
 
 
 def scan_secrets(
@@ -84,12 +88,22 @@ def scan_secrets(
 
     Offsets count code points from 0 and exclude the end. Finds are ordered by start, then by kind
     as listed, and those of different kinds may overlap. A pattern's find is its whole match and has
-    no entropy. A candidate that matches a regex in ``allowed`` is passed over; a pattern's find
-    never is.
+    no entropy, and is never passed over. A candidate is, if a regex in ``allowed`` matches all of
+    it. A match inside it clears only the stretch between the nearest slashes.
 
-    Null and empty texts have no finds. Rows are independent, so repeated ones stay, and an
-    existing ``secrets`` column is replaced.
+    Null and empty texts have no finds, and a very long one takes time in step with its length.
+    Rows are independent, so repeated ones stay and an empty table stays empty. An existing
+    ``secrets`` column is replaced.
     """
+    return with_fields(docs, F.struct(secrets_in_text(patterns, classes, allowed).alias("secrets")))
+
+
+def secrets_in_text(
+    patterns: Sequence[Pattern] = PATTERNS,
+    classes: Sequence[CharacterClass] = CLASSES,
+    allowed: Sequence[str] = ALLOWED,
+) -> Column:
+    """The ``secrets`` of :func:`scan_secrets`, as an expression on the column ``text``."""
     text = F.coalesce(text_column(), F.lit(""))
     by_kind = [_pattern_spans(text, pattern) for pattern in patterns]
     by_kind += [_entropy_spans(text, characters, allowed) for characters in classes]
@@ -103,54 +117,69 @@ def scan_secrets(
         return F.struct(kinds[find.rank].alias("kind"), *fields)
 
     finds = F.sort_array(F.flatten(F.transform(F.array(*by_kind), sortable)))
-    return with_fields(docs, F.struct(F.transform(finds, named).alias("secrets")))
+    return F.transform(finds, named)
 
 
 def high_entropy_stretch(candidate: Column, characters: CharacterClass) -> Column:
     """Where the ``first`` and ``last`` random-looking windows end, and the ``peak`` entropy.
 
     With ``mass`` the sum of ``n * log2(n)`` over a window's character counts, its entropy is
-    ``log2(window) - mass / window``, so each step changes just two terms.
+    ``log2(window) - mass / window``, so each step changes just two terms. The counts are packed
+    into a few longs, and a long candidate is read in pieces that overlap by one window.
     """
-    window = characters.window
+    # The first window is filled with spaces, so that a character leaves at every step.
+    window, alphabet = characters.window, f" {characters.alphabet}"
+    per_long = 63 // (bits := window.bit_length())
+    masses = [round(n * math.log2(n or 1) * _BIT) for n in range(window + 1)]
+    growth = F.lit([more - less for less, more in pairwise(masses)])
+    most_mass = math.floor((math.log2(window) - characters.min_entropy + 1e-10) * window * _BIT)
 
-    def mass_of(count: Column) -> Column:
-        return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
+    def slot(character: Column) -> Column:
+        number = F.instr(F.lit(alphabet), character) - 1
+        long = F.call_function("div", number, F.lit(per_long)).cast("int")
+        return F.struct(long.alias("long"), (number % per_long * bits).alias("shift"))
 
-    def counted(state: Column, symbol: Column, change: int) -> Column:
-        count = state.counts[symbol]
-        counts = F.transform(state.counts, lambda n, at: n + (at == symbol).cast("int") * change)
-        mass = state.mass + mass_of(count + change) - mass_of(count)
-        return _state(counts, mass, state["first"], state["last"], state.peak)
+    def count(state: Column, at: Column) -> Column:
+        shifted = F.call_function("shiftright", state.counts[at.long], at.shift)
+        return shifted.bitwiseAND((1 << bits) - 1).cast("int")
 
-    def judged(state: Column, end: Column) -> Column:
-        entropy = F.when(end >= window, F.round(math.log2(window) - state.mass / window, 9))
-        high = F.when(entropy >= characters.min_entropy, end)
-        first, last = F.coalesce(state["first"], high), F.coalesce(high, state["last"])
-        return _state(state.counts, state.mass, first, last, F.greatest(state.peak, entropy))
+    def one(at: Column, long: Column) -> Column:
+        return F.call_function("shiftleft", (at.long == long).cast("long"), at.shift)
 
-    def slide(symbols: Column) -> Column:
-        def step(state: Column, end: Column) -> Column:
-            left = F.when(end > window, counted(state, symbols[end - window - 1], -1))
-            entered = let(left.otherwise(state), lambda s: counted(s, symbols[end - 1], 1))
-            return let(entered, lambda s: judged(s, end))
+    def step(state: Column, leaving: Column, entering: Column) -> Column:
+        counts = F.transform(state.counts, lambda n, at: n - one(leaving, at) + one(entering, at))
+        joined = count(state, entering) - (entering == leaving).cast("int")
+        end = state.end + 1
 
-        unset = F.lit(None).cast("int")
-        counts = F.array_repeat(F.lit(0), len(characters.alphabet))
-        empty = _state(counts, F.lit(0.0), unset, unset, F.lit(0.0))
-        return F.aggregate(F.sequence(F.lit(1), F.size(symbols)), empty, step)
+        def judged(mass: Column) -> Column:
+            whole = F.when(end >= window, mass)
+            high = F.when(whole <= most_mass, end)
+            first, last = F.coalesce(state["first"], high), F.coalesce(high, state["last"])
+            return _state(counts, mass, end, first, last, F.least(state.least, whole))
 
-    alphabet = F.lit(characters.alphabet)
-    return let(F.transform(_each_character(candidate), lambda c: F.instr(alphabet, c) - 1), slide)
+        return let(state.mass - growth[count(state, leaving) - 1] + growth[joined], judged)
 
+    def slide(state: Column, piece: Column) -> Column:
+        def over(slots: Column) -> Column:
+            places = F.sequence(F.lit(window), F.size(slots) - 1)
+            return F.aggregate(places, state, lambda s, at: step(s, slots[at - window], slots[at]))
 
-def _state(*fields: Column) -> Column:
-    names = ("counts", "mass", "first", "last", "peak")
-    return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+        return let(F.transform(F.split(piece, ""), slot), over)
+
+    def finish(state: Column) -> Column:
+        peak = F.round(math.log2(window) - state.least / (window * _BIT), 9).alias("peak")
+        return F.struct(state["first"].alias("first"), state["last"].alias("last"), peak)
 
+    counts = F.lit([window] + [0] * (len(alphabet) // per_long)).cast("array<long>")
+    mass, unset = F.lit(masses[window]).cast("long"), F.lit(None).cast("int")
+    overlapping = F.lit(f"(?=(.{{{window + 1},{window + _PIECE}}})).{{1,{_PIECE}}}")
+    pieces = F.regexp_extract_all(F.concat(F.lit(" " * window), candidate), overlapping, 1)
+    return F.aggregate(pieces, _state(counts, mass, F.lit(0), unset, unset, mass), slide, finish)
 
-def _each_character(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("."), 0)
+
+def _state(*fields: Column) -> Column:
+    names = ("counts", "mass", "end", "first", "last", "least")
+    return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
 
 
 def _pattern_spans(text: Column, pattern: Pattern) -> Column:
@@ -179,8 +208,16 @@ def _entropy_spans(text: Column, characters: CharacterClass, allowed: Sequence[s
     def judge(match: Column) -> Column:
         return let(high_entropy_stretch(match.value, characters), lambda s: span_of(match, s))
 
-    candidates = F.filter(_matches(text, characters.regex), lambda m: ~m.value.rlike(is_allowed))
-    return F.array_compact(F.transform(candidates, judge))
+    def suspect(matches: Column) -> Column:
+        is_whole = rf"\A(?:{is_allowed})\z"
+        return F.filter(matches, lambda m: (F.length(m.value) >= window) & ~m.value.rlike(is_whole))
+
+    def uncleared(match: Column) -> Column:
+        rest = _matches(match.value, f"(?:(?<![^/])(?![^/]*?(?:{is_allowed}))(?:[^/]++/?|/))++")
+        return F.transform(rest, lambda part: part.withField("start", match.start + part.start))
+
+    stretches = F.flatten(F.transform(suspect(_matches(text, characters.regex)), uncleared))
+    return F.array_compact(F.transform(suspect(stretches), judge))
 
 
 def _span(start: Column, end: Column, entropy: Column) -> Column:

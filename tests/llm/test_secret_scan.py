@@ -98,3 +98,24 @@ def test_recall_on_random_keys_of_each_alphabet(spark, letters):
     by_length = scan_secrets(documents(spark, keys)).groupBy(F.length("text"))
     recall = dict(by_length.agg(F.avg(is_found)).collect())
     assert all(recall[length] >= share for length, share in least.items()), recall
+
+
+@pytest.mark.parametrize(
+    "before, letters",
+    [
+        ("/accounts/12345678/keys/", ascii_letters + digits),
+        ("https://hooks.site.example/services/", ascii_letters + digits + "/+"),
+        ("", ascii_lowercase),
+        ("", ascii_uppercase),
+    ],
+)
+def test_an_allowed_stretch_or_a_lack_of_digits_hides_no_key(spark, before, letters):
+    texts = [before + "".join(Random(seed).choices(letters, k=40)) for seed in range(100)]
+    covers = F.exists("secrets", lambda s: (s.start <= len(before)) & (s.end == len(before) + 40))
+    assert scan_secrets(documents(spark, texts)).where(covers).count() >= 95
+
+
+def test_a_megabyte_of_encoded_data_is_one_find(spark):
+    blob = "".join(Random(3).choices(ascii_letters + digits + "+/", k=1_000_000))
+    finds = scan_secrets(documents(spark, [f"src=data:,{blob}"])).first().secrets
+    assert [find[1:3] for find in finds if find.kind == "entropy_base64"] == [(10, 1_000_010)]
