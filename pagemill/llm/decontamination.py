@@ -4,7 +4,10 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document
 (SIGMOD 2003). Of the word k-grams inside each sliding window, the one with the lowest hash is kept
 as a fingerprint. Two texts that share a whole window choose the same one from it, so joining
 fingerprints misses no shared window. Each fingerprint carries the words around it, and a hit is
-extended over those to see how far the two texts really agree.
+extended over those to the windows that the benchmark really has.
+
+The benchmark takes part as its distinct fingerprints and windows, and its items are named last. So
+the hits grow with the words of the documents, however often either side repeats itself.
 """
 
 from collections.abc import Iterator
@@ -16,13 +19,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.arrays import Lists, offsets, ranges
-from pagemill.llm.documents import from_texts, pieces, row_key, text_column, with_fields
+from pagemill.llm.documents import (
+    from_texts,
+    lookup_table,
+    pieces,
+    row_key,
+    text_column,
+    with_fields,
+)
 from pagemill.llm.words import ALPHANUMERIC, gram_hashes, word_hashes
-from pagemill.operators.skew import fan_out_join
+from pagemill.operators.skew import fan_out_join, skew_join
 from pagemill.scratch import materialize
 
 # ``before`` runs backwards from the k-gram; ``onward`` starts with it.
 _FINGERPRINT = "window INT, hash LONG, place INT, before ARRAY<LONG>, onward ARRAY<LONG>"
+_WINDOW_KEY = ["window", "hash", "words"]
 # The sieve takes at most 32 MB. A fuller one only lets more fingerprints through to the join.
 _MAX_SIEVE_WORDS = 1 << 22
 _SIEVE_SHIFTS = (24, 30, 36, 42)
@@ -42,7 +53,8 @@ def find_contamination(
 
     A null text has no words, and an item without words matches nothing. An item without an id hits
     words but is not listed. Repeated rows each get their result, as do those with null or repeated
-    ids. Other columns are ignored, and an empty benchmark hits nothing.
+    ids. Other columns are ignored, and an empty benchmark hits nothing. A very long text is read
+    whole, in time that grows with its length.
     """
     if not 1 <= gram <= window:
         raise ValueError("A fingerprint needs between 1 and `window` words.")
@@ -54,7 +66,9 @@ def find_contamination(
     )
     scanned = with_fields(docs.select(row_key(), "text"), _document_fingerprints(tests, gram))
     scanned = materialize(scanned.drop("text"))
-    found = _summarize(_extended_hits(scanned.select("row_key", F.inline("fingerprints")), tests))
+    windows, items = _test_windows(tests)
+    hits = materialize(_extended_hits(scanned.select("row_key", F.inline("fingerprints")), windows))
+    found = _spans(hits).join(_items_found(hits, items), "row_key", "left")
     return scanned.join(found, "row_key", "left").select(
         "row_key",
         "row_key.doc_id",
@@ -141,42 +155,55 @@ def _sieve(tests: DataFrame, count: int) -> np.ndarray:
     return sieve.view(np.uint64)
 
 
-def _extended_hits(fingerprints: DataFrame, tests: DataFrame) -> DataFrame:
-    """The ``start`` and ``end`` of each stretch around a hit that holds a window of an item."""
+def _windows_around(fingerprints: DataFrame, *keep: str) -> DataFrame:
+    """The ``start`` of each whole window that holds a fingerprint, and a hash of its ``words``."""
+    passage, window = F.concat(F.reverse("before"), "onward"), F.col("window")
+    firsts = F.explode(F.sequence(F.lit(0), F.size(passage) - window)).alias("first")
+    return fingerprints.select("*", firsts).select(
+        *keep,
+        "window",
+        "hash",
+        (F.col("place") - F.size("before") + F.col("first")).alias("start"),
+        F.xxhash64(F.slice(passage, F.col("first") + 1, window)).alias("words"),
+    )
 
-    def shared(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda word, other: word.eqNullSafe(other))
-        return F.array_position(F.array_append(same, False), False) - 1
 
-    tests = tests.selectExpr(
-        "window", "hash", "item_id", "before AS item_before", "onward AS item_onward"
-    )
-    return (
-        fan_out_join(fingerprints, tests, ["window", "hash"], spread_by=("row_key", "item_id"))
-        .withColumn("start", F.col("place") - shared("before"))
-        .withColumn("end", F.col("place") + shared("onward"))
-        .where(F.col("end") - F.col("start") >= F.col("window"))
-        .select("row_key", "start", "end", "item_id")
-    )
+def _test_windows(tests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct window with a name for its set of ``holders``, and the items of each set."""
+    held = materialize(_windows_around(tests, "item_id").drop("start").distinct())
+    holders = F.xxhash64(F.sum(F.xxhash64("item_id").cast("decimal(20)"))).alias("holders")
+    windows = materialize(held.groupBy(*_WINDOW_KEY).agg(holders))
+    examples = windows.groupBy("holders").agg(F.min(F.struct(*_WINDOW_KEY)).alias("key"))
+    items = skew_join(held, examples.select("holders", "key.*"), _WINDOW_KEY, spread_by="item_id")
+    return windows, items.select("holders", "item_id")
+
 
+def _extended_hits(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``start`` and ``end`` of each window of the benchmark that lies around a hit."""
+    known = lookup_table(windows.select("window", "hash").distinct())
+    hits = skew_join(fingerprints, known, ["window", "hash"], "semi", spread_by="row_key")
+    around = _windows_around(materialize(hits), "row_key")
+    found = skew_join(around, windows, _WINDOW_KEY, spread_by="row_key")
+    return found.selectExpr("row_key", "start", "start + window AS end", "holders").distinct()
 
-def _summarize(hits: DataFrame) -> DataFrame:
-    """Merge the stretches of each document where they touch."""
+
+def _spans(hits: DataFrame) -> DataFrame:
+    """Merge the windows of each document where they touch."""
     in_order = Window.partitionBy("row_key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        hits.distinct()
-        .withColumn("opens", F.col("start") > reached)
+        hits.withColumn("opens", F.col("start") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("row_key", "span")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.collect_set("item_id").alias("items"),
-        )
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     return spans.groupBy("row_key").agg(
         F.sum(F.col("end") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
+
+
+def _items_found(hits: DataFrame, items: DataFrame) -> DataFrame:
+    sets = hits.select("row_key", "holders").distinct()
+    named = fan_out_join(sets, items, ["holders"], spread_by=("row_key", "item_id"))
+    return named.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
