@@ -6,16 +6,20 @@ import zlib
 from contextlib import suppress
 from typing import NamedTuple
 
+import zstandard
+
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
 # How zlib is told to read each content encoding. Some servers send deflate without its header.
 _ZLIB_WINDOWS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
 _GZIP_MAGIC = b"\x1f\x8b"
+# So few packed bytes cannot unpack to more than some megabytes at once.
+_ZSTD_STEP = 256
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w:-]+)""", re.IGNORECASE)
 # A tag that can be read as ASCII is wrong if it claims UTF-16 or UTF-32.
 _META_CHARSET = re.compile(
-    rb"""<meta\s[^>]*?charset\s*=\s*["']?(?!utf-?(?:16|32))([\w:-]+)""", re.IGNORECASE
+    rb"""<meta\s[^<>]*?charset\s*=\s*["']?(?!utf-?(?:16|32))([\w:-]+)""", re.IGNORECASE
 )
-# The HTML standard looks this far for a declaration.
+# The HTML standard first looks this far for a declaration.
 _META_BYTES = 1024
 _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF8: "utf-8-sig",
@@ -52,6 +56,9 @@ def unpacked(body: Body, content_encoding: str, max_bytes: int) -> Body:
     """Decompress a body, unless that makes it ``too_large`` or it is ``undecodable``."""
     if content_encoding.lower() in ("", "identity") or not body.data:
         return body
+    if content_encoding.lower() == "zstd":
+        with suppress(zstandard.ZstdError):
+            return _from_zstd(body.data, max_bytes)
     for window in _ZLIB_WINDOWS.get(content_encoding.lower(), ()):
         with suppress(zlib.error):
             return _inflated(body.data, window, max_bytes)
@@ -71,14 +78,40 @@ def _inflated(packed: bytes, window: int, max_bytes: int) -> Body:
             return Body(bytes(data), member.eof)
 
 
-def decoded(data: bytes, content_type: str, is_html: bool) -> str:
-    """Read by the byte order mark, else the header, else a page's ``meta`` tag, else as UTF-8."""
+def _from_zstd(packed: bytes, max_bytes: int) -> Body:
+    data, at, frame = bytearray(), 0, None
+    while at < len(packed):
+        if not frame or frame.eof:
+            frame = zstandard.ZstdDecompressor().decompressobj()
+        data += frame.decompress(step := packed[at : at + _ZSTD_STEP])
+        at += len(step) - len(frame.unused_data)
+        if len(data) > max_bytes:
+            raise Unreadable("too_large")
+    return Body(bytes(data), frame.eof)
+
+
+def decoded(data: bytes, content_type: str, is_html: bool) -> tuple[str, bool]:
+    """The text, and whether it needed no replacement character."""
+    encoding = _encoding(data, content_type, is_html)
+    try:
+        return data.decode(encoding), True
+    except UnicodeError:
+        return data.decode(encoding, errors="replace"), False
+
+
+def _encoding(data: bytes, content_type: str, is_html: bool) -> str:
+    """That of the byte order mark, else of the header, else of a page's ``meta`` tag, else UTF-8.
+
+    A tag far into the page counts only if the page is not UTF-8, since it may be a quotation.
+    """
     for mark, encoding in _BYTE_ORDER_MARKS.items():
         if data.startswith(mark):
-            return data.decode(encoding, errors="replace")
-    in_page = _META_CHARSET.search(data, 0, _META_BYTES) if is_html else None
+            return encoding
+    is_utf8 = data.isascii() or len(data.decode(errors="ignore").encode()) == len(data)
+    in_page = is_html and _META_CHARSET.search(data, 0, _META_BYTES if is_utf8 else len(data))
     for declared in filter(None, (_CHARSET.search(content_type.encode()), in_page)):
         with suppress(LookupError, UnicodeError):
             encoding = codecs.lookup(declared[1].decode()).name
-            return data.decode(_MEANT.get(encoding, encoding), errors="replace")
-    return data.decode(errors="replace")
+            b"\xff".decode(encoding, errors="replace")
+            return _MEANT.get(encoding, encoding)
+    return "utf-8"

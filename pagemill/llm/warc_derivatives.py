@@ -30,6 +30,8 @@ _DERIVED = (
     "source_block_digest STRING, source_payload_digest STRING, block_digest STRING, "
     "problem STRING, record BINARY"
 )
+MAX_PAYLOAD_BYTES = 256 << 20
+
 _HTML_TYPES = ("text/html", "application/xhtml+xml", "")
 # Elements whose text a browser does not show, and those that it starts on a new line.
 _HIDDEN = frozenset("head iframe noembed noframes noscript script style template title".split())
@@ -40,18 +42,21 @@ _BREAKING = frozenset(
 )
 
 
-def derive_records(records: DataFrame, *, max_payload_bytes: int = 256 << 20) -> DataFrame:
+def derive_records(records: DataFrame, *, max_payload_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
     """Turn each response ``record`` into a ``metadata`` row and a ``conversion`` row.
 
     A row has the new ``record`` with its ``warc_type``, ``record_id`` and ``block_digest``, and the
     response's id (``refers_to``), ``target_uri`` and digests. Other columns are carried along,
     except those of the same names. Records of other types give no rows.
 
-    ``problem`` says what was wrong, if anything. A null, cut-off or unnamed record gives one row
-    that holds only ``malformed``. A payload that is ``not_text``, ``undecodable``, or ``too_large``
-    when unpacked gives the metadata row alone. With a ``digest_mismatch``, or chunks or compressed
-    data that are ``cut_off``, both rows are made from what is there. An empty page has an empty
-    conversion, and a repeated response gives the same rows again.
+    ``problem`` says what was wrong, if anything. A null or unnamed record, or one of a wrong
+    length, gives one row that holds only ``malformed``. A payload that is ``not_text``,
+    ``undecodable``, or ``too_large`` when unpacked gives the metadata row alone. With a
+    ``digest_mismatch``, chunks or compressed data that are ``cut_off``, or ``bad_characters`` that
+    had to be replaced, both rows are made from what is there.
+
+    An empty page has an empty conversion and a very long one is converted whole. A repeated
+    response gives the same rows again, and an empty table none.
     """
     derived = StructType.fromDDL(_DERIVED)
     schema = to_arrow_schema(derived)
@@ -79,7 +84,7 @@ def _derive(record: bytes, max_payload_bytes: int) -> list[dict]:
     source = by_name(warc_headers)
     length = re.fullmatch("[0-9]{1,10}", source.get("content-length", ""))
     is_whole = version.startswith("WARC/") and length and int(length[0]) <= len(rest)
-    if not (is_whole and source.get("warc-record-id")):
+    if not (is_whole and source.get("warc-record-id")) or rest[int(length[0]) :].strip():
         return [{"problem": "malformed"}]
     if source.get("warc-type") != "response":
         return []
@@ -95,10 +100,10 @@ def _derive(record: bytes, max_payload_bytes: int) -> list[dict]:
     facts = {"warc_headers": warc_headers, "http_status": status, "http_headers": http_headers}
     rows = []
     try:
-        text, page, is_complete = _read_body(fields, body, max_payload_bytes)
+        text, page, flaw = _read_body(fields, body, max_payload_bytes)
         rows.append(_row("conversion", source, "text/plain; charset=utf-8", text))
         facts |= {**page, "conversion_record_id": rows[0]["record_id"]}
-        problem = problem or (None if is_complete else "cut_off")
+        problem = problem or flaw
     except Unreadable as reason:
         problem = problem or str(reason)
     metadata = _row("metadata", source, "application/json", json.dumps(facts, ensure_ascii=False))
@@ -149,36 +154,39 @@ def _digest_holds(labelled: str | None, data: bytes) -> bool:
     )
 
 
-def _read_body(fields: dict[str, str], body: Body, max_bytes: int) -> tuple[str, dict, bool]:
-    """The plain text of a body, a page's title and links, and whether the body was whole."""
+def _read_body(fields: dict[str, str], body: Body, max_bytes: int) -> tuple[str, dict, str | None]:
+    """The plain text of a body, a page's title and links, and what was lost, if anything."""
     content_type = fields.get("content-type", "").lower()
     media_type = content_type.partition(";")[0].strip()
     is_html = media_type in _HTML_TYPES
     if not (is_html or media_type.startswith("text/")):
         raise Unreadable("not_text")
     body = unpacked(body, fields.get("content-encoding", ""), max_bytes)
-    content = decoded(body.data, content_type, is_html)
+    content, is_clean = decoded(body.data, content_type, is_html)
     text, page = _read_page(parse(content)) if is_html else (content, {})
-    return text, page, body.is_whole
+    return text, page, "cut_off" if not body.is_whole else None if is_clean else "bad_characters"
 
 
 def _read_page(document: Element) -> tuple[str, dict]:
-    lines, waiting = [[]], [document]
+    # A number among the nodes ends a line, and says by how much the depth of ``pre`` changes.
+    lines, line, waiting, in_pre = [], [], [0, document], 0
     while waiting:
         node = waiting.pop()
-        if node is None:
-            lines.append([])
+        if isinstance(node, int):
+            lines.append("".join(line).lstrip("\n").rstrip() if in_pre else _squeezed(line))
+            line, in_pre = [], in_pre + node
         elif isinstance(node, str):
-            lines[-1].append(node)
+            line.append(node)
         elif node.tag in _BREAKING:
-            waiting += [None, *reversed(node.children), None]
+            change = int(node.tag == "pre")
+            waiting += [-change, *reversed(node.children), change]
         elif node.tag not in _HIDDEN:
             waiting += reversed(node.children)
     elements = document.descendants()
     titles = (_squeezed(element.text_nodes()) for element in elements if element.tag == "title")
     links = (element.attribute("href") for element in elements if element.tag in ("a", "area"))
     page = {"title": next(titles, None), "links": [link for link in links if link]}
-    return "\n".join(filter(None, map(_squeezed, lines))), page
+    return "\n".join(filter(None, lines)), page
 
 
 def _squeezed(fragments: list[str]) -> str:

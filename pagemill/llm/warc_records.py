@@ -19,9 +19,13 @@ from pagemill.sources.files import export_files
 Headers = list[tuple[str, str]]
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_CONTENT = re.compile(rb"(?=\S)")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,10})\s*$")
+_CLOSING = re.compile(rb"\r?\n\r?\n|\s*WARC/")
+_NEXT_RECORD = re.compile(rb"\n\r?\n(?=WARC/[01]\.[0-9]+\r?\n)")
 _BATCH_BYTES = 16 << 20
+_READ_BYTES, _LONGEST_MATCH = 1 << 16, 32
 _GZIP_START = b"\x1f\x8b\x08"
 _PADDING = re.compile(rb"\x00*")
 
@@ -52,7 +56,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     A task holds one file as stored, up to Spark's limit of 2 GB, and unpacks it record by record.
     A record that is cut off or damaged gives an incomplete or empty row, and reading goes on with
-    the next gzip member.
+    the next record or gzip member. A record with a wrong length ends where the next one begins.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,18 +127,27 @@ def _records_of(content: bytes) -> Iterator[bytes]:
 
 
 def _split_records(stream: io.BufferedIOBase) -> Iterator[bytes]:
-    head = bytearray()
-    for line in stream:
-        if line.strip():
-            head += line
-        elif head:
-            length = _CONTENT_LENGTH.search(head)
-            block = stream.read(int(length[1])) if length else b""
-            is_whole = length and len(block) == int(length[1])
-            yield bytes(head + line + block + (b"\r\n\r\n" if is_whole else b""))
-            head.clear()
-    if head:
-        yield bytes(head)
+    ahead = bytearray()
+
+    def end_of(pattern: re.Pattern, start: int) -> int:
+        while not (found := pattern.search(ahead, start)):
+            start = max(start, len(ahead) - _LONGEST_MATCH)
+            ahead.extend(more := stream.read1(_READ_BYTES))
+            if not more:
+                return len(ahead)
+        return found.end()
+
+    while (start := end_of(_CONTENT, 0)) < len(ahead):
+        del ahead[:start]
+        head = end_of(_END_OF_HEAD, 0)
+        length = _CONTENT_LENGTH.search(bytes(ahead[:head]))
+        end = head + (int(length[1]) if length else 0)
+        is_last = end <= end_of(_CONTENT, end) == len(ahead)
+        if length and (is_last or _CLOSING.match(ahead, end)):
+            yield bytes(ahead[:end]) + b"\r\n\r\n"
+        else:
+            yield bytes(ahead[: (end := end_of(_NEXT_RECORD, max(head - 3, 0)))])
+        del ahead[:end]
 
 
 def _in_batches(records: Iterable[bytes]) -> Iterator[list[bytes]]:

@@ -4,13 +4,15 @@ import base64
 import gzip
 import hashlib
 import json
+from html.parser import HTMLParser
 from random import Random
 
 import pytest
+import zstandard
 
 from pagemill.llm.warc_derivatives import derive_records
 from pagemill.llm.warc_records import read_warc, write_warc
-from tests.llm.corpora import plan_of, table, with_clashing
+from tests.llm.corpora import plan_of, read_rows, table, with_clashing
 
 PAGE = (
     "<title>Caf&eacute;</title><script>hidden('<p>')</script>"
@@ -85,7 +87,7 @@ def test_encodings_and_damage(spark):
         response(chunked, "Transfer-Encoding: chunked", "Content-Encoding: gzip"): (None, TEXT),
         response(cyrillic, "Content-Type: text/plain; charset=windows-1251"): (None, "<p>ещё"),
         response(b"<meta charset=cp1251>" + cyrillic): (None, "ещё"),
-        response(b"a\xff", "Content-Type: text/html; charset=hex"): (None, "a\ufffd"),
+        response(b"a\xff", "Content-Type: text/html; charset=hex"): ("bad_characters", "a\ufffd"),
         response(b""): (None, ""),
         response(b"<div>" * 5000 + b"x " * 300_000): (None, " ".join("x" * 300_000)),
         response(b"old").replace(b"old", b"new"): ("digest_mismatch", "new"),
@@ -103,13 +105,17 @@ def test_encodings_and_damage(spark):
 
 def test_no_part_of_a_payload_is_lost_unnoticed(spark):
     gzipped, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
-    stored = gzip.compress(b"first second", compresslevel=0)
+    stored, zstd = gzip.compress(b"first second", compresslevel=0), "Content-Encoding: zstd"
     expected = {
         response(gzip.compress(b"one ") + gzip.compress(b"two"), gzipped): (None, "one two"),
         response(gzip.compress(b"padded") + b"\r\n", gzipped): (None, "padded"),
         response(gzip.compress(b"0" * 600) * 2, gzipped): ("too_large",),
         response(stored[: stored.index(b" second")], gzipped): ("cut_off", "first"),
         response(b"", gzipped): (None, ""),
+        response(zstandard.compress(b"one ") + zstandard.compress(b"two"), zstd): (None, "one two"),
+        response(zstandard.compress(b"0" * 5000), zstd): ("too_large",),
+        response(zstandard.compress(b"first second")[:-7], zstd): ("cut_off", "first"),
+        response(b"a  b<pre>\nx:\n\n  <b>y</b>  1\n</pre>c"): (None, "a b\nx:\n\n  y  1\nc"),
         response(b"Dear reader,\r\nwelcome", chunked): (None, "Dear reader, welcome"),
         response(b"4\r\none \r\n9\r\ntwo", chunked): ("cut_off", "one two"),
     }
@@ -126,6 +132,8 @@ def test_characters_are_decoded_as_by_a_browser(spark):
         response("<script charset=koi8-r></script>ещё".encode()): "ещё",
         response("<meta charset=utf-16>ещё".encode()): "ещё",
         response('<META content="text/html; charset=koi8-r">ещё'.encode("koi8-r")): "ещё",
+        response(f"<!--{' ' * 5000}--><meta charset=windows-1251>ещё".encode("cp1251")): "ещё",
+        response(f"<!--{' ' * 5000}<meta charset=windows-1251>-->ещё".encode()): "ещё",
         response(advice.encode(), "Content-Type: text/plain"): advice,
     }
     assert outcomes(spark, expected) == [(None, text) for text in expected.values()]
@@ -169,3 +177,33 @@ def test_large_records_may_share_a_padded_member(spark, tmp_path):
     sources = [response(Random(1).randbytes(300_000)), response(b"a" * 3_000_000), response(b"")]
     (tmp_path / "whole.warc.gz").write_bytes((gzip.compress(b"".join(sources)) + bytes(99)) * 2)
     assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == sources * 2
+
+
+@pytest.mark.parametrize("wrong", [b"0", b"20", b"400", b"999999999", b"x"])
+def test_a_wrong_length_costs_only_its_own_record(spark, tmp_path, wrong):
+    sources = [response(b"page %02d" % n) for n in range(100)]
+    sources[1] = sources[1].replace(b"Content-Length: 26", b"Content-Length: " + wrong)
+    (tmp_path / "plain.warc").write_bytes(b"".join(sources))
+    found = read_warc(spark, str(tmp_path))
+    assert [row.record for row in found.collect()] == sources
+    problems = derive_records(found).groupBy("problem").count()
+    assert dict(problems.collect()) == {None: 2 * 99, "malformed": 1}
+
+
+def test_conversions_hold_the_words_that_the_standard_library_sees(spark, samples):
+    class Visible(HTMLParser):
+        text, hidden = "", None
+
+        def handle_starttag(self, tag, _):
+            self.hidden = self.hidden or (tag in ("script", "style", "title", "noscript") and tag)
+
+        def handle_endtag(self, tag):
+            self.hidden = self.hidden != tag and self.hidden
+
+        def handle_data(self, data):
+            self.text += "" if self.hidden else "".join(data.split())
+
+    pages = [row["html"] for row in read_rows(samples / "sf0.01", "pages")]
+    for html, (_, text) in zip(pages, outcomes(spark, [response(p.encode()) for p in pages])):
+        (parser := Visible()).feed(html)
+        assert "".join(text.split()) == parser.text
