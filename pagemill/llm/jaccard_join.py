@@ -6,6 +6,10 @@
    common, and go to the pools that these signatures name.
 4. A pool is cut into tiles of bounded size, where true similarities are computed. A tile returns
    one row per linked set, never pairs, and connected components join the tiles up.
+
+Unless links are to be counted, a block of a pool first meets only itself and its two neighbours.
+That connects a group of near copies, whose other pairs then need no comparison. Only the sets left
+outside the pool's largest component go on to meet all the others.
 """
 
 import math
@@ -16,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.arrays import Lists, offsets
@@ -33,7 +37,12 @@ from pagemill.llm.partenum import SUBSETS, PartEnum
 from pagemill.llm.words import shingle_sets
 from pagemill.operators.graphs.components import connected_components, smallest_connected
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import materialize, materialize_alone, materialize_and_measure
+from pagemill.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_and_count,
+    materialize_and_measure,
+)
 from pagemill.session import shuffle_partitions
 
 _SHARD_SIGNATURES = 500_000
@@ -46,19 +55,26 @@ _MATRIX_CELLS = 1 << 22
 
 
 def jaccard_join(
-    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 1024
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_sets: int = 1024,
 ) -> DataFrame:
     """Link the documents whose shingle sets have at least this similarity, and group them.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A text of fewer than
     ``shingle_words`` words is one shingle. ``block_sets`` sizes the tiles and changes no result.
 
-    Returns for each row its ``row_key``, ``doc_id``, ``n_shingles``, ``n_links`` (the other rows
-    that it is linked with) and ``component_id``, the smallest id that links lead to.
-    ``representative`` is the ``row_key`` of the row with that id.
+    Returns for each row its ``row_key``, ``doc_id``, ``n_shingles``, whether it ``is_linked``, and
+    ``component_id``, the smallest id that links lead to. ``representative`` is the ``row_key`` of
+    the row with that id. With ``count_links`` there is also ``n_links``, the other rows that it is
+    linked with, for which all pairs in a group of near copies have to be compared.
 
-    A null or blank text is linked with nothing. Each row is a document of its own, also if its id
-    is null or repeated, so repeated rows are linked. Other columns are ignored.
+    A null or blank text is linked with nothing, and a very long one is compared whole. Each row is
+    a document of its own, also if its id is null or repeated, so repeated rows are linked. Other
+    columns are ignored, and an empty table gives no rows.
     """
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     scheme = PartEnum(similarity)
@@ -71,11 +87,10 @@ def jaccard_join(
         shared = _count_shared(texts, scheme, shingle_words, max(shards, _MIN_SHARDS))
         suspects = materialize(_suspects(sets, shared))
         members = materialize(_with_shingles(suspects, texts, shingle_words))
-        tiles = _tiles(_merged(_pools(members, scheme)), members, block_sets)
-        links = tiles.groupBy("pool", "low", "high").applyInArrow(
-            lambda tile: _link_tile(tile, similarity), "src LONG, dst LONG, links LONG"
-        )
-        return _describe(rows, sets, suspects, materialize(links))
+        seats = _seats(_merged(_pools(members, scheme)))
+        link = _all_links if count_links else _connecting_links
+        described = _describe(rows, sets, suspects, link(seats, members, similarity, block_sets))
+        return described if count_links else described.drop("n_links")
 
     return materialize_alone(docs.sparkSession, compute)
 
@@ -86,7 +101,7 @@ def keep_representatives(docs: DataFrame, joined: DataFrame) -> DataFrame:
     The row with the smallest id stays. If that row is repeated, it stays once. Texts without words
     belong to no group and all stay.
     """
-    grouped = joined.where("n_links > 0")
+    grouped = joined.where("is_linked")
     stays = F.col("row_key") == F.col("representative")
     repeated = lookup_table(grouped.where(stays).groupBy("row_key").count().where("count > 1"))
     others = grouped.where(~stays).select("row_key")
@@ -290,34 +305,99 @@ def _merged(pools: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(pools: DataFrame, members: DataFrame, block_sets: int) -> DataFrame:
-    """Deal each pool into blocks, and send a set to every tile (``low``, ``high``) of its block."""
+def _seats(pools: DataFrame) -> DataFrame:
+    """A row for each set in each of its pools. None is known to be ``settled`` yet."""
     seats = pools.select("vertex", "pools", F.posexplode("pools").alias("place", "pool"))
-    load = F.greatest(F.count("*") / block_sets, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    sizes = (
+    earlier = F.slice("pools", 1, F.col("place")).alias("earlier_pools")
+    return seats.select("vertex", "pool", earlier, F.lit(False).alias("settled"))
+
+
+def _all_links(seats: DataFrame, members: DataFrame, least: Fraction, block_sets: int) -> DataFrame:
+    """Each linked set's ``id``, the ``label`` of its component and its number of ``links``."""
+    links = _compare(seats, _blocks(seats, members, block_sets), members, least, _all_partners())
+    degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
+    return connected_components(links).join(degrees, "id")
+
+
+def _connecting_links(
+    seats: DataFrame, members: DataFrame, least: Fraction, block_sets: int
+) -> DataFrame:
+    """The same components as :func:`_all_links`, with 1 for any number of links."""
+    seats = seats.withColumn("earlier_pools", F.array().cast("array<long>"))
+    sizes, most = materialize_and_measure(_blocks(seats, members, block_sets), F.max("blocks"))
+    ring = F.array(*(F.pmod(F.col("block") + step, "blocks") for step in (-1, 0, 1)))
+    labels = connected_components(_compare(seats, sizes, members, least, F.array_distinct(ring)))
+    if (most or 0) > 3:
+        large = skew_join(seats, sizes.where("blocks > 3"), ["pool"], "semi", spread_by="vertex")
+        seats = materialize(_with_largest_settled(large, labels))
+        sizes, pools = materialize_and_count(_blocks(seats, members, block_sets).where("open > 0"))
+        if pools:
+            links = _compare(seats, sizes, members, least, _all_partners()).select("src", "dst")
+            labels = connected_components(links.union(labels.select("id", "label")))
+    return labels.withColumn("links", F.lit(1))
+
+
+def _with_largest_settled(seats: DataFrame, labels: DataFrame) -> DataFrame:
+    seats = materialize(seats.join(labels.withColumnRenamed("id", "vertex"), "vertex", "left"))
+    components = seats.dropna(subset="label").groupBy("pool", "label").count()
+    largest = components.groupBy("pool").agg(F.max(F.struct("count", "label")).alias("largest"))
+    marked = skew_join(seats, largest, ["pool"], "left", spread_by="vertex")
+    settled = F.coalesce(F.col("label") == F.col("largest.label"), F.lit(False))
+    return marked.withColumn("settled", settled).drop("label", "largest")
+
+
+def _blocks(seats: DataFrame, members: DataFrame, block_sets: int) -> DataFrame:
+    """How many ``blocks`` each pool needs. The first, ``open`` ones are for its unsettled sets."""
+
+    def needed(chosen: Column) -> Column:
+        sets, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.least(F.ceil(F.greatest(sets / block_sets, shingles / _BLOCK_SHINGLES)), sets)
+
+    unsettled, settled = needed(~F.col("settled")), needed(F.col("settled"))
+    return (
         seats.join(members.select("vertex", "n_shingles"), "vertex")
         .groupBy("pool")
-        .agg(F.count("*").alias("sets"), F.least(F.ceil(load), F.count("*")).alias("blocks"))
+        .agg(
+            F.count("*").alias("sets"),
+            unsettled.alias("open"),
+            (unsettled + settled).alias("blocks"),
+        )
         .where("sets > 1")
     )
+
+
+def _all_partners() -> Column:
+    """Every block, except that settled sets do not meet: they are connected already."""
+    return F.sequence(F.lit(0), F.expr("IF(settled, open, blocks) - 1"))
+
+
+def _compare(
+    seats: DataFrame, sizes: DataFrame, members: DataFrame, least: Fraction, partners: Column
+) -> DataFrame:
+    """A table of the links between each block and its ``partners``."""
+    tiles = _tiles(skew_join(seats, sizes, ["pool"], spread_by="vertex"), members, partners)
+    links = tiles.groupBy("pool", "low", "high").applyInArrow(
+        lambda tile: _link_tile(tile, least), "src LONG, dst LONG, links LONG"
+    )
+    return materialize(links)
+
+
+def _tiles(seats: DataFrame, members: DataFrame, partners: Column) -> DataFrame:
+    """Deal each pool into blocks, and send a set to a tile (``low``, ``high``) for each partner."""
+    block = "IF(settled, open, 0) + pmod(xxhash64(vertex), IF(settled, blocks - open, open))"
     tiles = (
-        skew_join(seats, sizes, ["pool"], spread_by="vertex")
-        .join(members, "vertex")
-        .withColumn("block", F.pmod(F.xxhash64("vertex"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        seats.join(members, "vertex")
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.explode(partners))
         .select(
             "pool",
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
-            "block",
-            "vertex",
-            "copies",
-            "shingles",
-            F.slice("pools", 1, F.col("place")).alias("earlier_pools"),
+            *("block", "vertex", "copies", "shingles", "earlier_pools"),
         )
     )
     # Spark sizes tasks by their input, and would otherwise put the costly tiles back together.
-    return tiles.repartition(shuffle_partitions(pools.sparkSession), "pool", "low", "high")
+    return tiles.repartition(shuffle_partitions(seats.sparkSession), "pool", "low", "high")
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -373,9 +453,7 @@ def _roots(linked: np.ndarray, first_column: int, count: int) -> np.ndarray:
 
 def _describe(rows: DataFrame, sets: DataFrame, suspects: DataFrame, links: DataFrame) -> DataFrame:
     """Carry the components and link counts of the sets back to their rows."""
-    degrees = links.groupBy(F.col("src").alias("vertex")).agg(F.sum("links").alias("links"))
-    labels = connected_components(links).withColumnRenamed("id", "vertex")
-    linked = materialize(suspects.join(labels, "vertex").join(degrees, "vertex"))
+    linked = materialize(suspects.join(links.withColumnRenamed("id", "vertex"), "vertex"))
     heads = linked.groupBy("label").agg(F.min("first").alias("head"))
     linked = skew_join(linked, heads, ["label"], spread_by="vertex")
     outcomes = sets.join(linked.select("digest", "head", "links"), "digest", "left").select(
@@ -389,6 +467,7 @@ def _describe(rows: DataFrame, sets: DataFrame, suspects: DataFrame, links: Data
         "row_key.doc_id",
         "n_shingles",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce(F.col("n_links") > 0, F.lit(False)).alias("is_linked"),
         representative["doc_id"].alias("component_id"),
         representative.alias("representative"),
     )

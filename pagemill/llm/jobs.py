@@ -31,7 +31,7 @@ from pagemill.llm.url_filter import (
     judge_urls,
     read_listed_urls,
 )
-from pagemill.llm.warc_derivatives import derive_records
+from pagemill.llm.warc_derivatives import MAX_PAYLOAD_BYTES, derive_records
 from pagemill.llm.warc_records import read_warc, write_warc
 from pagemill.llm.whitening import fit_whitening
 from pagemill.scratch import materialize
@@ -67,13 +67,19 @@ def url_report(
 
 
 def convert_archives(
-    spark: SparkSession, data_dir: str, *, archive_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    archive_folder: str | None = None,
+    max_payload_bytes: int = MAX_PAYLOAD_BYTES,
 ) -> DataFrame:
     """Derive metadata and text records from the ``.warc`` and ``.warc.gz`` files of a folder.
 
-    With ``archive_folder``, the new records are also written there as ``.warc.gz`` files.
+    With ``archive_folder``, the new records are also written there as ``.warc.gz`` files. A
+    compressed body that unpacks to more than ``max_payload_bytes`` is reported as ``too_large``.
     """
-    derived = derive_records(read_warc(spark, f"{data_dir}/*.{{warc,warc.gz}}"))
+    records = read_warc(spark, f"{data_dir}/*.{{warc,warc.gz}}")
+    derived = derive_records(records, max_payload_bytes=max_payload_bytes)
     if archive_folder:
         derived = materialize(derived)
         write_warc(derived, archive_folder)
@@ -110,7 +116,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text with its personal data replaced, and where that was done."""
+    """Each document's text with personal data and secrets replaced, and where that was done."""
     docs = _texts(spark, data_dir)
     rewritten = replace_personal_data(docs, surrogate_key(docs))
     return rewritten.withColumn("n_replaced", F.size("replaced").cast("long"))
@@ -135,11 +141,20 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(
-    spark: SparkSession, data_dir: str, *, shingle_words: int = 4, threshold: float = 0.85
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    shingle_words: int = 4,
+    threshold: float = 0.85,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Group the documents that are copies or near copies of each other."""
-    joined = jaccard_join(_texts(spark, data_dir), shingle_words=shingle_words, threshold=threshold)
-    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Group the documents that are copies or near copies of each other.
+
+    ``count_links`` adds ``n_links``, at the cost of comparing all pairs within a group.
+    """
+    options = {"shingle_words": shingle_words, "threshold": threshold, "count_links": count_links}
+    joined = jaccard_join(_texts(spark, data_dir), **options)
+    return joined.select("doc_id", "n_shingles", "component_id", *["n_links"] * count_links)
 
 
 def similar_documents(
@@ -189,7 +204,7 @@ def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def collapsed_documents(
     spark: SparkSession, data_dir: str, *, min_length: int = 24, min_repeats: int = 3
 ) -> DataFrame:
-    """Each document's text with its loops cut down to one turn, and the ``runs`` that these were."""
+    """Each document's text with its loops cut down to one turn, and the ``runs`` they were."""
     docs = _texts(spark, data_dir)
     found = collapse_periodic_runs(docs, min_length=min_length, min_repeats=min_repeats)
     return found.select("doc_id", F.col("collapsed").alias("text"), "runs")
