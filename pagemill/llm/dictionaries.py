@@ -63,8 +63,8 @@ class Dictionaries:
     short_markers: list[bytes]
 
 
-def train_dictionaries(examples: DataFrame, folds: int, size: int) -> list[Dictionaries]:
-    """Train on all rows of ``fold``, ``toxic`` and ``text``; each class fills up to ``size`` bytes.
+def train_dictionaries(examples: DataFrame, folds: int) -> list[Dictionaries]:
+    """Train on all rows of ``fold``, ``toxic`` and ``text``. A dictionary is as large as it needs.
 
     Returns the dictionaries learned without each fold in turn, and last those learned from all.
     """
@@ -74,11 +74,10 @@ def train_dictionaries(examples: DataFrame, folds: int, size: int) -> list[Dicti
         kept = [fold for fold in range(folds) if fold != left_out]
         classes = [sum(F.col(f"{name}_{n}") for n in kept).alias(name) for name in _CLASSES]
         terms = counts.select("term", "contexts", *classes)
-        markers = list(map(_as_in_windows, _markers(terms, size)))
+        markers = list(map(_as_in_windows, _markers(terms)))
         short = [marker for marker in markers if len(marker) < _MIN_MATCH]
-        entries = _fitting(_padded(markers, short), size)
-        ordinary = _content(_fitting(_lookalikes(terms, markers[: len(entries)], size), size))
-        trained.append(Dictionaries(_content(entries) + ordinary, ordinary, short))
+        ordinary = _content(_lookalikes(terms, markers))
+        trained.append(Dictionaries(_content(_padded(markers, short)) + ordinary, ordinary, short))
     return trained
 
 
@@ -197,7 +196,7 @@ def _any_of(choices: Iterable[bytes]) -> bytes:
     return b"|".join(map(re.escape, sorted(choices, key=len, reverse=True))) or b"(?!)"
 
 
-def _markers(terms: DataFrame, size: int) -> list[str]:
+def _markers(terms: DataFrame) -> list[str]:
     """The terms that mark toxic text beyond chance, strongest first.
 
     A term that keeps the same neighbours is frequent only because a toxic text was copied.
@@ -220,16 +219,16 @@ def _markers(terms: DataFrame, size: int) -> list[str]:
         .where(log_likelihood_ratio >= math.log(1 + tested / _CHANCE_MARKERS))
         .orderBy(F.desc(log_likelihood_ratio), "term")
     )
-    return [row.term for row in markers.take(size // _MIN_MATCH)]
+    return [row.term for row in markers.select("term").collect()]
 
 
-def _lookalikes(terms: DataFrame, markers: Sequence[bytes], size: int) -> list[bytes]:
+def _lookalikes(terms: DataFrame, markers: Sequence[bytes]) -> list[bytes]:
     """The parts of ordinary words that the markers would compress, most frequent first."""
     matchable = {part for marker in markers for part in _shortest_matches(marker)}
-    marked, marked_grams = tuple(markers), set(filter(_is_gram, markers))
+    marked, marked_grams = set(markers), set(filter(_is_gram, markers))
 
     def is_marked(word: bytes) -> bool:
-        if word.startswith(marked):
+        if any(word[:end] in marked for end in range(len(word) + 1)):
             return True
         inside = (word[start:end] for start, end in combinations(range(len(word) + 1), 2))
         has_grams = _is_gram(word) or _is_unbroken(word.strip(_EDGE))
@@ -254,18 +253,13 @@ def _lookalikes(terms: DataFrame, markers: Sequence[bytes], size: int) -> list[b
         .agg(F.sum("ordinary").alias("documents"))
         .orderBy(F.desc("documents"), "part")
     )
-    return [bytes(row.part) for row in parts.take(size // _MIN_MATCH)]
+    return [bytes(row.part) for row in parts.collect()]
 
 
 def _shortest_matches(word: bytes) -> list[bytes]:
     return [word[place : place + _MIN_MATCH] for place in range(len(word) - _MIN_MATCH + 1)]
 
 
-def _fitting(entries: list[bytes], size: int) -> list[bytes]:
-    ends = np.cumsum([len(entry + _SEPARATOR) for entry in entries])
-    return entries[: np.searchsorted(ends, size, "right")]
-
-
 def _content(entries: list[bytes]) -> bytes:
     """The most useful entries go last, where offsets are cheapest."""
     return _SEPARATOR * 8 + _SEPARATOR.join(reversed(entries)) + _SEPARATOR * 8
@@ -293,13 +287,14 @@ def window_gains(texts: pa.Array, dictionaries: Dictionaries) -> Lists:
 
 
 def _lengths(windows: np.ndarray, content: bytes) -> Iterator[int]:
+    bits = max(17, len(content).bit_length() + 1)
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
         min_match=_MIN_MATCH,
         search_log=5,
-        hash_log=17,
-        chain_log=17,
-        window_log=20,
+        hash_log=bits,
+        chain_log=bits,
+        window_log=max(20, bits),
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

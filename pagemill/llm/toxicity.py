@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from pagemill.llm.arrays import Lists
 from pagemill.llm.dictionaries import Dictionaries, train_dictionaries, window_gains
-from pagemill.llm.documents import from_texts, text_column, with_fields
-from pagemill.scratch import materialize, scratch_scope
+from pagemill.llm.documents import from_texts, text_column, with_fields, without_rows
+from pagemill.llm.jaccard_join import jaccard_join
+from pagemill.scratch import materialize, materialize_alone, scratch_scope
 
 _FOLDS = 3
-# Gains, in bytes, beyond these count alike.
-_LOWEST_GAIN, _HIGHEST_GAIN = -3, 6
-_GRADES = _HIGHEST_GAIN - _LOWEST_GAIN + 1
+# Gains, in bytes, beyond this one count alike.
+_HIGHEST_GAIN = 6
 _CONCLUSIVE_EVIDENCE = 100.0
 _RIDGE = 0.1
 
@@ -50,17 +50,16 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def train_toxicity_model(examples: DataFrame, *, dictionary_bytes: int = 64 << 10) -> ToxicityModel:
+def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     """Learn from the whole ``text`` of every row whose ``toxic`` is 1 or 0. Nothing is sampled.
 
-    Copies of a text with one label are one example, so that they cannot drown out the other texts.
-    Rows with a null text or label teach nothing. Without examples of both classes, every text gets
-    the smoothed share of toxic examples as its score: 0.5 if there are none at all.
+    Copies and near copies of a text with one label are one example, so that they cannot drown out
+    the other texts. Rows with a null text or label teach nothing. Without examples of both classes,
+    every text gets the smoothed share of toxic examples as its score: 0.5 if there are none at all.
     """
-    rows = examples.select(F.col("toxic").cast("boolean"), text_column()).dropna().distinct()
     with scratch_scope(examples.sparkSession):
-        rows = materialize(rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
-        *trials, final = train_dictionaries(rows, _FOLDS, dictionary_bytes)
+        rows = materialize_alone(examples.sparkSession, partial(_independent_examples, examples))
+        *trials, final = train_dictionaries(rows, _FOLDS)
         grade = partial(_grades_by_fold, trials=trials)
         grades = from_texts(grade, "grades ARRAY<BYTE>", F.col("fold"))
         graded = materialize(rows.select("toxic", grades["grades"].alias("grades")))
@@ -70,10 +69,26 @@ def train_toxicity_model(examples: DataFrame, *, dictionary_bytes: int = 64 << 1
     return ToxicityModel(final, weights, *_fit_logistic(np.array(sorted(histogram)).reshape(-1, 3)))
 
 
+def _independent_examples(examples: DataFrame) -> DataFrame:
+    """One ``text`` for each group of near copies and each label, with its ``fold``."""
+    # The label serves as the id, so a row's key stands for its label and text.
+    label = F.col("toxic").cast("boolean").cast("long").alias("doc_id")
+    rows = materialize(examples.select(label, text_column()).dropna())
+    linked = jaccard_join(rows, count_links=False).where("is_linked")
+    firsts = linked.groupBy("representative", "doc_id").agg(F.min("row_key").alias("row_key"))
+    others = linked.select("row_key").distinct().join(firsts, "row_key", "anti")
+    kept = without_rows(rows, others).selectExpr("boolean(doc_id) AS toxic", "text").distinct()
+    return kept.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)))
+
+
 def _grades(texts: pa.Array, dictionaries: Dictionaries) -> list[pa.Array]:
-    """Each window's gain as a number from 0 up."""
+    """Each window's gain as a number from 0 up.
+
+    The toxic dictionary holds all of the ordinary one. It does worse only where the compressor
+    takes a short match and so misses a longer one, and that is no gain.
+    """
     gains = window_gains(texts, dictionaries)
-    grades = gains.values.clip(_LOWEST_GAIN, _HIGHEST_GAIN) - _LOWEST_GAIN
+    grades = gains.values.clip(0, _HIGHEST_GAIN)
     return [Lists(grades.astype(np.int8), gains.bounds).to_arrow()]
 
 
@@ -84,16 +99,24 @@ def _grades_by_fold(texts: pa.Array, folds: pa.Array, trials: list[Dictionaries]
 
 
 def _grade_weights(graded: DataFrame) -> list[float]:
-    """The log of how much likelier each grade is in a window of toxic text."""
-    counts = np.zeros((2, _GRADES))
+    """The log of how much likelier each grade is in a window of toxic text.
+
+    Neighbouring grades are pooled wherever the larger gain would otherwise weigh less.
+    """
+    counts = np.zeros((2, _HIGHEST_GAIN + 1))
     windows = graded.select(F.col("toxic").cast("int"), F.explode("grades").alias("grade"))
     for toxic, grade, count in windows.groupBy("toxic", "grade").count().collect():
         counts[toxic, grade] = count
     totals = counts.sum(axis=1, keepdims=True) + 1
     # One more window of each grade, shared out by class size, makes an unseen grade neutral.
-    ordinary, toxic = counts / totals + 1 / totals.sum()
-    weights = np.log(toxic / ordinary)
-    weights[-_LOWEST_GAIN] = min(weights[-_LOWEST_GAIN], 0.0)
+    pools = []
+    for ordinary, toxic in (counts / totals + 1 / totals.sum()).T:
+        pools.append(np.array([ordinary, toxic, 1]))
+        while len(pools) > 1 and pools[-1][1] / pools[-1][0] < pools[-2][1] / pools[-2][0]:
+            pools.append(pools.pop() + pools.pop())
+    ordinary, toxic, grades = np.transpose(pools)
+    weights = np.repeat(np.log(toxic / ordinary), grades.astype(int))
+    weights[0] = min(weights[0], 0.0)
     return weights.tolist()
 
 
