@@ -5,14 +5,16 @@ written, and its *shape*, which says what a look-alike must look like without re
 """
 
 import ipaddress
+import math
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from random import Random
 from typing import NamedTuple
 
-from pagemill.llm import person_names
+from pagemill.llm.name_forms import make_name, write_name
+from pagemill.llm.person_names import NAME_HINT, find_names
 
 # Characters that stand in for each other: digits, and the vowels and consonants of three scripts.
 _FAMILIES = (
@@ -30,13 +32,26 @@ _OCTETS = {"1": range(1, 10), "2": range(10, 100), "3": range(100, 224)}
 
 
 class Mention(NamedTuple):
-    """Where an entity stands in a text."""
+    """Where an entity stands in a text. Of several shapes for it, the most certain one holds."""
 
     start: int
     end: int
     kind: str
     value: str
     shape: str
+    certainty: int = 0
+
+
+class _Numbered(Random):
+    """Makes the choices that the digits of ``number`` spell, and counts how many ways there are."""
+
+    def __init__(self, number: int):
+        self.number, self.ways = number, 1
+
+    def choice(self, options: Sequence):
+        self.number, place = divmod(self.number, len(options))
+        self.ways *= len(options)
+        return options[place]
 
 
 def _family(character: str) -> str:
@@ -88,10 +103,11 @@ def _make_email(shape: str, random: Random) -> str:
 
 
 def _read_phone(surface: str) -> tuple[str, str] | None:
-    """The number without its country code, which stays."""
+    """The number without its country code or trunk prefix, which stays."""
     if not 8 <= len(_alphanumerics(surface)) <= 15:
         return None
-    value = _alphanumerics(re.sub(r"^\+(?:[0-9]{1,3}\b|[17]|[0-9]{2})", "", surface))[-10:]
+    national = _alphanumerics(re.sub(r"^\+(?:[0-9]{1,3}\b|[17]|[0-9]{2})", "", surface))
+    value = re.sub("^0" if surface[0] == "+" else "^(?:0|[18](?=.{10}$))", "", national)
     return value, _mask(value)
 
 
@@ -209,19 +225,22 @@ FORMATS = {
     "phone": Format(
         r"(?<![\w+])(?:(?:\+[0-9]{1,3}|[18])[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])"
         r"[0-9]{3}[ .-][0-9]{2}[ -]?[0-9]{2}\b"
-        r"|(?<![\w+])\+(?:[17](?:[ .-]?[0-9]){10}|[2-689](?:[ .()-]{0,2}[0-9]){7,13})\b",
+        r"|(?<![\w+])\+(?:[17](?:[ .-]?[0-9]){10}|[2-689](?:[ .()-]{0,2}[0-9]){7,13})\b"
+        # Numbers that only spaces divide must not be part of a longer row of numbers.
+        r"|(?<![\w+.,-])(?=[0-9])(?<![0-9] )(?:[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}"
+        r"|0[1-9](?:[ .][0-9]{2}){4}|0[1-9][0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})\b(?![ .,-][0-9])",
         _read_phone,
         _make_number,
         _in_layout,
     ),
 }
 # An RE2 pattern that any text with a mention matches, to pass over the others quickly.
-HINT = rf"@|[0-9]{{2}}|[0-9][ .-][0-9]|[0-9a-fA-F]{{4}}:|{person_names.HINT}"
+HINT = rf"@|[0-9]{{2}}|[0-9][ .-][0-9]|[0-9a-fA-F]{{4}}:|{NAME_HINT}"
 
 
-def find_mentions(text: str) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps."""
-    names = (Mention(*found) for found in person_names.find_names(text))
+def find_mentions(text: str, common: Collection[str] = ()) -> list[Mention]:
+    """The mentions in a text, in order and without overlaps. ``common`` words begin no name."""
+    names = (Mention(*found) for found in find_names(text, common))
     kept: list[Mention] = []
     for mention in sorted([*_formatted(text), *names], key=lambda m: (m.start, -m.end)):
         if not kept or mention.start >= kept[-1].end:
@@ -250,9 +269,32 @@ def make_up(kind: str, shape: str, random: Random, attempt: int) -> str:
     """A value of this kind and shape."""
     if kind in FORMATS:
         return FORMATS[kind].make(shape, random)
-    return person_names.make_name(shape, random, attempt)
+    return make_name(shape, random, attempt)
+
+
+def capacity(kind: str, shape: str) -> float:
+    """How many values of this kind and shape can be made up. Names never run out."""
+    if kind not in FORMATS:
+        return math.inf
+    FORMATS[kind].make(shape, choices := _Numbered(0))
+    return choices.ways
+
+
+def numbered_value(kind: str, shape: str, number: int) -> str:
+    """A different value for each number below the :func:`capacity`."""
+    return FORMATS[kind].make(shape, _Numbered(number))
+
+
+def make_secret(surface: str, random: Random) -> str:
+    """A stand-in for a credential, with its length, punctuation and classes of characters."""
+    letters = "abcdef" if set(surface) <= set(string.hexdigits) else string.ascii_lowercase
+    classes = dict.fromkeys(string.digits, string.digits)
+    classes |= dict.fromkeys(letters, letters) | dict.fromkeys(letters.upper(), letters.upper())
+    return "".join(random.choice(classes.get(character, character)) for character in surface)
 
 
-def write_like(kind: str, surface: str, value: str) -> str:
+def write_like(mention: Mention, surface: str, value: str) -> str:
     """Write a value the way that ``surface`` writes the original."""
-    return (FORMATS[kind].write if kind in FORMATS else person_names.write_name)(surface, value)
+    if mention.kind in FORMATS:
+        return FORMATS[mention.kind].write(surface, value)
+    return write_name(surface, mention.value, value)

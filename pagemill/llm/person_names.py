@@ -1,127 +1,178 @@
-"""Finding the names of people, and making up names of the same gender and script.
+"""Finding the names of people among capitalised words.
 
-A person is a title or a known given name, any middle names, initials and particles, and then a
-capitalised word. The parts of a name are entities of their own, so relatives keep a common surname,
-and a later "Ms Weber" or a bare "Weber" in the same text follows "Anna Weber".
+A title or a well-known given name announces a person. Other names are told by the corpus and the
+context: two to four capitalised words in running text are a name, unless the corpus commonly has
+the first in lower case, an article stands before them, or one of them names a kind of thing.
+
+The parts of a name are entities of their own, so relatives keep a common surname, and a later
+"Ms Weber" or a bare "Weber" in the same text follows "Anna Weber".
 """
 
 import re
-import unicodedata
-from collections.abc import Iterator, Mapping
-from random import Random
+from collections.abc import Collection, Iterator
+from itertools import dropwhile
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagemill.llm.documents import pieces, text_column
+from pagemill.llm.name_forms import (
+    LISTED,
+    SOUNDS,
+    base_form,
+    declined,
+    family_ending,
+    script_of,
+    shape_of,
+)
+from pagemill.scratch import materialize_and_measure, scratch_scope
 
 KIND = "name"
 
-# Common given names by script and gender.
-GIVEN_NAMES = {
-    "latin female": "Alice Ana Angela Anna Barbara Camille Carmen Catherine Claire Claudia Elena "
-    "Elizabeth Emily Emma Hannah Helen Isabel Isabelle Jane Jennifer Jessica Julia Karen Laura "
-    "Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nathalie Olivia Patricia Petra Sabine "
-    "Sarah Sofia Sophie Susan Ursula",
-    "latin male": "Alejandro Alexander Andreas Andrew Antonio Carlos Charles Christopher Daniel "
-    "David François George Hans Jacques James Javier Jean John José Joseph Juan Jürgen Klaus Luis "
-    "Manuel Matthew Michael Miguel Nicolas Paul Pedro Peter Philippe Pierre Richard Robert Stefan "
-    "Steven Thomas William Wolfgang",
-    "cyrillic female": "Анастасия Анна Дарья Екатерина Елена Ирина Людмила Марина Мария Наталья "
-    "Ольга Светлана Татьяна Юлия",
-    "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Евгений Иван Игорь Максим Михаил "
-    "Николай Павел Пётр Сергей",
-    "greek female": "Αγγελική Βασιλική Γεωργία Δήμητρα Ελένη Κατερίνα Μαρία Σοφία",
-    "greek male": "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
-}
-# Stand-ins for them. None is on the lists above, so a corpus cannot use them all up.
-SPARE_NAMES = {
-    "latin female": "Adele Bianca Celia Clara Delia Edith Fiona Flora Greta Hilda Irene Judith "
-    "Leona Lydia Miriam Nadia Nora Regina Selma Sylvia Tessa Vera Viola Wanda",
-    "latin male": "Adrian Albert Bruno Conrad Edgar Felix Gregor Hector Hugo Jonas Leon Lionel "
-    "Marcel Milton Nestor Oscar Otto Roland Ruben Simon Tobias Victor Walter Xavier",
-    "cyrillic female": "Алиса Валерия Варвара Вероника Диана Зоя Инна Кира Лариса Лидия Нина "
-    "Полина Раиса Тамара Ульяна Яна",
-    "cyrillic male": "Аркадий Борис Вадим Геннадий Глеб Григорий Захар Леонид Матвей Руслан "
-    "Степан Тимофей Фёдор Эдуард Яков Ярослав",
-    "greek female": "Αλίκη Αριάδνη Δανάη Δάφνη Ηλέκτρα Θάλεια Ισμήνη Λυδία Μυρτώ Νεφέλη Φοίβη Χλόη",
-    "greek male": "Αχιλλέας Ερμής Θωμάς Ιάσονας Λεωνίδας Λουκάς Μάρκος Ορέστης Στέφανος Φίλιππος",
-}
-# The consonants and vowels from which surnames are built.
-_SOUNDS = {
-    "latin": ("bdfghklmnprstvw", "aeiou"),
-    "cyrillic": ("бвгдзклмнпрст", "аеиоу"),
-    "greek": ("βγδζκλμνπρτφχ", "αειο"),
+# One in so many words makes a word common, so there cannot be more common words than this.
+_ONE_IN = 1_000_000
+_GENDER_OF_TITLE = {
+    **dict.fromkeys("Mr Herr Sr г-н".split(), "male"),
+    **dict.fromkeys("Mrs Ms Miss Frau Mme Mlle Sra Srta г-жа".split(), "female"),
+    **dict.fromkeys("Dr Prof".split()),
 }
-_TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Sr Sra Srta г-н г-жа"
 _PARTICLES = "da de del den der di du la le van von"
-# The masculine and feminine endings of Russian patronymics and surnames, and of Greek surnames.
-_FEMININE_OF = {
-    "ович": "овна",
-    "евич": "евна",
-    "ский": "ская",
-    "цкий": "цкая",
-    "ов": "ова",
-    "ев": "ева",
-    "ёв": "ёва",
-    "ин": "ина",
-    "ος": "ου",
-    "ης": "η",
-    "ας": "α",
-}
-_MASCULINE_OF = {feminine: masculine for masculine, feminine in _FEMININE_OF.items()}
-
-
-def _script(letter: str) -> str:
-    return unicodedata.name(letter).split()[0].lower()
-
-
-_SHAPE_OF = {name.lower(): shape for shape, names in GIVEN_NAMES.items() for name in names.split()}
-_GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_TITLE = "|".join(_TITLES.split())
+_ARTICLES = (
+    "a an the der die das dem den des ein eine einem einen einer le la les un une el los las"
+).split()
+# Words that make a name that of a place, a body or a work.
+_THINGS = frozenset(
+    "act airport association avenue bank church city college commons company corporation council "
+    "county foundation group hospital hotel inc institute island lake licence license ltd museum "
+    "policy river road saint san santa school square station street university".split()
+)
+
+_TITLE = "|".join(_GENDER_OF_TITLE)
+_CAPITALS = "".join(c for c in map(chr, range(0x500)) if c.isupper() and script_of(c) in SOUNDS)
+_WORD = re.compile(
+    rf"(?=[{_CAPITALS}])\b(?!(?:{_TITLE})\b).(?:['’-]?[^\W\d_])+(?<!['’]s)\b"
+)
+_SPACE = "[ \xa0\u202f]"
+_GAP = rf"(?:{_SPACE}|[ \t]?\r?\n[ \t]*)"
 _PARTICLE = "|".join(_PARTICLES.split())
-_CAPITALS = "".join(c for c in map(chr, range(0x500)) if c.isupper() and _script(c) in _SOUNDS)
-_CAPITALISED = rf"(?!(?:{_TITLE})\b)[{_CAPITALS}](?:['’-]?[^\W\d_])+(?<!['’]s)\b"
-_WORD = re.compile(rf"\b{_CAPITALISED}")
-_MIDDLE = rf"(?:{_GIVEN}|[{_CAPITALS}]\.|[А-ЯЁ][а-яё]+(?:ич|вна|чна))"
-_SURNAME = rf"(?:{_MIDDLE} ){{0,3}}(?:(?:{_PARTICLE}) ){{0,2}}{_CAPITALISED}"
-_PERSON = re.compile(rf"\b(?:(?:{_TITLE})\.? (?:{_CAPITALISED} )?|(?:{_GIVEN}) ){_SURNAME}")
-HINT = rf"(?:{_GIVEN}|{_TITLE})\.? (?:(?:{_PARTICLE}) )*\p{{Lu}}"
-
-
-def find_names(text: str) -> Iterator[tuple[int, int, str, str, str]]:
-    """The start, end, kind, value and shape of each part of a name, wherever it recurs."""
-    parts = {_value(part) for person in _PERSON.findall(text) for part in _WORD.findall(person)}
-    for word in _WORD.finditer(text) if parts else ():
-        if (value := _value(word[0])) in parts:
-            yield *word.span(), KIND, value, _shape(value)
-
-
-def _ending(name: str, endings: Mapping[str, str]) -> str:
-    return next((ending for ending in endings if name.endswith(ending)), "")
-
-
-def _with_other_ending(name: str, endings: Mapping[str, str]) -> str:
-    ending = _ending(name, endings)
-    return name.removesuffix(ending) + endings.get(ending, "")
-
-
-def _value(name: str) -> str:
-    name = name.lower()
-    return name if name in _SHAPE_OF else _with_other_ending(name, _MASCULINE_OF)
-
-
-def _shape(value: str) -> str:
-    return _SHAPE_OF.get(value) or f"{_script(value[0])} -{_ending(value, _FEMININE_OF)}"
-
-
-def make_name(shape: str, random: Random, attempt: int) -> str:
-    """A name in lower case. Later attempts choose among longer, and so among more, names."""
-    if shape in SPARE_NAMES:
-        return "-".join(random.sample(SPARE_NAMES[shape].split(), 1 + attempt // 3)).lower()
-    script, ending = shape.split(" -")
-    consonants, vowels = _SOUNDS[script]
-    sounds = [consonants, vowels] * (2 + attempt // 2) + [consonants]
-    return "".join(map(random.choice, sounds)) + ending
-
-
-def write_name(surface: str, name: str) -> str:
-    """A made-up name with the capitals and the feminine ending of the original."""
-    if _value(surface) != surface.lower():
-        name = _with_other_ending(name, _FEMININE_OF)
-    return name.upper() if surface.isupper() else name.title()
+_SMALL_PARTS = rf"(?:[{_CAPITALS}]\.{_SPACE}){{0,3}}(?:(?:{_PARTICLE}){_SPACE}){{0,2}}"
+_BETWEEN_PARTS = re.compile(_GAP + _SMALL_PARTS)
+_AFTER_TITLE = re.compile(rf"\b({_TITLE})\.?{_GAP}{_SMALL_PARTS}\Z")
+_AFTER_ARTICLE = re.compile(rf"\b(?:{'|'.join(_ARTICLES)})\s\Z", re.IGNORECASE)
+_IN_MID_SENTENCE = re.compile(rf"[\w,;:]{_SPACE}\Z")
+_PROSE_GOES_ON = re.compile(rf"['’]s\b|,?{_SPACE}[^\W\d_]")
+_PATRONYMIC = re.compile("(?:ич|чна)$")
+# An RE2 pattern that any text with a name matches.
+NAME_HINT = (
+    rf"(?:\b(?:{_TITLE})|г-н|г-жа)\.?{_GAP}"
+    rf"|\p{{Lu}}[\pL'’-]+{_GAP}{_SMALL_PARTS}\p{{Lu}}"
+)
+
+
+def common_words(docs: DataFrame) -> frozenset[str]:
+    """The words that make up one in a million or more of the lower-case words in all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            split = pc.ascii_split_whitespace(piece["text"]).flatten()
+            tokens, uses = split.value_counts().flatten()
+            words = pc.utf8_trim(tokens, ".,;:!?()\"«»“”")
+            is_lower = pc.and_(pc.utf8_is_alpha(words), pc.utf8_is_lower(words))
+            yield pa.record_batch({"word": words, "uses": uses}).filter(is_lower)
+
+    counted = docs.select(text_column()).mapInArrow(count, "word STRING, uses LONG")
+    with scratch_scope(docs.sparkSession):
+        totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+        totals, words = materialize_and_measure(totals, F.sum("uses"))
+        common = totals.where(F.col("uses") * _ONE_IN >= words).select("word")
+        return frozenset(common.toArrow()["word"].to_pylist())
+
+
+def find_names(text: str, common: Collection[str] = ()) -> Iterator[tuple]:
+    """The start, end, kind, value, shape and certainty of that shape, for each part of a name.
+
+    A part is also found where it recurs alone, except a ``common`` word that opens a sentence.
+    """
+    words, shapes, in_names = list(_WORD.finditer(text)), {}, set()
+    for run in _runs(text, words, common):
+        for parts, gender in _people(text, run, common):
+            for part in parts:
+                is_given = part is parts[0] and len(parts) > 1
+                value = base_form(part[0])
+                likely = (gender or _gender_by_ending(part[0])) if is_given else None
+                shape = is_given + bool(is_given and gender), shape_of(value, likely)
+                shapes[value] = max(shape, shapes.get(value, shape))
+                in_names.add(part)
+    forms = {form: name for name in shapes if not family_ending(name) for form in declined(name)}
+    for word in words if shapes else ():
+        value = base_form(word[0])
+        value = value if value in shapes else forms.get(word[0].lower())
+        is_telling = word[0].lower() not in common or _follows(_IN_MID_SENTENCE, text, word)
+        if value and (is_telling or word in in_names):
+            yield *word.span(), KIND, value, *reversed(shapes[value])
+
+
+def _runs(text: str, words: list[re.Match], common: Collection[str]) -> Iterator[list[re.Match]]:
+    """Capitalised words that stand together. Only a known given name goes on over a line break."""
+    run = []
+    for word in words:
+        gap = run and _BETWEEN_PARTS.fullmatch(text, run[-1].end(), word.start())
+        if gap and "\n" in gap[0]:
+            gap = run[-1][0].lower() in LISTED and word[0].lower() not in common
+        if run and not gap:
+            yield run
+            run = []
+        run.append(word)
+    if run:
+        yield run
+
+
+def _people(text: str, run: list[re.Match], common: Collection[str]) -> Iterator[tuple]:
+    """The parts of each person in a run, with the gender that a title gives."""
+    lowered, at = [word[0].lower() for word in run], 0
+
+    def surname_after(first: int) -> int:
+        later = range(first + 1, len(run))
+        bases = (base_form(lowered[n]) for n in later)
+        is_middle = (base in LISTED or _PATRONYMIC.search(base) for base in bases)
+        return next((n for n, middle in zip(later, is_middle) if not middle), len(run) - 1)
+
+    if title := _follows(_AFTER_TITLE, text, run[0]):
+        at = surname_after(0) + 1
+        yield run[:at], _GENDER_OF_TITLE[title[1]]
+    for first in range(len(run) - 1):
+        # Russian often puts the surname first. Capitals alone say nothing about a common word.
+        is_announced = lowered[first + bool(family_ending(lowered[first]))] in LISTED
+        is_shouted = any(run[n][0].isupper() and lowered[n] in common for n in (first, first + 1))
+        if first >= at and is_announced and not is_shouted:
+            at = surname_after(first) + 1
+            yield run[first:at], None
+    if not at and len(run) > 1 and (parts := _unlisted_name(text, run, common)):
+        yield parts, None
+
+
+def _unlisted_name(text: str, run: list[re.Match], common: Collection[str]) -> list[re.Match]:
+    def is_ordinary(word: re.Match) -> bool:
+        return word[0].lower() in common or word[0].isupper() or word[0].lower() in _ARTICLES
+
+    parts = list(dropwhile(is_ordinary, run))
+    lowered = [part[0].lower() for part in parts]
+    if not 2 <= len(set(lowered)) == len(parts) <= 4 or not _THINGS.isdisjoint(lowered):
+        return []
+    goes_on = _PROSE_GOES_ON.match(text, run[-1].end())
+    in_prose = goes_on or _follows(_IN_MID_SENTENCE, text, parts[0])
+    ordinary = sum(word in common for word in lowered)
+    is_name = ordinary <= bool(in_prose) and not _follows(_AFTER_ARTICLE, text, parts[0])
+    return parts if is_name else []
+
+
+def _follows(context: re.Pattern, text: str, word: re.Match) -> re.Match | None:
+    return context.search(text, max(word.start() - 32, 0), word.start())
+
+
+def _gender_by_ending(name: str) -> str | None:
+    if name.lower().endswith(("a", "а", "я", "α", "η")):
+        return "female"
+    return None if script_of(name) == "latin" else "male"

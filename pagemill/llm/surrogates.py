@@ -1,57 +1,90 @@
-"""Replacing personal data with made-up values that read like the originals.
+"""Replacing personal data and secrets with made-up values that read like the originals.
 
 A surrogate is drawn from a keyed hash of the entity, so every mention of an entity, in any document
 and spelling, gets the same one. Spark then checks the whole corpus for collisions: a surrogate that
-equals a real entity or another entity's surrogate is drawn again. Only keyed digests and shapes are
-stored or shuffled for that check, never the personal data.
+equals a real entity or another entity's surrogate is drawn again, and in a crowded format the free
+values are listed and dealt out. Only keyed digests and shapes are stored or shuffled for that
+check, never the personal data.
 """
 
 import hmac
+import re
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import count
 from random import Random
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.functions.binding import once
 from pagemill.llm.documents import from_texts, lookup_table, other_columns, row_key
-from pagemill.llm.entities import HINT, Mention, find_mentions, make_up, write_like
+from pagemill.llm.entities import (
+    HINT,
+    Mention,
+    capacity,
+    find_mentions,
+    make_secret,
+    make_up,
+    numbered_value,
+    write_like,
+)
+from pagemill.llm.person_names import common_words
+from pagemill.llm.secret_scan import secrets_in_text
+from pagemill.operators.running import rows_before, with_running
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import materialize, materialize_and_measure
+from pagemill.operators.unions import union_all
+from pagemill.scratch import materialize, materialize_and_count, materialize_and_measure
+from pagemill.session import shuffle_partitions
 
-_ATTEMPTS = 8
+SECRET = "secret"
+
+# An entity that has lost so many draws in a row is likely to be in a crowded format.
+_DRAWS_BEFORE_DEALING = 4
+_VALUES_PER_ROW = 10_000
+_ENTITY = "entity BINARY, kind STRING, shape STRING"
 _REWRITTEN = "text STRING, replaced ARRAY<STRUCT<kind STRING, start INT, end INT>>"
+# What says that a secret follows, and is none itself.
+_SECRET_LEAD_IN = {"assign": re.compile(r"""[^:=]*[:=] *["']?"""), "access": re.compile("AKIA")}
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text`` and add ``replaced``, the ``kind``, ``start`` and ``end`` of each surrogate.
 
     Covered are names, e-mail addresses, phone, card, bank account and social security numbers, and
-    IP addresses. A surrogate keeps the original's layout, capitals and script, a name's gender, and
-    valid check digits. Distinct entities stay distinct. If a format has no free value left, the
-    entity becomes a tag such as ``[ipv4-…]``, which is unique too.
+    IP addresses. A surrogate keeps the original's layout, capitals and script, a name's gender and
+    case, and valid check digits. Distinct entities stay distinct. Only if a format has no free
+    value left does an entity become a tag such as ``[ipv4-…]``, which is unique too. The finds of
+    the secret scan get keyed stand-ins of the same layout, without a check for collisions.
 
     The same secret ``key`` and corpus give the same result. A text without personal data is
-    returned as it is, also if null or empty. Repeated rows stay and are rewritten alike, ids may be
-    null, and an existing ``replaced`` column gives way.
+    returned as it is, also if null or empty, and a very long one is read whole. Repeated rows stay
+    and are rewritten alike, ids may be null, and an empty table stays empty. An existing
+    ``replaced`` column gives way.
     """
     if not key:
         raise ValueError("Surrogates need a secret key.")
-    found = from_texts(
-        partial(_entities, key=key), "found ARRAY<STRUCT<entity BINARY, kind STRING, shape STRING>>"
-    )
+    known = {"key": key, "common": docs.sparkSession.sparkContext.broadcast(common_words(docs))}
+    found = from_texts(partial(_entities, **known), _FOUND)
     mentions = materialize(docs.select(row_key(), F.inline(found["found"])))
-    redrawn = _settle_collisions(materialize(mentions.drop("row_key").distinct()), key)
+    agreed = F.max(F.struct("certainty", "shape"))["shape"].alias("shape")
+    draws = _settle_collisions(materialize(mentions.groupBy("entity", "kind").agg(agreed)), key)
+    seen = mentions.selectExpr("row_key", "entity", "shape AS seen_as")
+    draw = F.struct(F.hex("entity").alias("entity"), "shape", "draw")
     by_row = lookup_table(
-        skew_join(mentions, redrawn, ["entity"], spread_by="row_key")
+        skew_join(seen, draws, ["entity"], spread_by="row_key")
+        .where("shape != seen_as OR NOT draw <=> 0")
         .groupBy("row_key")
-        .agg(F.collect_set(F.struct(F.hex("entity").alias("entity"), "attempt")).alias("attempts"))
+        .agg(F.collect_set(draw).alias("draws"))
     )
-    rows = docs.alias("docs").join(by_row, row_key() == by_row["row_key"], "left")
-    rewritten = from_texts(partial(_rewrite, key=key), _REWRITTEN, by_row["attempts"])
-    kept = (f"docs.{name}" for name in other_columns(docs, ["text", "replaced"]))
+    rows = docs.select(
+        row_key(), "text", F.struct("*").alias("row"), once(secrets_in_text()).alias("secrets")
+    ).join(by_row, "row_key", "left")
+    rewritten = from_texts(partial(_rewrite, **known), _REWRITTEN, F.col("draws"), F.col("secrets"))
+    kept = (f"row.{name}" for name in other_columns(docs, ["text", "replaced"]))
     rows = rows.select(*kept, F.inline(F.array(rewritten)))
     return rows.select(*other_columns(docs, ["replaced"]), "replaced")
 
@@ -60,73 +93,138 @@ def _digest(key: bytes, kind: str, value: str) -> bytes:
     return hmac.digest(key, f"{kind}:{value}".encode(), "sha256")[:16]
 
 
-def _draw(entity: bytes, kind: str, shape: str, attempt: int) -> str:
-    return make_up(kind, shape, Random(entity + bytes([attempt])), attempt)
+def _value(entity: bytes | None, kind: str, shape: str, draw: int) -> str:
+    """Draws from 0 up are an entity's attempts; those from -1 down number its format's values."""
+    if draw < 0:
+        return numbered_value(kind, shape, -1 - draw)
+    return make_up(kind, shape, Random(b"%b%d" % (entity, draw)), draw)
 
 
-def _mentions(texts: pa.Array) -> Iterator[tuple[str | None, list[Mention]]]:
+def _mentions(texts: pa.Array, common: Broadcast) -> Iterator[tuple[str | None, list[Mention]]]:
     hinted = pc.match_substring_regex(texts, HINT).to_pylist()
     for text, has_hint in zip(texts.to_pylist(), hinted):
-        yield text, find_mentions(text) if has_hint else []
+        yield text, find_mentions(text, common.value) if has_hint else []
 
 
-def _entities(texts: pa.Array, key: bytes) -> list[list]:
-    def distinct(mentions: list[Mention]) -> list[tuple]:
-        return sorted({(_digest(key, m.kind, m.value), m.kind, m.shape) for m in mentions})
+def _entities(texts: pa.Array, key: bytes, common: Broadcast) -> list[list]:
+    def distinct(found: list[Mention]) -> list[tuple]:
+        described = {(_digest(key, m.kind, m.value), m.kind, m.shape, m.certainty) for m in found}
+        return sorted(described)
 
-    return [[distinct(mentions) for _, mentions in _mentions(texts)]]
+    return [[distinct(mentions) for _, mentions in _mentions(texts, common)]]
 
 
 def _settle_collisions(entities: DataFrame, key: bytes) -> DataFrame:
-    """The ``attempt`` that gives an ``entity`` a free surrogate, wherever it is not the first.
+    """Each ``entity`` with its ``shape`` and the ``draw`` of a free surrogate, if there is one.
 
     Of the entities that draw the same free value, the one with the smallest digest keeps it.
     """
-    taken, waiting = entities.select(F.col("entity").alias("drawn")), entities
-    losses = []
-    for attempt in range(_ATTEMPTS):
-        draws = waiting.select(*entities.columns).mapInArrow(
-            partial(_draw_batches, key=key, attempt=attempt),
-            "entity BINARY, kind STRING, shape STRING, drawn BINARY",
-        )
-        draws = materialize(draws)
+    taken, waiting, settled = entities.select(F.col("entity").alias("drawn")), entities, []
+    for attempt in count():
+        draws = waiting.select("entity", "kind", "shape", F.lit(attempt).cast("long").alias("draw"))
+        if attempt >= _DRAWS_BEFORE_DEALING:
+            draws = _deal_free_values(draws, taken, key, most_values=4 * entities.count())
+            settled.append(draws.where("draw IS NULL"))
+        draws = materialize(_with_drawn(draws.where("draw IS NOT NULL"), key))
         winners = draws.groupBy("drawn").agg(F.min("entity").alias("winner"))
         winners = winners.join(taken, "drawn", "anti")
         judged = skew_join(draws, winners, ["drawn"], "left", spread_by="entity")
         won = F.col("entity").eqNullSafe(F.col("winner"))
         judged, lost = materialize_and_measure(judged, F.count_if(~won))
         taken, waiting = taken.union(judged.where(won).select("drawn")), judged.where(~won)
-        losses.append(waiting.select("entity"))
+        settled.append(judged.where(won))
         if not lost:
-            break
-    return reduce(DataFrame.union, losses).groupBy("entity").agg(F.count("*").alias("attempt"))
+            return union_all(rows.select("entity", "shape", "draw") for rows in settled)
 
 
-def _draw_batches(
-    batches: Iterator[pa.RecordBatch], key: bytes, attempt: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.to_pylist()
-        drawn = [_digest(key, row["kind"], _draw(**row, attempt=attempt)) for row in rows]
-        yield batch.append_column("drawn", pa.array(drawn, pa.binary()))
+def _deal_free_values(
+    draws: DataFrame, taken: DataFrame, key: bytes, most_values: int
+) -> DataFrame:
+    """In formats of up to ``most_values``, replace each draw by a free value, or else by null.
 
+    Entities and values pair off in the order of their keyed digests. A larger format is at least
+    half empty, so drawing again soon succeeds there.
+    """
 
-def _rewrite(texts: pa.Array, attempts: pa.Array, key: bytes) -> list[list]:
+    @F.arrow_udf("long")
+    def size_if_small(kind: pa.Array, shape: pa.Array) -> pa.Array:
+        sizes = map(capacity, kind.to_pylist(), shape.to_pylist())
+        return pa.array([size if size <= most_values else None for size in sizes], pa.int64())
+
+    form = ["kind", "shape"]
+    sizes = draws.select(form).distinct().withColumn("size", size_if_small(*form)).dropna()
+    sizes, small_formats = materialize_and_count(sizes)
+    if not small_formats:
+        return draws
+    numbers = f"sequence(first, least(first + {_VALUES_PER_ROW}, size) - 1)"
+    values = (
+        sizes.withColumn("first", F.expr(f"explode(sequence(0, size - 1, {_VALUES_PER_ROW}))"))
+        .repartition(shuffle_partitions(draws.sparkSession))
+        .withColumn("number", F.explode(F.expr(numbers)))
+        .selectExpr("binary(NULL) AS entity", *form, "-1 - number AS draw")
+    )
+    free = materialize(_with_drawn(values, key).join(taken, "drawn", "anti"))
+    free = with_running(free, form, ["drawn"], turn=rows_before()).select(*form, "turn", "draw")
+    draws = materialize(skew_join(draws, sizes, form, "left", spread_by="entity"))
+    queue = with_running(draws.where("size IS NOT NULL"), form, ["entity"], turn=rows_before())
+    dealt = queue.drop("draw").join(free, [*form, "turn"], "left").drop("turn")
+    return materialize(draws.where("size IS NULL").unionByName(dealt))
+
+
+def _with_drawn(draws: DataFrame, key: bytes) -> DataFrame:
+    """Add ``drawn``, the digest that a draw's value would have as an entity."""
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            drawn = [_digest(key, row["kind"], _value(**row)) for row in batch.to_pylist()]
+            yield batch.append_column("drawn", pa.array(drawn, pa.binary()))
+
+    rows = draws.select("entity", "kind", "shape", "draw")
+    return rows.mapInArrow(digests, f"{_ENTITY}, draw LONG, drawn BINARY")
+
+
+def _with_secrets(text: str, mentions: list[Mention], finds: list[dict]) -> list[Mention]:
+    """Add the finds of the secret scan. Whatever overlaps with a secret becomes part of it."""
+    lead_ins = {
+        find["start"]: _SECRET_LEAD_IN[find["kind"]].match(text, find["start"]).end()
+        for find in finds
+        if find["kind"] in _SECRET_LEAD_IN
+    }
+    spans = ((lead_ins.get(find["start"], find["start"]), find["end"]) for find in finds)
+    secrets = [Mention(*span, SECRET, "", "") for span in spans]
+    merged = []
+    for mention in sorted([*mentions, *secrets]):
+        if merged and mention.start < merged[-1].end:
+            merged[-1] = merged[-1]._replace(end=max(merged[-1].end, mention.end), kind=SECRET)
+        else:
+            merged.append(mention)
+    return merged
+
+
+def _surrogate(mention: Mention, surface: str, draws: dict[str, tuple], key: bytes) -> str:
+    if mention.kind == SECRET:
+        return make_secret(surface, Random(_digest(key, SECRET, surface)))
+    entity = _digest(key, mention.kind, mention.value)
+    shape, draw = draws.get(entity.hex().upper(), (mention.shape, 0))
+    if draw is None:
+        return f"[{mention.kind}-{entity.hex()}]"
+    return write_like(mention, surface, _value(entity, mention.kind, shape, draw))
+
+
+def _rewrite(
+    texts: pa.Array, draws: pa.Array, secrets: pa.Array, key: bytes, common: Broadcast
+) -> list[list]:
     rewritten, replaced = [], []
-    for (text, mentions), redrawn in zip(_mentions(texts), attempts.to_pylist()):
-        attempt_of = {bytes.fromhex(row["entity"]): row["attempt"] for row in redrawn or ()}
+    rows = zip(_mentions(texts, common), draws.to_pylist(), secrets.to_pylist())
+    for (text, mentions), redrawn, finds in rows:
+        redrawn = {row["entity"]: (row["shape"], row["draw"]) for row in redrawn or ()}
         parts, spans, read, written = [], [], 0, 0
-        for start, end, kind, value, shape in mentions:
-            entity = _digest(key, kind, value)
-            attempt = attempt_of.get(entity, 0)
-            if attempt < _ATTEMPTS:
-                surrogate = write_like(kind, text[start:end], _draw(entity, kind, shape, attempt))
-            else:
-                surrogate = f"[{kind}-{entity.hex()}]"
-            parts += [text[read:start], surrogate]
-            written += start - read + len(surrogate)
-            spans.append((kind, written - len(surrogate), written))
-            read = end
-        rewritten.append("".join([*parts, text[read:]]) if mentions else text)
+        for mention in _with_secrets(text, mentions, finds):
+            surrogate = _surrogate(mention, text[mention.start : mention.end], redrawn, key)
+            parts += [text[read : mention.start], surrogate]
+            written += mention.start - read + len(surrogate)
+            spans.append((mention.kind, written - len(surrogate), written))
+            read = mention.end
+        rewritten.append("".join([*parts, text[read:]]) if spans else text)
         replaced.append(spans)
     return [rewritten, replaced]

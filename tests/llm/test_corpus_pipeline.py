@@ -1,5 +1,6 @@
 """Each stage of the pipeline, judged on what the stage before it kept."""
 
+import re
 from hashlib import sha256
 
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pagemill.scratch import materialize
 from tests.llm import brute_force
 from tests.llm.corpora import read_rows, with_clashing
 
-# Made up for the test: rows without text or id, a repeated row, and an e-mail address.
+# Made up for the test: rows without text or id, a repeated row, an e-mail address and a secret.
 ODD_ROWS = [
     {"doc_id": -1},
     {"doc_id": -2, "text": ""},
+    {"doc_id": -4, "text": "".join(f"w{n} " for n in range(100_000)) + 'token = "madeup4test"'},
     {"text": "a text without an id"},
     *[{"doc_id": -3, "text": "write to Anna Weber at anna@site.example", "n_chars": 40}] * 2,
 ]
@@ -50,7 +52,7 @@ def test_toxic_documents_go_and_clean_ones_stay(steps, samples):
     gone = {row.doc_id for row in set(given) - set(kept)}
     labels = read_rows(samples / "sf0.01", "labels")
     clean, toxic = ({row["doc_id"] for row in labels if row["toxic"] == n} for n in (0, 1))
-    assert set(kept) < set(given) and gone.isdisjoint({-1, -2, -3, None})
+    assert set(kept) < set(given) and gone.isdisjoint({-1, -2, -3, -4, None})
     assert len(gone & toxic) >= 0.8 * len(toxic)
     assert len(gone & clean) <= 0.01 * len(clean)
 
@@ -77,6 +79,14 @@ def test_personal_data_is_replaced_in_place(steps):
     assert all((row.n_chars, row.replaced) == (len(row.text), "theirs") for row in changed.values())
 
 
+def test_no_secret_reaches_the_tokens(steps):
+    before, after = (
+        set(re.findall(r'(?i)token = "(\w+)', " ".join(row.text or "" for row in rows)))
+        for rows in steps["personal_data"]
+    )
+    assert "madeup4test" in before and len(before) == len(after - before) > 5
+
+
 def test_tokens_spell_the_final_texts(steps):
     given, tokens = steps["tokens"]
     expected = {row.doc_id: sha256((row.text or "").encode()).hexdigest() for row in given}
