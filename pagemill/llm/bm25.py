@@ -53,7 +53,8 @@ def build_index(docs: DataFrame, *, shard_docs: int = 4096) -> SearchIndex:
     """Index every whole ``text``. Terms are runs of letters and digits, lower-cased.
 
     A row without a ``doc_id`` cannot be a result and is left out. A null text is an empty document,
-    and repeated rows are separate documents. Other columns are ignored.
+    and repeated rows are separate documents. Other columns are ignored. The index of an empty table
+    finds nothing.
     """
     if not 1 <= shard_docs <= 1 << 16:
         raise ValueError("A shard holds between 1 and 65,536 documents.")

@@ -80,8 +80,8 @@ class BytePairCodec:
         """Add ``token_ids`` for every whole ``text``, and if asked the ``decoded`` text too.
 
         Null and empty texts have no tokens. A special token that a text spells out gets its own
-        id, and none is added. Rows are independent, so repeated ones stay, and columns of these
-        names are replaced.
+        id, and none is added. Rows are independent, so repeated ones stay and an empty table stays
+        empty. Columns of these names are replaced.
         """
         encoder, strings = _Encoder(self._merges, self._byte_ids, self._added_ids), self._strings
 

@@ -115,7 +115,8 @@ def largest_roots(polynomial: Sequence[int], count: int) -> list[Root]:
         else:
             # The polynomial's sign tells whether the number of roots above a point is odd.
             upper = int(next(_taylor_terms(polynomial, middle)) * (-1) ** rank < 0)
-        waiting += [Root(low, middle, inside - upper, rank + upper), Root(middle, high, upper, rank)]
+        waiting.append(Root(low, middle, inside - upper, rank + upper))
+        waiting.append(Root(middle, high, upper, rank))
     return roots
 
 
@@ -142,7 +143,8 @@ def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
         shift = root.high + (root.high - root.low) / 3
         to_decimals = np.vectorize(decimal.Decimal, [object])
         shifted = to_decimals(matrix)
-        shifted[np.diag_indices(len(matrix))] -= decimal.Decimal(shift.numerator) / shift.denominator
+        diagonal = np.diag_indices(len(matrix))
+        shifted[diagonal] -= decimal.Decimal(shift.numerator) / shift.denominator
         solve = _solver(shifted)
         start = np.random.default_rng(root.rank).normal(size=(len(matrix), root.multiplicity))
         vectors = to_decimals(start)

@@ -151,7 +151,8 @@ def _votes(words: Column, rare: Sequence[str], buckets: Column) -> Column:
             return F.struct(posting.template.alias("template"), start, posting.alias("posting"))
 
         bucket = buckets[(F.crc32(word) % F.size(buckets)).cast("int")]
-        return F.when(word.isin(rare), F.transform(F.filter(bucket, lambda p: p.word == word), vote))
+        postings = F.filter(bucket, lambda posting: posting.word == word)
+        return F.when(word.isin(rare), F.transform(postings, vote))
 
     return F.sort_array(F.flatten(F.array_compact(F.transform(words, cast_by))))
 

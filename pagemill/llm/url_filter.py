@@ -108,7 +108,7 @@ def judge_urls(pages: DataFrame, block_list: BlockList, rules: Sequence[Rule] =
     should be few; long lists belong in the block list.
 
     A null URL or one without ``://`` has an empty host and path and is allowed. Repeated rows each
-    get their verdict, and other columns are ignored.
+    get their verdict, other columns are ignored, and an empty table gives no rows.
     """
     url = F.col("url").cast("string")
     rows = block_list.screen(

@@ -95,7 +95,8 @@ def test_relatives_are_told_apart_by_their_key_phrases(spark):
 
 def test_the_index_holds_the_words_that_are_rare_in_the_corpus(spark):
     docs = documents(spark, ["use it freely " * 9, "use it, friend", "use", "my friend", None])
-    index = build_license_index(docs, [Template("own", "{use it} freely, dear friend")], rare_words=2)
+    template = Template("own", "{use it} freely, dear friend")
+    index = build_license_index(docs, [template], rare_words=2)
     (postings,) = index.postings
     assert [posting.word for posting in postings] == ["it", "dear", "freely"]
     assert sum(posting.weight for posting in postings) == pytest.approx(1)

@@ -1,12 +1,13 @@
 """Site rules, canonical URLs, and the Bloom filter with its exact join."""
 
 from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from pagemill.llm.url_filter import Rule, build_block_list, canonical_url, judge_urls
-from tests.llm.corpora import plan_of, table, with_clashing
+from tests.llm.corpora import plan_of, read_rows, table, with_clashing
 
 PAGES = "page_id LONG, url STRING"
 
@@ -83,3 +84,23 @@ def test_escapes_and_dot_segments_do_not_hide_a_listed_page(spark):
     pages = spark.createDataFrame(urls, "page_id LONG, url STRING")
     judged = sorted(judge_urls(pages, build_block_list(listed)).collect())
     assert [row.verdict for row in judged] == list(verdicts.values())
+
+
+def test_verdicts_equal_trying_every_rule_and_listed_url(spark, samples):
+    urls = [row["url"] for row in read_rows(samples / "sf0.01", "pages")]
+    rules = [("block", "example.org", "/es/"), ("allow", "com", "/fr/"), ("allow", "org", "/")]
+    listed = [url for url in urls[::3] if "?" not in url]
+
+    def place(url):
+        parts = urlsplit(url)
+        query = [pair for pair in parts.query.split("&") if pair and not pair.startswith("utm_")]
+        return parts.hostname.removeprefix("www."), parts.path.rstrip("/"), query
+
+    def verdict(url):
+        host, path = f".{urlsplit(url).hostname}", urlsplit(url).path
+        fits = (v for v, site, at in rules if host.endswith(f".{site}") and path.startswith(at))
+        return next(fits, "block" if place(url) in map(place, listed) else "allow")
+
+    block_list = build_block_list(pages_at(spark, listed))
+    judged = judge_urls(pages_at(spark, urls), block_list, [Rule(*rule) for rule in rules])
+    assert [row.verdict for row in sorted(judged.collect())] == list(map(verdict, urls))
