@@ -2,8 +2,9 @@
 
 Each stage takes the documents that the one before it kept, and its result is stored as Parquet, so
 a lost executor costs part of one stage at most. All stages but the last return the columns that
-they were given. A null or empty text passes every filter and ends without tokens, null ids are
-carried along, and no documents in means none out.
+they were given. A null or empty text passes every filter and ends without tokens, and a very long
+one is judged, rewritten and encoded whole. Null ids are carried along, and no documents in means
+none out.
 """
 
 import argparse
@@ -31,7 +32,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% of their five-word shingles, keep the smallest id, once."""
     use_small_batches(spark)
-    return keep_representatives(docs, jaccard_join(docs, shingle_words=5, threshold=0.8))
+    groups = jaccard_join(docs, shingle_words=5, threshold=0.8, count_links=False)
+    return keep_representatives(docs, groups)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in ``text``, and update ``n_chars`` where that changed the text."""
+    """Replace personal data and secrets in ``text``, and update ``n_chars`` where it changed."""
     use_small_batches(spark)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
