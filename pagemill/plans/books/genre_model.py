@@ -29,10 +29,10 @@ def genre_examples(items: DataFrame) -> DataFrame:
     )
 
 
-def train_genre_model(train: DataFrame) -> PipelineModel:
+def train_genre_model(train: DataFrame, hash_width: int | None = None) -> PipelineModel:
     """Naive Bayes over the words of a title. It only counts, so training is repeatable."""
     genres = StringIndexer(inputCol="genre", outputCol="label")
-    terms, share_used = hashed_terms(train)
+    terms, share_used = hashed_terms(train, hash_width)
     return Pipeline(stages=[genres, terms, NaiveBayes(smoothing=0.3 * share_used)]).fit(train)
 
 
@@ -44,12 +44,18 @@ def with_predictions(examples: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def book_genre_model(
-    spark: SparkSession, data_dir: str, *, reuse: bool = False, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reuse: bool = False,
+    hash_width: int | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Learn genres from titles, and predict one for every book with a title.
 
     The model is saved with its accuracy on held-out books, beside that of always answering the
     commonest genre. With ``reuse``, the saved model scores and nothing is trained.
+    ``hash_width`` fixes the number of features, which otherwise grows with the vocabulary.
     """
     store = Warehouse(spark, warehouse)
     examples, rows = materialize_and_measure(
@@ -59,7 +65,7 @@ def book_genre_model(
     if reuse:
         scored = with_predictions(examples, load_model(store, MODEL_NAME))
     elif rows:
-        model = train_genre_model(examples.where("split = 'train'"))
+        model = train_genre_model(examples.where("split = 'train'"), hash_width)
         scored = with_predictions(examples, model)
         commonest = model.stages[0].labels[0]
         accuracies = (

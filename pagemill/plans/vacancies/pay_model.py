@@ -47,11 +47,13 @@ def pay_examples(collection: DataFrame) -> DataFrame:
     )
 
 
-def train_pay_model(train: DataFrame, rows: int, typical_label: float) -> PipelineModel:
+def train_pay_model(
+    train: DataFrame, rows: int, typical_label: float, hash_width: int | None = None
+) -> PipelineModel:
     """A ridge regression of log pay, in which each word, employer and board is a factor."""
     plausible = F.abs(F.col("label") - typical_label) < math.log(_IMPLAUSIBLE_FACTOR)
     weighted = train.withColumn("weight", F.when(plausible, 1.0).otherwise(_IMPLAUSIBLE_WEIGHT))
-    terms, _ = hashed_terms(train)
+    terms, _ = hashed_terms(train, hash_width)
     regression = LinearRegression(
         weightCol="weight",
         solver="l-bfgs",
@@ -73,12 +75,18 @@ def with_estimates(examples: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def pay_estimate_model(
-    spark: SparkSession, data_dir: str, *, reuse: bool = False, warehouse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reuse: bool = False,
+    hash_width: int | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Learn rouble pay from name, employer and board, and estimate it where none is stated.
 
     The model is saved with its median log error on held-out vacancies, beside that of always
     answering the median. With ``reuse``, the saved model scores and nothing is trained.
+    ``hash_width`` fixes the number of features, which otherwise grows with the vocabulary.
     """
     store = Warehouse(spark, warehouse)
     label = F.when(F.col("split") == "train", F.col("label"))
@@ -89,7 +97,7 @@ def pay_estimate_model(
     if reuse:
         scored = with_estimates(examples, load_model(store, MODEL_NAME))
     elif rows:
-        model = train_pay_model(examples.where("split = 'train'"), rows, mean)
+        model = train_pay_model(examples.where("split = 'train'"), rows, mean, hash_width)
         scored = with_estimates(examples, model)
         errors = (
             F.percentile_approx(F.abs(answer - F.col("label")), 0.5)

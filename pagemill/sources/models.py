@@ -14,7 +14,7 @@ from pagemill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _FEATURES_PER_TERM = 16
-_MIN_FEATURES, _MAX_FEATURES = 1 << 14, 1 << 20
+_MIN_FEATURES = 1 << 14
 
 
 class Report(NamedTuple):
@@ -32,13 +32,14 @@ def train_or_test(key: Column) -> Column:
     return F.when(F.md5(key).rlike("^[012]"), "test").otherwise("train")
 
 
-def hashed_terms(train: DataFrame) -> tuple[HashingTF, float]:
+def hashed_terms(train: DataFrame, width: int | None = None) -> tuple[HashingTF, float]:
     """A stage that hashes ``terms`` to ``features``, and the share of those that ``train`` uses.
 
-    No term is dropped. There is room for collisions to be rare, up to a bound on the model's size.
+    No term is dropped. By default the ``width`` grows with the terms, so that at most one in
+    sixteen shares its feature. A fixed width bounds the model's size, at the price of collisions.
     """
     terms = train.select(F.explode("terms")).distinct().count()
-    size = min(max(1 << (terms * _FEATURES_PER_TERM).bit_length(), _MIN_FEATURES), _MAX_FEATURES)
+    size = width or max(1 << (terms * _FEATURES_PER_TERM).bit_length(), _MIN_FEATURES)
     hashing = HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=size)
     return hashing, min(1.0, terms / size)
 
