@@ -57,7 +57,7 @@ class Selector:
         return [page.elements[place] for place in self.find(page, 0)]
 
     def find(self, page: Outline, scope: int) -> Iterator[int]:
-        """The places of the matches inside the element at ``scope``, as far as they are asked for."""
+        """The places of the matches inside the element at ``scope``, found one by one."""
         if (candidates := page.candidates_by_path.get(self.path)) is None:
             candidates = page.candidates_by_path[self.path] = self._candidates(page)
         matches = iter((scope,))

@@ -25,7 +25,7 @@ CHUNK_ROWS, BATCH_BYTES = 128, 8 << 20
 
 
 class Extraction(NamedTuple):
-    """The ``keep`` columns with each ``pos`` and ``row``, and with the ``error`` of each failure."""
+    """The ``keep`` columns with each ``pos`` and ``row``, and with each failure's ``error``."""
 
     rows: DataFrame
     failures: DataFrame
@@ -44,7 +44,10 @@ def apply_extractor(
     carried = numbered.select(*keep, "_response").schema
     chunks = numbered.mapInArrow(
         partial(run_extractor, extractor, to_arrow_type(rows_type), carried.names),
-        StructType([*carried]).add("_first", "integer").add("_rows", rows_type).add("error", "string"),
+        StructType([*carried])
+        .add("_first", "integer")
+        .add("_rows", rows_type)
+        .add("error", "string"),
     )
     failed_late = F.isnotnull("error") & (F.col("_first") > 0)
     chunks, late_failures = materialize_and_measure(chunks, F.count_if(failed_late))
@@ -52,7 +55,8 @@ def apply_extractor(
     if late_failures:
         void = chunks.where(failed_late).select("_response")
         doubtful, good = split_by_keys(good, ["_response"], void)
-        good = good.unionByName(skew_join(doubtful, void, ["_response"], "anti", spread_by="_first"))
+        cleared = skew_join(doubtful, void, ["_response"], "anti", spread_by="_first")
+        good = good.unionByName(cleared)
     rows = good.select(*keep, "_first", F.posexplode("_rows").alias("_place", "row"))
     return Extraction(
         rows.select(*keep, F.expr("_first + _place AS pos"), "row"),

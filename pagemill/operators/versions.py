@@ -55,7 +55,7 @@ class Versions:
         """
         key, new = F.struct(*self.keys).alias("_key"), F.col("_new")
         changes = self.fold(changes).select(key, F.struct("*").alias("_new"))
-        merged = {name: F.coalesce(F.col(name) + new[name], name, new[name]) for name in self._totals}
+        merged = {n: F.coalesce(F.col(n) + new[n], n, new[n]) for n in self._totals}
         for name, version in self._versions.items():
             is_newer = F.coalesce(new[version] > F.col(version), new[version].isNotNull())
             merged[name] = F.when(is_newer, new[name]).otherwise(F.col(name))
@@ -66,7 +66,7 @@ class Versions:
         return patched.withColumns(merged).drop("_key", "_new").unionByName(added)
 
     def sift(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Like :meth:`patch` for changes of any size: only rows that they may touch are shuffled."""
+        """Like :meth:`patch` for changes of any size. Only rows that they may touch move."""
         touched, untouched = split_by_keys(base, self.keys, changes)
         return untouched.unionByName(self.fold(touched.unionByName(changes)))
 
@@ -82,7 +82,8 @@ class Versions:
         merged, differs, renews = {}, {}, []
         for name, version in self._versions.items():
             order, old_order = _order(F.col(version)), _order(old[version])
-            wins = order.isNotNull() & (F.lit(overrule) | F.coalesce(order >= old_order, F.lit(True)))
+            is_current = F.coalesce(order >= old_order, F.lit(True))
+            wins = order.isNotNull() & (is_current | overrule)
             raised = F.array_append(F.greatest(order, old_order), F.element_at(version, -1))
             merged[name] = F.when(wins, F.col(name)).otherwise(old[name])
             merged[version] = F.when(wins, raised).otherwise(old[version])

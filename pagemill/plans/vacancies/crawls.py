@@ -202,7 +202,9 @@ def vacancy_incremental_crawl(
 
     A new run starts at each of the ``cuts`` that lies between ``since`` and ``until``.
     """
-    return in_runs(update_vacancies, spark, data_dir, since, cuts, until, warehouse, keyword=keyword)
+    return in_runs(
+        update_vacancies, spark, data_dir, since, cuts, until, warehouse, keyword=keyword
+    )
 
 
 def _take_in_collection(collection: DataFrame, warehouse: Warehouse) -> None:

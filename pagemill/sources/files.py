@@ -29,7 +29,8 @@ def read_text_files(spark: SparkSession, folder: str, suffix: str, max_bytes: in
     if source.exists() and not source.has_match(f"*{suffix}"):
         return spark.createDataFrame([], "file_name STRING, body STRING, is_large BOOLEAN")
     files = spark.read.format("binaryFile").load(f"{folder}/*{suffix}")
-    name, is_large = F.substring_index("path", "/", -1).alias("file_name"), F.col("length") > max_bytes
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    is_large = F.col("length") > max_bytes
     text = F.ltrim(F.try_validate_utf8(F.col("content").cast("string")), F.lit("\ufeff"))
     empty = _listed_names(files).join(files.select(name), "file_name", "anti")
     return (
@@ -148,7 +149,7 @@ def open_root(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
 
 
 def shared_uri(spark: SparkSession, root: str) -> str:
-    """What Spark means by ``root``, for PyArrow: without a scheme, on the cluster's default store."""
+    """What Spark means by ``root``, for PyArrow: without a scheme, the default store."""
     uri = Folder(spark, root).uri()
     on_cluster = not spark.sparkContext.master.startswith("local")
     # A cluster whose checkpoint folder is a plain path has a mount that all machines share.

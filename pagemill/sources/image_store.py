@@ -123,6 +123,6 @@ class ImageStore:
         def unstored(stored: DataFrame) -> DataFrame | None:
             missing, count = materialize_and_count(digests.join(stored, "sha256", "anti"))
             copied = among(responses, ["seq"], missing)
-            return copied.select(F.sha2("content", 256).alias("sha256"), "content") if count else None
+            return copied.withColumn("sha256", F.sha2("content", 256)) if count else None
 
         self._contents.extend(unstored)

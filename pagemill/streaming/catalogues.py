@@ -32,7 +32,10 @@ def store_book_halves(pages: DataFrame, table: KeyedTable, label: str) -> None:
         "link", "seq", "pos", "struct(title, seq AS listing_seq) AS card", "1 AS seen"
     )
     details = pages.where("kind = 'book_detail'").selectExpr(
-        "url AS link", "seq", "0 AS pos", "struct(seq AS detail_seq, address AS url, price) AS detail"
+        "url AS link",
+        "seq",
+        "0 AS pos",
+        "struct(seq AS detail_seq, address AS url, price) AS detail",
     )
     halves = cards.unionByName(details, allowMissingColumns=True)
     table.upsert(halves, order=["seq", "pos"], label=label)

@@ -26,7 +26,8 @@ from pagemill.streaming.catalogues import BOOK_SPECS, store_book_halves, store_s
 from pagemill.streaming.runner import run_stream, running_stream, stored_responses
 
 _NAME = "collections"
-_SPECS = {kind: {"cards": cards} for kind, cards in VACANCY_CARDS.items()} | BOOK_SPECS | news_specs()
+_VACANCY_SPECS = {kind: {"cards": cards} for kind, cards in VACANCY_CARDS.items()}
+_SPECS = _VACANCY_SPECS | BOOK_SPECS | news_specs()
 _LOOK_FOR_IMPORTS = timedelta(seconds=0.25)
 
 
@@ -103,7 +104,8 @@ def _summary(store: Warehouse) -> DataFrame:
     records = union_all(
         store[f"captured_{collection}"]
         .read()
-        .selectExpr(f"'{collection}' AS collection", f"{key} AS record_key", f"{name} AS name", *more)
+        .selectExpr(f"{key} AS record_key", f"{name} AS name", *more)
+        .withColumn("collection", F.lit(collection))
         for collection, (key, name, *more) in shown.items()
     )
     # A product page that no card has linked to yet is kept, but is no book.

@@ -43,7 +43,8 @@ def edges(data, _):
 
 def pictures(data):
     loaded = data.current("image")
-    wanted = [(url, title) for title, page in crawled_books(data).values() for url in picture_urls(page)]
+    found = crawled_books(data).values()
+    wanted = [(url, title) for title, page in found for url in picture_urls(page)]
     return {
         image_path(title, url): (url, loaded[url].seq, loaded[url].content)
         for url, title in sorted(wanted, reverse=True)
@@ -81,7 +82,7 @@ def assert_as_whole_crawls(job, spark, data, cuts, folder):
 
 @pytest.fixture(scope="module")
 def three_days(tmp_path_factory):
-    """Made-up pages whose partners come on other days, whose chains break, and that are logged late."""
+    """Made-up pages: partners that come on other days, chains that break, and late rows."""
     log = Log()
 
     def add(day, kind, url, body=None, **columns):
@@ -97,14 +98,15 @@ def three_days(tmp_path_factory):
     add(2, "jobs_a_detail", f"{A}/early", pay(2), seq=1)
     add(2, "jobs_a_detail", f"{A}/late", pay(3), final_url=f"{A}/stored")
     add(0, "jobs_b_list", f"{B}/older", page_b([card_b("Older card", "/1", "10 руб.")]))
-    add(0, "jobs_b_list", f"{B_SEARCH}x", page_b([card_b("Newer", "/1"), card_b("Gone", "/2")], "/older"))
+    cards = [card_b("Newer", "/1"), card_b("Gone", "/2")]
+    add(0, "jobs_b_list", f"{B_SEARCH}x", page_b(cards, "/older"))
     add(1, "jobs_b_list", f"{B_SEARCH}x", page_b([], "/older"))
     add(2, "jobs_b_list", f"{B_SEARCH}y", page_b([card_b("Other search", "/1", "30 руб.")]))
 
     add(0, "image", f"{IMG}/b/1.png", content=b"early")
     add(0, "book_list", f"{SHOP}/", made_up.book_list([("Book", "/1")]))
     gallery = [f"{IMG}/a/1.png", f"{IMG}/b/1.png", f"{IMG}/2.png"]
-    add(1, "book_detail", f"{SHOP}/1", made_up.book_page("5 ₽", gallery, properties=[("Год", "2001")]))
+    add(1, "book_detail", f"{SHOP}/1", made_up.book_page("5 ₽", gallery, [], [("Год", "2001")]))
     add(2, "book_detail", f"{SHOP}/1", made_up.book_page("", gallery))
     add(2, "image", gallery[0], content=b"smaller", seq=2)
     add(2, "image", gallery[2], content=b"late")
@@ -118,7 +120,7 @@ def three_days(tmp_path_factory):
     return write_tables(
         tmp_path_factory.mktemp("three_days"),
         responses=log.rows,
-        searches=[(1, "jobs_a", "x", 1, False), (2, "jobs_b", "x", 1, False), (3, "books", "", 1, False)],
+        searches=[(1, "jobs_a", "x"), (2, "jobs_b", "x"), (3, "books", "")],
         tracked_users=[("1", "Owner")],
         stored_vacancies=[(1, "Stored", "Firm", f"{A}/stored", 0, 0, None, True, "s", START)],
     )

@@ -101,7 +101,10 @@ def test_a_cleanup_frees_the_bytes_that_no_path_names(spark, tmp_path, either_pa
         log.add("image", f"https://i.example/{name}", content=name.encode())
     items = [
         (seq, "book", title, 1, [f"https://i.example/{name}" for name in names], None, START)
-        for seq, title, names in ((1, "Old", ["shared", "dropped"]), (2, "New", ["shared", "added"]))
+        for seq, title, names in (
+            (1, "Old", ["shared", "dropped"]),
+            (2, "New", ["shared", "added"]),
+        )
     ]
     for count in (1, 2):
         data = write_tables(tmp_path / str(count), responses=log.rows, book_items=items[:count])

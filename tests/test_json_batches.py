@@ -1,4 +1,4 @@
-"""Cutting archives into pieces, against decoding them whole. The damage is made up for the tests."""
+"""Cutting archives into pieces, against decoding them whole. The damage is made up."""
 
 import io
 import json
@@ -11,9 +11,10 @@ from pagemill.plans.vacancies.archive import vacancy_archive_read
 from pagemill.sources.json_batches import pieces_of
 from tests.support.dataset import assert_rows
 
-SCALARS = st.none() | st.booleans() | st.integers() | st.floats() | st.text('a"\\]é😀\n', max_size=30)
+TEXTS, KEYS = st.text('a"\\]é😀\n', max_size=30), st.sampled_from(["a", "key"])
+SCALARS = st.none() | st.booleans() | st.integers() | st.floats() | TEXTS
 VALUES = st.recursive(
-    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(st.sampled_from(["a", "key"]), inner), max_leaves=6
+    SCALARS, lambda inner: st.lists(inner) | st.dictionaries(KEYS, inner), max_leaves=6
 )
 BATCHES = st.lists(st.lists(VALUES, max_size=4) | VALUES, max_size=4)
 MEMBERS = st.lists(st.tuples(st.sampled_from(["key", "key", "other"]), BATCHES), max_size=3)
@@ -29,7 +30,8 @@ def whole(text):
         batches = enumerate(members["key"] + [])
     except (ValueError, AttributeError, KeyError, TypeError):
         return None
-    return [(n, *record) for n, batch in batches if type(batch) is list for record in enumerate(batch)]
+    lists = ((n, batch) for n, batch in batches if type(batch) is list)
+    return [(n, *record) for n, batch in lists for record in enumerate(batch)]
 
 
 def in_pieces(text, window):

@@ -184,7 +184,8 @@ def test_twice_the_depth_is_twice_the_work(parts):
 
 
 @pytest.mark.parametrize(
-    "path", ["a", "a:nth(2)", "span > a", "div span:first > *", "b", "span > b", "div a b", "> div a"]
+    "path",
+    ["a", "a:nth(2)", "span > a", "div span:first > *", "b", "span > b", "div a b", "> div a"],
 )
 def test_the_first_match_in_nested_items_costs_the_same_at_any_depth(path):
     def work(depth):
@@ -214,6 +215,7 @@ def test_the_index_finds_what_a_walk_from_each_scope_finds(tags, steps):
     for place, scope in enumerate(page.elements):
         expected = [scope]
         for is_child, tag, pick in steps:
-            reached = {e for parent in expected for e in walk(parent, is_child) if tag in (e.tag, "*")}
-            expected = [element for element in walk(scope, False) if element in reached][PICKS[pick]]
+            below = (element for parent in expected for element in walk(parent, is_child))
+            reached = {element for element in below if tag in (element.tag, "*")}
+            expected = [e for e in walk(scope, False) if e in reached][PICKS[pick]]
         assert [page.elements[match] for match in selector.find(page, place)] == expected

@@ -109,7 +109,8 @@ def test_an_import_reads_and_shuffles_payloads_once(plan_of, configure, tmp_path
 
 
 @pytest.mark.parametrize(
-    "job", [ingest.update_news, crawls.update_vacancies, catalog.update_books, crawl.update_followers]
+    "job",
+    [ingest.update_news, crawls.update_vacancies, catalog.update_books, crawl.update_followers],
 )
 def test_a_period_reaches_every_scan_of_payloads(plan_of, job):
     plans = plan_of(partial(job, since=datetime(2024, 4, 2)))
