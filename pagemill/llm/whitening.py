@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.functions.binding import let
 from pagemill.llm.arrays import Lists, ranges
 from pagemill.llm.documents import pieces, with_fields
 from pagemill.llm.exact_spectrum import leading_eigenpairs
@@ -58,10 +59,11 @@ class Whitening:
         @F.arrow_udf("array<double>")
         def whiten(vectors: pa.Array) -> pa.Array:
             whitened = project(_as_matrix(vectors, size))
-            return Lists(whitened.ravel(), np.arange(len(vectors) + 1) * whitened.shape[1]).to_arrow()
+            bounds = np.arange(len(vectors) + 1) * whitened.shape[1]
+            return Lists(whitened.ravel(), bounds).to_arrow()
 
-        added = F.struct(whiten(grid).alias("whitened"), self._deviation(grid).alias("deviation"))
-        return with_fields(rows.where(_is_usable(column)), added)
+        added = whiten(grid).alias("whitened"), let(grid, self._deviation).alias("deviation")
+        return with_fields(rows.where(_is_usable(column)), F.struct(*added))
 
     def _deviation(self, grid: Column) -> Column:
         bases, rests = (F.lit(part) for part in _mean_parts(self.count, self.sums))
