@@ -46,6 +46,7 @@ SECRET = "secret"
 _DRAWS_BEFORE_DEALING = 4
 _VALUES_PER_ROW = 10_000
 _ENTITY = "entity BINARY, kind STRING, shape STRING"
+_FOUND = f"found ARRAY<STRUCT<{_ENTITY}, certainty INT>>"
 _REWRITTEN = "text STRING, replaced ARRAY<STRUCT<kind STRING, start INT, end INT>>"
 # What says that a secret follows, and is none itself.
 _SECRET_LEAD_IN = {"assign": re.compile(r"""[^:=]*[:=] *["']?"""), "access": re.compile("AKIA")}
