@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
 from pagemill.operators.bloom import split_by_keys
+from pagemill.operators.skew import fits_broadcast, source_bytes
 
 
 class Versions:
@@ -27,6 +28,11 @@ class Versions:
             [schema, *(f"{version} ARRAY<BIGINT>" for version in self._versions.values())]
         )
 
+    def with_totals(self, *names: str) -> "Versions":
+        """The same for rows that have these further totals."""
+        schema = ", ".join([self.schema.toDDL(), *(f"{name} BIGINT" for name in names)])
+        return Versions(schema, self.keys, [*self._totals, *names])
+
     def stamp(self, rows: DataFrame, version: Column, nulls_overwrite: bool) -> DataFrame:
         """Give ``version`` to the fields that ``rows`` supply, and none to the others."""
         given = set(rows.columns)
@@ -48,11 +54,18 @@ class Versions:
             *more,
         )
 
-    def patch(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Fold ``changes`` that fit a broadcast into ``base``, which has one row per key.
+    def merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Fold a table of changes into one that has a row per key, moving as little as pays."""
+        # Sparing the base a shuffle takes a second scan, which pays only if most of it is spared.
+        if 2 * source_bytes(changes) > source_bytes(base):
+            return self.fold(base.union(changes))
+        if fits_broadcast(changes):
+            return self._patch(base, changes)
+        touched, untouched = split_by_keys(base, self.keys, changes)
+        return untouched.unionByName(self.fold(touched.unionByName(changes)))
 
-        No row of ``base`` is shuffled. It is scanned once in full and once for its keys.
-        """
+    def _patch(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """No row of ``base`` is shuffled. It is scanned once in full and once for its keys."""
         key, new = F.struct(*self.keys).alias("_key"), F.col("_new")
         changes = self.fold(changes).select(key, F.struct("*").alias("_new"))
         merged = {n: F.coalesce(F.col(n) + new[n], n, new[n]) for n in self._totals}
@@ -65,11 +78,6 @@ class Versions:
         added = changes.join(F.broadcast(known), "_key", "anti").select("_new.*")
         return patched.withColumns(merged).drop("_key", "_new").unionByName(added)
 
-    def sift(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """Like :meth:`patch` for changes of any size. Only rows that they may touch move."""
-        touched, untouched = split_by_keys(base, self.keys, changes)
-        return untouched.unionByName(self.fold(touched.unionByName(changes)))
-
     def revisions(
         self, stored: DataFrame, stamped: DataFrame, compared: Sequence[str], overrule: bool
     ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill.operators.bloom import among
-from pagemill.operators.skew import fits_broadcast, source_bytes
+from pagemill.operators.skew import fits_broadcast
 from pagemill.operators.versions import Versions
 from pagemill.scratch import materialize, materialize_and_count
 from pagemill.sources.folders import Folder
@@ -135,11 +135,11 @@ class Table(_PartedTable):
         """Add rows and return them as stored. A ``label`` that was written before is skipped."""
         return self._add(rows, self._parts(), label)
 
-    def extend(self, missing: Callable[[DataFrame], DataFrame | None]) -> None:
+    def extend(self, missing: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
         """Append what ``missing`` derives from the stored rows, unless those change meanwhile."""
         parts = self._parts()
-        if (rows := missing(self._scan(live(parts)))) is not None:
-            self._add(rows, parts, None)
+        rows = missing(self._scan(live(parts)))
+        return self._scan([]) if rows is None else self._add(rows, parts, None)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -194,10 +194,16 @@ class KeyedTable(_PartedTable):
         """Upsert, and return the whole table with each ``outcome``: kept, inserted or updated."""
         parts = self._parts()
         written = self._add(self._stamped(rows, parts, **options), parts, None)
-        before = self._scan(live(parts)).withColumn("outcome", F.lit("kept"))
-        both = before.union(written.withColumn("outcome", F.lit("inserted")))
-        outcome = F.expr("IF(min(outcome) = max(outcome), min(outcome), 'updated') AS outcome")
-        return self._versions.fold(both, outcome).select(*self._columns, "outcome")
+        # As totals, these marks pass through every way of merging.
+        counting = self._versions.with_totals("_before", "_written")
+        base, later = (
+            self._scan(chosen).selectExpr("*", "1L AS _before", "0L AS _written")
+            for chosen in (live(parts)[:1], live(parts)[1:])
+        )
+        changes = written.selectExpr("*", "0L AS _before", "1L AS _written")
+        merged = counting.merge(base, later.union(changes) if len(live(parts)) > 1 else changes)
+        outcome = "IF(_written = 0, 'kept', IF(_before = 0, 'inserted', 'updated')) AS outcome"
+        return merged.select(*self._columns, F.expr(outcome))
 
     def revise(
         self, rows: DataFrame, *, compared: Sequence[str], overrule: bool = False, **options
@@ -248,9 +254,4 @@ class KeyedTable(_PartedTable):
     def _combined(self, parts: Sequence[Part]) -> DataFrame:
         if len(parts) < 2:
             return self._scan(parts)
-        base, changes = self._scan(parts[:1]), self._scan(parts[1:])
-        # Sparing the base a shuffle takes a second scan, which pays only if most of it is spared.
-        if 2 * source_bytes(changes) > source_bytes(base):
-            return self._versions.fold(base.union(changes))
-        merge = self._versions.patch if fits_broadcast(changes) else self._versions.sift
-        return merge(base, changes)
+        return self._versions.merge(self._scan(parts[:1]), self._scan(parts[1:]))

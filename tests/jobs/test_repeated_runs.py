@@ -1,7 +1,5 @@
 """Stored tables do not depend on the order of runs, on stops, or on how Spark cuts the work."""
 
-from itertools import count
-
 import pytest
 
 from pagemill.plans.books.catalog import book_catalog_crawl
@@ -38,10 +36,8 @@ def test_a_run_on_salted_paths_after_stops_stores_the_same(
     finish, writes = Folder.touch, []
 
     def run(warehouse, stop_at=None):
-        numbers = count()
-
         def finish_or_stop(folder, marker):
-            writes.append(next(numbers))
+            writes.append(folder.uri().rpartition(f"/{warehouse}/")[2])
             if writes[-1] == stop_at:
                 raise Stopped
             finish(folder, marker)
@@ -56,7 +52,7 @@ def test_a_run_on_salted_paths_after_stops_stores_the_same(
             run("stopped", stop_at=write)
     for key, value in AS_IF_SKEWED.items():
         configure(key, value)
-    assert expected and max(writes) > 0
+    assert expected and len(writes) > 1
     assert_rows(run("stopped"), expected)
 
 
