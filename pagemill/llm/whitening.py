@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions.binding import let
 from pagemill.llm.arrays import Lists, ranges
 from pagemill.llm.documents import pieces, with_fields
 from pagemill.llm.exact_spectrum import leading_eigenpairs
@@ -52,28 +51,19 @@ class Whitening:
         that is not finite, is dropped. Dimensions that the model never saw are ignored. Rows are
         independent, so repeated ones stay, and columns of the two new names are replaced.
         """
-        grid = F.slice(_on_grid(column, self.scale), 1, len(self.sums))
-        project = _projection(self.count, self.sums, self.components, self.variances)
-        size = len(self.sums)
+        count, size, (bases, rests) = self.count, len(self.sums), _mean_parts(self.count, self.sums)
+        project = _projection(count, self.sums, self.components, self.variances)
 
-        @F.arrow_udf("array<double>")
+        @F.arrow_udf("whitened ARRAY<DOUBLE>, deviation LONG")
         def whiten(vectors: pa.Array) -> pa.Array:
-            whitened = project(_as_matrix(vectors, size))
-            bounds = np.arange(len(vectors) + 1) * whitened.shape[1]
-            return Lists(whitened.ravel(), bounds).to_arrow()
+            matrix = _as_matrix(vectors, size)
+            whitened = project(matrix)
+            lists = Lists(whitened.ravel(), np.arange(len(matrix) + 1) * whitened.shape[1])
+            columns = [lists.to_arrow(), _deviations(matrix - bases, rests, count)]
+            return pa.StructArray.from_arrays(columns, ["whitened", "deviation"])
 
-        added = whiten(grid).alias("whitened"), let(grid, self._deviation).alias("deviation")
-        return with_fields(rows.where(_is_usable(column)), F.struct(*added))
-
-    def _deviation(self, grid: Column) -> Column:
-        bases, rests = (F.lit(part) for part in _mean_parts(self.count, self.sums))
-
-        def square(base: Column, at: Column) -> Column:
-            steps = F.coalesce(F.get(grid, at), F.lit(0)) - base
-            distance = F.try_subtract(F.try_multiply(steps, F.lit(self.count)), rests[at])
-            return F.try_multiply(distance, distance)
-
-        return F.aggregate(F.transform(bases, square), F.lit(0).cast("long"), F.try_add)
+        grid = F.slice(_on_grid(column, self.scale), 1, size)
+        return with_fields(rows.where(_is_usable(column)), whiten(grid))
 
 
 def fit_whitening(
@@ -126,6 +116,13 @@ def _mean_parts(count: int, sums: list[int]) -> np.ndarray:
     return np.array([divmod(total, count) for total in sums], np.int64).reshape(-1, 2).T
 
 
+def _deviations(steps: np.ndarray, rests: np.ndarray, count: int) -> pa.Array:
+    """Whole numbers wrap around, so doubles tell which sums are too large for them."""
+    exact = ((steps * count - rests) ** 2).sum(axis=1)
+    rough = ((steps * float(count) - rests) ** 2).sum(axis=1)
+    return pa.array(exact, mask=(rough > 1.5 * 2**63) | (exact < 0))
+
+
 def _projection(
     count: int, sums: list[int], components: np.ndarray, variances: list[float]
 ) -> Callable[[np.ndarray], np.ndarray]:
