@@ -77,11 +77,7 @@ class Selector:
             if candidates and not pick:
                 onward, following, _ = candidates[0]
                 places = [at for at in places if next(onward(page, (at,), following), None)]
-            if axis is _children:
-                places, children = {}, places
-                for child in children:
-                    places.setdefault(page.parents[child], []).append(child)
-            candidates.insert(0, (axis, places, pick))
+            candidates.insert(0, (axis, set(places) if axis is _children else places, pick))
         return candidates
 
 
@@ -100,14 +96,17 @@ def _inside(page: Outline, scopes: Iterable[int], places: list[int]) -> Iterator
             yield places[number]
 
 
-def _children(_: Outline, parents: Iterable[int], by_parent: dict[int, list]) -> Iterator[int]:
+def _children(page: Outline, parents: Iterable[int], places: set[int]) -> Iterator[int]:
     # A parent inside another may have children that come before those of the outer one.
     waiting = []
     for parent in parents:
         while waiting and waiting[0] <= parent:
             yield heappop(waiting)
-        for child in by_parent.get(parent, ()):
-            heappush(waiting, child)
+        child, end = parent + 1, page.ends[parent]
+        while child < end:
+            if child in places:
+                heappush(waiting, child)
+            child = page.ends[child]
     yield from sorted(waiting)
 
 

@@ -122,25 +122,29 @@ class Outline:
     """
 
     def __init__(self, root: Element):
-        elements, texts, parents = self.elements, self.texts, self.parents = [], [], []
-        ends, text_starts, text_ends = self.ends, self._text_starts, self._text_ends = {}, [], {}
+        elements, texts = self.elements, self.texts = [root], []
+        ends, text_starts, text_ends = self.ends, self._text_starts, self._text_ends = {}, [0], {}
         places = self.places_by_tag = defaultdict(list)
         self.candidates_by_path: dict[str, list] = {}
-        waiting, place = [root], -1
-        while waiting:
-            node = waiting.pop()
-            if node is None:
-                ends[place], text_ends[place], place = len(elements), len(texts), parents[place]
-            elif type(node) is str:
-                texts.append(node)
-            else:
-                parents.append(place)
-                places[node.tag].append(place := len(elements))
+        unfinished = [(0, iter(root.children))]
+        while unfinished:
+            place, unread = unfinished[-1]
+            for node in unread:
+                if type(node) is str:
+                    texts.append(node)
+                    continue
+                places[node.tag].append(child := len(elements))
                 elements.append(node)
                 text_starts.append(len(texts))
-                waiting.append(None)
-                if node.tag != "template":
-                    waiting += node.children[::-1]
+                inside = node.children if node.tag != "template" else ()
+                if inside and (len(inside) > 1 or type(inside[0]) is not str):
+                    unfinished.append((child, iter(inside)))
+                    break
+                texts += inside
+                ends[child], text_ends[child] = child + 1, len(texts)
+            else:
+                ends[place], text_ends[place] = len(elements), len(texts)
+                unfinished.pop()
 
     def text_nodes(self, place: int) -> list[str]:
         """The text nodes inside an element."""
