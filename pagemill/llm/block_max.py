@@ -9,9 +9,14 @@ A query may have thousands of terms, so these tests are array operations over ma
 moves of one cursor. For that, the blocks of long lists cover the same runs of documents, and in
 short lists each posting is a block of its own. Documents are numbered by length, which puts
 similar weights into one block and keeps the maxima tight.
+
+The upper bound of every list is stored beside its term. So a shard is ruled out for a query without
+a look at any posting, and a list of any length stays unread if the threshold leaves room for it.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +26,21 @@ from pagemill.llm.documents import pieces
 from pagemill.llm.words import ALPHANUMERIC, simplified, word_hashes
 
 # ``counts`` gives the length of each term's posting list. A posting is a 16-bit place in
-# ``doc_ids`` and a 32-bit frequency.
+# ``doc_ids`` and a 32-bit frequency. ``extremes`` has two 32-bit floats per term: its highest
+# frequency, and the fewest words per use of it. They bound its weight under any BM25 constants.
 SHARD = (
     "doc_ids ARRAY<LONG>, lengths ARRAY<LONG>, n_words LONG, terms ARRAY<LONG>, "
-    "counts ARRAY<LONG>, places BINARY, frequencies BINARY"
+    "counts ARRAY<LONG>, extremes BINARY, places BINARY, frequencies BINARY"
 )
 DECIMALS = 6
 
 _BLOCK_DOCS = 4
-_LONG_LISTS = 256
-_LONG_LIST_SHARE = 1 / 8
+_LONG_LIST_SHARE = 1 / 16
+# The parts of the room below the threshold that unread lists are offered, one after another.
+_UNREAD_SHARES = np.array([3 / 4, 1 / 2, 1 / 4, 0])
 _FIRST_PIVOTS = 32
+# Multiples of this add up without rounding, so a score is the same whichever lists were skipped.
+_WEIGHT_STEP = 2.0**-36
 # Bounds are summed in single precision; this keeps them above the rounded true scores.
 _MARGIN = 1e-3
 
@@ -45,6 +54,11 @@ class Scoring:
     b: float
     mean_length: float
 
+    def saturation(self, frequencies: np.ndarray, spacings: np.ndarray) -> np.ndarray:
+        """The weight per unit of IDF of a term used so often, and once in so many words."""
+        damping = (1 - self.b) / frequencies + self.b / self.mean_length * spacings
+        return (self.k1 + 1) / (1 + self.k1 * damping)
+
 
 class Hits:
     """The best ``k`` documents of a query so far, and the ``threshold`` for joining them."""
@@ -76,6 +90,11 @@ def terms_of(texts: pa.Array) -> Lists:
     return word_hashes(simplified(texts), ALPHANUMERIC)
 
 
+def one_list(values: np.ndarray) -> pa.ListArray:
+    """A column whose only row holds all the values."""
+    return Lists(values, np.array([0, len(values)])).to_arrow()
+
+
 def index_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Invert a run of ``doc_id`` and ``text`` into one row of ``SHARD``."""
     parts = [terms_of(piece["text"]) for piece in pieces([docs])]
@@ -86,79 +105,139 @@ def index_shard(docs: pa.RecordBatch) -> pa.RecordBatch:
     keys = numbered.indices.to_numpy().astype(np.int64) << 16
     keys |= np.repeat(np.argsort(by_length), lengths)
     postings, frequencies = np.unique(keys, return_counts=True)
-
-    def one_list(values: np.ndarray) -> pa.ListArray:
-        return Lists(values, np.array([0, len(values)])).to_arrow()
-
+    places, counts = postings.astype("<u2"), np.bincount(postings >> 16)
+    starts, spacings = offsets(counts)[:-1], lengths[by_length][places] / frequencies
+    extremes = [np.maximum.reduceat(frequencies, starts), np.minimum.reduceat(spacings, starts)]
     columns = {
         "doc_ids": one_list(docs["doc_id"].to_numpy()[by_length]),
         "lengths": one_list(lengths[by_length]),
         "n_words": [len(words)],
         "terms": one_list(numbered.dictionary.to_numpy()),
-        "counts": one_list(np.bincount(postings >> 16)),
-        "places": [postings.astype("<u2").tobytes()],
+        "counts": one_list(counts),
+        "extremes": [np.array(extremes, "<f4").tobytes()],
+        "places": [places.tobytes()],
         "frequencies": [frequencies.astype("<u4").tobytes()],
     }
     return pa.record_batch(columns)
 
 
 class Shard:
-    """A row of ``SHARD``, weighted for the sorted ``vocabulary`` of a block of queries."""
+    """A row of ``SHARD``, weighted for the sorted ``vocabulary`` of a block of queries.
+
+    ``postings_read`` counts the postings of the lists that searches went through from end to end.
+    """
 
     def __init__(
         self, row: pa.RecordBatch, vocabulary: np.ndarray, idf: np.ndarray, scoring: Scoring
     ):
-        self._doc_ids, lengths, terms, counts = (
+        self._row, self._idf, self._scoring, self.postings_read = row, idf, scoring, 0
+        self._doc_ids, self._lengths, terms, counts = (
             Lists.from_arrow(row[name]).values for name in ("doc_ids", "lengths", "terms", "counts")
         )
         asked = find(vocabulary, terms)
-        starts, self._counts = np.zeros((2, len(vocabulary)), np.int64)
-        starts[asked[asked >= 0]] = offsets(counts)[:-1][asked >= 0]
-        self._counts[asked[asked >= 0]] = counts[asked >= 0]
-        self._starts = offsets(self._counts)
-
-        postings = ranges(starts, self._counts)
-        self._places = np.frombuffer(row["places"][0].as_buffer(), "<u2")[postings].astype(np.int64)
-        frequencies = np.frombuffer(row["frequencies"][0].as_buffer(), "<u4")[postings]
-        damping = scoring.k1 * (1 - scoring.b + scoring.b * lengths / scoring.mean_length)
-        self._weights = np.repeat(idf * (scoring.k1 + 1), self._counts)
-        self._weights *= frequencies / (frequencies + damping[self._places])
-        self._open_long_lists()
-
-    def _open_long_lists(self) -> None:
-        """Lay the longest lists out by document, so that a pivot is looked up in one step."""
-        longest = np.argsort(-self._counts)[:_LONG_LISTS]
-        longest = longest[self._counts[longest] >= _LONG_LIST_SHARE * len(self._doc_ids)]
-        self._column = np.full(len(self._counts), -1)
-        self._column[longest] = np.arange(len(longest))
-        postings = ranges(self._starts[longest], self._counts[longest])
-        columns = np.repeat(np.arange(len(longest)), self._counts[longest])
-        blocks = -(-len(self._doc_ids) // _BLOCK_DOCS)
-        self._long_weights = np.zeros((blocks * _BLOCK_DOCS, len(longest)))
-        self._long_weights[self._places[postings], columns] = self._weights[postings]
-        by_block = self._long_weights.reshape(blocks, _BLOCK_DOCS, len(longest)).max(axis=1)
-        self._block_max = np.ascontiguousarray(by_block.T, np.float32)
-        self._list_max = by_block.max(axis=0)
+        held, asked = np.flatnonzero(asked >= 0), asked[asked >= 0]
+        self._starts, self._counts = np.zeros((2, len(vocabulary)), np.int64)
+        self._starts[asked], self._counts[asked] = offsets(counts)[held], counts[held]
+        extremes = self._stored("extremes", "<f4").reshape(2, -1)[:, held]
+        self._list_max = np.zeros(len(vocabulary))
+        self._list_max[asked] = idf[asked] * scoring.saturation(*extremes)
+
+    def search_all(self, queries: Lists, best: Sequence[Hits]) -> None:
+        """Improve the hits of each query that the maxima of its lists leave a chance here."""
+        ceilings = np.bincount(queries.owners(), self._list_max[queries.values], len(queries))
+        for terms, hits, ceiling in zip(queries, best, ceilings.tolist()):
+            if hits.within_reach(ceiling):
+                self.search(terms, hits)
 
     def search(self, terms: np.ndarray, hits: Hits) -> int:
         """Improve ``hits`` for these vocabulary places; returns how many documents were scored."""
-        columns = self._column[terms]
-        short, long = terms[columns < 0], np.sort(columns[columns >= 0])
-        postings = ranges(self._starts[short], self._counts[short])
-        known = np.bincount(self._places[postings], self._weights[postings], len(self._doc_ids))
-        pivots = np.flatnonzero(hits.within_reach(known + self._list_max[long].sum()))
-        if not len(pivots):
-            return 0
-        bounds = known[pivots] + self._block_max[long].sum(axis=0)[pivots // _BLOCK_DOCS]
+        postings = self._postings
+        is_long = postings.columns[terms] >= 0
+        long = np.sort(postings.columns[terms[is_long]])
+        block_max = postings.block_max[long].sum(axis=0)
+        of_long = block_max.repeat(_BLOCK_DOCS)[: len(self._doc_ids)]
+        known, bounds, unread = self._read_short_lists(terms[~is_long], of_long, hits)
         alive = np.flatnonzero(hits.within_reach(bounds))
         # The most promising pivots come first, because they raise the threshold soonest.
         alive = alive[np.argsort(-bounds[alive])]
         scored = 0
         while len(alive):
             step = _FIRST_PIVOTS + scored
-            places = pivots[alive[:step]]
-            looked_up = self._long_weights.take(places[:, None] * len(self._list_max) + long)
-            hits.offer(self._doc_ids[places], known[places] + looked_up.sum(axis=1))
+            places = alive[:step]
+            scores = known[places] + postings.look_up(places, long, unread)
+            hits.offer(self._doc_ids[places], scores)
             scored += len(places)
             alive = alive[step:][hits.within_reach(bounds[alive[step:]])]
         return scored
+
+    def _read_short_lists(
+        self, terms: np.ndarray, of_long: np.ndarray, hits: Hits
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each document's score so far and its upper bound, and the terms whose lists stay unread.
+
+        Those are the lists with most postings for their maximum. They loosen every bound, so more
+        of them are read while that costs less than looking up the pivots in them.
+        """
+        room = hits.threshold - of_long.max()
+        unread, cuts, known = terms[self._counts[terms] > 0], [0], 0.0
+        if room > 0:
+            unread = unread[np.argsort(self._list_max[unread] / self._counts[unread])]
+            cuts = np.searchsorted(self._list_max[unread].cumsum(), room * _UNREAD_SHARES).tolist()
+        for cut in dict.fromkeys(cuts):
+            unread, read = unread[:cut], unread[cut:]
+            self.postings_read += self._counts[read].sum()
+            known = known + self._postings.add_up(read)
+            bounds = known + of_long + self._list_max[unread].sum()
+            if np.count_nonzero(hits.within_reach(bounds)) * cut <= self._counts[unread].sum():
+                break
+        return known, bounds, unread
+
+    @cached_property
+    def _postings(self) -> "_Postings":
+        wanted = ranges(self._starts, self._counts)
+        places = self._stored("places", "<u2")[wanted].astype(np.int64)
+        frequencies = self._stored("frequencies", "<u4")[wanted]
+        steps = self._scoring.saturation(frequencies, self._lengths[places] / frequencies)
+        steps *= np.repeat(self._idf / _WEIGHT_STEP, self._counts)
+        weights = np.rint(steps, out=steps).clip(min=1) * _WEIGHT_STEP
+        return _Postings(self._counts, places, weights, len(self._doc_ids))
+
+    def _stored(self, name: str, number_type: str) -> np.ndarray:
+        return np.frombuffer(self._row[name][0].as_buffer(), number_type)
+
+
+class _Postings:
+    """Decoded lists. The long ones also get ``columns`` of a table by document, and ``block_max``.
+
+    A list is long if it holds a set share of the documents, so that table grows with the postings.
+    """
+
+    def __init__(self, counts: np.ndarray, places: np.ndarray, weights: np.ndarray, n_docs: int):
+        self._counts, self._starts, self._n_docs = counts, offsets(counts), n_docs
+        self._places, self._weights = places, weights
+        long = np.flatnonzero(counts >= _LONG_LIST_SHARE * n_docs)
+        self.columns = np.full(len(counts), -1)
+        self.columns[long] = np.arange(len(long))
+        postings, blocks = ranges(self._starts[long], counts[long]), -(-n_docs // _BLOCK_DOCS)
+        self._table = np.zeros((blocks * _BLOCK_DOCS, len(long)))
+        columns = np.repeat(self.columns[long], counts[long])
+        self._table[places[postings], columns] = weights[postings]
+        by_block = self._table.reshape(blocks, _BLOCK_DOCS, len(long)).max(axis=1)
+        self.block_max = np.ascontiguousarray(by_block.T, np.float32)
+
+    def add_up(self, terms: np.ndarray) -> np.ndarray:
+        """What the lists of these terms give to each document."""
+        postings = ranges(self._starts[terms], self._counts[terms])
+        return np.bincount(self._places[postings], self._weights[postings], self._n_docs)
+
+    def look_up(self, places: np.ndarray, columns: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """What some long lists, by column, and some short ones, by term, give to these places."""
+        total = self._table.take(places[:, None] * self._table.shape[1] + columns).sum(axis=1)
+        if len(terms):
+            found = find(self._keys, terms[:, None].astype(np.int64) << 16 | places)
+            total += self._weights[found].sum(axis=0, where=found >= 0)
+        return total
+
+    @cached_property
+    def _keys(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._counts)) << 16, self._counts) | self._places

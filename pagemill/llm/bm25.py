@@ -13,25 +13,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.llm.arrays import offsets
-from pagemill.llm.block_max import SHARD, Hits, Scoring, Shard, index_shard, terms_of
+from pagemill.llm.arrays import Lists, offsets
+from pagemill.llm.block_max import SHARD, Hits, Scoring, Shard, index_shard, one_list, terms_of
 from pagemill.llm.documents import from_texts, pieces, text_column
 from pagemill.llm.words import distinct
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import (
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-    read_together,
-)
+from pagemill.scratch import materialize, materialize_and_count, materialize_and_measure
 
 _SHARD_BYTES = 16 << 20
 _LOTS = 1 << 30
 _WAVE_GROWTH = 8
+# Query ``i`` asks for ``asked[bounds[i]:bounds[i + 1]]``, which are places in ``vocabulary``.
+_BLOCK = (
+    "block LONG, query_ids ARRAY<LONG>, floors ARRAY<DOUBLE>, bounds ARRAY<LONG>, "
+    "asked ARRAY<INT>, vocabulary ARRAY<LONG>, idf ARRAY<DOUBLE>"
+)
+_HIT = "query_id LONG, doc_id LONG, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,11 @@ def search(
     term are listed, so a null or empty query has no rows, nor has one without an id. Rows that
     repeat an id form one query.
 
-    Queries are broadcast in blocks of about ``block_terms`` terms, one block at a time.
+    Queries are stored in blocks of about ``block_terms`` terms, and a very long one stays whole.
+    Each task reads some blocks and some shards, so all blocks are searched at once, the index is
+    never shuffled, and neither queries nor hits pass through the driver. The shards are searched
+    in a few growing waves, each starting from the k-th scores found so far. Later waves thus prune
+    from their first document on, and return few rows to merge.
     """
     if k < 1 or k1 < 0 or not 0 <= b <= 1:
         raise ValueError("BM25 needs k >= 1, k1 >= 0 and 0 <= b <= 1.")
@@ -102,40 +106,19 @@ def search(
     known = skew_join(asked, index.document_frequencies(), ["term"], spread_by="query_id")
     weighted, count = materialize_and_count(known.select("query_id", "term", idf.alias("idf")))
     scoring = Scoring(k, k1, b, max(index.n_words, 1) / max(index.n_docs, 1))
-    blocks = max(1, math.ceil(count / block_terms))
-    block_of = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    results = [_search_block(index, weighted.where(block_of == n), scoring) for n in range(blocks)]
-    return read_together(results)
-
-
-def _search_block(index: SearchIndex, terms: DataFrame, scoring: Scoring) -> DataFrame:
-    """Search the shards in growing waves, each starting from the k-th scores found so far.
-
-    Later waves thus prune from their first document on, and return few rows to merge.
-    """
-    spark = terms.sparkSession
-    table = terms.toArrow().sort_by("query_id")
-    query_ids, sizes = np.unique(table["query_id"].to_numpy(), return_counts=True)
-    vocabulary, firsts, numbers = np.unique(table["term"].to_numpy(), True, True)
-    idf = table["idf"].to_numpy()[firsts]
-    block = spark.sparkContext.broadcast(
-        (query_ids, vocabulary, idf, numbers.astype(np.int32), offsets(sizes))
-    )
+    block = F.pmod(F.xxhash64("query_id"), F.lit(max(1, math.ceil(count / block_terms))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    best, floors = None, np.zeros(len(query_ids))
+    best = queries.sparkSession.createDataFrame([], f"{_HIT}, rank INT").limit(0)
     for first, last in pairwise(_wave_bounds(index.n_shards)):
-        if best is not None:
-            kth = best.where(F.col("rank") == scoring.k).toArrow()
-            floors[np.searchsorted(query_ids, kth["query_id"].to_numpy())] = kth["score"].to_numpy()
-        found = index.shards.where(F.col("lot").between(first, last - 1)).mapInArrow(
-            partial(_search_shards, block=block, floors=floors, scoring=scoring),
-            "query_id LONG, doc_id LONG, score DOUBLE",
-        )
-        found = found if best is None else found.union(best.drop("rank"))
-        ranked = found.select("query_id", rank.alias("rank"), "doc_id", "score")
-        best = materialize(ranked.where(F.col("rank") <= scoring.k))
-    block.destroy()
-    return best
+        kth = best.where(F.col("rank") == k).withColumn("block", block).groupBy("block")
+        by_block = weighted.withColumn("block", block).groupBy("block").cogroup(kth)
+        blocks = materialize(by_block.applyInArrow(_pack_block, _BLOCK))
+        shards = index.shards.where(F.col("lot").between(first, last - 1))
+        tiles = shards.join(blocks.hint("shuffle_replicate_nl"))
+        found = tiles.mapInArrow(partial(_search_tiles, scoring=scoring), _HIT)
+        ranked = found.union(best.drop("rank")).withColumn("rank", rank)
+        best = materialize(ranked.where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "doc_id", "score")
 
 
 def _wave_bounds(n_shards: int) -> list[int]:
@@ -143,18 +126,37 @@ def _wave_bounds(n_shards: int) -> list[int]:
     return [0, *(_LOTS // _WAVE_GROWTH**later for later in reversed(range(waves)))]
 
 
-def _search_shards(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, floors: np.ndarray, scoring: Scoring
-) -> Iterator[pa.RecordBatch]:
-    """The best hits of each query over all the shards of one task."""
-    query_ids, vocabulary, idf, terms, bounds = block.value
-    best = [Hits(scoring.k, floor) for floor in floors.tolist()]
-    for batch in batches:
-        for row in range(len(batch)):
-            shard = Shard(batch[row : row + 1], vocabulary, idf, scoring)
-            for hits, (start, end) in zip(best, pairwise(bounds.tolist())):
-                shard.search(terms[start:end], hits)
-    if best:
+def _pack_block(terms: pa.Table, kth: pa.Table) -> pa.Table:
+    """One row of ``_BLOCK``. A query's floor is its k-th score so far, or else 0."""
+    terms = terms.sort_by("query_id")
+    query_ids, sizes = np.unique(terms["query_id"].to_numpy(), return_counts=True)
+    vocabulary, firsts, asked = np.unique(terms["term"].to_numpy(), True, True)
+    floors = np.zeros(len(query_ids))
+    floors[np.searchsorted(query_ids, kth["query_id"].to_numpy())] = kth["score"].to_numpy()
+    lists = {
+        "query_ids": query_ids,
+        "floors": floors,
+        "bounds": offsets(sizes),
+        "asked": asked.astype(np.int32),
+        "vocabulary": vocabulary,
+        "idf": terms["idf"].to_numpy()[firsts],
+    }
+    return pa.table({"block": terms["block"][:1]} | {name: one_list(lists[name]) for name in lists})
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], scoring: Scoring) -> Iterator[pa.RecordBatch]:
+    """The best hits of each query over one task's rows, each of which has a shard and a block."""
+    of_block: dict[int, tuple[np.ndarray, list[Hits]]] = {}
+    for tile in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        query_ids, floors, bounds, asked, vocabulary, idf = (
+            Lists.from_arrow(tile[name]).values
+            for name in ("query_ids", "floors", "bounds", "asked", "vocabulary", "idf")
+        )
+        if (block := tile["block"][0].as_py()) not in of_block:
+            # A view of the ids would keep their whole batch in memory.
+            of_block[block] = query_ids.copy(), [Hits(scoring.k, floor) for floor in floors]
+        Shard(tile, vocabulary, idf, scoring).search_all(Lists(asked, bounds), of_block[block][1])
+    for query_ids, best in of_block.values():
         columns = {
             "query_id": np.repeat(query_ids, [len(hits.scores) for hits in best]),
             "doc_id": np.concatenate([hits.doc_ids for hits in best]),

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pagemill.llm.arrays import Lists
 from pagemill.llm.block_max import Hits, Scoring, Shard, index_shard, terms_of
 from pagemill.llm.bm25 import build_index, search
 from pagemill.llm.jobs import similar_documents
@@ -56,6 +57,56 @@ def test_block_maxima_spare_most_documents():
     assert scored < 0.2 * 20 * 2000
 
 
+def open_shard(texts: list[str], scoring: Scoring, *without: str):
+    """A shard that lacks some columns, and what turns a text into a query for it."""
+    row = index_shard(pa.record_batch({"doc_id": np.arange(len(texts)), "text": texts}))
+    terms, counts = (np.array(row[name][0].as_py()) for name in ("terms", "counts"))
+    vocabulary, idf = np.sort(terms), np.log((len(texts) + 1) / counts[np.argsort(terms)])
+
+    def query(text: str) -> Lists:
+        asked = np.unique(terms_of(pa.array([text])).values.view(np.int64))
+        return Lists(np.searchsorted(vocabulary, asked), np.array([0, len(asked)]))
+
+    return Shard(row.drop_columns(without), vocabulary, idf, scoring), query
+
+
+def test_a_shard_out_of_reach_needs_no_postings():
+    shard, query = open_shard(zipf_texts(500), Scoring(5, 1.2, 0.75, 100), "places", "frequencies")
+    shard.search_all(query("w1 w2 w30"), [hits := Hits(5, threshold=15.0)])
+    assert not len(hits.doc_ids)
+    with pytest.raises(KeyError):
+        shard.search_all(query("w1 w2 w30"), [Hits(5, threshold=1.0)])
+
+
+@pytest.mark.parametrize("k1, b", [(1.2, 0.75), (0.0, 0.5), (3.0, 0.0), (2.0, 1.0)])
+def test_the_highest_threshold_skips_short_lists_and_changes_no_hit(k1, b):
+    texts = zipf_texts(1000)
+    texts += texts[:40] * 2
+    (blind, query), (informed, _) = (open_shard(texts, Scoring(3, k1, b, 100)) for _ in range(2))
+    for text in texts[:40]:
+        blind.search_all(query(text), [everything := Hits(len(texts))])
+        informed.search_all(query(text), [few := Hits(3, everything.scores[2])])
+        assert few.doc_ids.tolist() == everything.doc_ids[:3].tolist()
+        assert few.scores.tolist() == everything.scores[:3].tolist()
+    assert informed.postings_read < 0.5 * blind.postings_read
+
+
+def test_more_query_blocks_take_no_more_jobs_and_nothing_reaches_the_driver(spark, monkeypatch):
+    texts, context = zipf_texts(60), spark.sparkContext
+    index, asked = build_index(documents(spark, texts)), table(spark, [*enumerate(texts)], QUERIES)
+    jobs, rankings = [], []
+    for block_terms in (10**6, 100):
+        with monkeypatch.context() as patch:
+            for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+                patch.setattr(type(asked), action, None)
+            context.setLocalProperty("spark.jobGroup.id", group := f"search {block_terms}")
+            found = search(index, asked, block_terms=block_terms)
+            context.setLocalProperty("spark.jobGroup.id", None)
+        rankings.append(sorted(found.collect()))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert rankings[0] == rankings[1] and 0 < jobs[1] <= jobs[0] + 1
+
+
 def test_empty_tables(spark):
     one_query = table(spark, [(1, "word")], QUERIES)
     assert search(build_index(documents(spark, [])), one_query).collect() == []
