@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagemill.operators.graphs.shortcuts import path_shortcuts
 from pagemill.operators.latest import earliest
 from pagemill.scratch import materialize, materialize_alone, materialize_and_count, read_together
 
@@ -22,19 +23,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     A breadth-first search would need one Spark job per step, and a paged listing is hundreds of
     steps long. Here the edges are cut into blocks of bounded size in the order of their string
     ids, which keeps the pages of a listing together. Each pass searches to the end of every
-    block that it enters, so the passes count block borders rather than steps. The edges are
-    partitioned once, and a pass writes only the labels that it improved.
+    block that it enters, so the passes count block borders rather than steps. Where the ids of a
+    listing are unrelated, as with opaque cursors, shortcuts cross its n pages in log n passes.
+    The edges are partitioned once, and a pass writes only the labels that it improved.
     """
     return materialize_alone(edges.sparkSession, lambda: _labels(edges, sources))
 
 
 def _labels(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    distinct, count = materialize_and_count(edges.where("src != dst").distinct())
+    distinct = materialize(edges.where("src != dst").select("src", "dst").distinct())
+    steps = distinct.withColumn("length", F.lit(1)).union(path_shortcuts(distinct))
     block_count = max(
-        math.ceil(count / _BLOCK_EDGES), edges.sparkSession.sparkContext.defaultParallelism
+        math.ceil(steps.count() / _BLOCK_EDGES), edges.sparkSession.sparkContext.defaultParallelism
     )
     blocks = materialize(
-        distinct.repartitionByRange(block_count, "src", "dst").withColumn(
+        steps.repartitionByRange(block_count, "src", "dst").withColumn(
             "block", F.spark_partition_id()
         )
     )
@@ -72,16 +75,16 @@ def _improvements(found: DataFrame, known: DataFrame) -> DataFrame:
 def _search(seeds: pa.Table, edges: pa.Table) -> pa.Table:
     """Dijkstra's search inside one block."""
     targets = defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
-        targets[src].append(dst)
+    for src, dst, length in zip(*(edges[name].to_pylist() for name in ("src", "dst", "length"))):
+        targets[src].append((dst, length))
     queue = sorted(zip(*(seeds[name].to_pylist() for name in ("distance", "source", "id"))))
     settled = {}
     while queue:
         distance, source, vertex = heapq.heappop(queue)
         if vertex not in settled:
             settled[vertex] = {"id": vertex, "distance": distance, "source": source}
-            for target in targets.get(vertex, ()):
+            for target, length in targets.get(vertex, ()):
                 if target not in settled:
-                    heapq.heappush(queue, (distance + 1, source, target))
+                    heapq.heappush(queue, (distance + length, source, target))
     schema = pa.schema({"id": pa.string(), "distance": pa.int32(), "source": pa.string()})
     return pa.Table.from_pylist(list(settled.values()), schema)

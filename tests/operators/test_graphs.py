@@ -8,6 +8,7 @@ import pytest
 
 from pagemill import scratch
 from pagemill.operators.chains import chain_gaps, follow_chains, reached_pages
+from pagemill.operators.graphs import communities, distances
 from pagemill.operators.graphs.communities import find_communities
 from pagemill.operators.graphs.components import connected_components
 from pagemill.operators.graphs.distances import nearest_sources
@@ -100,6 +101,33 @@ def test_distances_along_a_path_that_keeps_changing_blocks(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("links_back", [False, True])
+def test_a_listing_with_unrelated_urls_takes_few_passes(spark, monkeypatch, links_back):
+    pages = [str(number) for number in random.Random(8).sample(range(10**6), 250)]
+    steps = {*zip(pages, pages[1:]), *(zip(pages[1:], pages) if links_back else ())}
+    steps |= {(page, other) for page in pages for other in ("home", f"{page}/item")}
+    steps.add(("home", "about"))
+    passes, improvements = [], distances._improvements
+    monkeypatch.setattr(distances, "_improvements", lambda *a: passes.append(1) or improvements(*a))
+    found = nearest_sources(
+        table(spark, steps, "src STRING, dst STRING"), table(spark, zip(pages[:1]), "id STRING")
+    )
+    assert_rows(found, graphs.nearest_sources(steps, pages[:1]))
+    assert len(passes) <= len(pages).bit_length() + 2
+
+
+def test_distances_in_rings_forks_and_paths_entered_midway(spark, either_path):
+    rng = random.Random(9)
+    edges = {(v, (v + 1) % 11) for v in range(11)} | {(v, 20 + (v + 1) % 4) for v in range(20, 24)}
+    edges |= {(rng.randrange(max(30, v - 6), v), v) for v in range(31, 70)}
+    edges |= {(rng.randrange(30, 70), rng.randrange(30, 70)) for _ in range(5)}
+    steps, sources = {(str(a), str(b)) for a, b in edges}, ["3", "9", "21", "30", "45", "alone"]
+    found = nearest_sources(
+        table(spark, steps, "src STRING, dst STRING"), table(spark, zip(sources), "id STRING")
+    )
+    assert_rows(found, graphs.nearest_sources(steps, sources))
+
+
 def test_page_rank(spark, either_path):
     edges = graph_with_hubs() | {(1, 100), (101, 2)}
     assert_rows(page_rank(table(spark, edges), 0.85, 4), graphs.page_rank(edges, 4).items())
@@ -172,3 +200,27 @@ def test_planted_circles_are_found_despite_a_celebrity(spark, either_path):
     edges = table(spark, inside + between).selectExpr("*", "1 AS weight")
     found = find_communities(edges).where(f"id != {celebrity}")
     assert_rows(describe_groups(found), [(v, v // 12 * 12, 12) for v in range(60)])
+
+
+def test_late_sweeps_weigh_few_links_and_know_the_exact_modularity(spark, monkeypatch):
+    edges = [(8 * c + a, 8 * c + b) for c in range(30) for a, b in combinations(range(8), 2)]
+    edges += [(8 * c, (8 * c + 9) % 240) for c in range(30)]
+    assess, choose, weighed, late = communities._assess, communities._choose, [], []
+
+    def counted(level, *vertices):
+        weighed.append(level.links.count())
+        return choose(level, *vertices)
+
+    def checked(level, labels, affected=None):
+        assessment = assess(level, labels, affected)
+        if affected is not None and labels.count() == 240:
+            late.append(weighed[-1])
+            expected = graphs.modularity(edges, dict(labels.select("id", "label").collect()))
+            assert assessment.modularity == pytest.approx(expected)
+        return assessment
+
+    monkeypatch.setattr(communities, "_choose", counted)
+    monkeypatch.setattr(communities, "_assess", checked)
+    found = find_communities(table(spark, edges).selectExpr("*", "1 AS weight"))
+    assert_rows(describe_groups(found), [(v, v // 8 * 8, 8) for v in range(240)])
+    assert late[-1] < weighed[0] / 10

@@ -27,6 +27,16 @@ def components(edges):
     return [(v, name, len(group)) for group in groups for name in [min(group)] for v in group]
 
 
+def nearest_sources(edges, sources):
+    """Rows of vertex, distance, and the smallest source at that distance."""
+    rows, frontier, distance = {}, {source: source for source in sources}, 0
+    while frontier:
+        rows |= {v: (v, distance, source) for v, source in frontier.items()}
+        offers = [(dst, frontier[src]) for src, dst in edges if src in frontier and dst not in rows]
+        frontier, distance = dict(sorted(offers, reverse=True)), distance + 1
+    return list(rows.values())
+
+
 def modularity(edges, labels):
     inside = sum(labels[src] == labels[dst] for src, dst in edges)
     volumes = Counter(labels[v] for edge in edges for v in edge)
