@@ -160,13 +160,15 @@ class Shard:
         alive = np.flatnonzero(hits.within_reach(bounds))
         # The most promising pivots come first, because they raise the threshold soonest.
         alive = alive[np.argsort(-bounds[alive])]
-        scored = 0
+        scored, of_unread = 0, self._list_max[unread].sum()
         while len(alive):
             step = _FIRST_PIVOTS + scored
             places = alive[:step]
-            scores = known[places] + postings.look_up(places, long, unread)
-            hits.offer(self._doc_ids[places], scores)
+            scores = known[places] + postings.in_long_lists(places, long)
             scored += len(places)
+            if (is_close := hits.within_reach(scores + of_unread)).any():
+                places, scores = places[is_close], scores[is_close]
+                hits.offer(self._doc_ids[places], scores + postings.in_short_lists(places, unread))
             alive = alive[step:][hits.within_reach(bounds[alive[step:]])]
         return scored
 
@@ -230,13 +232,16 @@ class _Postings:
         postings = ranges(self._starts[terms], self._counts[terms])
         return np.bincount(self._places[postings], self._weights[postings], self._n_docs)
 
-    def look_up(self, places: np.ndarray, columns: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """What some long lists, by column, and some short ones, by term, give to these places."""
-        total = self._table.take(places[:, None] * self._table.shape[1] + columns).sum(axis=1)
-        if len(terms):
-            found = find(self._keys, terms[:, None].astype(np.int64) << 16 | places)
-            total += self._weights[found].sum(axis=0, where=found >= 0)
-        return total
+    def in_long_lists(self, places: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """What the lists in these columns give to the documents at these places."""
+        return self._table.take(places[:, None] * self._table.shape[1] + columns).sum(axis=1)
+
+    def in_short_lists(self, places: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """What the lists of these terms give to the documents at these places, by binary search."""
+        if not len(terms):
+            return np.zeros(len(places))
+        found = find(self._keys, terms[:, None].astype(np.int64) << 16 | places)
+        return self._weights[found].sum(axis=0, where=found >= 0)
 
     @cached_property
     def _keys(self) -> np.ndarray:
