@@ -72,17 +72,15 @@ def import_new_files(files: CaptureFiles, store: Warehouse, at_once: int) -> Ite
     """
     if at_once < 1:
         raise ValueError("An import takes at least one file.")
-    ledger, listing, count = store["imported_files"], files.listing(), at_once
+    ledger, count = store["imported_files"], at_once
     while count == at_once:
-        waiting = listing.join(ledger.read(), "file_id", "anti").orderBy("modified_at", "file_path")
-        file_ids = [row.file_id for row in waiting.select("file_id").take(at_once)]
-        if count := len(file_ids):
-            with scratch_scope(store.spark):
-                responses = files.read(file_ids)
+        new = files.oldest_missing_from(ledger.read(), at_once)
+        if count := len(new):
+            with scratch_scope(store.spark), files.open(new) as responses:
                 _store_unseen(responses.drop("file_id"), store)
                 blocks = responses.groupBy("file_id", F.shiftright("seq", _LEDGER_BITS))
                 seqs = blocks.agg(F.sort_array(F.collect_set("seq")).alias("seqs"))
-                chosen = listing.where(F.col("file_id").isin(file_ids))
+                chosen = files.listing().where(F.col("file_id").isin([f.file_id for f in new]))
                 ledger.append(chosen.join(seqs, "file_id", "left"))
             yield count
 

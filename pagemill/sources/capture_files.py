@@ -1,9 +1,11 @@
 """Reading the files that the fetcher writes, and refusing those that do not fit."""
 
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,8 @@ from pagemill.sources.schemas import INPUTS
 
 _REQUIRED = ("seq", "url", "kind", "fetched_at")
 _JSON_FILES = "*.{json,jsonl,json.gz,jsonl.gz}"
+# By type, the column default that Spark reads where a Parquet file lacks an optional column.
+_ABSENT = {"int": "-2147483647", "string": "'(no such column 7f3c91d2)'", "binary": "X'007F3C91D2'"}
 
 
 class CaptureSchemaError(ValueError):
@@ -29,7 +33,6 @@ class CaptureFiles:
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
         self._spark, self._listings = spark, {}
-        self._open_parquet = cache(self._checked_parquet)
         for path in dict.fromkeys(paths):
             if self._list(path, _JSON_FILES):
                 self._list(path, "*.parquet")
@@ -47,42 +50,58 @@ class CaptureFiles:
             for files in self._listings.values()
         )
 
-    def read(self, file_ids: Sequence[str]) -> DataFrame:
-        """The responses in these files, with the declared schema and their ``file_id``.
+    def oldest_missing_from(self, ledger: DataFrame, count: int) -> list[Row]:
+        """The ``file_id`` and ``second`` of change of up to so many files that ``ledger`` lacks."""
+        waiting = self.listing().join(ledger, "file_id", "anti").orderBy("modified_at", "file_path")
+        return waiting.select("file_id", F.unix_seconds("modified_at").alias("second")).take(count)
 
-        Spark applies the choice to its listing, so no row of another file is read. It would read a
-        missing or misspelt column as nulls, so the files are checked first. JSON is parsed once,
-        into a scratch table, so that the result can be read column by column.
+    @contextmanager
+    def open(self, files: Sequence[Row]) -> Iterator[DataFrame]:
+        """The responses in such files, with the declared schema and their ``file_id``.
+
+        Spark applies the choice to its listing, so it reads no row of another file, and no footer
+        of an older or newer one. It would read a missing or misspelt column as nulls, so that is
+        refused: at once, or for a column that only some of the files lack, as the block reads it.
+        JSON is parsed once, into a scratch table, so that the result can be read column by column.
         """
-        chosen = _file_id().isin(*file_ids)
+        file_ids, seconds = zip(*files)
+        chosen, period = _file_id().isin(*file_ids), _changed_within(min(seconds), max(seconds))
         responses = union_all(
             self._read_json_lines(path, chosen)
             if pattern == _JSON_FILES
-            else self._open_parquet(path, pattern).where(chosen).select("*", _file_id())
+            else self._read_parquet(path, chosen, pathGlobFilter=pattern, **period)
             for path, pattern in self._listings
         )
         if not responses.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)).isEmpty():
             raise CaptureSchemaError(f"Every response needs {', '.join(_REQUIRED)}.")
-        return responses
+        try:
+            yield responses
+        except SparkRuntimeException as error:
+            if error.getCondition() != "USER_RAISED_EXCEPTION":
+                raise
+            raise CaptureSchemaError(error.getMessageParameters()["errorMessage"]) from error
 
     def _list(self, path: str, pattern: str) -> bool:
         files = self._spark.read.load(path, "binaryFile", pathGlobFilter=pattern)
-        if has_files := len(files._jdf.inputFiles()) > 0:
+        if has_files := _has_files(files):
             self._listings[path, pattern] = files
         return has_files
 
-    def _checked_parquet(self, path: str, pattern: str) -> DataFrame:
-        spark = self._spark
-        declared = spark.read.schema(INPUTS["responses"]).parquet(path, pathGlobFilter=pattern)
-        found = spark.read.parquet(path, pathGlobFilter=pattern, mergeSchema=True)
-        expected = set(declared.dtypes)
-        # Times that were written without a zone are UTC and read as such.
-        actual = {(name, dtype.removesuffix("_ntz")) for name, dtype in found.dtypes}
-        if expected != actual:
-            raise CaptureSchemaError(
-                f"{path} lacks {sorted(expected - actual)} and has {sorted(actual - expected)}."
-            )
-        return declared
+    def _read_parquet(self, path: str, chosen: Column, **options: str) -> DataFrame:
+        schema, columns = StructType.fromDDL(INPUTS["responses"]), []
+        for field in schema:
+            column = F.col(field.name)
+            if field.name not in _REQUIRED:
+                absent = _ABSENT[field.dataType.simpleString()]
+                field.metadata = {"EXISTS_DEFAULT": absent}
+                problem = F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}."))
+                column = F.when(column == F.expr(absent), F.raise_error(problem)).otherwise(column)
+            columns.append(column.alias(field.name))
+        declared = self._spark.read.options(**options).schema(schema).parquet(path)
+        if _has_files(declared):
+            found = self._spark.read.options(**options).parquet(path, mergeSchema=True)
+            _refuse_other_columns(path, set(declared.dtypes), found)
+        return declared.where(chosen).select(*columns, _file_id())
 
     def _read_json_lines(self, path: str, chosen: Column) -> DataFrame:
         schema = StructType.fromDDL(INPUTS["responses"])
@@ -104,6 +123,26 @@ class CaptureFiles:
         return responses.drop("misfit")
 
 
+def _has_files(scan: DataFrame) -> bool:
+    return len(scan._jdf.inputFiles()) > 0
+
+
+def _changed_within(first: int, last: int) -> dict[str, str]:
+    """The options of a scan of the files that were last changed in these seconds of Unix time."""
+    after, before = (datetime(1970, 1, 1) + timedelta(seconds=s) for s in (first - 1, last + 1))
+    bounds = {"modifiedAfter": after.isoformat(), "modifiedBefore": before.isoformat()}
+    return {**bounds, "timeZone": "UTC"}
+
+
+def _refuse_other_columns(path: str, expected: set[tuple[str, str]], found: DataFrame) -> None:
+    # Times that were written without a zone are UTC and read as such.
+    actual = {(name, dtype.removesuffix("_ntz")) for name, dtype in found.dtypes}
+    if expected != actual:
+        raise CaptureSchemaError(
+            f"{path} lacks {sorted(expected - actual)} and has {sorted(actual - expected)}."
+        )
+
+
 def _file_id() -> Column:
     changed = F.unix_micros("_metadata.file_modification_time")
     identity = F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed)

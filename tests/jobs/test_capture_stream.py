@@ -4,10 +4,12 @@ import os
 import shutil
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagemill.plans.crawling.captures import capture_import
+from pagemill.sources.capture_files import CaptureSchemaError
 from pagemill.sources.folders import Folder
 from pagemill.sources.tables import Table
 from pagemill.sources.warehouse import Warehouse
@@ -49,19 +51,33 @@ def test_imported_files_are_not_read_again_unless_they_change(spark, awkward, tm
     deliver(awkward, ["responses"], inbox, [0, 1], of=3)
     first, second = (inbox / f"responses.parquet/{n}.parquet" for n in range(2))
     shutil.copy(first, second)
+    os.utime(first, (0, 0))
     capture_import(spark, str(inbox), files_per_import=1, warehouse=root)
     assert len(list(tmp_path.glob("warehouse/responses/part=*"))) == 1
 
-    # Ruins the rows of a file on purpose, but keeps its footer, size and time.
-    stat, content = first.stat(), first.read_bytes()
-    footer = int.from_bytes(content[-8:-4], "little") + 8
-    first.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+    # Ruins a file on purpose, its footer too, but keeps its size and time.
+    stat = first.stat()
+    first.write_bytes(b"\xff" * stat.st_size)
     os.utime(first, ns=(stat.st_atime_ns, stat.st_mtime_ns))
     deliver(awkward, ["responses"], inbox, [1, 2], of=3)
 
     assert_rows(capture_import(spark, str(inbox), warehouse=root), verdicts(awkward))
 
 
+@pytest.mark.parametrize("column", ["final_url", "status", "body", "content"])
+def test_a_file_that_lacks_a_column_is_refused_among_whole_ones(spark, awkward, tmp_path, column):
+    log, inbox, root = awkward.table("responses"), tmp_path / "inbox", str(tmp_path / "warehouse")
+    inbox.mkdir()
+    pq.write_table(log[:100], inbox / "early.parquet")
+    pq.write_table(log[100:].drop_columns(column), inbox / "late.parquet")
+    with pytest.raises(CaptureSchemaError, match=f"late.parquet lacks the column {column}"):
+        capture_import(spark, "", files=[str(inbox)], warehouse=root)
+    assert not Warehouse(spark, root)["captures"].exists()
+
+    pq.write_table(log[100:], inbox / "late.parquet")
+    assert_rows(capture_import(spark, "", files=[str(inbox)], warehouse=root), verdicts(awkward))
+
+
 def test_a_stream_takes_each_finished_append_once(spark, tmp_path):
     store, taken = Warehouse(spark, str(tmp_path)), []
     table = Table(spark, str(tmp_path / "a log"), "id BIGINT, sort STRING", partition_by=["sort"])
