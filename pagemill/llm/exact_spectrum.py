@@ -4,7 +4,7 @@ The matrix is a scatter of Python integers, so it is symmetric and has no negati
 polynomial is found modulo many primes, which Spark deals out to tasks, and put together by Chinese
 remaindering. Counting roots in exact arithmetic then tells the rank and every multiplicity without
 a tolerance. Each root's eigenvectors are the null space of the shifted matrix, found by inverse
-iteration in long decimals, again in tasks. All sizes here depend on the dimension alone.
+iteration. Tasks share out the roots by rank. All sizes here depend on the dimension alone.
 """
 
 import decimal
@@ -18,10 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from pagemill.llm.arrays import Lists
-
 _ROOT_BITS = 128
 _ITERATIONS = 3
+_CORRECTIONS = 12
 
 
 class Root(NamedTuple):
@@ -40,14 +39,20 @@ def leading_eigenpairs(
 
     The largest entry of each vector is positive.
     """
-    roots = largest_roots(characteristic_polynomial(spark, matrix), count) if matrix.any() else []
-    if not roots:
+    if count < 1 or not matrix.any():
         return [], np.zeros((0, len(matrix)))
-    spaces = _in_tasks(spark, null_space, matrix, roots, "DOUBLE").values.reshape(-1, len(matrix))
-    vectors = np.linalg.qr(spaces[:count].T).Q.T
+    given = matrix, characteristic_polynomial(spark, matrix)
+    fields = "value STRING, vector ARRAY<DOUBLE>"
+    pairs = _in_tasks(spark, _eigenpairs, given, min(count, len(matrix)), fields)[:count]
+    vectors = np.linalg.qr(np.stack(pairs["vector"].to_numpy()).T).Q.T
     signs = np.sign(vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)])
-    values = [root.high for root in roots for _ in range(root.multiplicity)]
-    return values[:count], vectors * signs[:, None]
+    return list(map(Fraction, pairs["value"].to_pylist())), vectors * signs[:, None]
+
+
+def _eigenpairs(matrix: np.ndarray, polynomial: Sequence[int], ranks: range) -> Iterator[dict]:
+    for root in largest_roots(polynomial, ranks.stop, skip=ranks.start):
+        for rank, vector in enumerate(null_space(matrix, root), start=root.rank):
+            yield {"id": rank, "value": str(root.high), "vector": vector}
 
 
 def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[int]:
@@ -61,12 +66,17 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
         if (modulus := modulus * prime) > 2 * bound:
             break
     total = np.zeros(size + 1, object)
-    for prime, residues in zip(primes, _in_tasks(spark, polynomial_modulo, matrix, primes, "LONG")):
+    found = _in_tasks(spark, _residues, (matrix, primes), len(primes), "residues ARRAY<LONG>")
+    for prime, residues in zip(primes, found["residues"].to_numpy()):
         others = modulus // prime
         total += residues.astype(object) * (others * pow(others, -1, prime))
     return ((total + bound) % modulus - bound).tolist()
 
 
+def _residues(matrix: np.ndarray, primes: Sequence[int], numbers: range) -> Iterator[dict]:
+    return ({"id": n, "residues": polynomial_modulo(matrix, primes[n])} for n in numbers)
+
+
 def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     """The polynomial modulo a prime so small that a row of products adds up within 63 bits."""
     size, upper = len(matrix), _hessenberg((matrix % prime).astype(np.int64), prime)
@@ -95,19 +105,21 @@ def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
     return matrix
 
 
-def largest_roots(polynomial: Sequence[int], count: int) -> list[Root]:
+def largest_roots(polynomial: Sequence[int], count: int, skip: int = 0) -> list[Root]:
     """Narrow intervals around the largest positive roots, until ``count`` roots are in them.
 
     All roots must be real and none negative. Roots too close to part in 128 bits count as one.
+    An interval whose rank is below ``skip`` is left out, so tasks can share the work by ranks.
     """
     top = Fraction(1 << abs(polynomial[1]).bit_length())
     roots, waiting = [], [Root(Fraction(0), top, _roots_above(polynomial, Fraction(0)), 0)]
     while waiting and waiting[-1].rank < count:
         low, high, inside, rank = interval = waiting.pop()
-        if not inside:
+        if not inside or rank + inside <= skip:
             continue
         if (high - low) * 2**_ROOT_BITS <= low:
-            roots.append(interval)
+            if rank >= skip:
+                roots.append(interval)
             continue
         middle = (low + high) / 2
         if inside > 1:
@@ -136,9 +148,49 @@ def _taylor_terms(polynomial: Sequence[int], point: Fraction) -> Iterator[int]:
 
 
 def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
-    """One after another, vectors that span the eigenspace of a root."""
-    spread = math.ceil(matrix.trace() / root.low).bit_length()
-    with decimal.localcontext(prec=math.ceil((2 * _ROOT_BITS + spread) * math.log10(2))):
+    """Rows that span the eigenspace of a root, as precisely as its interval defines that."""
+    bits = 2 * _ROOT_BITS + math.ceil(matrix.trace() / root.low).bit_length()
+    start = np.random.default_rng(root.rank).normal(size=(len(matrix), root.multiplicity))
+    vectors = _by_exact_residuals(matrix, root, start, bits)
+    if vectors is None:
+        vectors = _in_long_decimals(matrix, root, start, bits)
+    return (vectors / np.abs(vectors).max(axis=0)).T.astype(float)
+
+
+def _by_exact_residuals(
+    matrix: np.ndarray, root: Root, start: np.ndarray, bits: int
+) -> np.ndarray | None:
+    """Inverse iteration that solves in doubles, for corrections to vectors of long integers.
+
+    Only the residuals need long arithmetic, at a cost of the dimension squared. They also prove
+    the result. There is none if doubles cannot tell the root from its neighbours.
+    """
+    to_integers, (size, width) = np.vectorize(int, [object]), start.shape
+    trace, (top, bottom) = matrix.trace(), root.high.as_integer_ratio()
+    shifted = matrix.astype(float) / float(trace) - float(root.high / trace) * np.eye(size)
+    # A border makes the matrix regular. Solving for the border is a step of inverse iteration.
+    border, corner = start, np.zeros((width, width))
+    for _ in range(2):
+        try:
+            inverse = np.linalg.inv(np.block([[shifted, border], [border.T, corner]]))
+        except np.linalg.LinAlgError:
+            return None
+        border = np.linalg.qr(inverse[:size, size:]).Q
+    vectors = to_integers(border * 2.0**64) << bits
+    for _ in range(_CORRECTIONS):
+        residuals = matrix @ vectors - vectors * top // bottom
+        errors, lengths = np.abs(residuals).max(axis=0), np.abs(vectors).max(axis=0)
+        if (errors < lengths * 2 * size * (root.high - root.low)).all():
+            return vectors
+        unit = max(errors) + 1
+        steps = inverse[:size, :size] @ (residuals / unit).astype(float)
+        vectors = vectors - to_integers(steps * 2.0**64) * unit // (trace << 64)
+    return None
+
+
+def _in_long_decimals(matrix: np.ndarray, root: Root, start: np.ndarray, bits: int) -> np.ndarray:
+    """Inverse iteration that suits any root, with long arithmetic of the dimension cubed."""
+    with decimal.localcontext(prec=math.ceil(bits * math.log10(2))):
         # Just beside the root, the shifted matrix is all but singular and can still be solved.
         shift = root.high + (root.high - root.low) / 3
         to_decimals = np.vectorize(decimal.Decimal, [object])
@@ -146,12 +198,11 @@ def null_space(matrix: np.ndarray, root: Root) -> np.ndarray:
         diagonal = np.diag_indices(len(matrix))
         shifted[diagonal] -= decimal.Decimal(shift.numerator) / shift.denominator
         solve = _solver(shifted)
-        start = np.random.default_rng(root.rank).normal(size=(len(matrix), root.multiplicity))
         vectors = to_decimals(start)
         for _ in range(_ITERATIONS):
             vectors = solve(vectors)
             vectors /= np.abs(vectors).max(axis=0)
-        return vectors.T.astype(float).ravel()
+        return vectors
 
 
 def _solver(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
@@ -181,17 +232,18 @@ def _primes_below(limit: int) -> Iterator[int]:
 
 
 def _in_tasks(
-    spark: SparkSession, compute: Callable, matrix: np.ndarray, items: Sequence, number_type: str
-) -> Lists:
-    """The array ``compute(matrix, item)`` for each item."""
-    shared = spark.sparkContext.broadcast(matrix)
+    spark: SparkSession, compute: Callable, given: tuple, count: int, fields: str
+) -> pa.Table:
+    """In order of ``id``, the rows of ``compute(*given, numbers)`` for ranges up to ``count``."""
+    shared = spark.sparkContext.broadcast(given)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [compute(shared.value, items[n]) for n in batch["id"].to_pylist()]
-            yield batch.append_column("numbers", pa.array(results))
+            first = batch["id"][0].as_py()
+            if rows := list(compute(*shared.value, range(first, first + len(batch)))):
+                yield pa.RecordBatch.from_pylist(rows)
 
-    numbers = spark.range(0, len(items), 1, min(len(items), spark.sparkContext.defaultParallelism))
-    found = numbers.mapInArrow(run, f"id LONG, numbers ARRAY<{number_type}>").toArrow()
+    numbers = spark.range(0, count, 1, min(count, spark.sparkContext.defaultParallelism))
+    found = numbers.mapInArrow(run, f"id LONG, {fields}").toArrow()
     shared.destroy()
-    return Lists.from_arrow(found.sort_by("id")["numbers"])
+    return found.sort_by("id")

@@ -5,9 +5,10 @@ scatter matrix, and :mod:`pagemill.llm.exact_spectrum` finds its components. Eac
 counts once, so that a text with very many copies does not become a component of its own.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pagemill.scratch import materialize_and_measure, scratch_scope
 _GRID_END = 2.0**61
 # With so many rows, doubles add up the products of digits of so many bits without rounding.
 _BLOCK_ROWS, _DIGIT_BITS = 1 << 12, 20
+# The sums of so many blocks add up within 64 bits, so a task hands few matrices to Spark.
+_SUMMED_BLOCKS = 256
 
 
 @dataclass(frozen=True)
@@ -77,7 +80,7 @@ def fit_whitening(
     components are some orthonormal basis of their space, the same in every run.
 
     The rows are scanned and shuffled once. The work after that grows with the fourth power of the
-    dimension, which suits up to a few hundred dimensions.
+    dimension, and is shared out among the tasks.
     """
     spark = rows.sparkSession
     vectors = rows.where(_is_usable(column)).select(_on_grid(column, scale).alias("vector"))
@@ -165,12 +168,19 @@ def _added_up(
 ) -> Iterator[tuple]:
     """Per key and cell, the sum of the matrices that ``terms`` yields for blocks of vectors."""
 
-    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for piece in pieces(batches, column="vector"):
             for start in range(0, len(piece), _BLOCK_ROWS):
-                block = _as_matrix(piece["vector"][start : start + _BLOCK_ROWS], size)
+                yield _as_matrix(piece["vector"][start : start + _BLOCK_ROWS], size)
+
+    def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, numbered in groupby(enumerate(blocks(batches)), lambda n: n[0] // _SUMMED_BLOCKS):
+            sums = defaultdict(int)
+            for _, block in numbered:
                 for key, matrix in terms(block):
-                    yield pa.record_batch({"key": [key], "cells": [matrix.ravel()]})
+                    sums[key] += matrix
+            for key, matrix in sums.items():
+                yield pa.record_batch({"key": [key], "cells": [matrix.ravel()]})
 
     totals = (
         vectors.mapInArrow(of_blocks, f"key LONG, cells ARRAY<{term_type}>")

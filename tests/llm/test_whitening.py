@@ -5,6 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from pagemill.llm import exact_spectrum
 from pagemill.llm.exact_spectrum import characteristic_polynomial, largest_roots, leading_eigenpairs
 from pagemill.llm.jobs import whitened_embeddings
 from pagemill.llm.whitening import fit_whitening
@@ -42,6 +43,8 @@ def test_close_repeated_and_zero_roots_are_counted_exactly():
     for root, exact in zip(roots, (10**30 + 1, 10**30, 64, 1)):
         assert exact * (1 - Fraction(1, 2**127)) < root.low < exact <= root.high
     assert largest_roots(polynomial.tolist(), 3) == roots[:3]
+    by_rank = [largest_roots(polynomial.tolist(), rank + 1, skip=rank) for rank in range(8)]
+    assert sum(by_rank, []) == roots
 
 
 def test_eigenvectors_are_right_where_doubles_see_a_tie(spark):
@@ -52,6 +55,32 @@ def test_eigenvectors_are_right_where_doubles_see_a_tie(spark):
     assert np.abs(vectors) == pytest.approx(np.abs(turn.astype(float)) / 3, abs=1e-15)
 
 
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_exact_residuals_give_the_spaces_that_long_decimals_give(monkeypatch, repeats):
+    entries = np.random.default_rng(3).integers(-(2**40), 2**40, (9, 6)).astype(object)
+    matrix = np.kron(np.eye(repeats, dtype=int), entries.T @ entries)
+    roots = largest_roots(by_traces(matrix), len(matrix))
+
+    def projectors(without):
+        with monkeypatch.context() as patch:
+            patch.setattr(exact_spectrum, without, lambda *_: None)
+            bases = [np.linalg.qr(exact_spectrum.null_space(matrix, root).T).Q for root in roots]
+        return np.array([basis @ basis.T for basis in bases])
+
+    assert [root.multiplicity for root in roots] == [repeats] * 6
+    expected = projectors(without="_by_exact_residuals")
+    assert projectors(without="_in_long_decimals") == pytest.approx(expected, abs=1e-13)
+
+
+def test_all_components_of_wide_vectors_in_many_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    vectors = np.random.default_rng(4).normal(size=(600, 128)) * np.geomspace(8, 0.1, 128)
+    model = fit_whitening(embeddings(spark, vectors.tolist()))
+    variances = np.linalg.eigvalsh(np.cov(np.floor(256 * vectors).T, bias=True))
+    assert model.variances == pytest.approx(variances[::-1], rel=1e-10)
+    assert model.identity_error < 1e-12
+
+
 def test_job_equals_numpy(spark, samples):
     rows = read_rows(samples / "sf0.01", "embeddings")
     grid = np.floor(256 * np.array([row["embedding"] for row in rows])).astype(np.int64)
