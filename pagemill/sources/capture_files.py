@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from pagemill.operators.unions import union_all
 from pagemill.scratch import materialize_and_measure
@@ -16,7 +16,7 @@ from pagemill.sources.schemas import INPUTS
 _REQUIRED = ("seq", "url", "kind", "fetched_at")
 _JSON_FILES = "*.{json,jsonl,json.gz,jsonl.gz}"
 # By type, the column default that Spark reads where a Parquet file lacks an optional column.
-_ABSENT = {"int": "-2147483647", "string": "'(no such column 7f3c91d2)'", "binary": "X'007F3C91D2'"}
+_ABSENT = {"int": "-2147483647", "string": "'(no such column 7f3c91d2)'"}
 
 
 class CaptureSchemaError(ValueError):
@@ -88,20 +88,22 @@ class CaptureFiles:
         return has_files
 
     def _read_parquet(self, path: str, chosen: Column, **options: str) -> DataFrame:
-        schema, columns = StructType.fromDDL(INPUTS["responses"]), []
-        for field in schema:
-            column = F.col(field.name)
+        scanned, columns = StructType(), []
+        for field in StructType.fromDDL(INPUTS["responses"]):
+            # The reader takes no default for bytes. As a string, they pass through it unchanged.
+            read_as = StringType() if field.dataType == BinaryType() else field.dataType
+            column, default = F.col(field.name), {}
             if field.name not in _REQUIRED:
-                absent = _ABSENT[field.dataType.simpleString()]
-                field.metadata = {"EXISTS_DEFAULT": absent}
+                absent = default["EXISTS_DEFAULT"] = _ABSENT[read_as.simpleString()]
                 problem = F.concat("_metadata.file_path", F.lit(f" lacks the column {field.name}."))
                 column = F.when(column == F.expr(absent), F.raise_error(problem)).otherwise(column)
-            columns.append(column.alias(field.name))
-        declared = self._spark.read.options(**options).schema(schema).parquet(path)
-        if _has_files(declared):
+            scanned.add(field.name, read_as, metadata=default)
+            columns.append(column.cast(field.dataType).alias(field.name))
+        files = self._spark.read.options(**options).schema(scanned).parquet(path)
+        if _has_files(files):
             found = self._spark.read.options(**options).parquet(path, mergeSchema=True)
-            _refuse_other_columns(path, set(declared.dtypes), found)
-        return declared.where(chosen).select(*columns, _file_id())
+            _refuse_other_columns(path, set(files.select(*columns).dtypes), found)
+        return files.where(chosen).select(*columns, _file_id())
 
     def _read_json_lines(self, path: str, chosen: Column) -> DataFrame:
         schema = StructType.fromDDL(INPUTS["responses"])
