@@ -6,6 +6,7 @@ import zlib
 from contextlib import suppress
 from typing import NamedTuple
 
+import pyarrow as pa
 import zstandard
 
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r?\n")
@@ -14,6 +15,7 @@ _ZLIB_WINDOWS = {"gzip": (31,), "x-gzip": (31,), "deflate": (15, -15)}
 _GZIP_MAGIC = b"\x1f\x8b"
 # So few packed bytes cannot unpack to more than some megabytes at once.
 _ZSTD_STEP = 256
+_BROTLI_STEP = 4096
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w:-]+)""", re.IGNORECASE)
 # A tag that can be read as ASCII is wrong if it claims UTF-16 or UTF-32.
 _META_CHARSET = re.compile(
@@ -53,15 +55,22 @@ def unchunked(payload: bytes, transfer_encoding: str) -> Body:
 
 
 def unpacked(body: Body, content_encoding: str, max_bytes: int) -> Body:
-    """Decompress a body, unless that makes it ``too_large`` or it is ``undecodable``."""
-    if content_encoding.lower() in ("", "identity") or not body.data:
-        return body
-    if content_encoding.lower() == "zstd":
+    """Undo each listed compression, unless the body gets ``too_large`` or is ``undecodable``."""
+    for coding in reversed(content_encoding.lower().replace(",", " ").split()):
+        if coding != "identity" and body.data:
+            body = _decompressed(body.data, coding, max_bytes)
+    return body
+
+
+def _decompressed(packed: bytes, coding: str, max_bytes: int) -> Body:
+    if coding == "br":
+        return _from_brotli(packed, max_bytes)
+    if coding == "zstd":
         with suppress(zstandard.ZstdError):
-            return _from_zstd(body.data, max_bytes)
-    for window in _ZLIB_WINDOWS.get(content_encoding.lower(), ()):
+            return _from_zstd(packed, max_bytes)
+    for window in _ZLIB_WINDOWS.get(coding, ()):
         with suppress(zlib.error):
-            return _inflated(body.data, window, max_bytes)
+            return _inflated(packed, window, max_bytes)
     raise Unreadable("undecodable")
 
 
@@ -90,6 +99,24 @@ def _from_zstd(packed: bytes, max_bytes: int) -> Body:
     return Body(bytes(data), frame.eof)
 
 
+def _from_brotli(packed: bytes, max_bytes: int) -> Body:
+    """A read that fails gives nothing, so the end of a cut-off body is read again byte by byte."""
+    data, is_whole = bytearray(), False
+    for step in (_BROTLI_STEP, 1):
+        with suppress(OSError), pa.input_stream(pa.py_buffer(packed), "brotli") as stream:
+            stream.read(len(data))
+            while piece := stream.read(step):
+                data += piece
+                if len(data) > max_bytes:
+                    raise Unreadable("too_large")
+            is_whole = True
+            break
+    # The format has no signature, and many single bytes are an empty stream.
+    if not data and len(packed) > 1:
+        raise Unreadable("undecodable")
+    return Body(bytes(data), is_whole)
+
+
 def decoded(data: bytes, content_type: str, is_html: bool) -> tuple[str, bool]:
     """The text, and whether it needed no replacement character."""
     encoding = _encoding(data, content_type, is_html)

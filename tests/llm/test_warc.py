@@ -7,6 +7,7 @@ import json
 from html.parser import HTMLParser
 from random import Random
 
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -103,6 +104,24 @@ def test_encodings_and_damage(spark):
     assert derive_records(records(spark, [])).collect() == []
 
 
+def test_brotli_bodies_and_those_that_are_compressed_twice(spark):
+    def brotli(data):
+        return pa.compress(data, "brotli", asbytes=True)
+
+    # This stream holds its text as it is, so a cut leaves a known part of it.
+    stored, br = b"\x8b\x05\x80first second\x03", "Content-Encoding: br"
+    expected = {
+        response(brotli("<p>Grüße</p>".encode()), br): (None, "Grüße"),
+        response(brotli(b""), br): (None, ""),
+        response(brotli(b"0" * 5000), br): ("too_large",),
+        response(stored, br): (None, "first second"),
+        response(stored[: stored.index(b" second")], br): ("cut_off", "first"),
+        response(b"<html>not packed</html>", br): ("undecodable",),
+        response(brotli(gzip.compress(b"twice")), "Content-Encoding: gzip, BR"): (None, "twice"),
+    }
+    assert outcomes(spark, expected) == list(expected.values())
+
+
 def test_no_part_of_a_payload_is_lost_unnoticed(spark):
     gzipped, chunked = "Content-Encoding: gzip", "Transfer-Encoding: chunked"
     stored, zstd = gzip.compress(b"first second", compresslevel=0), "Content-Encoding: zstd"
