@@ -125,7 +125,11 @@ def high_entropy_stretch(candidate: Column, characters: CharacterClass) -> Colum
 
     With ``mass`` the sum of ``n * log2(n)`` over a window's character counts, its entropy is
     ``log2(window) - mass / window``, so each step changes just two terms. The counts are packed
-    into a few longs, and a long candidate is read in pieces that overlap by one window.
+    into a few longs.
+
+    A long candidate is read in overlapping pieces, from both ends inwards. Once a window is as
+    evenly mixed as the candidate's characters allow, a piece between the first and the last find
+    can change none of the three results. So an inline image costs little more than its two ends.
     """
     # The first window is filled with spaces, so that a character leaves at every step.
     window, alphabet = characters.window, f" {characters.alphabet}"
@@ -159,22 +163,56 @@ def high_entropy_stretch(candidate: Column, characters: CharacterClass) -> Colum
 
         return let(state.mass - growth[count(state, leaving) - 1] + growth[joined], judged)
 
-    def slide(state: Column, piece: Column) -> Column:
+    counts = F.lit([window] + [0] * (len(alphabet) // per_long)).cast("array<long>")
+    mass, unset = F.lit(masses[window]).cast("long"), F.lit(None).cast("int")
+    blank = _state(counts, mass, F.lit(0), unset, unset, mass)
+
+    def slide(piece: Column) -> Column:
         def over(slots: Column) -> Column:
             places = F.sequence(F.lit(window), F.size(slots) - 1)
-            return F.aggregate(places, state, lambda s, at: step(s, slots[at - window], slots[at]))
+            return F.aggregate(places, blank, lambda s, at: step(s, slots[at - window], slots[at]))
 
-        return let(F.transform(F.split(piece, ""), slot), over)
+        return let(F.transform(F.split(F.concat(F.lit(" " * window), piece), ""), slot), over)
 
     def finish(state: Column) -> Column:
         peak = F.round(math.log2(window) - state.least / (window * _BIT), 9).alias("peak")
         return F.struct(state["first"].alias("first"), state["last"].alias("last"), peak)
 
-    counts = F.lit([window] + [0] * (len(alphabet) // per_long)).cast("array<long>")
-    mass, unset = F.lit(masses[window]).cast("long"), F.lit(None).cast("int")
-    overlapping = F.lit(f"(?=(.{{{window + 1},{window + _PIECE}}})).{{1,{_PIECE}}}")
-    pieces = F.regexp_extract_all(F.concat(F.lit(" " * window), candidate), overlapping, 1)
-    return F.aggregate(pieces, _state(counts, mass, F.lit(0), unset, unset, mass), slide, finish)
+    def read(pieces: Column, lowest: Column) -> Column:
+        def visit(found: Column, number: Column) -> Column:
+            start = number * _PIECE
+            is_enclosed = (found["first"] <= start) & (found["last"] >= start + _PIECE + window)
+            is_settled = (found.least == lowest) & (is_enclosed | (lowest > most_mass))
+            merged = let(slide(pieces[number]), lambda more: _merged(found, more, start))
+            return F.when(is_settled, found).otherwise(merged)
+
+        return F.aggregate(_from_both_ends(pieces), blank, visit, finish)
+
+    def in_pieces(pieces: Column) -> Column:
+        used = F.filter(F.split(F.lit(characters.alphabet), ""), lambda c: candidate.contains(c))
+        evenest = [sum(masses[(window + n) // k] for n in range(k)) for k in range(window + 1)]
+        lowest = F.lit(evenest)[F.least(F.size(used), F.lit(window))]
+        return let(F.when(F.size(pieces) > 1, lowest), lambda bound: read(pieces, bound))
+
+    overlapping = F.lit(f"(?=(.{{{window},{window - 1 + _PIECE}}})).{{1,{_PIECE}}}")
+    return let(F.regexp_extract_all(candidate, overlapping, 1), in_pieces)
+
+
+def _from_both_ends(values: Column) -> Column:
+    """The places of an array: the first, the last, the second and so on."""
+
+    def place(_: Column, turn: Column) -> Column:
+        inwards = F.shiftright(turn, 1)
+        return F.when(turn % 2 == 0, inwards).otherwise(F.size(values) - 1 - inwards)
+
+    return F.transform(values, place)
+
+
+def _merged(found: Column, more: Column, start: Column) -> Column:
+    """What was ``found`` so far, with ``more`` from a piece that begins at ``start``."""
+    first = F.least(found["first"], start + more["first"])
+    last = F.greatest(found["last"], start + more["last"])
+    return _state(more.counts, more.mass, more.end, first, last, F.least(found.least, more.least))
 
 
 def _state(*fields: Column) -> Column:

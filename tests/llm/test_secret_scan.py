@@ -56,10 +56,16 @@ def test_report_equals_plain_regexes(spark, samples, tmp_path):
 def test_incremental_entropy_equals_recounting(spark, characters):
     random, window = Random(1), characters.window
 
-    def run(variety: int) -> str:
-        return "".join(random.choices(characters.alphabet[-variety:], k=random.randrange(10, 50)))
+    def run(variety: int, length: int = 0) -> str:
+        length = length or random.randrange(10, 50)
+        return "".join(random.choices(characters.alphabet[-variety:], k=length))
 
     texts = [run(2) + run(random.choice([3, 99])) + run(random.choice([2, 99])) for _ in range(60)]
+    # Long ones: a key on each side of a border between pieces, and pieces that need no reading.
+    texts += [run(1, before) + run(99, 21) + run(2, 2000) for before in range(1000, 1030)]
+    texts += [run(variety, 9000) for variety in (1, 2, 16, 99)]
+    texts += [run(2, 2500) + run(99, 6000) + run(3, 2500) + run(99, 30) + run(2, 3500)]
+    texts += [run(16, 9000) + characters.alphabet + run(16, 9000)]
     stretch = high_entropy_stretch(F.col("text"), characters)
     for text, found in documents(spark, texts).select("text", stretch).collect():
         entropies = {}
