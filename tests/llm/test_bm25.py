@@ -1,12 +1,14 @@
 """Sharded, pruned search against scoring every document."""
 
+from cProfile import Profile
+from pstats import Stats
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from pagemill.llm.arrays import Lists
+from pagemill.llm.arrays import Lists, offsets
 from pagemill.llm.block_max import Hits, Scoring, Shard, index_shard, terms_of
 from pagemill.llm.bm25 import build_index, search
 from pagemill.llm.jobs import similar_documents
@@ -91,6 +93,23 @@ def test_the_highest_threshold_skips_short_lists_and_changes_no_hit(k1, b):
     assert informed.postings_read < 0.5 * blind.postings_read
 
 
+def test_a_query_that_a_shard_cannot_help_takes_few_steps():
+    texts = zipf_texts(1000)
+    shard, query = open_shard(texts, Scoring(3, 1.2, 0.75, 100))
+    words, random = sorted(set(" ".join(texts).split())), Random(2)
+    asked = [query(" ".join(["w1", "w2", *random.sample(words, 60)])).values for _ in range(300)]
+    queries = Lists(np.concatenate(asked), offsets(np.array([*map(len, asked)])))
+    shard.search_all(queries, together := [Hits(3) for _ in asked])
+    for terms, hits in zip(asked, together):
+        shard.search(terms, alone := Hits(len(texts)))
+        assert hits.doc_ids.tolist() == alone.doc_ids[:3].tolist()
+
+    beaten, profile = [Hits(3, 1.2 * hits.scores[0]) for hits in together], Profile()
+    profile.runcall(shard.search_all, queries, beaten)
+    assert not any(len(hits.doc_ids) for hits in beaten)
+    assert Stats(profile).total_calls < 30 * len(asked)
+
+
 def test_more_query_blocks_take_no_more_jobs_and_nothing_reaches_the_driver(spark, monkeypatch):
     texts, context = zipf_texts(60), spark.sparkContext
     index, asked = build_index(documents(spark, texts)), table(spark, [*enumerate(texts)], QUERIES)
