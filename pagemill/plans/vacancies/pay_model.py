@@ -2,14 +2,15 @@
 
 import math
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.text import match_key, words
 from pagemill.plans.vacancies.collection import rouble_offer, standing
-from pagemill.scratch import materialize_and_measure
+from pagemill.scratch import materialize, materialize_and_measure
 from pagemill.sources.inputs import read_input
 from pagemill.sources.models import Report, hashed_terms, load_model, publish_model, train_or_test
 from pagemill.sources.warehouse import Warehouse
@@ -22,6 +23,7 @@ _IMPLAUSIBLE_FACTOR = 30
 _IMPLAUSIBLE_WEIGHT = 1e-6
 _LOG_OF_LARGEST_AMOUNT = math.log(2**63)
 _UNTIL_CONVERGED = 2**31 - 1
+_ALL_SLOTS = 2**31 - 1
 
 
 def pay_examples(collection: DataFrame) -> DataFrame:
@@ -50,18 +52,37 @@ def pay_examples(collection: DataFrame) -> DataFrame:
 def train_pay_model(
     train: DataFrame, rows: int, typical_label: float, hash_width: int | None = None
 ) -> PipelineModel:
-    """A ridge regression of log pay, in which each word, employer and board is a factor."""
+    """A ridge regression of log pay, in which each word, employer and board is a factor.
+
+    Each step of the solver moves all coefficients, so only the hash slots that are in use get one.
+    A slot that implausible amounts alone use gets none: its factor would be 1 to within a trifle,
+    and its tiny variance would multiply the number of steps.
+    """
     plausible = F.abs(F.col("label") - typical_label) < math.log(_IMPLAUSIBLE_FACTOR)
     weighted = train.withColumn("weight", F.when(plausible, 1.0).otherwise(_IMPLAUSIBLE_WEIGHT))
     terms, _ = hashed_terms(train, hash_width)
+    hashed, full_weight = materialize_and_measure(
+        _with_slots(weighted, terms).select("label", "weight", "slots"), F.max("weight")
+    )
+    numbering = CountVectorizer(inputCol="slots", outputCol="factors", vocabSize=_ALL_SLOTS)
+    factors = numbering.fit(hashed.where(F.col("weight") == full_weight))
     regression = LinearRegression(
+        featuresCol="factors",
         weightCol="weight",
         solver="l-bfgs",
         regParam=0.5 / rows,
         standardization=False,
         maxIter=_UNTIL_CONVERGED,
     )
-    return Pipeline(stages=[terms, regression]).fit(weighted)
+    # As a table without metadata, the rows reach the solver's many tasks with no list of slots.
+    numbered = materialize(factors.transform(hashed).drop("slots").withMetadata("factors", {}))
+    return PipelineModel([terms, factors, regression.fit(numbered)])
+
+
+def _with_slots(examples: DataFrame, hashing: HashingTF) -> DataFrame:
+    """Add the hashed ``features``, and the ``slots`` that they fill."""
+    slots = F.unwrap_udt("features")["indices"].cast("array<string>")
+    return hashing.transform(examples).withColumn("slots", slots)
 
 
 def with_estimates(examples: DataFrame, model: PipelineModel) -> DataFrame:
@@ -71,7 +92,9 @@ def with_estimates(examples: DataFrame, model: PipelineModel) -> DataFrame:
     hide the order in which a cluster happened to add up the gradients.
     """
     finite = F.greatest(F.lit(0.0), F.least("prediction", F.lit(_LOG_OF_LARGEST_AMOUNT)))
-    return model.transform(examples).withColumn("estimate", F.exp(F.round(finite, 2)))
+    hashing, *regression = model.stages
+    predicted = PipelineModel(regression).transform(_with_slots(examples, hashing))
+    return predicted.withColumn("estimate", F.exp(F.round(finite, 2)))
 
 
 def pay_estimate_model(
