@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -21,6 +22,8 @@ from pagemill.operators.fields import Field, Items, Read, Spec, check_spec
 BatchFilter = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 _RAW = "_raw"
+# As Python objects, the values of a page can fill many times its markup.
+_PIECE_BYTES = 1 << 20
 
 
 def extract(
@@ -86,9 +89,12 @@ def _extract(
             return readers[kind](Outline(Element("") if markup is None else parse(markup)), 0)
 
         for batch in map(thin_out, batches) if thin_out else batches:
-            kinds = batch[by].to_pylist() if by else [None] * len(batch)
-            raw = [read(kind, markup.as_py()) for kind, markup in zip(kinds, batch[html])]
-            yield batch.drop_columns([html]).append_column(_RAW, pa.array(raw, arrow_type))
+            for piece in _pieces(batch, html):
+                kinds = piece[by].to_pylist() if by else [None] * len(piece)
+                raw = [read(kind, markup.as_py()) for kind, markup in zip(kinds, piece[html])]
+                yield piece.drop_columns([html]).append_column(_RAW, pa.array(raw, arrow_type))
+            # Workers outlive their tasks, and Arrow would otherwise hold on to its high-water mark.
+            pa.default_memory_pool().release_unused()
 
     schema = StructType([*carried, StructField(_RAW, raw_type)])
     parsed = pages.mapInArrow(read_pages, schema)
@@ -96,6 +102,17 @@ def _extract(
     return parsed.select(*(field.name for field in carried), *finished)
 
 
+def _pieces(batch: pa.RecordBatch, html: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch after every ``_PIECE_BYTES`` of markup. A page stays whole."""
+    start = size = 0
+    lengths = pc.binary_length(batch[html].cast(pa.large_binary())).to_pylist()
+    for end, length in enumerate(lengths, start=1):
+        size += length or 0
+        if size >= _PIECE_BYTES or end == len(batch):
+            yield batch[start:end]
+            start, size = end, 0
+
+
 def _refuse_clashes(spec: Spec, taken: Sequence[str]) -> None:
     if clashes := sorted(set(spec) & set(taken)):
         raise ValueError(f"These field names are already taken by columns: {clashes}")

@@ -1,5 +1,6 @@
 """Specs are checked before any page is read."""
 
+import pyarrow as pa
 import pytest
 
 from pagemill.operators.extract import extract, extract_by_kind, extract_items
@@ -44,3 +45,20 @@ def test_each_kind_is_read_with_its_own_nested_spec(pages):
         "kind", "rows.name", "rows[0].parts.value", "all"
     )
     assert_rows(found, [("list", ["a", "b"], ["1", "2"], None), ("item", None, None, "xy")])
+
+
+def test_the_values_of_a_large_batch_leave_in_small_pieces(spark, monkeypatch):
+    pages, steps = spark.createDataFrame([], "address STRING, body STRING"), []
+    run = type(pages).mapInArrow
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda *a: steps.append(a[1]) or run(*a))
+    extract(pages, {"value": text("p")})
+    values = [f"{n:04}" * 5000 for n in range(400)]
+    bodies = [None, *(f"<p>{value}" for value in values)]
+    batch = pa.record_batch({"address": [*map(str, range(401))], "body": bodies})
+
+    pieces = list(steps[0](iter([batch[:0], batch])))
+
+    assert max(piece.nbytes for piece in pieces) < batch.nbytes / 4
+    found = pa.Table.from_batches(pieces).to_pydict()
+    assert found["address"] == batch["address"].to_pylist()
+    assert [raw["value"] for raw in found["_raw"]] == [None, *values]
