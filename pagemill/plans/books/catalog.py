@@ -21,7 +21,6 @@ from pagemill.plans.crawling.periods import DEFAULT_CUTS, in_runs, with_earlier_
 from pagemill.scratch import materialize
 from pagemill.sites import layouts
 from pagemill.sites.addresses import BOOKS_DOMAIN
-from pagemill.sources.files import export_files
 from pagemill.sources.inputs import read_input, read_period
 from pagemill.sources.warehouse import Warehouse
 
@@ -175,8 +174,7 @@ def book_image_store(
     """
     store = Warehouse(spark, warehouse)
     files = crawl_books(*open_crawl(spark, data_dir, ["books"], keyword), store).files
-    images = store["book_images"].with_contents(files)
-    refused = export_files(images, image_root or f"{store.root}/images")
+    refused = store["book_images"].export(files, image_root or f"{store.root}/images")
     store["rejected_exports"].upsert(refused, keys_are_unique=True)
     return files.select("path", "image_url", "size_bytes", "sha256")
 

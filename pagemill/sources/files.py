@@ -17,7 +17,10 @@ from pagemill.session import shuffle_partitions
 from pagemill.sources.folders import Folder
 
 _MAX_NAME_BYTES = 255
-_BATCH_BYTES = 64 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_CELLS = 16
+_BUFFER_BYTES = 1 << 20
+_CELL = ["content_file", "content_row"]
 
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str, max_bytes: int) -> DataFrame:
@@ -57,28 +60,36 @@ def is_safe_path(path: Column) -> Column:
     return F.coalesce(~path.rlike(r"^/|[\\\x00]|(^|/)(\.\.?/|\.{0,2}\z)") & ~too_long, F.lit(False))
 
 
-def export_files(files: DataFrame, root: str) -> DataFrame:
+def export_files(files: DataFrame, root: str, *, cells_under: str | None = None) -> DataFrame:
     """Write each row's ``content`` to ``<root>/<path>``; the result lists those not written.
 
     The files are written when the result is computed. A file that already holds the right bytes
     is left alone and any other is written anew, so a retried task or a second run completes the
     folder. Paths come from web pages, so unsafe ones are refused. A refused row is returned with
     a ``reason`` in place of its content.
+
+    With ``cells_under``, the rows name their content as for :func:`fetch_contents`. One Python
+    worker then copies each file from its cell, where two would pass batches through the JVM.
     """
     store, base = open_root(files.sparkSession, root)
+    source, load = ["content"], lambda content: content
+    if cells_under:
+        files = _sorted_by_cell(files, "path")
+        source, load = _CELL, _Cells(*open_root(files.sparkSession, cells_under)).content
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths, safe = batch["path"].to_pylist(), batch["safe"].to_pylist()
+            sources = ([part.as_py() for part in row] for row in zip(*batch.select(source).columns))
             reasons = [
-                _write_file(store, base, path, content.as_py()) if is_safe else "unsafe_path"
-                for path, is_safe, content in zip(paths, safe, batch["content"])
+                _write_file(store, base, path, load(*where)) if is_safe else "unsafe_path"
+                for path, is_safe, where in zip(paths, safe, sources)
             ]
-            described = batch.drop_columns(["safe", "content"])
+            described = batch.drop_columns(["safe", *source])
             yield described.append_column("reason", pa.array(reasons, "string"))
 
     checked = files.withColumn("safe", is_safe_path(F.col("path")))
-    schema = files.drop("content").withColumn("reason", F.lit(None).cast("string")).schema
+    schema = files.drop(*source).withColumn("reason", F.lit(None).cast("string")).schema
     return checked.mapInArrow(write, schema).where("reason IS NOT NULL")
 
 
@@ -102,27 +113,40 @@ def fetch_contents(rows: DataFrame, root: str, *, spread_by: str) -> DataFrame:
     The rows are sorted by cell, so a task reads each row group once and the bytes are never
     shuffled. ``spread_by`` is a column that deals out the rows of a much wanted cell.
     """
-    cell, tasks = ["content_file", "content_row"], shuffle_partitions(rows.sparkSession)
-    in_order = rows.repartitionByRange(tasks, *cell, spread_by).sortWithinPartitions(*cell)
-    return _with_content(in_order, cell, _Cells(*open_root(rows.sparkSession, root)).content)
+    cells = _Cells(*open_root(rows.sparkSession, root))
+    return _with_content(_sorted_by_cell(rows, spread_by), _CELL, cells.content)
+
+
+def _sorted_by_cell(rows: DataFrame, spread_by: str) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartitionByRange(tasks, *_CELL, spread_by).sortWithinPartitions(*_CELL)
 
 
 class _Cells:
-    """Reads the column ``content`` of Parquet files, holding one row group at a time."""
+    """Streams the column ``content`` of Parquet files, holding a few cells at a time."""
 
     def __init__(self, store: fs.FileSystem, base: str):
         self._store, self._base = store, base
-        self._name, self._first_row, self._group = None, 0, ()
+        self._name, self._first_row, self._group_end = None, 0, 0
+        self._cells, self._later = (), None
 
     def content(self, name: str, row: int) -> bytes:
-        if name != self._name or row - self._first_row not in range(len(self._group)):
-            with pq.ParquetFile(f"{self._base}/{name}", filesystem=self._store) as file:
-                groups = map(file.metadata.row_group, range(file.num_row_groups))
-                starts = [0, *accumulate(group.num_rows for group in groups)]
-                number = bisect_right(starts, row) - 1
-                self._group = file.read_row_group(number, ["content"], use_threads=False)["content"]
-            self._name, self._first_row = name, starts[number]
-        return self._group[row - self._first_row].as_py()
+        if name != self._name or not self._first_row <= row < self._group_end:
+            self._name, self._later = name, self._group_with(name, row)
+            self._cells = next(self._later)
+        while row >= (end := self._first_row + len(self._cells)):
+            self._first_row, self._cells = end, next(self._later)
+        return self._cells[row - self._first_row].as_py()
+
+    def _group_with(self, name: str, row: int) -> Iterator[pa.Array]:
+        options = {"filesystem": self._store, "buffer_size": _BUFFER_BYTES, "pre_buffer": False}
+        with pq.ParquetFile(f"{self._base}/{name}", **options) as file:
+            groups = map(file.metadata.row_group, range(file.num_row_groups))
+            starts = [0, *accumulate(group.num_rows for group in groups)]
+            number = bisect_right(starts, row) - 1
+            self._first_row, self._group_end = starts[number : number + 2]
+            for batch in file.iter_batches(_BATCH_CELLS, [number], ["content"], use_threads=False):
+                yield batch["content"]
 
 
 def _with_content(rows: DataFrame, by: Sequence[str], load: Callable[..., bytes]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagemill.operators.bloom import among
 from pagemill.operators.skew import fits_broadcast, skew_join
 from pagemill.scratch import materialize, materialize_and_count
-from pagemill.sources.files import fetch_contents
+from pagemill.sources.files import export_files, fetch_contents
 from pagemill.sources.tables import KeyedTable, Table
 
 _CAPTURE = "image_url STRING, seq BIGINT, size_bytes BIGINT, sha256 STRING"
@@ -55,13 +55,21 @@ class ImageStore:
             return files.limit(0).withColumn("content", F.lit(None).cast("binary"))
         if fits_broadcast(files):
             return contents.join(F.broadcast(files), "sha256")
-        cells = contents.select(
+        return fetch_contents(self._located(files), self._contents.path, spread_by=files.columns[0])
+
+    def export(self, files: DataFrame, root: str) -> DataFrame:
+        """Write a table of stored files under ``root``; returns what :func:`export_files` does."""
+        if not self._contents.exists() or fits_broadcast(files):
+            return export_files(self.with_contents(files), root)
+        return export_files(self._located(files), root, cells_under=self._contents.path)
+
+    def _located(self, files: DataFrame) -> DataFrame:
+        cells = self._contents.read().select(
             "sha256",
             F.substring_index("_metadata.file_path", "/", -2).alias("content_file"),
             F.col("_metadata.row_index").alias("content_row"),
         )
-        located = skew_join(files, cells, ["sha256"], spread_by=files.columns[0])
-        return fetch_contents(located, self._contents.path, spread_by=files.columns[0])
+        return skew_join(files, cells, ["sha256"], spread_by=files.columns[0])
 
     def put(self, files: DataFrame, responses: DataFrame) -> DataFrame:
         """Store files, one per path, with their bytes. Returns them as the store now has them."""

@@ -3,13 +3,16 @@
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import fs
 
 from pagemill.plans.books.catalog import book_catalog_crawl, book_image_store
 from pagemill.plans.books.cleanup import image_store_cleanup
 from pagemill.plans.books.images import content_summary
 from pagemill.scratch import materialize
+from pagemill.sources.files import _Cells
 from pagemill.sources.image_store import ImageStore
 from pagemill.sources.warehouse import Warehouse
 from tests.jobs.test_books import files_under
@@ -57,6 +60,26 @@ def test_known_bytes_are_not_read_again(spark, store):
     assert_rows(store.read(), [(f"{age} title", "u", 1, b"cover") for age in ("old", "new")])
 
 
+def test_an_export_takes_one_python_step(spark, store, either_path, tmp_path, capsys):
+    pictures = {f"full/{n}": Random(n % 40).randbytes(n % 40) for n in range(90)}
+    files = [(path, "u", len(content), content) for path, content in pictures.items()]
+    stored = put(spark, store, [*files, ("full/..", "u", 0, b"")])
+    refused = store.export(stored, str(tmp_path / "images"))
+    refused.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert_rows(refused.select("path", "image_url", "reason"), [("full/..", "u", "unsafe_path")])
+    assert files_under(tmp_path / "images") == pictures
+
+
+def test_a_row_group_of_pictures_is_not_held_whole(tmp_path):
+    pictures = [Random(n).randbytes(20_000) for n in range(2000)]
+    pq.write_table(pa.table({"content": pictures}), tmp_path / "part", write_batch_size=16)
+    cells, before = _Cells(fs.LocalFileSystem(), str(tmp_path)), pa.total_allocated_bytes()
+    for row in (0, 15, 16, 16, 700, 1999, 3):
+        assert cells.content("part", row) == pictures[row]
+        assert pa.total_allocated_bytes() - before < sum(map(len, pictures)) / 4
+
+
 def test_an_empty_store(store):
     assert not store.exists()
     assert store.read().collect() == []
