@@ -1,6 +1,7 @@
 """Collecting, comparing and grouping headlines."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
 from itertools import combinations
@@ -164,6 +165,21 @@ def test_planted_topics_are_recovered(spark):
         ] * 3
 
 
+def test_no_table_of_headlines_words_or_links_is_broadcast(spark, monkeypatch, capsys):
+    rows = [(1, "late goal"), (2, "goal"), (3, "more rain"), (4, "rain")]
+    headlines = spark.createDataFrame(rows, "id INT, text STRING")
+    writer = type(headlines).write
+    explained = property(lambda table: table.explain("formatted") or writer.fget(table))
+    monkeypatch.setattr(type(headlines), "write", explained)
+
+    found = topics.find_topics(headlines, 1)
+    found.explain("formatted")
+
+    sent = "".join(re.findall(r"\) BroadcastExchange\nInput .*", capsys.readouterr().out))
+    assert set(re.findall(r"(\w+)#", sent)) <= {"id", "src", "label", "shift"}
+    assert_rows(found.select("id", "topic_words"), [(n, text[-4:]) for n, text in rows])
+
+
 def test_every_story_is_listed_under_a_fitting_name(spark, data):
     stories = topics.news_topic_clusters(spark, data.path).collect()
     assert sorted(story.link_news for story in stories) == sorted(row[0] for row in all_news(data))
