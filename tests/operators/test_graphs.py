@@ -224,3 +224,22 @@ def test_late_sweeps_weigh_few_links_and_know_the_exact_modularity(spark, monkey
     found = find_communities(table(spark, edges).selectExpr("*", "1 AS weight"))
     assert_rows(describe_groups(found), [(v, v // 8 * 8, 8) for v in range(240)])
     assert late[-1] < weighed[0] / 10
+
+
+def test_small_merged_graphs_take_no_spark_sweeps_and_end_the_same(spark, monkeypatch):
+    ring = [(v, (v + 1) % 24) for v in range(24)] + [(0, 2), (5, 17), (9, 12)]
+    edges = table(spark, ring).selectExpr("src - 9 AS src", "dst - 9 AS dst", "1 AS weight")
+    assess, sizes = communities._assess, set()
+
+    def counted(level, labels, affected=None):
+        assessment = assess(level, labels, affected)
+        sizes.add(assessment.choices.count())
+        return assessment
+
+    monkeypatch.setattr(communities, "_assess", counted)
+    found = sorted(find_communities(edges).collect())
+    assert sizes == {24}
+    monkeypatch.setattr(communities, "_TASK_ROWS", 0)
+    monkeypatch.setattr(communities, "_BROADCAST_MOVERS", 0)
+    assert sorted(find_communities(edges).collect()) == found
+    assert len(sizes) > 2
