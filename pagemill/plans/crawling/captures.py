@@ -13,7 +13,7 @@ from pagemill.operators import running
 from pagemill.operators.captures import address, has_good_status, is_good, payload
 from pagemill.operators.running import with_running
 from pagemill.operators.skew import skew_join
-from pagemill.scratch import materialize, scratch_scope
+from pagemill.scratch import materialize, materialize_and_measure, scratch_scope
 from pagemill.session import shuffle_partitions
 from pagemill.sources.capture_files import CaptureFiles
 from pagemill.sources.inputs import read_input
@@ -72,12 +72,17 @@ def import_new_files(files: CaptureFiles, store: Warehouse, at_once: int) -> Ite
     """
     if at_once < 1:
         raise ValueError("An import takes at least one file.")
-    ledger, count = store["imported_files"], at_once
+    ledger, tasks = store["imported_files"], shuffle_partitions(store.spark)
+    quantiles = F.percentile_approx("seq", [n / tasks for n in range(1, tasks + 1)])
+    measures = F.min("seq"), F.max("seq"), quantiles
+    # Each import goes on after the last one's files, so their entries need not be read back.
+    imported_before, new, count = ledger.read(), [], at_once
     while count == at_once:
-        new = files.oldest_missing_from(ledger.read(), at_once)
+        new = files.oldest_missing_from(imported_before, at_once, after=new[-1] if new else None)
         if count := len(new):
-            with scratch_scope(store.spark), files.open(new) as responses:
-                _store_unseen(responses.drop("file_id"), store)
+            with scratch_scope(store.spark), files.open(new, *measures) as (responses, measured):
+                first, last, bounds = measured
+                _store_unseen(responses.drop("file_id"), store, first, last, bounds or [0])
                 blocks = responses.groupBy("file_id", F.shiftright("seq", _LEDGER_BITS))
                 seqs = blocks.agg(F.sort_array(F.collect_set("seq")).alias("seqs"))
                 chosen = files.listing().where(F.col("file_id").isin([f.file_id for f in new]))
@@ -85,17 +90,24 @@ def import_new_files(files: CaptureFiles, store: Warehouse, at_once: int) -> Ite
             yield count
 
 
-def _store_unseen(responses: DataFrame, store: Warehouse) -> None:
-    """No payload is read if every ``seq`` is stored, as for a copy of an imported file."""
-    log, tasks = store["captures"], shuffle_partitions(store.spark)
-    quantiles = F.percentile_approx("seq", [n / tasks for n in range(1, tasks + 1)])
-    first, last, bounds = responses.agg(F.min("seq"), F.max("seq"), quantiles).first()
+def _store_unseen(
+    responses: DataFrame, store: Warehouse, first: int | None, last: int | None, bounds: list[int]
+) -> None:
+    """No payload is read if every ``seq`` is stored, as for a copy of an imported file.
+
+    Where the ``first`` or ``last`` of them is not stored, it takes no join to rule that out.
+    """
+    log, seq, ends = store["captures"], F.col("seq"), list({first, last} - {None})
 
     def missing(stored: DataFrame) -> DataFrame | None:
-        stored = stored.where(F.col("seq").between(first, last))
-        if log.exists() and responses.select("seq").join(stored, "seq", "anti").isEmpty():
-            return None
-        return _judged(_unseen(responses, stored, bounds or [0]))
+        stored = stored.select(seq).where(seq.between(first, last))
+        if log.exists():
+            # Finding these opens every file of the log, so it is done once.
+            stored, found = materialize_and_measure(stored, F.count_if(seq.isin(ends)))
+            may_be_copy = found >= len(ends)
+            if may_be_copy and responses.select(seq).join(stored, "seq", "anti").isEmpty():
+                return None
+        return _judged(_unseen(responses, stored, bounds))
 
     log.extend(missing)
 

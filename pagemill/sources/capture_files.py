@@ -50,21 +50,32 @@ class CaptureFiles:
             for files in self._listings.values()
         )
 
-    def oldest_missing_from(self, ledger: DataFrame, count: int) -> list[Row]:
-        """The ``file_id`` and ``second`` of change of up to so many files that ``ledger`` lacks."""
-        waiting = self.listing().join(ledger, "file_id", "anti").orderBy("modified_at", "file_path")
-        return waiting.select("file_id", F.unix_seconds("modified_at").alias("second")).take(count)
+    def oldest_missing_from(
+        self, ledger: DataFrame, count: int, after: Row | None = None
+    ) -> list[Row]:
+        """The ``file_id``, ``file_path`` and ``micros`` of change of files that ``ledger`` lacks.
+
+        These are up to ``count`` files, oldest first, and come ``after`` one that was returned.
+        """
+        micros = F.unix_micros("modified_at").alias("micros")
+        files = self.listing().select("file_id", "file_path", micros)
+        if after:
+            is_later = F.col("micros") > after.micros
+            is_tied = F.col("micros") == after.micros
+            files = files.where(is_later | (is_tied & (F.col("file_path") > after.file_path)))
+        return files.join(ledger, "file_id", "anti").orderBy("micros", "file_path").take(count)
 
     @contextmanager
-    def open(self, files: Sequence[Row]) -> Iterator[DataFrame]:
-        """The responses in such files, with the declared schema and their ``file_id``.
+    def open(self, files: Sequence[Row], *measures: Column) -> Iterator[tuple[DataFrame, list]]:
+        """The responses in such files, with their ``file_id``, and the values of ``measures``.
 
+        These are aggregates of the required columns, taken in the pass that checks those for nulls.
         Spark applies the choice to its listing, so it reads no row of another file, and no footer
         of an older or newer one. It would read a missing or misspelt column as nulls, so that is
         refused: at once, or for a column that only some of the files lack, as the block reads it.
         JSON is parsed once, into a scratch table, so that the result can be read column by column.
         """
-        file_ids, seconds = zip(*files)
+        file_ids, seconds = zip(*((file.file_id, file.micros // 1_000_000) for file in files))
         chosen, period = _file_id().isin(*file_ids), _changed_within(min(seconds), max(seconds))
         responses = union_all(
             self._read_json_lines(path, chosen)
@@ -72,10 +83,12 @@ class CaptureFiles:
             else self._read_parquet(path, chosen, pathGlobFilter=pattern, **period)
             for path, pattern in self._listings
         )
-        if not responses.where(" OR ".join(f"{name} IS NULL" for name in _REQUIRED)).isEmpty():
+        has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in _REQUIRED))
+        incomplete, *measured = responses.agg(F.count_if(has_null), *measures).first()
+        if incomplete:
             raise CaptureSchemaError(f"Every response needs {', '.join(_REQUIRED)}.")
         try:
-            yield responses
+            yield responses, measured
         except SparkRuntimeException as error:
             if error.getCondition() != "USER_RAISED_EXCEPTION":
                 raise

@@ -75,6 +75,9 @@ def _pages(store: Warehouse) -> DataFrame:
 
 
 def _store_records(store: Warehouse, pages: DataFrame, label: str) -> None:
+    # A stream that starts before the first import begins with a batch of no rows.
+    if pages.isEmpty():
+        return
     cards, items = (unnest(pages, name, ["seq", "kind"]) for name in ("cards", "items"))
     rejects = rejected(cards).union(rejected(items))
     store["rejected_items/collections"].upsert(rejects, keys_are_unique=True, label=label)
@@ -89,8 +92,10 @@ def _store_records(store: Warehouse, pages: DataFrame, label: str) -> None:
 def _store_news(pages: DataFrame, store: Warehouse, label: str) -> None:
     """Headlines and articles wait for each other as facts; the stories touched are made anew."""
     table = store["captured_news_facts"]
+    has_history = table.exists()
     touched = table.upsert(facts(pages), order=FACT_VERSION, label=label)
-    stories = assemble(table.lookup(touched.select("link_news")), F.sum("seen").alias("seen"))
+    known = table.lookup(touched.select("link_news")) if has_history else touched
+    stories = assemble(known, F.sum("seen").alias("seen"))
     store["captured_news"].upsert(stories, nulls_overwrite=True, keys_are_unique=True, label=label)
 
 

@@ -4,12 +4,13 @@ import os
 import shutil
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pagemill.plans.crawling.captures import capture_import
-from pagemill.sources.capture_files import CaptureSchemaError
+from pagemill.plans.crawling.captures import capture_import, import_new_files
+from pagemill.sources.capture_files import CaptureFiles, CaptureSchemaError
 from pagemill.sources.folders import Folder
 from pagemill.sources.tables import Table
 from pagemill.sources.warehouse import Warehouse
@@ -21,7 +22,9 @@ from tests.jobs.test_crawling import verdicts
 from tests.jobs.test_news import all_news
 from tests.jobs.test_streams import deliver
 from tests.support import listings, streams
-from tests.support.dataset import assert_rows
+from tests.support.awkward import A, Log
+from tests.support.dataset import assert_rows, write_tables
+from tests.support.plans import scanned_folders
 from tests.support.records import accepted_pages, peers
 
 FRONT_PAGES = ("news_a_front", "news_b_front", "news_c_front")
@@ -64,6 +67,37 @@ def test_imported_files_are_not_read_again_unless_they_change(spark, awkward, tm
     assert_rows(capture_import(spark, str(inbox), warehouse=root), verdicts(awkward))
 
 
+def test_imports_go_on_through_ties_empty_files_and_repeats(spark, awkward, tmp_path):
+    log, inbox, root = awkward.table("responses"), tmp_path / "in box", str(tmp_path / "warehouse")
+    inbox.mkdir()
+    ends = log.sort_by("seq").take([0, len(log) - 1, 0])
+    for name, rows, second in [("d", ends, 1), ("a", log[:0], 2), ("b", log, 2), ("c", ends, 2)]:
+        pq.write_table(rows, inbox / f"{name}.parquet")
+        os.utime(inbox / f"{name}.parquet", (second, second))
+    imported = capture_import(spark, "", files=[str(inbox)], files_per_import=1, warehouse=root)
+    assert_rows(imported, verdicts(awkward))
+    assert len(list(tmp_path.glob("warehouse/responses/part=*"))) == 2
+    assert len(list(tmp_path.glob("warehouse/imported_files/part=*"))) == 4
+
+    without_kind = ends.set_column(ends.schema.get_field_index("kind"), "kind", pa.nulls(3, "str"))
+    pq.write_table(without_kind, inbox / "e.parquet")
+    with pytest.raises(CaptureSchemaError, match="Every response needs"):
+        capture_import(spark, "", files=[str(inbox)], warehouse=root)
+
+
+def test_new_files_are_scanned_three_times_and_the_log_once(spark, awkward, tmp_path):
+    log, inbox = awkward.table("responses").sort_by("seq"), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, rows in {"early": log[:100], "late": log[100:]}.items():
+        pq.write_table(rows, inbox / f"{name}.parquet")
+    with scanned_folders(spark) as folders:
+        store = Warehouse(spark, str(tmp_path / "warehouse"))
+        assert list(import_new_files(CaptureFiles(spark, [str(inbox)]), store, 1)) == [1, 1]
+    assert folders.count(str(inbox)) == 2 * 3
+    assert sum("warehouse/responses" in folder for folder in folders) == 1
+    assert not any("imported_files" in folder for folder in folders)
+
+
 @pytest.mark.parametrize("column", ["final_url", "status", "body", "content"])
 def test_a_file_that_lacks_a_column_is_refused_among_whole_ones(spark, awkward, tmp_path, column):
     log, inbox, root = awkward.table("responses"), tmp_path / "inbox", str(tmp_path / "warehouse")
@@ -131,6 +165,14 @@ def test_a_running_stream_sees_later_imports(spark, data, tmp_path):
     assert_rows(stream_capture_ingest(spark, str(tmp_path), files_per_batch=1), collections(data))
 
 
+def test_a_batch_without_pages_writes_nothing(spark, tmp_path):
+    log = Log()
+    log.add("wall", f"{A}/wall", "a page that no collection takes")
+    data, root = write_tables(tmp_path, responses=log.rows), tmp_path / "warehouse"
+    assert_rows(stream_capture_ingest(spark, data.path, warehouse=str(root)), [])
+    assert not list(root.glob("captured_*"))
+
+
 def test_a_stream_with_state_follows_a_warehouse(spark, awkward, tmp_path):
     root = str(tmp_path / "warehouse")
     for part in range(2):

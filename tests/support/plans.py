@@ -1,8 +1,29 @@
-"""What a query that has run sent through its shuffles."""
+"""What a query that has run scanned, and what it sent through its shuffles."""
 
+import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def scanned_folders(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list has the first path of each Parquet scan that its queries held."""
+    history, folders = spark._jsparkSession.sharedState().statusStore(), []
+
+    def queries_newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        queries = history.executionsList()
+        return (queries.apply(number) for number in reversed(range(queries.size())))
+
+    last = next((query.executionId() for query in queries_newest_first()), -1)
+    yield folders
+    for query in queries_newest_first():
+        if query.executionId() <= last:
+            break
+        scan = r"\) Scan parquet *\n(?:.+\n)*?Location: \w+ \[file:([^,\]]*)"
+        folders += re.findall(scan, query.physicalPlanDescription())
 
 
 def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
