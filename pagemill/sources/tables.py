Search only earlier events when reassessing unanswered links

Symptom: stream_unanswered_requests read 15 rows for each link or response that arrived.
Evidence: The event log shows each batch joined against a log that already held it, through a stored list of three to five keys per event, and then copied whole into a timeline that was read twice more.
Fix: A batch's own events all count, so they are used where they are stored; only the log from before the batch is searched, with one key per URL and hour, and only what it yields is copied.
Effect: at 1 GB of input CPU 770 -> 672 s, shuffle 1.76 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 103 MB; at 6 GB of input CPU 2520 -> 1940 s, shuffle 10.86 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 21.04 -> 18.62 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 691 -> 649 s, shuffle 1.75 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 103 MB.

@@ -8,6 +8,7 @@ time: a write that overlapped with another fails instead of setting its marker.
 
 import logging
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +132,11 @@ class Table(_PartedTable):
         """The table as it is now; later writes do not change the returned rows."""
         return self._view(self._scan(live(self._parts())))
 
+    def read_before(self, label: str) -> DataFrame:
+        """The table as it was before the append with this ``label``, also if compacted since."""
+        parts = takewhile(lambda part: part.label != label or not part.is_finished, self._parts())
+        return self._view(self._scan(live(list(parts))))
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A ``label`` that was written before is skipped."""
         return self._add(rows, self._parts(), label)

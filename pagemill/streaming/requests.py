@@ -68,8 +68,12 @@ def stream_unanswered_requests(
         counted = events.groupBy("url", "at", "link_id").agg(
             F.count_if(F.isnull("link_id")).alias("tried"), F.count_if("good").alias("good")
         )
-        added = log.append(counted, label)
-        affected = events_around(added, log.read(), wait)
+        has_history = log.exists()
+        affected = added = log.append(counted, label).dropna(subset=["url", "at"])
+        if has_history:
+            # The batch's own events all count, so only earlier ones are searched.
+            earlier = events_around(added, log.read_before(label), wait)
+            affected = added.unionByName(materialize(earlier))
         outcomes.upsert(request_outcomes(affected, wait), keys_are_unique=True, label=label)
 
     links = onsite(arriving(spark, data_dir, "found_links", files_per_batch)).select(
@@ -95,18 +99,18 @@ def events_around(added: DataFrame, log: DataFrame, wait: int) -> DataFrame:
     """
     length = max(wait, 1)
     slot, is_link = F.expr(f"(at - pmod(at, {length}L)) DIV {length}L"), F.isnotnull("link_id")
-    reassessed = added.select("url", F.explode(F.sequence(slot - (~is_link).cast("long"), slot)))
+    # Of the slot after an event's own, only the attempts are needed.
+    reach = F.sequence(slot - (~is_link).cast("long"), slot + 1)
+    reached = added.select("url", slot.alias("own"), F.explode(reach).alias("slot"))
     wanted, days = materialize_and_measure(
-        reassessed.selectExpr(
-            "url", "stack(3, col, true, col, false, col + 1, false) AS (slot, is_link)"
-        ).distinct(),
+        reached.groupBy("url", "slot").agg(F.expr("bool_or(slot <= own) AS is_reopened")),
         # One number per day, however many rows there are.
         F.collect_set(F.floor(F.col("slot") * length / _DAY)),
     )
     spans = (F.col("at").between(day * _DAY, (day + 1) * _DAY + length) for day in days)
     nearby = log.where(reduce(or_, spans, F.lit(False))) if len(days) <= _MAX_SPANS else log
-    keyed = nearby.withColumns({"slot": slot, "is_link": is_link})
-    return skew_join(keyed, wanted, wanted.columns, "semi", spread_by="at").select(*log.columns)
+    found = skew_join(nearby.withColumn("slot", slot), wanted, ["url", "slot"], spread_by="at")
+    return found.where(F.col("is_reopened") | ~is_link).select(*log.columns)
 
 
 def request_outcomes(events: DataFrame, wait: int) -> DataFrame:
@@ -114,13 +118,14 @@ def request_outcomes(events: DataFrame, wait: int) -> DataFrame:
 
     A range join would pair every link to a home page with every visit to it. Here the attempts
     are counted along each URL's timeline, and a link reads the count at both ends of its window.
+    ``events`` is scanned more than once, so it should be a table or cheap to compute.
     """
     marks = F.when(F.isnull("link_id"), F.lit([_ATTEMPT])).otherwise(F.lit([_OPENS, _CLOSES]))
     timeline = events.withColumn("mark", F.explode(marks)).withColumn(
         "at", F.col("at") + F.when(F.col("mark") == _CLOSES, wait).otherwise(0)
     )
     counted = with_running(
-        materialize(timeline),
+        timeline,
         ["url"],
         ["at", "mark"],
         tried=running.sum_before("tried"),

@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from pagemill.plans.books.items import upsert_book_items
 from pagemill.sources.folders import Folder
+from pagemill.sources.tables import Table
 from pagemill.sources.warehouse import Warehouse
 from pagemill.streaming import catalogues, counters, requests
 from tests.support import streams
 from tests.support.awkward import START, A, Log
 from tests.support.dataset import assert_rows, rows_of, write_tables
+from tests.support.plans import scanned_folders
 
 MOST_WRITES_PER_BATCH = 2
 STREAMS = {
@@ -83,6 +85,33 @@ def test_a_late_row_reopens_only_its_own_hours(spark):
     assert_rows(reopened, [("a", at) for at in (*range(10, 30), *range(990, 1000))])
 
 
+def test_events_without_a_time_or_url_are_left_out_and_repeats_count(spark, tmp_path, either_path):
+    log, inbox = Log(), tmp_path / "inbox"
+    for url, at in [(f"{A}/x", START), (f"{A}/x", START), (f"{A}/x", None), (None, START)]:
+        log.add("book_list", url, None, 503, fetched_at=at)
+    links = [(1, A, "/x", None, START), (2, A, "/x", None, None), (3, A, None, None, START)] * 2
+    data = write_tables(tmp_path, responses=log.rows, found_links=links)
+    deliver(data, ["found_links", "responses"], inbox, [0, 1], of=2)
+    unanswered = requests.stream_unanswered_requests(spark, str(inbox), files_per_batch=1)
+    assert_rows(unanswered, [(1, f"{A}/x", START, 2)])
+
+
+def test_a_first_batch_is_read_back_once_and_joins_nothing(spark, awkward):
+    with scanned_folders(spark) as folders:
+        requests.stream_unanswered_requests(spark, awkward.path)
+    (stored,) = (folder for folder in folders if not folder.startswith(awkward.path))
+    assert "request_events" in stored
+
+
+def test_a_log_can_be_read_as_it_was_before_a_batch(spark, tmp_path):
+    log = Table(spark, str(tmp_path), "id BIGINT")
+    for number in range(3):
+        log.append(spark.range(number, number + 1), f"batch.{number}")
+        log.compact()
+    for number in range(4):
+        assert_rows(log.read_before(f"batch.{number}"), [(n,) for n in range(number)])
+
+
 def test_a_single_file_can_be_streamed(spark, awkward):
     hours = counters.stream_failure_windows(spark, awkward.path)
     assert_rows(hours, streams.failure_hours(awkward))
