Spend less CPU on each word in the licence scan

Symptom: The licence report (license_report, operator 11) took 462 JVM CPU seconds a GB, although it only splits texts into words and looks a few of them up.
Evidence: Timing the expressions one by one put most of the cost in the negated character class that cuts words, in both passes, and some in translate; votes were also built for every text, though only 4% of those timed hold a pivot word.
Fix: The same class is written as plain ranges, lower replaces translate where all template words are ASCII (with the Kelvin sign kept apart), and a text without a pivot casts no votes.
Effect: at 0.6 GB of input CPU 726 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6241 -> 1314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 72 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 299 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,8 +6,9 @@ would start. The votes for about the same place are the intersection of the post
 position, and their weight is the score. Only then are the template's key phrases compared.
 
 The rarest word of a template's key phrases is its *pivot*. No match can lack it, so the votes of
-the pivots are all the candidates that there are. The index is as large as the templates, whatever
-the corpus, and is a constant of the plan: a scan is one projection without a shuffle.
+the pivots are all the candidates that there are, and a text without a pivot casts no votes. The
+index is as large as the templates, whatever the corpus, and is a constant of the plan: a scan is
+one projection without a shuffle.
 """
 
 import json
@@ -64,15 +65,17 @@ class LicenseIndex:
         """
         buckets, templates = self._buckets(), self._template_table()
         rare = sorted({posting.word for postings in self.postings for posting in postings})
+        pivots = F.lit(sorted({postings[0].word for postings in self.postings}))
 
         def read(words: Column) -> Column:
             def verified(votes: Column) -> Column:
                 return _matches(words, votes, templates, min_score, drift)
 
-            licenses = let(_votes(words, rare, buckets), verified)
+            voters = F.when(F.arrays_overlap(words, pivots), words).otherwise(F.array())
+            licenses = let(_votes(voters, rare, buckets), verified)
             return F.struct(F.size(words).cast("long").alias("n_words"), licenses.alias("licenses"))
 
-        return with_fields(docs, let(_words(), read))
+        return with_fields(docs, let(_words(self.templates), read))
 
     def _buckets(self) -> Column:
         """The postings as a hash table, because Spark searches a map from its first entry on."""
@@ -111,7 +114,7 @@ def build_license_index(
     if not templates:
         raise ValueError("An index needs at least one template.")
     vocabulary = sorted({word for template in templates for word in template.words})
-    known = F.array_distinct(F.filter(_words(), lambda word: word.isin(vocabulary)))
+    known = F.array_distinct(F.filter(_words(templates), lambda word: word.isin(vocabulary)))
     # Every document holds the empty word, so its count is their number.
     uses = docs.select(F.explode_outer(F.array_append(known, "")).alias("word"))
     holders = dict(uses.groupBy("word").count().collect())
@@ -132,8 +135,14 @@ def _postings(
     return [Posting(words[at], number, at, idf[words[at]] / total, at == pivot) for at in chosen]
 
 
-def _words() -> Column:
-    lowered = F.translate(F.coalesce(text_column(), F.lit("")), ascii_uppercase, ascii_lowercase)
+def _words(templates: Sequence[Template]) -> Column:
+    """A text's words, each equal to one of the templates' if they differ only in A to Z's case."""
+    text = F.coalesce(text_column(), F.lit(""))
+    if all(word.isascii() for template in templates for word in template.words):
+        # This is cheaper, but lowers every script. Only the Kelvin sign would turn into ASCII.
+        lowered = F.lower(F.replace(text, F.lit("\N{KELVIN SIGN}"), F.lit("\N{DEGREE SIGN}")))
+    else:
+        lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 

@@ -3,7 +3,8 @@
 import re
 from dataclasses import dataclass
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches this several times faster than the same class written as a negation.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 NAME, TAG, NOTICE = "name", "tag", "notice"
 
 

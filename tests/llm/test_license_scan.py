@@ -104,6 +104,24 @@ def test_the_index_holds_the_words_that_are_rare_in_the_corpus(spark):
         Template("own", "no {} key")
 
 
+@pytest.mark.parametrize("wording", ["keep it", "für alle", "FÜR alle"])
+def test_only_a_to_z_lose_their_case_and_only_ascii_parts_words(spark, wording):
+    characters = [*map(chr, range(0x250)), "\u2028", "\uffff", "😀", "\U0010ffff"]
+    texts = [None, "", "KEEP IT", "\N{KELVIN SIGN}eep it", "keep İt", "Für ALLE", "FÜR ALLE"]
+    texts += [f"keep{character}it für{character}alle" for character in characters]
+    docs = documents(spark, texts)
+    index = build_license_index(docs, [Template("own", wording)])
+    rows = sorted(index.scan(docs).select("doc_id", "n_words", "licenses").collect())
+    assert [row[1:] for row in rows] == [plain_matches(index, text) for text in texts]
+
+
+def test_words_are_cut_cheaply_and_vote_only_beside_a_pivot(spark):
+    docs = documents(spark, ["MIT License", "no such thing"])
+    plan = plan_of(build_license_index(docs).scan(docs.repartition(2)))
+    assert "arrays_overlap(" in plan
+    assert "translate(" not in plan and "[^" not in plan
+
+
 def test_very_long_texts_repeated_rows_and_no_documents(spark):
     nothing = documents(spark, [])
     index = build_license_index(nothing)
